@@ -1,0 +1,102 @@
+"""The two per-row steps of reading a PDF: cutting a file into pages, and finding a page's text.
+
+This covers what report generators write: uncompressed objects, plain or deflated content, and
+upright text in Windows-1252. Anything else raises ``UnreadableError`` rather than give wrong words.
+"""
+
+import codecs
+import re
+import zlib
+from collections.abc import Iterator
+
+_OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.S)
+_LINK = re.compile(rb"(\d+)\s+\d+\s+R")
+_UNSUPPORTED = re.compile(rb"/(?:ObjStm|Type0|Type3|Differences|MacRomanEncoding|Form)\b")
+_TOKEN = re.compile(rb"%.*|\((?s:\\.|[^\\()]|\([^()]*\))*\)|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/%]+")
+_NUMBER = re.compile(rb"[-+]?[\d.]+")
+
+# A step between two pieces of text, in thousandths of the font size, from which it is a space.
+_SPACE_WIDTH = 200
+
+
+class UnreadableError(ValueError):
+    """The file cannot be decoded; the argument is the reason."""
+
+
+def _links(entries: bytes, name: bytes) -> list[bytes]:
+    value = re.search(name + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", entries)
+    return _LINK.findall(value[1]) if value else []
+
+
+def split_pages(content: bytes) -> Iterator[tuple[float, list[bytes]]]:
+    """The top edge and the content streams, still deflated, of each page in order."""
+    if not content.startswith(b"%PDF-"):
+        raise UnreadableError("not_pdf")
+    if not content.rstrip().endswith(b"%%EOF"):
+        raise UnreadableError("truncated")
+    trailer = content[content.rfind(b"trailer") :]
+    if b"/Encrypt" in trailer:
+        raise UnreadableError("encrypted")
+    objects = {number: (entries, data) for number, entries, data in _OBJECT.findall(content)}
+    if any(_UNSUPPORTED.search(entries) for entries, _ in objects.values()):
+        raise UnreadableError("unsupported")
+
+    def pages_under(number: bytes, top: float | None) -> Iterator[tuple[float, list[bytes]]]:
+        entries = objects.pop(number)[0]
+        if box := re.search(rb"/MediaBox\s*\[([^\]]*)\]", entries):
+            top = float(box[1].split()[3])
+        if b"/Kids" in entries:
+            for kid in _links(entries, b"/Kids"):
+                yield from pages_under(kid, top)
+        else:
+            streams = (objects[link] for link in _links(entries, b"/Contents"))
+            yield float(top), [d if b"/Filter" in e else zlib.compress(d, 1) for e, d in streams]
+
+    catalog = objects[_links(trailer, b"/Root")[0]][0]
+    yield from pages_under(_links(catalog, b"/Pages")[0], None)
+
+
+def text_runs(top: float, streams: list[bytes]) -> list[tuple[str, float]]:
+    """The pieces of text on a page, in drawing order, with their baseline's distance from the top."""
+    runs, operands, saved = [], [], []
+    scale, shift = 1.0, 0.0
+    text_scale, baseline, leading = 1.0, 0.0, 0.0
+    continues = False
+    for token in _TOKEN.findall(b"\n".join(map(zlib.decompress, streams))):
+        if token[:1] == b"%":
+            continue
+        if token[:1] in b"(</" or _NUMBER.fullmatch(token):
+            operands.append(token)
+            continue
+        if token == b"q":
+            saved.append((scale, shift))
+        elif token == b"Q":
+            scale, shift = saved.pop()
+        elif token == b"cm":
+            scale, shift = scale * float(operands[3]), shift + scale * float(operands[5])
+        elif token == b"BT":
+            text_scale, baseline, continues = 1.0, 0.0, False
+        elif token == b"Tm":
+            text_scale, baseline, continues = float(operands[3]), float(operands[5]), False
+        elif token == b"TL":
+            leading = float(operands[0])
+        elif token in (b"Td", b"TD", b"T*", b"'", b'"'):
+            step = float(operands[1]) if token in (b"Td", b"TD") else -leading
+            leading = -step if token == b"TD" else leading
+            baseline, continues = baseline + text_scale * step, False
+        if token in (b"Tj", b"TJ", b"'", b'"'):
+            text = (runs.pop()[0] if continues else "") + "".join(map(_shown, operands))
+            runs.append((text, round(top - shift - scale * baseline, 6)))
+            continues = True
+        operands = []
+    return runs
+
+
+def _shown(operand: bytes) -> str:
+    if operand[:1] == b"(":
+        raw = codecs.escape_decode(re.sub(rb"\\([()])|(\\.)", rb"\1\2", operand[1:-1]))[0]
+    elif operand[:1] == b"<":
+        raw = bytes.fromhex(operand[1:-1].decode())
+    else:
+        return " " if float(operand) <= -_SPACE_WIDTH else ""
+    return raw.decode("cp1252")
