@@ -1,0 +1,47 @@
+"""The job that turns downloaded PDFs into the words which all statement jobs read."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ardoise.functions.downloads import is_usable
+from ardoise.sources.landing import landing_folder, read_files
+from ardoise.sources.pdf import decode_files
+from ardoise.sources.store import Replace, Store, Upsert
+from ardoise.sources.tables import STATEMENT_FILES, STATEMENT_WORDS, Table
+
+# Every file that has been tried. Those with a fault are set aside: no refresh posts them.
+DECODED_FILES = Table(
+    "decoded_files", "statement_id bigint, page_count bigint, fault string", key=("statement_id",)
+)
+
+
+def take_in_files(store: Store, files: DataFrame) -> DataFrame:
+    """Decode files, given as ``statement_id`` and ``content``, into the store; return the words."""
+    words, outcomes = decode_files(files)
+    decoded = outcomes.where("fault IS NULL")
+    store.commit(Replace(STATEMENT_WORDS, words, keys=decoded), Upsert(DECODED_FILES, outcomes))
+    return words
+
+
+def _folder_and_name() -> Column:
+    return F.substring_index("file_path", "/", -2).alias("place")
+
+
+def pdf_word_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Extract the words of the usable downloads that have not been decoded yet."""
+    store = Store(spark, data_dir, store_dir)
+    due = (
+        store.read(STATEMENT_FILES)
+        .where(is_usable() & F.isnotnull("file_path"))
+        .select("statement_id", _folder_and_name())
+        .distinct()
+        .join(store.read(DECODED_FILES).where("fault IS NULL"), "statement_id", "left_anti")
+    )
+    landed = read_files(spark, landing_dir or landing_folder(store.data_dir))
+    return take_in_files(store, due.join(landed.select(_folder_and_name(), "content"), "place", "left"))
