@@ -1,4 +1,4 @@
-"""How the lines of a printed statement read. Every function expects a stripped line.
+"""How the lines of a printed statement read. White space around a line never matters.
 
 ::
 
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.dates import ISO_DAY
 from ardoise.functions.money import MONEY
-from ardoise.functions.text import extract, strip
 
 # The wording and the number formats that the portal prints.
 OPENING_WORDS = "solde initial"
@@ -27,11 +26,13 @@ ODDLY_GROUPED_BALANCE = r"-?[0-9]{1,3}(?:[\s.,][0-9]{3})*[.,][0-9]{2}"
 # Holds every stated balance below 10^15, which leaves room to add movements to it.
 _STATED_BALANCE_TYPE = "decimal(17,2)"
 
+# A label may be empty, and loses the dash that leads it. It ends on a visible character, so no two
+# quantifiers compete for white space and matching takes linear time.
+_LABEL = r"(?:\s*+(?:- \s*+)?(.*\S))?"
+
 
 def _movement(balance: str) -> str:
-    # The label takes all spare white space, so no two quantifiers compete for the same characters
-    # and the time to match stays linear in the length of the line.
-    return rf"(?sU)\A{ISO_DAY}\s(.*)\s({AMOUNT})\s++({balance})\z"
+    return rf"(?sU)\A\s*+({ISO_DAY})\s{_LABEL}\s++({AMOUNT})\s++({balance})\s*+\z"
 
 
 def _number_text(printed: Column) -> Column:
@@ -40,7 +41,7 @@ def _number_text(printed: Column) -> Column:
 
 def is_header(line: Column) -> Column:
     """Whether the line starts with the column titles, in any case."""
-    return line.rlike(rf"(?iU)\A{HEADER}")
+    return line.rlike(rf"(?iU)\A\s*+{HEADER}")
 
 
 def is_opening(line: Column) -> Column:
@@ -55,7 +56,7 @@ def is_closing(line: Column) -> Column:
 
 def is_dated(line: Column) -> Column:
     """Whether the line starts like a movement."""
-    return line.rlike(rf"\A{ISO_DAY}")
+    return line.rlike(rf"(?U)\A\s*+{ISO_DAY}")
 
 
 def stated_balance(line: Column) -> Column:
@@ -64,20 +65,23 @@ def stated_balance(line: Column) -> Column:
     return _number_text(number).try_cast(_STATED_BALANCE_TYPE).cast(MONEY)
 
 
-def movement_label(line: Column) -> Column:
-    """The label of a movement line, less the dash that leads it."""
-    label = strip(F.regexp_extract(line, _movement(BALANCE), 1))
-    return F.regexp_replace(label, r"(?U)\A- \s*", "")
-
-
-def movement_amount(line: Column) -> Column:
-    """The amount of a movement line as printed; null if the line is not a readable movement."""
-    return _number_text(extract(line, _movement(BALANCE), 2)).cast(MONEY)
+def movement_fields(line: Column) -> Column:
+    """Day, amount, balance and label as four texts, all empty unless the line is a movement."""
+    # Extracting each group by itself would match the line four times.
+    fields = F.regexp_replace(line, _movement(BALANCE) + "|.+", "$1\n$3\n$4\n$2")
+    return F.split(fields, "\n", 4)
 
 
-def movement_balance(line: Column) -> Column:
-    """The balance printed on a movement line; null if the line is not a readable movement."""
-    return _number_text(extract(line, _movement(BALANCE), 3)).cast(MONEY)
+def movement_columns(fields: Column) -> dict[str, Column]:
+    """The ``movement_fields`` as typed columns, all null unless the line is a movement."""
+    day, amount, balance, label = (fields[at] for at in range(4))
+    typed = {
+        "date_text": day,
+        "libelle": label,
+        "raw_total": _number_text(amount).cast(MONEY),
+        "printed_balance": _number_text(balance).cast(MONEY),
+    }
+    return {name: F.when(day != "", value) for name, value in typed.items()}
 
 
 def rejection_reason(line: Column) -> Column:

@@ -56,6 +56,11 @@ def in_sales_total(label: str = LABEL) -> Column:
     return has_sale_word(label) & ~is_payment(label) & ~is_return(label)
 
 
+def flags(label: str = LABEL) -> dict[str, Column]:
+    """Which of the four words the label holds."""
+    return {test.__name__: test(label) for test in (is_payment, is_return, is_credit, has_sale_word)}
+
+
 def class_tests(label: str = LABEL) -> dict[str, Column]:
     """For each of the four totals of an account, whether a row counts in it."""
     tests = (in_sales_total, is_payment, is_credit, is_return)

@@ -34,7 +34,8 @@ def buying_habits(ledger: DataFrame, as_of: date) -> DataFrame:
 
 def assign_segments(habits: DataFrame, segments: int) -> DataFrame:
     """Add ``segment_no``. Habits are compared as standardised logarithms, so none dominates."""
-    if habits.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if not any(habits.agg(*(F.min(habit) < F.max(habit) for habit in HABITS)).first()):
         return habits.withColumn("segment_no", F.lit(0))
     logs = habits.withColumn("logs", array_to_vector(F.array(*map(F.log1p, HABITS))))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)

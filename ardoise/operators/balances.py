@@ -80,7 +80,8 @@ def balances_by_month(ledger: DataFrame, period: Period) -> DataFrame:
     """Each account's balance at the end of every month of the period, from its first movement."""
     first, last = (F.last_day(day_literal(day)) for day in (period.start, period.end))
     own_month = F.last_day("entry_date")
-    month = F.when(own_month <= last, F.greatest(own_month, first))
+    # All earlier movements are gathered in the month before the first, which is not reported.
+    month = F.when(own_month <= last, F.greatest(own_month, F.last_day(F.add_months(first, -1))))
     active = _balances_by(with_effects(ledger).withColumn("month", month), "month")
 
     following = F.lead("month").over(Window.partitionBy(*ACCOUNT).orderBy("month"))
@@ -95,6 +96,7 @@ def balances_by_month(ledger: DataFrame, period: Period) -> DataFrame:
             "if(quiet_months = 0, net_change, 0) AS net_change",
             "if(quiet_months = 0, row_count, 0) AS row_count",
         )
+        .where(F.col("month_end") >= first)
     )
 
 

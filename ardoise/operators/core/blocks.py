@@ -19,7 +19,7 @@ BLOCK = "_block"
 
 # ``rejoin`` spreads a group over at most this many tasks, which bounds the list each group keeps.
 _SLOTS = 4096
-_SLOT = "_slot"
+SLOT = "_slot"
 
 
 def in_blocks(rows: DataFrame, position: Column | str, stride: float = 1) -> DataFrame:
@@ -136,13 +136,13 @@ def scan(
 
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate rows that are ``in_blocks`` by key, noting for ``rejoin`` where the rows lie."""
-    return rows.groupBy(*keys).agg(*aggregates, F.collect_set(F.pmod(BLOCK, _SLOTS)).alias(_SLOT))
+    return rows.groupBy(*keys).agg(*aggregates, F.collect_set(F.pmod(BLOCK, _SLOTS)).alias(SLOT))
 
 
 def rejoin(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Hand the result of ``summarize`` back to the rows it came from, without gathering a key."""
-    spread = groups.withColumn(_SLOT, F.explode(_SLOT))
-    slotted = rows.withColumn(_SLOT, F.pmod(BLOCK, _SLOTS))
-    return slotted.join(spread, [*keys, _SLOT], how).drop(_SLOT)
+    spread = groups.withColumn(SLOT, F.explode(SLOT))
+    slotted = rows.withColumn(SLOT, F.pmod(BLOCK, _SLOTS))
+    return slotted.join(spread, [*keys, SLOT], how).drop(SLOT)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.settings import block_rows
+from ardoise.sources.scratch import materialize
 
 # The list of hot keys is broadcast, so it has a fixed size. A key that is not on the list is joined
 # in one piece, and accounts for less than one ten-thousandth of the work.
@@ -21,6 +22,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def rereadable(joined: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The result of a join with ``lookup``, fit to be read several times.
+
+    Repeating a broadcast join is cheaper than writing its result; repeating a shuffle is not.
+    """
+    return joined if fits_broadcast(lookup) else materialize(joined)
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,

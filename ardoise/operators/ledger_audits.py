@@ -63,7 +63,7 @@ def rebalance(ledger: DataFrame) -> DataFrame:
     and ``changed`` for rows that come out different.
     """
     resigned = in_blocks(ledger, "row_id").withColumns(
-        {"total": labels.signed("total"), "stored_total": F.col("total")}
+        {**labels.flags(), "total": labels.signed("total"), "stored_total": F.col("total")}
     )
     summed = scan(
         mark_suppressed(resigned, ACCOUNT, "row_id"),

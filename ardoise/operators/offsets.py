@@ -8,8 +8,8 @@ the balance twice, so such a payment is *suppressed*: it keeps its amount but ha
 * Whole day: one return equals the sum of all payments of the day.
 
 Days compare as text, so impossible dates take part like any other. All functions take movements
-that are ``in_blocks`` and have ``date_text``, ``libelle`` and ``total``; ``keys`` name the
-statement or account within which the rules apply.
+that are ``in_blocks`` and have ``date_text``, ``total`` and the flags of their label; ``keys`` name
+the statement or account within which the rules apply.
 """
 
 from collections.abc import Sequence
@@ -17,9 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ardoise.functions.labels import is_offset, is_payment, is_relief, is_return
 from ardoise.functions.money import MONEY
-from ardoise.operators.core.blocks import rejoin, row_number, scan, summarize
+from ardoise.operators.core.blocks import SLOT, rejoin, row_number, scan, summarize
+from ardoise.operators.core.joins import rereadable
+from ardoise.sources.scratch import materialize
+
+_IS_OFFSET = "(is_return OR is_credit)"
 
 
 def _with_amount(movements: DataFrame) -> DataFrame:
@@ -32,14 +35,15 @@ def _same_amount(keys: Sequence[str]) -> list[str]:
 
 def _amount_groups(movements: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """What is paid, returned and credited, per day and amount."""
+    payment, offset = F.col("is_payment"), F.expr(_IS_OFFSET)
     return summarize(
-        _with_amount(movements).where(is_relief()),
+        _with_amount(movements).where(payment | offset),
         _same_amount(keys),
-        F.count_if(is_payment()).alias("payments"),
-        F.count_if(is_return()).alias("returns"),
-        F.count_if(is_offset()).alias("offsets"),
-        F.count_if(is_payment() & is_offset()).alias("self_matches"),
-        F.min(F.when(is_offset(), F.col(order))).alias("first_offset"),
+        F.count_if(payment).alias("payments"),
+        F.count_if("is_return").alias("returns"),
+        F.count_if(offset).alias("offsets"),
+        F.count_if(payment & offset).alias("self_matches"),
+        F.min(F.when(offset, F.col(order))).alias("first_offset"),
     )
 
 
@@ -56,20 +60,21 @@ def _with_day_rule(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def mark_suppressed(movements: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add ``suppressed``, and ``effect``: what the movement does to the balance."""
-    cancelled = (
-        _with_day_rule(_amount_groups(movements, keys, order), keys)
-        .where("payments > 0 AND (offsets > 0 OR day_cancelled)")
-        .withColumn("cancelled", F.lit(True))
+    groups = _with_day_rule(_amount_groups(movements, keys, order), keys)
+    cancelled = materialize(
+        groups.where("payments > 0 AND (offsets > 0 OR day_cancelled)").select(
+            *_same_amount(keys), SLOT, F.lit(True).alias("cancelled")
+        )
     )
-    marked = rejoin(_with_amount(movements), cancelled, _same_amount(keys), "left").select(
-        *movements.columns, (F.isnotnull("cancelled") & is_payment()).alias("suppressed")
+    marked = rejoin(_with_amount(movements), cancelled, _same_amount(keys), "left").selectExpr(
+        *movements.columns, "is_payment AND cancelled IS NOT NULL AS suppressed"
     )
-    return marked.withColumn("effect", F.expr("if(suppressed, 0, total)"))
+    return rereadable(marked, cancelled).withColumn("effect", F.expr("if(suppressed, 0, total)"))
 
 
 def same_amount_matches(movements: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Every payment, with the number of returns and credits that match it and the first of them."""
-    payments = _with_amount(movements).where(is_payment())
+    payments = _with_amount(movements).where("is_payment")
     matched = _amount_groups(movements, keys, order).where("payments > 0 AND offsets > 0")
     return rejoin(payments, matched, _same_amount(keys), "left").select(
         *keys,
@@ -109,9 +114,9 @@ def unpaired_payments(movements: DataFrame, keys: Sequence[str], order: str) ->
         .withColumn("offset_count", F.expr("offsets - self_matches"))
         .where("offset_count BETWEEN 1 AND payment_count - 1")
     )
-    plain = _with_amount(movements).where(is_payment() & ~is_offset())
+    plain = _with_amount(movements).where(f"is_payment AND NOT {_IS_OFFSET}")
     return (
-        scan(rejoin(plain, outnumbered, group), group, [order], turn=row_number())
+        scan(materialize(rejoin(plain, outnumbered, group)), group, [order], turn=row_number())
         .where("turn > offset_count")
         .select(*keys, order, "date_text", "amount", "payment_count", "offset_count")
     )

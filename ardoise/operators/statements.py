@@ -18,6 +18,7 @@ from ardoise.functions.dates import real_day
 from ardoise.functions.money import MONEY, money_sum, negligible
 from ardoise.functions.text import strip
 from ardoise.operators.core.blocks import BLOCK, row_number, running_sum, scan
+from ardoise.operators.core.joins import rereadable
 from ardoise.operators.lines import READING_ORDER, STATEMENT, page_lines
 from ardoise.operators.offsets import mark_suppressed
 from ardoise.sources.scratch import materialize
@@ -29,40 +30,31 @@ _BOUNDS = ["statement_id", "header_no", "closing_no", "opening", "closing"]
 def _read_lines(words: DataFrame, head_lines: int = 0) -> DataFrame:
     """What each line says on its own, and its ``place`` in its block."""
     block = Window.partitionBy(*_BLOCK_KEYS).orderBy(*READING_ORDER)
-    line = F.col("line")
-    readable, dated = F.isnotnull("raw_total"), F.col("dated")
     earlier = block.rowsBetween(Window.unboundedPreceding, -1)
+    line, fields, closes = F.col("line_text"), F.col("fields"), F.col("closes")
+    opens = grammar.is_opening(line) & (F.col("closings_before") == 0)
     return (
         page_lines(words)
-        .withColumn("closes", grammar.is_closing(strip("line_text")))
+        .withColumn("closes", grammar.is_closing(line))
         .withColumns(
             {
                 "place": F.row_number().over(block),
-                "starts_page": ~F.lag("page_no").over(block).eqNullSafe(F.col("page_no")),
-                "past_closing": F.count_if("closes").over(earlier) > 0,
+                "closings_before": F.count_if(closes).over(earlier),
             }
         )
-        .withColumn("line", strip("line_text"))
-        .withColumn("dated", grammar.is_dated(line))
-        .withColumn("raw_total", F.when(dated, grammar.movement_amount(line)))
-        .select(
-            *_BLOCK_KEYS,
-            "place",
-            "starts_page",
-            "word_count",
-            "closes",
-            "raw_total",
-            grammar.is_header(line).alias("is_header"),
-            F.when(
-                ~F.col("past_closing") & grammar.is_opening(line), grammar.stated_balance(line)
-            ).alias("opens_with"),
-            F.when(F.col("closes"), grammar.stated_balance(line)).alias("closes_with"),
-            F.when(readable, F.left(line, F.lit(10))).alias("date_text"),
-            F.when(readable, grammar.movement_label(line)).alias("libelle"),
-            F.when(readable, grammar.movement_balance(line)).alias("printed_balance"),
-            F.when(dated & ~readable, line).alias("unreadable_text"),
-            F.when(F.col("place") <= head_lines, F.col("line_text")).alias("head_text"),
+        .withColumn("fields", F.when(grammar.is_dated(line), grammar.movement_fields(line)))
+        .withColumns(
+            {
+                **grammar.movement_columns(fields),
+                "is_header": grammar.is_header(line),
+                "opens_with": F.when(opens, grammar.stated_balance(line)),
+                "closes_with": F.when(closes, grammar.stated_balance(line)),
+                "unreadable_text": F.when(fields[0] == "", strip(line)),
+                "head_text": F.when(F.col("place") <= head_lines, line),
+            }
         )
+        .withColumns({**labels.flags(), "total": labels.signed("raw_total")})
+        .drop("line_text", "line_top", "fields", "closings_before")
     )
 
 
@@ -126,9 +118,8 @@ class Statements:
         self._head_lines = head_lines
         lines = materialize(_read_lines(words, head_lines))
         self._sections = materialize(_sections(lines))
-        self._lines = lines.join(self._sections, _BLOCK_KEYS).withColumn(
-            "line_no", F.col("lines_before") + F.col("place")
-        )
+        placed = lines.join(self._sections, _BLOCK_KEYS)
+        self._lines = placed.withColumn("line_no", F.col("lines_before") + F.col("place"))
         self._in_section = F.expr(
             "line_no > header_no AND (closing_no IS NULL OR line_no < closing_no)"
         )
@@ -143,7 +134,7 @@ class Statements:
         """The readable dated lines of the movement sections, ``in_blocks``.
 
         ``raw_total`` is the amount as printed and ``total`` the amount signed by its label. Each
-        row also carries the ``opening`` balance of its statement.
+        row also carries the flags of its label and the ``opening`` balance of its statement.
         """
         return self._lines.where(self._in_section & F.isnotnull("raw_total")).select(
             *_BLOCK_KEYS,
@@ -152,7 +143,8 @@ class Statements:
             real_day("date_text").alias("entry_date"),
             "libelle",
             "raw_total",
-            labels.signed("raw_total").alias("total"),
+            "total",
+            *labels.flags(),
             "printed_balance",
             "opening",
         )
@@ -171,7 +163,7 @@ class Statements:
     @cached_property
     def effects(self) -> DataFrame:
         """The movements with ``suppressed`` and their ``effect`` on the balance."""
-        return mark_suppressed(self.movements, STATEMENT, "line_no")
+        return mark_suppressed(rereadable(self.movements, self._sections), STATEMENT, "line_no")
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -222,7 +214,7 @@ class Statements:
         parsed = self._in_section & F.isnotnull("raw_total")
         head = F.when(F.col("line_no") <= self._head_lines, F.struct("line_no", "head_text"))
         return self._lines.groupBy(*STATEMENT).agg(
-            F.count_if("starts_page").alias("page_count"),
+            F.count_distinct("page_no").alias("page_count"),
             F.sum("word_count").alias("word_count"),
             F.count("*").alias("line_count"),
             F.count_if(parsed).alias("parsed_count"),

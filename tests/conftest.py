@@ -5,8 +5,7 @@ import pytest
 
 from ardoise.session import build_session
 from ardoise.settings import BLOCK_ROWS
-
-pytest.register_assert_rewrite("tests.support")
+from tests.hostile import write_hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +37,9 @@ def strained(spark):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory):
+    """A folder with every input table, small and full of awkward rows."""
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=1)

@@ -73,14 +73,15 @@ def run_sql(data_dir: Path, sql: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any row order and up to floating-point rounding."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    got, wanted = ([(f.name, f.type) for f in table.schema] for table in (actual, expected))
+    assert got == wanted, f"{got} != {wanted}"
     for got, wanted in zip(_tuples(actual), _tuples(expected)):
         close = all(
             math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7) if isinstance(a, float) else a == b
             for a, b in zip(got, wanted, strict=True)
         )
         assert close, f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: Path) -> None:

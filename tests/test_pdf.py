@@ -1,0 +1,83 @@
+"""Decoding statement PDFs. The files, damaged ones included, are made up for the tests."""
+
+import zlib
+from datetime import datetime
+
+import pytest
+
+from ardoise.plans.extraction import DECODED_FILES, pdf_word_extraction
+from ardoise.plans.refresh import statement_refresh
+from ardoise.sources import tables
+from ardoise.sources.pdf_text import text_runs
+from ardoise.sources.store import Store
+from tests.support import deliver, money, rows_of
+
+
+def pdf(*pages: list[str]) -> bytes:
+    """A file of A4 pages with a line every 12 points, its objects in reverse order."""
+    kids = b" ".join(b"%d 0 R" % (3 + 2 * at) for at in range(len(pages)))
+    objects = [b"<< /Pages 2 0 R >>", b"<< /Kids [%s] /MediaBox [0 0 595 842] >>" % kids]
+    for lines in pages:
+        drawing = "BT 12 TL 40 842 Td " + " ".join(f"({line}) '" for line in lines) + " ET"
+        data = zlib.compress(drawing.encode("cp1252"))
+        objects.append(b"<< /Type /Page /Contents %d 0 R >>" % (len(objects) + 2))
+        objects.append(b"<< /Filter /FlateDecode >>\nstream\n%s\nendstream" % data)
+    body = [b"%d 0 obj\n%s\nendobj\n" % entry for entry in enumerate(objects, 1)]
+    return b"%PDF-1.4\n" + b"".join(body[::-1]) + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
+
+
+@pytest.mark.parametrize(
+    ("drawing", "runs"),
+    [
+        (rb"BT 5 90 Td (a) Tj (b) Tj 9 0 Td (c) Tj ET", [("ab", 10), ("c", 10)]),
+        (rb"BT 5 90 Td 0 -10 TD (a) Tj T* (b) Tj ET", [("a", 20), ("b", 30)]),
+        (rb"BT 2 0 0 2 5 90 Tm 0 -5 Td [(V) 80 (a) -300 <62 e9>] TJ ET", [("Va bé", 20)]),
+        (rb"q 1 0 0 -1 0 100 cm BT 0 30 Td (a) Tj ET Q BT 0 30 Td (b) Tj ET", [("a", 30), ("b", 70)]),
+        (rb"BT (\(N\260\) (50%) a\\b\\) Tj ET", [("(N°) (50%) a\\b\\", 100)]),
+        (b"% (remark) Tj\n0 0 9 9 re f BT /F1 9 Tf ET", []),
+    ],
+)
+def test_text_operators(drawing, runs):
+    assert text_runs(100, [zlib.compress(drawing)]) == runs
+
+
+def test_from_a_folder_of_files_to_the_ledger(spark, tmp_path):
+    header = "Date Transaction N° Libellé Total Solde"
+    good = pdf(["Solde initial : 5,00", header], ["2025-01-02 - Vente 7,00 12,00"])
+    files = {
+        None: good,
+        "not_pdf": b"<html>Session expired</html>",
+        "truncated": good[:-30],
+        "encrypted": good.replace(b"/Root", b"/Encrypt 9 0 R /Root"),
+        "unsupported": good.replace(b"/Type /Page", b"/Type /Page /Font << /Subtype /Type0 >>"),
+        "corrupt": good.replace(b"stream\nx", b"stream\n?", 1),
+        "missing": None,
+    }
+    for number, content in enumerate(files.values()):
+        path = tmp_path / "downloads" / str(number) / f"{number}_1 (2).pdf"
+        path.parent.mkdir(parents=True)
+        if content:
+            path.write_bytes(content)
+        row = {
+            **dict.fromkeys(["statement_id", "request_id", "row_id"], number),
+            **dict.fromkeys(["nom", "client_key"], str(number)),
+            "tenant_id": 1,
+            "http_status": 200,
+            "size_bytes": 2000,
+            "file_path": str(path.relative_to(tmp_path)),
+            "fetched_at": datetime(2025, 1, 3),
+            "solde": money(1),
+        }
+        for table in (tables.STATEMENT_FILES, tables.CUSTOMER_KEYS, tables.LEDGER_ROWS):
+            deliver(tmp_path, table, [row])
+    places = (spark, str(tmp_path), str(tmp_path / "store"))
+
+    words = rows_of(pdf_word_extraction(*places))
+    assert [word[3] for word in words[4:10]] == header.split()
+    assert (words[0], words[-1]) == ((0, 1, 1, "Solde", 12), (0, 2, 5, "12,00", 12))
+    faults = rows_of(Store(*places).read(DECODED_FILES), "statement_id", "fault")
+    assert faults == list(enumerate(files))
+    assert pdf_word_extraction(*places).isEmpty()
+
+    ledger = rows_of(statement_refresh(*places), "nom", "solde")
+    assert ledger == [("0", 12), *((str(number), 1) for number in range(1, len(files)))]
