@@ -9,6 +9,7 @@ from datetime import date
 
 from ardoise.catalog import JOBS
 from ardoise.session import build_session
+from ardoise.sources.files import Files
 
 _READERS: dict[type, Callable] = {int: int, str: str, date: date.fromisoformat}
 
@@ -50,9 +51,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, data_dir, store_dir, out = (options.pop(name) for name in ("job", "data", "store", "out"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ardoise").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = JOBS[job](build_session(), data_dir, store_dir, **options)
-    except (ValueError, FileNotFoundError) as refusal:
+        if not Files(spark, data_dir).exists(data_dir):
+            raise FileNotFoundError(f"there is no data folder {data_dir}")
+        if out and Files(spark, out).exists(out):
+            raise FileExistsError(f"the result folder {out} exists already")
+        result = JOBS[job](spark, data_dir, store_dir, **options)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         parser.exit(2, f"ardoise {job}: {refusal}\n")
     if out:
         result.write.parquet(out)

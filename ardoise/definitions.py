@@ -6,12 +6,14 @@ others names them in a ``-- uses:`` line.
 """
 
 import re
+from functools import cache
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
 _PACKAGES = ("ardoise.plans", "ardoise.streaming")
 
 
+@cache
 def _texts() -> dict[str, str]:
     return {
         entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")

@@ -10,7 +10,8 @@ ISO_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def real_day(text: Column | str) -> Column:
     """The day that the text names if it exists and is written exactly YYYY-MM-DD, else null."""
-    return F.regexp_substr(text, F.lit(rf"\A(?!0000){ISO_DAY}\z")).try_cast("date")
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(rf"\A(?!0000){ISO_DAY}\z"), text.try_cast("date"))
 
 
 def day_literal(day: date) -> Column:

@@ -17,6 +17,7 @@ CREDIT_WORD = "avoir"
 SALE_WORD = "vente"
 
 LABEL = "libelle"
+FLAGS = ("is_payment", "is_return", "is_credit", "has_sale_word")
 CLASS_TOTALS = ("total_sales", "total_payments", "total_credits", "total_returns")
 
 
@@ -58,7 +59,8 @@ def in_sales_total(label: str = LABEL) -> Column:
 
 def flags(label: str = LABEL) -> dict[str, Column]:
     """Which of the four words the label holds."""
-    return {test.__name__: test(label) for test in (is_payment, is_return, is_credit, has_sale_word)}
+    tests = (is_payment, is_return, is_credit, has_sale_word)
+    return {name: test(label) for name, test in zip(FLAGS, tests, strict=True)}
 
 
 def class_tests(label: str = LABEL) -> dict[str, Column]:

@@ -17,7 +17,9 @@ def _start_tag(name: str, *classes: str) -> str:
 
 
 def _element(name: str, *classes: str) -> str:
-    return rf"(?s){_start_tag(name, *classes)}(.*?)</(?i:{name})\s*>"
+    # Stepping from one "<" to the next is several times faster than a lazy ".*?".
+    end = rf"/(?i:{name})\s*>"
+    return rf"{_start_tag(name, *classes)}([^<]*+(?:<(?!{end})[^<]*+)*+)<{end}"
 
 
 def has_element(html: Column, name: str, *classes: str) -> Column:

@@ -8,8 +8,6 @@ suppressed payment keeps its amount. So these reports rest on what each row did
 * a row is *dated* if its day exists. Undated rows cannot be placed in time and enter no sum here.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from ardoise.sources.tables import ACCOUNT
 
 
 def with_effects(ledger: DataFrame) -> DataFrame:
-    """Add ``entry_date``, ``effect``, and ``base``, which is 0 on all but an account's first row."""
+    """Add ``entry_date``, ``effect``, and ``base``, which is 0 after an account's first row."""
     linked = scan(in_blocks(ledger, "row_id"), ACCOUNT, ["row_id"], solde_before=previous("solde"))
     return linked.withColumns(
         {

@@ -45,7 +45,7 @@ def _count_pairs(together: DataFrame) -> DataFrame:
 
 
 def _count_around(frequent: DataFrame, in_oversized: DataFrame, sit_out: int) -> DataFrame:
-    """Form candidates without each item's largest baskets, then look those up for each candidate."""
+    """Form candidates without each item's largest baskets, then look those up per candidate."""
     resting = top_per_key(in_oversized, ["item"], [F.desc("size"), "basket"], sit_out)
     resting = resting.select("basket", "item")
     active = materialize(frequent.join(resting, ["basket", "item"], "left_anti"))

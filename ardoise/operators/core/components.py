@@ -61,7 +61,7 @@ def _label(edges: DataFrame, depth: int) -> DataFrame:
 
 def _chunk_contraction(chunk_rows: int) -> Callable[[Batches], Batches]:
     # Nested functions travel with the task, so executors need not have this package installed.
-    def contract(chunk: pa.Table) -> pa.RecordBatch:
+    def find_roots(chunk: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
         a, b = ends.indices.to_numpy().reshape(2, -1)
         root = np.arange(len(ends.dictionary))
@@ -71,15 +71,15 @@ def _chunk_contraction(chunk_rows: int) -> Callable[[Batches], Batches]:
                 root = root[root]
         return pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(root)})
 
-    def contract_all(batches: Batches) -> Batches:
+    def roots_by_chunk(batches: Batches) -> Batches:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             pending = pa.Table.from_batches([*waiting, batch])
             while len(pending) >= chunk_rows:
-                yield contract(pending.slice(0, chunk_rows))
+                yield find_roots(pending.slice(0, chunk_rows))
                 pending = pending.slice(chunk_rows)
             waiting = pending.to_batches() if len(pending) else []
         if waiting:
-            yield contract(pa.Table.from_batches(waiting))
+            yield find_roots(pa.Table.from_batches(waiting))
 
-    return contract_all
+    return roots_by_chunk

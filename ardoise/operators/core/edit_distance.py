@@ -21,11 +21,11 @@ _STEPS = """
     explode(array(
         named_struct(
             'stem', xxhash64(scope, 'start', left(text, n)),
-            'next', ascii(substr(text, n + 1, 1)) + if(n < length(text), 1, 0),
+            'next', if(n < length(text), ascii(substr(text, n + 1, 1)), -1),
             'places', array(n + 1, n + 2)),
         named_struct(
             'stem', xxhash64(scope, 'end', right(text, n)),
-            'next', if(n < length(text), ascii(substr(text, length(text) - n, 1)) + 1, 0),
+            'next', if(n < length(text), ascii(substr(text, length(text) - n, 1)), -1),
             'places', array(length(text) - n))
     )) AS step
 """
@@ -33,9 +33,9 @@ _STEPS = """
 # The text without the characters at places i <= j. Place 0 stands for no deletion.
 _VARIANTS = """
     explode(array_distinct(flatten(transform(places, i ->
-        transform(filter(places, j -> j >= i), j ->
-            xxhash64(scope, left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1))
-        )
+        transform(filter(places, j -> j >= i), j -> xxhash64(
+            scope, left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1)
+        ))
     )))) AS variant
 """
 

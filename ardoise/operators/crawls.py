@@ -36,11 +36,11 @@ def _is_complete(page_no: Column) -> Column:
 
 def audit_crawls(fetches: DataFrame) -> DataFrame:
     """Per crawl, its fetches and pages, and whether it reached the last page without a hole."""
-    judged = fetches.select(
+    checked = fetches.select(
         *CRAWL_PAGE, *_FETCH_ORDER, _is_good().alias("good"), _is_last().alias("is_last")
     ).distinct()
     good = F.col("good")
-    pages = judged.groupBy(*CRAWL_PAGE).agg(
+    pages = checked.groupBy(*CRAWL_PAGE).agg(
         F.count("*").alias("fetch_count"),
         F.count_if(~good).alias("bad_fetches"),
         F.max_by("is_last", F.when(good, F.struct(*_FETCH_ORDER))).alias("is_last"),
@@ -92,6 +92,9 @@ def page_rows(pages: DataFrame) -> DataFrame:
     def is_whole(row: Column) -> Column:
         return (F.size(row["th"]) > 0) & (F.size(row["td"]) >= len(CONTACT_CELLS))
 
+    contacts = (
+        visible_text(F.get("row.td", at)).alias(name) for at, name in enumerate(CONTACT_CELLS)
+    )
     split = pages.withColumn("rows", F.transform(all_elements(F.col("body"), "tr"), cells))
     return (
         split.withColumn("first_broken", F.array_position(F.transform("rows", is_whole), False))
@@ -100,7 +103,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
             *CRAWL_PAGE,
             (F.col("at") + 1).alias("row_no"),
             visible_text(F.get("row.th", 0)).alias("nom"),
-            *(visible_text(F.get("row.td", at)).alias(name) for at, name in enumerate(CONTACT_CELLS)),
+            *contacts,
             F.get("client_keys", "at").alias("client_key"),
             F.expr("first_broken = 0 OR at + 1 < first_broken").alias("readable"),
         )

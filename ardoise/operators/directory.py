@@ -43,7 +43,7 @@ def newest_entries(seen: DataFrame) -> DataFrame:
     return last_per_key(seen, ACCOUNT, _CRAWL_ORDER).select(*ACCOUNT, "client_key", "crawl_id")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def line_verdicts(lines: DataFrame) -> DataFrame:
     """Each line once, with its verdict: ``no_key``, ``repeated_key``, ``replaced`` or ``kept``."""
     lines = lines.select(*CRAWL, *LINE_ORDER, "nom", "client_key")
     seen = sightings(lines)
@@ -145,7 +145,10 @@ def customer_versions(listing: DataFrame) -> DataFrame:
     starts = compared.where("card IS DISTINCT FROM card_before").drop("card_before")
     versions = materialize(scan(starts, CUSTOMER, ["crawl_id"], version_no=row_number()))
     successors = versions.where("version_no > 1").selectExpr(
-        *CUSTOMER, "version_no - 1 AS version_no", "valid_from AS valid_to", "sighting_no AS ends_at"
+        *CUSTOMER,
+        "version_no - 1 AS version_no",
+        "valid_from AS valid_to",
+        "sighting_no AS ends_at",
     )
     return versions.join(successors, [*CUSTOMER, "version_no"], "left").selectExpr(
         *CUSTOMER,

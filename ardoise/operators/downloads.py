@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ardoise.functions.downloads import download_status, fetch_order, is_usable, path_parts
+from ardoise.functions.downloads import (
+    FETCH_ORDER,
+    download_status,
+    fetch_order,
+    is_usable,
+    path_parts,
+)
 from ardoise.operators.core.blocks import in_blocks, rejoin, summarize
 from ardoise.operators.core.joins import spread_join
 from ardoise.sources.tables import ACCOUNT, CUSTOMER
@@ -52,7 +58,7 @@ def newest_statements(directory: DataFrame, downloads: DataFrame) -> DataFrame:
     usable = distinct_attempts(downloads.where(is_usable()), "client_key", "start_date", "end_date")
     newest = usable.groupBy(*CUSTOMER).agg(
         F.count("*").alias("usable_count"),
-        F.max(F.struct("fetched_at", "statement_id", "start_date", "end_date")).alias("newest"),
+        F.max(F.struct(*FETCH_ORDER, "start_date", "end_date")).alias("newest"),
     )
     return spread_join(directory, newest, CUSTOMER, "left", by=["nom"]).select(
         *ACCOUNT,
@@ -125,7 +131,7 @@ def run_figures(downloads: DataFrame, reconciliation: DataFrame) -> DataFrame:
             F.count("*").alias("attempts"),
             F.max("fetched_at").alias("finished_at"),
             # A failed task keeps the id of its last attempt, so no null key skews the join below.
-            F.max(F.struct(is_usable().alias("usable"), "fetched_at", "statement_id")).alias("best"),
+            F.max(F.struct(is_usable().alias("usable"), *FETCH_ORDER)).alias("best"),
         )
         .select(*RUN, "attempts", "finished_at", "best.usable", "best.statement_id")
     )

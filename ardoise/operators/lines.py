@@ -1,6 +1,6 @@
 """From the positioned words of a statement to its lines and pages of text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.operators.core.blocks import in_blocks, row_number, scan
@@ -13,6 +13,10 @@ READING_ORDER = ["page_no", "line_top"]
 _LINES_PER_PAGE = 512
 
 
+def _line_top() -> Column:
+    return F.rint("top_pos").cast("bigint").alias("line_top")
+
+
 def page_lines(words: DataFrame) -> DataFrame:
     """One row per line, in blocks of pages.
 
@@ -20,7 +24,7 @@ def page_lines(words: DataFrame) -> DataFrame:
     going to the even one. They keep the order in which they were extracted; copies count once.
     """
     lines = (
-        words.groupBy(*PAGE, F.rint("top_pos").cast("bigint").alias("line_top"))
+        words.groupBy(*PAGE, _line_top())
         .agg(F.sort_array(F.collect_set(F.struct("word_no", "word"))).alias("words"))
         .select(
             *PAGE,
@@ -39,14 +43,23 @@ def assemble_lines(words: DataFrame) -> DataFrame:
 
 
 def assemble_pages(words: DataFrame) -> DataFrame:
-    """The text of every page: its lines from top to bottom, joined by line feeds."""
-    lines = F.sort_array(F.collect_list(F.struct("line_top", "line_text")))
+    """The text of every page: its lines from top to bottom, joined by line feeds.
+
+    This is a single aggregation, so ``words`` may be a stream.
+    """
+    placed = F.sort_array(F.collect_set(F.struct(_line_top(), "word_no", "word")))
+    tops = F.col("placed.line_top")
+    text = """array_join(transform(placed, (it, at) ->
+        CASE WHEN at = 0 THEN '' WHEN placed[at - 1].line_top = it.line_top THEN ' ' ELSE '\\n' END
+        || it.word
+    ), '')"""
     return (
-        page_lines(words)
-        .groupBy(*PAGE)
-        .agg(
-            F.sum("word_count").alias("word_count"),
-            F.count("*").alias("line_count"),
-            F.array_join(lines["line_text"], "\n").alias("page_text"),
+        words.groupBy(*PAGE)
+        .agg(placed.alias("placed"))
+        .select(
+            *PAGE,
+            F.size("placed").cast("bigint").alias("word_count"),
+            F.size(F.array_distinct(tops)).cast("bigint").alias("line_count"),
+            F.expr(text).alias("page_text"),
         )
     )

@@ -53,8 +53,8 @@ def price_faults(products: DataFrame) -> DataFrame:
         .when(~negligible(net_gap), "net_price")
         .when(~negligible(total_gap), "line_total")
     )
-    judged = products.select("row_id", *ACCOUNT, "produit", fault.alias("fault"))
-    return judged.where("fault IS NOT NULL")
+    checked = products.select("row_id", *ACCOUNT, "produit", fault.alias("fault"))
+    return checked.where("fault IS NOT NULL")
 
 
 def reconcile_with_sales(products: DataFrame, ledger: DataFrame) -> DataFrame:

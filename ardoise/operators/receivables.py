@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from ardoise.functions import labels
 from ardoise.functions.dates import day_literal, real_day
-from ardoise.functions.money import MONEY_SUM, money_sum, negative_part, negligible, positive_part
-from ardoise.operators.accounts import last_balance, last_balances
+from ardoise.functions.money import (
+    MONEY,
+    MONEY_SUM,
+    money_sum,
+    negative_part,
+    negligible,
+    positive_part,
+)
+from ardoise.operators.accounts import last_balances
 from ardoise.operators.balances import with_effects
 from ardoise.operators.core.blocks import in_blocks, key_sum, latest, row_number, running_sum, scan
 from ardoise.operators.core.joins import spread_join
@@ -44,21 +51,26 @@ def age_debts(ledger: DataFrame, as_of: date) -> DataFrame:
         charged=running_sum(_charged()),
         all_relief=key_sum(_relieved()),
     )
-    uncovered = positive_part(F.expr("charged - all_relief"))
-    unpaid = F.least(uncovered, positive_part("effect"))
+    uncovered, unpaid, age = F.col("uncovered"), F.col("unpaid"), F.col("age")
     unpaid_base = F.least(uncovered, _charged()) - unpaid
-    age = F.date_diff(day_literal(as_of), "entry_date")
     return (
-        summed.groupBy(*ACCOUNT)
+        summed.where("charged > all_relief")
+        .withColumn("uncovered", F.expr("charged - all_relief"))
+        .withColumns(
+            {
+                "unpaid": F.least(uncovered, positive_part("effect")),
+                "age": F.date_diff(day_literal(as_of), "entry_date"),
+            }
+        )
+        .groupBy(*ACCOUNT)
         .agg(
-            last_balance().alias("balance"),
+            F.max(uncovered).cast(MONEY).alias("balance"),
             money_sum(unpaid, age <= 30).alias("due_0_30"),
             money_sum(unpaid, age.between(31, 60)).alias("due_31_60"),
             money_sum(unpaid, age.between(61, 90)).alias("due_61_90"),
             money_sum(unpaid, age > 90).alias("due_over_90"),
             money_sum(unpaid_base + F.when(age.isNull(), unpaid).otherwise(0)).alias("due_undated"),
         )
-        .where("balance > 0")
     )
 
 

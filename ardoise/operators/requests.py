@@ -11,6 +11,7 @@ from ardoise.operators.core.blocks import in_blocks, row_number, scan
 from ardoise.operators.core.joins import spread_join
 from ardoise.operators.downloads import RUN, TASK, distinct_attempts
 from ardoise.period import FIRST_DAY
+from ardoise.sources.scratch import materialize
 from ardoise.sources.tables import ACCOUNT
 
 # The menu choices, and how long a run may take.
@@ -112,9 +113,10 @@ def fulfilment(accepted: DataFrame, downloads: DataFrame) -> DataFrame:
     """What each of the ``statement_requests`` delivered within the time limit of a run."""
     accepted = accepted.select(*RUN, "requested_at")
     asked = F.col("requested_at")
+    within_limit = F.col("fetched_at").between(asked, asked + seconds(RUN_LIMIT_SECONDS))
+    matched = spread_join(downloads, accepted, RUN, by=["statement_id"])
     in_time = (
-        spread_join(distinct_attempts(downloads), accepted, RUN, by=["statement_id"])
-        .where(F.col("fetched_at").between(asked, asked + seconds(RUN_LIMIT_SECONDS)))
+        distinct_attempts(matched.where(within_limit))
         .groupBy(*RUN)
         .agg(
             F.count("*").alias("attempts"),
@@ -134,16 +136,13 @@ def fulfilment(accepted: DataFrame, downloads: DataFrame) -> DataFrame:
 def requested_movements(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """The stored movements that each named request asks to see, numbered and ready to display."""
     # Joining on the year as well keeps a request away from the rest of a long account.
-    years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
-    asked = named_requests(requests).drop("requested_at").withColumn("year_no", years)
-    dated = (
-        in_blocks(ledger, "row_id")
-        .withColumn("entry_date", real_day("date_text"))
-        .withColumn("year_no", F.year("entry_date"))
-    )
-    shown = spread_join(dated, asked, [*ACCOUNT, "year_no"], by=["row_id"], fan_out=True).where(
-        "entry_date BETWEEN start_date AND end_date"
-    )
-    return scan(shown, ["request_id"], ["row_id"], seq=row_number()).select(
-        "request_id", "seq", *ACCOUNT, *display_columns()
+    years = F.sequence(F.year("start_date"), F.year("end_date")).cast("array<string>")
+    asked = named_requests(requests).withColumn("year_text", F.explode(years))
+    rows = ledger.withColumn("year_text", F.left("date_text", F.lit(4)))
+    shown = materialize(
+        spread_join(rows, asked, [*ACCOUNT, "year_text"], by=["row_id"], fan_out=True)
+        .where(real_day("date_text").between(F.col("start_date"), F.col("end_date")))
+        .select("request_id", *ledger.columns)
     )
+    numbered = scan(in_blocks(shown, "row_id"), ["request_id"], ["row_id"], seq=row_number())
+    return numbered.select("request_id", "seq", *ACCOUNT, *display_columns())

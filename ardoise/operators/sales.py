@@ -115,9 +115,9 @@ def fit_trends(ledger: DataFrame, as_of: date, months: int) -> DataFrame:
 def outsized_sales(ledger: DataFrame, min_sales: int, spreads: int) -> DataFrame:
     """The sales more than ``spreads`` median deviations above their account's median sale.
 
-    Accounts with fewer than ``min_sales`` sales, or whose median deviation is 0, are not judged.
+    Accounts with fewer than ``min_sales`` sales, or whose median deviation is 0, are left out.
     """
-    sales = ledger.where(labels.is_sale()).select("row_id", *ACCOUNT, F.abs("total").alias("amount"))
+    sales = ledger.where(labels.is_sale()).withColumn("amount", F.abs("total"))
     amounts = materialize(sales.groupBy(*ACCOUNT, "amount").count())
     busy = amounts.groupBy(*ACCOUNT).agg(F.sum("count").alias("n")).where(F.col("n") >= min_sales)
     usual = materialize(

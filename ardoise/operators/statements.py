@@ -144,7 +144,7 @@ class Statements:
             "libelle",
             "raw_total",
             "total",
-            *labels.flags(),
+            *labels.FLAGS,
             "printed_balance",
             "opening",
         )

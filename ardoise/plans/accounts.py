@@ -115,7 +115,9 @@ def insurer_exposure(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Group each pharmacy's debts and prepayments by the insurer of the customer."""
     store = Store(spark, data_dir, store_dir)
     cards = contact_cards(store.read(DIRECTORY_LISTING))
-    return receivables.exposure_by_insurer(store.read(LEDGER_ROWS), store.read(CUSTOMER_KEYS), cards)
+    return receivables.exposure_by_insurer(
+        store.read(LEDGER_ROWS), store.read(CUSTOMER_KEYS), cards
+    )
 
 
 def movement_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

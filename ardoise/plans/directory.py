@@ -43,8 +43,9 @@ def rebuild_directories(store: Store, fetches: DataFrame) -> None:
     )
     readable = rows.where("readable")
     cut_off = rows.where("NOT readable").withColumn("verdict", F.lit("unreadable"))
-    skipped = directory.judge_lines(readable).where("verdict <> 'kept'")
-    outdated = spread_join(store.read(CUSTOMER_KEYS), chosen, ["tenant_id"], "left_semi", by=["nom"])
+    skipped = directory.line_verdicts(readable).where("verdict <> 'kept'")
+    stored = store.read(CUSTOMER_KEYS)
+    outdated = spread_join(stored, chosen, ["tenant_id"], "left_semi", by=["nom"])
     store.commit(
         Replace(CUSTOMER_KEYS, directory.newest_entries(directory.sightings(readable)), outdated),
         Upsert(SKIPPED_ROWS, skipped.unionByName(cut_off.select(skipped.columns))),
@@ -122,7 +123,7 @@ def page_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 def directory_dedup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Say for each delivered customer line whether it enters the directory, or why not."""
     listing = Store(spark, data_dir, store_dir).read(DIRECTORY_LISTING)
-    return directory.judge_lines(directory.customer_lines(listing))
+    return directory.line_verdicts(directory.customer_lines(listing))
 
 
 def directory_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -58,17 +58,17 @@ def file_manifest(
     *,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Judge each logged download and set the unusable ones aside with their reason.
+    """Check each logged download and set the unusable ones aside with their reason.
 
     The files that actually lie in the landing folder, by default ``downloads`` in the data folder,
-    are judged too and listed in the table ``landed_files``.
+    are checked too and listed in the table ``landed_files``.
     """
     store = Store(spark, data_dir, store_dir)
     logged = store.read(STATEMENT_FILES)
     landed = list_files(spark, landing_dir or landing_folder(store.data_dir))
-    judged = landed.select("*", file_status().alias("status"), *path_parts("file_path"))
+    checked = landed.select("*", file_status().alias("status"), *path_parts("file_path"))
     store.commit(
-        Overwrite(UNUSABLE_DOWNLOADS, downloads.unusable(logged)), Overwrite(LANDED_FILES, judged)
+        Overwrite(UNUSABLE_DOWNLOADS, downloads.unusable(logged)), Overwrite(LANDED_FILES, checked)
     )
     return downloads.manifest(logged)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.functions.downloads import is_usable
+from ardoise.operators.core.joins import spread_join
 from ardoise.sources.landing import landing_folder, read_files
 from ardoise.sources.pdf import decode_files
 from ardoise.sources.store import Replace, Store, Upsert
@@ -44,4 +45,5 @@ def pdf_word_extraction(
         .join(store.read(DECODED_FILES).where("fault IS NULL"), "statement_id", "left_anti")
     )
     landed = read_files(spark, landing_dir or landing_folder(store.data_dir))
-    return take_in_files(store, due.join(landed.select(_folder_and_name(), "content"), "place", "left"))
+    contents = landed.select(_folder_and_name(), "content")
+    return take_in_files(store, spread_join(due, contents, ["place"], "left", by=["statement_id"]))

@@ -15,6 +15,7 @@ from ardoise.operators.lines import STATEMENT
 from ardoise.operators.statements import Statements
 from ardoise.plans.extraction import DECODED_FILES
 from ardoise.plans.statements import BALANCE_WARNINGS, REJECTED_LINES, log_warnings
+from ardoise.settings import block_rows
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Append, Replace, Store, Upsert
 from ardoise.sources.tables import (
@@ -26,6 +27,8 @@ from ardoise.sources.tables import (
     Table,
 )
 
+_MAX_LISTED_STATEMENTS = 500
+
 # The statement in force for each account. It is committed together with the ledger, so it is also
 # the progress from which a stopped run resumes.
 POSTED_STATEMENTS = Table(
@@ -55,9 +58,10 @@ def outstanding(store: Store, offered: DataFrame) -> DataFrame:
         .selectExpr(*ACCOUNT, "struct(as_of AS fetched_at, source_id AS statement_id) AS stated")
     )
     known = posted.join(stated, ACCOUNT, "full")
-    # A file that could not be decoded must not pass for a statement without movements.
-    undecodable = store.read(DECODED_FILES).where("fault IS NOT NULL")
-    offered = offered.join(undecodable, STATEMENT, "left_anti")
+    if store.exists(DECODED_FILES):
+        # A file that has not been decoded must not pass for a statement without movements.
+        decoded = store.read(DECODED_FILES).where("fault IS NULL")
+        offered = offered.join(decoded, STATEMENT, "left_semi")
 
     # Once a name has moved to another key, what the old key delivered no longer counts.
     rekeyed = F.expr("coalesce(posted_key <> client_key, false)")
@@ -78,6 +82,11 @@ def outstanding(store: Store, offered: DataFrame) -> DataFrame:
 def words_of(store: Store, work: DataFrame) -> DataFrame:
     """The words of the statements that ``work`` names."""
     words, wanted = store.read(STATEMENT_WORDS), work.select(*STATEMENT)
+    # A short list becomes a filter, with which the scan skips the words of other statements.
+    short = min(_MAX_LISTED_STATEMENTS, block_rows(store.spark))
+    if len(few := wanted.take(short + 1)) <= short:
+        listed = ", ".join(str(row.statement_id) for row in few)
+        return words.where(f"statement_id IN ({listed or 'NULL'})")
     return spread_join(words, wanted, STATEMENT, "left_semi", by=["page_no"])
 
 

@@ -1,5 +1,7 @@
 """Jobs that maintain and analyse the product lines of itemised accounts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ardoise.sources.tables import (
     Table,
 )
 
+log = logging.getLogger(__name__)
+
 # The batches that have been dealt with. A batch that is delivered again is recognised here.
 TAKEN_BATCHES = Table(
     "taken_batches", "batch_id bigint, tenant_id bigint, nom string", key=("batch_id",)
@@ -26,9 +30,10 @@ _BATCH_ORDER = ["made_at", "batch_id"]
 
 def append_batches(store: Store, batches: DataFrame) -> None:
     """Add the lines of the batches not taken before, and the closing balances they bring."""
-    fresh = materialize(
-        batches.dropDuplicates(["batch_id"]).join(store.read(TAKEN_BATCHES), "batch_id", "left_anti")
-    )
+    if added := store.missing_columns(PRODUCT_ROWS):
+        log.info("adding the columns %s to %s; earlier rows read as null", added, PRODUCT_ROWS.name)
+    taken = store.read(TAKEN_BATCHES)
+    fresh = materialize(batches.dropDuplicates(["batch_id"]).join(taken, "batch_id", "left_anti"))
     stating = fresh.where("solde_final IS NOT NULL").drop("entries")
     closings = (
         last_per_key(stating, ACCOUNT, _BATCH_ORDER)

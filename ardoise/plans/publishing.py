@@ -49,7 +49,8 @@ PUBLISHED_TABLES = Table(
 )
 
 EXPORT_RECORDS = Table(
-    "export_records", "tenant_id bigint, nom string, line_no bigint, file_name string, csv_line string"
+    "export_records",
+    "tenant_id bigint, nom string, line_no bigint, file_name string, csv_line string",
 )
 EXPORT_EDITION = Table("export_edition", "edition string")
 
@@ -57,12 +58,10 @@ _COPY = list(PUBLISHED_TABLES.key)
 _FIGURES = ["row_count", "amount_sum", "checksum"]
 
 
-def _write_by_tenant(rows: DataFrame, folder: str, *order: str) -> DataFrame:
-    """Write one folder per pharmacy and read it all back."""
+def _write_by_tenant(rows: DataFrame, folder: str, *order: str) -> None:
     # Rebalancing gives a small pharmacy a single file and lets several tasks share a large one.
     arranged = rows.hint("rebalance", "tenant_id").sortWithinPartitions("tenant_id", *order)
     arranged.write.partitionBy("tenant_id").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
 def _read_tenant(spark: SparkSession, table: Table, folder: str, tenant_id: int) -> DataFrame:
@@ -111,7 +110,8 @@ def store_publish(
         due = stale.where(F.col("table_name") == table.name).select("tenant_id")
         order = ["nom", *table.row_id]
         rows = spread_join(sources[table], due, ["tenant_id"], "left_semi", by=order)
-        return _write_by_tenant(rows, f"{edition}/{table.name}", *order)
+        _write_by_tenant(rows, f"{edition}/{table.name}", *order)
+        return spark.read.schema(table.schema).parquet(f"{edition}/{table.name}")
 
     written = dict(zip(sources, side_by_side(spark, publish, sources), strict=True))
     arrived = _figures(stale.drop(*_FIGURES), written)
@@ -130,7 +130,8 @@ def store_publish(
 
 def read_published(store: Store, tenant_id: int, table: Table) -> DataFrame:
     """One table of one pharmacy's published store; empty if it has never been published."""
-    listed = store.read(PUBLISHED_TABLES, tenant_id).where(F.col("table_name") == table.name).first()
+    published = store.read(PUBLISHED_TABLES, tenant_id)
+    listed = published.where(F.col("table_name") == table.name).first()
     if listed is None:
         return table.empty(store.spark)
     return _read_tenant(store.spark, table, f"{listed.edition}/{table.name}", tenant_id)
@@ -152,7 +153,8 @@ def ledger_csv_export(
     """
     store = Store(spark, data_dir, store_dir)
     edition = store.new_folder(EXPORT_RECORDS.name)
-    records = _write_by_tenant(export_records(store.read(LEDGER_ROWS)), edition, "nom", "line_no")
+    records = materialize(export_records(store.read(LEDGER_ROWS)))
+    _write_by_tenant(records, edition, "nom", "line_no")
     store.commit(Overwrite(EXPORT_EDITION, spark.sql("SELECT ? AS edition", [edition])))
     return records
 

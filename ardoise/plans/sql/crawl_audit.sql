@@ -1,4 +1,4 @@
--- uses: judged_fetches
+-- uses: checked_fetches
 SELECT tenant_id,
        crawl_id,
        count(*) AS fetch_count,
@@ -9,5 +9,5 @@ SELECT tenant_id,
                 AND regexp_matches(arg_max(html, page_no) FILTER (accepted),
                                    '<button[^>]* class="next disabled"'),
                 false) AS complete
-FROM judged_fetches
+FROM checked_fetches
 GROUP BY tenant_id, crawl_id

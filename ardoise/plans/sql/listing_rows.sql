@@ -1,10 +1,10 @@
--- uses: judged_fetches
+-- uses: checked_fetches
 WITH bodies AS (
     SELECT *,
            regexp_extract(html, '(?s)<table[^>]* class="customers"[^>]*>(.*?)</table>', 1) AS grid,
            regexp_extract_all(regexp_extract(grid, '(?s)<tbody[^>]*>(.*)</tbody>', 1),
                               '(?s)<tr\b[^>]*>(.*?)</tr>', 1) AS body_rows
-    FROM judged_fetches
+    FROM checked_fetches
     WHERE accepted
 ), whole_rows AS (
     SELECT tenant_id, crawl_id, page_no, row_no, row_urls[row_no] AS row_url,

@@ -73,7 +73,7 @@ def classify_movements(
 ) -> DataFrame:
     """Tell from each movement's label what it is, and sign its amount accordingly."""
     return Statements(_words(spark, data_dir, store_dir)).movements.select(
-        "statement_id", "line_no", "libelle", *labels.flags(), labels.kind().alias("kind"), "total"
+        "statement_id", "line_no", "libelle", *labels.FLAGS, labels.kind().alias("kind"), "total"
     )
 
 

@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from ardoise.settings import is_local
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +17,13 @@ TUNING = {
     # A compressed word takes about three bytes, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Listing a pharmacy's folder is too little work for a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Streams drop no late rows, so their state grows with the data and has to live on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every sort and aggregation clears a memory page first; the default can be 64 MB.
     "spark.buffer.pageSize": "4m",
     # One refresh generates more classes than the default cache of 100 holds.
@@ -27,4 +38,7 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` out to take it from ``spark-submit``."""
     builder = SparkSession.builder.appName("ardoise").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -18,6 +18,11 @@ def block_rows(spark: SparkSession) -> int:
     return rows
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives each of them.
 
@@ -27,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_DIR, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_DIR} to a folder that the whole cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ardoise-"))
     return context.getCheckpointDir()

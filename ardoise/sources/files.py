@@ -38,10 +38,4 @@ class Files:
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(path)
-
-    def delete_on_exit(self, path: str) -> None:
-        self._system.deleteOnExit(self._path(path))
-
-    def delete(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
+            raise FileExistsError(f"another writer has created {path}")

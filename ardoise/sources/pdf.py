@@ -18,6 +18,8 @@ from ardoise.sources.scratch import materialize
 # The helper travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(pdf_text)
 
+_PAGE_TYPE = "struct<top double, streams array<binary>, fonts map<string, binary>>"
+
 _WORDS = """posexplode(flatten(transform(runs, run ->
     transform(array_remove(split(run.text, '[ \\r\\n]'), ''), word -> struct(word, run.top_pos))
 ))) AS (at, placed)"""
@@ -46,13 +48,13 @@ def decode_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns their words, and per file its ``page_count`` and ``fault``. A file with a fault on any
     page gives no words at all, since part of a statement would pass for a wrong ledger.
     """
-    split = _attempt(pdf_text.split_pages, "struct<top double, streams array<binary>>")
+    split = _attempt(pdf_text.split_pages, _PAGE_TYPE)
     read = _attempt(pdf_text.text_runs, "struct<text string, top_pos double>")
     pages = materialize(
         files.select("statement_id", split("content").alias("file"))
         .selectExpr("statement_id", "file.fault", "posexplode_outer(file.items) AS (at, page)")
         .repartition("statement_id", "at")
-        .withColumn("read", read("page.top", "page.streams"))
+        .withColumn("read", read("page.top", "page.streams", "page.fonts"))
         .selectExpr(
             "statement_id",
             "at + 1 AS page_no",

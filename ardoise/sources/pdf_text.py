@@ -1,23 +1,27 @@
 """The two per-row steps of reading a PDF: cutting a file into pages, and finding a page's text.
 
 This covers what report generators write: uncompressed objects, plain or deflated content, and
-upright text in Windows-1252. Anything else raises ``UnreadableError`` rather than give wrong words.
+upright text in Windows-1252 or in fonts with a Unicode map. Other files are refused.
 """
 
 import codecs
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-_OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.S)
-_LINK = re.compile(rb"(\d+)\s+\d+\s+R")
-_UNSUPPORTED = re.compile(rb"/(?:ObjStm|Type0|Type3|Differences|MacRomanEncoding|Form)\b")
+_OBJECT = re.compile(
+    rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL
+)
+_LINK = rb"(\d+)\s+\d+\s+R"
+_UNSUPPORTED = re.compile(rb"/(?:ObjStm|Form|Type0|Type3|Differences|MacRomanEncoding)\b")
 _TOKEN = re.compile(rb"%.*|\((?s:\\.|[^\\()]|\([^()]*\))*\)|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/%]+")
-_NUMBER = re.compile(rb"[-+]?[\d.]+")
 
 # A step between two pieces of text, in thousandths of the font size, from which it is a space.
 _SPACE_WIDTH = 200
 
+# The top edge, the deflated content streams, and the deflated Unicode map of each font with one.
+Page = tuple[float, list[bytes], dict[str, bytes]]
+
 
 class UnreadableError(ValueError):
     """The file cannot be decoded; the argument is the reason."""
@@ -25,59 +29,69 @@ class UnreadableError(ValueError):
 
 def _links(entries: bytes, name: bytes) -> list[bytes]:
     value = re.search(name + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", entries)
-    return _LINK.findall(value[1]) if value else []
+    return re.findall(_LINK, value[1]) if value else []
 
 
-def split_pages(content: bytes) -> Iterator[tuple[float, list[bytes]]]:
-    """The top edge and the content streams, still deflated, of each page in order."""
+def split_pages(content: bytes) -> Iterator[Page]:
+    """The pages of a file, in order."""
     if not content.startswith(b"%PDF-"):
         raise UnreadableError("not_pdf")
     if not content.rstrip().endswith(b"%%EOF"):
         raise UnreadableError("truncated")
-    trailer = content[content.rfind(b"trailer") :]
+    _, has_trailer, trailer = content.rpartition(b"trailer")
     if b"/Encrypt" in trailer:
         raise UnreadableError("encrypted")
     objects = {number: (entries, data) for number, entries, data in _OBJECT.findall(content)}
-    if any(_UNSUPPORTED.search(entries) for entries, _ in objects.values()):
+    unmapped = (entries for entries, _ in objects.values() if b"/ToUnicode" not in entries)
+    if not has_trailer or any(map(_UNSUPPORTED.search, unmapped)):
         raise UnreadableError("unsupported")
 
-    def pages_under(number: bytes, top: float | None) -> Iterator[tuple[float, list[bytes]]]:
+    def streams(entries: bytes, name: bytes) -> list[bytes]:
+        linked = (objects[link] for link in _links(entries, name))
+        return [data if b"/Filter" in head else zlib.compress(data, 1) for head, data in linked]
+
+    def pages_under(number: bytes, top: bytes | None, fonts: dict[str, bytes]) -> Iterator[Page]:
         entries = objects.pop(number)[0]
+        for name in (b"/Resources", b"/Font"):
+            entries += b"".join(objects[link][0] for link in _links(entries, name))
+        for listed in re.findall(rb"/Font\s*<<([^>]*)>>", entries):
+            for font, link in re.findall(rb"(/\S+)\s+" + _LINK, listed):
+                fonts = fonts | {font.decode(): m for m in streams(objects[link][0], b"/ToUnicode")}
         if box := re.search(rb"/MediaBox\s*\[([^\]]*)\]", entries):
-            top = float(box[1].split()[3])
-        if b"/Kids" in entries:
-            for kid in _links(entries, b"/Kids"):
-                yield from pages_under(kid, top)
-        else:
-            streams = (objects[link] for link in _links(entries, b"/Contents"))
-            yield float(top), [d if b"/Filter" in e else zlib.compress(d, 1) for e, d in streams]
+            top = box[1].split()[3]
+        if b"/Kids" not in entries:
+            yield float(top), streams(entries, b"/Contents"), fonts
+        for kid in _links(entries, b"/Kids"):
+            yield from pages_under(kid, top, fonts)
 
     catalog = objects[_links(trailer, b"/Root")[0]][0]
-    yield from pages_under(_links(catalog, b"/Pages")[0], None)
+    yield from pages_under(_links(catalog, b"/Pages")[0], None, {})
 
 
-def text_runs(top: float, streams: list[bytes]) -> list[tuple[str, float]]:
-    """The pieces of text on a page, in drawing order, with their baseline's distance from the top."""
+def text_runs(top: float, streams: list[bytes], fonts: dict[str, bytes]) -> list[tuple[str, float]]:
+    """A page's pieces of text in drawing order, each with its baseline's distance from the top."""
+    decoders = {name.encode(): _mapped(zlib.decompress(table)) for name, table in fonts.items()}
     runs, operands, saved = [], [], []
-    scale, shift = 1.0, 0.0
-    text_scale, baseline, leading = 1.0, 0.0, 0.0
-    continues = False
+    scale, shift, leading, decode = 1.0, 0.0, 0.0, _plain
+    text_scale, baseline, continues = 1.0, 0.0, False
     for token in _TOKEN.findall(b"\n".join(map(zlib.decompress, streams))):
         if token[:1] == b"%":
             continue
-        if token[:1] in b"(</" or _NUMBER.fullmatch(token):
+        if token[:1] in b"(</+-.0123456789":
             operands.append(token)
             continue
         if token == b"q":
-            saved.append((scale, shift))
+            saved.append((scale, shift, leading, decode))
         elif token == b"Q":
-            scale, shift = saved.pop()
+            scale, shift, leading, decode = saved.pop()
         elif token == b"cm":
             scale, shift = scale * float(operands[3]), shift + scale * float(operands[5])
         elif token == b"BT":
             text_scale, baseline, continues = 1.0, 0.0, False
         elif token == b"Tm":
             text_scale, baseline, continues = float(operands[3]), float(operands[5]), False
+        elif token == b"Tf":
+            decode = decoders.get(operands[0], _plain)
         elif token == b"TL":
             leading = float(operands[0])
         elif token in (b"Td", b"TD", b"T*", b"'", b'"'):
@@ -85,18 +99,48 @@ def text_runs(top: float, streams: list[bytes]) -> list[tuple[str, float]]:
             leading = -step if token == b"TD" else leading
             baseline, continues = baseline + text_scale * step, False
         if token in (b"Tj", b"TJ", b"'", b'"'):
-            text = (runs.pop()[0] if continues else "") + "".join(map(_shown, operands))
-            runs.append((text, round(top - shift - scale * baseline, 6)))
+            text = "".join(_shown(operand, decode) for operand in operands)
+            begun = runs.pop()[0] if continues else ""
+            runs.append((begun + text, round(top - shift - scale * baseline, 6)))
             continues = True
         operands = []
     return runs
 
 
-def _shown(operand: bytes) -> str:
+def _shown(operand: bytes, decode: Callable[[bytes], str]) -> str:
     if operand[:1] == b"(":
-        raw = codecs.escape_decode(re.sub(rb"\\([()])|(\\.)", rb"\1\2", operand[1:-1]))[0]
-    elif operand[:1] == b"<":
-        raw = bytes.fromhex(operand[1:-1].decode())
-    else:
-        return " " if float(operand) <= -_SPACE_WIDTH else ""
-    return raw.decode("cp1252")
+        return decode(codecs.escape_decode(re.sub(rb"\\([()])|(\\.)", rb"\1\2", operand[1:-1]))[0])
+    if operand[:1] == b"<":
+        return decode(bytes.fromhex(operand[1:-1].decode()))
+    return " " if float(operand) <= -_SPACE_WIDTH else ""
+
+
+def _plain(codes: bytes) -> str:
+    return codes.decode("cp1252")
+
+
+def _mapped(table: bytes) -> Callable[[bytes], str]:
+    """The decoder that a font's Unicode map describes."""
+
+    def entries(section: bytes, size: int) -> Iterator[tuple[bytes, ...]]:
+        listed = b"".join(re.findall(rb"(?s)begin%s(.*?)end" % section, table))
+        if b"[" in listed:
+            raise UnreadableError("unsupported")
+        return zip(*[iter(re.findall(rb"<(\w*)>", listed))] * size, strict=True)
+
+    width = max(len(low) for low, _ in entries(b"codespacerange", 2)) // 2
+    ranges = [*entries(b"bfrange", 3), *((code, code, to) for code, to in entries(b"bfchar", 2))]
+    known: dict[bytes, bytes] = {}
+
+    def look_up(code: bytes) -> bytes:
+        number = int.from_bytes(code)
+        for low, high, first in ranges:
+            if int(low, 16) <= number <= int(high, 16):
+                known[code] = (int(first, 16) + number - int(low, 16)).to_bytes(len(first) // 2)
+        return known[code]
+
+    def decode(codes: bytes) -> str:
+        each = (codes[at : at + width] for at in range(0, len(codes), width))
+        return b"".join(known.get(code) or look_up(code) for code in each).decode("utf-16-be")
+
+    return decode

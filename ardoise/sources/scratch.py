@@ -18,6 +18,21 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/ardoise-{purpose}-{uuid4().hex}"
 
 
+class _ScratchCopy(Files):
+    """A frame written to a new folder. These folders are all that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, frame: DataFrame):
+        self.folder = new_shared_path(spark, "scratch")
+        super().__init__(spark, self.folder)
+        frame.write.mode("errorifexists").parquet(self.folder)
+
+    def remove(self) -> None:
+        self._system.delete(self._path(self.folder), True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path(self.folder))
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once for several readers, and cut its lineage.
 
@@ -26,13 +41,12 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = spark or frame.sparkSession
-    copy = new_shared_path(spark, "scratch")
-    frame.write.parquet(copy)
+    copy = _ScratchCopy(spark, frame)
     if scope := _scope.get():
-        scope.callback(Files(spark, copy).delete, copy)
+        scope.callback(copy.remove)
     else:
-        Files(spark, copy).delete_on_exit(copy)
-    return spark.read.schema(frame.schema).parquet(copy)
+        copy.remove_on_exit()
+    return spark.read.schema(frame.schema).parquet(copy.folder)
 
 
 @contextmanager

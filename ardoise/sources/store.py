@@ -99,9 +99,13 @@ class Store:
     def exists(self, table: Table) -> bool:
         return table.name in self._layers or bool(self._layers_of(table))
 
-    def read(
-        self, table: Table, tenant_id: int | None = None, nom: str | None = None
-    ) -> DataFrame:
+    def missing_columns(self, table: Table) -> list[str]:
+        """The declared columns that the table's newest files lack; its next change adds them."""
+        layers = self._layers_of(table)
+        stored = self.spark.read.parquet(layers[-1]["rows"]).columns if layers else table.columns
+        return [name for name in table.columns if name not in stored]
+
+    def read(self, table: Table, tenant_id: int | None = None, nom: str | None = None) -> DataFrame:
         """The table as it stands, whole or for one pharmacy or name; later commits leave it be."""
         layers = self._layers_of(table)
         if not layers and table.required and not self.exists(table):
@@ -188,10 +192,7 @@ class Store:
 
     def _write_change(self, change: Append) -> tuple[list[dict[str, str]], int]:
         """Write a change; return the layer it adds, unless that is empty, and its row count."""
-        table = change.table
-        rows = change.rows.selectExpr(
-            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.fields)
-        )
+        table, rows = change.table, change.table.conform(change.rows)
         layer = {"rows": self.new_folder(table.name)}
         row_count, key_count = self._write_verified(rows, layer["rows"]), 0
         if isinstance(change, Upsert):

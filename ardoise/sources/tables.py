@@ -4,6 +4,7 @@ Column names follow the portal's French: nom is the name, libelle the label, sol
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,7 +31,7 @@ class Table:
     row_id: tuple[str, ...] = ()
     required: bool = False
 
-    @property
+    @cached_property
     def fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
@@ -39,8 +40,14 @@ class Table:
         return self.fields.fieldNames()
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        # The limit tells the optimizer that there are no rows.
-        return spark.createDataFrame([], self.schema).limit(0)
+        nulls = ", ".join(f"NULL AS {name}" for name in self.columns)
+        return self.conform(spark.sql(f"SELECT {nulls} LIMIT 0"))
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of the rows, by name and with the declared types."""
+        return rows.selectExpr(
+            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.fields)
+        )
 
 
 PHARMACIES = Table("pharmacies", "tenant_id bigint, login_email string", required=True)

@@ -73,7 +73,7 @@ def stream_product_append(
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Take in product batches as they are delivered, each once; return the accounts they went to."""
+    """Take in product batches as they arrive, each once; return the accounts they went to."""
     store = Store(spark, data_dir, store_dir)
     deliveries = arrivals(store, PRODUCT_BATCHES, files_per_batch)
     catch_up(store, "product_append", deliveries, lambda batches: append_batches(store, batches))

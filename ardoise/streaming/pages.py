@@ -2,14 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ardoise.operators.lines import PAGE, assemble_pages
-from ardoise.sources.store import Append, Store, Upsert
+from ardoise.operators.lines import assemble_pages
+from ardoise.sources.store import Store
 from ardoise.sources.tables import STATEMENT_WORDS, Table
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up
-
-# A word may be late by any amount, so no page is ever final. The words seen so far are therefore
-# kept in a table: as streaming state they would have to fit on the executors.
-RECEIVED_WORDS = Table("received_words", STATEMENT_WORDS.schema)
+from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, keep_current
 
 STATEMENT_PAGES = Table(
     "statement_pages",
@@ -25,13 +21,11 @@ def stream_page_assembly(
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep the text of every statement page current as its words arrive, late or repeated."""
-    store = Store(spark, data_dir, store_dir)
+    """Keep the text of every statement page current as its words arrive, late or repeated.
 
-    def reassemble(words: DataFrame) -> None:
-        earlier = store.read(RECEIVED_WORDS).join(words.select(*PAGE).distinct(), PAGE, "left_semi")
-        pages = assemble_pages(words.unionByName(earlier))
-        store.commit(Append(RECEIVED_WORDS, words), Upsert(STATEMENT_PAGES, pages))
-
-    catch_up(store, "page_assembly", arrivals(store, STATEMENT_WORDS, files_per_batch), reassemble)
-    return store.read(STATEMENT_PAGES)
+    A word may be late by any amount, so no page is ever final and all stay in the stream's state.
+    A batch looks up only the pages that it touches.
+    """
+    store = Store(spark, data_dir, store_dir)
+    pages = assemble_pages(arrivals(store, STATEMENT_WORDS, files_per_batch))
+    return keep_current(store, STATEMENT_PAGES, pages)

@@ -6,11 +6,12 @@ text. Values are drawn from tiny pools so that ties, repeats and coincidences ar
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from random import Random
 
 from ardoise.sources import tables
-from tests.support import arrow_table, deliver, money, words_of
+from tests.support import HEADER, arrow_table, deliver, money, words_of
 
 TENANTS = [1, 1, 1, 2, 2, 3, -4]
 NAMES = ["Ana", "ana", "Ana ", "Bo\xa0Li", "Bo Li", 'Foyer "X", Y', "Éa", "Éa", "李", "", "a/b\n"]
@@ -29,9 +30,12 @@ LABELS = [
 AMOUNTS = ["10,00"] * 4 + ["-10.00", "20,00", "30,00", "0,00", "-0,00", "999,99", "1000,00", "5,5"]
 BALANCES = ["0,00", "10,00", "20,00", "-10,00", "1 010,00", "1.020,00", "1\xa0020,00", "1020,00"]
 BALANCES += ["30.00", "40,00", "1 000 000 000 000,00", "1 000 000 000 000 000,00"]
-STATED = ["10,00", "-20,00", "0,00", "0", "2.417,30", "2,417.30", "1 010,005", "", "1" + "0" * 15 + ",0"]
-HEADER = "Date Transaction N° Libellé Total Solde"
-HEADERS = [HEADER, HEADER.upper(), f"\t{HEADER} final 5,00", HEADER.replace(" ", " \xa0"), f"x {HEADER}"]
+STATED = ["10,00", "-20,00", "0,00", "0", "2.417,30", "2,417.30", "1 010,005", "", f"{10**15},0"]
+HEADERS = [HEADER, HEADER.upper(), f"\t{HEADER} final 5,00", f"x {HEADER}"]
+HEADERS += [HEADER.replace(" ", " \xa0")]
+CELLS = ["<b>Ana</b>", "Bo&nbsp;\nLi", "A &amp;lt; &lt;i&gt;", "&quot;&#39;&eacute;", "", "ana"]
+LEGEND = f'<table class="legend"><tbody><tr><th>x</th>{"<td>x</td>" * 4}</tr></tbody></table>'
+DISCOUNTS = ["0", "0", "50", "100", "-1", "1e9", "0.1001"]
 PRODUCTS = ["Sirop", " sirop\xa0", "Gel  A", "gel a", "Écran", " ", None, *"bcdefghijkl"]
 
 # The clocks of the test session's time zone skip an hour during this night.
@@ -39,11 +43,14 @@ NIGHT = datetime(2025, 3, 9, 1, 30)
 
 
 class Maker(Random):
+    """Draws one row of each table at a time."""
+
     def some(self, value, odds=0.85):
         return value if self.random() < odds else None
 
     def moment(self):
-        return NIGHT + timedelta(seconds=900 * self.randrange(12) + self.choice([0, 0, 0, 1, -1e-6]))
+        seconds = 900 * self.randrange(12) + self.choice([0, 0, 0, 1, -1e-6])
+        return NIGHT + timedelta(seconds=seconds)
 
     def account(self):
         return {"tenant_id": self.choice(TENANTS), "nom": self.choice(NAMES + NAMES[:1] * 4)}
@@ -75,7 +82,8 @@ class Maker(Random):
         return self.choices(list(choices), list(choices.values()))[0]
 
     def statement(self, statement_id):
-        pages = [[self.line() for _ in range(self.randint(1, 9))] for _ in range(self.randint(1, 5))]
+        page_count = self.randint(1, 5)
+        pages = [[self.line() for _ in range(self.randint(1, 9))] for _ in range(page_count)]
         if self.some(True):
             pages[0].insert(0, HEADER)
         if self.some(True):
@@ -92,7 +100,8 @@ class Maker(Random):
 
     def request(self, request_id):
         start = self.choice(["2017-01-01", "2024-03-01"] * 4 + ["2016-12-31", "2024-02-30", None])
-        end = self.choice(["2025-03-09", "2024-03-01"] * 4 + ["2025-03-10", "2020-01-01", "2024-3-1"])
+        bad_ends = ["2025-03-10", "2020-01-01", "2024-3-1"]
+        end = self.choice(["2025-03-09", "2024-03-01"] * 4 + bad_ends)
         named = [self.some(self.account()["nom"]), start, end]
         return {
             "request_id": request_id,
@@ -106,7 +115,9 @@ class Maker(Random):
         key, request_id, fetched = self.choice(KEYS[:5]), self.randrange(14), self.moment()
         start = date(2024, 1, 1) + timedelta(self.randrange(25))
         paths = [f"d/{key}/{key}_17.pdf", f"{key}/{key}_0.pdf", f"x{key}/{key}_1.pdf", "8/8_5.pdf"]
-        paths += [f"1{key}/{key}_1.pdf", f"{key}/{key}_{'1' * 14}.pdf", "8/8_5.pdf\n", "", "a/", None]
+        paths += [f"1{key}/{key}_1.pdf", f"{key}/{key}_{'1' * 14}.pdf", "8/8_5.pdf\n"]
+        paths += ["", "a/", None]
+        around_the_stop = [datetime(2025, 3, 1), datetime(2025, 2, 28, 23)]
         return {
             "statement_id": statement_id,
             "tenant_id": self.some(TENANTS[request_id % len(TENANTS)], 0.9) or 2,
@@ -119,24 +130,25 @@ class Maker(Random):
             "size_bytes": self.choice([1000, 1000, 5000, 999, None]),
             "fetched_at": fetched,
             "landed_at": self.choice(
-                [fetched + timedelta(seconds=900), self.moment(), datetime(2025, 3, 1), datetime(2025, 2, 28, 23)]
+                [fetched + timedelta(seconds=900), self.moment(), *around_the_stop]
             ),
         }
 
     def fetch(self, fetch_id):
         crawl_id, page_no = self.randrange(20), self.choice([1, 1, 1, 2, 2, 2, 3] * 3 + [0])
-        cells = ["<b>Ana</b>", "Bo&nbsp;\nLi", "A &amp;lt; &lt;i&gt;", "&quot;&#39;&eacute;", "", "ana"]
+        widths = [4, 5] * 8 + [3]
         rows = [
-            f'<tr id="r">\n{self.some(f"<th scope=row>{self.choice(cells)}</th>", 0.95) or ""}'
-            + "".join(f"<td>{self.choice(cells)}</td>" for _ in range(self.choice([4, 5] * 8 + [3])))
+            f'<tr id="r">\n{self.some(f"<th scope=row>{self.choice(CELLS)}</th>", 0.95) or ""}'
+            + "".join(f"<td>{self.choice(CELLS)}</td>" for _ in range(self.choice(widths)))
             + "</tr>"
             for _ in range(self.randrange(7))
         ]
-        other = '<table class="legend"><tbody><tr><th>x</th>' + "<td>x</td>" * 4 + "</tr></tbody></table>"
-        shown = self.choice([page_no] * 5 + [f"\n 00{page_no}", page_no + 1, "…", "9" * 30, f"+{page_no}"])
+        wrong_numbers = [page_no + 1, "…", "9" * 30, f"+{page_no}"]
+        shown = self.choice([page_no] * 5 + [f"\n 00{page_no}", *wrong_numbers])
         html = (
-            f'{self.choice(["", other])}<table class="customers"><thead><tr><th>Nom</th></tr></thead>'
-            f'<tbody>{"".join(rows)}</tbody></table>{other}<span class="page-no">{shown}</span>'
+            f'{self.choice(["", LEGEND])}<table class="customers">'
+            "<thead><tr><th>Nom</th></tr></thead>"
+            f'<tbody>{"".join(rows)}</tbody></table>{LEGEND}<span class="page-no">{shown}</span>'
             f'<button class="next{self.some(" disabled", 0.7) or ""}">Suivant</button>'
         )
         return {
@@ -161,7 +173,7 @@ class Maker(Random):
             "email": self.choice([None, "-", "-", "", " A@x.test", "a@x.test", f"{row_no}@x.test"]),
             "telephone": self.choice([None, "0000000000", "1234567", f"+999 00 00 0{crawl_id}"]),
             "organisme": self.choice([None, None, "\xa0", "Caisse  É", "caisse é", "UNKNOWN"]),
-            "immatriculation": self.choice([None, "N/A", "ZZ-000", "zz-é1", f"ZZ {crawl_id}{row_no}"]),
+            "immatriculation": self.choice([None, "N/A", "Z-000", "z-é1", f"Z {crawl_id}{row_no}"]),
             "url": self.url(),
         }
 
@@ -171,12 +183,16 @@ class Maker(Random):
             "produit": self.choice(PRODUCTS),
             "quantite": self.some(Decimal(self.choice(["1", "1", "-1", "1.001", "2"])), 0.95),
             "prix_unitaire": self.some(Decimal(self.choice(["10", "10", "20", "10.0101"])), 0.95),
-            "remise": self.some(Decimal(self.choice(["0", "0", "50", "100", "-1", "1e9", "0.1001"]))),
+            "remise": self.some(Decimal(self.choice(DISCOUNTS))),
             "prix_unitaire_remise": self.some(Decimal(self.choice(["10", "10", "10.01"])), 0.95),
             "total": self.some(self.amount()),
             "solde": self.some(self.amount()),
         }
 
+    def product_row(self, row_id):
+        row = self.product_line() | self.account() | {"row_id": row_id}
+        return row | self.choice([{}] * 9 + [{"nom": None}])
+
     def batch(self, batch_id):
         lines = [
             self.some(self.product_line() | {"reference": self.some(self.choice(["1", "1", ""]))})
@@ -201,11 +217,11 @@ class Maker(Random):
 
 
 def write_hostile_tables(folder: Path, seed: int) -> Path:
-    """Fill the folder with all input tables, the stored ones in the layout that predates the store."""
+    """Fill the folder with all input tables, the stored ones in their older layout."""
     make = Maker(seed)
-    accounts = [{"tenant_id": tenant, "nom": nom} for tenant in sorted(set(TENANTS)) for nom in NAMES]
+    accounts = [{"tenant_id": t, "nom": nom} for t in sorted(set(TENANTS)) for nom in NAMES]
     logins = {1: "a.b@c.test", 2: "a_b@c.test", -4: "A.b@c.test", 5: " x@@y ", 7: ""}
-    places = [(crawl, page, row) for crawl in range(14) for page in range(-1, 7) for row in range(3)]
+    places = list(product(range(14), range(-1, 7), range(3)))
     contents = {
         tables.PHARMACIES: [{"tenant_id": t, "login_email": login} for t, login in logins.items()],
         tables.REFRESH_REQUESTS: [make.request(number) for number in range(70)],
@@ -219,16 +235,14 @@ def write_hostile_tables(folder: Path, seed: int) -> Path:
         ),
         tables.PRODUCT_BATCHES: make.with_copies([make.batch(number) for number in range(60)]),
         tables.CUSTOMER_KEYS: [
-            account | {"client_key": make.some(make.choice(KEYS))} for account in make.sample(accounts, 34)
+            account | {"client_key": make.some(make.choice(KEYS))}
+            for account in make.sample(accounts, 34)
         ],
-        tables.LEDGER_ROWS: [make.ledger_row(number) for number in make.sample(range(-99, 999), 600)],
+        tables.LEDGER_ROWS: [make.ledger_row(at) for at in make.sample(range(-99, 999), 600)],
         tables.CLOSING_BALANCES: [
             account | {"solde": make.amount()} for account in make.sample(accounts, 30)
         ],
-        tables.PRODUCT_ROWS: [
-            make.product_line() | make.account() | {"row_id": number} | make.choice([{}] * 9 + [{"nom": None}])
-            for number in range(200)
-        ],
+        tables.PRODUCT_ROWS: [make.product_row(number) for number in range(200)],
     }
     later_columns = {
         tables.CUSTOMER_KEYS: ["crawl_id"],

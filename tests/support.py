@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ardoise.definitions import definition
 from ardoise.sources.tables import Table
 
+HEADER = "Date Transaction N° Libellé Total Solde"
+
 
 def money(value) -> Decimal:
     return Decimal(str(value)).quantize(Decimal("0.01"))
@@ -38,7 +40,7 @@ def deliver(folder: Path, table: Table, rows: list[dict] | pa.Table) -> None:
 def words_of(statement_id: int, *pages: list[str]) -> list[dict]:
     """The word rows of a statement whose pages hold the given lines."""
     return [
-        {"statement_id": statement_id, "page_no": page_no, "word_no": at, "word": word, "top_pos": top}
+        dict(statement_id=statement_id, page_no=page_no, word_no=at, word=word, top_pos=top)
         for page_no, lines in enumerate(pages, 1)
         for at, (top, word) in enumerate(
             (12.0 * place, word) for place, line in enumerate(lines, 1) for word in line.split(" ")

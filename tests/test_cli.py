@@ -42,7 +42,15 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, hostile_dir, tmp_p
     assert_as_defined(spark.read.parquet(out), "half_year_statement", hostile_dir)
 
 
-def test_a_refusal_is_explained(hostile_dir, capsys):
+@pytest.mark.parametrize(
+    ("mistake", "complaint"),
+    [
+        (["--start", "2016-01-01"], "before 2017-01-01"),
+        (["--data", "no/such/folder"], "no data folder"),
+        (["--out", "."], "exists already"),
+    ],
+)
+def test_a_refusal_is_explained(hostile_dir, capsys, mistake, complaint):
     with pytest.raises(SystemExit) as stop:
-        main(["period_statement", "--data", str(hostile_dir), "--start", "2016-01-01"])
-    assert stop.value.code == 2 and "before 2017-01-01" in capsys.readouterr().err
+        main(["period_statement", "--data", str(hostile_dir), *mistake])
+    assert stop.value.code == 2 and complaint in capsys.readouterr().err

@@ -23,7 +23,7 @@ from tests.support import frame, money, rows_of
 def test_scan_equals_a_window_over_the_whole_key(strained):
     draw = Random(1)
     data = [
-        (draw.choice("aaab") if at % 50 else str(at), at, at % 7, draw.choice([at, None, None, None]))
+        (draw.choice("aaab") if at % 50 else str(at), at, at % 7, draw.choice([at] + [None] * 3))
         for at in draw.sample(range(-150, 150), 200)
     ]
     rows = strained.createDataFrame(data, "key string, at long, value long, sparse long")
@@ -53,7 +53,7 @@ def test_scan_equals_a_window_over_the_whole_key(strained):
 
 
 def test_rejoin_gives_each_row_its_group_once(strained):
-    rows = blocks.in_blocks(strained.range(-20_000, 20_000).withColumn("key", F.expr("id > 9")), "id")
+    rows = blocks.in_blocks(strained.range(-20_000, 20_000).selectExpr("id", "id > 9 AS key"), "id")
     sizes = blocks.summarize(rows, ["key"], F.count("*").alias("size"))
     assert rows_of(blocks.rejoin(rows, sizes, ["key"]).groupBy("size").count()) == [
         (19_990, 19_990),
@@ -66,7 +66,8 @@ def test_rejoin_gives_each_row_its_group_once(strained):
 def test_spread_join_equals_a_plain_join(strained, how, fan_out):
     draw = Random(2)
     keys = ["hot"] * 6 + [None, None, "unknown", *"abcdefgh"]
-    rows = strained.createDataFrame([(draw.choice(keys), at) for at in range(90)], "k string, at int")
+    data = [(draw.choice(keys), at) for at in range(90)]
+    rows = strained.createDataFrame(data, "k string, at int")
     lookup = strained.createDataFrame(list(zip(keys[3:7] + keys[9:], range(99))), "k string, v int")
     spread = spread_join(rows, lookup, ["k"], how, by=["at"], fan_out=fan_out)
     assert rows_of(spread) == rows_of(rows.join(lookup, "k", how))
@@ -103,7 +104,8 @@ def test_components_of_chains_hubs_and_random_graphs(request, session):
         touched = {group for group in expected if group & nodes}
         expected = expected - touched | {nodes.union(*touched)}
 
-    graph = request.getfixturevalue(session).createDataFrame(edges, "scope long, a string, b string")
+    spark = request.getfixturevalue(session)
+    graph = spark.createDataFrame(edges, "scope long, a string, b string")
     found: dict[str, list] = {}
     for scope, node, component in rows_of(connected_components(graph, "scope")):
         found.setdefault(component, []).append((scope, node))
@@ -127,7 +129,8 @@ def test_similar_names_miss_no_pair(request, session):
     def mistyped(name):
         for _ in range(draw.randint(1, 3)):
             at = draw.randint(0, len(name))
-            name = name[:at] + draw.choice(["", draw.choice(letters)]) + name[at + draw.randint(0, 1) :]
+            typed = draw.choice(["", draw.choice(letters)])
+            name = name[:at] + typed + name[at + draw.randint(0, 1) :]
         return name
 
     names = {0: {"".join(draw.choices(letters, k=draw.randint(0, 7))) for _ in range(120)}}
@@ -145,7 +148,7 @@ def test_similar_names_miss_no_pair(request, session):
         for a, b in combinations(sorted(own), 2)
         if (distance := edit_distance(*(" ".join(name.lower().split()) for name in (a, b)))) <= 2
     ]
-    entries = [{"tenant_id": t, "nom": nom, "client_key": key(nom)} for t in names for nom in names[t]]
+    entries = [{"tenant_id": t, "nom": n, "client_key": key(n)} for t in names for n in names[t]]
     directory = frame(request.getfixturevalue(session), CUSTOMER_KEYS, entries)
     assert rows_of(similar_names(directory)) == expected
 
@@ -160,5 +163,5 @@ def test_frequent_pairs_are_exact_despite_huge_baskets(request, session, at_leas
         [(at, item) for at, basket in enumerate(baskets) for item in basket], "basket int, item int"
     )
     assert rows_of(frequent_pairs(items, at_least)) == sorted(
-        (a, b, support[a], support[b], count) for (a, b), count in shared.items() if count >= at_least
+        (a, b, support[a], support[b], n) for (a, b), n in shared.items() if n >= at_least
     )

@@ -14,7 +14,7 @@ from ardoise.definitions import definition
 from ardoise.plans import accounts, models
 from ardoise.sources.store import Store
 from ardoise.sources.tables import LEDGER_ROWS, STATEMENT_WORDS
-from tests.support import assert_same_table, deliver, money, rows_of, run_sql, words_of
+from tests.support import HEADER, assert_same_table, deliver, money, rows_of, run_sql, words_of
 
 MOVEMENTS = f"({definition('ledger_movements')})"
 
@@ -55,8 +55,8 @@ def test_payment_risk_ranks_later_debtors_without_seeing_their_future(spark, lar
     assert reported.area_under_roc == pytest.approx(area, abs=0.005)
     assert LogisticRegressionModel.load(store.read(models.SAVED_MODELS).first().folder)
 
-    past = pq.read_table(large_dir / "ledger_rows.parquet").filter(pc.field("date_text") < "2024-07")
-    deliver(tmp_path, LEDGER_ROWS, past)
+    ledger = pq.read_table(large_dir / "ledger_rows.parquet")
+    deliver(tmp_path, LEDGER_ROWS, ledger.filter(pc.field("date_text") < "2024-07"))
     blind = models.payment_risk_model(spark, str(tmp_path)).toArrow()
     assert_same_table(blind.drop_columns("unpaid"), scored.drop_columns("unpaid"))
 
@@ -110,9 +110,9 @@ def test_models_get_the_facts_of_odd_rows_right(strained, hostile_dir, job, fact
 def test_models_answer_when_there_is_nothing_to_learn(spark, tmp_path, row_count):
     row = {"tenant_id": 1, "date_text": "2023-05-01", "libelle": "Vente", "total": money(5)}
     ledger = [row | {"row_id": at, "nom": str(at), "solde": money(5)} for at in range(row_count)]
-    lines = [f"2024-05-01 - Vente 1,00 {at},00" for at in range(row_count + 1)]
+    lines = [HEADER] + [f"2024-05-01 - Vente 1,00 {at},00" for at in range(row_count + 1)]
     deliver(tmp_path, LEDGER_ROWS, ledger)
-    deliver(tmp_path, STATEMENT_WORDS, words_of(1, ["Date Transaction N° Libellé Total Solde", *lines]))
+    deliver(tmp_path, STATEMENT_WORDS, words_of(1, lines))
     places = (spark, str(tmp_path))
     assert rows_of(models.payment_risk_model(*places), "risk") == [(0.5,)] * row_count
     assert rows_of(models.label_direction_model(*places), "predicted") == [(False,)] * row_count
@@ -143,9 +143,10 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(request, spark, table
         kind = next(kind for word, kind in kinds.items() if word in row["libelle"].lower())
         amounts[row["tenant_id"], kind].append(abs(row["total"]))
     estimates = rows_of(accounts.approx_amount_quantiles(spark, str(folder)))
-    assert [row[:3] for row in estimates] == sorted((*key, len(own)) for key, own in amounts.items())
+    assert [row[:3] for row in estimates] == sorted((*key, len(amounts[key])) for key in amounts)
     for tenant, kind, count, *quantiles in estimates:
         ordered = sorted(amounts[tenant, kind])
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            lowest, highest = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
+            lowest = math.floor((share - 0.005) * count)
+            highest = math.ceil((share + 0.005) * count)
             assert value in ordered[max(lowest - 1, 0) : highest]

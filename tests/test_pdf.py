@@ -10,7 +10,11 @@ from ardoise.plans.refresh import statement_refresh
 from ardoise.sources import tables
 from ardoise.sources.pdf_text import text_runs
 from ardoise.sources.store import Store
-from tests.support import deliver, money, rows_of
+from tests.support import HEADER, deliver, money, rows_of
+
+UNICODE_MAP = b"""1 begincodespacerange <0000> <FFFF> endcodespacerange
+2 beginbfchar <0001> <00660069> <0005> <674E> endbfchar
+1 beginbfrange <0002> <0004> <00E8> endbfrange"""
 
 
 def pdf(*pages: list[str]) -> bytes:
@@ -32,18 +36,21 @@ def pdf(*pages: list[str]) -> bytes:
         (rb"BT 5 90 Td (a) Tj (b) Tj 9 0 Td (c) Tj ET", [("ab", 10), ("c", 10)]),
         (rb"BT 5 90 Td 0 -10 TD (a) Tj T* (b) Tj ET", [("a", 20), ("b", 30)]),
         (rb"BT 2 0 0 2 5 90 Tm 0 -5 Td [(V) 80 (a) -300 <62 e9>] TJ ET", [("Va bé", 20)]),
-        (rb"q 1 0 0 -1 0 100 cm BT 0 30 Td (a) Tj ET Q BT 0 30 Td (b) Tj ET", [("a", 30), ("b", 70)]),
+        (
+            rb"q 1 0 0 -1 0 100 cm BT 0 30 Td (a) Tj ET Q BT 0 30 Td (b) Tj ET",
+            [("a", 30), ("b", 70)],
+        ),
         (rb"BT (\(N\260\) (50%) a\\b\\) Tj ET", [("(N°) (50%) a\\b\\", 100)]),
+        (rb"BT /U 9 Tf <0001 0005 0003> Tj /F1 9 Tf (!) Tj ET", [("fi李é!", 100)]),
         (b"% (remark) Tj\n0 0 9 9 re f BT /F1 9 Tf ET", []),
     ],
 )
 def test_text_operators(drawing, runs):
-    assert text_runs(100, [zlib.compress(drawing)]) == runs
+    assert text_runs(100, [zlib.compress(drawing)], {"/U": zlib.compress(UNICODE_MAP)}) == runs
 
 
 def test_from_a_folder_of_files_to_the_ledger(spark, tmp_path):
-    header = "Date Transaction N° Libellé Total Solde"
-    good = pdf(["Solde initial : 5,00", header], ["2025-01-02 - Vente 7,00 12,00"])
+    good = pdf(["Solde initial : 5,00", HEADER], ["2025-01-02 - Vente 7,00 12,00"])
     files = {
         None: good,
         "not_pdf": b"<html>Session expired</html>",
@@ -73,7 +80,7 @@ def test_from_a_folder_of_files_to_the_ledger(spark, tmp_path):
     places = (spark, str(tmp_path), str(tmp_path / "store"))
 
     words = rows_of(pdf_word_extraction(*places))
-    assert [word[3] for word in words[4:10]] == header.split()
+    assert [word[3] for word in words[4:10]] == HEADER.split()
     assert (words[0], words[-1]) == ((0, 1, 1, "Solde", 12), (0, 2, 5, "12,00", 12))
     faults = rows_of(Store(*places).read(DECODED_FILES), "statement_id", "fault")
     assert faults == list(enumerate(files))

@@ -60,6 +60,8 @@ def test_an_export_reads_back_as_the_account_whatever_its_name(places, tmp_path)
         stored = [row[1:] for row in rows_of(store.read(LEDGER_ROWS, 1), "row_id", *fields)]
         assert header == ["nom", "date", *fields[2:]]
         assert records == [
-            ["" if value is None else str(value) for value in row] for row in stored if row[0] == nom
+            ["" if value is None else str(value) for value in row]
+            for row in stored
+            if row[0] == nom
         ]
         assert records

@@ -8,9 +8,7 @@ from ardoise.plans import accounts, audits, directory, downloads, posting, produ
 from ardoise.plans.statements import BALANCE_WARNINGS, REJECTED_LINES, statement_reconcile
 from ardoise.sources import tables
 from ardoise.sources.store import Store, Upsert
-from tests.support import assert_as_defined, deliver, frame, money, rows_of, words_of
-
-HEADER = "Date Transaction N° Libellé Total Solde"
+from tests.support import HEADER, assert_as_defined, deliver, frame, money, rows_of, words_of
 
 
 class Shop:
@@ -19,9 +17,10 @@ class Shop:
     def __init__(self, spark, folder):
         self.data = folder / "data"
         self.places = (spark, str(self.data), str(folder / "store"))
+        customers = [(1, "Ana", "1"), (1, "Bo", "2"), (2, "Cy", "1")]
         entries = [
             {"tenant_id": tenant, "nom": nom, "client_key": key, "row_id": at}
-            for at, (tenant, nom, key) in enumerate([(1, "Ana", "1"), (1, "Bo", "2"), (2, "Cy", "1")])
+            for at, (tenant, nom, key) in enumerate(customers)
         ]
         debt = {"date_text": "2020-01-01", "libelle": "Vente", "total": money(1), "solde": money(1)}
         for table in (tables.CUSTOMER_KEYS, tables.LEDGER_ROWS, tables.CLOSING_BALANCES):
@@ -71,7 +70,8 @@ def test_refresh_sets_aside_reports_and_can_be_repeated(shop):
         assert shop.balances() == ([("Ana", 5), ("Bo", 1)], [("Ana", 9), ("Bo", 1), ("Cy", 1)])
         assert shop.rows(REJECTED_LINES, "line_no", "reason") == [(3, "no_match")]
         assert shop.rows(BALANCE_WARNINGS, "statement_id", "difference") == [(1, -4)]
-        assert shop.rows(downloads.UNUSABLE_DOWNLOADS, "statement_id", "reason") == [(2, "too_small")]
+        set_aside = shop.rows(downloads.UNUSABLE_DOWNLOADS, "statement_id", "reason")
+        assert set_aside == [(2, "too_small")]
         assert shop.rows(refresh.CUSTOMER_OUTCOMES, "nom", "outcome") == [
             ("Ana", "processed"),
             ("Bo", "failed"),
@@ -113,7 +113,8 @@ def test_named_refresh_touches_one_account(shop):
     for number, (nom, start) in enumerate(calls, 1):
         request = asked | {"request_id": number, "args": [nom, start, "2025-01-01"]}
         deliver(shop.data, tables.REFRESH_REQUESTS, [request])
-        shop.download(number, "1" if nom == "Ana" else "2", number, sale(4 + number), request_id=number)
+        key = "1" if nom == "Ana" else "2"
+        shop.download(number, key, number, sale(4 + number), request_id=number)
 
     with pytest.raises(ValueError, match="after its end"):
         refresh.named_customer_refresh(*shop.places, start=date(2025, 1, 1), end=date(2024, 1, 1))
@@ -157,7 +158,7 @@ def test_full_refresh_creates_the_tables_it_needs(spark, hostile_dir, tmp_path):
 
 def test_only_a_complete_crawl_replaces_a_directory_and_skipped_rows_are_reported(shop):
     def crawl(tenant_id, crawl_id, *customers, button="next disabled"):
-        rows = "".join(f"<tr><th>{nom}</th>{'<td></td>' * cells}</tr>" for nom, _, cells in customers)
+        rows = "".join(f"<tr><th>{nom}</th>{'<td></td>' * n}</tr>" for nom, _, n in customers)
         fetch = {
             "fetch_id": crawl_id,
             "tenant_id": tenant_id,

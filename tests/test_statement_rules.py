@@ -9,9 +9,8 @@ from ardoise.operators.accounts import account_figures
 from ardoise.operators.lines import assemble_lines
 from ardoise.operators.statements import Statements
 from ardoise.sources.tables import STATEMENT_WORDS
-from tests.support import frame, money, rows_of, words_of
+from tests.support import HEADER, frame, money, rows_of, words_of
 
-HEADER = "Date Transaction N° Libellé Total Solde"
 SALE = "2024-01-02 - Vente 10,00 10,00"
 
 # A movement line, and either its label, amount and balance or the reason to reject it.
@@ -116,7 +115,8 @@ def read(request, spark, strained):
 
 def test_each_dated_line_is_either_read_or_rejected(read):
     statements = read([HEADER, line] for line in LINES)
-    parsed = rows_of(statements.movements, "statement_id", "libelle", "raw_total", "printed_balance")
+    fields = ["libelle", "raw_total", "printed_balance"]
+    parsed = rows_of(statements.movements, "statement_id", *fields)
     rejected = rows_of(statements.rejected, "statement_id", "reason")
     expected = list(enumerate(LINES.values()))
     assert rejected == [(at, reason) for at, reason in expected if isinstance(reason, str)]

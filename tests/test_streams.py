@@ -39,7 +39,7 @@ def run_with_a_crash(spark, name, source, folder):
             (data / path.name).symlink_to(path)
     JOBS[name](spark, str(data), str(store), files_per_batch=1)
 
-    # Without its mark in the checkpoint, Spark takes the second batch for unfinished and repeats it.
+    # Without its mark in the checkpoint, the second batch looks unfinished and is repeated.
     (commits,) = store.glob("_streams/*/commits")
     marks = [path for path in commits.iterdir() if path.name.strip(".").split(".")[0] == "1"]
     assert marks
@@ -55,9 +55,10 @@ def run_with_a_crash(spark, name, source, folder):
 def crashed_runs(request, spark, hostile_dir, tmp_path_factory):
     """The selected runs, started together: on small tables one stream leaves cores idle."""
     selected = [item for item in request.session.items if "crashed_runs" in item.fixturenames]
+    new_folder = tmp_path_factory.mktemp
     with ThreadPoolExecutor(4) as pool:
         yield {
-            name: pool.submit(run_with_a_crash, spark, name, hostile_dir, tmp_path_factory.mktemp(name))
+            name: pool.submit(run_with_a_crash, spark, name, hostile_dir, new_folder(name))
             for name in (item.callspec.params["name"] for item in selected)
         }
 
