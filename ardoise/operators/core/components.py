@@ -40,11 +40,11 @@ def connected_components(edges: DataFrame, scope: str) -> DataFrame:
 
 def _label(edges: DataFrame, depth: int) -> DataFrame:
     # Each edge is filed under one of its ends, drawn afresh at each depth, so that no naming of the
-    # nodes can keep neighbouring edges apart.
+    # nodes can keep neighbouring edges apart. Sorting on the ends too lets a hub span tasks.
     anchor = F.least(*(F.xxhash64(F.lit(depth), end) for end in "ab"))
     chunk_rows = _BLOCKS_PER_CHUNK * block_rows(edges.sparkSession)
     nodes = materialize(
-        edges.orderBy(F.substring_index("a", ":", 1), anchor)
+        edges.orderBy(F.substring_index("a", ":", 1), anchor, "a", "b")
         .mapInArrow(_chunk_contraction(chunk_rows), "node string, root string")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("root")).alias("roots"))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions import labels
-from ardoise.functions.money import MONEY, MONEY_SUM, money_sum, negligible, positive_part
+from ardoise.functions.money import MONEY_SUM, money_sum, negligible
 from ardoise.operators.accounts import last_balances, printed_closings
 from ardoise.operators.core.blocks import BLOCK, in_blocks, key_first, running_sum, scan
 from ardoise.operators.core.joins import spread_join
+from ardoise.operators.lines import STATEMENT
 from ardoise.operators.offsets import mark_suppressed
 from ardoise.operators.statements import Statements
+from ardoise.sources.scratch import materialize
 from ardoise.sources.tables import ACCOUNT
 
 # What makes two rows of an account the same movement.
@@ -118,29 +120,34 @@ def compare_with_statements(
     ledger: DataFrame, chosen: DataFrame, statements: Statements
 ) -> DataFrame:
     """How each account would change if the statement ``chosen`` for it replaced its rows."""
-    incoming = spread_join(statements.effects, chosen, ["statement_id"], by=["line_no"])
-    both = ledger.select(*ACCOUNT, *MOVEMENT, "row_id", "solde").unionByName(
-        incoming.select(*ACCOUNT, *MOVEMENT, "opening", "effect"), allowMissingColumns=True
+    old_bags = (
+        spread_join(ledger.drop(*STATEMENT), chosen, ACCOUNT, by=["row_id"])
+        .groupBy(*ACCOUNT, *STATEMENT, *MOVEMENT)
+        .agg(F.count("*").alias("old_copies"))
     )
-    old, new = F.col("old_copies"), F.col("new_copies")
-    differences = (
-        both.groupBy(*ACCOUNT, *MOVEMENT)
-        .agg(
-            F.count("row_id").alias("old_copies"),
-            F.count("effect").alias("new_copies"),
-            F.max_by("solde", "row_id").alias("solde"),
-            F.max("row_id").alias("row_id"),
-            F.max("opening").alias("opening"),
-            F.sum("effect").alias("effect"),
-        )
+    new_bags = statements.movements.groupBy(*STATEMENT, *MOVEMENT).agg(
+        F.count("*").alias("new_copies")
+    )
+    common = (
+        old_bags.join(new_bags, [*STATEMENT, *MOVEMENT])
         .groupBy(*ACCOUNT)
-        .agg(
-            F.sum(F.least(old, new)).alias("unchanged_rows"),
-            F.sum(positive_part(new - old)).alias("added_rows"),
-            F.sum(positive_part(old - new)).alias("removed_rows"),
-            F.max_by("solde", "row_id").alias("old_solde"),
-            (F.max("opening") + F.sum("effect")).cast(MONEY).alias("new_solde"),
+        .agg(F.sum(F.least("old_copies", "new_copies")).alias("unchanged_rows"))
+    )
+    after = statements.reconciliation.where("row_count > 0").selectExpr(
+        *STATEMENT, "row_count AS new_rows", "closing_computed AS new_solde"
+    )
+    return (
+        spread_join(chosen, materialize(after), STATEMENT, "left", by=["nom"])
+        .join(last_balances(ledger), ACCOUNT, "left")
+        .join(common, ACCOUNT, "left")
+        .fillna(0, ["row_count", "new_rows", "unchanged_rows"])
+        .selectExpr(
+            *ACCOUNT,
+            *STATEMENT,
+            "unchanged_rows",
+            "new_rows - unchanged_rows AS added_rows",
+            "row_count - unchanged_rows AS removed_rows",
+            "balance AS old_solde",
+            "new_solde",
         )
     )
-    counts = ["unchanged_rows", "added_rows", "removed_rows"]
-    return chosen.join(differences, ACCOUNT, "left").fillna(0, counts)

@@ -5,14 +5,16 @@ that states one. The store remembers where both came from. Posting therefore rea
 that can change something, and ends the same however downloads are ordered, split or repeated.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.downloads import FETCH_ORDER, fetch_order, is_usable
 from ardoise.operators.core.joins import spread_join
 from ardoise.operators.core.ranking import last_per_key
 from ardoise.operators.lines import STATEMENT
-from ardoise.operators.statements import Statements
+from ardoise.operators.statements import Statements, section_bounds
 from ardoise.plans.extraction import DECODED_FILES
 from ardoise.plans.statements import BALANCE_WARNINGS, REJECTED_LINES, log_warnings
 from ardoise.settings import block_rows
@@ -39,49 +41,9 @@ POSTED_STATEMENTS = Table(
 )
 
 
-def offered_statements(
-    accounts: DataFrame, downloads: DataFrame, keys: list[str] = CUSTOMER
-) -> DataFrame:
-    """Each usable download, once for every account that it matches on ``keys``."""
-    usable = downloads.where(is_usable()).select(*CUSTOMER, "request_id", *FETCH_ORDER).distinct()
-    return spread_join(usable, accounts.select(*keys, "nom"), keys, by=STATEMENT)
-
-
-def outstanding(store: Store, offered: DataFrame) -> DataFrame:
-    """The ``offered_statements`` that may bring an account ``new_rows`` or a ``new_closing``."""
-    posted = store.read(POSTED_STATEMENTS).select(
-        *ACCOUNT, F.col("client_key").alias("posted_key"), fetch_order().alias("posted")
-    )
-    stated = (
-        store.read(CLOSING_BALANCES)
-        .where("as_of IS NOT NULL")
-        .selectExpr(*ACCOUNT, "struct(as_of AS fetched_at, source_id AS statement_id) AS stated")
-    )
-    known = posted.join(stated, ACCOUNT, "full")
-    if store.exists(DECODED_FILES):
-        # A file that has not been decoded must not pass for a statement without movements.
-        decoded = store.read(DECODED_FILES).where("fault IS NULL")
-        offered = offered.join(decoded, STATEMENT, "left_semi")
-
-    # Once a name has moved to another key, what the old key delivered no longer counts.
-    rekeyed = F.expr("coalesce(posted_key <> client_key, false)")
-    in_force = fetch_order().eqNullSafe(F.col("posted"))
-    after_posted = F.isnull("posted") | (fetch_order() > F.col("posted"))
-    after_stated = F.isnull("stated") | (fetch_order() > F.col("stated"))
-    return materialize(
-        spread_join(offered, known, ACCOUNT, "left", by=STATEMENT)
-        .select(
-            *offered.columns,
-            (rekeyed | after_posted).alias("new_rows"),
-            (rekeyed | (after_stated & ~in_force)).alias("new_closing"),
-        )
-        .where("new_rows OR new_closing")
-    )
-
-
-def words_of(store: Store, work: DataFrame) -> DataFrame:
-    """The words of the statements that ``work`` names."""
-    words, wanted = store.read(STATEMENT_WORDS), work.select(*STATEMENT)
+def words_of(store: Store, statements: DataFrame) -> DataFrame:
+    """The words of the given statements."""
+    words, wanted = store.read(STATEMENT_WORDS), statements.select(*STATEMENT)
     # A short list becomes a filter, with which the scan skips the words of other statements.
     short = min(_MAX_LISTED_STATEMENTS, block_rows(store.spark))
     if len(few := wanted.take(short + 1)) <= short:
@@ -90,34 +52,105 @@ def words_of(store: Store, work: DataFrame) -> DataFrame:
     return spread_join(words, wanted, STATEMENT, "left_semi", by=["page_no"])
 
 
-def new_closings(work: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The closing balances that the ``outstanding`` statements bring."""
-    stated = work.where("new_closing").join(bounds.where("closing IS NOT NULL"), STATEMENT)
-    candidates = stated.selectExpr(
-        *ACCOUNT, "closing AS solde", "fetched_at AS as_of", "statement_id AS source_id"
+def _with_progress(store: Store, accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add where an account's rows (``posted``) and its closing balance (``stated``) came from.
+
+    Both compare with ``fetch_order``. Where unknown they hold nulls, which precede every download.
+    """
+    posted = store.read(POSTED_STATEMENTS).selectExpr(
+        *ACCOUNT, *FETCH_ORDER, "client_key AS posted_key"
     )
-    return last_per_key(candidates, ACCOUNT, ["as_of", "source_id"])
+    stated = store.read(CLOSING_BALANCES).where("as_of IS NOT NULL")
+    # Once a name has moved to another key, what the old key delivered no longer counts.
+    counts = F.expr("posted_key IS NULL OR posted_key = client_key")
+
+    def origin(*columns: str) -> Column:
+        pairs = zip(columns, FETCH_ORDER, strict=True)
+        return F.struct(*(F.when(counts, F.col(column)).alias(name) for column, name in pairs))
 
+    known = posted.join(stated, ACCOUNT, "full")
+    return spread_join(accounts.select(*keys, "nom"), known, ACCOUNT, "left", by=keys).select(
+        *keys,
+        "nom",
+        origin(*FETCH_ORDER).alias("posted"),
+        origin("as_of", "source_id").alias("stated"),
+    )
 
-def post_statements(store: Store, offered: DataFrame, *also: Append) -> DataFrame:
-    """Post the ``offered_statements`` in one commit with any other changes.
 
-    Returns the accounts whose rows were replaced, each with its statement.
+class Posting:
+    """What the ``downloads`` bring to the ``accounts`` that they match on ``keys``.
+
+    Many names can share a key that has many downloads. Both sides are therefore reduced to one row
+    per key before they meet, and no account is ever paired with all downloads of its key.
     """
-    work = outstanding(store, offered)
-    winners = last_per_key(work.where("new_rows").select(offered.columns), ACCOUNT, FETCH_ORDER)
-    statements = Statements(words_of(store, work))
-    owners = winners.select(*ACCOUNT, *STATEMENT)
-    rows = spread_join(statements.ledger, owners, STATEMENT, by=["line_no"]).withColumns(
-        {"row_id": F.col("seq"), "reference": F.lit(None)}
-    )
-    written = store.commit(
-        Replace(LEDGER_ROWS, rows, keys=winners),
-        Upsert(CLOSING_BALANCES, new_closings(work, statements.bounds)),
-        Upsert(POSTED_STATEMENTS, winners),
-        Upsert(REJECTED_LINES, statements.rejected),
-        Upsert(BALANCE_WARNINGS, statements.reconciliation.where("status = 'unbalanced'")),
-        *also,
-    )
-    log_warnings(written)
-    return winners
+
+    def __init__(
+        self,
+        store: Store,
+        accounts: DataFrame,
+        downloads: DataFrame,
+        keys: Sequence[str] = CUSTOMER,
+    ):
+        self._store, self._keys = store, keys
+        self._accounts = materialize(_with_progress(store, accounts, keys))
+        self.outstanding = materialize(self._outstanding(downloads))
+
+    def post(self, *also: Append) -> DataFrame:
+        """Commit ledger rows and closing balances, together with any other changes.
+
+        Returns the accounts whose rows were replaced, each with its statement.
+        """
+        winners = materialize(self._newer_than("posted", self.outstanding))
+        statements = Statements(words_of(self._store, self.outstanding))
+        owners = winners.select(*ACCOUNT, *STATEMENT)
+        rows = spread_join(statements.ledger, owners, STATEMENT, by=["line_no"]).withColumns(
+            {"row_id": F.col("seq"), "reference": F.lit(None)}
+        )
+        written = self._store.commit(
+            Replace(LEDGER_ROWS, rows, keys=winners),
+            self._closings(statements.bounds),
+            Upsert(POSTED_STATEMENTS, winners),
+            Upsert(REJECTED_LINES, statements.rejected),
+            Upsert(BALANCE_WARNINGS, statements.reconciliation.where("status = 'unbalanced'")),
+            *also,
+        )
+        log_warnings(written)
+        return winners
+
+    def post_closings(self) -> None:
+        """Commit the closing balances alone."""
+        self._store.commit(self._closings(section_bounds(words_of(self._store, self.outstanding))))
+
+    def _outstanding(self, downloads: DataFrame) -> DataFrame:
+        """The usable downloads that may change the rows or closing balance of some account."""
+        usable = downloads.where(is_usable()).select(*CUSTOMER, "request_id", *FETCH_ORDER)
+        usable = usable.distinct()
+        if self._store.exists(DECODED_FILES):
+            # A file that has not been decoded must not pass for a statement without movements.
+            decoded = self._store.read(DECODED_FILES).where("fault IS NULL")
+            usable = usable.join(decoded, STATEMENT, "left_semi")
+        reached = self._accounts.groupBy(*self._keys).agg(
+            F.min("posted").alias("oldest_rows"),
+            F.max("posted").alias("newest_rows"),
+            F.min("stated").alias("oldest_closing"),
+        )
+        order = fetch_order()
+        in_force = (order == F.col("oldest_rows")) & (order == F.col("newest_rows"))
+        return (
+            spread_join(usable, reached, self._keys, by=STATEMENT)
+            .where((order > F.least("oldest_rows", "oldest_closing")) & ~in_force)
+            .select(usable.columns)
+        )
+
+    def _newer_than(self, progress: str, downloads: DataFrame) -> DataFrame:
+        """Each account with its newest download, if that is past the given column of progress."""
+        newest = last_per_key(downloads, self._keys, FETCH_ORDER)
+        offered = spread_join(self._accounts, newest, self._keys, by=["nom"])
+        newer = offered.where(fetch_order() > F.col(progress)).select("nom", *newest.columns)
+        return last_per_key(newer, ACCOUNT, FETCH_ORDER)
+
+    def _closings(self, bounds: DataFrame) -> Upsert:
+        stated = bounds.where("closing IS NOT NULL").selectExpr(*STATEMENT, "closing AS solde")
+        closings = self._newer_than("stated", materialize(self.outstanding.join(stated, STATEMENT)))
+        origin = {"fetched_at": "as_of", "statement_id": "source_id"}
+        return Upsert(CLOSING_BALANCES, closings.withColumnsRenamed(origin))

@@ -11,18 +11,11 @@ from ardoise.functions.labels import CLASS_TOTALS
 from ardoise.operators import accounts, downloads
 from ardoise.operators.ledger_audits import compare_with_statements
 from ardoise.operators.requests import named_tasks
-from ardoise.operators.statements import Statements, section_bounds
+from ardoise.operators.statements import Statements
 from ardoise.period import Period
 from ardoise.plans.directory import rebuild_directories
 from ardoise.plans.downloads import UNUSABLE_DOWNLOADS
-from ardoise.plans.posting import (
-    POSTED_STATEMENTS,
-    new_closings,
-    offered_statements,
-    outstanding,
-    post_statements,
-    words_of,
-)
+from ardoise.plans.posting import POSTED_STATEMENTS, Posting, words_of
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Store, Upsert
 from ardoise.sources.tables import (
@@ -50,9 +43,7 @@ def refresh_accounts(store: Store, directory: DataFrame, logged: DataFrame) -> D
 
     Returns the accounts whose rows were replaced.
     """
-    replaced = post_statements(
-        store,
-        offered_statements(directory, logged),
+    replaced = Posting(store, directory, logged).post(
         Upsert(UNUSABLE_DOWNLOADS, downloads.unusable(logged)),
         Upsert(CUSTOMER_OUTCOMES, downloads.customer_outcomes(directory, logged)),
     )
@@ -111,8 +102,7 @@ def named_customer_refresh(
         )
     tasks = materialize(tasks)
     before = accounts.last_balances(store.read(LEDGER_ROWS, tenant_id, nom))
-    offered = offered_statements(tasks, store.read(STATEMENT_FILES, tenant_id), downloads.TASK)
-    replaced = post_statements(store, offered)
+    replaced = Posting(store, tasks, store.read(STATEMENT_FILES, tenant_id), downloads.TASK).post()
     after = accounts.last_balances(store.read(LEDGER_ROWS, tenant_id, nom))
     closings = accounts.printed_closings(store.read(CLOSING_BALANCES, tenant_id, nom), "closing")
     return (
@@ -191,10 +181,7 @@ def closing_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Update only the closing balances; a statement that states none leaves the stored one."""
     store = Store(spark, data_dir, store_dir)
     before = store.read(CLOSING_BALANCES).select(*ACCOUNT, F.struct("source_id").alias("before"))
-    offered = offered_statements(store.read(CUSTOMER_KEYS), store.read(STATEMENT_FILES))
-    work = outstanding(store, offered).where("new_closing")
-    bounds = section_bounds(words_of(store, work))
-    store.commit(Upsert(CLOSING_BALANCES, new_closings(work, bounds)))
+    Posting(store, store.read(CUSTOMER_KEYS), store.read(STATEMENT_FILES)).post_closings()
 
     outcome = (
         F.when(F.isnull("before"), "inserted")

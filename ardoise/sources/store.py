@@ -155,8 +155,9 @@ class Store:
         return counts
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one plain folder, which no longer depends on ``data_dir``."""
-        self.commit(Overwrite(table, self.read(table)))
+        """Rewrite a table as one plain folder in key order, independent of ``data_dir``."""
+        rows, order = self.read(table), [*table.key, *table.row_id]
+        self.commit(Overwrite(table, rows.repartitionByRange(*order) if order else rows))
 
     def _load_last_commit(self) -> None:
         files, folder = Files(self.spark, self.root), f"{self.root}/_commits"
@@ -193,6 +194,9 @@ class Store:
     def _write_change(self, change: Append) -> tuple[list[dict[str, str]], int]:
         """Write a change; return the layer it adds, unless that is empty, and its row count."""
         table, rows = change.table, change.table.conform(change.rows)
+        if table.row_id:
+            # Sorted files let a reader of one account skip the pages of all others.
+            rows = rows.sortWithinPartitions(*table.key, *table.row_id)
         layer = {"rows": self.new_folder(table.name)}
         row_count, key_count = self._write_verified(rows, layer["rows"]), 0
         if isinstance(change, Upsert):

@@ -8,7 +8,7 @@ from ardoise.functions.money import money_sum
 from ardoise.operators.accounts import last_balance, printed_closings
 from ardoise.operators.downloads import unusable
 from ardoise.plans.downloads import UNUSABLE_DOWNLOADS
-from ardoise.plans.posting import POSTED_STATEMENTS, offered_statements, post_statements
+from ardoise.plans.posting import POSTED_STATEMENTS, Posting
 from ardoise.plans.products import TAKEN_BATCHES, append_batches
 from ardoise.sources.store import Store, Upsert
 from ardoise.sources.tables import (
@@ -43,8 +43,8 @@ def stream_statement_refresh(
     store = Store(spark, data_dir, store_dir)
 
     def post(downloads: DataFrame) -> None:
-        offered = offered_statements(store.read(CUSTOMER_KEYS), downloads)
-        post_statements(store, offered, Upsert(UNUSABLE_DOWNLOADS, unusable(downloads)))
+        posting = Posting(store, store.read(CUSTOMER_KEYS), downloads)
+        posting.post(Upsert(UNUSABLE_DOWNLOADS, unusable(downloads)))
 
     catch_up(store, "statement_refresh", arrivals(store, STATEMENT_FILES, files_per_batch), post)
 

@@ -4,7 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
-from ardoise.plans import accounts, audits, directory, downloads, posting, products, refresh
+from ardoise.plans import accounts, audits, directory, downloads, products, refresh
+from ardoise.plans.posting import Posting
 from ardoise.plans.statements import BALANCE_WARNINGS, REJECTED_LINES, statement_reconcile
 from ardoise.sources import tables
 from ardoise.sources.store import Store, Upsert
@@ -79,10 +80,8 @@ def test_refresh_sets_aside_reports_and_can_be_repeated(shop):
         ]
 
     store = Store(*shop.places)
-    offered = posting.offered_statements(
-        store.read(tables.CUSTOMER_KEYS), store.read(tables.STATEMENT_FILES)
-    )
-    assert posting.outstanding(store, offered).isEmpty()
+    again = Posting(store, store.read(tables.CUSTOMER_KEYS), store.read(tables.STATEMENT_FILES))
+    assert again.outstanding.isEmpty()
     summary = accounts.account_summary(*shop.places, nom="Ana")
     assert rows_of(summary, "nom", "total_sales", "closing_printed") == [("Ana", 5, 9)]
 
@@ -107,6 +106,15 @@ def test_a_name_that_moves_to_another_key_takes_that_key_s_statement(shop, spark
     assert [stored[0] for stored in shop.balances()] == [("Ana", 3), ("Ana", 3)]
 
 
+def test_a_name_added_to_a_key_gets_the_statement_that_its_namesake_has(shop, spark):
+    shop.download(1, "1", 9, sale(5), closing(5))
+    refresh.statement_refresh(*shop.places)
+    added = frame(spark, tables.CUSTOMER_KEYS, [{"tenant_id": 1, "nom": "Ann", "client_key": "1"}])
+    Store(*shop.places).commit(Upsert(tables.CUSTOMER_KEYS, added))
+    refresh.statement_refresh(*shop.places)
+    assert [stored[:2] for stored in shop.balances()] == [[("Ana", 5), ("Ann", 5)]] * 2
+
+
 def test_named_refresh_touches_one_account(shop):
     asked = {"tenant_id": 1, "requested_at": datetime(2025, 1, 2), "choice": "4"}
     calls = [("Ana", "2024-01-01"), ("Ana", "2023-01-01"), ("Bo", "2024-01-01")]
