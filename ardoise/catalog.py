@@ -1,4 +1,4 @@
-"""Every job of the library, by name."""
+"""Every job and every table of the library, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -17,6 +17,7 @@ from ardoise.plans import (
     refresh,
     statements,
 )
+from ardoise.sources.tables import Table
 from ardoise.streaming import directory as directory_stream
 from ardoise.streaming import ledger, monitoring, pages
 
@@ -46,3 +47,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and list(inspect.signature(member).parameters)[:3] == _JOB_PARAMETERS
 }
+
+TABLES: dict[str, Table] = {
+    member.name: member
+    for module in _MODULES
+    for member in vars(module).values()
+    if isinstance(member, Table) and member is not publishing.EXPORT_RECORDS
+}

@@ -7,10 +7,12 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from ardoise import upkeep
 from ardoise.catalog import JOBS
 from ardoise.session import build_session
 from ardoise.sources.files import Files
 
+_COMMANDS = JOBS | upkeep.COMMANDS
 _READERS: dict[type, Callable] = {int: int, str: str, date: date.fromisoformat}
 
 
@@ -19,6 +21,8 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     kind = next(iter(typing.get_args(option.annotation)), option.annotation)
     if kind is bool:
         parser.add_argument(flag, action="store_true")
+    elif option.default is option.empty:
+        parser.add_argument(flag, type=_READERS[kind], required=True)
     else:
         parser.add_argument(
             flag,
@@ -33,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword arguments as its options."""
     parser = argparse.ArgumentParser("ardoise", description="Customer account ledgers on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", required=True, help="folder of the input tables")
@@ -57,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             raise FileNotFoundError(f"there is no data folder {data_dir}")
         if out and Files(spark, out).exists(out):
             raise FileExistsError(f"the result folder {out} exists already")
-        result = JOBS[job](spark, data_dir, store_dir, **options)
+        result = _COMMANDS[job](spark, data_dir, store_dir, **options)
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         parser.exit(2, f"ardoise {job}: {refusal}\n")
     if out:

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ardoise.period import Period
+
 ISO_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -19,6 +21,11 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def within(day: Column, period: Period) -> Column:
+    """Whether the day lies in the period, either end included."""
+    return day.between(day_literal(period.start), day_literal(period.end))
+
+
 def seconds(count: int) -> Column:
     """An interval to add to a timestamp."""
     return F.make_dt_interval(secs=F.lit(count))

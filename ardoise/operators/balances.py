@@ -11,7 +11,7 @@ suppressed payment keeps its amount. So these reports rest on what each row did
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ardoise.functions.dates import day_literal, real_day
+from ardoise.functions.dates import day_literal, real_day, within
 from ardoise.functions.money import MONEY_SUM, money_sum, negative_part, positive_part
 from ardoise.operators.core.blocks import in_blocks, previous, scan
 from ardoise.period import Period
@@ -33,15 +33,15 @@ def with_effects(ledger: DataFrame) -> DataFrame:
 def restate_for_period(ledger: DataFrame, period: Period) -> DataFrame:
     """Per account, the balance brought forward, the period's debits and credits, and their sum."""
     day, start = F.col("entry_date"), day_literal(period.start)
-    within = day.between(start, day_literal(period.end))
+    inside = within(day, period)
     return (
         with_effects(ledger)
         .groupBy(*ACCOUNT)
         .agg(
             (money_sum("base") + money_sum("effect", day < start)).cast(MONEY_SUM).alias("opening"),
-            money_sum(positive_part("effect"), within).alias("debits"),
-            money_sum(negative_part("effect"), within).alias("credits"),
-            F.count_if(within).alias("row_count"),
+            money_sum(positive_part("effect"), inside).alias("debits"),
+            money_sum(negative_part("effect"), inside).alias("credits"),
+            F.count_if(inside).alias("row_count"),
             F.count_if(day.isNull()).alias("undated_rows"),
         )
         .select(

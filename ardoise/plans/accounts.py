@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ardoise.functions.dates import real_day, within
 from ardoise.operators import accounts, balances, receivables, sales
 from ardoise.operators.directory import contact_cards
 from ardoise.operators.requests import requested_movements
@@ -43,6 +44,24 @@ def account_summary(
     return figures.join(printed, ACCOUNT, "left")
 
 
+def account_movements(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+    nom: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """List the movements of all accounts, or one, for display; with a period, only those in it."""
+    ledger = Store(spark, data_dir, store_dir).read(LEDGER_ROWS, tenant_id, nom)
+    if start or end:
+        period = Period.checked(start, end)
+        ledger = ledger.where(within(real_day("date_text"), period))
+    return accounts.numbered(ledger).select(*ACCOUNT, "seq", *accounts.display_columns())
+
+
 def customer_ledger(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Answer each request that names a customer with that customer's movements in its period."""
     store = Store(spark, data_dir, store_dir)

@@ -31,11 +31,15 @@ DIRECTORY_HISTORY = Table(
 )
 
 
-def rebuild_directories(store: Store, fetches: DataFrame) -> None:
+def rebuild_directories(store: Store, fetches: DataFrame, only: DataFrame | None = None) -> None:
     """Replace the directory of each pharmacy that has a complete crawl among the fetches.
 
-    The rows of that crawl which do not become entries go to ``skipped_listing_rows``.
+    ``only`` narrows this to the pharmacies that it names. The rows of a chosen crawl which do not
+    become entries go to ``skipped_listing_rows``.
     """
+    if only is not None:
+        tenants = only.select("tenant_id").distinct()
+        fetches = spread_join(fetches, tenants, ["tenant_id"], "left_semi", by=["fetch_id"])
     pages = materialize(crawls.accepted_pages(fetches))
     chosen = crawls.newest_complete_crawls(pages)
     rows = materialize(
@@ -80,10 +84,8 @@ def directory_bootstrap(
         .join(stocked.distinct(), "tenant_id", "left")
         .select("tenant_id", F.coalesce("origin", F.lit("crawled")).alias("origin"))
     )
-    fetches, empty = store.read(LISTING_PAGES, tenant_id), tenants.where("origin = 'crawled'")
-    rebuild_directories(
-        store, spread_join(fetches, empty, ["tenant_id"], "left_semi", by=["fetch_id"])
-    )
+    empty = tenants.where("origin = 'crawled'")
+    rebuild_directories(store, store.read(LISTING_PAGES, tenant_id), only=empty)
 
     listed = spread_join(store.read(CUSTOMER_KEYS, tenant_id), tenants, ["tenant_id"], by=["nom"])
     booked = store.read(LEDGER_ROWS, tenant_id).selectExpr(*ACCOUNT, "true AS booked").distinct()

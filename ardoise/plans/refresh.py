@@ -10,7 +10,7 @@ from ardoise.functions.dates import day_literal
 from ardoise.functions.labels import CLASS_TOTALS
 from ardoise.operators import accounts, downloads
 from ardoise.operators.ledger_audits import compare_with_statements
-from ardoise.operators.requests import named_tasks
+from ardoise.operators.requests import dispatch, named_tasks, worklist
 from ardoise.operators.statements import Statements
 from ardoise.period import Period
 from ardoise.plans.directory import rebuild_directories
@@ -177,6 +177,37 @@ def full_refresh(
     )
 
 
+def requested_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+) -> DataFrame:
+    """Carry out all accepted requests, directories first, and say what came of each.
+
+    Of the ``customers`` that a request covers, some had a statement ``delivered``, and for some of
+    those it was ``posted``, being the newest. Nothing that no one asked for is touched.
+    """
+    store = Store(spark, data_dir, store_dir)
+    requests = store.read(REFRESH_REQUESTS, tenant_id)
+    calls = dispatch(requests).select("request_id", "tenant_id", "job", "status")
+    recrawled = calls.where("job = 'directory' AND status = 'ok'")
+    rebuild_directories(store, store.read(LISTING_PAGES, tenant_id), only=recrawled)
+
+    logged = store.read(STATEMENT_FILES, tenant_id)
+    directory = materialize(store.read(CUSTOMER_KEYS, tenant_id))
+    tasks, done = materialize(worklist(requests, directory, logged)), F.col("status") == "done"
+    posting = Posting(store, tasks.where(done), logged, downloads.TASK)
+    replaced = posting.post(Upsert(UNUSABLE_DOWNLOADS, downloads.unusable(logged)))
+
+    covered = tasks.groupBy("request_id").agg(
+        F.count("*").alias("customers"), F.count_if(done).alias("delivered")
+    )
+    posted = replaced.groupBy("request_id").agg(F.count("*").alias("posted"))
+    return calls.join(covered, "request_id", "left").join(posted, "request_id", "left").fillna(0)
+
+
 def closing_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Update only the closing balances; a statement that states none leaves the stored one."""
     store = Store(spark, data_dir, store_dir)

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 BLOCK_ROWS = "spark.ardoise.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
 
+# If set, for instance to "1 minute", a stream keeps running and looks for new files that often.
+STREAM_INTERVAL = "spark.ardoise.streamInterval"
+
 SHARED_DIR = "spark.checkpoint.dir"
 
 

@@ -1,7 +1,7 @@
 """Running a stream into a store.
 
 A run takes in the files that have arrived since the last one, in batches of bounded size, and then
-stops; schedule it as often as the tables need to be fresh. Spark's checkpoint in the store records
+stops, unless ``spark.ardoise.streamInterval`` is set. Spark's checkpoint in the store records
 which files are done. After a crash Spark repeats the last batch, so every batch handler is a merge
 that changes nothing the second time. No stream sets a watermark: a late row counts like any other.
 """
@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from ardoise.settings import STREAM_INTERVAL
 from ardoise.sources.scratch import materialize, scratch_scope
 from ardoise.sources.store import Store, Upsert
 from ardoise.sources.tables import Table
@@ -35,11 +36,13 @@ def catch_up(
         with scratch_scope():
             merge(materialize(batch, store.spark))
 
+    interval = store.spark.conf.get(STREAM_INTERVAL, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .foreachBatch(handle)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:

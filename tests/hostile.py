@@ -99,20 +99,22 @@ class Maker(Random):
         ]
 
     def request(self, request_id):
-        start = self.choice(["2017-01-01", "2024-03-01"] * 4 + ["2016-12-31", "2024-02-30", None])
+        start = self.choice(["2017-01-01", "2024-03-01"] * 8 + ["2016-12-31", "2024-02-30", None])
         bad_ends = ["2025-03-10", "2020-01-01", "2024-3-1"]
-        end = self.choice(["2025-03-09", "2024-03-01"] * 4 + bad_ends)
+        end = self.choice(["2025-03-09", "2024-03-01"] * 8 + bad_ends)
         named = [self.some(self.account()["nom"]), start, end]
         return {
             "request_id": request_id,
             "tenant_id": TENANTS[request_id % len(TENANTS)],
             "requested_at": self.moment(),
             "choice": self.choice(["4"] * 9 + ["1", "4 ", None]),
-            "args": self.choice([named] * 6 + [None, [], [start], [start, end], [*named, "x"]]),
+            "args": self.choice([named] * 10 + [None, [], [start], [start, end], [*named, "x"]]),
         }
 
-    def download(self, statement_id):
-        key, request_id, fetched = self.choice(KEYS[:5]), self.randrange(14), self.moment()
+    def download(self, statement_id, request, directory):
+        """An attempt made for the request, usually for the customer that it names."""
+        named = (request["tenant_id"], (request["args"] or [None])[0])
+        key, fetched = self.some(directory.get(named)) or self.choice(KEYS[:5]), self.moment()
         start = date(2024, 1, 1) + timedelta(self.randrange(25))
         paths = [f"d/{key}/{key}_17.pdf", f"{key}/{key}_0.pdf", f"x{key}/{key}_1.pdf", "8/8_5.pdf"]
         paths += [f"1{key}/{key}_1.pdf", f"{key}/{key}_{'1' * 14}.pdf", "8/8_5.pdf\n"]
@@ -120,8 +122,8 @@ class Maker(Random):
         around_the_stop = [datetime(2025, 3, 1), datetime(2025, 2, 28, 23)]
         return {
             "statement_id": statement_id,
-            "tenant_id": self.some(TENANTS[request_id % len(TENANTS)], 0.9) or 2,
-            "request_id": request_id,
+            "tenant_id": self.some(request["tenant_id"], 0.9) or 2,
+            "request_id": request["request_id"],
             "client_key": key,
             "start_date": self.some(start),
             "end_date": self.some(start + timedelta(self.randint(-1, 4))),
@@ -141,7 +143,7 @@ class Maker(Random):
             f'<tr id="r">\n{self.some(f"<th scope=row>{self.choice(CELLS)}</th>", 0.95) or ""}'
             + "".join(f"<td>{self.choice(CELLS)}</td>" for _ in range(self.choice(widths)))
             + "</tr>"
-            for _ in range(self.randrange(7))
+            for _ in range(self.randrange(12))
         ]
         wrong_numbers = [page_no + 1, "…", "9" * 30, f"+{page_no}"]
         shown = self.choice([page_no] * 5 + [f"\n 00{page_no}", *wrong_numbers])
@@ -159,7 +161,7 @@ class Maker(Random):
             "fetched_at": self.choice([NIGHT, self.moment()]),
             "url": self.choice(["/customers"] * 7 + ["/LOGIN", "/login?next"]),
             "html": self.some(html, 0.95),
-            "row_urls": self.some([self.url() for _ in range(self.randint(3, 7))]),
+            "row_urls": self.some([self.url() for _ in range(self.randint(6, 12))]),
         }
 
     def listing_line(self, crawl_id, page_no, row_no):
@@ -222,21 +224,27 @@ def write_hostile_tables(folder: Path, seed: int) -> Path:
     accounts = [{"tenant_id": t, "nom": nom} for t in sorted(set(TENANTS)) for nom in NAMES]
     logins = {1: "a.b@c.test", 2: "a_b@c.test", -4: "A.b@c.test", 5: " x@@y ", 7: ""}
     places = list(product(range(14), range(-1, 7), range(3)))
+    requests = [make.request(number) for number in range(70)]
+    directory = {
+        (entry["tenant_id"], entry["nom"]): make.some(make.choice(KEYS))
+        for entry in make.sample(accounts, 36)
+    }
+    downloads = [make.download(at, make.choice(requests[:30]), directory) for at in range(120)]
     contents = {
         tables.PHARMACIES: [{"tenant_id": t, "login_email": login} for t, login in logins.items()],
-        tables.REFRESH_REQUESTS: [make.request(number) for number in range(70)],
+        tables.REFRESH_REQUESTS: requests,
         tables.LISTING_PAGES: make.with_copies([make.fetch(number) for number in range(90)]),
         tables.DIRECTORY_LISTING: make.with_copies(
             [make.listing_line(*place) for place in make.sample(places, 150)]
         ),
-        tables.STATEMENT_FILES: make.with_copies([make.download(number) for number in range(110)]),
+        tables.STATEMENT_FILES: make.with_copies(downloads),
         tables.STATEMENT_WORDS: make.with_copies(
-            [word for number in range(10, 120) for word in make.statement(number)]
+            [word for number in range(10, 130) for word in make.statement(number)]
         ),
         tables.PRODUCT_BATCHES: make.with_copies([make.batch(number) for number in range(60)]),
         tables.CUSTOMER_KEYS: [
-            account | {"client_key": make.some(make.choice(KEYS))}
-            for account in make.sample(accounts, 34)
+            {"tenant_id": tenant, "nom": nom, "client_key": key}
+            for (tenant, nom), key in directory.items()
         ],
         tables.LEDGER_ROWS: [make.ledger_row(at) for at in make.sample(range(-99, 999), 600)],
         tables.CLOSING_BALANCES: [

@@ -30,11 +30,13 @@ def frame(spark, table: Table, rows: list[dict]) -> DataFrame:
 
 
 def deliver(folder: Path, table: Table, rows: list[dict] | pa.Table) -> None:
-    """Add one file of rows to an input table."""
+    """Add one file of rows to an input table. Streams never see it half written."""
     target = folder / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     data = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
-    pq.write_table(data, target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    name = f"part-{len(list(target.iterdir())):03d}.parquet"
+    pq.write_table(data, target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def words_of(statement_id: int, *pages: list[str]) -> list[dict]:

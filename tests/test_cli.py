@@ -7,7 +7,7 @@ import pytest
 from ardoise.catalog import JOBS
 from ardoise.cli import build_parser, main
 from ardoise.period import Period
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, rows_of
 
 TODAY = date(2025, 3, 1)
 
@@ -42,6 +42,25 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, hostile_dir, tmp_p
     assert_as_defined(spark.read.parquet(out), "half_year_statement", hostile_dir)
 
 
+def test_one_account_can_be_shown_exported_and_compacted(spark, hostile_dir, tmp_path):
+    def run(command, *options):
+        places = ["--data", str(hostile_dir), "--store", str(tmp_path / "store")]
+        main([command, *places, "--out", str(tmp_path / command), *options])
+        return spark.read.parquet(str(tmp_path / command))
+
+    account = ["--tenant-id", "1", "--nom", "Ana"]
+    ledger = run("read_table", "--table", "ledger_rows")
+    own = ledger.where("tenant_id = 1 AND nom = 'Ana'")
+    shown = run("account_movements", *account, "--start", "2024-02-29", "--end", "2024-03-01")
+    assert shown.count() == own.where("date_text IN ('2024-02-29', '2024-03-01')").count() > 0
+
+    run("ledger_csv_export")
+    records = run("download_export", *account, "--csv-dir", str(tmp_path / "csv"))
+    assert records.count() == own.count() + 1
+    assert min((tmp_path / "csv").glob("part-*")).read_text().startswith("nom,date,")
+    assert rows_of(run("compact_table", "--table", "ledger_rows")) == rows_of(ledger)
+
+
 @pytest.mark.parametrize(
     ("mistake", "complaint"),
     [

@@ -1,5 +1,6 @@
 """Streams end as their definitions say, however the input is split, ordered or replayed."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
@@ -7,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from ardoise.catalog import JOBS
+from ardoise.settings import STREAM_INTERVAL
 from ardoise.sources import tables
+from ardoise.sources.store import Store
 from ardoise.streaming.directory import stream_directory_upsert
+from ardoise.streaming.ledger import ACCOUNT_TOTALS, stream_account_totals
 from tests.support import assert_as_defined, deliver, rows_of
 
 STREAMED = {
@@ -82,3 +86,26 @@ def test_a_late_first_page_withdraws_entries_and_restores_the_earlier_ones(spark
     deliver(tmp_path, tables.CUSTOMER_KEYS, [{"tenant_id": 1, "nom": "A", "client_key": "0"}])
     assert page(2, ("A", 1), ("B", 2)) == [("A", "1", 5), ("B", "2", 5)]
     assert page(1, ("C", 1), ("D", 2)) == [("A", "0", None), ("C", "1", 5), ("D", "2", 5)]
+
+
+def test_with_an_interval_a_stream_follows_its_input_until_it_is_stopped(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(STREAM_INTERVAL, "200 milliseconds")
+    places = (session, str(tmp_path), str(tmp_path / "store"))
+
+    def write_and_wait(row_id):
+        deliver(tmp_path, tables.LEDGER_ROWS, [{"row_id": row_id, "tenant_id": 1, "nom": "A"}])
+        deadline = time.monotonic() + 120
+        while Store(*places).version < row_id and time.monotonic() < deadline:
+            time.sleep(0.2)
+        return rows_of(Store(*places).read(ACCOUNT_TOTALS), "row_count")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_account_totals, *places)
+        try:
+            assert [write_and_wait(1), write_and_wait(2)] == [[(1,)], [(2,)]]
+            assert not running.done()
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
