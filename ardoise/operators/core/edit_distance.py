@@ -15,25 +15,26 @@ from ardoise.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-# For each length n, read from either end: the n characters so far, the one that follows, and the
-# places at which to try a deletion if another text continues differently.
+# For each length n, read from either end: the n characters so far, the one that follows, and its
+# place from 1. Places counted from the end are negative, to keep the two kinds apart.
 _STEPS = """
-    explode(array(
-        named_struct(
-            'stem', xxhash64(scope, 'start', left(text, n)),
-            'next', if(n < length(text), ascii(substr(text, n + 1, 1)), -1),
-            'places', array(n + 1, n + 2)),
-        named_struct(
-            'stem', xxhash64(scope, 'end', right(text, n)),
-            'next', if(n < length(text), ascii(substr(text, length(text) - n, 1)), -1),
-            'places', array(length(text) - n))
-    )) AS step
+    inline(array(
+        struct(
+            xxhash64(scope, 'start', left(text, n)) AS stem,
+            if(n < length(text), ascii(substr(text, n + 1, 1)), -1) AS next,
+            n + 1 AS place),
+        struct(
+            xxhash64(scope, 'end', right(text, n)) AS stem,
+            if(n < length(text), ascii(substr(text, length(text) - n, 1)), -1) AS next,
+            n - length(text) AS place)
+    ))
 """
 
-# The text without the characters at places i <= j. Place 0 stands for no deletion.
+# The text without the characters at i and j. The first deletion is where a common beginning stops,
+# or nowhere (0); the second follows it directly, is where a common end stops, or is none (j = i).
 _VARIANTS = """
-    explode(array_distinct(flatten(transform(places, i ->
-        transform(filter(places, j -> j >= i), j -> xxhash64(
+    explode(array_distinct(flatten(transform(starts, i ->
+        transform(array_union(array(i, i + 1), filter(ends, j -> j > i)), j -> xxhash64(
             scope, left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1)
         ))
     )))) AS variant
@@ -49,7 +50,8 @@ def close_pairs(items: DataFrame) -> DataFrame:
     items = items.withColumn("text_id", F.xxhash64("scope", "text"))
     variants = (
         items.join(_parting_places(items).hint("merge"), "text_id", "left")
-        .withColumn("places", F.expr("array_union(array(0), coalesce(places, array()))"))
+        .withColumn("starts", F.expr("array_prepend(coalesce(starts, array()), 0)"))
+        .withColumn("ends", F.expr("coalesce(ends, array())"))
         .selectExpr("scope", "text", "item", _VARIANTS)
     )
     # The texts that share a variant are near each other, so such a group is far smaller than the
@@ -74,18 +76,19 @@ def close_pairs(items: DataFrame) -> DataFrame:
 
 
 def _parting_places(items: DataFrame) -> DataFrame:
-    """Per ``text_id``, the places from 1 at which some other text of the scope parts from it."""
+    """Per ``text_id``, where other texts of the scope part from it, read from either end."""
     steps = (
         in_blocks(items, "text_id")
         .selectExpr("*", "explode(sequence(0, length(text))) AS n")
         .selectExpr("*", _STEPS)
-        .selectExpr("*", "step.*")
     )
     forks = summarize(steps, ["stem"], (F.min("next") != F.max("next")).alias("forks"))
     # Spark's size estimates ignore ``explode``, so the hints keep it from broadcasting a side.
     return (
         rejoin(steps, forks.where("forks").hint("merge"), ["stem"])
-        .select("text_id", F.explode("places").alias("place"))
         .groupBy("text_id")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(
+            F.expr("collect_set(place) FILTER (WHERE place > 0)").alias("starts"),
+            F.expr("collect_set(-place) FILTER (WHERE place < 0)").alias("ends"),
+        )
     )

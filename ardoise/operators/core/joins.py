@@ -48,7 +48,13 @@ def spread_join(
     """
     keys = list(keys)
     if fits_broadcast(lookup):
-        return (rows.repartition(*by) if fan_out else rows).join(F.broadcast(lookup), keys, how)
+        if fan_out:
+            # Few rows can have many matches, so their number must not decide that of the tasks.
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            if how == "inner":
+                rows = rows.join(F.broadcast(lookup), keys, "left_semi")
+            rows = rows.repartition(tasks, *by)
+        return rows.join(F.broadcast(lookup), keys, how)
 
     weights = rows.groupBy(*keys).agg(F.count("*").cast("double").alias("_weight"))
     if fan_out:

@@ -70,31 +70,27 @@ def _sections(lines: DataFrame) -> DataFrame:
         F.max_by("opens_with", F.when(F.isnotnull("opens_with"), place)).alias("opens_with"),
     )
 
-    statement = Window.partitionBy(*STATEMENT)
-    before = F.col("lines_before")
-    counts = F.col("closing_no").isNull() | (before < F.col("closing_no"))
+    statement, before = Window.partitionBy(*STATEMENT), F.col("lines_before")
     lines_so_far = F.sum("line_count").over(statement.orderBy(BLOCK))
-    first_header = F.min(before + F.col("header_place")).over(statement)
-    last_opening = F.max_by("opens_with", F.when(counts & F.isnotnull("opens_with"), before))
-    first_closing = F.min_by("closes_with", before + F.col("closing_place"))
-    return (
-        blocks.withColumn("lines_before", lines_so_far - F.col("line_count"))
-        .withColumns(
-            {
-                "closing_no": F.min(before + F.col("closing_place")).over(statement),
-                "closing": first_closing.over(statement),
-                "header_no": first_header,
-            }
-        )
-        .withColumns(
-            {
-                "header_no": F.expr("if(header_no > closing_no, NULL, header_no)"),
-                "opening": F.coalesce(last_opening.over(statement), F.lit(0)),
-            }
-        )
-        .select(*_BOUNDS, BLOCK, "lines_before")
+    header_no, closing_no = before + F.col("header_place"), before + F.col("closing_place")
+    bounded = blocks.withColumn("lines_before", lines_so_far - F.col("line_count")).withColumns(
+        {
+            "header_no": F.min(header_no).over(statement),
+            "closing_no": F.min(closing_no).over(statement),
+            "closing": F.min_by("closes_with", closing_no).over(statement),
+        }
     )
 
+    # Headers and opening balances after the closing line do not count.
+    opens = F.expr("opens_with IS NOT NULL AND (closing_no IS NULL OR lines_before < closing_no)")
+    last_opening = F.max_by("opens_with", F.when(opens, before)).over(statement)
+    return bounded.withColumns(
+        {
+            "header_no": F.expr("if(header_no > closing_no, NULL, header_no)"),
+            "opening": F.coalesce(last_opening, F.lit(0)),
+        }
+    ).select(*_BOUNDS, BLOCK, "lines_before")
+
 
 def _bounds(sections: DataFrame) -> DataFrame:
     return sections.where("lines_before = 0").select(*_BOUNDS)

@@ -151,6 +151,6 @@ class Posting:
 
     def _closings(self, bounds: DataFrame) -> Upsert:
         stated = bounds.where("closing IS NOT NULL").selectExpr(*STATEMENT, "closing AS solde")
-        closings = self._newer_than("stated", materialize(self.outstanding.join(stated, STATEMENT)))
+        closings = self._newer_than("stated", self.outstanding.join(stated, STATEMENT))
         origin = {"fetched_at": "as_of", "statement_id": "source_id"}
         return Upsert(CLOSING_BALANCES, closings.withColumnsRenamed(origin))

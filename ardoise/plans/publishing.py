@@ -59,9 +59,8 @@ _FIGURES = ["row_count", "amount_sum", "checksum"]
 
 
 def _write_by_tenant(rows: DataFrame, folder: str, *order: str) -> None:
-    # Rebalancing gives a small pharmacy a single file and lets several tasks share a large one.
-    arranged = rows.hint("rebalance", "tenant_id").sortWithinPartitions("tenant_id", *order)
-    arranged.write.partitionBy("tenant_id").parquet(folder)
+    # Sorting by range keeps a small pharmacy together and lets many tasks share a large one.
+    rows.orderBy("tenant_id", *order).write.partitionBy("tenant_id").parquet(folder)
 
 
 def _read_tenant(spark: SparkSession, table: Table, folder: str, tenant_id: int) -> DataFrame:

@@ -17,12 +17,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -8,10 +8,12 @@ The cost of a change follows its own size, not that of the table, and nothing is
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -26,8 +28,9 @@ from ardoise.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# A table that has gathered more folders than this is rewritten as one.
-MAX_LAYERS = 64
+# Reading slows down once a table has gathered this many changes. Compacting rewrites the whole
+# table, so it is only ever suggested.
+MANY_CHANGES = 200
 
 
 class VerificationError(RuntimeError):
@@ -57,6 +60,13 @@ class Replace(Append):
     keys: DataFrame
 
 
+class _Layer(NamedTuple):
+    """A change as it lies in storage: a folder of rows, and one of the keys that it replaces."""
+
+    rows: str
+    replaces: str | None = None
+
+
 def fingerprint(columns: Iterable[str]) -> list[Column]:
     """Aggregates that tell whether two sets of rows are the same, in whatever order."""
     checksum = F.coalesce(F.bit_xor(F.xxhash64(*columns)), F.lit(0))
@@ -82,7 +92,7 @@ class Store:
         self.data_dir = str(data_dir).rstrip("/")
         self._store_dir = store_dir and str(store_dir).rstrip("/")
         self.version = 0
-        self._layers: dict[str, list[dict[str, str]]] = {}
+        self._layers: dict[str, list[_Layer]] = {}
         if store_dir:
             self._load_last_commit()
 
@@ -112,14 +122,13 @@ class Store:
             raise FileNotFoundError(f"{self.data_dir} has no table {table.name}")
         if not layers:
             return table.empty(self.spark)
+        wanted = F.lit(True) if tenant_id is None else F.col("tenant_id") == tenant_id
+        if nom:
+            wanted &= F.col("nom") == nom
         # Only rows from before the last replacement can have been replaced.
-        cut = max((place for place, layer in enumerate(layers) if "replaces" in layer), default=0)
-        rows = self._scan(table.schema, [layer["rows"] for layer in layers[cut:]])
-        if cut:
-            rows = rows.unionByName(self._surviving(table, layers, cut))
-        if tenant_id is not None:
-            rows = rows.where(F.col("tenant_id") == tenant_id)
-        return rows.where(F.col("nom") == nom) if nom else rows
+        cut = max((place for place, layer in enumerate(layers) if layer.replaces), default=0)
+        rows = self._scan(table.schema, [layer.rows for layer in layers[cut:]]).where(wanted)
+        return rows.unionByName(self._surviving(table, layers, cut, wanted)) if cut else rows
 
     def stream(self, table: Table, **options: str) -> DataFrame:
         """An input table as a stream of its files."""
@@ -143,15 +152,14 @@ class Store:
             layers[change.table.name] = earlier + added
             counts[change.table.name] = row_count
         Files(self.spark, self.root).create_whole(
-            f"{self.root}/_commits/{self.version + 1:010d}.json",
+            self._commit_file(self.version + 1),
             self.new_folder("_drafts"),
-            json.dumps(layers, indent=1),
+            json.dumps({name: [layer._asdict() for layer in own] for name, own in layers.items()}),
         )
         self.version, self._layers = self.version + 1, layers
         log.info("committed version %d of %s: %s", self.version, self.root, counts)
-        for change in changes:
-            if len(layers[change.table.name]) > MAX_LAYERS:
-                self.compact(change.table)
+        if crowded := [name for name in counts if len(layers[name]) > MANY_CHANGES]:
+            log.warning("consider running compact_table on %s", ", ".join(crowded))
         return counts
 
     def compact(self, table: Table) -> None:
@@ -159,28 +167,39 @@ class Store:
         rows, order = self.read(table), [*table.key, *table.row_id]
         self.commit(Overwrite(table, rows.repartitionByRange(*order) if order else rows))
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}.json"
+
     def _load_last_commit(self) -> None:
-        files, folder = Files(self.spark, self.root), f"{self.root}/_commits"
-        last = max((name for name in files.names(folder) if name.endswith(".json")), default=None)
-        if last:
-            self.version = int(last.removesuffix(".json"))
-            self._layers = json.loads(files.read_text(f"{folder}/{last}"))
+        # Versions have no gaps, so the last one is found by bisection, without a long listing.
+        files = Files(self.spark, self.root)
+        self.version = bisect_left(
+            range(1, 2**31), True, key=lambda version: not files.exists(self._commit_file(version))
+        )
+        if self.version:
+            listed = json.loads(files.read_text(self._commit_file(self.version)))
+            self._layers = {name: [_Layer(**layer) for layer in listed[name]] for name in listed}
 
-    def _layers_of(self, table: Table) -> list[dict[str, str]]:
+    def _layers_of(self, table: Table) -> list[_Layer]:
         if table.name in self._layers:
             return self._layers[table.name]
         path = f"{self.data_dir}/{table.name}.parquet"
         files = Files(self.spark, path)
-        return [{"rows": files.absolute(path)}] if files.exists(path) else []
+        return [_Layer(files.absolute(path))] if files.exists(path) else []
 
     def _scan(self, schema: str | StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _surviving(self, table: Table, layers: list[dict[str, str]], cut: int) -> DataFrame:
+    def _surviving(self, table: Table, layers: list[_Layer], cut: int, wanted: Column) -> DataFrame:
+        """The wanted rows of the layers before ``cut`` whose key no later layer replaces."""
         schema, key = f"{table.schema}, _version int", list(table.key)
-        rows = self._scan(schema, [layer["rows"] for layer in layers[:cut]])
+        # The first layer may come from another store, whose version numbers mean nothing here.
+        rows = self._scan(table.schema, [layers[0].rows]).withColumn("_version", F.lit(0))
+        if cut > 1:
+            rows = rows.union(self._scan(schema, [layer.rows for layer in layers[1:cut]]))
+        rows = rows.where(wanted)
         replaced = (
-            self._scan(schema, [layer["replaces"] for layer in layers[1:] if "replaces" in layer])
+            self._scan(schema, [layer.replaces for layer in layers[1:] if layer.replaces])
             .groupBy(*key)
             .agg(F.max("_version").alias("_replaced_in"))
         )
@@ -191,20 +210,19 @@ class Store:
         alive = "_replaced_in IS NULL OR _version >= _replaced_in"
         return rows.where(alive).drop("_version", "_replaced_in")
 
-    def _write_change(self, change: Append) -> tuple[list[dict[str, str]], int]:
+    def _write_change(self, change: Append) -> tuple[list[_Layer], int]:
         """Write a change; return the layer it adds, unless that is empty, and its row count."""
         table, rows = change.table, change.table.conform(change.rows)
         if table.row_id:
             # Sorted files let a reader of one account skip the pages of all others.
             rows = rows.sortWithinPartitions(*table.key, *table.row_id)
-        layer = {"rows": self.new_folder(table.name)}
-        row_count, key_count = self._write_verified(rows, layer["rows"]), 0
-        if isinstance(change, Upsert):
-            layer["replaces"] = layer["rows"]
-        elif isinstance(change, Replace):
-            layer["replaces"] = f"{layer['rows']}-replaces"
-            key_count = self._write_verified(change.keys.select(*table.key), layer["replaces"])
-        return [layer] if row_count or key_count else [], row_count
+        folder = self.new_folder(table.name)
+        row_count, key_count = self._write_verified(rows, folder), 0
+        replaces = folder if isinstance(change, Upsert) else None
+        if isinstance(change, Replace):
+            replaces = f"{folder}-replaces"
+            key_count = self._write_verified(change.keys.select(*table.key), replaces)
+        return [_Layer(folder, replaces)] if row_count or key_count else [], row_count
 
     def _write_verified(self, rows: DataFrame, folder: str) -> int:
         sent, figures = Observation(), fingerprint(rows.columns)

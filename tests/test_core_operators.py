@@ -1,7 +1,7 @@
 """The skew-safe building blocks against brute force, with blocks so small that every key splits."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 from statistics import median_low
 
@@ -63,12 +63,14 @@ def test_rejoin_gives_each_row_its_group_once(strained):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("fan_out", [False, True])
-def test_spread_join_equals_a_plain_join(strained, how, fan_out):
-    draw = Random(2)
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_spread_join_equals_a_plain_join(request, session, how, fan_out):
+    spark, draw = request.getfixturevalue(session), Random(2)
     keys = ["hot"] * 6 + [None, None, "unknown", *"abcdefgh"]
     data = [(draw.choice(keys), at) for at in range(90)]
-    rows = strained.createDataFrame(data, "k string, at int")
-    lookup = strained.createDataFrame(list(zip(keys[3:7] + keys[9:], range(99))), "k string, v int")
+    rows = spark.createDataFrame(data, "k string, at int")
+    known = list(enumerate(keys[3:7] + keys[9:]))
+    lookup = materialize(spark.createDataFrame(known, "v int, k string"))
     spread = spread_join(rows, lookup, ["k"], how, by=["at"], fan_out=fan_out)
     assert rows_of(spread) == rows_of(rows.join(lookup, "k", how))
 
@@ -138,6 +140,8 @@ def test_similar_names_miss_no_pair(request, session):
         name = "".join(draw.choices(letters[: draw.choice([2, 4, 10])], k=draw.randint(0, 12)))
         names[tenant] = {name, mistyped(name)}
     names[900] = {"ab" * 150, "ab" * 70 + "ba" + "ab" * 79, "x" + "ab" * 150 + "y", "c" * 300}
+    short = ["".join(chosen) for size in range(7) for chosen in product("ab", repeat=size)]
+    names |= dict(enumerate(combinations(short, 2), 901))
 
     def key(name):
         return [None, "1", "2"][len(name) % 3]

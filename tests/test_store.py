@@ -98,15 +98,27 @@ def test_rows_altered_on_the_way_are_not_published(open_store, lines, monkeypatc
     assert open_store().version == 0
 
 
-def test_many_changes_are_folded_into_one_folder(open_store, lines, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+def test_many_changes_call_for_compacting_them_into_one(open_store, lines, monkeypatch, caplog):
+    monkeypatch.setattr(store_module, "MANY_CHANGES", 2)
     store = open_store()
     store.commit(Upsert(LINES, lines("a8")))
     store.commit(Upsert(LINES, lines("c9")))
+    assert caplog.text.count("compact_table on lines") == 1
+    store.compact(LINES)
     assert codes(open_store()) == ["a8", "b1", "c9"]
     assert len({Path(name).parent for name in store.read(LINES).inputFiles()}) == 1
 
 
+def test_a_compacted_table_can_start_another_store(spark, open_store, lines, tmp_path):
+    store = open_store()
+    store.compact(LINES)
+    compacted = Path(urlparse(store.read(LINES).inputFiles()[0]).path).parent
+    (tmp_path / "lines.parquet").symlink_to(compacted)
+    successor = Store(spark, tmp_path, tmp_path / "successor")
+    successor.commit(Upsert(LINES, lines("a9")))
+    assert codes(successor) == ["a9", "b1"]
+
+
 def test_scratch_lies_in_the_shared_folder_until_its_scope_ends(spark):
     outer = materialize(spark.range(3))
     with scratch_scope():
