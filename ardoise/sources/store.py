@@ -112,7 +112,7 @@ class Store:
     def missing_columns(self, table: Table) -> list[str]:
         """The declared columns that the table's newest files lack; its next change adds them."""
         layers = self._layers_of(table)
-        stored = self.spark.read.parquet(layers[-1]["rows"]).columns if layers else table.columns
+        stored = self.spark.read.parquet(layers[-1].rows).columns if layers else table.columns
         return [name for name in table.columns if name not in stored]
 
     def read(self, table: Table, tenant_id: int | None = None, nom: str | None = None) -> DataFrame:
