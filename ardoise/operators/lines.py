@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.operators.core.blocks import in_blocks, row_number, scan
+from ardoise.operators.core.blocks import BLOCK, in_blocks, row_number, scan
+from ardoise.operators.core.joins import fits_broadcast
 
 STATEMENT = ["statement_id"]
 PAGE = ["statement_id", "page_no"]
@@ -23,17 +24,21 @@ def page_lines(words: DataFrame) -> DataFrame:
     Words form a line if their distance from the top of the page rounds to the same integer, halves
     going to the even one. They keep the order in which they were extracted; copies count once.
     """
-    lines = (
-        words.groupBy(*PAGE, _line_top())
+    words = in_blocks(words, "page_no", stride=1 / _LINES_PER_PAGE)
+    if fits_broadcast(words):
+        # So small a table is read by a single task, which should not do the aggregating as well.
+        words = words.repartition(*STATEMENT, BLOCK)
+    return (
+        words.groupBy(*STATEMENT, BLOCK, "page_no", _line_top())
         .agg(F.sort_array(F.collect_set(F.struct("word_no", "word"))).alias("words"))
-        .select(
-            *PAGE,
-            "line_top",
-            F.array_join("words.word", " ").alias("line_text"),
-            F.size("words").cast("bigint").alias("word_count"),
+        .withColumns(
+            {
+                "line_text": F.array_join("words.word", " "),
+                "word_count": F.size("words").cast("bigint"),
+            }
         )
+        .drop("words")
     )
-    return in_blocks(lines, "page_no", stride=1 / _LINES_PER_PAGE)
 
 
 def assemble_lines(words: DataFrame) -> DataFrame:
