@@ -13,7 +13,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ardoise.operators.core.sizes import is_huge
 from ardoise.settings import block_rows
+from ardoise.sources.scratch import materialize
 
 BLOCK = "_block"
 
@@ -40,37 +42,38 @@ class Measure:
     reducer: Literal["sum", "first", "last"]
     frame_end: int
 
+    def over(self, window: WindowSpec) -> Column:
+        """The measure as an ordinary window function."""
+        if self.reducer == "sum":
+            reduced = F.sum(self.value)
+        else:
+            reduced = (F.first if self.reducer == "first" else F.last)(self.value, ignorenulls=True)
+        return reduced.over(window.rowsBetween(Window.unboundedPreceding, self.frame_end))
+
     def of_block(self, order: Column) -> Column:
-        """Aggregate: what a block contributes."""
+        """Aggregate: the summary of a block."""
         if self.reducer == "sum":
             return F.sum(self.value)
         pick = F.min_by if self.reducer == "first" else F.max_by
         return pick(self.value, F.when(F.isnotnull(self.value), order))
 
-    def across_blocks(self, summary: str, blocks: WindowSpec) -> Column:
-        """What a block needs to know of the others."""
-        return self._over(summary, blocks, self.frame_end if self._spans_key else -1)
+    def across_blocks(self, summary: str) -> "Measure":
+        """What a block needs to know of the others, as a measure of their summaries."""
+        return Measure(summary, self.reducer, self.frame_end if self._spans_key else -1)
 
-    def within_block(self, carried: str, rows: WindowSpec) -> Column:
+    def within_block(self, carried: str, block: WindowSpec) -> Column:
         """The value for a row, from its own block and what was carried into it."""
-        own = self._over(self.value, rows, self.frame_end)
+        own = self.over(block)
         if self._spans_key:
             return F.coalesce(carried, own)
         if self.reducer == "sum":
-            return own + F.coalesce(carried, F.lit(0))
+            return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
         return F.coalesce(own, carried)
 
     @property
     def _spans_key(self) -> bool:
         return self.frame_end == Window.unboundedFollowing
 
-    def _over(self, value: Column | str, window: WindowSpec, end: int) -> Column:
-        if self.reducer == "sum":
-            reduced = F.sum(value)
-        else:
-            reduced = (F.first if self.reducer == "first" else F.last)(value, ignorenulls=True)
-        return reduced.over(window.rowsBetween(Window.unboundedPreceding, end))
-
 
 def running_sum(value: Column | str) -> Measure:
     """The sum of a non-null value up to and including the row."""
@@ -92,6 +95,11 @@ def key_first(value: Column | str) -> Measure:
     return Measure(value, "first", Window.unboundedFollowing)
 
 
+def key_last(value: Column | str) -> Measure:
+    """The last non-null value among all rows of the key."""
+    return Measure(value, "last", Window.unboundedFollowing)
+
+
 def previous(value: Column | str) -> Measure:
     """The last non-null value before the row."""
     return Measure(value, "last", -1)
@@ -110,20 +118,26 @@ def scan(
     The rows must be ``in_blocks``, with non-null keys and no ties in ``order``. They are read
     twice, once only to be aggregated, so materialize them first if they are costly to compute.
     """
+    return _scan(rows, keys, order, measures, is_huge(rows))
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: dict[str, Measure],
+    huge: bool,
+) -> DataFrame:
     block_keys = [*keys, BLOCK]
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     carries = {f"_carried_{name}": measure for name, measure in measures.items()}
-
-    whole_key = Window.partitionBy(*keys)
-    blocks = whole_key.orderBy(BLOCK)
+    summaries = rows.groupBy(*block_keys).agg(
+        *(measure.of_block(position).alias(name) for name, measure in carries.items())
+    )
+    across = {name: measure.across_blocks(name) for name, measure in carries.items()}
+    # Most keys fit in one block and need nothing from outside, which keeps this side small.
     carried = (
-        rows.groupBy(*block_keys)
-        .agg(*(measure.of_block(position).alias(name) for name, measure in carries.items()))
-        .withColumns(
-            {name: measure.across_blocks(name, blocks) for name, measure in carries.items()}
-        )
-        # Most keys fit in one block and need nothing from outside, which keeps this side small.
-        .withColumn("_blocks", F.count("*").over(whole_key))
+        scan_summaries(summaries, keys, huge, **across, _blocks=key_sum(F.lit(1)))
         .where("_blocks > 1")
         .drop("_blocks")
     )
@@ -134,6 +148,22 @@ def scan(
     return joined.withColumns(results).drop(*carries)
 
 
+def scan_summaries(
+    summaries: DataFrame, keys: Sequence[str], huge: bool, **measures: Measure
+) -> DataFrame:
+    """``scan`` for a frame with one row per block.
+
+    A key's summaries normally fit one task with ease. Those of a ``huge`` table are cut into blocks
+    in their turn, which at the default block size leaves one row in four billion.
+    """
+    if not huge:
+        blocks = Window.partitionBy(*keys).orderBy(BLOCK)
+        return summaries.withColumns({name: m.over(blocks) for name, m in measures.items()})
+    rows = in_blocks(materialize(summaries).withColumnRenamed(BLOCK, "_inner"), "_inner")
+    scanned = _scan(rows, keys, ["_inner"], measures, huge=False)
+    return scanned.drop(BLOCK).withColumnRenamed("_inner", BLOCK)
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate rows that are ``in_blocks`` by key, noting for ``rejoin`` where the rows lie."""
     return rows.groupBy(*keys).agg(*aggregates, F.collect_set(F.pmod(BLOCK, _SLOTS)).alias(SLOT))

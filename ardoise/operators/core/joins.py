@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ardoise.operators.core.sizes import fits_broadcast
 from ardoise.settings import block_rows
 from ardoise.sources.scratch import materialize
 
@@ -16,12 +17,6 @@ MAX_HOT_KEYS = 10_000
 MAX_PARTS = 16_384
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def rereadable(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     """The result of a join with ``lookup``, fit to be read several times.
 

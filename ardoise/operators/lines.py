@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.operators.core.blocks import BLOCK, in_blocks, row_number, scan
-from ardoise.operators.core.joins import fits_broadcast
+from ardoise.operators.core.sizes import fits_broadcast
 
 STATEMENT = ["statement_id"]
 PAGE = ["statement_id", "page_no"]

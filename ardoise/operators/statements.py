@@ -8,7 +8,7 @@ No step gathers a whole statement. Lines are read in blocks of pages, the blocks
 exchange one summary row each, and what they learn is joined back block by block.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,18 @@ from ardoise.functions import grammar, labels
 from ardoise.functions.dates import real_day
 from ardoise.functions.money import MONEY, money_sum, negligible
 from ardoise.functions.text import strip
-from ardoise.operators.core.blocks import BLOCK, row_number, running_sum, scan
+from ardoise.operators.core.blocks import (
+    BLOCK,
+    key_first,
+    key_last,
+    previous,
+    row_number,
+    running_sum,
+    scan,
+    scan_summaries,
+)
 from ardoise.operators.core.joins import rereadable
+from ardoise.operators.core.sizes import is_huge
 from ardoise.operators.lines import READING_ORDER, STATEMENT, page_lines
 from ardoise.operators.offsets import mark_suppressed
 from ardoise.sources.scratch import materialize
@@ -28,11 +38,12 @@ _BOUNDS = ["statement_id", "header_no", "closing_no", "opening", "closing"]
 
 
 def _read_lines(words: DataFrame, head_lines: int = 0) -> DataFrame:
-    """What each line says on its own, and its ``place`` in its block."""
+    """What each line says, as far as its own block can tell, and its ``place`` in that block."""
     block = Window.partitionBy(*_BLOCK_KEYS).orderBy(*READING_ORDER)
     earlier = block.rowsBetween(Window.unboundedPreceding, -1)
     line, fields, closes = F.col("line_text"), F.col("fields"), F.col("closes")
-    opens = grammar.is_opening(line) & (F.col("closings_before") == 0)
+    still_open = F.col("closings_before") == 0
+    opens = still_open & grammar.is_opening(line)
     return (
         page_lines(words)
         .withColumn("closes", grammar.is_closing(line))
@@ -46,7 +57,7 @@ def _read_lines(words: DataFrame, head_lines: int = 0) -> DataFrame:
         .withColumns(
             {
                 **grammar.movement_columns(fields),
-                "is_header": grammar.is_header(line),
+                "is_header": still_open & grammar.is_header(line),
                 "opens_with": F.when(opens, grammar.stated_balance(line)),
                 "closes_with": F.when(closes, grammar.stated_balance(line)),
                 "unreadable_text": F.when(fields[0] == "", strip(line)),
@@ -70,26 +81,22 @@ def _sections(lines: DataFrame) -> DataFrame:
         F.max_by("opens_with", F.when(F.isnotnull("opens_with"), place)).alias("opens_with"),
     )
 
-    statement, before = Window.partitionBy(*STATEMENT), F.col("lines_before")
-    lines_so_far = F.sum("line_count").over(statement.orderBy(BLOCK))
-    header_no, closing_no = before + F.col("header_place"), before + F.col("closing_place")
-    bounded = blocks.withColumn("lines_before", lines_so_far - F.col("line_count")).withColumns(
-        {
-            "header_no": F.min(header_no).over(statement),
-            "closing_no": F.min(closing_no).over(statement),
-            "closing": F.min_by("closes_with", closing_no).over(statement),
-        }
-    )
+    across = partial(scan_summaries, keys=STATEMENT, huge=is_huge(lines))
+    counted = across(
+        blocks, lines_so_far=running_sum("line_count"), closed_at=previous("closing_place")
+    ).withColumn("lines_before", F.expr("lines_so_far - line_count"))
+
+    def unless_closed(value: str) -> Column:
+        return F.expr(f"if(closed_at IS NULL, {value}, NULL)")
 
-    # Headers and opening balances after the closing line do not count.
-    opens = F.expr("opens_with IS NOT NULL AND (closing_no IS NULL OR lines_before < closing_no)")
-    last_opening = F.max_by("opens_with", F.when(opens, before)).over(statement)
-    return bounded.withColumns(
-        {
-            "header_no": F.expr("if(header_no > closing_no, NULL, header_no)"),
-            "opening": F.coalesce(last_opening, F.lit(0)),
-        }
-    ).select(*_BOUNDS, BLOCK, "lines_before")
+    bounded = across(
+        counted,
+        header_no=key_first(unless_closed("lines_before + header_place")),
+        closing_no=key_first(unless_closed("lines_before + closing_place")),
+        opening=key_last(unless_closed("opens_with")),
+        closing=key_first(unless_closed("closes_with")),
+    )
+    return bounded.fillna(0, ["opening"]).select(*_BOUNDS, BLOCK, "lines_before")
 
 
 def _bounds(sections: DataFrame) -> DataFrame:

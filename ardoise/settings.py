@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 BLOCK_ROWS = "spark.ardoise.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
 
+HUGE_BYTES = "spark.ardoise.hugeBytes"
+DEFAULT_HUGE_BYTES = 50 * 2**30
+
 # If set, for instance to "1 minute", a stream keeps running and looks for new files that often.
 STREAM_INTERVAL = "spark.ardoise.streamInterval"
 
@@ -21,6 +24,11 @@ def block_rows(spark: SparkSession) -> int:
     return rows
 
 
+def huge_bytes(spark: SparkSession) -> int:
+    """The size of a table beyond which even one row per block of a key is too much for a task."""
+    return int(spark.conf.get(HUGE_BYTES, str(DEFAULT_HUGE_BYTES)))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from ardoise.session import build_session
-from ardoise.settings import BLOCK_ROWS
+from ardoise.settings import BLOCK_ROWS, HUGE_BYTES
 from tests.hostile import write_hostile_tables
 
 
@@ -34,6 +34,15 @@ def strained(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def huge(spark):
+    """A session in which every table counts as huge, so that blocks are grouped into blocks."""
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS, "2")
+    session.conf.set(HUGE_BYTES, "0")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

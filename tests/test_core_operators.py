@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 from ardoise.operators.core import blocks
 from ardoise.operators.core.baskets import frequent_pairs
 from ardoise.operators.core.components import connected_components
-from ardoise.operators.core.joins import fits_broadcast, spread_join
+from ardoise.operators.core.joins import spread_join
 from ardoise.operators.core.medians import lower_median
+from ardoise.operators.core.sizes import fits_broadcast, is_huge
 from ardoise.operators.identity import similar_names
 from ardoise.sources.scratch import materialize
 from ardoise.sources.tables import CUSTOMER_KEYS
 from tests.support import frame, money, rows_of
 
 
-def test_scan_equals_a_window_over_the_whole_key(strained):
-    draw = Random(1)
+@pytest.mark.parametrize("session", ["strained", "huge"])
+def test_scan_equals_a_window_over_the_whole_key(request, session):
+    spark, draw = request.getfixturevalue(session), Random(1)
     data = [
         (draw.choice("aaab") if at % 50 else str(at), at, at % 7, draw.choice([at] + [None] * 3))
         for at in draw.sample(range(-150, 150), 200)
     ]
-    rows = strained.createDataFrame(data, "key string, at long, value long, sparse long")
+    rows = materialize(spark.createDataFrame(data, "key string, at long, value long, sparse long"))
+    assert is_huge(rows) == (session == "huge")
     scanned = blocks.scan(
         blocks.in_blocks(rows, "at"),
         ["key"],
@@ -35,6 +38,7 @@ def test_scan_equals_a_window_over_the_whole_key(strained):
         so_far=blocks.running_sum("value"),
         overall=blocks.key_sum("sparse"),
         first=blocks.key_first("sparse"),
+        last=blocks.key_last("sparse"),
         before=blocks.previous("sparse"),
         latest=blocks.latest("sparse"),
     )
@@ -46,6 +50,7 @@ def test_scan_equals_a_window_over_the_whole_key(strained):
         F.sum("value").over(ordered),
         F.sum("sparse").over(whole),
         F.first("sparse", True).over(whole),
+        F.last("sparse", True).over(whole),
         F.last("sparse", True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
         F.last("sparse", True).over(ordered),
     )

@@ -97,10 +97,13 @@ def maybe_money(value):
     return None if value is None else money(value)
 
 
-@pytest.fixture(params=["on one page", "a block per line"])
-def read(request, spark, strained):
-    """Reads statements given as lists of lines, numbering them from 0."""
-    together = request.param == "on one page"
+@pytest.fixture(params=["spark", "strained", "huge"])
+def read(request):
+    """Reads statements given as lists of lines, numbering them from 0.
+
+    Where blocks are tiny, each line gets a page, and so a block, of its own.
+    """
+    session, together = request.getfixturevalue(request.param), request.param == "spark"
 
     def read_statements(statements):
         words = [
@@ -108,7 +111,7 @@ def read(request, spark, strained):
             for number, lines in enumerate(statements)
             for word in words_of(number, *([lines] if together else [[line] for line in lines]))
         ]
-        return Statements(frame(spark if together else strained, STATEMENT_WORDS, words))
+        return Statements(frame(session, STATEMENT_WORDS, words))
 
     return read_statements
 
