@@ -42,9 +42,8 @@ def rebuild_directories(store: Store, fetches: DataFrame, only: DataFrame | None
         fetches = spread_join(fetches, tenants, ["tenant_id"], "left_semi", by=["fetch_id"])
     pages = materialize(crawls.accepted_pages(fetches))
     chosen = crawls.newest_complete_crawls(pages)
-    rows = materialize(
-        crawls.page_rows(spread_join(pages, chosen, crawls.CRAWL, "left_semi", by=["page_no"]))
-    )
+    used = spread_join(pages, chosen, crawls.CRAWL, "left_semi", by=["page_no"])
+    rows = materialize(crawls.page_rows(used).drop(*crawls.CONTACT_CELLS))
     readable = rows.where("readable")
     cut_off = rows.where("NOT readable").withColumn("verdict", F.lit("unreadable"))
     skipped = directory.line_verdicts(readable).where("verdict <> 'kept'")

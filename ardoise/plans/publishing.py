@@ -142,22 +142,32 @@ def tenant_slug(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 
 def ledger_csv_export(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
     """Render every account as a CSV document, and return the documents' records.
 
-    The records are kept as UTF-8 rows sorted by name and line, not as a file per account: names
-    never become paths, and there are as many folders as pharmacies rather than as customers.
-    ``write_export`` delivers one document as text.
+    The store keeps the records as UTF-8 rows sorted by name and line, in a folder per pharmacy,
+    and ``download_export`` delivers any one document from there. With ``csv_dir``, all documents
+    are also written there as text, at the price of a file per account.
     """
     store = Store(spark, data_dir, store_dir)
     edition = store.new_folder(EXPORT_RECORDS.name)
     records = materialize(export_records(store.read(LEDGER_ROWS)))
     _write_by_tenant(records, edition, "nom", "line_no")
     store.commit(Overwrite(EXPORT_EDITION, spark.sql("SELECT ? AS edition", [edition])))
+    if csv_dir:
+        _write_documents(records, csv_dir)
     return records
 
 
+def _write_documents(records: DataFrame, folder: str) -> None:
+    """Write ``tenant_id=<id>/account=<SHA-256 of the name>``: no name can break such a path."""
+    documents = records.withColumn("account", F.sha2("nom", 256))
+    ordered = documents.orderBy("tenant_id", "account", "line_no")
+    lines = ordered.select("tenant_id", "account", "csv_line")
+    lines.write.partitionBy("tenant_id", "account").text(folder)
+
+
 def read_export(store: Store, tenant_id: int, nom: str) -> DataFrame:
     """The records of one account's latest export, in order."""
     latest = store.read(EXPORT_EDITION).first()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ardoise.functions.labels import class_totals
 from ardoise.functions.money import money_sum
 from ardoise.operators.accounts import last_balance, printed_closings
+from ardoise.operators.core.joins import spread_join
 from ardoise.operators.downloads import unusable
 from ardoise.plans.downloads import UNUSABLE_DOWNLOADS
 from ardoise.plans.posting import POSTED_STATEMENTS, Posting
@@ -14,6 +15,7 @@ from ardoise.sources.store import Store, Upsert
 from ardoise.sources.tables import (
     ACCOUNT,
     CLOSING_BALANCES,
+    CUSTOMER,
     CUSTOMER_KEYS,
     LEDGER_ROWS,
     PRODUCT_BATCHES,
@@ -43,8 +45,9 @@ def stream_statement_refresh(
     store = Store(spark, data_dir, store_dir)
 
     def post(downloads: DataFrame) -> None:
-        posting = Posting(store, store.read(CUSTOMER_KEYS), downloads)
-        posting.post(Upsert(UNUSABLE_DOWNLOADS, unusable(downloads)))
+        keys = downloads.select(*CUSTOMER).distinct()
+        served = spread_join(store.read(CUSTOMER_KEYS), keys, CUSTOMER, "left_semi", by=["nom"])
+        Posting(store, served, downloads).post(Upsert(UNUSABLE_DOWNLOADS, unusable(downloads)))
 
     catch_up(store, "statement_refresh", arrivals(store, STATEMENT_FILES, files_per_batch), post)
 

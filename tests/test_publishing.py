@@ -2,6 +2,7 @@
 
 import csv
 import io
+from hashlib import sha256
 
 import pytest
 
@@ -49,13 +50,17 @@ def test_a_copy_that_lost_rows_is_not_published(places, monkeypatch):
 
 
 def test_an_export_reads_back_as_the_account_whatever_its_name(places, tmp_path):
-    publishing.ledger_csv_export(*places)
+    def read_text(folder):
+        return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
+
+    publishing.ledger_csv_export(*places, csv_dir=str(tmp_path / "all"))
     store = Store(*places)
     fields = ["nom", "date_text", "reference", "libelle", "total", "solde"]
     for number, nom in enumerate(["Ana", "ana", 'Foyer "X", Y', "a/b\n", "李", ""]):
         folder = tmp_path / str(number)
         assert publishing.write_export(store, 1, nom, str(folder)) == f"{nom}_ventes.csv"
-        text = b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
+        text, digest = read_text(folder), sha256(nom.encode()).hexdigest()
+        assert read_text(tmp_path / "all" / "tenant_id=1" / f"account={digest}") == text
         header, *records = csv.reader(io.StringIO(text, newline=""))
         stored = [row[1:] for row in rows_of(store.read(LEDGER_ROWS, 1), "row_id", *fields)]
         assert header == ["nom", "date", *fields[2:]]
