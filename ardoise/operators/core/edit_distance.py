@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ardoise.operators.core.blocks import in_blocks, rejoin, summarize
-from ardoise.operators.core.joins import spread_join
+from ardoise.operators.core.joins import deal_out, spread_join
 from ardoise.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -47,7 +47,7 @@ def close_pairs(items: DataFrame) -> DataFrame:
     ``items`` has the columns ``scope``, ``text`` and ``item``, an orderable value that is unique
     within its scope. The result has ``scope``, ``item_a`` < ``item_b``, and their ``distance``.
     """
-    items = items.withColumn("text_id", F.xxhash64("scope", "text"))
+    items = deal_out(items.withColumn("text_id", F.xxhash64("scope", "text")), ["text_id"])
     variants = (
         items.join(_parting_places(items).hint("merge"), "text_id", "left")
         .withColumn("starts", F.expr("array_prepend(coalesce(starts, array()), 0)"))

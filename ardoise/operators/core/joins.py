@@ -17,6 +17,11 @@ MAX_HOT_KEYS = 10_000
 MAX_PARTS = 16_384
 
 
+def deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Spread rows that are about to multiply over all tasks, however few bytes they are now."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def rereadable(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     """The result of a join with ``lookup``, fit to be read several times.
 
@@ -44,11 +49,9 @@ def spread_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         if fan_out:
-            # Few rows can have many matches, so their number must not decide that of the tasks.
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             if how == "inner":
                 rows = rows.join(F.broadcast(lookup), keys, "left_semi")
-            rows = rows.repartition(tasks, *by)
+            rows = deal_out(rows, by)
         return rows.join(F.broadcast(lookup), keys, how)
 
     weights = rows.groupBy(*keys).agg(F.count("*").cast("double").alias("_weight"))

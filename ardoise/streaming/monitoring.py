@@ -9,7 +9,7 @@ from ardoise.operators.downloads import distinct_attempts
 from ardoise.operators.requests import fulfilment, statement_requests
 from ardoise.sources.store import Append, Store, Upsert
 from ardoise.sources.tables import REFRESH_REQUESTS, STATEMENT_FILES, Table
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, keep_current
+from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, each_once, keep_current
 
 LATE_AFTER_SECONDS = 900
 SESSION_GAP_SECONDS = 900
@@ -45,8 +45,9 @@ REQUEST_FULFILMENT = Table(
 
 def _by_window(downloads: DataFrame, length: str, name: str, *aggregates: Column) -> DataFrame:
     """Aggregate the downloads, each once, per pharmacy and window of their fetch time."""
+    needed = downloads.select(*RECEIVED_ATTEMPTS.columns, "landed_at")
     return (
-        downloads.dropDuplicates(["statement_id"])
+        each_once(needed, "statement_id")
         .groupBy("tenant_id", F.window("fetched_at", length))
         .agg(F.count("*").alias("attempts"), *aggregates)
         .withColumn(name, F.col("window.start"))

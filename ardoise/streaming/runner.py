@@ -6,8 +6,10 @@ which files are done. After a crash Spark repeats the last batch, so every batch
 that changes nothing the second time. No stream sets a watermark: a late row counts like any other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ardoise.settings import STREAM_INTERVAL
@@ -23,6 +25,20 @@ def arrivals(store: Store, table: Table, files_per_batch: int) -> DataFrame:
     return store.stream(table, maxFilesPerTrigger=str(files_per_batch))
 
 
+def each_once(stream: DataFrame, key: str) -> DataFrame:
+    """One row per value of the integer column ``key``, however late its copies arrive.
+
+    Streaming ``dropDuplicates`` shuffles every row, so a flood of copies would land on one task.
+    They are thinned out first in the tasks that read them.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def catch_up(
     store: Store, name: str, stream: DataFrame, merge: Callable[[DataFrame], object]
 ) -> None:
