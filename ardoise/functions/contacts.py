@@ -15,19 +15,23 @@ def client_key(url: Column | str) -> Column:
 
 
 def clean_email(email: str) -> Column:
+    """The address in lower case; without an @ it is none."""
     return F.when(F.col(email).contains("@"), fold(email))
 
 
 def clean_insurer(insurer: str) -> Column:
+    """The insurer's name, free of case and spacing."""
     return empty_to_null(fold(insurer))
 
 
 def clean_phone(phone: str) -> Column:
+    """The digits of the number, if there are enough of them and not all are zeros."""
     digits = F.regexp_replace(phone, "[^0-9]", "")
     return F.when(F.col(phone).rlike("[1-9]") & (F.length(digits) >= MIN_PHONE_DIGITS), digits)
 
 
 def clean_registration(registration: str) -> Column:
+    """The ASCII letters and digits in upper case, if there is a digit other than zero."""
     code = F.upper(F.regexp_replace(registration, "[^A-Za-z0-9]", ""))
     return F.when(F.col(registration).rlike("[1-9]"), code)
 

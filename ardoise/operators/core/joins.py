@@ -48,11 +48,10 @@ def spread_join(
     """
     keys = list(keys)
     if fits_broadcast(lookup):
-        if fan_out:
-            if how == "inner":
-                rows = rows.join(F.broadcast(lookup), keys, "left_semi")
-            rows = deal_out(rows, by)
-        return rows.join(F.broadcast(lookup), keys, how)
+        if fan_out and how == "inner":
+            # Rows without a match need not be dealt out.
+            rows = rows.join(F.broadcast(lookup), keys, "left_semi")
+        return (deal_out(rows, by) if fan_out else rows).join(F.broadcast(lookup), keys, how)
 
     weights = rows.groupBy(*keys).agg(F.count("*").cast("double").alias("_weight"))
     if fan_out:

@@ -8,7 +8,8 @@ WITH RECURSIVE tied AS (
     UNION
     SELECT reach.tenant_id, origin, onward.nom, onward.client_key
     FROM reach
-    JOIN tied sharing ON sharing.tenant_id = reach.tenant_id AND sharing.client_key = reach.client_key
+    JOIN tied sharing
+        ON sharing.tenant_id = reach.tenant_id AND sharing.client_key = reach.client_key
     JOIN tied onward ON onward.tenant_id = sharing.tenant_id AND onward.nom = sharing.nom
 )
 SELECT tenant_id,

@@ -8,7 +8,8 @@ SELECT DISTINCT
        nullif(regexp_extract(url, '/customer/([0-9]+)/', 1), '') AS client_key,
        CASE WHEN contains(email, '@')
             THEN lower(trim(regexp_replace(email, '[\t-\r\x85\pZ]+', ' ', 'g'))) END AS email,
-       CASE WHEN regexp_matches(telephone, '(?s)([0-9].*){8}') AND regexp_matches(telephone, '[1-9]')
+       CASE WHEN regexp_matches(telephone, '(?s)([0-9].*){8}')
+             AND regexp_matches(telephone, '[1-9]')
             THEN regexp_replace(telephone, '[^0-9]', '', 'g') END AS telephone,
        nullif(lower(trim(regexp_replace(organisme, '[\t-\r\x85\pZ]+', ' ', 'g'))), '') AS organisme,
        CASE WHEN regexp_matches(immatriculation, '[1-9]')

@@ -2,7 +2,8 @@
 WITH marked AS (
     SELECT *,
            client_key IS NOT NULL AND row_number() OVER (
-               PARTITION BY tenant_id, crawl_id, client_key ORDER BY page_no, row_no) = 1 AS is_first
+               PARTITION BY tenant_id, crawl_id, client_key ORDER BY page_no, row_no
+           ) = 1 AS is_first
     FROM cleaned_listing
 )
 SELECT crawl_id,

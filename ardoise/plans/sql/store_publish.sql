@@ -6,7 +6,8 @@ WITH amounts AS (
     UNION ALL SELECT tenant_id, 'product_rows', coalesce(total, 0) FROM product_rows
 ), copies AS (
     SELECT tenant_id,
-           unnest(['customer_keys', 'ledger_rows', 'closing_balances', 'product_rows']) AS table_name,
+           unnest(['customer_keys', 'ledger_rows', 'closing_balances', 'product_rows'])
+               AS table_name,
            store_name
     FROM tenant_slug
 )

@@ -96,7 +96,11 @@ def offset_overreach(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def running_balance(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the ledger of each statement, with the balance after every movement."""
+    """Build the ledger of each statement, with the balance after every movement.
+
+    Amounts are signed by their label. A payment that a return or credit note of the same day
+    cancels is ``suppressed``: it keeps its amount and leaves the balance as it was.
+    """
     return Statements(_words(spark, data_dir, store_dir)).ledger.drop("seq")
 
 

@@ -1,7 +1,8 @@
 """The two per-row steps of reading a PDF: cutting a file into pages, and finding a page's text.
 
 This covers what report generators write: uncompressed objects, plain or deflated content, and
-upright text in Windows-1252 or in fonts with a Unicode map. Other files are refused.
+upright text in Windows-1252 or in fonts with a Unicode map. A file that declares other features is
+refused.
 """
 
 import codecs
@@ -13,7 +14,9 @@ _OBJECT = re.compile(
     rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL
 )
 _LINK = rb"(\d+)\s+\d+\s+R"
-_UNSUPPORTED = re.compile(rb"/(?:ObjStm|Form|Type0|Type3|Differences|MacRomanEncoding)\b")
+_UNSUPPORTED = re.compile(
+    rb"/(?:ObjStm|Form|Type0|Type3|Differences|MacRomanEncoding)\b|/Rotate\s+-?[1-9]"
+)
 _TOKEN = re.compile(rb"%.*|\((?s:\\.|[^\\()]|\([^()]*\))*\)|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/%]+")
 
 # A step between two pieces of text, in thousandths of the font size, from which it is a space.

@@ -8,7 +8,7 @@ import pytest
 from ardoise.plans.extraction import DECODED_FILES, pdf_word_extraction
 from ardoise.plans.refresh import statement_refresh
 from ardoise.sources import tables
-from ardoise.sources.pdf_text import text_runs
+from ardoise.sources.pdf_text import UnreadableError, split_pages, text_runs
 from ardoise.sources.store import Store
 from tests.support import HEADER, deliver, money, rows_of
 
@@ -49,6 +49,13 @@ def test_text_operators(drawing, runs):
     assert text_runs(100, [zlib.compress(drawing)], {"/U": zlib.compress(UNICODE_MAP)}) == runs
 
 
+def test_a_rotated_page_is_refused():
+    upright = pdf(["a"]).replace(b"/Type /Page", b"/Type /Page /Rotate 0")
+    assert len(list(split_pages(upright))) == 1
+    with pytest.raises(UnreadableError, match="unsupported"):
+        list(split_pages(upright.replace(b"/Rotate 0", b"/Rotate 90")))
+
+
 def test_from_a_folder_of_files_to_the_ledger(spark, tmp_path):
     good = pdf(["Solde initial : 5,00", HEADER], ["2025-01-02 - Vente 7,00 12,00"])
     files = {
