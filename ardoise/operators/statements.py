@@ -27,7 +27,7 @@ from ardoise.operators.core.blocks import (
     scan,
     scan_summaries,
 )
-from ardoise.operators.core.joins import rereadable
+from ardoise.operators.core.joins import rereadable, spread_join
 from ardoise.operators.core.sizes import is_huge
 from ardoise.operators.lines import READING_ORDER, STATEMENT, page_lines
 from ardoise.operators.offsets import mark_suppressed
@@ -115,12 +115,16 @@ class Statements:
     """A set of statements, read once, and the tables that follow from it.
 
     ``head_lines`` is how many lines from the top of each statement ``extraction_log`` shows.
+    ``only`` names the statements to keep; they are picked per block, with no shuffle of the words.
     """
 
-    def __init__(self, words: DataFrame, head_lines: int = 0):
+    def __init__(self, words: DataFrame, head_lines: int = 0, only: DataFrame | None = None):
         self._head_lines = head_lines
         lines = materialize(_read_lines(words, head_lines))
-        self._sections = materialize(_sections(lines))
+        sections = _sections(lines)
+        if only is not None:
+            sections = spread_join(materialize(sections), only, STATEMENT, "left_semi", by=[BLOCK])
+        self._sections = materialize(sections)
         placed = lines.join(self._sections, _BLOCK_KEYS)
         self._lines = placed.withColumn("line_no", F.col("lines_before") + F.col("place"))
         self._in_section = F.expr(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ardoise.functions.downloads import FETCH_ORDER, fetch_order, is_usable
 from ardoise.operators.core.joins import spread_join
 from ardoise.operators.core.ranking import last_per_key
+from ardoise.operators.core.sizes import fits_broadcast
 from ardoise.operators.lines import STATEMENT
 from ardoise.operators.statements import Statements, section_bounds
 from ardoise.plans.extraction import DECODED_FILES
@@ -25,6 +26,7 @@ from ardoise.sources.tables import (
     CLOSING_BALANCES,
     CUSTOMER,
     LEDGER_ROWS,
+    STATEMENT_FILES,
     STATEMENT_WORDS,
     Table,
 )
@@ -52,6 +54,20 @@ def words_of(store: Store, statements: DataFrame) -> DataFrame:
     return spread_join(words, wanted, STATEMENT, "left_semi", by=["page_no"])
 
 
+def _cheaper_to_read_all(store: Store, statements: DataFrame) -> bool:
+    """Whether picking out the statements' words takes a shuffle that drops under half of them."""
+    if fits_broadcast(statements.select(*STATEMENT)):
+        return False
+    return 2 * statements.count() > store.read(STATEMENT_FILES).where(is_usable()).count()
+
+
+def read_statements(store: Store, statements: DataFrame) -> Statements:
+    """Read the given statements, in the way that suits how many they are."""
+    if _cheaper_to_read_all(store, statements):
+        return Statements(store.read(STATEMENT_WORDS), only=statements.select(*STATEMENT))
+    return Statements(words_of(store, statements))
+
+
 def _with_progress(store: Store, accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add where an account's rows (``posted``) and its closing balance (``stated``) came from.
 
@@ -101,7 +117,7 @@ class Posting:
         Returns the accounts whose rows were replaced, each with its statement.
         """
         winners = materialize(self._newer_than("posted", self.outstanding))
-        statements = Statements(words_of(self._store, self.outstanding))
+        statements = read_statements(self._store, self.outstanding)
         owners = winners.select(*ACCOUNT, *STATEMENT)
         rows = spread_join(statements.ledger, owners, STATEMENT, by=["line_no"]).withColumns(
             {"row_id": F.col("seq"), "reference": F.lit(None)}
@@ -119,7 +135,10 @@ class Posting:
 
     def post_closings(self) -> None:
         """Commit the closing balances alone."""
-        self._store.commit(self._closings(section_bounds(words_of(self._store, self.outstanding))))
+        store, wanted = self._store, self.outstanding
+        read_all = _cheaper_to_read_all(store, wanted)
+        words = store.read(STATEMENT_WORDS) if read_all else words_of(store, wanted)
+        store.commit(self._closings(section_bounds(words)))
 
     def _outstanding(self, downloads: DataFrame) -> DataFrame:
         """The usable downloads that may change the rows or closing balance of some account."""

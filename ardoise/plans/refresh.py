@@ -11,11 +11,10 @@ from ardoise.functions.labels import CLASS_TOTALS
 from ardoise.operators import accounts, downloads
 from ardoise.operators.ledger_audits import compare_with_statements
 from ardoise.operators.requests import dispatch, named_tasks, worklist
-from ardoise.operators.statements import Statements
 from ardoise.period import Period
 from ardoise.plans.directory import rebuild_directories
 from ardoise.plans.downloads import UNUSABLE_DOWNLOADS
-from ardoise.plans.posting import POSTED_STATEMENTS, Posting, words_of
+from ardoise.plans.posting import POSTED_STATEMENTS, Posting, read_statements
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Store, Upsert
 from ardoise.sources.tables import (
@@ -236,5 +235,5 @@ def refresh_changes(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = Store(spark, data_dir, store_dir)
     newest = downloads.newest_statements(store.read(CUSTOMER_KEYS), store.read(STATEMENT_FILES))
     chosen = materialize(newest.where("usable_count > 0").select(*ACCOUNT, "statement_id"))
-    statements = Statements(words_of(store, chosen))
+    statements = read_statements(store, chosen)
     return compare_with_statements(store.read(LEDGER_ROWS), chosen, statements)

@@ -186,3 +186,11 @@ def test_words_join_by_even_rounding_in_extraction_order(spark):
         (2, 3, "e", 1),
         (3, 4, "c d", 2),
     ]
+
+
+def test_statements_that_are_not_wanted_leave_no_trace(strained):
+    pages = [[HEADER, SALE], ["2024-01-03 - Vente"]]
+    words = frame(strained, STATEMENT_WORDS, words_of(1, *pages) + words_of(2, *pages))
+    statements = Statements(words, only=strained.range(2, 4).toDF("statement_id"))
+    for table in (statements.bounds, statements.ledger, statements.rejected):
+        assert rows_of(table, "statement_id") == [(2,)]
