@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that no executor holds them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -25,12 +25,15 @@ class _ScratchCopy(Files):
         self.folder = new_shared_path(spark, "scratch")
         super().__init__(spark, self.folder)
         frame.write.mode("errorifexists").parquet(self.folder)
+        self._reader = spark.read.schema(frame.schema)
 
-    def remove(self) -> None:
-        self._system.delete(self._path(self.folder), True)
-
-    def remove_on_exit(self) -> None:
-        self._system.deleteOnExit(self._path(self.folder))
+    def read(self) -> DataFrame:
+        """The copy, which lasts until the current scope or else the application ends."""
+        if scope := _scope.get():
+            scope.callback(self._system.delete, self._path(self.folder), True)
+        else:
+            self._system.deleteOnExit(self._path(self.folder))
+        return self._reader.parquet(self.folder)
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -40,13 +43,15 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     choice of joins. It is read back in ``spark``, by default the frame's own session. The copy is
     removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    spark = spark or frame.sparkSession
-    copy = _ScratchCopy(spark, frame)
-    if scope := _scope.get():
-        scope.callback(copy.remove)
-    else:
-        copy.remove_on_exit()
-    return spark.read.schema(frame.schema).parquet(copy.folder)
+    return _ScratchCopy(spark or frame.sparkSession, frame).read()
+
+
+def materialize_result(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """``materialize(step(*arguments))``, removing at once the copies that the step itself made."""
+    with scratch_scope():
+        frame = step(*arguments)
+        copy = _ScratchCopy(frame.sparkSession, frame)
+    return copy.read()
 
 
 @contextmanager
