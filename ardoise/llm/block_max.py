@@ -45,7 +45,7 @@ class BlockMaxIndex:
         counts = self._first_run[query.terms + 1] - self._first_run[query.terms]
         runs, factors = ranges(self._first_run[query.terms], counts), query.weights.repeat(counts)
         bounds = np.bincount(self._run_block[runs], factors * self._run_max[runs], self._blocks)
-        order = np.argsort(-bounds)
+        order = np.argsort(-bounds, kind="stable")
         turn_of_run = order.argsort()[self._run_block[runs]]
 
         best, scores = np.empty(0, np.int64), np.empty(0)
@@ -59,7 +59,8 @@ class BlockMaxIndex:
             top = np.lexsort((best, -scores))[:k]
             best, scores, done = best[top], scores[top], until
             if len(top) == k:
-                promising = np.count_nonzero(bounds >= scores[-1])
+                tied_and_earlier = bounds[: best[-1] // self._block_size] == scores[-1]
+                promising = np.count_nonzero(bounds > scores[-1]) + tied_and_earlier.sum()
         return best, scores
 
     def _score(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,17 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that are significantly commoner in toxic examples; over all
-words, a text's topic would drown the few that matter. The nearest examples by exact cosine are
-found in a block-max inverted index, and each votes for its label with the square of its similarity.
-A logistic curve, fitted on leave-one-out votes among the examples, makes that a probability.
+Texts are TF-IDF vectors. Their terms are the words and five-letter stems that are significantly
+commoner in toxic examples, and one term that all words count towards; with a term for every word, a
+text's topic would drown the few that matter. The nearest examples by exact cosine are found in a
+block-max inverted index, and each votes for its label with the inverse of its distance. A logistic
+curve, fitted on leave-one-out votes among the examples, turns the votes into a probability.
 
 Only the examples are sampled. Document frequencies come from all texts, and all texts are scored
 whole, without being shuffled.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ardoise.llm.batches import Batches, batch_of
 from ardoise.llm.block_max import BlockMaxIndex, SparseVector
+from ardoise.llm.columns import let
 from ardoise.llm.workers import PerWorker
 from ardoise.sources.scratch import materialize
 
@@ -33,9 +35,19 @@ _SCORES = pa.schema(
         ("neighbours", pa.list_(_NEIGHBOUR)),
     ]
 )
+_STEM_LETTERS = 5
+# Added to every cosine distance, so that an equal text does not outvote all others.
+_LEAST_DISTANCE = 0.1
 _RIDGE = 0.01
 
 
+class Text(NamedTuple):
+    """How often each telling term occurs in a text, and how many words it has in all."""
+
+    terms: dict[str, int]
+    n_words: int
+
+
 def score_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -49,98 +61,129 @@ def score_toxicity(
     """``doc_id`` and a ``score`` from 0 to 1 for each row, with the evidence for it.
 
     The evidence is the telling ``terms`` that the text holds and its nearest examples. ``labels``
-    has ``doc_id`` and ``toxic`` (0 or 1). A word is telling if its G-test statistic reaches
+    has ``doc_id`` and ``toxic`` (0 or 1). A term is telling if its G-test statistic reaches
     ``min_evidence``; 15 is a significance of one in ten thousand. The three limits bound the sample
     of labelled rows, the vocabulary and the index, and with them all that is broadcast.
 
-    The score depends on the text alone. A text without a telling word, such as a null or empty one,
-    has no neighbours and gets the rate of such examples; without any example that is 0.5. Null
-    labels and ids teach nothing. Equal texts are one example, which is toxic if any label says so.
-    Repeated rows and null ids are scored like other rows, further columns are ignored, and an empty
-    table gives an empty result.
+    The score depends on the text alone. All texts without a telling term, null and empty ones too,
+    have the same neighbours and about the rate of such examples as their score; without any example
+    it is 0.5. Null labels and ids teach nothing. Equal texts are one example, which is toxic if any
+    label says so. Repeated rows and null ids are scored like other rows, further columns are
+    ignored, and an empty table gives an empty result.
     """
     if min(neighbours, max_examples, max_terms, max_postings) < 1:
         raise ValueError("the number of neighbours and the limits must be positive")
     examples = materialize(_examples(documents, labels, max_examples))
-    is_firm = _telling_words(examples, min_evidence, max_terms)
-    terms = _words_among(is_firm).alias("terms")
+    is_firm = _telling_terms(examples, min_evidence, max_terms)
+    read = F.inline_outer(F.array(_read(is_firm)))
 
-    corpus = materialize(documents.select(F.col("doc_id").cast("long"), terms))
-    occurring = corpus.select(F.explode(F.array_distinct("terms")).alias("term"))
+    corpus = materialize(documents.select(F.col("doc_id").cast("long"), read))
+    occurring = corpus.select(F.explode(F.map_keys("terms")).alias("term"))
     frequencies, total = sorted(occurring.groupBy("term").count().collect()), corpus.count()
     idf = {term: 1 + np.log((1 + total) / (1 + count)) for term, count in frequencies}
 
-    postings = F.sum(F.size(F.array_distinct("terms"))).over(Window.orderBy("lot"))
+    postings = F.sum(F.size("terms")).over(Window.orderBy("lot"))
     indexed = (
-        examples.select("doc_id", "toxic", terms, F.xxhash64("text").alias("lot"))
+        examples.select("doc_id", "toxic", read, F.xxhash64("text").alias("lot"))
         .withColumn("postings", postings)
         .where(F.col("postings") <= max_postings)
     )
-    known = [(row.doc_id, row.toxic, Counter(row.terms)) for row in indexed.toLocalIterator()]
-    voters = NearestExamples(known, idf, {word for word in is_firm if is_firm[word]}, neighbours)
+    known = [(row.doc_id, row.toxic, Text(row.terms, row.n_words)) for row in indexed.collect()]
+    voters = NearestExamples(known, idf, {term for term in is_firm if is_firm[term]}, neighbours)
     shared = PerWorker(documents.sparkSession, lambda: voters)
     return corpus.mapInArrow(partial(_score, shared), from_arrow_schema(_SCORES))
 
 
 class NearestExamples:
-    """The index of the examples, each given as (id, label, term counts), and its calibration.
+    """The index of the examples, each given as (id, label, text), and its calibration.
 
     ``firm_terms`` are those that would be telling even with one toxic example less.
     """
 
     def __init__(
         self,
-        examples: Sequence[tuple[int, bool, Counter]],
+        examples: Sequence[tuple[int, bool, Text]],
         idf: dict[str, float],
         firm_terms: set[str],
         neighbours: int,
     ):
         self._numbers = {term: number for number, term in enumerate(idf)}
-        self._idf, self._neighbours = np.array(list(idf.values())), neighbours
+        self._idf, self._neighbours = np.array([*idf.values(), 1.0]), neighbours
         # Examples with the same terms lie together, which keeps the block maxima tight.
-        examples = sorted(examples, key=lambda example: (len(example[2]), sorted(example[2])))
+        examples = sorted(examples, key=lambda example: sorted(example[2].terms))
         self._ids = np.array([doc_id for doc_id, _, _ in examples], np.int64)
         self._toxic = np.array([toxic for _, toxic, _ in examples], bool)
-        self._index = BlockMaxIndex([self._vector(counts) for *_, counts in examples], len(idf))
+        self._index = BlockMaxIndex([self._vector(text) for *_, text in examples], len(self._idf))
+        # Most texts have no telling term, and thus one and the same vector.
+        self._nearest_to_plain = self._index.nearest(self._vector(Text({}, 0)), neighbours + 1)
 
         votes = np.zeros((len(examples), 3))
-        for own, (_, toxic, counts) in enumerate(examples):
-            # An example must not be recognised by a word that is only known thanks to itself.
-            fair = {term: n for term, n in counts.items() if not toxic or term in firm_terms}
-            found, cosines = self._nearest(fair, neighbours + 1)
-            others = np.flatnonzero(found != own)[:neighbours]
-            votes[own] = self._votes(found[others], cosines[others])
+        for own, (_, toxic, text) in enumerate(examples):
+            # An example must not be recognised by a term that is only known thanks to itself.
+            fair = {term: n for term, n in text.terms.items() if not toxic or term in firm_terms}
+            votes[own] = self._votes(*self._nearest(Text(fair, text.n_words), left_out=own))
         self._curve = _fit_logistic(votes, self._toxic)
 
-    def judge(self, counts: Counter) -> tuple[float, list[tuple[int, bool, float]]]:
-        """The score of a text with these term counts, and its neighbours, nearest first."""
-        found, cosines = self._nearest(counts, self._neighbours)
+    def judge(self, text: Text) -> tuple[float, list[tuple[int, bool, float]]]:
+        """The score of a text, and its neighbours, nearest first."""
+        found, cosines = self._nearest(text)
         evidence = zip(self._ids[found].tolist(), self._toxic[found].tolist(), cosines.tolist())
         return float(_logistic(self._curve @ self._votes(found, cosines))), list(evidence)
 
-    def _vector(self, counts: dict[str, int]) -> SparseVector:
-        terms = np.array([self._numbers[term] for term in sorted(counts)], np.int64)
-        weights = (1 + np.log([counts[term] for term in sorted(counts)])) * self._idf[terms]
+    def _vector(self, text: Text) -> SparseVector:
+        """Unit length, with the square root of each count as its term frequency."""
+        counted = sorted((self._numbers[term], count) for term, count in text.terms.items())
+        terms, counts = np.array([*counted, (len(self._numbers), text.n_words + 1)]).T
+        weights = np.sqrt(counts) * self._idf[terms]
         return SparseVector(terms, weights / np.linalg.norm(weights))
 
-    def _nearest(self, counts: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        if not counts:
-            return np.empty(0, np.int64), np.empty(0)
-        return self._index.nearest(self._vector(counts), k)
+    def _nearest(self, text: Text, left_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        found, cosines = self._nearest_to_plain
+        if text.terms:
+            found, cosines = self._index.nearest(self._vector(text), self._neighbours + 1)
+        others = np.flatnonzero(found != left_out)[: self._neighbours]
+        return found[others], cosines[others]
 
     def _votes(self, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """A constant, and the logarithms of the clean and the toxic votes."""
-        return np.append(1, np.log1p(np.bincount(self._toxic[found], cosines**2, 2)))
+        weights = 1 / (1 - cosines + _LEAST_DISTANCE)
+        return np.append(1, np.log1p(np.bincount(self._toxic[found], weights, 2)))
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _words_among(vocabulary: Iterable[str]) -> Column:
-    # Words are letters and digits, so they need no escaping. The empty one keeps the list valid.
-    listed = ", ".join(f"'{word}'" for word in ("", *vocabulary))
-    return F.call_function("filter", _words(), F.expr(f"word -> word IN ({listed})"))
+def _with_stems(words: Column) -> Column:
+    long = F.filter(words, lambda word: F.length(word) > _STEM_LETTERS)
+    stems = F.transform(long, lambda word: F.concat(word.substr(1, _STEM_LETTERS), F.lit("-")))
+    return F.concat(words, stems)
+
+
+def _read(vocabulary: Iterable[str]) -> Column:
+    """The fields of a ``Text``."""
+    # Terms hold no quotes, so they need no escaping. The empty one keeps the list valid.
+    listed = ", ".join(f"'{term}'" for term in ("", *vocabulary))
+
+    def counted(words: Column) -> Column:
+        hits = F.call_function("filter", _with_stems(words), F.expr(f"term -> term IN ({listed})"))
+        counts = let(F.sort_array(hits), _run_lengths)
+        return F.struct(counts.alias("terms"), F.size(words).alias("n_words"))
+
+    return let(_words(), counted)
+
+
+def _run_lengths(ordered: Column) -> Column:
+    """A map from each value of a sorted array to how often it occurs."""
+
+    def ends_run(term: Column, at: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at)
+
+    def runs(ends: Column) -> Column:
+        counts = F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1)))
+        return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), counts)
+
+    return let(F.array_compact(F.transform(ordered, ends_run)), runs)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -159,8 +202,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
 
 
-def _telling_words(examples: DataFrame, min_evidence: float, max_terms: int) -> dict[str, bool]:
-    """The vocabulary, and for each word whether it would be in it with one toxic example less."""
+def _telling_terms(examples: DataFrame, min_evidence: float, max_terms: int) -> dict[str, bool]:
+    """The vocabulary, and for each term whether it would be in it with one toxic example less."""
     all_toxic, all_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
 
     def evidence(left_out: int) -> Column:
@@ -170,13 +213,14 @@ def _telling_words(examples: DataFrame, min_evidence: float, max_terms: int) ->
         statistic = 2 * (sum(map(_n_log_n, cells)) - sum(map(_n_log_n, margins)))
         return F.when(toxic * all_clean > clean * among, statistic).otherwise(0.0)
 
+    terms = let(_words(), _with_stems)
     return dict(
-        examples.select("toxic", F.explode(F.array_distinct(_words())).alias("word"))
-        .groupBy("word")
+        examples.select("toxic", F.explode(F.array_distinct(terms)).alias("term"))
+        .groupBy("term")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-        .select("word", evidence(0).alias("evidence"), (evidence(1) >= min_evidence).alias("firm"))
+        .select("term", evidence(0).alias("evidence"), (evidence(1) >= min_evidence).alias("firm"))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "word")
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
         .drop("evidence")
         .collect()
@@ -212,8 +256,8 @@ def _fit_logistic(features: np.ndarray, positive: np.ndarray) -> np.ndarray:
 def _score(voters: PerWorker[NearestExamples], batches: Batches) -> Batches:
     for batch in filter(len, batches):
         rows = []
-        for doc_id, terms in zip(batch["doc_id"].to_pylist(), batch["terms"]):
-            counts = Counter(terms.as_py())
-            score, neighbours = voters.get().judge(counts)
-            rows.append((doc_id, score, sorted(counts), neighbours))
+        for doc_id, terms, n_words in zip(*batch.to_pydict().values()):
+            text = Text(dict(terms), n_words)
+            score, neighbours = voters.get().judge(text)
+            rows.append((doc_id, score, list(text.terms), neighbours))
         yield batch_of(rows, _SCORES)
