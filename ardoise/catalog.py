@@ -10,12 +10,13 @@ from ardoise.plans import (
     audits,
     directory,
     downloads,
-    extraction,
+    history,
     models,
     products,
     publishing,
     refresh,
     statements,
+    sync,
 )
 from ardoise.sources.tables import Table
 from ardoise.streaming import directory as directory_stream
@@ -24,13 +25,14 @@ from ardoise.streaming import ledger, monitoring, pages
 _MODULES = (
     refresh,
     directory,
-    extraction,
     statements,
     downloads,
     accounts,
     audits,
     products,
     publishing,
+    sync,
+    history,
     models,
     ledger,
     directory_stream,
@@ -52,5 +54,5 @@ TABLES: dict[str, Table] = {
     member.name: member
     for module in _MODULES
     for member in vars(module).values()
-    if isinstance(member, Table) and member is not publishing.EXPORT_RECORDS
-}
+    if isinstance(member, Table)
+} | {table.name: table for targets in history.MIGRATED.values() for table in targets}

@@ -8,12 +8,15 @@ from ardoise.functions.text import squeeze
 # The entities that the portal writes. The ampersand comes last so that nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "\xa0", "&amp;": "&"}
 
+# A step through the inside of a tag. A quoted attribute value is one step, and may hold a ">".
+_IN_TAG = r"""(?>=\s*"[^"]*"|=\s*'[^']*'|[^>=\s]+|\s+|=)"""
+
 
 def _start_tag(name: str, *classes: str) -> str:
     has_classes = "".join(
-        rf"""(?=[^>]*\sclass\s*=\s*["'](?:[^"'>]*\s)?{word}["'\s])""" for word in classes
+        rf"""(?={_IN_TAG}*?\s+class\s*=\s*["'](?:[^"']*\s)?{word}["'\s])""" for word in classes
     )
-    return rf"<(?i:{name})(?=[\s>]){has_classes}[^>]*>"
+    return rf"<(?i:{name})(?=[\s>]){has_classes}{_IN_TAG}*+>"
 
 
 def _element(name: str, *classes: str) -> str:
@@ -39,7 +42,7 @@ def all_elements(html: Column, name: str) -> Column:
 
 def visible_text(html: Column) -> Column:
     """The text as a browser shows it: no tags, entities decoded, white space squeezed."""
-    text = F.regexp_replace(html, "<[^>]*>", "")
+    text = F.regexp_replace(html, f"<{_IN_TAG}*+>", "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return squeeze(text)

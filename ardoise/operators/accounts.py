@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ardoise.functions.labels import class_totals
 from ardoise.functions.money import MONEY_SUM
 from ardoise.functions.records import csv_record
-from ardoise.operators.core.blocks import BLOCK, in_blocks, row_number, scan
+from ardoise.operators.core.blocks import BLOCK, in_even_blocks, row_number, scan
 from ardoise.sources.tables import ACCOUNT
 
 # The export's columns, as title and ledger column, and the end of its download name.
@@ -49,9 +49,14 @@ def account_figures(ledger: DataFrame) -> DataFrame:
     )
 
 
+def account_blocks(ledger: DataFrame) -> DataFrame:
+    """The ledger with long accounts cut into blocks of consecutive rows."""
+    return in_even_blocks(ledger, ACCOUNT, ["row_id"])
+
+
 def numbered(ledger: DataFrame) -> DataFrame:
     """Add ``seq``, the place of each row in its account, from 1."""
-    return scan(in_blocks(ledger, "row_id"), ACCOUNT, ["row_id"], seq=row_number()).drop(BLOCK)
+    return scan(account_blocks(ledger), ACCOUNT, ["row_id"], seq=row_number()).drop(BLOCK)
 
 
 def display_columns() -> list[Column | str]:

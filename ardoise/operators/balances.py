@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.dates import day_literal, real_day, within
 from ardoise.functions.money import MONEY_SUM, money_sum, negative_part, positive_part
-from ardoise.operators.core.blocks import in_blocks, previous, scan
+from ardoise.operators.accounts import account_blocks
+from ardoise.operators.core.blocks import previous, scan
 from ardoise.period import Period
 from ardoise.sources.tables import ACCOUNT
 
+# The ledger columns that effects are worked out from.
+EFFECT_INPUTS = (*ACCOUNT, "row_id", "date_text", "total", "solde")
+
 
 def with_effects(ledger: DataFrame) -> DataFrame:
     """Add ``entry_date``, ``effect``, and ``base``, which is 0 after an account's first row."""
-    linked = scan(in_blocks(ledger, "row_id"), ACCOUNT, ["row_id"], solde_before=previous("solde"))
+    linked = scan(account_blocks(ledger), ACCOUNT, ["row_id"], solde_before=previous("solde"))
     return linked.withColumns(
         {
             "entry_date": real_day("date_text"),

@@ -12,6 +12,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ardoise.operators.core.sizes import is_huge
 from ardoise.settings import block_rows
@@ -23,6 +24,12 @@ BLOCK = "_block"
 _SLOTS = 4096
 SLOT = "_slot"
 
+# ``in_even_blocks`` makes at most this many blocks, from a sample of so many rows for each.
+MAX_BLOCKS = 16_384
+_SAMPLES_PER_BLOCK = 4
+# Marks a block column that has one value.
+_UNSPLIT = "unsplit"
+
 
 def in_blocks(rows: DataFrame, position: Column | str, stride: float = 1) -> DataFrame:
     """Add the block of each row.
@@ -34,6 +41,45 @@ def in_blocks(rows: DataFrame, position: Column | str, stride: float = 1) -> Dat
     return rows.withColumn(BLOCK, F.call_function("div", position, F.lit(span)))
 
 
+def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``in_blocks`` for an order of which nothing is known, such as ids with any gaps.
+
+    All rows are lined up by key and order, and a sample of them gives the edges of the blocks. So a
+    hot key is cut evenly, most other keys not at all, and none into more than ``MAX_BLOCKS``. The
+    columns must be non-null numbers or days. Sampling takes one pass over them, here and now.
+    """
+    place = F.struct(F.xxhash64(*keys).alias("_key"), *order)
+    size = block_rows(rows.sparkSession)
+    per_block = min(_SAMPLES_PER_BLOCK, size)
+    drawn = rows.select(place.alias("place"), F.xxhash64(place).alias("lot"))
+    sample = (
+        drawn.where(F.pmod("lot", F.lit(size)) < per_block)
+        .orderBy("lot")
+        .limit(per_block * MAX_BLOCKS - 1)
+        .select("place", F.to_json("place"))
+    )
+    edges = [text for _, text in sorted(sample.collect())[per_block - 1 :: per_block]]
+    if not edges:
+        return rows.withColumn(BLOCK, F.lit(0).alias(BLOCK, metadata={_UNSPLIT: True}))
+
+    listed = F.from_json(F.lit(f"[{','.join(edges)}]"), ArrayType(drawn.schema["place"].dataType))
+    strides = F.lit([2**bit for bit in reversed(range(len(edges).bit_length()))])
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.get(listed, passed + stride - 1) <= place, stride).otherwise(0)
+
+    return rows.withColumn(BLOCK, F.aggregate(strides, F.lit(0), bisect))
+
+
+def ready_to_scan(rows: DataFrame) -> DataFrame:
+    """Rows ``in_blocks`` that are costly to compute, written down if ``scan`` reads them twice."""
+    return rows if _is_unsplit(rows) else materialize(rows)
+
+
+def _is_unsplit(rows: DataFrame) -> bool:
+    return _UNSPLIT in rows.schema[BLOCK].metadata
+
+
 @dataclass(frozen=True)
 class Measure:
     """The sum, or the first or last non-null value, from a key's first row to ``frame_end``."""
@@ -116,8 +162,11 @@ def scan(
     """Add one column per measure, as a window partitioned by ``keys`` would.
 
     The rows must be ``in_blocks``, with non-null keys and no ties in ``order``. They are read
-    twice, once only to be aggregated, so materialize them first if they are costly to compute.
+    twice, once only to be aggregated; see ``ready_to_scan``.
     """
+    if _is_unsplit(rows):
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: measure.over(whole) for name, measure in measures.items()})
     return _scan(rows, keys, order, measures, is_huge(rows))
 
 
@@ -164,6 +213,16 @@ def scan_summaries(
     return scanned.drop(BLOCK).withColumnRenamed("_inner", BLOCK)
 
 
+def reserve_ids(owners: DataFrame, keys: Sequence[str], count: str, after: int) -> DataFrame:
+    """Add ``id_before``: each owner may use the ``count`` ids that follow it.
+
+    Together they use the ids that follow ``after``, without gaps. ``keys`` tell the owners apart.
+    """
+    dealt = owners.withColumn(BLOCK, F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)))
+    summed = scan(dealt, [], keys, id_before=running_sum(count))
+    return summed.withColumn("id_before", F.col("id_before") - F.col(count) + after).drop(BLOCK)
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate rows that are ``in_blocks`` by key, noting for ``rejoin`` where the rows lie."""
     return rows.groupBy(*keys).agg(*aggregates, F.collect_set(F.pmod(BLOCK, _SLOTS)).alias(SLOT))

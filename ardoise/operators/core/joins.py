@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.operators.core.sizes import fits_broadcast
@@ -15,6 +15,7 @@ from ardoise.sources.scratch import materialize
 # in one piece, and accounts for less than one ten-thousandth of the work.
 MAX_HOT_KEYS = 10_000
 MAX_PARTS = 16_384
+MAX_LISTED = 500
 
 
 def deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -22,6 +23,17 @@ def deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
+def listed_in(ids: DataFrame) -> Column | None:
+    """A filter for the values of a frame's one integer column, unless they are too many to list.
+
+    Unlike a semi join, it reaches the scan, which then skips what holds none of the values.
+    """
+    short = min(MAX_LISTED, block_rows(ids.sparkSession))
+    if len(few := ids.dropna().take(short + 1)) > short:
+        return None
+    return F.expr(f"{ids.columns[0]} IN ({', '.join(str(row[0]) for row in few) or 'NULL'})")
+
+
 def rereadable(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     """The result of a join with ``lookup``, fit to be read several times.
 
@@ -44,7 +56,8 @@ def spread_join(
     A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
     into parts by a hash of the columns ``by``, which should tell them apart, and the key's lookup
     rows are repeated for each part. Set ``fan_out`` if a key can have many lookup rows: its weight
-    is then the number of rows it produces.
+    is then the number of rows it produces. The hot keys are counted here and now, so that using the
+    result several times does not count them again.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -58,12 +71,16 @@ def spread_join(
         weights = weights.join(lookup.groupBy(*keys).count(), keys).withColumn(
             "_weight", F.col("_weight") * F.col("count")
         )
-    hot = F.broadcast(
+    hottest = (
         weights.select(*keys, F.ceil(F.col("_weight") / block_rows(rows.sparkSession)).alias("_n"))
         .where("_n > 1")
         .orderBy(F.desc("_n"), *keys)
         .limit(MAX_HOT_KEYS)
     )
+    if not len(listed := hottest.toArrow()):
+        return rows.join(lookup, keys, how)
+
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed, hottest.schema))
     parts = F.least(F.coalesce("_n", F.lit(1)), F.lit(MAX_PARTS))
     # Rows with a null key match nothing, so they can go anywhere.
     keyless = reduce(or_, map(F.isnull, keys))

@@ -154,27 +154,38 @@ def run_figures(downloads: DataFrame, reconciliation: DataFrame) -> DataFrame:
     )
 
 
+def valid_periods(downloads: DataFrame) -> DataFrame:
+    """The usable downloads that cover at least one day, each once."""
+    periods = downloads.where(is_usable() & F.expr("start_date <= end_date"))
+    return periods.select(*CUSTOMER, *FETCH_ORDER, "start_date", "end_date").distinct()
+
+
+def with_stretches(starts: DataFrame) -> DataFrame:
+    """Add the number of each period's unbroken ``stretch``, and the ``gap_days`` before it.
+
+    ``starts`` has one row per customer and ``start_date``, so the calendar bounds the window.
+    """
+    by_start = Window.partitionBy(*CUSTOMER).orderBy("start_date")
+    covered_until = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    spaced = starts.withColumn("gap_days", F.date_diff("start_date", covered_until) - 1)
+    return spaced.withColumn("stretch", F.count_if(F.col("gap_days") > 0).over(by_start))
+
+
 def covered_stretches(downloads: DataFrame) -> DataFrame:
     """The unbroken stretches of days that each customer's usable statements cover."""
-    periods = downloads.where(is_usable() & F.expr("start_date <= end_date"))
     starts = (
-        distinct_attempts(periods, "client_key", "start_date", "end_date")
+        valid_periods(downloads)
         .groupBy(*CUSTOMER, "start_date")
         .agg(F.max("end_date").alias("end_date"), F.count("*").alias("statement_count"))
     )
-    # One row per starting day is left, so the calendar bounds this window.
-    by_start = Window.partitionBy(*CUSTOMER).orderBy("start_date")
-    covered_until = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.col("gap_days") > 0
     return (
-        starts.withColumn("gap_days", F.date_diff("start_date", covered_until) - 1)
-        .withColumn("stretch", F.count_if(after_gap).over(by_start))
+        with_stretches(starts)
         .groupBy(*CUSTOMER, "stretch")
         .agg(
             F.min("start_date").alias("covered_from"),
             F.max("end_date").alias("covered_to"),
             F.sum("statement_count").alias("statement_count"),
-            F.max(F.when(after_gap, F.col("gap_days"))).alias("gap_days"),
+            F.max(F.when(F.col("gap_days") > 0, F.col("gap_days"))).alias("gap_days"),
         )
         .drop("stretch")
     )

@@ -9,7 +9,9 @@ from ardoise.operators.accounts import last_balances
 from ardoise.operators.core.blocks import in_blocks, rejoin, summarize
 from ardoise.operators.core.components import connected_components
 from ardoise.operators.core.edit_distance import close_pairs
-from ardoise.sources.tables import ACCOUNT
+from ardoise.operators.core.joins import spread_join
+from ardoise.sources.scratch import materialize
+from ardoise.sources.tables import ACCOUNT, CUSTOMER
 
 LINKING_CONTACTS = ("email", "telephone", "immatriculation")
 
@@ -102,6 +104,31 @@ def lineages(ties: DataFrame) -> DataFrame:
     )
 
 
+def migration_verdicts(holdings: DataFrame, lineages: DataFrame) -> DataFrame:
+    """Whether each account can move to a customer key; of rivals, the last one booked to does."""
+    sure_key = F.when(F.col("unambiguous"), F.col("lineage_key"))
+    accounts = materialize(
+        holdings.join(lineages, ACCOUNT, "left").withColumn("client_key", sure_key)
+    )
+    precedence = F.struct(F.isnull("last_row_id"), F.bitwise_not("last_row_id"), "nom")
+    heirs = accounts.groupBy(*CUSTOMER).agg(F.min_by("nom", precedence).alias("heir"))
+    status = (
+        F.when(F.isnull("lineage_key"), "no_key")
+        .when(~F.col("unambiguous"), "ambiguous")
+        .when(F.col("nom") != F.col("heir"), "superseded")
+        .otherwise("moved")
+    )
+    return spread_join(accounts, heirs, CUSTOMER, "left", by=["nom"]).select(
+        *ACCOUNT,
+        status.alias("status"),
+        "client_key",
+        "ledger_count",
+        "product_count",
+        "last_solde",
+        "closing",
+    )
+
+
 def similar_names(directory: DataFrame) -> DataFrame:
     """The pairs of names in a pharmacy that are at most two edits apart, case and spacing aside."""
     items = directory.select(

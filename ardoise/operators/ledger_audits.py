@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ardoise.functions import labels
 from ardoise.functions.money import MONEY_SUM, money_sum, negligible
-from ardoise.operators.accounts import last_balances, printed_closings
-from ardoise.operators.core.blocks import BLOCK, in_blocks, key_first, running_sum, scan
+from ardoise.operators.accounts import account_blocks, last_balances, printed_closings
+from ardoise.operators.core.blocks import BLOCK, key_first, running_sum, scan
 from ardoise.operators.core.joins import spread_join
 from ardoise.operators.lines import STATEMENT
 from ardoise.operators.offsets import mark_suppressed
@@ -36,35 +36,38 @@ def reconcile_closings(ledger: DataFrame, closings: DataFrame) -> DataFrame:
     )
 
 
-def orphans(
-    directory: DataFrame, ledger: DataFrame, closings: DataFrame, products: DataFrame
-) -> DataFrame:
-    """The accounts that hold data under a name that the directory does not have."""
+def holdings(ledger: DataFrame, closings: DataFrame, products: DataFrame) -> DataFrame:
+    """What each account holds in the three tables, and the id of its last ledger row."""
     itemised = products.where("nom IS NOT NULL").groupBy(*ACCOUNT).count()
     traces = (
-        last_balances(ledger)
+        last_balances(ledger, F.max("row_id").alias("last_row_id"))
         .unionByName(itemised, allowMissingColumns=True)
         .unionByName(printed_closings(closings), allowMissingColumns=True)
     )
-    return (
-        traces.join(directory, ACCOUNT, "left_anti")
-        .groupBy(*ACCOUNT)
-        .agg(
-            F.coalesce(F.max("row_count"), F.lit(0)).alias("ledger_count"),
-            F.coalesce(F.max("count"), F.lit(0)).alias("product_count"),
-            F.max("balance").alias("last_solde"),
-            F.max("closing_printed").alias("closing"),
-        )
+    return traces.groupBy(*ACCOUNT).agg(
+        F.coalesce(F.max("row_count"), F.lit(0)).alias("ledger_count"),
+        F.coalesce(F.max("count"), F.lit(0)).alias("product_count"),
+        F.max("balance").alias("last_solde"),
+        F.max("closing_printed").alias("closing"),
+        F.max("last_row_id").alias("last_row_id"),
     )
 
 
+def orphans(
+    directory: DataFrame, ledger: DataFrame, closings: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The accounts that hold data under a name that the directory does not have."""
+    held = holdings(ledger, closings, products).drop("last_row_id")
+    return held.join(directory, ACCOUNT, "left_anti")
+
+
 def rebalance(ledger: DataFrame) -> DataFrame:
     """Recompute ``total`` and ``solde`` under the sign and offset rules that statements follow.
 
     The balance of an account's first row is the only anchor left, so it stays. Adds ``suppressed``,
     and ``changed`` for rows that come out different.
     """
-    resigned = in_blocks(ledger, "row_id").withColumns(
+    resigned = account_blocks(ledger).withColumns(
         {**labels.flags(), "total": labels.signed("total"), "stored_total": F.col("total")}
     )
     summed = scan(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.money import MONEY
 from ardoise.operators.core.blocks import SLOT, rejoin, row_number, scan, summarize
-from ardoise.operators.core.joins import rereadable
+from ardoise.operators.core.joins import rereadable, spread_join
 from ardoise.sources.scratch import materialize
 
 _IS_OFFSET = "(is_return OR is_credit)"
@@ -58,9 +58,27 @@ def _with_day_rule(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def mark_suppressed(movements: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add ``suppressed``, and ``effect``: what the movement does to the balance."""
-    groups = _with_day_rule(_amount_groups(movements, keys, order), keys)
+def _with_joined_day_rule(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``day_cancelled`` for days with any number of distinct amounts, null standing for false."""
+    groups, day = materialize(groups), [*keys, "date_text"]
+    cancelled_days = (
+        groups.groupBy(*day)
+        .agg(F.sum(F.col("payments") * F.col("amount")).alias("amount"))
+        .join(groups.where("returns > 0"), _same_amount(keys), "left_semi")
+        .selectExpr(*day, "true AS day_cancelled")
+    )
+    return spread_join(groups, materialize(cancelled_days), day, "left", by=["amount"])
+
+
+def mark_suppressed(
+    movements: DataFrame, keys: Sequence[str], order: str, *, printed: bool = False
+) -> DataFrame:
+    """Add ``suppressed``, and ``effect``: what the movement does to the balance.
+
+    Amounts that are ``printed`` on statements are below 1,000, which allows a shorter plan.
+    """
+    day_rule = _with_day_rule if printed else _with_joined_day_rule
+    groups = day_rule(_amount_groups(movements, keys, order), keys)
     cancelled = materialize(
         groups.where("payments > 0 AND (offsets > 0 OR day_cancelled)").select(
             *_same_amount(keys), SLOT, F.lit(True).alias("cancelled")

@@ -1,6 +1,6 @@
 """Product lines: unpacking deliveries, checking their arithmetic, and what sells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.dates import real_day
@@ -8,6 +8,7 @@ from ardoise.functions.labels import is_sale
 from ardoise.functions.money import MONEY_SUM, money_sum, negligible
 from ardoise.functions.text import fold
 from ardoise.operators.core.baskets import frequent_pairs
+from ardoise.operators.core.blocks import reserve_ids
 from ardoise.operators.core.joins import spread_join
 from ardoise.operators.core.ranking import top_per_key
 from ardoise.sources.scratch import materialize
@@ -24,7 +25,26 @@ def batch_lines(batches: DataFrame) -> DataFrame:
     return (
         batches.select("batch_id", *ACCOUNT, F.posexplode("entries").alias("at", "entry"))
         .where("entry IS NOT NULL")
-        .selectExpr("NULL AS row_id", "batch_id", "at + 1 AS entry_no", *ACCOUNT, "entry.*")
+        .selectExpr("batch_id", "at + 1 AS entry_no", *ACCOUNT, "entry.*")
+    )
+
+
+def line_count() -> Column:
+    """How many lines a batch delivers."""
+    return F.size(F.array_compact(F.coalesce("entries", F.array())))
+
+
+def numbered_lines(batches: DataFrame, last_id: int) -> DataFrame:
+    """The lines of distinct batches, each batch's with consecutive ids after ``last_id``."""
+    counted = batches.withColumn("line_count", line_count())
+    places = "filter(transform(entries, (entry, at) -> at + 1), at -> entries[at - 1] IS NOT NULL)"
+    lines = f"transform({places}, at -> named_struct('entry_no', at, 'entry', entries[at - 1]))"
+    return (
+        reserve_ids(counted, ["batch_id"], "line_count", after=last_id)
+        .selectExpr("id_before", "batch_id", *ACCOUNT, f"posexplode({lines}) AS (at, line)")
+        .selectExpr(
+            "id_before + at + 1 AS row_id", "batch_id", "line.entry_no", *ACCOUNT, "line.entry.*"
+        )
     )
 
 

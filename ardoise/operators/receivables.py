@@ -21,7 +21,16 @@ from ardoise.functions.money import (
 )
 from ardoise.operators.accounts import last_balances
 from ardoise.operators.balances import with_effects
-from ardoise.operators.core.blocks import in_blocks, key_sum, latest, row_number, running_sum, scan
+from ardoise.operators.core.blocks import (
+    BLOCK,
+    in_even_blocks,
+    key_sum,
+    latest,
+    ready_to_scan,
+    row_number,
+    running_sum,
+    scan,
+)
 from ardoise.operators.core.joins import spread_join
 from ardoise.operators.core.ranking import top_per_key
 from ardoise.sources.scratch import materialize
@@ -29,9 +38,10 @@ from ardoise.sources.tables import ACCOUNT, CUSTOMER
 
 UNKNOWN_INSURER = "UNKNOWN"
 
-# The order of magnitude of a movement. It sizes blocks along an account's turnover and has no
-# bearing on results.
-_USUAL_AMOUNT = 10
+
+def _effects(ledger: DataFrame) -> DataFrame:
+    narrow = with_effects(ledger).select(*ACCOUNT, BLOCK, "row_id", "entry_date", "effect", "base")
+    return ready_to_scan(narrow)
 
 
 def _charged() -> Column:
@@ -45,7 +55,7 @@ def _relieved() -> Column:
 def age_debts(ledger: DataFrame, as_of: date) -> DataFrame:
     """Split each debtor's balance by how many days its unpaid charges have stood on ``as_of``."""
     summed = scan(
-        with_effects(ledger),
+        _effects(ledger),
         ACCOUNT,
         ["row_id"],
         charged=running_sum(_charged()),
@@ -82,7 +92,7 @@ def allocate_reliefs(ledger: DataFrame) -> DataFrame:
     begins, so one ordered pass over the beginnings finds all overlaps without a range join.
     """
     summed = scan(
-        with_effects(ledger),
+        _effects(ledger),
         ACCOUNT,
         ["row_id"],
         number=row_number(),
@@ -105,7 +115,7 @@ def allocate_reliefs(ledger: DataFrame) -> DataFrame:
     )
     return (
         scan(
-            in_blocks(stretches, "begins", stride=_USUAL_AMOUNT),
+            in_even_blocks(stretches, ACCOUNT, ["begins"]),
             ACCOUNT,
             ["begins", "is_charge"],
             charge=latest(F.expr("if(is_charge, stretch, NULL)")),

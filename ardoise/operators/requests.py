@@ -7,7 +7,7 @@ from ardoise.functions.dates import day_literal, real_day, seconds
 from ardoise.functions.downloads import is_usable
 from ardoise.functions.text import empty_to_null
 from ardoise.operators.accounts import display_columns
-from ardoise.operators.core.blocks import in_blocks, row_number, scan
+from ardoise.operators.core.blocks import in_even_blocks, row_number, scan
 from ardoise.operators.core.joins import spread_join
 from ardoise.operators.downloads import RUN, TASK, distinct_attempts
 from ardoise.period import FIRST_DAY
@@ -137,12 +137,14 @@ def requested_movements(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """The stored movements that each named request asks to see, numbered and ready to display."""
     # Joining on the year as well keeps a request away from the rest of a long account.
     years = F.sequence(F.year("start_date"), F.year("end_date")).cast("array<string>")
-    asked = named_requests(requests).withColumn("year_text", F.explode(years))
+    # Spark's size estimate ignores ``explode``; a written table has its true size.
+    asked = materialize(named_requests(requests).withColumn("year_text", F.explode(years)))
     rows = ledger.withColumn("year_text", F.left("date_text", F.lit(4)))
     shown = materialize(
         spread_join(rows, asked, [*ACCOUNT, "year_text"], by=["row_id"], fan_out=True)
         .where(real_day("date_text").between(F.col("start_date"), F.col("end_date")))
         .select("request_id", *ledger.columns)
     )
-    numbered = scan(in_blocks(shown, "row_id"), ["request_id"], ["row_id"], seq=row_number())
+    blocks = in_even_blocks(shown, ["request_id"], ["row_id"])
+    numbered = scan(blocks, ["request_id"], ["row_id"], seq=row_number())
     return numbered.select("request_id", "seq", *ACCOUNT, *display_columns())

@@ -17,6 +17,8 @@ from ardoise.sources.tables import ACCOUNT
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 2000
+# Up to this amount, a double tells all cents apart.
+_EXACT_AS_DOUBLE = 10**12
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -76,12 +78,33 @@ def estimate_active_accounts(ledger: DataFrame) -> DataFrame:
 
 
 def estimate_quantiles(ledger: DataFrame) -> DataFrame:
-    """Typical and extreme amounts per pharmacy and kind of movement, from mergeable sketches."""
-    quantiles = F.percentile_approx(F.abs("total"), list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    return ledger.groupBy("tenant_id", labels.kind().alias("kind")).agg(
-        F.count("*").alias("row_count"),
-        *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES)),
+    """Typical and extreme amounts per pharmacy and kind of movement, from mergeable sketches.
+
+    The sketch holds doubles. An estimate too large to keep its cents is looked up among the
+    amounts.
+    """
+    group = ["tenant_id", "kind"]
+    amounts = ledger.select(
+        "tenant_id",
+        "total",
+        labels.kind().alias("kind"),
+        F.abs("total").cast("double").alias("rounded"),
+    )
+    quantiles = F.percentile_approx("rounded", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    estimates = (
+        amounts.groupBy(*group)
+        .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
+        .select(*group, "row_count", F.posexplode("quantiles").alias("at", "rounded"))
+    )
+    large = (
+        amounts.where(~F.col("total").between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE))
+        .groupBy(*group, "rounded")
+        .agg(F.min(F.abs("total")).alias("exact"))
     )
+    amount = F.coalesce("exact", F.col("rounded").try_cast(MONEY))
+    picks = (F.max(F.when(F.col("at") == at, amount)).alias(q) for at, q in enumerate(QUANTILES))
+    snapped = estimates.join(large, [*group, "rounded"], "left")
+    return snapped.groupBy(*group, "row_count").agg(*picks)
 
 
 def fit_trends(ledger: DataFrame, as_of: date, months: int) -> DataFrame:

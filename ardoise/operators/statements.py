@@ -35,6 +35,9 @@ from ardoise.sources.scratch import materialize
 
 _BLOCK_KEYS = [*STATEMENT, BLOCK]
 _BOUNDS = ["statement_id", "header_no", "closing_no", "opening", "closing"]
+# The lines that are dated or mark a section, and the last of a block, which tells its length.
+_TELLING = """raw_total IS NOT NULL OR unreadable_text IS NOT NULL
+    OR is_header OR opens_with IS NOT NULL OR closes OR ends_block"""
 
 
 def _read_lines(words: DataFrame, head_lines: int = 0) -> DataFrame:
@@ -50,6 +53,7 @@ def _read_lines(words: DataFrame, head_lines: int = 0) -> DataFrame:
         .withColumns(
             {
                 "place": F.row_number().over(block),
+                "ends_block": F.lead("page_no").over(block).isNull(),
                 "closings_before": F.count_if(closes).over(earlier),
             }
         )
@@ -74,7 +78,7 @@ def _sections(lines: DataFrame) -> DataFrame:
     place = F.col("place")
     closing_place = F.when(F.col("closes"), place)
     blocks = lines.groupBy(*_BLOCK_KEYS).agg(
-        F.count("*").alias("line_count"),
+        F.max(place).alias("line_count"),
         F.min(F.when(F.col("is_header"), place)).alias("header_place"),
         F.min(closing_place).alias("closing_place"),
         F.min_by("closes_with", closing_place).alias("closes_with"),
@@ -115,12 +119,16 @@ class Statements:
     """A set of statements, read once, and the tables that follow from it.
 
     ``head_lines`` is how many lines from the top of each statement ``extraction_log`` shows.
+    Without it there is no such log, and titles and footers are not kept.
     ``only`` names the statements to keep; they are picked per block, with no shuffle of the words.
     """
 
-    def __init__(self, words: DataFrame, head_lines: int = 0, only: DataFrame | None = None):
+    def __init__(
+        self, words: DataFrame, head_lines: int | None = None, only: DataFrame | None = None
+    ):
         self._head_lines = head_lines
-        lines = materialize(_read_lines(words, head_lines))
+        lines = _read_lines(words, head_lines or 0)
+        lines = materialize(lines.where(_TELLING) if head_lines is None else lines)
         sections = _sections(lines)
         if only is not None:
             sections = spread_join(materialize(sections), only, STATEMENT, "left_semi", by=[BLOCK])
@@ -170,7 +178,8 @@ class Statements:
     @cached_property
     def effects(self) -> DataFrame:
         """The movements with ``suppressed`` and their ``effect`` on the balance."""
-        return mark_suppressed(rereadable(self.movements, self._sections), STATEMENT, "line_no")
+        movements = rereadable(self.movements, self._sections)
+        return mark_suppressed(movements, STATEMENT, "line_no", printed=True)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -218,6 +227,8 @@ class Statements:
     @property
     def extraction_log(self) -> DataFrame:
         """Per statement, how much was read, its first lines and its first label."""
+        if self._head_lines is None:
+            raise ValueError("the extraction log needs statements read with head_lines")
         parsed = self._in_section & F.isnotnull("raw_total")
         head = F.when(F.col("line_no") <= self._head_lines, F.struct("line_no", "head_text"))
         return self._lines.groupBy(*STATEMENT).agg(

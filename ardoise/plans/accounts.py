@@ -27,6 +27,14 @@ def _ledger(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFr
     return Store(spark, data_dir, store_dir).read(LEDGER_ROWS)
 
 
+def _amounts(
+    spark: SparkSession, data_dir: str, store_dir: str | None, tenant_id: int | None = None
+) -> DataFrame:
+    """As much of the ledger as effects are worked out from, fit to be read several times."""
+    store = Store(spark, data_dir, store_dir)
+    return store.read_once(LEDGER_ROWS, tenant_id, columns=balances.EFFECT_INPUTS)
+
+
 def account_summary(
     spark: SparkSession,
     data_dir: str,
@@ -55,17 +63,24 @@ def account_movements(
     end: date | None = None,
 ) -> DataFrame:
     """List the movements of all accounts, or one, for display; with a period, only those in it."""
-    ledger = Store(spark, data_dir, store_dir).read(LEDGER_ROWS, tenant_id, nom)
+    ledger = Store(spark, data_dir, store_dir).read_once(LEDGER_ROWS, tenant_id, nom)
     if start or end:
         period = Period.checked(start, end)
         ledger = ledger.where(within(real_day("date_text"), period))
     return accounts.numbered(ledger).select(*ACCOUNT, "seq", *accounts.display_columns())
 
 
-def customer_ledger(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def customer_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+) -> DataFrame:
     """Answer each request that names a customer with that customer's movements in its period."""
     store = Store(spark, data_dir, store_dir)
-    return requested_movements(store.read(REFRESH_REQUESTS), store.read(LEDGER_ROWS))
+    requests = store.read(REFRESH_REQUESTS, tenant_id)
+    return requested_movements(requests, store.read(LEDGER_ROWS, tenant_id))
 
 
 def period_statement(
@@ -73,12 +88,13 @@ def period_statement(
     data_dir: str,
     store_dir: str | None = None,
     *,
+    tenant_id: int | None = None,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
     """Sum up each account over a period, by default from the first day until yesterday."""
     period = Period.checked(start, end)
-    return balances.restate_for_period(_ledger(spark, data_dir, store_dir), period)
+    return balances.restate_for_period(_amounts(spark, data_dir, store_dir, tenant_id), period)
 
 
 def half_year_statement(
@@ -94,33 +110,34 @@ def month_end_balances(
 ) -> DataFrame:
     """Chart each account's balance month by month, quiet months included."""
     period = Period.checked(end=as_of)
-    return balances.balances_by_month(_ledger(spark, data_dir, store_dir), period)
+    return balances.balances_by_month(_amounts(spark, data_dir, store_dir), period)
 
 
 def daily_receivables(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Follow day by day what each pharmacy is owed, by how many, and what it holds in advance."""
-    return balances.receivables_by_day(_ledger(spark, data_dir, store_dir))
+    return balances.receivables_by_day(_amounts(spark, data_dir, store_dir))
 
 
 def receivables_aging(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, as_of: date = CLOSED_ON
 ) -> DataFrame:
     """Break each debt down by how long its unpaid charges have stood."""
-    return receivables.age_debts(_ledger(spark, data_dir, store_dir), as_of)
+    return receivables.age_debts(_amounts(spark, data_dir, store_dir), as_of)
 
 
 def payment_allocation(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Work out which payment settled which charge, oldest first, and how long that took."""
-    return receivables.allocate_reliefs(_ledger(spark, data_dir, store_dir))
+    return receivables.allocate_reliefs(_amounts(spark, data_dir, store_dir))
 
 
 def sale_settlement(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set each sale against the payments, returns and credits that quote its number."""
-    return receivables.settle_sales(_ledger(spark, data_dir, store_dir))
+    store, columns = Store(spark, data_dir, store_dir), (*balances.EFFECT_INPUTS, "libelle")
+    return receivables.settle_sales(store.read_once(LEDGER_ROWS, columns=columns))
 
 
 def top_debtors(

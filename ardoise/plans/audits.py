@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ardoise.operators import ledger_audits
 from ardoise.operators.sales import outsized_sales
+from ardoise.plans.publishing import republish
 from ardoise.sources.store import Overwrite, Store
 from ardoise.sources.tables import (
     ACCOUNT,
@@ -18,7 +19,7 @@ REBALANCED_LEDGER = Table(
     "rebalanced_ledger",
     "row_id bigint, tenant_id bigint, nom string, date_text string, reference string,"
     " libelle string, total decimal(18,2), solde decimal(28,2), statement_id bigint,"
-    " suppressed boolean, changed boolean",
+    " seq bigint, suppressed boolean, changed boolean",
 )
 
 
@@ -45,9 +46,11 @@ def ledger_rebalance(
     The result is written to ``rebalanced_ledger``; with ``adopt`` it also becomes the ledger.
     """
     store = Store(spark, data_dir, store_dir)
-    rebalanced = store.save(REBALANCED_LEDGER, ledger_audits.rebalance(store.read(LEDGER_ROWS)))
+    ledger = store.read_once(LEDGER_ROWS)
+    rebalanced = store.save(REBALANCED_LEDGER, ledger_audits.rebalance(ledger))
     if adopt:
         store.commit(Overwrite(LEDGER_ROWS, rebalanced))
+        republish(store, None, LEDGER_ROWS)
     return rebalanced.selectExpr(
         "row_id", *ACCOUNT, "total AS new_total", "suppressed", "solde AS new_solde", "changed"
     )
@@ -74,4 +77,5 @@ def unusual_movements(
     spreads: int = 6,
 ) -> DataFrame:
     """Find the sales that are out of all proportion for their account."""
-    return outsized_sales(Store(spark, data_dir, store_dir).read(LEDGER_ROWS), min_sales, spreads)
+    ledger = Store(spark, data_dir, store_dir).read_once(LEDGER_ROWS)
+    return outsized_sales(ledger, min_sales, spreads)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ardoise.operators import crawls, directory, identity
 from ardoise.operators.core.joins import spread_join
+from ardoise.plans.publishing import republish
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Replace, Store, Upsert
 from ardoise.sources.tables import (
@@ -65,6 +66,7 @@ def directory_refresh(
     """Rebuild directories from the newest complete crawls; a broken crawl replaces nothing."""
     store = Store(spark, data_dir, store_dir)
     rebuild_directories(store, store.read(LISTING_PAGES, tenant_id))
+    republish(store, tenant_id, CUSTOMER_KEYS)
     return store.read(CUSTOMER_KEYS, tenant_id)
 
 
@@ -85,6 +87,7 @@ def directory_bootstrap(
     )
     empty = tenants.where("origin = 'crawled'")
     rebuild_directories(store, store.read(LISTING_PAGES, tenant_id), only=empty)
+    republish(store, tenant_id, CUSTOMER_KEYS)
 
     listed = spread_join(store.read(CUSTOMER_KEYS, tenant_id), tenants, ["tenant_id"], by=["nom"])
     booked = store.read(LEDGER_ROWS, tenant_id).selectExpr(*ACCOUNT, "true AS booked").distinct()
@@ -127,14 +130,20 @@ def directory_dedup(spark: SparkSession, data_dir: str, store_dir: str | None =
     return directory.line_verdicts(directory.customer_lines(listing))
 
 
-def directory_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def directory_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+) -> DataFrame:
     """Add and update directory entries from the delivered crawls, deleting none."""
     store = Store(spark, data_dir, store_dir)
-    seen = directory.sightings(directory.customer_lines(store.read(DIRECTORY_LISTING)))
-    merged = materialize(
-        directory.merge_entries(store.read(CUSTOMER_KEYS), directory.newest_entries(seen))
-    )
+    seen = directory.sightings(directory.customer_lines(store.read(DIRECTORY_LISTING, tenant_id)))
+    stored = store.read(CUSTOMER_KEYS, tenant_id)
+    merged = materialize(directory.merge_entries(stored, directory.newest_entries(seen)))
     store.commit(Upsert(CUSTOMER_KEYS, merged.where("outcome <> 'untouched'")))
+    republish(store, tenant_id, CUSTOMER_KEYS)
     return merged
 
 
@@ -178,12 +187,16 @@ def duplicate_customer_clusters(
     return identity.contact_clusters(directory.contact_cards(listing))
 
 
+def read_lineages(store: Store, tenant_id: int | None = None) -> DataFrame:
+    """The lineages of the names in the stored directory and in the delivered crawls."""
+    listed = directory.customer_lines(store.read(DIRECTORY_LISTING, tenant_id))
+    stored = store.read(CUSTOMER_KEYS, tenant_id)
+    return identity.lineages(stored.unionByName(listed.select(stored.columns)))
+
+
 def account_lineage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Follow renames and homonyms to tell which names belong to exactly one customer key."""
-    store = Store(spark, data_dir, store_dir)
-    listed = directory.customer_lines(store.read(DIRECTORY_LISTING))
-    stored = store.read(CUSTOMER_KEYS)
-    return identity.lineages(stored.unionByName(listed.select(stored.columns)))
+    return read_lineages(Store(spark, data_dir, store_dir))
 
 
 def similar_customer_names(

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ardoise.functions.downloads import file_status, path_parts
+from ardoise.functions.downloads import file_status, is_usable, path_parts
 from ardoise.operators import downloads, requests
-from ardoise.operators.statements import Statements
+from ardoise.plans.posting import read_statements
 from ardoise.sources.landing import landing_folder, list_files
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Overwrite, Store
@@ -12,7 +12,6 @@ from ardoise.sources.tables import (
     CUSTOMER_KEYS,
     REFRESH_REQUESTS,
     STATEMENT_FILES,
-    STATEMENT_WORDS,
     Table,
 )
 
@@ -89,11 +88,18 @@ def retry_outcomes(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return outcomes
 
 
-def run_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def run_report(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+) -> DataFrame:
     """Sum up each download run: customers served and failed, rows read, and warnings."""
     store = Store(spark, data_dir, store_dir)
-    statements = Statements(store.read(STATEMENT_WORDS))
-    return downloads.run_figures(store.read(STATEMENT_FILES), statements.reconciliation)
+    logged = store.read(STATEMENT_FILES, tenant_id)
+    usable = materialize(logged.where(is_usable()).select("statement_id").distinct())
+    return downloads.run_figures(logged, read_statements(store, usable).reconciliation)
 
 
 def statement_coverage(

@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.downloads import FETCH_ORDER, fetch_order, is_usable
-from ardoise.operators.core.joins import spread_join
+from ardoise.operators.core.blocks import reserve_ids
+from ardoise.operators.core.joins import listed_in, spread_join
 from ardoise.operators.core.ranking import last_per_key
 from ardoise.operators.core.sizes import fits_broadcast
 from ardoise.operators.lines import STATEMENT
 from ardoise.operators.statements import Statements, section_bounds
-from ardoise.plans.extraction import DECODED_FILES
 from ardoise.plans.statements import BALANCE_WARNINGS, REJECTED_LINES, log_warnings
-from ardoise.settings import block_rows
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Append, Replace, Store, Upsert
 from ardoise.sources.tables import (
@@ -31,8 +30,6 @@ from ardoise.sources.tables import (
     Table,
 )
 
-_MAX_LISTED_STATEMENTS = 500
-
 # The statement in force for each account. It is committed together with the ledger, so it is also
 # the progress from which a stopped run resumes.
 POSTED_STATEMENTS = Table(
@@ -47,10 +44,8 @@ def words_of(store: Store, statements: DataFrame) -> DataFrame:
     """The words of the given statements."""
     words, wanted = store.read(STATEMENT_WORDS), statements.select(*STATEMENT)
     # A short list becomes a filter, with which the scan skips the words of other statements.
-    short = min(_MAX_LISTED_STATEMENTS, block_rows(store.spark))
-    if len(few := wanted.take(short + 1)) <= short:
-        listed = ", ".join(str(row.statement_id) for row in few)
-        return words.where(f"statement_id IN ({listed or 'NULL'})")
+    if (listed := listed_in(wanted)) is not None:
+        return words.where(listed)
     return spread_join(words, wanted, STATEMENT, "left_semi", by=["page_no"])
 
 
@@ -68,34 +63,43 @@ def read_statements(store: Store, statements: DataFrame) -> Statements:
     return Statements(words_of(store, statements))
 
 
-def _with_progress(store: Store, accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add where an account's rows (``posted``) and its closing balance (``stated``) came from.
+def _with_progress(
+    store: Store, accounts: DataFrame, keys: Sequence[str], scope: Column, reload: bool
+) -> DataFrame:
+    """Add an account's ``closing`` row, and the downloads that were ``posted`` and ``stated`` it.
 
     Both compare with ``fetch_order``. Where unknown they hold nulls, which precede every download.
     """
-    posted = store.read(POSTED_STATEMENTS).selectExpr(
-        *ACCOUNT, *FETCH_ORDER, "client_key AS posted_key"
+    posted, closings = (
+        store.read(table).where(scope).select(*ACCOUNT, F.struct(*columns).alias(name))
+        for name, table, columns in (
+            ("rows", POSTED_STATEMENTS, ["client_key", *FETCH_ORDER]),
+            ("closing", CLOSING_BALANCES, ["solde", "stated", "delivered"]),
+        )
     )
-    stated = store.read(CLOSING_BALANCES).where("as_of IS NOT NULL")
-    # Once a name has moved to another key, what the old key delivered no longer counts.
-    counts = F.expr("posted_key IS NULL OR posted_key = client_key")
 
-    def origin(*columns: str) -> Column:
-        pairs = zip(columns, FETCH_ORDER, strict=True)
-        return F.struct(*(F.when(counts, F.col(column)).alias(name) for column, name in pairs))
+    def origin(source: Column) -> Column:
+        # Once a name has moved to another key, what the old key delivered no longer counts.
+        counts = F.lit(not reload) & (source["client_key"] == F.col("client_key"))
+        return F.struct(*(F.when(counts, source[name]).alias(name) for name in FETCH_ORDER))
 
-    known = posted.join(stated, ACCOUNT, "full")
+    known = posted.join(closings, ACCOUNT, "full")
     return spread_join(accounts.select(*keys, "nom"), known, ACCOUNT, "left", by=keys).select(
         *keys,
         "nom",
-        origin(*FETCH_ORDER).alias("posted"),
-        origin("as_of", "source_id").alias("stated"),
+        "closing",
+        origin(F.col("rows")).alias("posted"),
+        origin(F.col("closing.stated")).alias("stated"),
     )
 
 
 class Posting:
     """What the ``downloads`` bring to the ``accounts`` that they match on ``keys``.
 
+    With ``reload``, earlier postings count for nothing: the newest of these downloads replaces the
+    account even if it, or a newer one, has been posted before. ``scope`` is a condition on the
+    account that all ``accounts`` meet, and spares reading the progress of others.
+
     Many names can share a key that has many downloads. Both sides are therefore reduced to one row
     per key before they meet, and no account is ever paired with all downloads of its key.
     """
@@ -106,9 +110,13 @@ class Posting:
         accounts: DataFrame,
         downloads: DataFrame,
         keys: Sequence[str] = CUSTOMER,
+        *,
+        reload: bool = False,
+        scope: Column | None = None,
     ):
-        self._store, self._keys = store, keys
-        self._accounts = materialize(_with_progress(store, accounts, keys))
+        self._store, self._keys, self._reload = store, keys, reload
+        scope = F.lit(True) if scope is None else scope
+        self._accounts = materialize(_with_progress(store, accounts, keys, scope, reload))
         self.outstanding = materialize(self._outstanding(downloads))
 
     def post(self, *also: Append) -> DataFrame:
@@ -116,38 +124,34 @@ class Posting:
 
         Returns the accounts whose rows were replaced, each with its statement.
         """
-        winners = materialize(self._newer_than("posted", self.outstanding))
-        statements = read_statements(self._store, self.outstanding)
-        owners = winners.select(*ACCOUNT, *STATEMENT)
-        rows = spread_join(statements.ledger, owners, STATEMENT, by=["line_no"]).withColumns(
-            {"row_id": F.col("seq"), "reference": F.lit(None)}
-        )
+        newer = self._with_newest(self.outstanding).where(fetch_order() > F.col("posted"))
+        offers = newer.select(POSTED_STATEMENTS.columns)
+        winners = materialize(self._per_account(offers, FETCH_ORDER))
+        statements = read_statements(self._store, winners)
+        summary = materialize(statements.reconciliation)
         written = self._store.commit(
-            Replace(LEDGER_ROWS, rows, keys=winners),
-            self._closings(statements.bounds),
+            Replace(LEDGER_ROWS, self._numbered(statements.ledger, winners, summary), keys=winners),
+            self._changed(self._closings(self._stating(winners, summary))),
             Upsert(POSTED_STATEMENTS, winners),
-            Upsert(REJECTED_LINES, statements.rejected),
-            Upsert(BALANCE_WARNINGS, statements.reconciliation.where("status = 'unbalanced'")),
+            self._findings(REJECTED_LINES, statements.rejected, winners),
+            self._findings(BALANCE_WARNINGS, summary.where("status = 'unbalanced'"), winners),
             *also,
         )
         log_warnings(written)
         return winners
 
-    def post_closings(self) -> None:
-        """Commit the closing balances alone."""
+    def post_closings(self) -> DataFrame:
+        """Commit the closing balances alone; return the accounts that a statement gives one."""
         store, wanted = self._store, self.outstanding
         read_all = _cheaper_to_read_all(store, wanted)
         words = store.read(STATEMENT_WORDS) if read_all else words_of(store, wanted)
-        store.commit(self._closings(section_bounds(words)))
+        closings = materialize(self._closings(section_bounds(words)))
+        store.commit(self._changed(closings))
+        return closings.select(*ACCOUNT, "stated.statement_id")
 
     def _outstanding(self, downloads: DataFrame) -> DataFrame:
         """The usable downloads that may change the rows or closing balance of some account."""
         usable = downloads.where(is_usable()).select(*CUSTOMER, "request_id", *FETCH_ORDER)
-        usable = usable.distinct()
-        if self._store.exists(DECODED_FILES):
-            # A file that has not been decoded must not pass for a statement without movements.
-            decoded = self._store.read(DECODED_FILES).where("fault IS NULL")
-            usable = usable.join(decoded, STATEMENT, "left_semi")
         reached = self._accounts.groupBy(*self._keys).agg(
             F.min("posted").alias("oldest_rows"),
             F.max("posted").alias("newest_rows"),
@@ -156,20 +160,61 @@ class Posting:
         order = fetch_order()
         in_force = (order == F.col("oldest_rows")) & (order == F.col("newest_rows"))
         return (
-            spread_join(usable, reached, self._keys, by=STATEMENT)
+            spread_join(usable.distinct(), reached, self._keys, by=STATEMENT)
             .where((order > F.least("oldest_rows", "oldest_closing")) & ~in_force)
             .select(usable.columns)
         )
 
-    def _newer_than(self, progress: str, downloads: DataFrame) -> DataFrame:
-        """Each account with its newest download, if that is past the given column of progress."""
+    def _with_newest(self, downloads: DataFrame, how: str = "inner") -> DataFrame:
         newest = last_per_key(downloads, self._keys, FETCH_ORDER)
-        offered = spread_join(self._accounts, newest, self._keys, by=["nom"])
-        newer = offered.where(fetch_order() > F.col(progress)).select("nom", *newest.columns)
-        return last_per_key(newer, ACCOUNT, FETCH_ORDER)
+        return spread_join(self._accounts, newest, self._keys, how, by=["nom"])
+
+    def _per_account(self, offers: DataFrame, order: Sequence[str]) -> DataFrame:
+        """An account has one customer key, but may be named in many requests."""
+        return offers if self._keys == CUSTOMER else last_per_key(offers, ACCOUNT, order)
+
+    def _numbered(self, ledger: DataFrame, winners: DataFrame, summary: DataFrame) -> DataFrame:
+        """The winners' rows, with consecutive ids that follow all ids used before."""
+        counts = summary.where("row_count > 0").select(*STATEMENT, "row_count")
+        owners = spread_join(winners.select(*ACCOUNT, *STATEMENT), counts, STATEMENT, by=["nom"])
+        owners = reserve_ids(owners, ACCOUNT, "row_count", after=self._store.last_id(LEDGER_ROWS))
+        return spread_join(ledger, materialize(owners), STATEMENT, by=["line_no"]).withColumns(
+            {"row_id": F.col("id_before") + F.col("seq"), "reference": F.lit(None)}
+        )
 
-    def _closings(self, bounds: DataFrame) -> Upsert:
+    def _findings(self, table: Table, rows: DataFrame, winners: DataFrame) -> Append:
+        """Reading a statement again withdraws what was found in it the first time."""
+        return Replace(table, rows, keys=winners) if self._reload else Upsert(table, rows)
+
+    def _stating(self, winners: DataFrame, summary: DataFrame) -> DataFrame:
+        """The ``closing`` of the winners, and of other statements that none of those outdates."""
+        read = summary.selectExpr(*STATEMENT, "closing_printed AS closing")
+        settled = (
+            self.outstanding.join(read.where("closing IS NOT NULL"), STATEMENT, "left_semi")
+            .groupBy(*self._keys)
+            .agg(F.max(fetch_order()).alias("settled"))
+        )
+        others = self.outstanding.join(winners, STATEMENT, "left_anti")
+        fallbacks = spread_join(others, settled, self._keys, "left", by=STATEMENT).where(
+            F.isnull("settled") | (fetch_order() > F.col("settled"))
+        )
+        bounds = section_bounds(words_of(self._store, materialize(fallbacks.select(*STATEMENT))))
+        return read.unionByName(bounds.select(read.columns))
+
+    def _closings(self, bounds: DataFrame) -> DataFrame:
+        """The closing rows of the accounts for which any statement, old or new, states one."""
         stated = bounds.where("closing IS NOT NULL").selectExpr(*STATEMENT, "closing AS solde")
-        closings = self._newer_than("stated", self.outstanding.join(stated, STATEMENT))
-        origin = {"fetched_at": "as_of", "statement_id": "source_id"}
-        return Upsert(CLOSING_BALANCES, closings.withColumnsRenamed(origin))
+        offered = self._with_newest(materialize(self.outstanding.join(stated, STATEMENT)), "left")
+        is_newer = F.isnotnull("solde") & (fetch_order() > F.col("stated"))
+        newest = F.when(is_newer, F.struct("client_key", *FETCH_ORDER, "solde")).when(
+            F.isnotnull("stated.statement_id"), F.col("closing.stated")
+        )
+        closings = offered.select(*ACCOUNT, "closing", newest.alias("stated"))
+        order = [f"stated.{name}" for name in FETCH_ORDER]
+        return self._per_account(closings.where("stated IS NOT NULL"), order)
+
+    @staticmethod
+    def _changed(closings: DataFrame) -> Upsert:
+        same = F.expr("stated <=> closing.stated AND stated.solde <=> closing.solde")
+        rows = closings.where(~same).select(*ACCOUNT, "stated.solde", "stated", "closing.delivered")
+        return Upsert(CLOSING_BALANCES, rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ardoise.operators import products
 from ardoise.operators.core.ranking import last_per_key
+from ardoise.plans.publishing import republish
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Append, Replace, Store, Upsert
 from ardoise.sources.tables import (
@@ -20,7 +21,7 @@ from ardoise.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-# The batches that have been dealt with. A batch that is delivered again is recognised here.
+# The batches whose lines have been written. One that is delivered again is recognised here.
 TAKEN_BATCHES = Table(
     "taken_batches", "batch_id bigint, tenant_id bigint, nom string", key=("batch_id",)
 )
@@ -29,46 +30,78 @@ _BATCH_ORDER = ["made_at", "batch_id"]
 
 
 def append_batches(store: Store, batches: DataFrame) -> None:
-    """Add the lines of the batches not taken before, and the closing balances they bring."""
+    """Add the lines of the batches not taken before, and apply the closing balances of all."""
     if added := store.missing_columns(PRODUCT_ROWS):
         log.info("adding the columns %s to %s; earlier rows read as null", added, PRODUCT_ROWS.name)
     taken = store.read(TAKEN_BATCHES)
     fresh = materialize(batches.dropDuplicates(["batch_id"]).join(taken, "batch_id", "left_anti"))
-    stating = fresh.where("solde_final IS NOT NULL").drop("entries")
-    closings = (
-        last_per_key(stating, ACCOUNT, _BATCH_ORDER)
-        .join(store.read(CLOSING_BALANCES).where("as_of IS NOT NULL"), ACCOUNT, "left")
-        .where(F.isnull("as_of") | (F.struct(*_BATCH_ORDER) > F.struct("as_of", "source_id")))
-        .selectExpr(*ACCOUNT, "solde_final AS solde", "made_at AS as_of", "batch_id AS source_id")
-    )
     store.commit(
-        Append(PRODUCT_ROWS, products.batch_lines(fresh)),
+        Append(PRODUCT_ROWS, products.numbered_lines(fresh, store.last_id(PRODUCT_ROWS))),
         Append(TAKEN_BATCHES, fresh),
-        Upsert(CLOSING_BALANCES, closings),
+        Upsert(CLOSING_BALANCES, _changed_closings(store.read(CLOSING_BALANCES), batches)),
     )
 
 
-def product_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def _changed_closings(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """The newest balance delivered, now or before, for the accounts that these batches go to."""
+    offer = F.when(F.isnotnull("solde"), F.struct(*_BATCH_ORDER, "solde"))
+    offers = batches.withColumnRenamed("solde_final", "solde").groupBy(*ACCOUNT)
+    return (
+        offers.agg(F.max(offer).alias("offer"))
+        .join(stored, ACCOUNT, "left")
+        .withColumn("newest", F.greatest("offer", "delivered"))
+        .where("newest IS NOT NULL AND NOT (newest <=> delivered AND newest.solde <=> solde)")
+        .selectExpr(*ACCOUNT, "newest.solde", "stated", "newest AS delivered")
+    )
+
+
+def product_append(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+) -> DataFrame:
     """Add the delivered product lines to the stored ones, each batch once; return the table.
 
     Lines stored before the table had a ``reference`` column stay where they are and read as null
     in it.
     """
     store = Store(spark, data_dir, store_dir)
-    append_batches(store, store.read(PRODUCT_BATCHES))
-    return products.with_origin(store.read(PRODUCT_ROWS))
+    append_batches(store, store.read(PRODUCT_BATCHES, tenant_id))
+    republish(store, tenant_id, PRODUCT_ROWS, CLOSING_BALANCES)
+    return products.with_origin(store.read(PRODUCT_ROWS, tenant_id))
 
 
-def product_replace(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Make each account's newest batch its only product lines, even if that batch is empty."""
+def product_replace(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+) -> DataFrame:
+    """Make each account's newest batch its only product lines, even if that batch is empty.
+
+    Only that batch counts as taken; product_append can still add the others.
+    """
     store = Store(spark, data_dir, store_dir)
-    batches = store.read(PRODUCT_BATCHES)
-    newest = last_per_key(batches, ACCOUNT, _BATCH_ORDER)
+    up_to_date = (
+        store.read(PRODUCT_ROWS, tenant_id)
+        .groupBy(*ACCOUNT)
+        .agg(
+            F.max("batch_id").alias("batch_id"),
+            F.expr("count(batch_id) = count(*) AND min(batch_id) = max(batch_id) AS one_batch"),
+        )
+        .where("one_batch")
+    )
+    newest = last_per_key(store.read(PRODUCT_BATCHES, tenant_id), ACCOUNT, _BATCH_ORDER)
+    due = materialize(newest.join(up_to_date, [*ACCOUNT, "batch_id"], "left_anti"))
     store.commit(
-        Replace(PRODUCT_ROWS, products.batch_lines(newest), keys=newest),
-        Upsert(TAKEN_BATCHES, batches.select("batch_id", *ACCOUNT).distinct()),
+        Replace(PRODUCT_ROWS, products.numbered_lines(due, store.last_id(PRODUCT_ROWS)), keys=due),
+        Upsert(TAKEN_BATCHES, due),
     )
-    return products.with_origin(store.read(PRODUCT_ROWS))
+    republish(store, tenant_id, PRODUCT_ROWS)
+    return products.with_origin(store.read(PRODUCT_ROWS, tenant_id))
 
 
 def product_ledger_reconcile(

@@ -4,6 +4,7 @@ Both write plain Parquet with one folder per pharmacy, so that access can be gra
 new edition is written beside the old one and takes its place only when a commit points to it.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,18 +45,15 @@ STORE_TABLES = {
 PUBLISHED_TABLES = Table(
     "published_tables",
     "tenant_id bigint, table_name string, store_name string, row_count bigint,"
-    " amount_sum decimal(28,2), checksum bigint, edition string",
+    " account_count bigint, amount_sum decimal(28,2), checksum bigint, edition string",
     key=("tenant_id", "table_name"),
 )
 
-EXPORT_RECORDS = Table(
-    "export_records",
-    "tenant_id bigint, nom string, line_no bigint, file_name string, csv_line string",
-)
+# The folder that holds the records of the latest export.
 EXPORT_EDITION = Table("export_edition", "edition string")
 
 _COPY = list(PUBLISHED_TABLES.key)
-_FIGURES = ["row_count", "amount_sum", "checksum"]
+_FIGURES = ["row_count", "account_count", "amount_sum", "checksum"]
 
 
 def _write_by_tenant(rows: DataFrame, folder: str, *order: str) -> None:
@@ -78,6 +76,7 @@ def _figures(copies: DataFrame, tables: dict[Table, DataFrame]) -> DataFrame:
         rows.groupBy("tenant_id").agg(
             F.lit(table.name).alias("table_name"),
             money_sum(STORE_TABLES[table] or F.lit(0).cast(MONEY)).alias("amount_sum"),
+            F.count_distinct("nom").alias("account_count"),
             *fingerprint(table.columns),
         )
         for table, rows in tables.items()
@@ -86,38 +85,53 @@ def _figures(copies: DataFrame, tables: dict[Table, DataFrame]) -> DataFrame:
     return materialize(figures.fillna(0, _FIGURES))
 
 
-def store_publish(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    tenant_id: int | None = None,
-) -> DataFrame:
-    """Give each pharmacy a verified copy of its four tables. Unchanged copies are left alone."""
-    store = Store(spark, data_dir, store_dir)
-    sources = {table: store.read(table, tenant_id) for table in STORE_TABLES}
+def publish(store: Store, tenant_id: int | None, tables: Iterable[Table]) -> DataFrame:
+    """Write and verify the copies of the tables that have changed; return the sources' figures."""
+    spark = store.spark
+    sources = {table: store.read(table, tenant_id) for table in tables}
     copies = store.read(PHARMACIES, tenant_id).select(
         "tenant_id",
-        F.explode(F.lit([table.name for table in STORE_TABLES])).alias("table_name"),
+        F.explode(F.lit([table.name for table in sources])).alias("table_name"),
         store_name("login_email").alias("store_name"),
     )
     expected = _figures(copies, sources)
     stale = expected.join(store.read(PUBLISHED_TABLES, tenant_id), expected.columns, "left_anti")
     edition = store.new_folder("published")
 
-    def publish(table: Table) -> DataFrame:
+    def write(table: Table) -> DataFrame:
         due = stale.where(F.col("table_name") == table.name).select("tenant_id")
         order = ["nom", *table.row_id]
         rows = spread_join(sources[table], due, ["tenant_id"], "left_semi", by=order)
         _write_by_tenant(rows, f"{edition}/{table.name}", *order)
         return spark.read.schema(table.schema).parquet(f"{edition}/{table.name}")
 
-    written = dict(zip(sources, side_by_side(spark, publish, sources), strict=True))
+    written = dict(zip(sources, side_by_side(spark, write, sources), strict=True))
     arrived = _figures(stale.drop(*_FIGURES), written)
     if wrong := arrived.join(stale, stale.columns, "left_anti").take(5):
         raise VerificationError(f"{edition} differs from its source, for instance in {wrong}")
     store.commit(Upsert(PUBLISHED_TABLES, arrived.withColumn("edition", F.lit(edition))))
+    return expected
+
+
+def republish(store: Store, tenant_id: int | None, *tables: Table) -> None:
+    """Keep the pharmacies' copies of tables current, once a store has begun to publish."""
+    if store.exists(PUBLISHED_TABLES):
+        publish(store, tenant_id, tables)
 
+
+def store_publish(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+) -> DataFrame:
+    """Give each pharmacy a verified copy of its four tables. Unchanged copies are left alone.
+
+    From then on, every batch job that changes one of the tables ends by publishing it again.
+    """
+    store = Store(spark, data_dir, store_dir)
+    expected = publish(store, tenant_id, STORE_TABLES)
     source = expected.select(*_COPY, F.struct(*_FIGURES).alias("source"))
     verified = F.struct(*_FIGURES) == F.col("source")
     return (
@@ -136,28 +150,63 @@ def read_published(store: Store, tenant_id: int, table: Table) -> DataFrame:
     return _read_tenant(store.spark, table, f"{listed.edition}/{table.name}", tenant_id)
 
 
+def fetch(store: Store, table: Table, tenant_id: int | None) -> DataFrame:
+    """One table of the published stores of all pharmacies, or of one. A missing copy is empty."""
+    if tenant_id is not None:
+        return read_published(store, tenant_id, table)
+    listed = store.read(PUBLISHED_TABLES).where(F.col("table_name") == table.name)
+    if listed.isEmpty():
+        return table.empty(store.spark)
+    # A file lies in <edition>/<table>/tenant_id=<id>, and the editions in force vary by pharmacy.
+    reader = store.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+    folders = F.reverse(F.split("_metadata.file_path", "/"))
+    rows = reader.parquet(f"{store.root}/published/*/{table.name}").withColumns(
+        {"tenant_id": F.substring_index(folders[1], "=", -1).cast("long"), "edition": folders[3]}
+    )
+    in_force = listed.select("tenant_id", F.substring_index("edition", "/", -1).alias("edition"))
+    current = spread_join(rows, in_force, in_force.columns, "left_semi", by=["nom", *table.row_id])
+    return current.select(table.columns)
+
+
+def altered(store: Store, tenant_id: int | None, fetched: dict[Table, DataFrame]) -> DataFrame:
+    """The pharmacies and tables whose fetched rows are not the ones that were published."""
+    recorded = store.read(PUBLISHED_TABLES, tenant_id)
+    found = _figures(recorded.select(*_COPY), fetched)
+    return found.join(recorded, found.columns, "left_anti").select(*_COPY)
+
+
 def tenant_slug(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Name each pharmacy's store after its login, and flag the names that are not unique."""
     return store_names(Store(spark, data_dir, store_dir).read(PHARMACIES))
 
 
+def export(store: Store, ledger: DataFrame, csv_dir: str | None) -> DataFrame:
+    """Write the CSV documents of the accounts in ``ledger``, and return their records."""
+    edition, records = store.new_folder("export_records"), materialize(export_records(ledger))
+    _write_by_tenant(records, edition, "nom", "line_no")
+    store.commit(Overwrite(EXPORT_EDITION, store.spark.sql("SELECT ? AS edition", [edition])))
+    if csv_dir:
+        _write_documents(records, csv_dir)
+    return records
+
+
 def ledger_csv_export(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+    nom: str | None = None,
+    csv_dir: str | None = None,
 ) -> DataFrame:
-    """Render every account as a CSV document, and return the documents' records.
+    """Render every account, or some, as a CSV document, and return the documents' records.
 
-    The store keeps the records as UTF-8 rows sorted by name and line, in a folder per pharmacy,
-    and ``download_export`` delivers any one document from there. With ``csv_dir``, all documents
-    are also written there as text, at the price of a file per account.
+    The store keeps the records as UTF-8 rows sorted by name and line, in a folder per pharmacy;
+    the table export_edition says where. With ``csv_dir``, the documents are also written there as
+    text, at the price of a file per account.
     """
     store = Store(spark, data_dir, store_dir)
-    edition = store.new_folder(EXPORT_RECORDS.name)
-    records = materialize(export_records(store.read(LEDGER_ROWS)))
-    _write_by_tenant(records, edition, "nom", "line_no")
-    store.commit(Overwrite(EXPORT_EDITION, spark.sql("SELECT ? AS edition", [edition])))
-    if csv_dir:
-        _write_documents(records, csv_dir)
-    return records
+    return export(store, store.read_once(LEDGER_ROWS, tenant_id, nom), csv_dir)
 
 
 def _write_documents(records: DataFrame, folder: str) -> None:
@@ -169,12 +218,9 @@ def _write_documents(records: DataFrame, folder: str) -> None:
 
 
 def read_export(store: Store, tenant_id: int, nom: str) -> DataFrame:
-    """The records of one account's latest export, in order."""
-    latest = store.read(EXPORT_EDITION).first()
-    if latest is None:
-        raise FileNotFoundError(f"{store.root} has no exports yet; run ledger_csv_export first")
-    records = _read_tenant(store.spark, EXPORT_RECORDS, latest.edition, tenant_id)
-    return records.where(F.col("nom") == nom).orderBy("line_no")
+    """The records of one account's document, in order, from its ledger as it stands."""
+    own = store.read(LEDGER_ROWS, tenant_id, nom).where(F.col("nom") == nom)
+    return export_records(own).orderBy("line_no")
 
 
 def write_export(store: Store, tenant_id: int, nom: str, folder: str) -> str:

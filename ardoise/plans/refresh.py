@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from ardoise.functions.dates import day_literal
 from ardoise.functions.labels import CLASS_TOTALS
 from ardoise.operators import accounts, downloads
+from ardoise.operators.core.joins import spread_join
 from ardoise.operators.ledger_audits import compare_with_statements
-from ardoise.operators.requests import dispatch, named_tasks, worklist
+from ardoise.operators.requests import dispatch, named_requests, named_tasks, worklist
 from ardoise.period import Period
 from ardoise.plans.directory import rebuild_directories
 from ardoise.plans.downloads import UNUSABLE_DOWNLOADS
 from ardoise.plans.posting import POSTED_STATEMENTS, Posting, read_statements
+from ardoise.plans.publishing import export, republish
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import Store, Upsert
+from ardoise.sources.store import Store, Upsert, belonging_to
 from ardoise.sources.tables import (
     ACCOUNT,
     CLOSING_BALANCES,
@@ -30,6 +32,8 @@ from ardoise.sources.tables import (
 
 log = logging.getLogger(__name__)
 
+_BOOKS = (LEDGER_ROWS, CLOSING_BALANCES)
+
 CUSTOMER_OUTCOMES = Table(
     "customer_outcomes",
     "tenant_id bigint, nom string, client_key string, outcome string, last_error string",
@@ -37,12 +41,14 @@ CUSTOMER_OUTCOMES = Table(
 )
 
 
-def refresh_accounts(store: Store, directory: DataFrame, logged: DataFrame) -> DataFrame:
+def refresh_accounts(
+    store: Store, directory: DataFrame, logged: DataFrame, tenant_id: int | None = None
+) -> DataFrame:
     """Post the logged downloads to the directory's accounts and report how each customer fared.
 
     Returns the accounts whose rows were replaced.
     """
-    replaced = Posting(store, directory, logged).post(
+    replaced = Posting(store, directory, logged, scope=belonging_to(tenant_id)).post(
         Upsert(UNUSABLE_DOWNLOADS, downloads.unusable(logged)),
         Upsert(CUSTOMER_OUTCOMES, downloads.customer_outcomes(directory, logged)),
     )
@@ -64,13 +70,13 @@ def statement_refresh(
     A statement without movements empties its account. Accounts without one keep their rows.
     """
     store = Store(spark, data_dir, store_dir)
-    refresh_accounts(
-        store, store.read(CUSTOMER_KEYS, tenant_id), store.read(STATEMENT_FILES, tenant_id)
-    )
+    directory = store.read(CUSTOMER_KEYS, tenant_id)
+    refresh_accounts(store, directory, store.read(STATEMENT_FILES, tenant_id), tenant_id)
+    republish(store, tenant_id, *_BOOKS)
     ledger = store.read(LEDGER_ROWS, tenant_id)
     # Posted rows are numbered from 1 already.
-    posted = ledger.where("statement_id IS NOT NULL").withColumn("seq", F.col("row_id"))
-    return posted.unionByName(accounts.numbered(ledger.where("statement_id IS NULL"))).select(
+    posted, kept = ledger.where("seq IS NOT NULL"), ledger.where("seq IS NULL")
+    return posted.unionByName(accounts.numbered(kept)).select(
         *ACCOUNT, "seq", "statement_id", "date_text", "reference", "libelle", "total", "solde"
     )
 
@@ -87,7 +93,8 @@ def named_customer_refresh(
 ) -> DataFrame:
     """Post the statements that users asked for by customer name, and touch no other account.
 
-    The options narrow the requests to one pharmacy, one name, or one period.
+    What was asked for replaces the account, whatever has been posted to it before. The options
+    narrow the requests to one pharmacy, one name, or one period.
     """
     store = Store(spark, data_dir, store_dir)
     tasks = named_tasks(
@@ -101,7 +108,9 @@ def named_customer_refresh(
         )
     tasks = materialize(tasks)
     before = accounts.last_balances(store.read(LEDGER_ROWS, tenant_id, nom))
-    replaced = Posting(store, tasks, store.read(STATEMENT_FILES, tenant_id), downloads.TASK).post()
+    logged, scope = store.read(STATEMENT_FILES, tenant_id), belonging_to(tenant_id, nom)
+    replaced = Posting(store, tasks, logged, downloads.TASK, reload=True, scope=scope).post()
+    republish(store, tenant_id, *_BOOKS)
     after = accounts.last_balances(store.read(LEDGER_ROWS, tenant_id, nom))
     closings = accounts.printed_closings(store.read(CLOSING_BALANCES, tenant_id, nom), "closing")
     return (
@@ -114,6 +123,42 @@ def named_customer_refresh(
     )
 
 
+def account_reload(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+    nom: str | None = None,
+    csv_dir: str | None = None,
+) -> DataFrame:
+    """Post accounts again from their newest statement, and export just those.
+
+    This is for when lost pages have arrived. It reloads the account ``nom``, or else every account
+    that a request names. Returns the CSV records, with the number of rows the account had before.
+    """
+    store = Store(spark, data_dir, store_dir)
+    wanted = store.read(CUSTOMER_KEYS, tenant_id, nom)
+    logged = store.read(STATEMENT_FILES, tenant_id)
+    if not nom:
+        named = named_requests(store.read(REFRESH_REQUESTS, tenant_id)).select(*ACCOUNT).distinct()
+        wanted = wanted.join(named, ACCOUNT, "left_semi")
+    before = accounts.last_balances(store.read(LEDGER_ROWS, tenant_id, nom))
+    posting = Posting(store, wanted, logged, reload=True, scope=belonging_to(tenant_id, nom))
+    reloaded = materialize(
+        posting.post()
+        .join(before, ACCOUNT, "left")
+        .selectExpr(*ACCOUNT, "statement_id", "coalesce(row_count, 0) AS rows_before")
+    )
+    republish(store, tenant_id, *_BOOKS)
+
+    ledger = store.read(LEDGER_ROWS, tenant_id, nom)
+    own = materialize(spread_join(ledger, reloaded, ACCOUNT, "left_semi", by=["row_id"]))
+    return spread_join(export(store, own, csv_dir), reloaded, ACCOUNT, by=["line_no"]).select(
+        *ACCOUNT, "line_no", "statement_id", "rows_before", "file_name", "csv_line"
+    )
+
+
 def statement_refresh_restart(
     spark: SparkSession,
     data_dir: str,
@@ -163,7 +208,9 @@ def full_refresh(
     store = Store(spark, data_dir, store_dir)
     rebuild_directories(store, store.read(LISTING_PAGES, tenant_id))
     directory = materialize(store.read(CUSTOMER_KEYS, tenant_id).drop("crawl_id"))
-    refresh_accounts(store, directory, store.read(STATEMENT_FILES, tenant_id))
+    republish(store, tenant_id, CUSTOMER_KEYS)
+    refresh_accounts(store, directory, store.read(STATEMENT_FILES, tenant_id), tenant_id)
+    republish(store, tenant_id, *_BOOKS)
 
     entry = [*ACCOUNT, "client_key"]
     posted = store.read(POSTED_STATEMENTS, tenant_id).select(*entry, "statement_id")
@@ -199,6 +246,7 @@ def requested_refresh(
     tasks, done = materialize(worklist(requests, directory, logged)), F.col("status") == "done"
     posting = Posting(store, tasks.where(done), logged, downloads.TASK)
     replaced = posting.post(Upsert(UNUSABLE_DOWNLOADS, downloads.unusable(logged)))
+    republish(store, tenant_id, CUSTOMER_KEYS, *_BOOKS)
 
     covered = tasks.groupBy("request_id").agg(
         F.count("*").alias("customers"), F.count_if(done).alias("delivered")
@@ -207,26 +255,30 @@ def requested_refresh(
     return calls.join(covered, "request_id", "left").join(posted, "request_id", "left").fillna(0)
 
 
-def closing_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def closing_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    tenant_id: int | None = None,
+) -> DataFrame:
     """Update only the closing balances; a statement that states none leaves the stored one."""
     store = Store(spark, data_dir, store_dir)
-    before = store.read(CLOSING_BALANCES).select(*ACCOUNT, F.struct("source_id").alias("before"))
-    Posting(store, store.read(CUSTOMER_KEYS), store.read(STATEMENT_FILES)).post_closings()
+    before = store.read(CLOSING_BALANCES, tenant_id).selectExpr(*ACCOUNT, "true AS was_stored")
+    directory, logged = store.read(CUSTOMER_KEYS, tenant_id), store.read(STATEMENT_FILES, tenant_id)
+    stated = Posting(store, directory, logged, scope=belonging_to(tenant_id)).post_closings()
+    republish(store, tenant_id, CLOSING_BALANCES)
 
     outcome = (
-        F.when(F.isnull("before"), "inserted")
-        .when(F.expr("source_id <=> before.source_id"), "kept")
+        F.when(F.isnull("was_stored"), "inserted")
+        .when(F.isnull("statement_id"), "kept")
         .otherwise("replaced")
     )
     return (
-        store.read(CLOSING_BALANCES)
+        store.read(CLOSING_BALANCES, tenant_id)
         .join(before, ACCOUNT, "left")
-        .select(
-            *ACCOUNT,
-            "solde",
-            F.when(outcome != "kept", F.col("source_id")).alias("statement_id"),
-            outcome.alias("outcome"),
-        )
+        .join(stated, ACCOUNT, "left")
+        .select(*ACCOUNT, "solde", "statement_id", outcome.alias("outcome"))
     )
 
 

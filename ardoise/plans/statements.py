@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 REJECTED_LINES = Table(
     "rejected_lines",
     "statement_id bigint, line_no bigint, line_text string, reason string",
-    key=("statement_id", "line_no"),
+    key=("statement_id",),
+    row_id=("line_no",),
 )
 
 BALANCE_WARNINGS = Table(

@@ -10,16 +10,11 @@ def landing_folder(data_dir: str) -> str:
     return f"{data_dir}/downloads"
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``size_bytes`` and ``content`` of the files at any depth of the folder.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` and ``size_bytes`` of the files at any depth of the folder; none is opened.
 
     A folder that does not exist yet has no files.
     """
     found = [folder] if Files(spark, folder).exists(folder) else []
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(found)
-    return files.selectExpr("path AS file_path", "length AS size_bytes", "content")
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``size_bytes`` of the files in the folder, none of which is opened."""
-    return read_files(spark, folder).drop("content")
+    return files.selectExpr("path AS file_path", "length AS size_bytes")

@@ -9,10 +9,10 @@ The cost of a change follows its own size, not that of the table, and nothing is
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -67,6 +67,28 @@ class _Layer(NamedTuple):
     replaces: str | None = None
 
 
+class _Written(NamedTuple):
+    """A new folder, and the ``fingerprint`` of the rows that were sent there."""
+
+    folder: str
+    schema: StructType
+    row_count: int
+    checksum: int
+
+
+def rewrite(table: Table, rows: DataFrame, tenant_id: int | None) -> Append:
+    """The change that writes a table, whose key is the pharmacy, anew for all or for one."""
+    if tenant_id is None:
+        return Overwrite(table, rows)
+    return Replace(table, rows, rows.sparkSession.sql("SELECT bigint(?) AS tenant_id", [tenant_id]))
+
+
+def belonging_to(tenant_id: int | None, nom: str | None = None) -> Column:
+    """The condition for the rows of a pharmacy and of a name, each only if it is given."""
+    wanted = F.lit(True) if tenant_id is None else F.col("tenant_id") == tenant_id
+    return wanted & (F.col("nom") == nom) if nom else wanted
+
+
 def fingerprint(columns: Iterable[str]) -> list[Column]:
     """Aggregates that tell whether two sets of rows are the same, in whatever order."""
     checksum = F.coalesce(F.bit_xor(F.xxhash64(*columns)), F.lit(0))
@@ -122,13 +144,39 @@ class Store:
             raise FileNotFoundError(f"{self.data_dir} has no table {table.name}")
         if not layers:
             return table.empty(self.spark)
-        wanted = F.lit(True) if tenant_id is None else F.col("tenant_id") == tenant_id
-        if nom:
-            wanted &= F.col("nom") == nom
-        # Only rows from before the last replacement can have been replaced.
-        cut = max((place for place, layer in enumerate(layers) if layer.replaces), default=0)
-        rows = self._scan(table.schema, [layer.rows for layer in layers[cut:]]).where(wanted)
-        return rows.unionByName(self._surviving(table, layers, cut, wanted)) if cut else rows
+        return self._resolve(table, layers, belonging_to(tenant_id, nom))
+
+    def read_once(
+        self,
+        table: Table,
+        tenant_id: int | None = None,
+        nom: str | None = None,
+        columns: Sequence[str] = ("*",),
+    ) -> DataFrame:
+        """``read`` for a job that makes several passes: replaced rows are weeded out only once."""
+        rows = self.read(table, tenant_id, nom).select(*columns)
+        changed = any(layer.replaces for layer in self._layers_of(table))
+        return materialize(rows) if changed else rows
+
+    def net_change(self, table: Table, since: int) -> Overwrite | Replace | None:
+        """All that was committed after a version, to a table whose keys are replaced whole."""
+        earlier = self._listed_in(since).get(table.name, self._starting_layers(table))
+        layers = self._layers_of(table)
+        if layers[: len(earlier)] != earlier:
+            return Overwrite(table, self.read(table))
+        if not (later := layers[len(earlier) :]):
+            return None
+        keys = self._scan(table.schema, [layer.replaces or layer.rows for layer in later])
+        rows = self._resolve(table, later, F.lit(True))
+        return Replace(table, rows, keys.select(*table.key).distinct())
+
+    def last_id(self, table: Table) -> int:
+        """The highest ``row_id`` in use. Ids only rise, so the newest rows tell it."""
+        for layer in reversed(self._layers_of(table)):
+            ids = self._scan("row_id bigint", [layer.rows]).dropna()
+            if highest := ids.orderBy(F.desc("row_id")).first():
+                return highest.row_id
+        return 0
 
     def stream(self, table: Table, **options: str) -> DataFrame:
         """An input table as a stream of its files."""
@@ -136,6 +184,14 @@ class Store:
         pattern = f"{self.data_dir}/{{{table.name}.parquet}}"
         return self.spark.readStream.schema(table.schema).options(**options).parquet(pattern)
 
+    def commits(self) -> DataFrame:
+        """A stream with one row, of no columns, for each commit."""
+        return self.spark.readStream.text(f"{self.root}/_commits/*.json").select()
+
+    def reopened(self) -> "Store":
+        """The store with all that has been committed since this view of it was opened."""
+        return Store(self.spark, self.data_dir, self.root)
+
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite one table and return it as written."""
         self.commit(Overwrite(table, rows))
@@ -147,10 +203,12 @@ class Store:
             raise ValueError("a commit takes one change per table")
         layers, counts = dict(self._layers), {}
         written = side_by_side(self.spark, self._write_change, changes)
-        for change, (added, row_count) in zip(changes, written, strict=True):
+        self._verify([folder for _, folders in written for folder in folders])
+        for change, (layer, folders) in zip(changes, written, strict=True):
             earlier = [] if isinstance(change, Overwrite) else self._layers_of(change.table)
-            layers[change.table.name] = earlier + added
-            counts[change.table.name] = row_count
+            is_empty = not any(folder.row_count for folder in folders)
+            layers[change.table.name] = earlier if is_empty else [*earlier, layer]
+            counts[change.table.name] = folders[0].row_count
         Files(self.spark, self.root).create_whole(
             self._commit_file(self.version + 1),
             self.new_folder("_drafts"),
@@ -176,13 +234,20 @@ class Store:
         self.version = bisect_left(
             range(1, 2**31), True, key=lambda version: not files.exists(self._commit_file(version))
         )
-        if self.version:
-            listed = json.loads(files.read_text(self._commit_file(self.version)))
-            self._layers = {name: [_Layer(**layer) for layer in listed[name]] for name in listed}
+        self._layers = self._listed_in(self.version)
+
+    def _listed_in(self, version: int) -> dict[str, list[_Layer]]:
+        if not version:
+            return {}
+        listed = json.loads(Files(self.spark, self.root).read_text(self._commit_file(version)))
+        return {name: [_Layer(**layer) for layer in listed[name]] for name in listed}
 
     def _layers_of(self, table: Table) -> list[_Layer]:
         if table.name in self._layers:
             return self._layers[table.name]
+        return self._starting_layers(table)
+
+    def _starting_layers(self, table: Table) -> list[_Layer]:
         path = f"{self.data_dir}/{table.name}.parquet"
         files = Files(self.spark, path)
         return [_Layer(files.absolute(path))] if files.exists(path) else []
@@ -190,6 +255,12 @@ class Store:
     def _scan(self, schema: str | StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _resolve(self, table: Table, layers: list[_Layer], wanted: Column) -> DataFrame:
+        # Only rows from before the last replacement can have been replaced.
+        cut = max((place for place, layer in enumerate(layers) if layer.replaces), default=0)
+        rows = self._scan(table.schema, [layer.rows for layer in layers[cut:]]).where(wanted)
+        return rows.unionByName(self._surviving(table, layers, cut, wanted)) if cut else rows
+
     def _surviving(self, table: Table, layers: list[_Layer], cut: int, wanted: Column) -> DataFrame:
         """The wanted rows of the layers before ``cut`` whose key no later layer replaces."""
         schema, key = f"{table.schema}, _version int", list(table.key)
@@ -210,25 +281,33 @@ class Store:
         alive = "_replaced_in IS NULL OR _version >= _replaced_in"
         return rows.where(alive).drop("_version", "_replaced_in")
 
-    def _write_change(self, change: Append) -> tuple[list[_Layer], int]:
-        """Write a change; return the layer it adds, unless that is empty, and its row count."""
+    def _write_change(self, change: Append) -> tuple[_Layer, list[_Written]]:
+        """Write a change; return its layer and its folders, that of the rows first."""
         table, rows = change.table, change.table.conform(change.rows)
-        if table.row_id:
-            # Sorted files let a reader of one account skip the pages of all others.
+        if table.key:
+            # Sorted files let a reader of one pharmacy or account skip the pages of all others.
             rows = rows.sortWithinPartitions(*table.key, *table.row_id)
         folder = self.new_folder(table.name)
-        row_count, key_count = self._write_verified(rows, folder), 0
-        replaces = folder if isinstance(change, Upsert) else None
+        written = [self._write(rows, folder)]
         if isinstance(change, Replace):
-            replaces = f"{folder}-replaces"
-            key_count = self._write_verified(change.keys.select(*table.key), replaces)
-        return [_Layer(folder, replaces)] if row_count or key_count else [], row_count
-
-    def _write_verified(self, rows: DataFrame, folder: str) -> int:
-        sent, figures = Observation(), fingerprint(rows.columns)
-        stamped = rows.observe(sent, *figures).withColumn("_version", F.lit(self.version + 1))
-        stamped.write.parquet(folder)
-        arrived = self._scan(rows.schema, [folder]).agg(*figures).first().asDict()
-        if arrived != sent.get:
-            raise VerificationError(f"{folder} holds {arrived}, but {sent.get} was written")
-        return arrived["row_count"]
+            written.append(self._write(change.keys.select(*table.key), f"{folder}-replaces"))
+        replaces = written[-1].folder if isinstance(change, Upsert | Replace) else None
+        return _Layer(folder, replaces), written
+
+    def _write(self, rows: DataFrame, folder: str) -> _Written:
+        sent = Observation()
+        observed = rows.observe(sent, *fingerprint(rows.columns))
+        observed.withColumn("_version", F.lit(self.version + 1)).write.parquet(folder)
+        return _Written(folder, rows.schema, **sent.get)
+
+    def _verify(self, written: list[_Written]) -> None:
+        """Read all folders of a commit back, in a single aggregation."""
+        hashed = (
+            self._scan(sent.schema, [sent.folder]).selectExpr(f"{at} AS at", "xxhash64(*) AS hash")
+            for at, sent in enumerate(written)
+        )
+        figures = reduce(DataFrame.union, hashed).groupBy("at").agg(F.count("*"), F.bit_xor("hash"))
+        arrived = {at: (row_count, checksum) for at, row_count, checksum in figures.collect()}
+        for at, sent in enumerate(written):
+            if arrived.get(at, (0, 0)) != (sent.row_count, sent.checksum):
+                raise VerificationError(f"{sent.folder} differs from what was written")

@@ -109,23 +109,28 @@ CUSTOMER_KEYS = Table(
     key=("tenant_id", "nom"),
 )
 
-# ``row_id`` orders the rows of an account; ``statement_id`` is the statement they came from.
+# ``row_id`` is unique and orders the rows of an account. A posted row also has the statement it
+# came from, and its place ``seq`` among that statement's movements.
 LEDGER_ROWS = Table(
     "ledger_rows",
     "row_id bigint, tenant_id bigint, nom string, date_text string, reference string,"
-    " libelle string, total decimal(18,2), solde decimal(18,2), statement_id bigint",
+    " libelle string, total decimal(18,2), solde decimal(18,2), statement_id bigint, seq bigint",
     key=("tenant_id", "nom"),
     row_id=("row_id",),
 )
 
-# ``as_of`` and ``source_id`` identify the statement or product batch that stated the balance.
+# Statements and product batches both bring closing balances. The newest of each kind is kept, as
+# ``stated`` and ``delivered``, and ``solde`` is that of the kind that was applied last.
 CLOSING_BALANCES = Table(
     "closing_balances",
-    "tenant_id bigint, nom string, solde decimal(18,2), as_of timestamp_ntz, source_id bigint",
+    "tenant_id bigint, nom string, solde decimal(18,2),"
+    " stated struct<client_key string, fetched_at timestamp_ntz, statement_id bigint,"
+    " solde decimal(18,2)>,"
+    " delivered struct<made_at timestamp_ntz, batch_id bigint, solde decimal(18,2)>",
     key=("tenant_id", "nom"),
 )
 
-# Lines of the older layout have a ``row_id``; delivered lines have ``batch_id`` and ``entry_no``.
+# Every line has a unique ``row_id``; delivered lines also have ``batch_id`` and ``entry_no``.
 PRODUCT_ROWS = Table(
     "product_rows",
     f"row_id bigint, batch_id bigint, entry_no int, tenant_id bigint, nom string, {_PRODUCT_LINE}",

@@ -12,7 +12,7 @@ from ardoise.operators.directory import SIGHTING, customer_lines, newest_entries
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Overwrite, Replace, Store, Upsert
 from ardoise.sources.tables import ACCOUNT, CUSTOMER_KEYS, DIRECTORY_LISTING, Table
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up
+from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, touched_tenants
 
 SIGHTINGS = Table(
     "sightings",
@@ -20,14 +20,15 @@ SIGHTINGS = Table(
     key=("tenant_id", "crawl_id", "client_key"),
 )
 
-STARTING_DIRECTORY = Table("starting_directory", CUSTOMER_KEYS.schema)
+STARTING_DIRECTORY = Table("starting_directory", CUSTOMER_KEYS.schema, CUSTOMER_KEYS.key)
 
 
 def merge_lines(store: Store, listing: DataFrame) -> None:
     """Merge one batch of delivered lines into the directory."""
     if not store.exists(STARTING_DIRECTORY):
         store.commit(Overwrite(STARTING_DIRECTORY, store.read(CUSTOMER_KEYS)))
-    arrived, known = materialize(sightings(customer_lines(listing))), store.read(SIGHTINGS)
+    arrived, touched = materialize(sightings(customer_lines(listing))), touched_tenants(listing)
+    known = store.read(SIGHTINGS).where(touched)
     rivals = arrived.unionByName(known.join(arrived, SIGHTING, "left_semi"))
     settled = sightings(rivals)
     names = rivals.select(*ACCOUNT).distinct()
@@ -36,7 +37,7 @@ def merge_lines(store: Store, listing: DataFrame) -> None:
     of_names = spread_join(standing, names, ACCOUNT, "left_semi", by=["crawl_id", "client_key"])
     entries = materialize(newest_entries(of_names))
     withdrawn = names.join(entries, ACCOUNT, "left_anti")
-    restored = store.read(STARTING_DIRECTORY).join(withdrawn, ACCOUNT, "left_semi")
+    restored = store.read(STARTING_DIRECTORY).where(touched).join(withdrawn, ACCOUNT, "left_semi")
     store.commit(
         Upsert(SIGHTINGS, settled), Replace(CUSTOMER_KEYS, entries.unionByName(restored), names)
     )

@@ -1,5 +1,7 @@
 """Streams that keep ledgers, product lines and account totals current."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ardoise.operators.downloads import unusable
 from ardoise.plans.downloads import UNUSABLE_DOWNLOADS
 from ardoise.plans.posting import POSTED_STATEMENTS, Posting
 from ardoise.plans.products import TAKEN_BATCHES, append_batches
-from ardoise.sources.store import Store, Upsert
+from ardoise.sources.store import Overwrite, Store, Upsert
 from ardoise.sources.tables import (
     ACCOUNT,
     CLOSING_BALANCES,
@@ -23,7 +25,7 @@ from ardoise.sources.tables import (
     STATEMENT_FILES,
     Table,
 )
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, keep_current
+from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, touched_tenants
 
 ACCOUNT_TOTALS = Table(
     "account_totals",
@@ -32,6 +34,8 @@ ACCOUNT_TOTALS = Table(
     " last_row_id bigint, balance decimal(18,2)",
     key=("tenant_id", "nom"),
 )
+# The version of the store up to which the totals reflect changes to the ledger.
+TOTALS_VERSION = Table("account_totals_version", "version int")
 
 
 def stream_statement_refresh(
@@ -45,9 +49,11 @@ def stream_statement_refresh(
     store = Store(spark, data_dir, store_dir)
 
     def post(downloads: DataFrame) -> None:
-        keys = downloads.select(*CUSTOMER).distinct()
-        served = spread_join(store.read(CUSTOMER_KEYS), keys, CUSTOMER, "left_semi", by=["nom"])
-        Posting(store, served, downloads).post(Upsert(UNUSABLE_DOWNLOADS, unusable(downloads)))
+        keys, touched = downloads.select(*CUSTOMER).distinct(), touched_tenants(downloads)
+        directory = store.read(CUSTOMER_KEYS).where(touched)
+        served = spread_join(directory, keys, CUSTOMER, "left_semi", by=["nom"])
+        posting = Posting(store, served, downloads, scope=touched)
+        posting.post(Upsert(UNUSABLE_DOWNLOADS, unusable(downloads)))
 
     catch_up(store, "statement_refresh", arrivals(store, STATEMENT_FILES, files_per_batch), post)
 
@@ -105,16 +111,49 @@ def stream_account_totals(
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Update each account's totals and balance from ledger rows that arrive in any order."""
+    """Keep each account's totals and balance current, as ledger rows arrive or jobs post them.
+
+    Delivered rows are added up in the stream's state. An account that a job has replaced is summed
+    afresh from the rows of that change alone.
+    """
     store = Store(spark, data_dir, store_dir)
-    totals = (
-        arrivals(store, LEDGER_ROWS, files_per_batch)
-        .groupBy(*ACCOUNT)
-        .agg(
-            F.count("*").alias("row_count"),
-            *class_totals(),
-            F.max("row_id").alias("last_row_id"),
-            last_balance().alias("balance"),
-        )
+    # A commit enters as a row of no account, which is enough to start a batch.
+    events = arrivals(store, LEDGER_ROWS, files_per_batch).unionByName(
+        store.commits(), allowMissingColumns=True
+    )
+
+    def merge(totals: DataFrame) -> None:
+        current = store.reopened()
+        _take_delivered_totals(current, totals.where("tenant_id IS NOT NULL"))
+        _follow_ledger_changes(current)
+
+    catch_up(store, ACCOUNT_TOTALS.name, _totals(events), merge)
+    return store.reopened().read(ACCOUNT_TOTALS)
+
+
+def _totals(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy(*ACCOUNT).agg(
+        F.count("*").alias("row_count"),
+        *class_totals(),
+        F.max("row_id").alias("last_row_id"),
+        last_balance().alias("balance"),
     )
-    return keep_current(store, ACCOUNT_TOTALS, totals)
+
+
+def _take_delivered_totals(store: Store, totals: DataFrame) -> None:
+    """Delivered rows count unless the store has put others in their place."""
+    change = store.net_change(LEDGER_ROWS, since=0)
+    if isinstance(change, Overwrite):
+        return
+    standing = totals.join(change.keys, ACCOUNT, "left_anti") if change else totals
+    if not standing.isEmpty():
+        store.commit(Upsert(ACCOUNT_TOTALS, standing))
+
+
+def _follow_ledger_changes(store: Store) -> None:
+    followed = store.read(TOTALS_VERSION).first()
+    if change := store.net_change(LEDGER_ROWS, since=followed.version if followed else 0):
+        store.commit(
+            replace(change, table=ACCOUNT_TOTALS, rows=_totals(change.rows)),
+            Overwrite(TOTALS_VERSION, store.spark.sql("SELECT ? AS version", [store.version])),
+        )

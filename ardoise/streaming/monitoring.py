@@ -7,9 +7,10 @@ from ardoise.functions.dates import seconds
 from ardoise.functions.downloads import HTTP_OK, is_usable
 from ardoise.operators.downloads import distinct_attempts
 from ardoise.operators.requests import fulfilment, statement_requests
+from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Append, Store, Upsert
 from ardoise.sources.tables import REFRESH_REQUESTS, STATEMENT_FILES, Table
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, each_once, keep_current
+from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, touched_tenants
 
 LATE_AFTER_SECONDS = 900
 SESSION_GAP_SECONDS = 900
@@ -29,10 +30,14 @@ DOWNLOAD_SLOTS = Table(
     key=("tenant_id", "slot_start"),
 )
 
+# How the figures of two batches combine, where they are not added.
+_COMBINED = {"first_at": F.min, "last_at": F.max}
+
 RECEIVED_ATTEMPTS = Table(
     "received_attempts",
     "statement_id bigint, tenant_id bigint, request_id bigint, fetched_at timestamp_ntz,"
     " http_status int, size_bytes bigint",
+    key=("tenant_id", "request_id"),
 )
 
 REQUEST_FULFILMENT = Table(
@@ -43,15 +48,30 @@ REQUEST_FULFILMENT = Table(
 )
 
 
-def _by_window(downloads: DataFrame, length: str, name: str, *aggregates: Column) -> DataFrame:
-    """Aggregate the downloads, each once, per pharmacy and window of their fetch time."""
-    needed = downloads.select(*RECEIVED_ATTEMPTS.columns, "landed_at")
-    return (
-        each_once(needed, "statement_id")
-        .groupBy("tenant_id", F.window("fetched_at", length))
-        .agg(F.count("*").alias("attempts"), *aggregates)
-        .withColumn(name, F.col("window.start"))
-    )
+def _count_by_window(
+    store: Store, table: Table, downloads: DataFrame, length: str, *aggregates: Column
+) -> DataFrame:
+    """Keep a table of the downloads, each once, per pharmacy and window of their fetch time.
+
+    The ids already counted are committed together with the figures, so a copy adds nothing, however
+    late it comes, and neither does a batch that is repeated after a crash.
+    """
+    attempt, key = ("tenant_id", "statement_id"), list(table.key)
+    counted = Table(f"{table.name}_counted", "tenant_id bigint, statement_id bigint", attempt)
+    combined = [_COMBINED.get(name, F.sum)(name).alias(name) for name in table.columns[len(key) :]]
+
+    def add(batch: DataFrame) -> None:
+        tenants = touched_tenants(batch)
+        earlier = store.read(counted).where(tenants)
+        new = materialize(batch.distinct().join(earlier, list(attempt), "left_anti"))
+        windows = new.groupBy("tenant_id", F.window("fetched_at", length).start.alias(key[1]))
+        added = windows.agg(F.count("*").alias("attempts"), *aggregates)
+        so_far = store.read(table).where(tenants).join(added, key, "left_semi")
+        totals = added.unionByName(so_far).groupBy(*key).agg(*combined)
+        store.commit(Append(counted, new), Upsert(table, totals))
+
+    catch_up(store, table.name, downloads.select(*RECEIVED_ATTEMPTS.columns, "landed_at"), add)
+    return store.read(table)
 
 
 def stream_download_health(
@@ -65,17 +85,17 @@ def stream_download_health(
     store = Store(spark, data_dir, store_dir)
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
     late = F.col("landed_at") > F.col("fetched_at") + seconds(LATE_AFTER_SECONDS)
-    hours = _by_window(
+    return _count_by_window(
+        store,
+        DOWNLOAD_HEALTH,
         arrivals(store, STATEMENT_FILES, files_per_batch),
         "1 hour",
-        "hour_start",
         F.count_if(~answered).alias("http_failures"),
         F.count_if(answered & ~is_usable()).alias("bad_files"),
         F.count_if(is_usable()).alias("usable_count"),
         F.sum(F.when(is_usable(), F.col("size_bytes")).otherwise(0)).alias("usable_bytes"),
         F.count_if(late).alias("late_count"),
     )
-    return keep_current(store, DOWNLOAD_HEALTH, hours)
 
 
 def sessions(slots: DataFrame) -> DataFrame:
@@ -105,19 +125,20 @@ def stream_download_sessions(
 ) -> DataFrame:
     """Split each pharmacy's downloads into sessions wherever they pause for a quarter of an hour.
 
-    Spark's session windows would need a watermark, and one task for all of a pharmacy's rows. The
-    state here is a sum per fixed slot, which takes late rows and spreads over time.
+    Spark's session windows would need a watermark, and one task for all of a pharmacy's rows. What
+    is kept here is a sum per fixed slot, which takes late rows and spreads over time.
     """
     store = Store(spark, data_dir, store_dir)
-    slots = _by_window(
+    slots = _count_by_window(
+        store,
+        DOWNLOAD_SLOTS,
         arrivals(store, STATEMENT_FILES, files_per_batch),
         f"{SESSION_GAP_SECONDS} seconds",
-        "slot_start",
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
         F.count_if(~is_usable()).alias("failures"),
     )
-    return sessions(keep_current(store, DOWNLOAD_SLOTS, slots))
+    return sessions(slots)
 
 
 def stream_request_fulfilment(
@@ -139,11 +160,12 @@ def stream_request_fulfilment(
 
     def recount(events: DataFrame) -> None:
         attempts = distinct_attempts(events.where("statement_id IS NOT NULL"))
-        fetched_for = attempts.select("request_id").distinct()
-        known = store.read(REQUEST_FULFILMENT).join(fetched_for, "request_id", "left_semi")
+        fetched_for, tenants = attempts.select("request_id").distinct(), touched_tenants(events)
+        known = store.read(REQUEST_FULFILMENT).where(tenants).join(fetched_for, "request_id")
+        received = store.read(RECEIVED_ATTEMPTS).where(tenants)
         new = events.where("statement_id IS NULL")
         touched = new.select(request).union(known.select(request)).distinct()
-        counted = fulfilment(touched, store.read(RECEIVED_ATTEMPTS).unionByName(attempts))
+        counted = fulfilment(touched, received.unionByName(attempts))
         store.commit(Append(RECEIVED_ATTEMPTS, attempts), Upsert(REQUEST_FULFILMENT, counted))
 
     events = requests.select(request).unionByName(

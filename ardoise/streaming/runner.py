@@ -6,12 +6,12 @@ which files are done. After a crash Spark repeats the last batch, so every batch
 that changes nothing the second time. No stream sets a watermark: a late row counts like any other.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ardoise.operators.core.joins import listed_in
 from ardoise.settings import STREAM_INTERVAL
 from ardoise.sources.scratch import materialize, scratch_scope
 from ardoise.sources.store import Store, Upsert
@@ -25,18 +25,13 @@ def arrivals(store: Store, table: Table, files_per_batch: int) -> DataFrame:
     return store.stream(table, maxFilesPerTrigger=str(files_per_batch))
 
 
-def each_once(stream: DataFrame, key: str) -> DataFrame:
-    """One row per value of the integer column ``key``, however late its copies arrive.
+def touched_tenants(batch: DataFrame) -> Column:
+    """A filter with which scans skip the pharmacies that a batch is not about.
 
-    Streaming ``dropDuplicates`` shuffles every row, so a flood of copies would land on one task.
-    They are thinned out first in the tasks that read them.
+    A batch that is about very many of them reads all.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    listed = listed_in(batch.select("tenant_id").distinct())
+    return F.lit(True) if listed is None else listed
 
 
 def catch_up(

@@ -39,7 +39,7 @@ def download_export(
     nom: str,
     csv_dir: str,
 ) -> DataFrame:
-    """Write one customer's document from the latest ledger_csv_export into a new folder."""
+    """Write one customer's current CSV document into a new folder, reading no other account."""
     store = Store(spark, data_dir, store_dir)
     write_export(store, tenant_id, nom, csv_dir)
     return read_export(store, tenant_id, nom)

@@ -6,6 +6,8 @@ import pytest
 from ardoise.session import build_session
 from ardoise.settings import BLOCK_ROWS, HUGE_BYTES
 from tests.hostile import write_hostile_tables
+from tests.shop import Shop
+from tests.support import STRAINED, session_with
 
 
 @pytest.fixture(scope="session")
@@ -22,25 +24,14 @@ def spark():
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session in which small tables take the paths that huge ones take on a cluster.
-
-    Blocks hold three rows, so nearly every key is split, and nothing is small enough to broadcast.
-    Its time zone has summer time, which must not matter.
-    """
-    session = spark.newSession()
-    session.conf.set(BLOCK_ROWS, "3")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    return session
+    """A session in which small tables take the paths that large ones take on a cluster."""
+    return session_with(spark, STRAINED)
 
 
 @pytest.fixture(scope="session")
 def huge(spark):
     """A session in which every table counts as huge, so that blocks are grouped into blocks."""
-    session = spark.newSession()
-    session.conf.set(BLOCK_ROWS, "2")
-    session.conf.set(HUGE_BYTES, "0")
-    return session
+    return session_with(spark, {BLOCK_ROWS: "2", HUGE_BYTES: "0"})
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +43,8 @@ def data_root():
 def hostile_dir(spark, tmp_path_factory):
     """A folder with every input table, small and full of awkward rows."""
     return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=1)
+
+
+@pytest.fixture
+def shop(spark, tmp_path):
+    return Shop(spark, tmp_path)

@@ -254,8 +254,8 @@ def write_hostile_tables(folder: Path, seed: int) -> Path:
     }
     later_columns = {
         tables.CUSTOMER_KEYS: ["crawl_id"],
-        tables.LEDGER_ROWS: ["statement_id"],
-        tables.CLOSING_BALANCES: ["as_of", "source_id"],
+        tables.LEDGER_ROWS: ["statement_id", "seq"],
+        tables.CLOSING_BALANCES: ["stated", "delivered"],
         tables.PRODUCT_ROWS: ["batch_id", "entry_no", "reference"],
     }
     for table, rows in contents.items():

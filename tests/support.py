@@ -11,10 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ardoise.definitions import definition
+from ardoise.settings import BLOCK_ROWS
 from ardoise.sources.tables import Table
 
 HEADER = "Date Transaction N° Libellé Total Solde"
 
+# Blocks hold three rows, so nearly every key is split, and nothing is small enough to broadcast.
+# The time zone has summer time, which must not matter.
+STRAINED = {
+    BLOCK_ROWS: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
+
+def session_with(spark, settings: dict[str, str]):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
 
 def money(value) -> Decimal:
     return Decimal(str(value)).quantize(Decimal("0.01"))

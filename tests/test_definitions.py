@@ -6,15 +6,17 @@ import pytest
 
 from ardoise.catalog import JOBS
 from ardoise.definitions import defined_names
-from tests.support import assert_as_defined
+from ardoise.settings import HUGE_BYTES
+from tests.support import STRAINED, assert_as_defined, session_with
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, strained, data_root, hostile_dir):
+def comparisons(request, spark, data_root, hostile_dir):
     """The selected comparisons, started together: on small tables one job leaves cores idle."""
-    inputs = {"sample": (spark, data_root / "sf0.01"), "hostile": (strained, hostile_dir)}
+    vast = session_with(spark, STRAINED | {HUGE_BYTES: "0"})
+    inputs = {"sample": (spark, data_root / "sf0.01"), "hostile": (vast, hostile_dir)}
 
     def compare(tables, name):
         session, folder = inputs[tables]

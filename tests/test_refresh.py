@@ -9,57 +9,8 @@ from ardoise.plans.posting import Posting
 from ardoise.plans.statements import BALANCE_WARNINGS, REJECTED_LINES, statement_reconcile
 from ardoise.sources import tables
 from ardoise.sources.store import Store, Upsert
-from tests.support import HEADER, assert_as_defined, deliver, frame, money, rows_of, words_of
-
-
-class Shop:
-    """Two pharmacies whose three customers each owe 1.00, and the means to add downloads."""
-
-    def __init__(self, spark, folder):
-        self.data = folder / "data"
-        self.places = (spark, str(self.data), str(folder / "store"))
-        customers = [(1, "Ana", "1"), (1, "Bo", "2"), (2, "Cy", "1")]
-        entries = [
-            {"tenant_id": tenant, "nom": nom, "client_key": key, "row_id": at}
-            for at, (tenant, nom, key) in enumerate(customers)
-        ]
-        debt = {"date_text": "2020-01-01", "libelle": "Vente", "total": money(1), "solde": money(1)}
-        for table in (tables.CUSTOMER_KEYS, tables.LEDGER_ROWS, tables.CLOSING_BALANCES):
-            deliver(self.data, table, [entry | debt for entry in entries])
-
-    def download(self, statement_id, key, day, *lines, tenant_id=1, **logged):
-        attempt = {
-            "statement_id": statement_id,
-            "tenant_id": tenant_id,
-            "request_id": 1,
-            "client_key": key,
-            "http_status": 200,
-            "size_bytes": 2000,
-            "fetched_at": datetime(2025, 1, day),
-        }
-        deliver(self.data, tables.STATEMENT_FILES, [attempt | logged])
-        deliver(self.data, tables.STATEMENT_WORDS, words_of(statement_id, [HEADER, *lines]))
-
-    def rows(self, table, *columns):
-        return rows_of(Store(*self.places).read(table), *columns)
-
-    def balances(self):
-        """The ledger's balances, and the closing balances."""
-        stored = (tables.LEDGER_ROWS, tables.CLOSING_BALANCES)
-        return tuple(self.rows(table, "nom", "solde") for table in stored)
-
-
-def sale(amount):
-    return f"2025-01-01 - Vente {amount},00 {amount},00"
-
-
-def closing(amount):
-    return f"Solde final : {amount},00"
-
-
-@pytest.fixture
-def shop(spark, tmp_path):
-    return Shop(spark, tmp_path)
+from tests.shop import closing, sale
+from tests.support import assert_as_defined, deliver, frame, rows_of
 
 
 def test_refresh_sets_aside_reports_and_can_be_repeated(shop):
@@ -116,11 +67,9 @@ def test_a_name_added_to_a_key_gets_the_statement_that_its_namesake_has(shop, sp
 
 
 def test_named_refresh_touches_one_account(shop):
-    asked = {"tenant_id": 1, "requested_at": datetime(2025, 1, 2), "choice": "4"}
     calls = [("Ana", "2024-01-01"), ("Ana", "2023-01-01"), ("Bo", "2024-01-01")]
     for number, (nom, start) in enumerate(calls, 1):
-        request = asked | {"request_id": number, "args": [nom, start, "2025-01-01"]}
-        deliver(shop.data, tables.REFRESH_REQUESTS, [request])
+        shop.request(number, nom, start)
         key = "1" if nom == "Ana" else "2"
         shop.download(number, key, number, sale(4 + number), request_id=number)
 

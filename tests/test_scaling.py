@@ -5,15 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ardoise.operators.accounts import numbered
+from ardoise.operators.accounts import account_blocks, numbered
 from ardoise.operators.core import blocks
 from ardoise.operators.core.joins import spread_join
+from ardoise.operators.ledger_audits import rebalance
 from ardoise.operators.statements import Statements
 from ardoise.plans import accounts, downloads, products
 from ardoise.plans.posting import words_of
 from ardoise.settings import BLOCK_ROWS
 from ardoise.sources.store import Store
-from tests.support import HEADER
+from ardoise.sources.tables import CLOSING_BALANCES
+from ardoise.streaming.runner import touched_tenants
+from tests.support import HEADER, rows_of
 
 ROWS = 30_000
 
@@ -52,6 +55,36 @@ def test_numbering_splits_a_hot_account(ledger):
     assert_shared_out(numbered(ledger))
 
 
+def test_blocks_are_even_however_far_apart_the_ids_lie(ledger):
+    sparse = ledger.withColumn("row_id", F.expr("(row_id - 9000) * shiftleft(1L, 40)"))
+    result = numbered(sparse)
+    assert_shared_out(result)
+    assert rows_of(result, "nom", "seq") == rows_of(numbered(ledger), "nom", "seq")
+    # A task sorts the rows of one block, or one summary for each block of an account.
+    hot = account_blocks(sparse).where("nom = 'walk-in'").groupBy(blocks.BLOCK).count()
+    sizes = [size for _, size in hot.collect()]
+    assert max(sizes) < 5 * 100 and len(sizes) < 1.5 * ROWS / 2 / 100
+
+
+def test_one_stored_day_of_distinct_amounts_is_split(ledger):
+    day = ledger.selectExpr(
+        "*",
+        "'2024-01-01' AS date_text",
+        "if(row_id = 0, 'Retour', 'Paiement') AS libelle",
+        f"CAST(if(row_id = 0, {sum(range(0, ROWS, 2))}, row_id) AS decimal(18,2)) AS total",
+        "0.00 AS solde",
+    )
+    result = rebalance(day)
+    assert_shared_out(result)
+    assert result.where("suppressed").count() == ROWS / 2 - 1
+
+
+def test_a_stream_batch_filters_the_scan_by_its_pharmacies(spark, data_root, capsys):
+    touched = touched_tenants(spark.range(6).selectExpr("3 AS tenant_id"))
+    stored = Store(spark, data_root / "sf0.01").read(CLOSING_BALANCES).where(touched)
+    assert "EqualTo(tenant_id,3)" in plan_of(stored, capsys)
+
+
 def test_joins_split_a_hot_account_and_null_keys(ledger):
     sizes = ledger.groupBy("nom").count()
     assert_shared_out(spread_join(ledger, sizes, ["nom"], by=["row_id"]))
