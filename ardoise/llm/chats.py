@@ -62,10 +62,12 @@ def format_chats(
     if part_turns < 1:
         raise ValueError(f"part_turns must be positive, not {part_turns}")
     turns = _cleaned(turns)
-    distinct = blocks.in_blocks(materialize(turns.select(*_TURN).distinct()), "turn")
+    distinct = materialize(turns.select(*_TURN).distinct())
+    # With the start of the digest as a number, even the rows of one turn can be split.
+    distinct = distinct.withColumn("tie", _number_in(F.hex("digest"), lane=0))
     numbered = materialize(
         blocks.scan(
-            distinct,
+            blocks.in_even_blocks(distinct, ["conv_id"], ["turn", "tie"]),
             ["conv_id"],
             ["turn", "digest"],
             position=blocks.row_number(),
@@ -100,14 +102,15 @@ def _cleaned(turns: DataFrame) -> DataFrame:
     )
 
 
+def _number_in(hex_digits: Column, lane: int) -> Column:
+    digits = F.substring(hex_digits, lane * _LANE_DIGITS + 1, _LANE_DIGITS)
+    return F.conv(digits, 16, 10).cast("decimal(28)")
+
+
 def _maximal(numbered: DataFrame) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``n_copies`` of the conversations to keep."""
     placed = F.sha2(F.concat("digest", F.col("position").cast("string").cast("binary")), 256)
-    digits = (F.substring(placed, lane * _LANE_DIGITS + 1, _LANE_DIGITS) for lane in range(_LANES))
-    lanes = {
-        f"lane_{lane}": blocks.running_sum(F.conv(number, 16, 10).cast("decimal(28)"))
-        for lane, number in enumerate(digits)
-    }
+    lanes = {f"lane_{at}": blocks.running_sum(_number_in(placed, at)) for at in range(_LANES)}
     prefixes = materialize(
         blocks.scan(numbered, ["conv_id"], ["position"], **lanes).select(
             "conv_id", "n_turns", "position", *lanes
