@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ardoise.operators.core.joins import spread_join
 from ardoise.sources.files import Files
-from ardoise.sources.scratch import new_shared_path
+from ardoise.sources.scratch import materialize, new_shared_path
 from ardoise.sources.tables import Table
 
 log = logging.getLogger(__name__)

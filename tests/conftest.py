@@ -14,6 +14,10 @@ from tests.support import STRAINED, session_with
 def spark():
     settings = {
         "spark.driver.memory": "8g",
+        # Tests run much code briefly, so the optimizing compiler would never pay for itself.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
