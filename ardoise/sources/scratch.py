@@ -11,6 +11,7 @@ from ardoise.settings import shared_dir
 from ardoise.sources.files import Files
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
@@ -54,6 +55,18 @@ def materialize_result(step: Callable[..., DataFrame], *arguments: object) -> Da
     return copy.read()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the copies made inside the block when it ends, so that a long run piles none up."""
