@@ -8,13 +8,14 @@ others reaches it through pre-aggregated summaries.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ardoise.operators.core.sizes import is_huge
+from ardoise.operators.core.sizes import fits_broadcast, is_huge
 from ardoise.settings import block_rows
 from ardoise.sources.scratch import materialize
 
@@ -44,9 +45,9 @@ def in_blocks(rows: DataFrame, position: Column | str, stride: float = 1) -> Dat
 def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``in_blocks`` for an order of which nothing is known, such as ids with any gaps.
 
-    All rows are lined up by key and order, and a sample of them gives the edges of the blocks. So a
-    hot key is cut evenly, most other keys not at all, and none into more than ``MAX_BLOCKS``. The
-    columns must be non-null numbers or days. Sampling takes one pass over them, here and now.
+    The rows are sampled, and every few samples of one key give the edge of a block. So a hot key is
+    cut evenly, other keys not at all, and none into more than ``MAX_BLOCKS``. The ``order`` columns
+    must be non-null numbers or days. Sampling takes one pass over them, here and now.
     """
     place = F.struct(F.xxhash64(*keys).alias("_key"), *order)
     size = block_rows(rows.sparkSession)
@@ -58,9 +59,10 @@ def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         .limit(per_block * MAX_BLOCKS - 1)
         .select("place", F.to_json("place"))
     )
-    edges = [text for _, text in sorted(sample.collect())[per_block - 1 :: per_block]]
+    by_key = groupby(sorted(sample.collect()), lambda row: row.place["_key"])
+    edges = [text for _, own in by_key for _, text in islice(own, per_block - 1, None, per_block)]
     if not edges:
-        return rows.withColumn(BLOCK, F.lit(0).alias(BLOCK, metadata={_UNSPLIT: True}))
+        return _in_one_block(rows)
 
     listed = F.from_json(F.lit(f"[{','.join(edges)}]"), ArrayType(drawn.schema["place"].dataType))
     strides = F.lit([2**bit for bit in reversed(range(len(edges).bit_length()))])
@@ -76,6 +78,10 @@ def ready_to_scan(rows: DataFrame) -> DataFrame:
     return rows if _is_unsplit(rows) else materialize(rows)
 
 
+def _in_one_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BLOCK, F.lit(0).alias(BLOCK, metadata={_UNSPLIT: True}))
+
+
 def _is_unsplit(rows: DataFrame) -> bool:
     return _UNSPLIT in rows.schema[BLOCK].metadata
 
@@ -218,7 +224,8 @@ def reserve_ids(owners: DataFrame, keys: Sequence[str], count: str, after: int)
 
     Together they use the ids that follow ``after``, without gaps. ``keys`` tell the owners apart.
     """
-    dealt = owners.withColumn(BLOCK, F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)))
+    block = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    dealt = _in_one_block(owners) if fits_broadcast(owners) else owners.withColumn(BLOCK, block)
     summed = scan(dealt, [], keys, id_before=running_sum(count))
     return summed.withColumn("id_before", F.col("id_before") - F.col(count) + after).drop(BLOCK)
 

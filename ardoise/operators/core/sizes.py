@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from ardoise.settings import huge_bytes
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(frame: DataFrame, share: float = 1) -> bool:
+    """Whether Spark's size estimate for the frame is within a share of the broadcast threshold."""
+    threshold = share * frame.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 

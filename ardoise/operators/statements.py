@@ -201,16 +201,20 @@ class Statements:
     @cached_property
     def reconciliation(self) -> DataFrame:
         """Per statement, its bounds and row counts, and whether it adds up to its closing."""
-        read = self.effects.groupBy(*STATEMENT).agg(
-            F.count("*").alias("row_count"), money_sum("effect").alias("moved")
-        )
-        unread = self.rejected.groupBy(*STATEMENT).agg(F.count("*").alias("rejected_count"))
-        computed = (F.col("opening") + F.coalesce("moved", F.lit(0))).cast(MONEY)
+        read = self.effects.select(*STATEMENT, "effect")
+        unread = self.rejected.selectExpr(*STATEMENT, "true AS unread")
+        computed = (F.col("opening") + F.col("moved")).cast(MONEY)
         difference = (computed - F.col("closing")).cast(MONEY)
         return (
-            self.bounds.join(read, STATEMENT, "left")
-            .join(unread, STATEMENT, "left")
-            .fillna(0, ["row_count", "rejected_count"])
+            self.bounds.unionByName(read, allowMissingColumns=True)
+            .unionByName(unread, allowMissingColumns=True)
+            .groupBy(*STATEMENT)
+            .agg(
+                *(F.max(name).alias(name) for name in ("header_no", "opening", "closing")),
+                F.count("effect").alias("row_count"),
+                F.count("unread").alias("rejected_count"),
+                money_sum("effect").alias("moved"),
+            )
             .select(
                 "statement_id",
                 "header_no",

@@ -130,8 +130,8 @@ class Posting:
         statements = read_statements(self._store, winners)
         summary = materialize(statements.reconciliation)
         written = self._store.commit(
-            Replace(LEDGER_ROWS, self._numbered(statements.ledger, winners, summary), keys=winners),
-            self._changed(self._closings(self._stating(winners, summary))),
+            lambda: self._new_rows(statements.ledger, winners, summary),
+            lambda: self._changed(self._closings(self._stating(winners, summary))),
             Upsert(POSTED_STATEMENTS, winners),
             self._findings(REJECTED_LINES, statements.rejected, winners),
             self._findings(BALANCE_WARNINGS, summary.where("status = 'unbalanced'"), winners),
@@ -173,14 +173,16 @@ class Posting:
         """An account has one customer key, but may be named in many requests."""
         return offers if self._keys == CUSTOMER else last_per_key(offers, ACCOUNT, order)
 
-    def _numbered(self, ledger: DataFrame, winners: DataFrame, summary: DataFrame) -> DataFrame:
+    def _new_rows(self, ledger: DataFrame, winners: DataFrame, summary: DataFrame) -> Replace:
         """The winners' rows, with consecutive ids that follow all ids used before."""
         counts = summary.where("row_count > 0").select(*STATEMENT, "row_count")
         owners = spread_join(winners.select(*ACCOUNT, *STATEMENT), counts, STATEMENT, by=["nom"])
-        owners = reserve_ids(owners, ACCOUNT, "row_count", after=self._store.last_id(LEDGER_ROWS))
-        return spread_join(ledger, materialize(owners), STATEMENT, by=["line_no"]).withColumns(
+        last_id = self._store.last_id(LEDGER_ROWS)
+        owners = reserve_ids(materialize(owners), ACCOUNT, "row_count", after=last_id)
+        rows = spread_join(ledger, owners, STATEMENT, by=["line_no"]).withColumns(
             {"row_id": F.col("id_before") + F.col("seq"), "reference": F.lit(None)}
         )
+        return Replace(LEDGER_ROWS, rows, keys=winners)
 
     def _findings(self, table: Table, rows: DataFrame, winners: DataFrame) -> Append:
         """Reading a statement again withdraws what was found in it the first time."""

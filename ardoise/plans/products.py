@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.operators import products
 from ardoise.operators.core.ranking import last_per_key
 from ardoise.plans.publishing import republish
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import Append, Replace, Store, Upsert
+from ardoise.sources.store import Append, Replace, Store, Upsert, belonging_to
 from ardoise.sources.tables import (
     ACCOUNT,
     CLOSING_BALANCES,
@@ -23,22 +23,26 @@ log = logging.getLogger(__name__)
 
 # The batches whose lines have been written. One that is delivered again is recognised here.
 TAKEN_BATCHES = Table(
-    "taken_batches", "batch_id bigint, tenant_id bigint, nom string", key=("batch_id",)
+    "taken_batches", "batch_id bigint, tenant_id bigint, nom string", key=("tenant_id", "batch_id")
 )
 
 _BATCH_ORDER = ["made_at", "batch_id"]
 
 
-def append_batches(store: Store, batches: DataFrame) -> None:
-    """Add the lines of the batches not taken before, and apply the closing balances of all."""
+def append_batches(store: Store, batches: DataFrame, scope: Column) -> None:
+    """Add the lines of the batches not taken before, and apply the closing balances of all.
+
+    ``scope`` is a condition on the pharmacy that all batches meet.
+    """
     if added := store.missing_columns(PRODUCT_ROWS):
         log.info("adding the columns %s to %s; earlier rows read as null", added, PRODUCT_ROWS.name)
-    taken = store.read(TAKEN_BATCHES)
+    taken = store.read(TAKEN_BATCHES).where(scope)
+    closings = store.read(CLOSING_BALANCES).where(scope)
     fresh = materialize(batches.dropDuplicates(["batch_id"]).join(taken, "batch_id", "left_anti"))
     store.commit(
         Append(PRODUCT_ROWS, products.numbered_lines(fresh, store.last_id(PRODUCT_ROWS))),
         Append(TAKEN_BATCHES, fresh),
-        Upsert(CLOSING_BALANCES, _changed_closings(store.read(CLOSING_BALANCES), batches)),
+        Upsert(CLOSING_BALANCES, _changed_closings(closings, batches)),
     )
 
 
@@ -68,7 +72,7 @@ def product_append(
     in it.
     """
     store = Store(spark, data_dir, store_dir)
-    append_batches(store, store.read(PRODUCT_BATCHES, tenant_id))
+    append_batches(store, store.read(PRODUCT_BATCHES, tenant_id), belonging_to(tenant_id))
     republish(store, tenant_id, PRODUCT_ROWS, CLOSING_BALANCES)
     return products.with_origin(store.read(PRODUCT_ROWS, tenant_id))
 

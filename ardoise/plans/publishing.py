@@ -155,12 +155,13 @@ def fetch(store: Store, table: Table, tenant_id: int | None) -> DataFrame:
     if tenant_id is not None:
         return read_published(store, tenant_id, table)
     listed = store.read(PUBLISHED_TABLES).where(F.col("table_name") == table.name)
-    if listed.isEmpty():
+    editions = [f"{row[0]}/{table.name}" for row in listed.select("edition").distinct().collect()]
+    if not (present := list(filter(Files(store.spark, store.root).exists, editions))):
         return table.empty(store.spark)
     # A file lies in <edition>/<table>/tenant_id=<id>, and the editions in force vary by pharmacy.
     reader = store.spark.read.schema(table.schema).option("recursiveFileLookup", True)
     folders = F.reverse(F.split("_metadata.file_path", "/"))
-    rows = reader.parquet(f"{store.root}/published/*/{table.name}").withColumns(
+    rows = reader.parquet(*present).withColumns(
         {"tenant_id": F.substring_index(folders[1], "=", -1).cast("long"), "edition": folders[3]}
     )
     in_force = listed.select("tenant_id", F.substring_index("edition", "/", -1).alias("edition"))

@@ -11,7 +11,7 @@ from ardoise.plans.posting import POSTED_STATEMENTS
 from ardoise.plans.products import TAKEN_BATCHES, append_batches
 from ardoise.plans.publishing import PUBLISHED_TABLES, STORE_TABLES, altered, fetch, publish
 from ardoise.plans.refresh import refresh_accounts
-from ardoise.sources.store import Replace, Store
+from ardoise.sources.store import Replace, Store, belonging_to
 from ardoise.sources.tables import (
     CLOSING_BALANCES,
     CUSTOMER_KEYS,
@@ -51,9 +51,10 @@ def store_sync(
     adopted = _adopt_published(store, tenant_id)
     rebuild_directories(store, own(LISTING_PAGES, "fetch_id"))
     reports = [conclude("directory", CUSTOMER_KEYS, *adopted)]
-    refresh_accounts(store, own(CUSTOMER_KEYS, "nom"), own(STATEMENT_FILES, "statement_id"))
+    logged = own(STATEMENT_FILES, "statement_id")
+    refresh_accounts(store, own(CUSTOMER_KEYS, "nom"), logged, tenant_id)
     reports.append(conclude("statements", LEDGER_ROWS, CLOSING_BALANCES))
-    append_batches(store, own(PRODUCT_BATCHES, "batch_id"))
+    append_batches(store, own(PRODUCT_BATCHES, "batch_id"), belonging_to(tenant_id))
     reports.append(conclude("products", PRODUCT_ROWS, CLOSING_BALANCES))
     return (
         reduce(DataFrame.union, reports)

@@ -7,10 +7,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ardoise.operators.core.sizes import fits_broadcast
 from ardoise.settings import shared_dir
 from ardoise.sources.files import Files
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+# A copy is tiny up to this share of the broadcast threshold, by default a megabyte.
+_TINY_SHARE = 0.1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,7 +37,9 @@ class _ScratchCopy(Files):
             scope.callback(self._system.delete, self._path(self.folder), True)
         else:
             self._system.deleteOnExit(self._path(self.folder))
-        return self._reader.parquet(self.folder)
+        copy = self._reader.parquet(self.folder)
+        # A single partition can be grouped and sorted as it is, which saves a job each time.
+        return copy.coalesce(1) if fits_broadcast(copy, _TINY_SHARE) else copy
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:

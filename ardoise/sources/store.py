@@ -11,6 +11,7 @@ import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -98,7 +99,10 @@ def fingerprint(columns: Iterable[str]) -> list[Column]:
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply an action that starts Spark jobs to all items at once, and return the results."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in started]
 
 
@@ -197,14 +201,17 @@ class Store:
         self.commit(Overwrite(table, rows))
         return self.read(table)
 
-    def commit(self, *changes: Append) -> dict[str, int]:
-        """Write and verify the changes, publish them together, and count the rows per table."""
-        if len({change.table for change in changes}) < len(changes):
-            raise ValueError("a commit takes one change per table")
+    def commit(self, *changes: Append | Callable[[], Append]) -> dict[str, int]:
+        """Write and verify the changes, publish them together, and count the rows per table.
+
+        A change that is given as a function is worked out while the others are being written.
+        """
         layers, counts = dict(self._layers), {}
         written = side_by_side(self.spark, self._write_change, changes)
-        self._verify([folder for _, folders in written for folder in folders])
-        for change, (layer, folders) in zip(changes, written, strict=True):
+        if len({change.table for change, *_ in written}) < len(changes):
+            raise ValueError("a commit takes one change per table")
+        self._verify([folder for *_, folders in written for folder in folders])
+        for change, layer, folders in written:
             earlier = [] if isinstance(change, Overwrite) else self._layers_of(change.table)
             is_empty = not any(folder.row_count for folder in folders)
             layers[change.table.name] = earlier if is_empty else [*earlier, layer]
@@ -281,8 +288,11 @@ class Store:
         alive = "_replaced_in IS NULL OR _version >= _replaced_in"
         return rows.where(alive).drop("_version", "_replaced_in")
 
-    def _write_change(self, change: Append) -> tuple[_Layer, list[_Written]]:
-        """Write a change; return its layer and its folders, that of the rows first."""
+    def _write_change(
+        self, change: Append | Callable[[], Append]
+    ) -> tuple[Append, _Layer, list[_Written]]:
+        """Write a change; return it with its layer and its folders, that of the rows first."""
+        change = change() if callable(change) else change
         table, rows = change.table, change.table.conform(change.rows)
         if table.key:
             # Sorted files let a reader of one pharmacy or account skip the pages of all others.
@@ -292,7 +302,7 @@ class Store:
         if isinstance(change, Replace):
             written.append(self._write(change.keys.select(*table.key), f"{folder}-replaces"))
         replaces = written[-1].folder if isinstance(change, Upsert | Replace) else None
-        return _Layer(folder, replaces), written
+        return change, _Layer(folder, replaces), written
 
     def _write(self, rows: DataFrame, folder: str) -> _Written:
         sent = Observation()

@@ -84,8 +84,11 @@ def stream_product_append(
 ) -> DataFrame:
     """Take in product batches as they arrive, each once; return the accounts they went to."""
     store = Store(spark, data_dir, store_dir)
-    deliveries = arrivals(store, PRODUCT_BATCHES, files_per_batch)
-    catch_up(store, "product_append", deliveries, lambda batches: append_batches(store, batches))
+
+    def append(batches: DataFrame) -> None:
+        append_batches(store, batches, touched_tenants(batches))
+
+    catch_up(store, "product_append", arrivals(store, PRODUCT_BATCHES, files_per_batch), append)
 
     taken = store.read(TAKEN_BATCHES).groupBy(*ACCOUNT).agg(F.count("*").alias("batch_count"))
     lines = (
