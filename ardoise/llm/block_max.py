@@ -22,7 +22,7 @@ class BlockMaxIndex:
     Blocks are scored from the highest bound down, until the next cannot reach the k-th best score.
     """
 
-    def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = 32):
+    def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = 128):
         self._block_size, self._blocks = block_size, len(vectors) // block_size + 1
         terms = np.concatenate([np.empty(0, np.int64), *(vector.terms for vector in vectors)])
         weights = np.concatenate([np.empty(0), *(vector.weights for vector in vectors)])

@@ -1,16 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors. Their terms are the words and five-letter stems that are significantly
-commoner in toxic examples, and one term that all words count towards; with a term for every word, a
-text's topic would drown the few that matter. The nearest examples by exact cosine are found in a
-block-max inverted index, and each votes for its label with the inverse of its distance. A logistic
-curve, fitted on leave-one-out votes among the examples, turns the votes into a probability.
+Texts are TF-IDF vectors. Their terms are the words and five-letter stems that are much commoner in
+toxic examples, and one term that all words count towards; with a term for every word, a text's
+topic would drown the few that matter. The nearest examples by exact cosine are found in a block-max
+inverted index, and each votes for its label with the inverse of its distance. A logistic curve,
+fitted on leave-one-out votes among the examples, turns the votes into a probability.
 
 Only the examples are sampled. Document frequencies come from all texts, and all texts are scored
 whole, without being shuffled.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -27,23 +27,26 @@ from ardoise.llm.workers import PerWorker
 from ardoise.sources.scratch import materialize
 
 _NEIGHBOUR = pa.struct([("doc_id", pa.int64()), ("toxic", pa.bool_()), ("cosine", pa.float64())])
-_SCORES = pa.schema(
+_EVIDENCE = pa.schema(
     [
         ("doc_id", pa.int64()),
-        ("score", pa.float64()),
         ("terms", pa.list_(pa.string())),
         ("neighbours", pa.list_(_NEIGHBOUR)),
     ]
 )
 _STEM_LETTERS = 5
+# Examples count as copies if they share one of this many least hashes of their shingles.
+_MARKS, _SHINGLE_WORDS = 4, 5
 # Added to every cosine distance, so that an equal text does not outvote all others.
 _LEAST_DISTANCE = 0.1
 _RIDGE = 0.01
 
 
-class Text(NamedTuple):
-    """How often each telling term occurs in a text, and how many words it has in all."""
+class Example(NamedTuple):
+    """A labelled text: how often each telling term occurs in it, and how many words it has."""
 
+    doc_id: int
+    toxic: bool
     terms: dict[str, int]
     n_words: int
 
@@ -53,6 +56,7 @@ def score_toxicity(
     labels: DataFrame,
     *,
     neighbours: int = 15,
+    min_lift: float = 4.0,
     min_evidence: float = 15.0,
     max_examples: int = 30_000,
     max_terms: int = 8192,
@@ -61,132 +65,125 @@ def score_toxicity(
     """``doc_id`` and a ``score`` from 0 to 1 for each row, with the evidence for it.
 
     The evidence is the telling ``terms`` that the text holds and its nearest examples. ``labels``
-    has ``doc_id`` and ``toxic`` (0 or 1). A term is telling if its G-test statistic reaches
-    ``min_evidence``; 15 is a significance of one in ten thousand. The three limits bound the sample
-    of labelled rows, the vocabulary and the index, and with them all that is broadcast.
+    has ``doc_id`` and ``toxic`` (0 or 1). A term is telling if it is ``min_lift`` times as common
+    in toxic examples as in others, and its G-test statistic reaches ``min_evidence``; 15 is a
+    significance of one in ten thousand. The three limits bound the sample of labelled rows, the
+    vocabulary and the index, and with them all that is broadcast or collected.
 
     The score depends on the text alone. All texts without a telling term, null and empty ones too,
     have the same neighbours and about the rate of such examples as their score; without any example
-    it is 0.5. Null labels and ids teach nothing. Equal texts are one example, which is toxic if any
-    label says so. Repeated rows and null ids are scored like other rows, further columns are
-    ignored, and an empty table gives an empty result.
+    it is 0.5. Null labels and ids teach nothing, and an id is toxic if any of its labels says so.
+    Copies and near copies with one label are one example. Repeated rows and null ids are scored
+    like other rows, further columns are ignored, and an empty table gives an empty result.
     """
     if min(neighbours, max_examples, max_terms, max_postings) < 1:
         raise ValueError("the number of neighbours and the limits must be positive")
-    examples = materialize(_examples(documents, labels, max_examples))
-    is_firm = _telling_terms(examples, min_evidence, max_terms)
-    read = F.inline_outer(F.array(_read(is_firm)))
-
-    corpus = materialize(documents.select(F.col("doc_id").cast("long"), read))
-    occurring = corpus.select(F.explode(F.map_keys("terms")).alias("term"))
-    frequencies, total = sorted(occurring.groupBy("term").count().collect()), corpus.count()
-    idf = {term: 1 + np.log((1 + total) / (1 + count)) for term, count in frequencies}
-
-    postings = F.sum(F.size("terms")).over(Window.orderBy("lot"))
-    indexed = (
-        examples.select("doc_id", "toxic", read, F.xxhash64("text").alias("lot"))
-        .withColumn("postings", postings)
-        .where(F.col("postings") <= max_postings)
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    labelled = _without_copies(materialize(_sample(documents, labels, max_examples)))
+    is_firm = _telling_terms(labelled, min_lift, min_evidence, max_terms)
+    counted = F.inline_outer(F.array(_term_counts(is_firm)))
+    examples = materialize(labelled.select("doc_id", "toxic", counted))
+    corpus = materialize(documents.select("doc_id", counted))
+
+    postings = F.sum(F.size("terms")).over(Window.orderBy(F.xxhash64("doc_id")))
+    indexed = examples.withColumn("fits", postings <= max_postings).where("fits").drop("fits")
+    known = [Example(*row) for row in indexed.collect()]
+    built = ExampleIndex(known, _inverse_frequencies(corpus), neighbours)
+    index = PerWorker(documents.sparkSession, lambda: built)
+
+    schema, firm = from_arrow_schema(_EVIDENCE), {term for term in is_firm if is_firm[term]}
+    trials = examples.mapInArrow(partial(_leave_one_out, index, firm), schema)
+    constant, clean, toxic = _calibrate(trials, {each.doc_id: each.toxic for each in known})
+    margin = constant + clean * _log_votes(toxic=False) + toxic * _log_votes(toxic=True)
+    return corpus.mapInArrow(partial(_search, index), schema).select(
+        "doc_id", (1 / (1 + F.exp(-margin))).alias("score"), "terms", "neighbours"
     )
-    known = [(row.doc_id, row.toxic, Text(row.terms, row.n_words)) for row in indexed.collect()]
-    voters = NearestExamples(known, idf, {term for term in is_firm if is_firm[term]}, neighbours)
-    shared = PerWorker(documents.sparkSession, lambda: voters)
-    return corpus.mapInArrow(partial(_score, shared), from_arrow_schema(_SCORES))
-
 
-class NearestExamples:
-    """The index of the examples, each given as (id, label, text), and its calibration.
 
-    ``firm_terms`` are those that would be telling even with one toxic example less.
-    """
+class ExampleIndex:
+    """Finds the examples that are nearest to a text."""
 
-    def __init__(
-        self,
-        examples: Sequence[tuple[int, bool, Text]],
-        idf: dict[str, float],
-        firm_terms: set[str],
-        neighbours: int,
-    ):
+    def __init__(self, examples: Sequence[Example], idf: dict[str, float], neighbours: int):
         self._numbers = {term: number for number, term in enumerate(idf)}
         self._idf, self._neighbours = np.array([*idf.values(), 1.0]), neighbours
         # Examples with the same terms lie together, which keeps the block maxima tight.
-        examples = sorted(examples, key=lambda example: sorted(example[2].terms))
-        self._ids = np.array([doc_id for doc_id, _, _ in examples], np.int64)
-        self._toxic = np.array([toxic for _, toxic, _ in examples], bool)
-        self._index = BlockMaxIndex([self._vector(text) for *_, text in examples], len(self._idf))
+        examples = sorted(examples, key=lambda example: sorted(example.terms))
+        self._labels = [(example.doc_id, example.toxic) for example in examples]
+        vectors = [self._vector(example.terms, example.n_words) for example in examples]
+        self._index = BlockMaxIndex(vectors, len(self._idf))
         # Most texts have no telling term, and thus one and the same vector.
-        self._nearest_to_plain = self._index.nearest(self._vector(Text({}, 0)), neighbours + 1)
-
-        votes = np.zeros((len(examples), 3))
-        for own, (_, toxic, text) in enumerate(examples):
-            # An example must not be recognised by a term that is only known thanks to itself.
-            fair = {term: n for term, n in text.terms.items() if not toxic or term in firm_terms}
-            votes[own] = self._votes(*self._nearest(Text(fair, text.n_words), left_out=own))
-        self._curve = _fit_logistic(votes, self._toxic)
-
-    def judge(self, text: Text) -> tuple[float, list[tuple[int, bool, float]]]:
-        """The score of a text, and its neighbours, nearest first."""
-        found, cosines = self._nearest(text)
-        evidence = zip(self._ids[found].tolist(), self._toxic[found].tolist(), cosines.tolist())
-        return float(_logistic(self._curve @ self._votes(found, cosines))), list(evidence)
-
-    def _vector(self, text: Text) -> SparseVector:
-        """Unit length, with the square root of each count as its term frequency."""
-        counted = sorted((self._numbers[term], count) for term, count in text.terms.items())
-        terms, counts = np.array([*counted, (len(self._numbers), text.n_words + 1)]).T
-        weights = np.sqrt(counts) * self._idf[terms]
-        return SparseVector(terms, weights / np.linalg.norm(weights))
+        self._nearest_to_plain = self._search({}, 0)
 
-    def _nearest(self, text: Text, left_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        found, cosines = self._nearest_to_plain
-        if text.terms:
-            found, cosines = self._index.nearest(self._vector(text), self._neighbours + 1)
-        others = np.flatnonzero(found != left_out)[: self._neighbours]
-        return found[others], cosines[others]
+    def nearest(self, terms: dict[str, int], n_words: int, but: int | None = None) -> list[tuple]:
+        """Id, label and cosine of the neighbours, nearest first, leaving out the id ``but``."""
+        found = self._search(terms, n_words) if terms else self._nearest_to_plain
+        return [neighbour for neighbour in found if neighbour[0] != but][: self._neighbours]
 
-    def _votes(self, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """A constant, and the logarithms of the clean and the toxic votes."""
-        weights = 1 / (1 - cosines + _LEAST_DISTANCE)
-        return np.append(1, np.log1p(np.bincount(self._toxic[found], weights, 2)))
+    def _search(self, terms: dict[str, int], n_words: int) -> list[tuple]:
+        found, cosines = self._index.nearest(self._vector(terms, n_words), self._neighbours + 1)
+        return [(*self._labels[at], cosine) for at, cosine in zip(found, cosines.tolist())]
 
+    def _vector(self, terms: dict[str, int], n_words: int) -> SparseVector:
+        """Unit length, with the square root of each count as its term frequency."""
+        counted = sorted((self._numbers[term], count) for term, count in terms.items())
+        numbers, counts = np.array([*counted, (len(self._numbers), n_words + 1)]).T
+        weights = np.sqrt(counts) * self._idf[numbers]
+        return SparseVector(numbers, weights / np.linalg.norm(weights))
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
+def _search(index: PerWorker[ExampleIndex], batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        rows = []
+        for doc_id, counts, n_words in zip(*batch.to_pydict().values()):
+            terms = dict(counts)
+            rows.append((doc_id, list(terms), index.get().nearest(terms, n_words)))
+        yield batch_of(rows, _EVIDENCE)
 
-def _with_stems(words: Column) -> Column:
-    long = F.filter(words, lambda word: F.length(word) > _STEM_LETTERS)
-    stems = F.transform(long, lambda word: F.concat(word.substr(1, _STEM_LETTERS), F.lit("-")))
-    return F.concat(words, stems)
 
+def _leave_one_out(index: PerWorker[ExampleIndex], firm: Collection, batches: Batches) -> Batches:
+    """``_search`` for the examples, each as if it had been neither indexed nor learnt from."""
+    for batch in filter(len, batches):
+        rows = []
+        for doc_id, toxic, counts, n_words in zip(*batch.to_pydict().values()):
+            terms = {term: count for term, count in counts if not toxic or term in firm}
+            rows.append((doc_id, list(terms), index.get().nearest(terms, n_words, but=doc_id)))
+        yield batch_of(rows, _EVIDENCE)
 
-def _read(vocabulary: Iterable[str]) -> Column:
-    """The fields of a ``Text``."""
-    # Terms hold no quotes, so they need no escaping. The empty one keeps the list valid.
-    listed = ", ".join(f"'{term}'" for term in ("", *vocabulary))
 
-    def counted(words: Column) -> Column:
-        hits = F.call_function("filter", _with_stems(words), F.expr(f"term -> term IN ({listed})"))
-        counts = let(F.sort_array(hits), _run_lengths)
-        return F.struct(counts.alias("terms"), F.size(words).alias("n_words"))
+def _log_votes(toxic: bool) -> Column:
+    def add(votes: Column, neighbour: Column) -> Column:
+        weight = 1 / (1 - neighbour["cosine"] + _LEAST_DISTANCE)
+        return votes + F.when(neighbour["toxic"] == toxic, weight).otherwise(0.0)
 
-    return let(_words(), counted)
+    return F.log1p(F.aggregate("neighbours", F.lit(0.0), add))
 
 
-def _run_lengths(ordered: Column) -> Column:
-    """A map from each value of a sorted array to how often it occurs."""
+def _calibrate(trials: DataFrame, is_toxic: dict[int, bool]) -> list[float]:
+    """The weights of a constant, the clean and the toxic votes in the log-odds of being toxic.
 
-    def ends_run(term: Column, at: Column) -> Column:
-        return F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at)
+    They are fitted by Newton's method to Platt's smoothed targets, which keep them finite.
+    """
+    voted = trials.select("doc_id", _log_votes(toxic=False), _log_votes(toxic=True))
+    rows = sorted(row for row in voted.collect() if row.doc_id in is_toxic)
+    features = np.array([(1, *row[1:]) for row in rows]).reshape(-1, 3)
+    positive = np.array([is_toxic[row.doc_id] for row in rows], bool)
+    hits, misses = positive.sum(), (~positive).sum()
+    targets = np.where(positive, (hits + 1) / (hits + 2), 1 / (misses + 2))
 
-    def runs(ends: Column) -> Column:
-        counts = F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1)))
-        return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), counts)
+    def loss(weights: np.ndarray) -> float:
+        margins = features @ weights
+        return (np.logaddexp(0, margins) - targets * margins).sum() + _RIDGE * weights @ weights / 2
 
-    return let(F.array_compact(F.transform(ordered, ends_run)), runs)
+    weights = np.zeros(3)
+    for _ in range(30):
+        fitted = (1 + np.tanh(features @ weights / 2)) / 2
+        curvature = (features.T * fitted * (1 - fitted)) @ features + _RIDGE * np.eye(3)
+        step = np.linalg.solve(curvature, features.T @ (fitted - targets) + _RIDGE * weights)
+        weights = min((weights - step / 4**damping for damping in range(4)), key=loss)
+    return weights.tolist()
 
 
-def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
@@ -194,28 +191,44 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    return (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    return documents.join(F.broadcast(sample), "doc_id").distinct()
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The first of each family of near copies, all of whose words would otherwise seem telling."""
+
+    def shingle_hashes(words: Column) -> Column:
+        def hash_from(at: Column) -> Column:
+            return F.xxhash64(*(F.get(words, at + step) for step in range(_SHINGLE_WORDS)))
+
+        last = F.greatest(F.size(words) - _SHINGLE_WORDS, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), hash_from)
+
+    marks = F.slice(F.sort_array(F.array_distinct(let(_words(), shingle_hashes))), 1, _MARKS)
+    copies = (
+        sample.select("doc_id", "toxic", F.explode_outer(marks).alias("mark"))
+        .withColumn("first", F.min("doc_id").over(Window.partitionBy("toxic", "mark")))
+        .where("doc_id > first")
     )
+    return sample.join(F.broadcast(materialize(copies.select("doc_id"))), "doc_id", "left_anti")
 
 
-def _telling_terms(examples: DataFrame, min_evidence: float, max_terms: int) -> dict[str, bool]:
+def _telling_terms(
+    labelled: DataFrame, min_lift: float, min_evidence: float, max_terms: int
+) -> dict[str, bool]:
     """The vocabulary, and for each term whether it would be in it with one toxic example less."""
-    all_toxic, all_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    all_toxic, all_clean = labelled.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
 
     def evidence(left_out: int) -> Column:
         toxic, clean, among = F.col("toxic") - left_out, F.col("clean"), all_toxic - left_out
         cells = [toxic, clean, among - toxic, all_clean - clean, F.lit(among + all_clean)]
         margins = [toxic + clean, among + all_clean - toxic - clean, F.lit(among), F.lit(all_clean)]
         statistic = 2 * (sum(map(_n_log_n, cells)) - sum(map(_n_log_n, margins)))
-        return F.when(toxic * all_clean > clean * among, statistic).otherwise(0.0)
+        return F.when(toxic * all_clean > min_lift * clean * among, statistic).otherwise(0.0)
 
-    terms = let(_words(), _with_stems)
+    terms = F.array_distinct(let(_words(), _with_stems))
     return dict(
-        examples.select("toxic", F.explode(F.array_distinct(terms)).alias("term"))
+        labelled.select("toxic", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
         .select("term", evidence(0).alias("evidence"), (evidence(1) >= min_evidence).alias("firm"))
@@ -231,33 +244,43 @@ def _n_log_n(count: Column) -> Column:
     return count * F.log(F.greatest(count, F.lit(1)))
 
 
-def _logistic(margin: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margin / 2)) / 2
+def _inverse_frequencies(corpus: DataFrame) -> dict[str, float]:
+    occurring = corpus.select(F.explode(F.map_keys("terms")).alias("term"))
+    frequencies, total = sorted(occurring.groupBy("term").count().collect()), corpus.count()
+    return {term: 1 + np.log((1 + total) / (1 + count)) for term, count in frequencies}
 
 
-def _fit_logistic(features: np.ndarray, positive: np.ndarray) -> np.ndarray:
-    """Newton's method, towards Platt's smoothed targets, which keep separable classes finite."""
-    hits, misses = positive.sum(), (~positive).sum()
-    targets = np.where(positive, (hits + 1) / (hits + 2), 1 / (misses + 2))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
-    def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        return (np.logaddexp(0, margins) - targets * margins).sum() + _RIDGE * weights @ weights / 2
 
-    weights = np.zeros(features.shape[1])
-    for _ in range(30):
-        fitted = _logistic(features @ weights)
-        curvature = (features.T * fitted * (1 - fitted)) @ features + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, features.T @ (fitted - targets) + _RIDGE * weights)
-        weights = min((weights - step / 4**damping for damping in range(4)), key=loss)
-    return weights
+def _with_stems(words: Column) -> Column:
+    long = F.filter(words, lambda word: F.length(word) > _STEM_LETTERS)
+    stems = F.transform(long, lambda word: F.concat(word.substr(1, _STEM_LETTERS), F.lit("-")))
+    return F.concat(words, stems)
 
 
-def _score(voters: PerWorker[NearestExamples], batches: Batches) -> Batches:
-    for batch in filter(len, batches):
-        rows = []
-        for doc_id, terms, n_words in zip(*batch.to_pydict().values()):
-            text = Text(dict(terms), n_words)
-            score, neighbours = voters.get().judge(text)
-            rows.append((doc_id, score, list(text.terms), neighbours))
-        yield batch_of(rows, _SCORES)
+def _term_counts(vocabulary: Iterable[str]) -> Column:
+    """``terms``, a map that counts those of the vocabulary in a text, and its ``n_words``."""
+    # Terms hold no quotes, so they need no escaping. The empty one keeps the list valid.
+    listed = ", ".join(f"'{term}'" for term in ("", *vocabulary))
+
+    def counted(words: Column) -> Column:
+        hits = F.call_function("filter", _with_stems(words), F.expr(f"term -> term IN ({listed})"))
+        counts = let(F.sort_array(hits), _run_lengths)
+        return F.struct(counts.alias("terms"), F.size(words).alias("n_words"))
+
+    return let(_words(), counted)
+
+
+def _run_lengths(ordered: Column) -> Column:
+    """A map from each value of a sorted array to how often it occurs."""
+
+    def ends_run(term: Column, at: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at)
+
+    def runs(ends: Column) -> Column:
+        counts = F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1)))
+        return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), counts)
+
+    return let(F.array_compact(F.transform(ordered, ends_run)), runs)

@@ -65,6 +65,15 @@ def test_odd_rows_are_scored_with_exact_evidence(spark):
     assert all(n.toxic and n.cosine == pytest.approx(cosine[n.doc_id]) for n in neighbours)
 
 
+def test_a_flood_of_near_copies_does_not_make_their_words_telling(spark):
+    toxic = [(i, f"{prose(i, 30)} {INSULTS[0]}") for i in range(10)]
+    toxic += [(i, f"{prose(10)} {INSULTS[0]} copy{i}") for i in range(10, 60)]
+    clean = [(i, prose(i, 30)) for i in range(60, 160)]
+    labels = labels_of(spark, [(i, int(i < 60)) for i in range(160)])
+    rows = score_toxicity(documents(spark, toxic + clean), labels).collect()
+    assert {term for row in rows for term in row.terms} == {"grubn-", "grubnik"}
+
+
 def test_empty_tables(spark):
     nothing = labels_of(spark, [])
     assert score_toxicity(documents(spark, []), nothing).collect() == []
