@@ -4,7 +4,7 @@ There is no shuffle and no user function. Each text is split once, and all that
 takes time proportional to its length, apart from one sort.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from ardoise.llm.columns import let
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+# A window's place in its text is packed below its hash.
+_PLACE_BITS = 31
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = (*BASE_MEASURES, "n_stop_words", "n_lines", "n_bullet_lines", "n_ellipsis_lines")
@@ -136,18 +138,33 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    def window(_, at: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[at + step] for step in range(_WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+    """Sorting hashes finds the windows that may recur, and sorting just those decides."""
+
+    def words_from(at: Column) -> list[Column]:
+        return [words[at + step] for step in range(_WINDOW_WORDS)]
+
+    def hashed(_, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_from(at)), _PLACE_BITS) + at
+
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_from(at)).alias("phrase"), at.alias("at"))
+
+    windows = F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), hashed)
+    suspects = _recurring(windows, lambda packed: F.shiftright(packed, _PLACE_BITS))
+    repeated = _recurring(F.transform(suspects, spelled), lambda window: window["phrase"])
+    covered = F.transform(repeated["at"], lambda at: F.sequence(at, at + _WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _recurring(items: Column, leading: Callable[[Column], Column]) -> Column:
+    """The items that share their ``leading`` part with another."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda one, at: (one["phrase"] == F.get(ordered, at - 1)["phrase"])
-            | (one["phrase"] == F.get(ordered, at + 1)["phrase"]),
+            lambda item, at: (leading(item) == leading(F.get(ordered, at - 1)))
+            | (leading(item) == leading(F.get(ordered, at + 1))),
         )
 
-    windows = F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), window)
-    repeated = let(F.sort_array(windows), with_equal_neighbour)
-    covered = F.transform(repeated["at"], lambda at: F.sequence(at, at + _WINDOW_WORDS - 1))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    return let(F.sort_array(items), with_equal_neighbour)

@@ -69,7 +69,7 @@ def test_empty_table(spark):
 def test_job_is_a_projection_that_agrees_with_the_labels(spark, sample_dir):
     report = jobs.quality_report(spark, sample_dir)
     assert not runs_python(report) and "Exchange" not in plan_of(report)
-    assert plan_of(report).count("sort_array") == 1
+    assert plan_of(report).count(WORD.pattern) == 1
     labelled = report.join(jobs.read_table(spark, sample_dir, "labels"), "doc_id").collect()
     for row in labelled:
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
