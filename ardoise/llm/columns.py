@@ -15,8 +15,8 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """What results are joined back on. It works even if a ``doc_id`` is null or used twice."""
-    doc_id, digest = F.col("doc_id").cast("long"), F.xxhash64("text")
-    return F.struct(doc_id.alias("doc_id"), digest.alias("digest"))
+    # With the very type that it has when read back, a join can use an earlier shuffle by this key.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -15,7 +15,8 @@ from ardoise.llm.simhash import (
     hamming_components,
     near_duplicate_groups,
 )
-from tests.llm.samples import documents, odd_texts, prose, with_clashes
+from tests.llm.samples import documents, odd_texts, plan_of, prose, with_clashes
+from tests.support import session_with
 
 
 def fingerprint_by_hand(text) -> int:
@@ -100,6 +101,13 @@ def test_odd_rows(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [-8, 1, 4, 5, 6, 7, 7, 9, 10, 2**62]
 
 
+def test_dropping_shuffles_the_texts_once(spark, sample_dir):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(jobs.read_table(session, sample_dir, "documents"))
+    before_the_texts = plan_of(kept).partition("FileScan")[0]
+    assert before_the_texts.count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
