@@ -30,7 +30,7 @@ from ardoise.llm.batches import Batches, batch_of, slices
 from ardoise.llm.columns import KEY_TYPE, document_key, let, text_bytes
 from ardoise.llm.suffix_array import RollingHash, Subtree, maximal_repeats
 from ardoise.operators.core.joins import deal_out, spread_join
-from ardoise.sources.scratch import materialize
+from ardoise.sources.scratch import materialize, releasing_shuffles
 
 MIN_BYTES = 400
 SHARD_FRAGMENTS = 4096
@@ -145,11 +145,14 @@ def _find(documents: DataFrame, min_bytes: int, shard_fragments: int, report: _R
     texts = documents.where(F.octet_length("text") >= min_bytes).select(
         document_key().alias("key"), text_bytes().alias("data")
     )
-    found = materialize(
+    found = (
         deal_out(_shared_fragments(texts, min_bytes, shard_fragments), ["anchor", "shard"])
         .sortWithinPartitions("anchor", "shard")
         .mapInArrow(partial(_scan_shards, min_bytes, report), from_arrow_schema(_FOUND))
     )
+    # Fetching the fragments shuffles the texts, and the caller is about to do that again.
+    with releasing_shuffles(documents.sparkSession):
+        found = materialize(found)
     windows = found.where("NOT confirmed")
     if windows.isEmpty():
         return found
