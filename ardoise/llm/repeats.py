@@ -14,14 +14,14 @@ passage is found as a chain of overlapping repeats.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
@@ -46,20 +46,41 @@ _FOUND = pa.schema(
     ]
 )
 
-# What to report of a shard's repeats, each as (string, offset, length, repeat id).
-_Report = Callable[[list[bytes], Iterable[Subtree]], Iterator[tuple[int, int, int, bytes | None]]]
-
 
 def repeat_groups(
     documents: DataFrame, min_bytes: int = MIN_BYTES, shard_fragments: int = SHARD_FRAGMENTS
 ) -> DataFrame:
-    """Every occurrence of every repeat that is maximal within its shard.
+    """All occurrences of the repeated passages: ``group_id``, ``length``, ``doc_id`` and ``start``.
 
-    The columns are ``repeat_id`` (a digest of the repeated bytes), ``length``, ``doc_id`` and the
-    byte offset ``start``. Odd rows are treated as by ``mark_repeats``.
+    The maximal repeats of the shards are joined up where they overlap and have the same
+    occurrences. A passage can thus end early, or come in two groups, where further texts share a
+    long part of it. Lengths and offsets are in bytes. Odd rows are treated as by ``mark_repeats``.
     """
-    found = _find(documents, min_bytes, shard_fragments, _all_occurrences)
-    return found.selectExpr("hex(repeat_id) AS repeat_id", "length", "doc_id", "start").distinct()
+    found = materialize(_find(documents, min_bytes, shard_fragments, listing=True).distinct())
+    spread_by = ["doc_id", "start"]
+    first = F.min(F.struct("doc_id", "digest", "start"))["start"].alias("first")
+    firsts = materialize(found.groupBy("repeat_id").agg(first))
+    # The pieces of a passage occur in the same texts, equally far from their first occurrence.
+    shifts = (F.expr(f"xxhash64({seed}, doc_id, digest, start - first)") for seed in range(2))
+    pieces = (
+        spread_join(found, firsts, ["repeat_id"], by=spread_by)
+        .groupBy("repeat_id", "first", F.expr("first + length AS end"))
+        .agg(F.array(*(F.sum(shift.cast("decimal(28)")) for shift in shifts)).alias("pattern"))
+    )
+    chain = Window.partitionBy("pattern").orderBy("first", "end")
+    reached = F.max("end").over(chain.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (
+        pieces.withColumn("after_gap", F.col("first") > reached)
+        .withColumn("passage", F.count_if("after_gap").over(chain))
+        .groupBy("pattern", "passage")
+        .agg(
+            F.min_by("repeat_id", F.struct("first", "end")).alias("repeat_id"),
+            (F.max("end") - F.min("first")).alias("length"),
+        )
+    )
+    return spread_join(found.drop("length"), passages, ["repeat_id"], by=spread_by).selectExpr(
+        "hex(repeat_id) AS group_id", "length", "doc_id", "start"
+    )
 
 
 def mark_repeats(
@@ -72,7 +93,7 @@ def mark_repeats(
     have no spans. Repeated rows are copies of each other, whether or not they have an id. An input
     column named ``spans`` is replaced, and an empty table gives an empty result.
     """
-    found = _find(documents, min_bytes, shard_fragments, _covered_runs)
+    found = _find(documents, min_bytes, shard_fragments, listing=False)
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     spans = found.groupBy(F.struct("doc_id", "digest").alias("key")).agg(
         F.collect_set(span).alias("found")
@@ -139,7 +160,8 @@ def _merged(spans: Column) -> Column:
     )
 
 
-def _find(documents: DataFrame, min_bytes: int, shard_fragments: int, report: _Report) -> DataFrame:
+def _find(documents: DataFrame, min_bytes: int, shard_fragments: int, listing: bool) -> DataFrame:
+    """Where repeats lie: each of their occurrences if ``listing``, else just what they cover."""
     if min(min_bytes, shard_fragments) < 1:
         raise ValueError("min_bytes and shard_fragments must be positive")
     texts = documents.where(F.octet_length("text") >= min_bytes).select(
@@ -148,7 +170,7 @@ def _find(documents: DataFrame, min_bytes: int, shard_fragments: int, report: _R
     found = (
         deal_out(_shared_fragments(texts, min_bytes, shard_fragments), ["anchor", "shard"])
         .sortWithinPartitions("anchor", "shard")
-        .mapInArrow(partial(_scan_shards, min_bytes, report), from_arrow_schema(_FOUND))
+        .mapInArrow(partial(_scan_shards, min_bytes, listing), from_arrow_schema(_FOUND))
     )
     # Fetching the fragments shuffles the texts, and the caller is about to do that again.
     with releasing_shuffles(documents.sparkSession):
@@ -228,24 +250,30 @@ def _fragments(data: np.ndarray, min_bytes: int, hasher: RollingHash) -> tuple[n
     return least[starts], starts, ends - starts + min_bytes - 1, np.array(uses)
 
 
-def _scan_shards(min_bytes: int, report: _Report, batches: Batches) -> Batches:
+def _scan_shards(min_bytes: int, listing: bool, batches: Batches) -> Batches:
     hasher = RollingHash()
     fragments = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     found = (
         row
         for (_, _, is_split), shard in groupby(fragments, itemgetter(0, 1, 2))
-        for row in _scan_shard(shard, is_split, min_bytes, report, hasher)
+        for row in _scan_shard(shard, is_split, min_bytes, listing, hasher)
     )
     for rows in batched(found, 2**15):
         yield batch_of(rows, _FOUND)
 
 
 def _scan_shard(
-    shard: Iterable[tuple], is_split: bool, min_bytes: int, report: _Report, hasher: RollingHash
+    shard: Iterable[tuple], is_split: bool, min_bytes: int, listing: bool, hasher: RollingHash
 ) -> Iterator[tuple]:
     copies: dict[bytes, Counter] = defaultdict(Counter)
     for *_, data, doc_id, digest, start in shard:
         copies[data][doc_id, digest, start] += 1
+    if is_split:
+        yield from _windows(copies, min_bytes, every_place=listing)
+        if listing:
+            # A group of this shard would lack the occurrences in its sibling shards.
+            return
+
     # Two copies of a fragment show all that any number would, so the second stands for the rest.
     strings, places = [], []
     for data, seen in copies.items():
@@ -255,15 +283,22 @@ def _scan_shard(
             places.append(group)
 
     subtrees = maximal_repeats(strings, min_bytes, hasher)
+    report = _all_occurrences if listing else _covered_runs
     for string, at, length, repeat_id in report(strings, subtrees):
         for doc_id, digest, start in places[string]:
             yield doc_id, digest, start + at, length, repeat_id, True
-    if is_split:
-        reported = set()
-        for data, ((doc_id, digest, start), *_) in copies.items():
-            for at in range(len(data) - min_bytes + 1):
-                if (window := xxh3_128_digest(data[at : at + min_bytes])) not in reported:
-                    reported.add(window)
+
+
+def _windows(copies: dict[bytes, Counter], min_bytes: int, every_place: bool) -> Iterator[tuple]:
+    """The windows of a shard by their digests, each at its first place or at every one."""
+    reported = set()
+    for data, seen in copies.items():
+        places = list(seen)[: None if every_place else 1]
+        for at in range(len(data) - min_bytes + 1):
+            window = xxh3_128_digest(data[at : at + min_bytes])
+            if every_place or window not in reported:
+                reported.add(window)
+                for doc_id, digest, start in places:
                     yield doc_id, digest, start + at, min_bytes, window, False
 
 

@@ -94,12 +94,18 @@ def test_odd_rows_and_the_exact_length(spark):
     assert_marked_as_by_brute_force(marked, texts, 400)
 
 
-def test_a_group_lists_all_occurrences(spark):
-    texts = [(1, "1shared part!"), (2, "22shared part?"), (3, "shared part, shared part.")]
+@pytest.mark.parametrize("shard_fragments", [4096, 2])
+def test_a_group_is_a_whole_passage_with_all_its_occurrences(spark, shard_fragments):
+    passage, other = (prose(seed, 30).replace("é", "e") for seed in (1, 2))
+    texts = [(1, f"1{passage}!{other}"), (2, f"22{passage}?"), (3, f"{passage}; {passage}:{other}")]
     groups = defaultdict(set)
-    for row in repeat_groups(documents(spark, texts), min_bytes=11).collect():
-        groups[row.repeat_id, row.length].add((row.doc_id, row.start))
-    assert list(groups.values()) == [{(1, 1), (2, 2), (3, 0), (3, 13)}]
+    for row in repeat_groups(documents(spark, texts), 20, shard_fragments).collect():
+        groups[row.group_id, row.length].add((row.doc_id, row.start))
+    size = len(passage)
+    assert len(groups) == 2 and {length: places for (_, length), places in groups.items()} == {
+        size: {(1, 1), (2, 2), (3, 0), (3, size + 2)},
+        len(other): {(1, size + 2), (3, 2 * size + 3)},
+    }
 
 
 def test_removal_leaves_whole_characters_and_other_columns(spark):
