@@ -73,8 +73,9 @@ def score_toxicity(
     The score depends on the text alone. All texts without a telling term, null and empty ones too,
     have the same neighbours and about the rate of such examples as their score; without any example
     it is 0.5. Null labels and ids teach nothing, and an id is toxic if any of its labels says so.
-    Copies and near copies with one label are one example. Repeated rows and null ids are scored
-    like other rows, further columns are ignored, and an empty table gives an empty result.
+    Copies and near copies with one label are one example, and so is the greatest of the texts that
+    share an id. Repeated rows and null ids are scored like other rows, further columns are ignored,
+    and an empty table gives an empty result.
     """
     if min(neighbours, max_examples, max_terms, max_postings) < 1:
         raise ValueError("the number of neighbours and the limits must be positive")
@@ -191,7 +192,9 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataF
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    return documents.join(F.broadcast(sample), "doc_id").distinct()
+    # One text for each id, or an id that many texts share would undo the limit.
+    texts = documents.join(F.broadcast(sample), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:

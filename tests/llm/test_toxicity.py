@@ -74,6 +74,13 @@ def test_a_flood_of_near_copies_does_not_make_their_words_telling(spark):
     assert {term for row in rows for term in row.terms} == {"grubn-", "grubnik"}
 
 
+def test_an_id_that_many_texts_share_is_one_example(spark):
+    texts = [(1, prose(seed, 30)) for seed in range(50)] + [(2, prose(50, 30))]
+    rows = score_toxicity(documents(spark, texts), labels_of(spark, [(1, 1), (2, 0)])).collect()
+    assert len(rows) == len(texts)
+    assert all(sorted(each.doc_id for each in row.neighbours) == [1, 2] for row in rows)
+
+
 def test_empty_tables(spark):
     nothing = labels_of(spark, [])
     assert score_toxicity(documents(spark, []), nothing).collect() == []
