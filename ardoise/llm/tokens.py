@@ -7,7 +7,7 @@ overlap, which both of them find. Where an overlap has none, the chunk before it
 with a wider overlap, until it meets a boundary or the end of the document.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.llm.batches import Batches, ranges, slices
-from ardoise.llm.columns import KEY_TYPE, document_key, text_bytes
+from ardoise.llm.columns import text_bytes
 from ardoise.llm.encoder import BATCH_BYTES, Encoder, share_encoder
 from ardoise.llm.workers import PerWorker
 from ardoise.operators.core.joins import deal_out
@@ -28,7 +28,7 @@ _WIDENING = 16
 # Whether a position is stable depends on this many bytes before it.
 _LOOK_BEHIND = 2
 _PIECE = (
-    f"key {KEY_TYPE}, n_bytes long, seam long, aligned boolean,"
+    "doc_id long, row_no long, n_bytes long, seam long, aligned boolean,"
     " first_byte long, end_byte long, n_tokens long, ids array<int>"
 )
 
@@ -46,20 +46,13 @@ def count_tokens(
     null or empty text has no bytes and no tokens. Null ids and repeated rows are counted like any
     other row, further columns are ignored, and an empty table gives an empty result.
     """
-    pieces = _spliced(documents, tokenizer, chunk_bytes, overlap_bytes, keep_ids=False)
-    totals = pieces.groupBy("key", "n_bytes").agg(
-        F.count_if(F.col("seam") == 0).alias("copies"),
-        F.sum("n_tokens").alias("tokens"),
-        F.sum(F.col("end_byte") - F.col("first_byte")).alias("covered"),
-    )
-    n_tokens = F.when(F.expr("covered = n_bytes * copies"), F.expr("tokens div copies")).otherwise(
+    whole, pieces = _spliced(documents, tokenizer, chunk_bytes, overlap_bytes, keep_ids=False)
+    covered = F.sum(F.col("end_byte") - F.col("first_byte"))
+    n_tokens = F.when(covered == F.col("n_bytes"), F.sum("n_tokens")).otherwise(
         F.raise_error("neighbouring chunks were spliced at different boundaries")
     )
-    return totals.select(
-        "key.doc_id",
-        "n_bytes",
-        F.explode(F.array_repeat(n_tokens, F.col("copies").cast("int"))).alias("n_tokens"),
-    )
+    totals = pieces.groupBy("row_no", "doc_id", "n_bytes").agg(n_tokens.alias("n_tokens"))
+    return whole.select("doc_id", "n_bytes", "n_tokens").unionByName(totals.drop("row_no"))
 
 
 def encode_documents(
@@ -74,39 +67,43 @@ def encode_documents(
     In the order of ``first_byte``, a document's pieces give the ids of its whole text. A null or
     empty text has one empty piece; other odd rows are treated as by ``count_tokens``.
     """
-    pieces = _spliced(documents, tokenizer, chunk_bytes, overlap_bytes, keep_ids=True)
+    whole, spliced = _spliced(documents, tokenizer, chunk_bytes, overlap_bytes, keep_ids=True)
+    pieces = whole.union(spliced)
     return pieces.where("n_tokens > 0 OR n_bytes = 0").select(
-        "key.doc_id", "first_byte", "end_byte", "ids"
+        "doc_id", "first_byte", "end_byte", "ids"
     )
 
 
 def _spliced(
     documents: DataFrame, tokenizer: str | None, chunk_bytes: int, overlap: int, keep_ids: bool
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The texts that fit one chunk, each as one piece, and the pieces of the longer ones."""
     if min(chunk_bytes, overlap) < 1:
         raise ValueError("chunk_bytes and overlap_bytes must be positive")
     encoder = share_encoder(documents.sparkSession, tokenizer)
     encode = partial(_encode_chunks, encoder, chunk_bytes, keep_ids)
     texts = documents.select(
-        document_key().alias("key"),
+        F.col("doc_id").cast("long"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         text_bytes().alias("data"),
     )
     is_long = F.col("n_bytes") > chunk_bytes
-    single_chunks = texts.where(~is_long).withColumn("seam", F.lit(0).cast("long"))
-    pieces = single_chunks.mapInArrow(encode, _PIECE)
+    single_chunks = texts.where(~is_long).selectExpr("*", "0L AS row_no", "0L AS seam")
+    whole, aligned = single_chunks.mapInArrow(encode, _PIECE), []
+    # Ids may be null or repeated, so rows get a number. It is written down to outlast a retry.
+    long = materialize(texts.where(is_long).withColumn("row_no", F.monotonically_increasing_id()))
 
     all_seams = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(chunk_bytes))
-    waiting = texts.where(is_long).withColumn("seams", all_seams)
+    waiting = long.withColumn("seams", all_seams)
     while True:
-        chunks = deal_out(_chunks(waiting, chunk_bytes + overlap), ["key", "seam"])
+        chunks = deal_out(_chunks(waiting, chunk_bytes + overlap), ["row_no", "seam"])
         encoded = materialize(chunks.mapInArrow(encode, _PIECE))
-        pieces = pieces.unionByName(encoded.where("aligned"))
+        aligned.append(encoded.where("aligned"))
         failed = encoded.where("NOT aligned")
         if failed.isEmpty():
-            return pieces
-        seams = failed.groupBy("key").agg(F.collect_set("seam").alias("seams"))
-        waiting = texts.where(is_long).join(seams, "key")
+            return whole, reduce(DataFrame.union, aligned)
+        seams = failed.groupBy("row_no").agg(F.collect_set("seam").alias("seams"))
+        waiting = long.join(seams, "row_no")
         overlap *= _WIDENING
 
 
@@ -119,7 +116,7 @@ def _chunks(texts: DataFrame, reach: int) -> DataFrame:
         data = F.substring("data", (first + 1).cast("int"), length.cast("int"))
         return F.struct(seam.alias("seam"), data.alias("data"))
 
-    return texts.select("key", "n_bytes", F.inline_outer(F.transform("seams", chunk)))
+    return texts.select("doc_id", "row_no", "n_bytes", F.inline_outer(F.transform("seams", chunk)))
 
 
 def _encode_chunks(
@@ -143,7 +140,8 @@ def _encode_chunks(
         )
         yield pa.record_batch(
             {
-                "key": batch["key"],
+                "doc_id": batch["doc_id"],
+                "row_no": batch["row_no"],
                 "n_bytes": n_bytes,
                 "seam": seam,
                 "aligned": aligned,

@@ -67,6 +67,15 @@ def test_odd_rows_are_counted(spark):
     )
 
 
+def test_copies_of_a_long_row_are_widened_and_counted_each_on_its_own(strained):
+    text = "a" * 100 + " b c"
+    frame = documents(strained, [(None, text)] * 40 + [(None, None)] * 40)
+    assert Counter(count_tokens(frame, chunk_bytes=16, overlap_bytes=8).collect()) == {
+        (None, len(text), len(library_ids(text))): 40,
+        (None, 0, 0): 40,
+    }
+
+
 def test_empty_table(spark):
     assert count_tokens(documents(spark, [])).collect() == []
 
