@@ -11,13 +11,14 @@ Each task works through its documents in pools of a few million tokens:
    device waits for another. All steps hold the same number of tokens.
 
 Nothing is shuffled and every text is encoded once. Documents stay near their neighbours in the
-input, so a mixture or a shuffle made beforehand carries over into the steps.
+input, so a mixture or a shuffle made beforehand carries over into the steps. Give the documents as
+a written table: a task that is run again then meets them in the same order, and packs them alike.
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, count
+from itertools import accumulate, batched, chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,9 @@ from ardoise.llm.columns import text_bytes
 from ardoise.llm.encoder import BATCH_BYTES, Encoder, share_encoder
 from ardoise.llm.workers import PerWorker
 
+TIERS = (256, 512, 1024)
+STEP_TOKENS = 8192
+
 _PIECES = pa.schema(
     [
         *((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")),
@@ -38,6 +42,14 @@ _PIECES = pa.schema(
         ("ids", pa.binary()),
     ]
 )
+_SEQUENCES = pa.schema(
+    [
+        *((name, pa.int64()) for name in ("sequence_id", "step_id", "tier", "n_tokens")),
+        ("input_ids", pa.list_(pa.int32())),
+        ("piece_ends", pa.list_(pa.int32())),
+        ("doc_ids", pa.list_(pa.int64())),
+    ]
+)
 # Sequences and steps are numbered within their partition, below the partition's own number.
 _COUNTER_BITS = 32
 
@@ -59,12 +71,19 @@ class _Piece(NamedTuple):
 _Window = list[_Piece]
 
 
+class _Placed(NamedTuple):
+    sequence_id: int
+    step_id: int
+    tier: int
+    window: _Window
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer: str | None = None,
     *,
-    tiers: Sequence[int] = (256, 512, 1024),
-    step_tokens: int = 8192,
+    tiers: Sequence[int] = TIERS,
+    step_tokens: int = STEP_TOKENS,
     end_id: int = 0,
 ) -> DataFrame:
     """Pack the ids of all texts, each followed by ``end_id``, into sequences. One row per piece:
@@ -79,6 +98,38 @@ def pack_documents(
     ``end_id`` alone. Null ids and repeated rows are packed like any other row, further columns are
     ignored, and an empty table gives an empty result.
     """
+    return _packed(documents, tokenizer, tiers, step_tokens, end_id, _piece_rows, _PIECES)
+
+
+def training_sequences(
+    documents: DataFrame,
+    tokenizer: str | None = None,
+    *,
+    tiers: Sequence[int] = TIERS,
+    step_tokens: int = STEP_TOKENS,
+    end_id: int = 0,
+) -> DataFrame:
+    """The packing of ``pack_documents`` as a trainer reads it, with one row per sequence:
+
+    * ``sequence_id``, ``step_id`` and ``tier``,
+    * ``input_ids``: ``n_tokens`` ids, padded with ``end_id`` to the length ``tier``,
+    * ``piece_ends``: the offsets that attention must not cross, and the pieces' ``doc_ids``.
+
+    Odd rows are treated as by ``pack_documents``.
+    """
+    rows = partial(_sequence_row, end_id)
+    return _packed(documents, tokenizer, tiers, step_tokens, end_id, rows, _SEQUENCES)
+
+
+def _packed(
+    documents: DataFrame,
+    tokenizer: str | None,
+    tiers: Sequence[int],
+    step_tokens: int,
+    end_id: int,
+    rows_of: Callable[[_Placed], Iterator[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or any(step_tokens % tier for tier in tiers) or step_tokens < 1:
         raise ValueError("tiers must be positive and step_tokens a multiple of each")
@@ -88,13 +139,18 @@ def pack_documents(
         text_bytes().alias("data"),
         F.spark_partition_id().alias("partition"),
     )
-    pack = partial(_pack_partition, encoder, tiers, step_tokens, end_id)
-    return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
+
+    def pack(batches: Batches) -> Batches:
+        placed = _pack_partition(encoder, tiers, step_tokens, end_id, batches)
+        for rows in batched(chain.from_iterable(map(rows_of, placed)), 1024):
+            yield batch_of(rows, schema)
+
+    return texts.mapInArrow(pack, from_arrow_schema(schema))
 
 
 def _pack_partition(
     encoder: PerWorker[Encoder], tiers: list[int], step_tokens: int, end_id: int, batches: Batches
-) -> Batches:
+) -> Iterator[_Placed]:
     pools = slices(batches, "data", BATCH_BYTES)
     if (first := next(pools, None)) is None:
         return
@@ -102,8 +158,10 @@ def _pack_partition(
         _pack(_documents(pool, encoder.get(), end_id), tiers) for pool in chain([first], pools)
     )
     first_number = first["partition"][0].as_py() << _COUNTER_BITS
-    for rows in batched(_rows(_steps(windows, tiers, step_tokens), first_number), 1024):
-        yield batch_of(rows, _PIECES)
+    sequence_ids = count(first_number)
+    for step_id, (tier, step) in enumerate(_steps(windows, tiers, step_tokens), first_number):
+        for window in step:
+            yield _Placed(next(sequence_ids), step_id, tier, window)
 
 
 def _documents(pool: pa.RecordBatch, encoder: Encoder, end_id: int) -> Iterator[_Piece]:
@@ -164,12 +222,17 @@ def _steps(
     yield from ((tier, windows) for tier, windows in spare.items() if windows)
 
 
-def _rows(steps: Iterable[tuple[int, list[_Window]]], first_number: int) -> Iterator[tuple]:
-    sequence_ids = count(first_number)
-    for step_id, (tier, windows) in enumerate(steps, first_number):
-        for window, sequence_id in zip(windows, sequence_ids):
-            offset = 0
-            for doc_id, doc_tokens, start, ids in window:
-                place = (sequence_id, offset, tier, step_id)
-                yield doc_id, start, len(ids), doc_tokens, *place, ids.tobytes()
-                offset += len(ids)
+def _piece_rows(placed: _Placed) -> Iterator[tuple]:
+    offset = 0
+    for doc_id, doc_tokens, start, ids in placed.window:
+        place = (placed.sequence_id, offset, placed.tier, placed.step_id)
+        yield doc_id, start, len(ids), doc_tokens, *place, ids.tobytes()
+        offset += len(ids)
+
+
+def _sequence_row(pad_id: int, placed: _Placed) -> Iterator[tuple]:
+    sequence_id, step_id, tier, window = placed
+    ends = list(accumulate(map(_Piece.size, window)))
+    ids = np.full(tier, pad_id, np.int32)
+    ids[: ends[-1]] = np.concatenate([piece.ids for piece in window])
+    yield sequence_id, step_id, tier, ends[-1], ids, ends, [piece.doc_id for piece in window]

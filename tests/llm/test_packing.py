@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ardoise.llm import jobs
-from ardoise.llm.packing import pack_documents
+from ardoise.llm.packing import pack_documents, training_sequences
 from tests.llm.samples import documents, library_ids, odd_texts, prose, records, with_clashes
 
 
@@ -66,7 +66,22 @@ def test_steps_hold_equal_tokens_and_similar_attention_costs(spark):
     assert sum(map(sum, steps.values())) / waited > 0.95
 
 
+def test_training_sequences_are_the_pieces_joined_and_padded(spark):
+    frame = with_clashes(documents(spark, odd_texts(), partitions=1))
+    pieces = grouped(records(pack_documents(frame, end_id=7)), "sequence_id", "offset")
+    sequences = records(training_sequences(frame, end_id=7))
+    assert sorted(sequence["sequence_id"] for sequence in sequences) == sorted(pieces)
+    for sequence in sequences:
+        own = pieces[sequence["sequence_id"]]
+        ids = np.frombuffer(b"".join(piece["ids"] for piece in own), "<u4").tolist()
+        assert sequence["input_ids"] == ids + [7] * (own[0]["tier"] - len(ids))
+        assert (sequence["n_tokens"], sequence["step_id"]) == (len(ids), own[0]["step_id"])
+        assert sequence["piece_ends"] == [piece["offset"] + piece["length"] for piece in own]
+        assert sequence["doc_ids"] == [piece["doc_id"] for piece in own]
+
+
 def test_empty_table_and_bad_tiers(spark):
+    assert training_sequences(documents(spark, [])).collect() == []
     assert pack_documents(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
         pack_documents(documents(spark, []), tiers=(1000,))
