@@ -13,7 +13,7 @@ source is ever gathered in one task.
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,34 +21,42 @@ from pyspark.sql import functions as F
 from ardoise.llm.columns import let
 from ardoise.llm.ordering import bucket_count, number_at_random
 
-BLOCK_DOCUMENTS = 8
+BLOCK_SIZE = 8
 MAX_PERIOD = 16_384
 
 _RESOLUTION = 4096
 _MAX_NAMED_SOURCES = 256
-_ADDED = ("share", "block", "release", "deadline", "slot", "position", "in_mix")
+_ADDED = ("epoch", "share", "block", "release", "deadline", "slot", "position", "in_mix")
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Whole-numbered target weights, in documents, by source.
+    """Whole-numbered target weights by source.
 
     All sources that are not named, the null source too, share the weight ``others``. ``slots`` is
     the length of the mix in blocks; without it the mix goes on until every source is used up.
+
+    Weights and ``block_size`` count documents, or else the units of the column ``measure``, such as
+    tokens. A document belongs to the block in which it starts, so a source can then be ahead by one
+    document more. A source in ``epochs`` is gone through that many times, each in a new order.
     """
 
     weights: Mapping[str, int]
     others: int = 0
     slots: int | None = None
-    block_documents: int = BLOCK_DOCUMENTS
+    block_size: int = BLOCK_SIZE
+    measure: str | None = None
+    epochs: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
         if not all(isinstance(weight, int) and weight >= 0 for weight in self.by_stream):
             raise ValueError("weights must be whole numbers and not negative")
         if not 0 < self.period <= MAX_PERIOD:
             raise ValueError(f"weights must add up to between 1 and {MAX_PERIOD}")
-        if self.block_documents < 1:
-            raise ValueError("a block must hold at least one document")
+        if self.block_size < 1:
+            raise ValueError("block_size must be positive")
+        if not all(name in self.weights and times >= 1 for name, times in self.epochs.items()):
+            raise ValueError("epochs must be positive, and only for sources that have a weight")
 
     @property
     def by_stream(self) -> list[int]:
@@ -60,7 +68,7 @@ class Mixture:
         return sum(self.by_stream)
 
 
-def flattened_mixture(documents: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> Mixture:
+def flattened_mixture(documents: DataFrame, block_size: int = BLOCK_SIZE) -> Mixture:
     """Targets that keep a large source from crowding out the rest, and repeat no document.
 
     A source of more than average size contributes the geometric mean of its size and the average,
@@ -71,10 +79,10 @@ def flattened_mixture(documents: DataFrame, block_documents: int = BLOCK_DOCUMEN
     large = (F.col("count") * _MAX_NAMED_SOURCES >= total) & F.col("source").isNotNull()
     sizes = dict(sorted(documents.groupBy("source").count().where(large).collect()))
     if not sizes:
-        return Mixture({}, others=1, block_documents=block_documents)
+        return Mixture({}, others=1, block_size=block_size)
 
     def blocks(size: float) -> int:
-        return math.ceil(size / block_documents)
+        return math.ceil(size / block_size)
 
     mean = sum(sizes.values()) / len(sizes)
     wanted = {name: blocks(min(size, math.sqrt(size * mean))) for name, size in sizes.items()}
@@ -84,28 +92,37 @@ def flattened_mixture(documents: DataFrame, block_documents: int = BLOCK_DOCUMEN
     others = math.ceil(pooled / unit)
     period = sum(weights.values()) + others
     slots = min(wanted[name] * period // weight for name, weight in weights.items())
-    return Mixture(weights, others, slots, block_documents)
+    return Mixture(weights, others, slots, block_size)
 
 
 def schedule_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add to every document its place in the mix.
 
-    The added columns are the target ``share`` of its source, its ``block`` within the source, the
-    block's ``release``, ``deadline`` and ``slot``, the document's own ``position``, and ``in_mix``:
-    whether the slot lies within the length of the mix. They replace input columns of those names.
+    The added columns are its ``epoch`` from 0, with one row for each, the target ``share`` of its
+    source, its ``block`` within the source, the block's ``release``, ``deadline`` and ``slot``, the
+    document's own ``position``, and ``in_mix``: whether the slot lies within the length of the mix.
+    They replace input columns of those names.
 
     A source that runs out leaves its later slots empty, and the others keep their proportions. A
-    source of weight zero gets no slots. Texts are not read. Null ids and repeated rows get
-    positions of their own, and an empty table gives an empty result.
+    source of weight zero gets no slots. Texts are not read, and a measure that is null or below one
+    counts as one. Null ids and repeated rows get positions of their own, and an empty table gives
+    an empty result.
     """
     names = F.array(*map(F.lit, mixture.weights)).cast("array<string>")
     stream = F.coalesce(F.array_position(names, F.col("source")), F.lit(0)).cast("int")
-    rows = documents.drop(*_ADDED).select(
-        F.struct("*").alias("row"), "doc_id", stream.alias("stream")
+    kept = (_exactly(name) for name in documents.drop(*_ADDED).columns)
+    rows = documents.select(
+        F.struct(*kept).alias("row"),
+        "doc_id",
+        stream.alias("stream"),
+        _units(mixture).alias("units"),
+    ).withColumn("epoch", _each_epoch(mixture))
+    buckets = bucket_count(documents.count())
+    numbered = number_at_random(
+        rows, "stream", ["doc_id"], seed, buckets, size="units", lap="epoch"
     )
-    numbered = number_at_random(rows, "stream", ["doc_id"], seed, bucket_count(documents.count()))
 
-    period, size = mixture.period, mixture.block_documents
+    period, size = mixture.period, mixture.block_size
     blocks = numbered.withColumns(
         {
             "weight": F.nullif(F.lit(mixture.by_stream)[F.col("stream")], F.lit(0)),
@@ -117,6 +134,7 @@ def schedule_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> D
     in_mix = slot.isNotNull() if mixture.slots is None else slot < mixture.slots
     placed = blocks.join(turns, ["stream", "turn"], "left").select(
         "row",
+        "epoch",
         F.coalesce(F.col("weight") / period, F.lit(0.0)).alias("share"),
         "block",
         _release(F.col("block"), F.col("weight"), period).alias("release"),
@@ -130,11 +148,29 @@ def schedule_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> D
 
 def mix_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The documents that ``schedule_sources`` puts in the mix, in its order, columns unchanged."""
-    wrapped = documents.select("doc_id", "source", F.struct("*").alias("document"))
-    scheduled = schedule_sources(wrapped, mixture, seed)
+    units = _units(mixture).alias("units")
+    wrapped = documents.select("doc_id", "source", units, F.struct("*").alias("document"))
+    scheduled = schedule_sources(wrapped, replace(mixture, measure="units"), seed)
     return scheduled.where("in_mix").orderBy("position").select("document.*")
 
 
+def _exactly(name: str) -> Column:
+    """The column of that very name, dots and all."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def _units(mixture: Mixture) -> Column:
+    measured = _exactly(mixture.measure) if mixture.measure else F.lit(1)
+    return F.greatest(measured.cast("long"), F.lit(1))
+
+
+def _each_epoch(mixture: Mixture) -> Column:
+    if not mixture.epochs:
+        return F.lit(0)
+    times = F.lit([1, *(mixture.epochs.get(name, 1) for name in mixture.weights)])
+    return F.explode(F.sequence(F.lit(0), times[F.col("stream")] - 1))
+
+
 def _release(block: Column, weight: Column, period: int) -> Column:
     return F.call_function("div", block * period, weight)
 

@@ -15,21 +15,37 @@ def bucket_count(rows: int) -> int:
 
 
 def number_at_random(
-    rows: DataFrame, key: str, identity: Sequence[str], seed: int, buckets: int
+    rows: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    seed: int,
+    buckets: int,
+    *,
+    size: str | None = None,
+    lap: str | None = None,
 ) -> DataFrame:
     """Add ``number``, which counts the rows of each non-null key from 0 in a random order.
 
+    With a ``size`` column, a row counts as that many. With a ``lap`` column, all rows of one lap
+    come before those of the next, and each lap has an order of its own.
+
     The order comes from a hash of the ``identity`` columns, so a retried task repeats it. Rows are
     sorted only within buckets, and just the size of each bucket meets those of the others.
     """
-    drawn = rows.withColumn("lot", F.xxhash64(F.lit(seed), *identity)).withColumn(
-        "bucket", F.pmod("lot", F.lit(buckets))
+    units = F.col(size) if size else F.lit(1)
+    laps = F.col(lap).cast("long") if lap else F.lit(0)
+    # The hash skips a null, so a first lap has the order that the rows have without laps.
+    lot = F.xxhash64(F.lit(seed), F.nullif(laps, F.lit(0)), *identity)
+    drawn = rows.withColumn("lot", lot).withColumn(
+        "bucket", laps * buckets + F.pmod("lot", F.lit(buckets))
     )
     earlier = F.sum("count").over(Window.partitionBy(key).orderBy("bucket")) - F.col("count")
-    starts = drawn.groupBy(key, "bucket").count().select(key, "bucket", earlier.alias("earlier"))
-    within = F.row_number().over(Window.partitionBy(key, "bucket").orderBy("lot", *identity))
+    totals = drawn.groupBy(key, "bucket").agg(F.sum(units).alias("count"))
+    starts = totals.select(key, "bucket", earlier.alias("earlier"))
+    bucket = Window.partitionBy(key, "bucket").orderBy("lot", *identity)
+    so_far = F.sum(units).over(bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         drawn.join(starts, [key, "bucket"])
-        .withColumn("number", F.col("earlier") + within - 1)
+        .withColumn("number", F.col("earlier") + so_far - units)
         .drop("lot", "bucket", "earlier")
     )

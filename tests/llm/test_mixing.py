@@ -18,7 +18,7 @@ def corpus(spark, **sizes):
 )
 def test_blocks_follow_earliest_deadline_first_within_one_block(spark, weights):
     frame = corpus(spark, **{name: 6 * weight for name, weight in weights.items()})
-    scheduled = schedule_sources(frame, Mixture(weights, block_documents=2))
+    scheduled = schedule_sources(frame, Mixture(weights, block_size=2))
     rows = scheduled.orderBy("position").collect()
     assert [row.position for row in rows] == list(range(len(rows)))
 
@@ -34,7 +34,7 @@ def test_blocks_follow_earliest_deadline_first_within_one_block(spark, weights):
 
 def test_a_hot_source_is_held_back_and_small_ones_are_kept_whole(spark):
     frame = corpus(spark, hot=900, b=100, c=100, d=100, rare=2)
-    mixture = flattened_mixture(frame, block_documents=2)
+    mixture = flattened_mixture(frame, block_size=2)
     mixed = mix_sources(with_clashes(frame), mixture)
     assert mixed.columns == with_clashes(frame).columns
     sources = [row.source for row in mixed.collect()]
@@ -45,7 +45,7 @@ def test_a_hot_source_is_held_back_and_small_ones_are_kept_whole(spark):
 
 def test_rounded_weights_end_the_mix_before_a_source_runs_out(spark):
     sizes = dict(a=9001, b=2003, c=997)
-    mixture = flattened_mixture(corpus(spark, **sizes), block_documents=1)
+    mixture = flattened_mixture(corpus(spark, **sizes), block_size=1)
     assert mixture.period < mixture.slots
     taken = {name: mixture.slots * w / mixture.period for name, w in mixture.weights.items()}
     assert 0.99 * 2003 < taken["b"] <= 2003 and 0.99 * 997 < taken["c"] <= 997
@@ -61,6 +61,31 @@ def test_odd_rows_and_unnamed_sources(spark):
     assert {row.share for row in rows if row.doc_id in (1, 2)} == {0.25}
 
 
+def test_weights_can_count_characters(spark):
+    texts = [(i, "x" * (40 + i % 20)) for i in range(60)]
+    texts += [(i, "x" * (i % 7)) for i in range(60, 1000)]
+    frame = with_clashes(documents(spark, texts, lambda doc_id: "long" if doc_id < 60 else "short"))
+    mixture = Mixture(dict(long=1, short=2), slots=39, block_size=100, measure="n_chars")
+    served = Counter()
+    for row in mix_sources(frame, mixture).collect():
+        served[row.source] += max(row.n_chars, 1)
+        assert abs(served["long"] - served.total() / 3) < 100 + 60
+    assert 1300 <= served["long"] < 1360 and 2600 <= served["short"] < 2606
+
+
+def test_a_small_source_is_repeated_in_a_new_order_each_epoch(spark):
+    mixture = Mixture(dict(small=1, large=1), block_size=2, epochs=dict(small=3))
+    scheduled = schedule_sources(corpus(spark, small=20, large=60), mixture)
+    rows = scheduled.orderBy("position").collect()
+    assert [row.position for row in rows] == list(range(120))
+    small = [row for row in rows if row.source == "small"]
+    assert [row.epoch for row in small] == [0] * 20 + [1] * 20 + [2] * 20
+    orders = {tuple(row.doc_id for row in small[at : at + 20]) for at in (0, 20, 40)}
+    assert [sorted(order) for order in orders] == [list(range(20))] * 3
+    with pytest.raises(ValueError, match="epochs"):
+        Mixture(dict(a=1), epochs=dict(b=2))
+
+
 def test_empty_table_and_bad_weights(spark):
     nothing = documents(spark, [])
     assert mix_sources(nothing, flattened_mixture(nothing)).collect() == []
