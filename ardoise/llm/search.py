@@ -2,13 +2,14 @@
 
 Queries and candidates are dealt into blocks, and each pair of blocks is one *tile* of bounded size;
 neither side is broadcast. A tile stores its candidates vertically, one band of dimensions after the
-other. A query adds up its scores band by band, heaviest band first. What the remaining bands can
-still add is at most the product of the remaining norms, so candidates that can no longer reach the
-k-th best known score are dropped, and later bands are read for the survivors only.
+other, heaviest first. Scores are added up band by band. What the remaining bands can still add is
+at most the product of the remaining norms, which rules out the candidates that can no longer reach
+a query's k-th best known score. While most are still in the running, a band is read whole for a
+group of queries at once; then the survivors are compacted, and later bands are read for them only.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ardoise.operators.core.joins import deal_out
 from ardoise.sources.scratch import materialize
 
 _BAND = 16
+# The scores of this many queries against a tile stay in the processor's cache.
+_GROUP = 16
+# Picking out the survivors of a band is cheaper than reading all of it below this share.
+_FEW_SURVIVORS = 1 / 8
+_LEADERS_PER_RESULT = 4
 # Bounds are computed in doubles and widened by this share of the norms, so rounding never prunes.
 _SLACK = 1e-9
 _EXACT_IN_DOUBLES = 2**52
@@ -45,8 +50,8 @@ def top_k_inner_product(
     share an id, the greatest vector counts. A shorter vector is padded with zeros. Further columns
     are ignored, and if either side is empty, so is the result.
     """
-    if min(k, tile_queries, tile_candidates) < 1:
-        raise ValueError("k and the tile sizes must be positive")
+    if min(k, tile_queries, tile_candidates) < 1 or not scale > 0:
+        raise ValueError("k, the scale and the tile sizes must be positive")
     vectors, queries = materialize(_usable(vectors, scale)), materialize(_usable(queries, scale))
     rows = max(1, math.ceil(queries.count() / tile_queries))
     columns = max(1, math.ceil(vectors.count() / tile_candidates))
@@ -62,10 +67,16 @@ def top_k_inner_product(
     tiles = queries.select(
         "*", F.lit(True).alias("asks"), own(rows).alias("row"), every(columns).alias("column")
     ).union(vectors.select("*", F.lit(False), every(rows), own(columns)))
+    # Tiles are few and equally heavy, so they are dealt in turn; a hash would leave tasks idle.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = ((F.col("row").cast("long") * columns + F.col("column")) % tasks).cast("int")
     best_of_tiles = (
-        deal_out(tiles, ["row", "column"])
-        .groupBy("row", "column")
-        .applyInArrow(lambda tile: _search_tile(tile, k), "query_id long, vec_id long, score long")
+        tiles.withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .groupBy("task", "row", "column")
+        .applyInArrow(
+            lambda tile: _search_tile(tile, k, scale), "query_id long, vec_id long, score long"
+        )
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = best_of_tiles.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -73,66 +84,108 @@ def top_k_inner_product(
 
 
 def _usable(vectors: DataFrame, scale: float) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    finite = F.forall(scaled, lambda x: F.abs(x) < math.inf)
+    doubles = F.col("embedding").cast("array<double>")
+    largest = F.greatest(F.array_max(doubles), -F.array_min(doubles), F.lit(0.0))
+    # The search for NaN gives null, not false, if the vector or a component is null.
+    finite = ~F.array_contains(doubles, math.nan) & (largest * scale < math.inf)
     return (
         vectors.where(F.col("vec_id").isNotNull() & finite)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(scaled).alias("embedding"))
+        .agg(F.max("embedding").alias("embedding"))
     )
 
 
-def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+def _search_tile(tile: pa.Table, k: int, scale: float) -> pa.Table:
     lengths = pc.list_value_length(tile["embedding"]).to_numpy()
     bands = max(1, math.ceil(lengths.max() / _BAND))
     matrix = np.zeros((len(tile), bands * _BAND))
     matrix[np.arange(bands * _BAND) < lengths[:, None]] = pc.list_flatten(tile["embedding"])
-    matrix = np.floor(matrix, out=matrix).reshape(-1, bands, _BAND)
+    matrix *= scale
+    np.floor(matrix, out=matrix)
+    heaviest_first = np.argsort(-np.einsum("vd,vd->d", matrix, matrix))
+    matrix = matrix.take(heaviest_first, axis=1).reshape(-1, bands, _BAND)
     ids, asks = tile["vec_id"].to_numpy(), tile["asks"].to_numpy()
 
-    best = partial(VerticalBlock(ids[~asks], matrix[~asks]).best, k=k)
-    found = [(own, *hit) for own, query in zip(ids[asks], matrix[asks]) for hit in best(own, query)]
+    found = list(VerticalBlock(ids[~asks], matrix[~asks]).best(ids[asks], matrix[asks], k))
     columns = np.array(found, np.int64).reshape(-1, 3).T
     return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
 
+def _remaining_norms(vectors: np.ndarray) -> np.ndarray:
+    """Row b has the norm of each vector without its first b bands, down to a row of zeros."""
+    mass = np.pad(np.einsum("vbd,vbd->bv", vectors, vectors), ((0, 1), (0, 0)))
+    return np.sqrt(mass[::-1].cumsum(axis=0)[::-1], order="C")
+
+
 class VerticalBlock:
     """Whole-numbered vectors, given as (vector, band, dimension) and stored band by band."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids = ids
         self._bands = np.ascontiguousarray(vectors.transpose(1, 0, 2))
-        self._mass = np.square(self._bands).sum(axis=2)
-        self._total_mass = self._mass.sum(axis=0)
-        self._largest_norm = math.sqrt(self._total_mass.max(initial=0))
-
-    def best(self, own_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ids and scores of the best vectors other than ``own_id``."""
-        alive, scores = self.survivors(own_id, query, k)
-        if self._largest_norm * np.linalg.norm(query) < _EXACT_IN_DOUBLES:
-            scores = scores.astype(np.int64)
-        else:
-            whole = np.frompyfunc(int, 1, 1)
-            scores = (whole(self._bands[:, alive]) * whole(query)[:, None]).sum(axis=(0, 2))
-        order = np.lexsort((self._ids[alive], -scores))[:k]
-        return list(zip(self._ids[alive[order]], scores[order].clip(_LONG.min, _LONG.max)))
-
-    def survivors(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and scores of the vectors that no bound rules out."""
-        query_mass = np.square(query).sum(axis=1)
-        order = np.argsort(-query_mass)
-        slack = _SLACK * self._largest_norm * math.sqrt(query_mass.sum())
-        alive = np.flatnonzero(self._ids != own_id)
-        scores, unread = np.zeros(len(alive)), self._total_mass[alive] * (1 + _SLACK)
-        threshold = -math.inf
-        for done, band in enumerate(order, 1):
-            scores += self._bands[band].take(alive, axis=0) @ query[band]
-            unread -= self._mass[band].take(alive)
-            if len(alive) > k:
-                # Finishing the current leaders gives a score that k vectors are known to reach.
-                leaders = self._bands[:, alive[np.argpartition(scores, -k)[-k:]]]
-                threshold = max(threshold, np.einsum("bvd,bd->v", leaders, query).min())
-                bounds = scores + np.sqrt(unread * query_mass[order[done:]].sum())
-                kept = np.flatnonzero(~(bounds < threshold - slack))
-                alive, scores, unread = alive[kept], scores[kept], unread[kept]
-        return alive, scores
+        self._remaining = _remaining_norms(vectors)
+        self._largest_norm = self._remaining[0].max(initial=0)
+
+    def best(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
+        """Query id, vector id and score for the best vectors of each query, other than its own."""
+        survivors = self.survivors(own_ids, queries, k)
+        for own_id, query, (alive, scores) in zip(own_ids, queries, survivors):
+            if self._largest_norm * np.linalg.norm(query) < _EXACT_IN_DOUBLES:
+                scores = scores.astype(np.int64)
+            else:
+                whole = np.frompyfunc(int, 1, 1)
+                scores = (whole(self._bands[:, alive]) * whole(query)[:, None]).sum(axis=(0, 2))
+            order = np.lexsort((self._ids[alive], -scores))[:k]
+            for vec_id, score in zip(self._ids[alive[order]], scores[order].tolist()):
+                yield own_id, vec_id, min(max(score, _LONG.min), _LONG.max)
+
+    def survivors(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
+        """For each query, the positions and scores of the vectors that no bound rules out."""
+        for first in range(0, len(queries), _GROUP):
+            group = slice(first, first + _GROUP)
+            yield from self._prune(own_ids[group], queries[group], k)
+
+    def _prune(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
+        remaining = _remaining_norms(queries)
+        slack = _SLACK * self._largest_norm * remaining[0]
+        scores = np.zeros((len(queries), len(self._ids)))
+        needed = np.full(len(queries), -math.inf)
+        # The second loop goes on with the bands that the first has left.
+        unread = enumerate(self._bands, 1)
+        for done, band in unread:
+            scores += queries[:, done - 1] @ band.T
+            needed = np.maximum(needed, self._reached(own_ids, queries, scores, k) - slack)
+            bounds = np.outer(remaining[done], self._remaining[done])
+            bounds += scores
+            # Written so that a bound which has overflowed to NaN rules nothing out.
+            running = ~(bounds < needed[:, None])
+            if np.count_nonzero(running) < _FEW_SURVIVORS * running.size:
+                break
+
+        pairs = np.flatnonzero(running & (own_ids[:, None] != self._ids))
+        (asking, alive), scores = np.divmod(pairs, len(self._ids)), scores.take(pairs)
+        for done, band in unread:
+            scores += np.einsum("pd,pd->p", queries[asking, done - 1], band.take(alive, axis=0))
+            bounds = scores + remaining[done][asking] * self._remaining[done][alive]
+            kept = np.flatnonzero(~(bounds < needed[asking]))
+            asking, alive, scores = asking[kept], alive[kept], scores[kept]
+
+        edges = asking.searchsorted(np.arange(1, len(queries)))
+        for places, sums, margin in zip(np.split(alive, edges), np.split(scores, edges), slack):
+            last = np.partition(sums, -k)[-k] if len(sums) > k else -math.inf
+            kept = ~(sums < last - margin)
+            yield places[kept], sums[kept]
+
+    def _reached(
+        self, own_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, k: int
+    ) -> np.ndarray | float:
+        """A score that k vectors reach, found by finishing the leader of each of a few strips."""
+        strips = min(_LEADERS_PER_RESULT * k, len(self._ids))
+        if strips < k:
+            return -math.inf
+        width = len(self._ids) // strips
+        leaders = scores[:, : strips * width].reshape(-1, strips, width).argmax(axis=2)
+        leaders += width * np.arange(strips)
+        finished = np.einsum("bqvd,qbd->qv", self._bands[:, leaders], queries)
+        finished[self._ids[leaders] == own_ids[:, None]] = -math.inf
+        return np.partition(finished, -k)[:, -k]

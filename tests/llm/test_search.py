@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ardoise.llm import jobs
 from ardoise.llm.search import VerticalBlock, top_k_inner_product
@@ -54,11 +55,28 @@ def test_empty_sides(spark):
 
 def test_bounds_leave_only_the_best():
     vectors = np.random.default_rng(2).integers(-99, 99, (2000, 4, 16)).astype(float)
-    alive, scores = VerticalBlock(np.arange(2000), vectors).survivors(0, vectors[0], 5)
+    ids = np.arange(2000)
+    ((alive, scores),) = VerticalBlock(ids, vectors).survivors(ids[:1], vectors[:1], 5)
     everything = np.einsum("vbd,bd->v", vectors[1:], vectors[0])
     assert sorted(scores) == sorted(everything)[-5:] == sorted(everything[alive - 1])
 
 
+@pytest.mark.parametrize("decay", [1, 0.9, 0.5, 0])
+@pytest.mark.parametrize("candidates, k", [(0, 5), (3, 5), (6, 5), (700, 1), (700, 5), (700, 300)])
+def test_a_block_equals_brute_force_however_early_it_prunes(decay, candidates, k):
+    vectors = np.random.default_rng(3).normal(size=(700, 64)) * decay ** np.arange(64)
+    vectors[::3] = vectors[0]
+    vectors[1] = 0
+    ids, whole = np.arange(700), np.floor(256 * vectors)
+    banded = whole.reshape(700, 4, 16)
+    found = VerticalBlock(ids[:candidates], banded[:candidates]).best(ids[:40], banded[:40], k)
+    assert list(found) == [
+        (query, other, scores[other])
+        for query, scores in enumerate(whole[:40] @ whole[:candidates].T)
+        for other in [at for at in np.argsort(-scores, kind="stable") if at != query][:k]
+    ]
+
+
 def test_job_equals_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, jobs.NEAREST_VECTORS_SQL)
     assert_same_table(jobs.nearest_vectors(spark, sample_dir).toArrow(), expected)
