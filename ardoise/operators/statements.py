@@ -24,7 +24,6 @@ from ardoise.operators.core.blocks import (
     previous,
     row_number,
     running_sum,
-    scan,
     scan_summaries,
 )
 from ardoise.operators.core.joins import rereadable, spread_join
@@ -35,6 +34,7 @@ from ardoise.sources.scratch import materialize
 
 _BLOCK_KEYS = [*STATEMENT, BLOCK]
 _BOUNDS = ["statement_id", "header_no", "closing_no", "opening", "closing"]
+_STATED = ["header_no", "opening", "closing"]
 # The lines that are dated or mark a section, and the last of a block, which tells its length.
 _TELLING = """raw_total IS NOT NULL OR unreadable_text IS NOT NULL
     OR is_header OR opens_with IS NOT NULL OR closes OR ends_block"""
@@ -138,6 +138,7 @@ class Statements:
         self._in_section = F.expr(
             "line_no > header_no AND (closing_no IS NULL OR line_no < closing_no)"
         )
+        self._unreadable = self._lines.where(self._in_section & F.isnotnull("unreadable_text"))
 
     @property
     def bounds(self) -> DataFrame:
@@ -168,7 +169,7 @@ class Statements:
     def rejected(self) -> DataFrame:
         """The dated lines of the movement sections that cannot be read, with the reason."""
         text = F.col("unreadable_text")
-        return self._lines.where(self._in_section & text.isNotNull()).select(
+        return self._unreadable.select(
             "statement_id",
             "line_no",
             text.alias("line_text"),
@@ -181,39 +182,60 @@ class Statements:
         movements = rereadable(self.movements, self._sections)
         return mark_suppressed(movements, STATEMENT, "line_no", printed=True)
 
+    @cached_property
+    def _block_totals(self) -> DataFrame:
+        """What each block adds up to. This one pass serves the ledger and the reconciliation."""
+        read = self.effects.select(*_BLOCK_KEYS, "effect")
+        unread = self._unreadable.selectExpr(*_BLOCK_KEYS, "true AS unread")
+        return materialize(
+            self._sections.unionByName(read, allowMissingColumns=True)
+            .unionByName(unread, allowMissingColumns=True)
+            .groupBy(*_BLOCK_KEYS)
+            .agg(
+                *(F.max(name).alias(name) for name in _STATED),
+                F.count("effect").alias("row_count"),
+                F.count("unread").alias("rejected_count"),
+                money_sum("effect").alias("moved"),
+            )
+        )
+
     @cached_property
     def ledger(self) -> DataFrame:
         """The movements, numbered by ``seq``, with the balance ``solde`` after each."""
-        summed = scan(
-            self.effects, STATEMENT, ["line_no"], seq=row_number(), moved=running_sum("effect")
+        so_far = {"rows_so_far": running_sum("row_count"), "moved_so_far": running_sum("moved")}
+        carried = (
+            scan_summaries(self._block_totals, STATEMENT, is_huge(self._lines), **so_far)
+            .where("rows_so_far > row_count")
+            .selectExpr(
+                *_BLOCK_KEYS,
+                "rows_so_far - row_count AS rows_before",
+                "moved_so_far - moved AS moved_before",
+            )
         )
-        return summed.select(
+        block = Window.partitionBy(*_BLOCK_KEYS).orderBy("line_no")
+        moved = running_sum("effect").within_block("moved_before", block)
+        rows = self.effects.repartition(*_BLOCK_KEYS).join(carried, _BLOCK_KEYS, "left")
+        return rows.select(
             "statement_id",
             "line_no",
-            "seq",
+            row_number().within_block("rows_before", block).alias("seq"),
             "date_text",
             "libelle",
             "total",
             "suppressed",
-            (F.col("opening") + F.col("moved")).cast(MONEY).alias("solde"),
+            (F.col("opening") + moved).cast(MONEY).alias("solde"),
         )
 
     @cached_property
     def reconciliation(self) -> DataFrame:
         """Per statement, its bounds and row counts, and whether it adds up to its closing."""
-        read = self.effects.select(*STATEMENT, "effect")
-        unread = self.rejected.selectExpr(*STATEMENT, "true AS unread")
         computed = (F.col("opening") + F.col("moved")).cast(MONEY)
         difference = (computed - F.col("closing")).cast(MONEY)
         return (
-            self.bounds.unionByName(read, allowMissingColumns=True)
-            .unionByName(unread, allowMissingColumns=True)
-            .groupBy(*STATEMENT)
+            self._block_totals.groupBy(*STATEMENT)
             .agg(
-                *(F.max(name).alias(name) for name in ("header_no", "opening", "closing")),
-                F.count("effect").alias("row_count"),
-                F.count("unread").alias("rejected_count"),
-                money_sum("effect").alias("moved"),
+                *(F.max(name).alias(name) for name in _STATED),
+                *(F.sum(name).alias(name) for name in ("row_count", "rejected_count", "moved")),
             )
             .select(
                 "statement_id",
