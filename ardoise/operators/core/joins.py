@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,16 @@ from ardoise.sources.scratch import materialize
 # in one piece, and accounts for less than one ten-thousandth of the work.
 MAX_HOT_KEYS = 10_000
 MAX_PARTS = 16_384
-MAX_LISTED = 500
+# Up to this many ids are named in a filter, and up to that many are covered by a few ranges.
+MAX_LISTED, MAX_RANGED = 500, 50_000
+MAX_RANGES = 64
+
+
+class ScanFilter(NamedTuple):
+    """A condition that some ids meet. If it is ``exact``, no other id does."""
+
+    condition: Column
+    exact: bool
 
 
 def deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -23,15 +34,21 @@ def deal_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
-def listed_in(ids: DataFrame) -> Column | None:
-    """A filter for the values of a frame's one integer column, unless they are too many to list.
+def scan_filter(ids: DataFrame) -> ScanFilter:
+    """A filter for the values of a frame's one integer column, as tight as their number allows.
 
     Unlike a semi join, it reaches the scan, which then skips what holds none of the values.
     """
-    short = min(MAX_LISTED, block_rows(ids.sparkSession))
-    if len(few := ids.dropna().take(short + 1)) > short:
-        return None
-    return F.expr(f"{ids.columns[0]} IN ({', '.join(str(row[0]) for row in few) or 'NULL'})")
+    (name,) = ids.columns
+    values = sorted(row[0] for row in ids.dropna().take(MAX_RANGED + 1))
+    if len(values) <= min(MAX_LISTED, block_rows(ids.sparkSession)):
+        return ScanFilter(F.expr(f"{name} IN ({', '.join(map(str, values)) or 'NULL'})"), True)
+    if len(values) > MAX_RANGED:
+        return ScanFilter(F.lit(True), False)
+    wide = (values[-1] - values[0]) // MAX_RANGES + 1
+    gaps = [value for pair in pairwise(values) if pair[1] - pair[0] > wide for value in pair]
+    edges = [values[0], *gaps, values[-1]]
+    return ScanFilter(reduce(or_, map(F.col(name).between, edges[::2], edges[1::2])), False)
 
 
 def rereadable(joined: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -47,12 +47,17 @@ def assemble_lines(words: DataFrame) -> DataFrame:
     return numbered.select("statement_id", "line_no", *READING_ORDER, "line_text", "word_count")
 
 
+def on_lines(words: DataFrame) -> DataFrame:
+    """Each word with the ``line_top`` of its line in the place of its own position."""
+    return words.select(*PAGE, _line_top(), "word_no", "word")
+
+
 def assemble_pages(words: DataFrame) -> DataFrame:
     """The text of every page: its lines from top to bottom, joined by line feeds.
 
-    This is a single aggregation, so ``words`` may be a stream.
+    The words must be ``on_lines``. They are kept in ``placed``, so that late ones can join them.
     """
-    placed = F.sort_array(F.collect_set(F.struct(_line_top(), "word_no", "word")))
+    placed = F.sort_array(F.collect_set(F.struct("line_top", "word_no", "word")))
     tops = F.col("placed.line_top")
     text = """array_join(transform(placed, (it, at) ->
         CASE WHEN at = 0 THEN '' WHEN placed[at - 1].line_top = it.line_top THEN ' ' ELSE '\\n' END
@@ -66,5 +71,6 @@ def assemble_pages(words: DataFrame) -> DataFrame:
             F.size("placed").cast("bigint").alias("word_count"),
             F.size(F.array_distinct(tops)).cast("bigint").alias("line_count"),
             F.expr(text).alias("page_text"),
+            "placed",
         )
     )

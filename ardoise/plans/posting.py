@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.downloads import FETCH_ORDER, fetch_order, is_usable
 from ardoise.operators.core.blocks import reserve_ids
-from ardoise.operators.core.joins import listed_in, spread_join
+from ardoise.operators.core.joins import scan_filter, spread_join
 from ardoise.operators.core.ranking import last_per_key
 from ardoise.operators.core.sizes import fits_broadcast
 from ardoise.operators.lines import STATEMENT
@@ -42,11 +42,10 @@ POSTED_STATEMENTS = Table(
 
 def words_of(store: Store, statements: DataFrame) -> DataFrame:
     """The words of the given statements."""
-    words, wanted = store.read(STATEMENT_WORDS), statements.select(*STATEMENT)
-    # A short list becomes a filter, with which the scan skips the words of other statements.
-    if (listed := listed_in(wanted)) is not None:
-        return words.where(listed)
-    return spread_join(words, wanted, STATEMENT, "left_semi", by=["page_no"])
+    wanted = statements.select(*STATEMENT)
+    condition, exact = scan_filter(wanted)
+    words = store.read(STATEMENT_WORDS).where(condition)
+    return words if exact else spread_join(words, wanted, STATEMENT, "left_semi", by=["page_no"])
 
 
 def _cheaper_to_read_all(store: Store, statements: DataFrame) -> bool:

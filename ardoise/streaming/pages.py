@@ -1,19 +1,39 @@
 """A stream that assembles the pages of statements while their words are still arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ardoise.operators.lines import assemble_pages
-from ardoise.sources.store import Store
+from ardoise.operators.core.joins import scan_filter
+from ardoise.operators.lines import PAGE, STATEMENT, assemble_pages, on_lines
+from ardoise.sources.scratch import materialize
+from ardoise.sources.store import Store, Upsert
 from ardoise.sources.tables import STATEMENT_WORDS, Table
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, keep_current
+from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up
 
 STATEMENT_PAGES = Table(
     "statement_pages",
-    "statement_id bigint, page_no int, word_count bigint, line_count bigint, page_text string",
+    "statement_id bigint, page_no int, word_count bigint, line_count bigint, page_text string,"
+    " placed array<struct<line_top: bigint, word_no: int, word: string>>",
     key=("statement_id", "page_no"),
 )
 
 
+def earlier_words(store: Store, words: DataFrame) -> DataFrame:
+    """What is stored of the pages that the words belong to. The scan skips other statements."""
+    pages = materialize(words.select(*PAGE).distinct())
+    touched = scan_filter(pages.select(*STATEMENT).distinct()).condition
+    known = store.read(STATEMENT_PAGES).where(touched).join(pages, PAGE, "left_semi")
+    return known.select(*PAGE, F.inline("placed"))
+
+
+def merge_words(store: Store, words: DataFrame) -> None:
+    """Assemble anew every page that a batch of words touches."""
+    placed = on_lines(words)
+    if store.exists(STATEMENT_PAGES):
+        placed = placed.unionByName(earlier_words(store, words))
+    store.commit(Upsert(STATEMENT_PAGES, assemble_pages(placed)))
+
+
 def stream_page_assembly(
     spark: SparkSession,
     data_dir: str,
@@ -23,9 +43,10 @@ def stream_page_assembly(
 ) -> DataFrame:
     """Keep the text of every statement page current as its words arrive, late or repeated.
 
-    A word may be late by any amount, so no page is ever final and all stay in the stream's state.
-    A batch looks up only the pages that it touches.
+    A word may be late by any amount, so no page is ever final. The stream keeps no state: a batch
+    reads the pages that it touches back from the table.
     """
     store = Store(spark, data_dir, store_dir)
-    pages = assemble_pages(arrivals(store, STATEMENT_WORDS, files_per_batch))
-    return keep_current(store, STATEMENT_PAGES, pages)
+    deliveries = arrivals(store, STATEMENT_WORDS, files_per_batch)
+    catch_up(store, "page_assembly", deliveries, lambda words: merge_words(store, words))
+    return store.read(STATEMENT_PAGES).drop("placed")

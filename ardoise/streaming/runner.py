@@ -11,10 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.operators.core.joins import listed_in
+from ardoise.operators.core.joins import scan_filter
 from ardoise.settings import STREAM_INTERVAL
 from ardoise.sources.scratch import materialize, scratch_scope
-from ardoise.sources.store import Store, Upsert
+from ardoise.sources.store import Store
 from ardoise.sources.tables import Table
 
 FILES_PER_BATCH = 10_000
@@ -28,10 +28,9 @@ def arrivals(store: Store, table: Table, files_per_batch: int) -> DataFrame:
 def touched_tenants(batch: DataFrame) -> Column:
     """A filter with which scans skip the pharmacies that a batch is not about.
 
-    A batch that is about very many of them reads all.
+    For a batch that is about very many of them, it lets others through as well.
     """
-    listed = listed_in(batch.select("tenant_id").distinct())
-    return F.lit(True) if listed is None else listed
+    return scan_filter(batch.select("tenant_id").distinct()).condition
 
 
 def catch_up(
@@ -60,9 +59,3 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def keep_current(store: Store, table: Table, aggregated: DataFrame) -> DataFrame:
-    """Mirror a streaming aggregation in a table, and return the table once it has caught up."""
-    catch_up(store, table.name, aggregated, lambda changed: store.commit(Upsert(table, changed)))
-    return store.read(table)

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from ardoise.operators.accounts import account_blocks, numbered
 from ardoise.operators.core import blocks
-from ardoise.operators.core.joins import spread_join
+from ardoise.operators.core.joins import MAX_RANGED, scan_filter, spread_join
 from ardoise.operators.ledger_audits import rebalance
 from ardoise.operators.statements import Statements
 from ardoise.plans import accounts, downloads, products
 from ardoise.plans.posting import words_of
 from ardoise.settings import BLOCK_ROWS
 from ardoise.sources.store import Store
-from ardoise.sources.tables import CLOSING_BALANCES
+from ardoise.sources.tables import CLOSING_BALANCES, STATEMENT_WORDS
 from ardoise.streaming.runner import touched_tenants
-from tests.support import HEADER, rows_of
+from tests.support import HEADER, deliver, rows_of
 
 ROWS = 30_000
 
@@ -120,6 +120,24 @@ def test_a_few_statements_are_filtered_in_the_scan(spark, data_root, capsys):
     assert "PushedFilters: [In(statement_id, [2,3])]" in plan_of(words, capsys)
 
 
+def test_many_statements_are_filtered_in_the_scan_by_ranges(spark, tmp_path, capsys):
+    deliver(tmp_path, STATEMENT_WORDS, [{"statement_id": at} for at in range(10_000)])
+    store = Store(spark, tmp_path)
+    wanted = spark.range(100, 700, 2).union(spark.range(9000, 9400)).toDF("statement_id")
+    words = words_of(store, wanted)
+    assert "Or(And(GreaterThanOrEqual(statement_id,100),LessThanOrEqual(statement_id,698))" in (
+        plan_of(words, capsys)
+    )
+    assert rows_of(words, "statement_id") == rows_of(wanted)
+
+
+def test_a_scan_filter_loses_no_id(spark):
+    extremes = spark.sql(f"SELECT explode(array({-(2**63)}L, {2**63 - 1}L, NULL)) AS id")
+    for count in (0, 600, MAX_RANGED + 1):
+        ids = spark.range(count).selectExpr("id * id * id AS id").union(extremes)
+        assert ids.dropna().where(scan_filter(ids).condition).count() == count + 2
+
+
 def test_unusable_downloads_are_filtered_in_the_scan(spark, data_root, capsys):
     plan = plan_of(downloads.latest_statements(spark, str(data_root / "sf0.01")), capsys)
     assert "GreaterThanOrEqual(size_bytes,1000)" in plan and "file_path" not in plan

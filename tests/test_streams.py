@@ -13,7 +13,8 @@ from ardoise.sources import tables
 from ardoise.sources.store import Store
 from ardoise.streaming.directory import stream_directory_upsert
 from ardoise.streaming.ledger import ACCOUNT_TOTALS, stream_account_totals
-from tests.support import assert_as_defined, deliver, rows_of
+from ardoise.streaming.pages import earlier_words, stream_page_assembly
+from tests.support import assert_as_defined, deliver, frame, rows_of, words_of
 
 STREAMED = {
     "stream_statement_refresh": [tables.STATEMENT_FILES],
@@ -88,6 +89,20 @@ def test_a_late_first_page_withdraws_entries_and_restores_the_earlier_ones(spark
     assert page(1, ("C", 1), ("D", 2)) == [("A", "0", None), ("C", "1", 5), ("D", "2", 5)]
 
 
+def test_a_late_word_joins_its_stored_page_without_stream_state(spark, tmp_path, capsys):
+    places = (spark, str(tmp_path), str(tmp_path / "store"))
+    first, late, *others = words_of(1, ["a b c", "d"]) + words_of(2, ["e"])
+    for words in ([first, *others], [late, first]):
+        deliver(tmp_path, tables.STATEMENT_WORDS, words)
+        pages = stream_page_assembly(*places)
+    assert rows_of(pages) == [(1, 1, 4, 2, "a b c\nd"), (2, 1, 1, 1, "e")]
+    assert not list(tmp_path.glob("store/_streams/*/state"))
+
+    earlier_words(Store(*places), frame(spark, tables.STATEMENT_WORDS, [late])).explain("formatted")
+    scans = [part for part in capsys.readouterr().out.split("\n\n") if "/statement_pages/" in part]
+    assert scans and all("EqualTo(statement_id,1)" in scan for scan in scans)
+
+
 def test_with_an_interval_a_stream_follows_its_input_until_it_is_stopped(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(STREAM_INTERVAL, "200 milliseconds")
