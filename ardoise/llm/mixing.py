@@ -11,21 +11,22 @@ every block finds its slot from it by arithmetic. Only built-in Spark functions
 source is ever gathered in one task.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.llm.columns import let
+from ardoise.llm.deadlines import earliest_deadline_first
 from ardoise.llm.ordering import bucket_count, number_at_random
+from ardoise.operators.core.joins import deal_out, spread_join
+from ardoise.sources.scratch import materialize
 
 BLOCK_SIZE = 8
 MAX_PERIOD = 16_384
 
-_RESOLUTION = 4096
-_MAX_NAMED_SOURCES = 256
+# The turns of a source are listed in runs of this many.
+_RUN = 65_536
 _ADDED = ("epoch", "share", "block", "release", "deadline", "slot", "position", "in_mix")
 
 
@@ -68,34 +69,40 @@ class Mixture:
         return sum(self.by_stream)
 
 
-def flattened_mixture(documents: DataFrame, block_size: int = BLOCK_SIZE) -> Mixture:
+@dataclass(frozen=True)
+class Quotas:
+    """A mixture of any number of sources, the null source being one of them.
+
+    ``weights`` has one row for each ``source``, whose ``weight`` is the positive number of blocks
+    that it contributes. ``period`` is their sum, and the mix is one period long.
+    """
+
+    weights: DataFrame
+    period: int
+    block_size: int = BLOCK_SIZE
+    measure: str | None = None
+
+    @property
+    def slots(self) -> int:
+        return self.period
+
+
+def flattened_mixture(documents: DataFrame, block_size: int = BLOCK_SIZE) -> Quotas:
     """Targets that keep a large source from crowding out the rest, and repeat no document.
 
     A source of more than average size contributes the geometric mean of its size and the average,
-    and any other all it has, up to the rounding of the weights. Sources with less than 1/256 of the
-    documents are pooled. The mix ends before a named source runs out.
+    rounded up to whole blocks, and any other all it has. The average is that of all sources.
     """
-    total = documents.count()
-    large = (F.col("count") * _MAX_NAMED_SOURCES >= total) & F.col("source").isNotNull()
-    sizes = dict(sorted(documents.groupBy("source").count().where(large).collect()))
-    if not sizes:
-        return Mixture({}, others=1, block_size=block_size)
-
-    def blocks(size: float) -> int:
-        return math.ceil(size / block_size)
-
-    mean = sum(sizes.values()) / len(sizes)
-    wanted = {name: blocks(min(size, math.sqrt(size * mean))) for name, size in sizes.items()}
-    pooled = blocks(total - sum(sizes.values()))
-    unit = max(1, (sum(wanted.values()) + pooled) / _RESOLUTION)
-    weights = {name: max(1, int(count / unit)) for name, count in wanted.items()}
-    others = math.ceil(pooled / unit)
-    period = sum(weights.values()) + others
-    slots = min(wanted[name] * period // weight for name, weight in weights.items())
-    return Mixture(weights, others, slots, block_size)
-
-
-def schedule_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+    if block_size < 1:
+        raise ValueError("block_size must be positive")
+    sizes = materialize(documents.groupBy("source").count())
+    mean = sizes.agg(F.avg("count")).first()[0] or 0.0
+    wanted = F.least("count", F.sqrt(F.col("count") * mean))
+    weights = sizes.select("source", F.ceil(wanted / block_size).alias("weight"))
+    return Quotas(weights, weights.agg(F.sum("weight")).first()[0] or 0, block_size)
+
+
+def schedule_sources(documents: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
     """Add to every document its place in the mix.
 
     The added columns are its ``epoch`` from 0, with one row for each, the target ``share`` of its
@@ -108,8 +115,7 @@ def schedule_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> D
     counts as one. Null ids and repeated rows get positions of their own, and an empty table gives
     an empty result.
     """
-    names = F.array(*map(F.lit, mixture.weights)).cast("array<string>")
-    stream = F.coalesce(F.array_position(names, F.col("source")), F.lit(0)).cast("int")
+    stream, weights = _streams(documents, mixture)
     kept = (_exactly(name) for name in documents.drop(*_ADDED).columns)
     rows = documents.select(
         F.struct(*kept).alias("row"),
@@ -123,13 +129,14 @@ def schedule_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> D
     )
 
     period, size = mixture.period, mixture.block_size
-    blocks = numbered.withColumns(
-        {
-            "weight": F.nullif(F.lit(mixture.by_stream)[F.col("stream")], F.lit(0)),
-            "block": F.expr(f"number div {size}"),
-        }
-    ).withColumn("turn", F.col("block") % F.col("weight"))
-    turns = F.broadcast(_one_period(documents.sparkSession, mixture))
+    blocks = (
+        spread_join(numbered, weights, ["stream"], "left", by=["number"])
+        .withColumn("block", F.expr(f"number div {size}"))
+        .withColumn("turn", F.col("block") % F.col("weight"))
+    )
+    turns = materialize(_one_period(weights, period))
+    if period <= MAX_PERIOD:
+        turns = F.broadcast(turns)
     slot = F.expr("block div weight") * period + F.col("offset")
     in_mix = slot.isNotNull() if mixture.slots is None else slot < mixture.slots
     placed = blocks.join(turns, ["stream", "turn"], "left").select(
@@ -146,7 +153,7 @@ def schedule_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> D
     return placed.select("row.*", *_ADDED)
 
 
-def mix_sources(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
     """The documents that ``schedule_sources`` puts in the mix, in its order, columns unchanged."""
     units = _units(mixture).alias("units")
     wrapped = documents.select("doc_id", "source", units, F.struct("*").alias("document"))
@@ -159,13 +166,25 @@ def _exactly(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
-def _units(mixture: Mixture) -> Column:
+def _streams(documents: DataFrame, mixture: Mixture | Quotas) -> tuple[Column, DataFrame]:
+    """A document's stream, which is never null, and each ``stream`` with a positive ``weight``."""
+    if isinstance(mixture, Quotas):
+        # The prefix tells the empty name from the null source.
+        stream = F.coalesce(F.concat(F.lit(":"), "source"), F.lit(""))
+        return stream, mixture.weights.select(stream.alias("stream"), "weight")
+    names = F.array(*map(F.lit, mixture.weights)).cast("array<string>")
+    stream = F.coalesce(F.array_position(names, F.col("source")), F.lit(0)).cast("int")
+    listed = F.posexplode(F.lit(mixture.by_stream).cast("array<long>")).alias("stream", "weight")
+    return stream, documents.sparkSession.range(0, 1, 1, 1).select(listed).where("weight > 0")
+
+
+def _units(mixture: Mixture | Quotas) -> Column:
     measured = _exactly(mixture.measure) if mixture.measure else F.lit(1)
     return F.greatest(measured.cast("long"), F.lit(1))
 
 
-def _each_epoch(mixture: Mixture) -> Column:
-    if not mixture.epochs:
+def _each_epoch(mixture: Mixture | Quotas) -> Column:
+    if isinstance(mixture, Quotas) or not mixture.epochs:
         return F.lit(0)
     times = F.lit([1, *(mixture.epochs.get(name, 1) for name in mixture.weights)])
     return F.explode(F.sequence(F.lit(0), times[F.col("stream")] - 1))
@@ -179,30 +198,17 @@ def _deadline(block: Column, weight: Column, period: int) -> Column:
     return F.call_function("div", (block + 1) * period + weight - 1, weight)
 
 
-def _one_period(spark: SparkSession, mixture: Mixture) -> DataFrame:
+def _one_period(weights: DataFrame, period: int) -> DataFrame:
     """Earliest deadline first: the slot (``offset``) of each ``turn`` of each ``stream``."""
-    weights, period = F.lit(mixture.by_stream), mixture.period
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        served = state["served"]
-
-        def bid(weight: Column, stream: Column) -> Column:
-            released = _release(served[stream], weight, period) <= slot
-            urgency = F.struct(_deadline(served[stream], weight, period), stream.alias("stream"))
-            return F.when(weight > 0, F.when(released, urgency))
-
-        def serve(winner: Column) -> Column:
-            counts = F.transform(served, lambda n, stream: n + (stream == winner).cast("int"))
-            order = F.concat(state["order"], F.array(winner))
-            return F.struct(counts.alias("served"), order.alias("order"))
-
-        return let(F.array_min(F.transform(weights, bid))["stream"], serve)
-
-    nothing_served = F.struct(
-        F.array_repeat(F.lit(0), F.size(weights)).alias("served"),
-        F.array().cast("array<int>").alias("order"),
+    first, turn, weight = F.col("first"), F.col("turn"), F.col("weight")
+    runs = weights.withColumn("first", F.explode(F.sequence(F.lit(0), weight - 1, F.lit(_RUN))))
+    turns = deal_out(runs, ["stream", "first"]).withColumn(
+        "turn", F.explode(F.sequence(first, F.least(first + _RUN, weight) - 1))
+    )
+    jobs = turns.select(
+        "stream",
+        "turn",
+        _release(turn, weight, period).alias("release"),
+        _deadline(turn, weight, period).alias("deadline"),
     )
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), nothing_served, fill_slot)["order"]
-    slots = spark.range(0, 1, 1, 1).select(F.posexplode_outer(order).alias("offset", "stream"))
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-    return slots.withColumn("turn", turn)
+    return earliest_deadline_first(jobs, period, tie="stream").select("stream", "turn", "offset")

@@ -1,9 +1,10 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from ardoise.llm import jobs
+from ardoise.llm import deadlines, jobs, mixing
 from ardoise.llm.mixing import Mixture, flattened_mixture, mix_sources, schedule_sources
 from tests.llm.samples import documents, odd_texts, runs_python, with_clashes
 
@@ -38,17 +39,49 @@ def test_a_hot_source_is_held_back_and_small_ones_are_kept_whole(spark):
     mixed = mix_sources(with_clashes(frame), mixture)
     assert mixed.columns == with_clashes(frame).columns
     sources = [row.source for row in mixed.collect()]
-    # The average is 300, and the geometric mean of 900 and 300 is 520.
-    assert Counter(sources) == dict(hot=520, b=100, c=100, d=100, rare=2)
-    assert abs(sources[:200].count("hot") - 200 * 520 / 822) < 2
-
-
-def test_rounded_weights_end_the_mix_before_a_source_runs_out(spark):
-    sizes = dict(a=9001, b=2003, c=997)
-    mixture = flattened_mixture(corpus(spark, **sizes), block_size=1)
-    assert mixture.period < mixture.slots
-    taken = {name: mixture.slots * w / mixture.period for name, w in mixture.weights.items()}
-    assert 0.99 * 2003 < taken["b"] <= 2003 and 0.99 * 997 < taken["c"] <= 997
+    # The average is 240.4, and the geometric mean of that and 900 fills 233 blocks.
+    assert Counter(sources) == dict(hot=466, b=100, c=100, d=100, rare=2)
+    assert abs(sources[:200].count("hot") - 200 * 466 / 768) < 2
+
+
+def test_the_mix_ends_when_every_source_has_given_its_quota(spark):
+    frame = corpus(spark, a=9001, b=2003, c=997)
+    mixed = mix_sources(frame, flattened_mixture(frame, block_size=1))
+    assert Counter(row.source for row in mixed.collect()) == dict(a=6001, b=2003, c=997)
+
+
+def assert_each_source_is_scheduled(spark, sizes):
+    """Compare the flattened mix with earliest deadline first, worked out slot by slot."""
+    sources = list(Counter(sizes).elements())
+    frame = documents(spark, [(i, "") for i in range(len(sources))], sources.__getitem__)
+    rows = schedule_sources(frame, flattened_mixture(frame, block_size=1)).collect()
+    assert len({row.position for row in rows}) == len(rows) == len(sources)
+
+    mean = len(sources) / len(sizes)
+    quotas = {name: math.ceil(min(n, math.sqrt(n * mean))) for name, n in sizes.items()}
+    period, served = sum(quotas.values()), Counter()
+    for slot, row in enumerate(sorted((r for r in rows if r.in_mix), key=lambda r: r.slot)):
+        deadline, _, name, release = min(
+            (-(-(served[name] + 1) * period // quota), name is not None, name, release)
+            for name, quota in quotas.items()
+            if (release := served[name] * period // quota) <= slot
+        )
+        assert (row.source, row.block, row.share) == (name, served[name], quotas[name] / period)
+        assert row.release == release <= slot == row.slot < deadline == row.deadline
+        served[name] += 1
+    assert served == quotas
+
+
+def test_every_source_of_a_long_tail_has_its_own_share_and_deadlines(spark):
+    tail = {f"site{i}": 1 + i % 7 for i in range(600)}
+    assert_each_source_is_scheduled(spark, {"hot": 1200, None: 3, "": 2, **tail})
+
+
+def test_a_period_that_spans_many_tasks_gives_the_same_schedule(strained, monkeypatch):
+    monkeypatch.setattr(deadlines, "_TASK_BITS", 4)
+    monkeypatch.setattr(mixing, "_RUN", 5)
+    tail = {f"site{i}": 1 + i % 5 for i in range(20)}
+    assert_each_source_is_scheduled(strained, {"hot": 150, "warm": 23, None: 3, **tail})
 
 
 def test_odd_rows_and_unnamed_sources(spark):
