@@ -10,7 +10,10 @@ Only the examples are sampled. Document frequencies come from all texts, and all
 whole, without being shuffled.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
+from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
@@ -35,8 +38,10 @@ _EVIDENCE = pa.schema(
     ]
 )
 _STEM_LETTERS = 5
-# Examples count as copies if they share one of this many least hashes of their shingles.
+# Examples may be copies if they share one of this many least hashes of their shingles.
 _MARKS, _SHINGLE_WORDS = 4, 5
+# They are copies if their shingles have this Jaccard similarity.
+_COPY_SIMILARITY = Fraction(4, 5)
 # Added to every cosine distance, so that an equal text does not outvote all others.
 _LEAST_DISTANCE = 0.1
 _RIDGE = 0.01
@@ -198,7 +203,10 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataF
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """The first of each family of near copies, all of whose words would otherwise seem telling."""
+    """The first of each family of near copies, all of whose words would otherwise seem telling.
+
+    An example is dropped only if it is similar enough to one with the same label that is kept.
+    """
 
     def shingle_hashes(words: Column) -> Column:
         def hash_from(at: Column) -> Column:
@@ -207,13 +215,54 @@ def _without_copies(sample: DataFrame) -> DataFrame:
         last = F.greatest(F.size(words) - _SHINGLE_WORDS, F.lit(0))
         return F.transform(F.sequence(F.lit(0), last), hash_from)
 
-    marks = F.slice(F.sort_array(F.array_distinct(let(_words(), shingle_hashes))), 1, _MARKS)
-    copies = (
+    shingles = F.sort_array(F.array_distinct(let(_words(), shingle_hashes)))
+    marks = F.slice(shingles, 1, _MARKS)
+    candidates = (
         sample.select("doc_id", "toxic", F.explode_outer(marks).alias("mark"))
-        .withColumn("first", F.min("doc_id").over(Window.partitionBy("toxic", "mark")))
-        .where("doc_id > first")
+        .withColumn("holders", F.count("*").over(Window.partitionBy("toxic", "mark")))
+        .where("holders > 1")
+    )
+    copies = (
+        sample.join(F.broadcast(materialize(candidates.select("doc_id"))), "doc_id", "left_semi")
+        .select("doc_id", "toxic", shingles.alias("shingles"))
+        .groupBy("toxic")
+        .applyInArrow(_copies_among, "doc_id long")
     )
-    return sample.join(F.broadcast(materialize(copies.select("doc_id"))), "doc_id", "left_anti")
+    return sample.join(F.broadcast(materialize(copies)), "doc_id", "left_anti")
+
+
+def _copies_among(candidates: pa.Table) -> pa.Table:
+    """The ids whose ``shingles`` are similar enough to those of a smaller id that is kept.
+
+    Two similar sets have one of their rarest few shingles in common. Only such pairs are compared,
+    so texts that merely share a common line are not.
+    """
+    ids = candidates["doc_id"].to_pylist()
+    sets = [each.values.to_numpy() for each in candidates["shingles"]]
+    pool = np.concatenate(sets)
+    pool.sort()
+    shared, holders, copies = {}, defaultdict(list), []
+    part, whole = _COPY_SIMILARITY.as_integer_ratio()
+
+    def is_similar(one: int, other: int) -> bool:
+        needed = (len(sets[one]) + len(sets[other])) * part / (part + whole)
+        if min(shared[one], shared[other]) < needed:
+            return False
+        return len(np.intersect1d(sets[one], sets[other], assume_unique=True)) >= needed
+
+    for at in np.argsort(ids).tolist():
+        own = sets[at]
+        counts = pool.searchsorted(own, "right") - pool.searchsorted(own, "left")
+        shared[at] = int(np.count_nonzero(counts > 1))
+        spare = len(own) - math.ceil(_COPY_SIMILARITY * len(own))
+        rarest = np.lexsort((own, counts))[: spare + 1]
+        keys = own[rarest[counts[rarest] > 1]].tolist()
+        if any(is_similar(at, other) for other in set().union(*(holders[key] for key in keys))):
+            copies.append(ids[at])
+        else:
+            for key in keys:
+                holders[key].append(at)
+    return pa.table({"doc_id": pa.array(copies, pa.int64())})
 
 
 def _telling_terms(

@@ -74,6 +74,18 @@ def test_a_flood_of_near_copies_does_not_make_their_words_telling(spark):
     assert {term for row in rows for term in row.terms} == {"grubn-", "grubnik"}
 
 
+def test_only_texts_similar_to_a_kept_example_are_dropped(spark):
+    words = prose(0, 200).split()
+    footer = " ".join(words[150:])
+    texts = [(i, f"{prose(i, 30)}\n{footer}") for i in range(1, 7)]
+    # Of 90 shingles, a shift by 10 words leaves a similarity of exactly 0.8, and one by 11 less.
+    shifts = {10: 0, 11: 10, 12: 11, 13: 21, 14: 22, 15: 0}
+    texts += [(i, " ".join(words[shift : shift + 94])) for i, shift in shifts.items()]
+    labels = labels_of(spark, [(i, int(i == 15)) for i, _ in texts])
+    row = score_toxicity(documents(spark, texts), labels).first()
+    assert sorted(each.doc_id for each in row.neighbours) == [1, 2, 3, 4, 5, 6, 10, 12, 14, 15]
+
+
 def test_an_id_that_many_texts_share_is_one_example(spark):
     texts = [(1, prose(seed, 30)) for seed in range(50)] + [(2, prose(50, 30))]
     rows = score_toxicity(documents(spark, texts), labels_of(spark, [(1, 1), (2, 0)])).collect()
