@@ -50,6 +50,12 @@ def test_the_mix_ends_when_every_source_has_given_its_quota(spark):
     assert Counter(row.source for row in mixed.collect()) == dict(a=6001, b=2003, c=997)
 
 
+def test_a_small_source_stays_whole_in_a_mix_of_many_blocks(spark):
+    frame = corpus(spark, a=8000, b=8000, c=8000, small=99)
+    mixed = mix_sources(frame, flattened_mixture(frame, block_size=1))
+    assert Counter(row.source for row in mixed.collect()) == dict(a=6943, b=6943, c=6943, small=99)
+
+
 def assert_each_source_is_scheduled(spark, sizes):
     """Compare the flattened mix with earliest deadline first, worked out slot by slot."""
     sources = list(Counter(sizes).elements())
