@@ -128,13 +128,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by rows; adding one redraws them."""
-    documents = read_table(spark, data_dir, "documents").select(
+    return sharding.shard_documents(_texts(spark, data_dir), SHARDS).select(
         "doc_id",
         (F.length(text_bytes()).cast("long") + 1).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
-    )
-    return sharding.shard_documents(documents, SHARDS).select(
-        *documents.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ardoise.llm import jobs
 from ardoise.llm.sharding import communication_matrix, hypergeometric, shard_documents, write_shards
-from tests.llm.samples import documents, odd_texts, runs_python, with_clashes
+from tests.llm.samples import documents, odd_texts, plan_of, runs_python, with_clashes
 
 
 def assert_exact_shards(rows, shards):
@@ -73,6 +73,12 @@ def test_empty_table(spark):
     assert shard_documents(documents(spark, [])).collect() == []
 
 
+def test_job_digests_the_texts_that_arrive_in_the_shards(spark, sample_dir):
+    plan = plan_of(jobs.shard_manifest(spark, sample_dir))
+    # A plan is printed from its last step to its first.
+    assert plan.rindex("crc32(") < plan.index("Exchange")
+
+
 def test_job_lists_every_document_without_python(spark, sample_dir):
     manifest = jobs.shard_manifest(spark, sample_dir)
     assert not runs_python(manifest)
