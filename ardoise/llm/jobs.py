@@ -4,7 +4,7 @@ Each job returns a narrow report that can be stored and compared from run to run
 ids appear in it as checksums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.llm import (
@@ -81,15 +81,25 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is repeated, where, and a checksum of the rest."""
-    marked = repeats.mark_repeats(_texts(spark, data_dir))
-    return marked.select(
+    """How much of each document is repeated, where, and a checksum of the rest.
+
+    The later columns are about the passages of over 50 words that it shares with other documents,
+    most of which are too short to be removed, and name their repeat groups.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
+
+    return repeats.survey_repeats(_texts(spark, data_dir)).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
-        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(repeats.remaining_bytes(), 256).alias("kept_sha256"),
         "spans",
+        (F.size("passages") > 0).alias("has_repeated_passage"),
+        covered("passages").alias("n_passage_bytes"),
+        "passages",
     )
 
 

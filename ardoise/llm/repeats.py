@@ -4,8 +4,9 @@
    Equal windows have equal anchors. Consecutive windows with one anchor form a *fragment*.
 2. Only anchors are counted over the whole corpus. A fragment whose anchor occurs once cannot hold
    a repeat, so most text goes no further.
-3. The fragments of an anchor form a *shard*. A task builds its enhanced suffix array and scans it
-   for maximal repeats with all their occurrences (see ``suffix_array``).
+3. The fragments of an anchor form a *shard*. A task builds the enhanced suffix array of a shard, or
+   of several small ones, and scans it for maximal repeats with all their occurrences (see
+   ``suffix_array``).
 4. An anchor with too many fragments is dealt into several shards. Each of those also reports every
    distinct window once, by a 128-bit digest, and an aggregation matches them across shards.
 
@@ -14,10 +15,11 @@ passage is found as a chain of overlapping repeats.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,26 +28,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from ardoise.llm.batches import Batches, batch_of, slices
+from ardoise.llm.batches import Batches, batch_of, ranges, slices
 from ardoise.llm.columns import KEY_TYPE, document_key, let, text_bytes
 from ardoise.llm.suffix_array import RollingHash, Subtree, maximal_repeats
+from ardoise.operators.core.bloom import sift
 from ardoise.operators.core.joins import deal_out, spread_join
-from ardoise.sources.scratch import materialize, releasing_shuffles
+from ardoise.sources.scratch import materialize, materialize_result, releasing_shuffles
 
 MIN_BYTES = 400
+# A passage has more than 50 words. At four bytes a word with its space, even terse prose is longer
+# than this window.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 200
 SHARD_FRAGMENTS = 4096
 
 _ANCHORS_PER_WINDOW = 5
 _WINDOWS_AT_ONCE = 2**16
+# Small shards share a suffix array until they have this many fragments together.
+_FRAGMENTS_AT_ONCE = 128
 _FRAGMENT = f"key {KEY_TYPE}, anchor long, start long, length long, uses long"
 _FOUND = pa.schema(
     [
         *((name, pa.int64()) for name in ("doc_id", "digest", "start", "length")),
         ("repeat_id", pa.binary()),
+        ("occurrences", pa.int64()),
         ("confirmed", pa.bool_()),
+        ("is_split", pa.bool_()),
     ]
 )
 
+# The bytes of each distinct fragment, and how often it lies at which doc_id, digest and start.
+_Copies = dict[bytes, Counter[tuple]]
+
+
+class _Search(NamedTuple):
+    """What to look for, and whether to list every occurrence or just what the repeats cover."""
+
+    min_bytes: int
+    listing: bool = False
+    across_documents: bool = False
+
+    @property
+    def holder(self) -> list[str]:
+        """The parts of a place in which two occurrences must differ to make a repeat."""
+        return ["doc_id", "digest"] if self.across_documents else ["doc_id", "digest", "start"]
+
 
 def repeat_groups(
     documents: DataFrame, min_bytes: int = MIN_BYTES, shard_fragments: int = SHARD_FRAGMENTS
@@ -56,7 +82,8 @@ def repeat_groups(
     occurrences. A passage can thus end early, or come in two groups, where further texts share a
     long part of it. Lengths and offsets are in bytes. Odd rows are treated as by ``mark_repeats``.
     """
-    found = materialize(_find(documents, min_bytes, shard_fragments, listing=True).distinct())
+    listed = _find(documents, _Search(min_bytes, listing=True), shard_fragments)
+    found = materialize(listed.drop("occurrences").distinct())
     spread_by = ["doc_id", "start"]
     first = F.min(F.struct("doc_id", "digest", "start"))["start"].alias("first")
     firsts = materialize(found.groupBy("repeat_id").agg(first))
@@ -93,14 +120,44 @@ def mark_repeats(
     have no spans. Repeated rows are copies of each other, whether or not they have an id. An input
     column named ``spans`` is replaced, and an empty table gives an empty result.
     """
-    found = _find(documents, min_bytes, shard_fragments, listing=False)
-    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    spans = found.groupBy(F.struct("doc_id", "digest").alias("key")).agg(
-        F.collect_set(span).alias("found")
+    runs = _runs(documents, _Search(min_bytes), shard_fragments)
+    return _marked(documents, {"runs": runs}, spans=_merged(F.col("runs")))
+
+
+def survey_repeats(
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    *,
+    passage_bytes: int = PASSAGE_BYTES,
+    passage_words: int = PASSAGE_WORDS,
+    shard_fragments: int = SHARD_FRAGMENTS,
+) -> DataFrame:
+    """Add the ``spans`` of ``mark_repeats``, and the ``passages`` that other documents share.
+
+    A passage (``start``, ``end``) is a maximal run of at least ``passage_words`` words, each byte of
+    which lies in a string of ``passage_bytes`` that another document holds too. It names the repeat
+    group with which it opens: ``group_id`` is the digest of its first ``passage_bytes``, and
+    ``occurrences`` counts the places in all texts where these stand.
+
+    Rows with the same id and text are one document here. Otherwise odd rows are treated as by
+    ``mark_repeats``, and an input column named ``passages`` is replaced as well.
+    """
+    across = _Search(passage_bytes, across_documents=True)
+    found = {
+        "runs": _runs(documents, _Search(min_bytes), shard_fragments),
+        "shared": _runs(documents, across, shard_fragments, "repeat_id", "occurrences"),
+    }
+
+    def group(run: Column) -> list[Column]:
+        return [F.hex(run["repeat_id"]).alias("group_id"), run["occurrences"].alias("occurrences")]
+
+    def passages(data: Column) -> Column:
+        spans = _merged(F.col("shared"), group)
+        return F.filter(spans, lambda span: _word_count(data, span) >= passage_words)
+
+    return _marked(
+        documents, found, spans=_merged(F.col("runs")), passages=let(_row_bytes(), passages)
     )
-    rows = documents.drop("spans").select(F.struct("*").alias("row"), document_key().alias("key"))
-    merged = _merged(F.coalesce("found", F.array())).alias("spans")
-    return rows.join(spans, "key", "left").select("row", merged).select("row.*", "spans")
 
 
 def remove_repeats(
@@ -110,15 +167,72 @@ def remove_repeats(
 
     Every row stays, if need be with an empty text. Null texts and other columns are unchanged.
     """
+    return _cut(documents, lambda texts: mark_repeats(texts, min_bytes, shard_fragments))
+
+
+def remove_passages(
+    documents: DataFrame,
+    *,
+    passage_bytes: int = PASSAGE_BYTES,
+    passage_words: int = PASSAGE_WORDS,
+    shard_fragments: int = SHARD_FRAGMENTS,
+) -> DataFrame:
+    """``remove_repeats`` with a window short enough to see every passage of over 50 words.
+
+    Such a window also finds stock phrases. So a repeated run is cut only if it has ``passage_words``
+    words, or is twice as long as the window, which serves for scripts without spaces.
+    """
+
+    def long_enough(data: Column) -> Column:
+        return F.filter(
+            "spans",
+            lambda span: (span["end"] - span["start"] >= 2 * passage_bytes)
+            | (_word_count(data, span) >= passage_words),
+        )
+
+    def mark(texts: DataFrame) -> DataFrame:
+        marked = mark_repeats(texts, passage_bytes, shard_fragments)
+        return marked.withColumn("spans", let(text_bytes(), long_enough))
+
+    return _cut(documents, mark)
+
+
+def _cut(documents: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
     others = F.struct("*").withField("text", F.lit(""))
-    wrapped = documents.select("doc_id", "text", others.alias("others"))
+    marked = mark(documents.select("doc_id", "text", others.alias("others")))
     remaining = remaining_bytes(whole_characters=True).cast("string")
     text = F.when(F.size("spans") > 0, remaining).otherwise(F.col("text"))
     columns = {name: F.col("others")[name] for name in documents.columns} | {"text": text}
-    marked = mark_repeats(wrapped, min_bytes, shard_fragments)
     return marked.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def _runs(documents: DataFrame, search: _Search, shard_fragments: int, *more: str) -> DataFrame:
+    """For each ``key`` of a document with repeats, the runs that were ``found`` in it."""
+    run = F.struct("start", (F.col("start") + F.col("length")).alias("end"), *more)
+    found = _find(documents, search, shard_fragments)
+    key = F.struct("doc_id", "digest").cast(KEY_TYPE)
+    return found.groupBy(key.alias("key")).agg(F.collect_set(run).alias("found"))
+
+
+def _marked(documents: DataFrame, found: dict[str, DataFrame], **added: Column) -> DataFrame:
+    """Add columns that are worked out from the document's ``row`` and its lists of runs."""
+    rows = documents.drop(*added).select(F.struct("*").alias("row"), document_key().alias("key"))
+    for name, runs in found.items():
+        # A hash join spares sorting the texts.
+        rows = rows.join(runs.hint("shuffle_hash"), "key", "left")
+        rows = rows.withColumn(name, F.coalesce("found", F.array())).drop("found")
+    return rows.withColumns(added).select("row.*", *added)
+
+
+def _row_bytes() -> Column:
+    return F.col("row.text").cast("binary")
+
+
+def _word_count(data: Column, span: Column) -> Column:
+    text = _bytes_at(data, span["start"], span["end"] - span["start"]).cast("string")
+    return F.regexp_count(text, F.lit(r"\S+"))
+
+
 def remaining_bytes(whole_characters: bool = False) -> Column:
     """The bytes of ``text`` outside its ``spans``, for a result of ``mark_repeats``."""
 
@@ -146,41 +260,61 @@ def _character_edge(data: Column, offset: Column, step: int) -> Column:
     return F.coalesce(*(F.when(~within, at) for at, within in zip(tries, inside)), offset)
 
 
-def _merged(spans: Column) -> Column:
-    """Join spans that touch. With starts and ends sorted apart, a gap lies where they cross."""
+def _merged(runs: Column, more: Callable[[Column], list[Column]] = lambda run: []) -> Column:
+    """Join runs that touch. With starts and ends sorted apart, a gap lies where they cross.
+
+    ``more`` gives a span further fields, from the run that opens it.
+    """
+
+    def span(first: Column, end: Column) -> Column:
+        return F.struct(first["start"].alias("start"), end.alias("end"), *more(first))
+
+    def spans(ordered: Column, ends: Column) -> Column:
+        def closes(end: Column, at: Column) -> Column:
+            return end < F.coalesce(F.get(ordered, at + 1)["start"], end + 1)
 
-    def runs(starts: Column, ends: Column) -> Column:
-        opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
-        closing = F.filter(ends, lambda end, at: end < F.coalesce(F.get(starts, at + 1), end + 1))
-        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+        opening = F.filter(ordered, lambda run, at: (at == 0) | (run.start > F.get(ends, at - 1)))
+        return F.zip_with(opening, F.filter(ends, closes), span)
 
     return let(
-        F.sort_array(spans["start"]),
-        lambda starts: let(F.sort_array(spans["end"]), lambda ends: runs(starts, ends)),
+        F.sort_array(runs),
+        lambda ordered: let(F.sort_array(runs["end"]), lambda ends: spans(ordered, ends)),
     )
 
 
-def _find(documents: DataFrame, min_bytes: int, shard_fragments: int, listing: bool) -> DataFrame:
-    """Where repeats lie: each of their occurrences if ``listing``, else just what they cover."""
-    if min(min_bytes, shard_fragments) < 1:
+def _find(documents: DataFrame, search: _Search, shard_fragments: int) -> DataFrame:
+    """Where repeats lie, each place with the ``repeat_id`` and ``occurrences`` of its group."""
+    if min(search.min_bytes, shard_fragments) < 1:
         raise ValueError("min_bytes and shard_fragments must be positive")
-    texts = documents.where(F.octet_length("text") >= min_bytes).select(
+    # Fetching the fragments shuffles texts, and the caller is about to do that again.
+    with releasing_shuffles(documents.sparkSession):
+        return materialize_result(_scan_corpus, documents, search, shard_fragments)
+
+
+def _scan_corpus(documents: DataFrame, search: _Search, shard_fragments: int) -> DataFrame:
+    texts = documents.where(F.octet_length("text") >= search.min_bytes).select(
         document_key().alias("key"), text_bytes().alias("data")
     )
-    found = (
-        deal_out(_shared_fragments(texts, min_bytes, shard_fragments), ["anchor", "shard"])
+    found = materialize(
+        deal_out(_shared_fragments(texts, search.min_bytes, shard_fragments), ["anchor", "shard"])
         .sortWithinPartitions("anchor", "shard")
-        .mapInArrow(partial(_scan_shards, min_bytes, listing), from_arrow_schema(_FOUND))
+        .mapInArrow(partial(_scan_shards, search), from_arrow_schema(_FOUND))
     )
-    # Fetching the fragments shuffles the texts, and the caller is about to do that again.
-    with releasing_shuffles(documents.sparkSession):
-        found = materialize(found)
-    windows = found.where("NOT confirmed")
-    if windows.isEmpty():
-        return found
-    recurring = materialize(windows.groupBy("repeat_id").count().where("count > 1"))
-    matched = spread_join(windows, recurring, ["repeat_id"], "left_semi", by=["doc_id", "start"])
-    return found.where("confirmed").unionByName(matched)
+    whole, split = found.where("NOT is_split"), found.where("is_split")
+    if not split.isEmpty():
+        whole = whole.unionByName(_matched_across_shards(split, search))
+    return whole.drop("confirmed", "is_split")
+
+
+def _matched_across_shards(found: DataFrame, search: _Search) -> DataFrame:
+    holder = F.xxhash64(*search.holder)
+    recurs = F.bool_or("confirmed") | (F.min(holder) != F.max(holder))
+    totals = found.groupBy("repeat_id").agg(
+        F.sum("occurrences").alias("occurrences"), recurs.alias("recurs")
+    )
+    recurring = materialize(totals.where("recurs").drop("recurs"))
+    likely = sift(found.drop("occurrences"), recurring, ["repeat_id"])
+    return spread_join(likely, recurring, ["repeat_id"], by=["doc_id", "start"])
 
 
 def _shared_fragments(texts: DataFrame, min_bytes: int, shard_fragments: int) -> DataFrame:
@@ -192,8 +326,8 @@ def _shared_fragments(texts: DataFrame, min_bytes: int, shard_fragments: int) ->
         .where("uses > 1")
         .select("anchor", F.ceil(F.col("uses") / shard_fragments).alias("shards"))
     )
-    wanted = (
-        spread_join(fragments, shared, ["anchor"], by=["key", "start"])
+    wanted = materialize(
+        spread_join(sift(fragments, shared, ["anchor"]), shared, ["anchor"], by=["key", "start"])
         .groupBy("key")
         .agg(F.collect_set(F.struct("anchor", "shards", "start", "length")).alias("wanted"))
     )
@@ -210,7 +344,8 @@ def _shared_fragments(texts: DataFrame, min_bytes: int, shard_fragments: int) ->
             start.alias("start"),
         )
 
-    return texts.join(wanted, "key").select(F.inline_outer(F.transform("wanted", cut)))
+    holding = sift(texts, wanted, ["key"]).join(wanted.hint("shuffle_hash"), "key")
+    return holding.select(F.inline_outer(F.transform("wanted", cut)))
 
 
 def _list_fragments(min_bytes: int, batches: Batches) -> Batches:
@@ -243,63 +378,112 @@ def _fragments(data: np.ndarray, min_bytes: int, hasher: RollingHash) -> tuple[n
         edges = np.concatenate([*cuts, edges[-1:]])
     starts, ends = edges[:-1], edges[1:]
     # Two windows of one fragment can only be equal if its anchor stands in it more than once.
-    uses = [
-        np.count_nonzero(hashes[start : end + per_window - 1] == least[start])
-        for start, end in zip(starts.tolist(), ends.tolist())
-    ]
-    return least[starts], starts, ends - starts + min_bytes - 1, np.array(uses)
+    anchors, sizes = least[starts], ends - starts + per_window - 1
+    is_anchor = hashes[ranges(starts, sizes)] == anchors.repeat(sizes)
+    uses = np.add.reduceat(is_anchor, sizes.cumsum() - sizes, dtype=np.int64)
+    return anchors, starts, ends - starts + min_bytes - 1, uses
 
 
-def _scan_shards(min_bytes: int, listing: bool, batches: Batches) -> Batches:
+def _scan_shards(search: _Search, batches: Batches) -> Batches:
     hasher = RollingHash()
-    fragments = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     found = (
-        row
-        for (_, _, is_split), shard in groupby(fragments, itemgetter(0, 1, 2))
-        for row in _scan_shard(shard, is_split, min_bytes, listing, hasher)
+        (*row, is_split)
+        for copies, is_split in _pools(batches)
+        for row in _scan_pool(copies, is_split, search, hasher)
     )
     for rows in batched(found, 2**15):
         yield batch_of(rows, _FOUND)
 
 
-def _scan_shard(
-    shard: Iterable[tuple], is_split: bool, min_bytes: int, listing: bool, hasher: RollingHash
+def _pools(batches: Batches) -> Iterator[tuple[_Copies, bool]]:
+    """The fragments of whole shards, and whether they are one shard of a split anchor.
+
+    Fragments of different anchors have no window in common, so pooling them changes no repeat.
+    """
+    fragments = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    pool, pooled = defaultdict(Counter), 0
+    for (_, _, is_split), shard in groupby(fragments, itemgetter(0, 1, 2)):
+        copies = defaultdict(Counter) if is_split else pool
+        for fragment in shard:
+            copies[fragment[3]][fragment[4:]] += 1
+            pooled += not is_split
+        if is_split:
+            yield copies, True
+        elif pooled >= _FRAGMENTS_AT_ONCE:
+            yield pool, False
+            pool, pooled = defaultdict(Counter), 0
+    if pool:
+        yield pool, False
+
+
+def _scan_pool(
+    copies: _Copies, is_split: bool, search: _Search, hasher: RollingHash
 ) -> Iterator[tuple]:
-    copies: dict[bytes, Counter] = defaultdict(Counter)
-    for *_, data, doc_id, digest, start in shard:
-        copies[data][doc_id, digest, start] += 1
     if is_split:
-        yield from _windows(copies, min_bytes, every_place=listing)
-        if listing:
+        yield from _windows(copies, search)
+        if search.listing:
             # A group of this shard would lack the occurrences in its sibling shards.
             return
 
     # Two copies of a fragment show all that any number would, so the second stands for the rest.
-    strings, places = [], []
+    strings, places, weights = [], [], []
     for data, seen in copies.items():
         first, *others = seen
-        for group in [[first], others][: seen.total()]:
-            strings.append(data)
-            places.append(group)
-
-    subtrees = maximal_repeats(strings, min_bytes, hasher)
-    report = _all_occurrences if listing else _covered_runs
-    for string, at, length, repeat_id in report(strings, subtrees):
+        for group, weight in ([first], 1), (others, seen.total() - 1):
+            if weight:
+                strings.append(data)
+                places.append(group)
+                weights.append(weight)
+
+    subtrees = maximal_repeats(strings, search.min_bytes, hasher)
+    if search.across_documents:
+        subtrees = _in_several_documents(subtrees, places)
+    if search.listing:
+        repeats = _all_occurrences(strings, subtrees)
+    else:
+        repeats = _covered_runs(strings, subtrees, weights, search.min_bytes)
+    for string, at, length, repeat_id, occurrences in repeats:
+        # The windows of a split anchor have counted these occurrences already.
+        counted = 0 if is_split else occurrences
         for doc_id, digest, start in places[string]:
-            yield doc_id, digest, start + at, length, repeat_id, True
+            yield doc_id, digest, start + at, length, repeat_id, counted, True
 
 
-def _windows(copies: dict[bytes, Counter], min_bytes: int, every_place: bool) -> Iterator[tuple]:
-    """The windows of a shard by their digests, each at its first place or at every one."""
-    reported = set()
+def _windows(copies: _Copies, search: _Search) -> Iterator[tuple]:
+    """The windows of a shard by their digests, with how often each occurs in it.
+
+    Unless all are listed, only the places of a window's first holder are given: if it has a second,
+    the shard's own scan marks them all.
+    """
+    width, parts = search.min_bytes, 0 if search.listing else len(search.holder)
+    counts, first_holders, places = Counter(), {}, []
     for data, seen in copies.items():
-        places = list(seen)[: None if every_place else 1]
-        for at in range(len(data) - min_bytes + 1):
-            window = xxh3_128_digest(data[at : at + min_bytes])
-            if every_place or window not in reported:
-                reported.add(window)
-                for doc_id, digest, start in places:
-                    yield doc_id, digest, start + at, min_bytes, window, False
+        by_holder, total = defaultdict(list), seen.total()
+        for place in seen:
+            by_holder[place[:parts]].append(place)
+        first = next(iter(by_holder))
+        for at in range(len(data) - width + 1):
+            window = xxh3_128_digest(data[at : at + width])
+            counts[window] += total
+            if held := by_holder.get(first_holders.setdefault(window, first)):
+                places.append((window, at, held))
+    for window, at, held in places:
+        for doc_id, digest, start in held:
+            yield doc_id, digest, start + at, width, window, counts.pop(window, 0), False
+
+
+def _in_several_documents(subtrees: Iterable[Subtree], places: list[list]) -> Iterator[Subtree]:
+    """The subtrees without the repeats that stay within one document."""
+    holders = [{place[:2] for place in own} for own in places]
+
+    def is_shared(suffixes: list[tuple[int, int]]) -> bool:
+        everyone = (holder for string, _ in suffixes for holder in holders[string])
+        first = next(everyone)
+        return any(holder != first for holder in everyone)
+
+    for suffixes, repeats in subtrees:
+        shared = [(n, low, high) for n, low, high in repeats if is_shared(suffixes[low:high])]
+        yield Subtree(suffixes, shared)
 
 
 def _all_occurrences(strings: list[bytes], subtrees: Iterable[Subtree]) -> Iterator[tuple]:
@@ -307,18 +491,29 @@ def _all_occurrences(strings: list[bytes], subtrees: Iterable[Subtree]) -> Itera
         for length, low, high in repeats:
             string, at = suffixes[low]
             repeat_id = xxh3_128_digest(strings[string][at : at + length])
-            yield from ((*suffix, length, repeat_id) for suffix in suffixes[low:high])
+            yield from ((*suffix, length, repeat_id, 0) for suffix in suffixes[low:high])
 
 
-def _covered_runs(strings: list[bytes], subtrees: Iterable[Subtree]) -> Iterator[tuple]:
-    """What the repeats cover. All windows of a fragment overlap, so that is one run at most."""
-    runs: dict[int, tuple[int, int]] = {}
+def _covered_runs(
+    strings: list[bytes], subtrees: Iterable[Subtree], weights: list[int], min_bytes: int
+) -> Iterator[tuple]:
+    """What the repeats cover. All windows of a fragment overlap, so that is one run at most.
+
+    A run comes with the group of its first window, which is the widest interval around that suffix.
+    """
+    openings: dict[int, tuple[int, int]] = {}
+    ends: dict[int, int] = {}
     for suffixes, repeats in subtrees:
-        longest = [0] * len(suffixes)
+        longest, widest = [0] * len(suffixes), [0] * len(suffixes)
         for length, low, high in reversed(repeats):
             longest[low:high] = [length] * (high - low)
-        for (string, at), length in zip(suffixes, longest):
+            if not widest[low]:
+                size = sum(weights[string] for string, _ in suffixes[low:high])
+                widest[low:high] = [size] * (high - low)
+        for (string, at), length, size in zip(suffixes, longest, widest):
             if length:
-                start, end = runs.get(string, (len(strings[string]), 0))
-                runs[string] = min(start, at), max(end, at + length)
-    return ((string, start, end - start, None) for string, (start, end) in runs.items())
+                openings[string] = min(openings.get(string, (at, size)), (at, size))
+                ends[string] = max(ends.get(string, 0), at + length)
+    for string, (start, size) in openings.items():
+        window = xxh3_128_digest(strings[string][start : start + min_bytes])
+        yield string, start, ends[string] - start, window, size

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. All but the last return the columns they were
-given, and each treats odd rows as the operator that it calls does.
+given, whatever their names, and an empty table stays empty. Each treats odd rows as the operator
+that it calls does.
 
     python corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -28,17 +29,29 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and recount ``n_chars``. Every row stays."""
-    return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out every passage of over 50 words, or of 400 bytes, that occurs twice.
+
+    All occurrences go, so no tie has to be broken, and repeated rows are left empty. Every row
+    stays, a null text as it is, and ``n_chars`` is counted again.
+    """
+    return repeats.remove_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, and leave out what the large ones have beyond their target weight."""
+    """Interleave the sources, and leave out what the large ones have beyond their target weight.
+
+    The null source is one of them, and equal deadlines go to the source whose name sorts first. A
+    text counts as one document, be it null, empty or very long, and so does each repeated row.
+    """
     return mixing.mix_sources(docs, mixing.flattened_mixture(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and pack the documents. The result has one row per piece, with its token ids."""
+    """Encode and pack the documents. The result has one row per piece, with its token ids.
+
+    A null or empty text is the end token alone, a very long one is cut into whole sequences, and
+    repeated rows are each packed. Of pieces of equal length, the later document's is placed first.
+    """
     return packing.pack_documents(docs)
 
 

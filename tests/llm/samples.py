@@ -22,7 +22,7 @@ DOCUMENTS = pa.schema(
 CLASHING = (
     "row key data spans found verdict kept n_words stream block slot shard partition rank number"
     " lot bucket count copy leader fingerprint others document terms toxic score n_bytes start a.b"
-    " weight offset turn share ends quota epoch units row_no task"
+    " weight offset turn share ends quota epoch units row_no task runs shared passages"
 ).split()
 
 TOKENIZER_PATH = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
@@ -59,6 +59,18 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def planted_passages() -> list[tuple[int, str]]:
+    """Three texts each around a passage of 50, 51 and 60 short words; the id tells which."""
+    texts = []
+    for words in (50, 51, 60):
+        draw = random.Random(words)
+        passage = " ".join("".join(draw.choices("abcdefghik", k=4)) for _ in range(words))
+        for doc_id in range(10 * words, 10 * words + 3):
+            mark = doc_id % 10
+            texts.append((doc_id, f"{prose(doc_id)}{mark} {passage} {mark}{prose(-doc_id - 1000)}"))
+    return texts
+
+
 def documents(spark, texts, source=lambda doc_id: "web", partitions=3):
     """A documents table of (id, text) pairs."""
     rows = [

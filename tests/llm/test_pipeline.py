@@ -4,7 +4,14 @@ import numpy as np
 
 import corpus_pipeline
 from ardoise.sources.scratch import materialize
-from tests.llm.samples import documents, library_ids, odd_texts, prose, with_clashes
+from tests.llm.samples import (
+    documents,
+    library_ids,
+    odd_texts,
+    planted_passages,
+    prose,
+    with_clashes,
+)
 
 
 def test_every_stage_takes_effect_on_odd_rows(spark):
@@ -39,6 +46,20 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     ) == Counter(token for row in mixed for token in [*library_ids(row.text), 0])
 
 
+def test_passages_of_over_50_words_are_cut_and_shorter_ones_stay(spark):
+    unspaced = "".join(prose(1, 100).split())
+    texts = dict([*planted_passages(), (1, f"a{unspaced}b"), (2, f"c{unspaced}d")])
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts.items()), "unused")
+    lost = {row.doc_id: len(texts[row.doc_id]) - row.n_chars for row in cut.collect()}
+    # A planted word has four letters, and the passage has a space on either side.
+    assert lost == {
+        **dict.fromkeys([500, 501, 502], 0),
+        **dict.fromkeys([510, 511, 512], 51 * 5 + 1),
+        **dict.fromkeys([600, 601, 602], 60 * 5 + 1),
+        **dict.fromkeys([1, 2], len(unspaced)),
+    }
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

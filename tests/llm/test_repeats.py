@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh3_128_hexdigest
 
 from ardoise.llm import jobs
-from ardoise.llm.repeats import mark_repeats, remove_repeats, repeat_groups
+from ardoise.llm.repeats import mark_repeats, remove_repeats, repeat_groups, survey_repeats
 from ardoise.llm.suffix_array import RollingHash, maximal_repeats
-from tests.llm.samples import documents, odd_texts, prose, with_clashes
+from tests.llm.samples import documents, odd_texts, planted_passages, prose, with_clashes
 
 
 def spans_by_brute_force(texts, width):
@@ -82,6 +83,52 @@ def test_spans_equal_brute_force_however_anchors_are_split(strained, width, shar
     assert_marked_as_by_brute_force(marked, texts, width)
 
 
+def passages_by_brute_force(texts, width, words):
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in texts]
+    holders = defaultdict(list)
+    for document in encoded:
+        for at in range(len(data := document[1]) - width + 1):
+            holders[data[at : at + width]].append(document)
+    for doc_id, data in encoded:
+        marks = bytearray(len(data))
+        for at in range(len(data) - width + 1):
+            if len(set(holders[data[at : at + width]])) > 1:
+                marks[at : at + width] = b"x" * width
+        for start, end in (run.span() for run in re.finditer(b"x+", marks)):
+            if len(data[start:end].split()) >= words:
+                opening = data[start : start + width]
+                yield doc_id, start, end, xxh3_128_hexdigest(opening).upper(), len(holders[opening])
+
+
+@pytest.mark.parametrize("shard_fragments", [4096, 3])
+def test_shared_passages_and_their_groups_equal_brute_force(spark, shard_fragments):
+    draw = random.Random(1)
+    parts = ["a", "b", "é ", "ab " * 8, prose(1, 9), prose(2, 5)]
+    texts = [(i, "".join(draw.choices(parts, [30, 30, 9, 1, 1, 1], k=i))) for i in range(60)]
+    texts += [(60, None), (None, prose(2, 5)), (61, prose(3, 9) * 3), *[(62, prose(4, 9))] * 2]
+    surveyed = survey_repeats(
+        with_clashes(documents(spark, texts)),
+        40,
+        passage_bytes=12,
+        passage_words=3,
+        shard_fragments=shard_fragments,
+    )
+    found = [(row.doc_id, *passage) for row in surveyed.collect() for passage in row.passages]
+    assert found and Counter(found) == Counter(passages_by_brute_force(texts, 12, 3))
+
+
+def test_job_reports_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    documents(spark, planted_passages()).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.repeated_passages(spark, str(tmp_path)).collect()
+    assert not any(row.n_removed for row in rows)
+    groups = defaultdict(set)
+    for row in filter(lambda row: row.has_repeated_passage, rows):
+        (passage,) = row.passages
+        assert row.n_passage_bytes == passage.end - passage.start and passage.occurrences == 3
+        groups[passage.group_id].add(row.doc_id)
+    assert sorted(map(sorted, groups.values())) == [[510, 511, 512], [600, 601, 602]]
+
+
 def test_odd_rows_and_the_exact_length(spark):
     passage = prose(9, 200).replace("é", "e")
     texts = [
@@ -135,5 +182,5 @@ def test_job_equals_brute_force(spark, sample_dir):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((row.doc_id, len(data), len(data) - len(kept), len(spans), digest))
-    report = jobs.repeated_passages(spark, sample_dir).drop("spans")
-    assert sorted(report.collect()) == sorted(expected)
+    report = jobs.repeated_passages(spark, sample_dir).collect()
+    assert sorted(row[:5] for row in report) == sorted(expected)
