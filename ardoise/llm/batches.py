@@ -24,6 +24,20 @@ def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
 
 
+def rows_in(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch of flat columns. Going through NumPy is faster, but loses nulls."""
+    columns = (
+        column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
+        for column in batch.columns
+    )
+    return zip(*columns)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of many ranges, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def lists_of(values: np.ndarray | pa.Array, rows: np.ndarray, count: int) -> pa.ListArray:
+    """One list for each of ``count`` rows, given the values in the order of their ``rows``."""
+    return pa.ListArray.from_arrays(rows.searchsorted(np.arange(count + 1)), values)

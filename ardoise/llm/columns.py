@@ -1,8 +1,9 @@
 """Column expressions that the corpus operators share."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_TYPE = "struct<doc_id: long, digest: long>"
@@ -13,6 +14,28 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def fold_case(text: Column) -> Column:
+    """The text with A to Z, and no other letters, in lower case."""
+    # For ASCII the two agree, and ``lower`` is several times faster.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase)
+    )
+
+
+def rewrite_texts(
+    documents: DataFrame, mark: Callable[[DataFrame], DataFrame], new_text: Column
+) -> DataFrame:
+    """Replace ``text`` wherever ``new_text``, worked out from what ``mark`` adds, is not null.
+
+    All other columns stay as they are, even those that are named like an added one.
+    """
+    others = F.struct("*").withField("text", F.lit(""))
+    marked = mark(documents.select("doc_id", "text", others.alias("others")))
+    columns = {name: F.col("others")[name] for name in documents.columns}
+    columns["text"] = F.coalesce(new_text, "text")
+    return marked.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def document_key() -> Column:
     """What results are joined back on. It works even if a ``doc_id`` is null or used twice."""
     # With the very type that it has when read back, a join can use an earlier shuffle by this key.

@@ -23,6 +23,7 @@ CLASHING = (
     "row key data spans found verdict kept n_words stream block slot shard partition rank number"
     " lot bucket count copy leader fingerprint others document terms toxic score n_bytes start a.b"
     " weight offset turn share ends quota epoch units row_no task runs shared passages"
+    " flips line line_no high low curve segment column lows window length counts term"
 ).split()
 
 TOKENIZER_PATH = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
