@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from ardoise.llm import (
     chats,
+    lexical,
+    lines,
     mixing,
+    negatives,
     packing,
     quality,
     repeats,
@@ -20,11 +23,14 @@ from ardoise.llm import (
     toxicity,
 )
 from ardoise.llm.columns import text_bytes
+from ardoise.llm.terms import TERM
 
 CONTEXT_TOKENS = 1024
 SHARDS = 16
 # Every vector whose id is a multiple of this is a query.
 QUERY_STRIDE = 50
+# Mining is tried under label noise: every vector whose id is a multiple of this gets the next class.
+NOISE_STRIDE, CLASSES = 7, 10
 # One of this many folds of the labels is held out.
 FOLDS = 5
 
@@ -46,6 +52,86 @@ FROM scored
 QUALIFY rank <= 5
 """
 
+# What ``repeated_lines`` returns in its first columns, as DuckDB SQL that compares the lines' texts.
+REPEATED_LINES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), keyed AS (
+    SELECT doc_id, line_no, line,
+           translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split)
+), common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+), judged AS (
+    SELECT *, coalesce(doc_id <> keeper, false) AS dropped FROM keyed LEFT JOIN common USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+# What ``hard_negatives`` returns, as DuckDB SQL that compares every anchor with every vector.
+HARD_NEGATIVES_SQL = f"""
+WITH usable AS (
+    SELECT vec_id, if(vec_id % {NOISE_STRIDE} = 0, (label + 1) % {CLASSES}, label) AS label,
+           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS alike,
+           list_inner_product(a.vector, c.vector)::BIGINT AS score
+    FROM usable a JOIN usable c ON a.vec_id <> c.vec_id
+    WHERE a.vec_id % {QUERY_STRIDE} = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INTEGER
+           AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
+QUALIFY rank <= 3
+"""
+
+# What ``benchmark_matches`` returns, as DuckDB SQL that scores every document for every item.
+BENCHMARK_MATCHES_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL SELECT NULL, item_id, text FROM benchmark
+), terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{TERM}'
+    )) AS term
+    FROM texts
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS total, sum(tf) AS length FROM counts
+), postings AS (
+    SELECT doc_id, term, tf,
+           floor(1000 * ln((2 * total + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+               AS w,
+           50 + (50 * sum(tf) OVER (PARTITION BY doc_id) * total) // length AS m
+    FROM counts, corpus
+), scored AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE doc_id IS NULL)
+    JOIN postings USING (term)
+    GROUP BY ALL HAVING score > 0
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scored
+QUALIFY rank <= 50
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, with whatever columns it has."""
@@ -162,3 +248,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "tier",
         "step_id",
     )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's lines are boilerplate, which, and a checksum of the rest."""
+    return lines.mark_repeated_lines(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.size(lines.text_lines()).cast("long").alias("n_lines"),
+        lines.dropped_count().alias("n_dropped"),
+        F.sha2(lines.remaining_text(), 256).alias("kept_sha256"),
+        "flips",
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three hard negatives for each of the five positives of every anchor."""
+    label = F.col("label").cast("long")
+    noisy = F.when(F.col("vec_id") % NOISE_STRIDE == 0, (label + 1) % CLASSES).otherwise(label)
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", noisy)
+    anchors = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return negatives.mine_hard_negatives(vectors, anchors)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    return lexical.rank_documents(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
