@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ardoise.operators.core.bloom import sift
 from ardoise.operators.core.sizes import fits_broadcast
 from ardoise.settings import block_rows
 from ardoise.sources.scratch import materialize
@@ -59,6 +60,18 @@ def rereadable(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined if fits_broadcast(lookup) else materialize(joined)
 
 
+def semi_join(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, by: Sequence[str]
+) -> DataFrame:
+    """The rows whose keys are in the written table ``wanted``; few others are ever shuffled.
+
+    If the keys are too many to broadcast, a Bloom filter of them goes before the exact join.
+    """
+    wanted = wanted.select(*keys)
+    likely = rows if fits_broadcast(wanted) else sift(rows, wanted, keys)
+    return spread_join(likely, wanted, keys, "left_semi", by=by)
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
