@@ -1,34 +1,47 @@
 """Exact top-k search by inner product, with columnar branch and bound.
 
-Queries and candidates are dealt into blocks, and each pair of blocks is one *tile* of bounded size;
-neither side is broadcast. A tile stores its candidates vertically, one band of dimensions after the
-other, heaviest first. Scores are added up band by band. What the remaining bands can still add is
-at most the product of the remaining norms, which rules out the candidates that can no longer reach
-a query's k-th best known score. While most are still in the running, a band is read whole for a
-group of queries at once; then the survivors are compacted, and later bands are read for them only.
+Queries and candidates meet in *tiles* that are as large as a task's memory allows; neither side is
+broadcast. A tile stores its candidates vertically, one band of dimensions after the other, heaviest
+first. Scores are added up band by band. What the remaining bands can still add is at most the
+product of the remaining norms, which rules out the candidates that can no longer reach a query's
+k-th best known score. After every band the survivors are compacted, and the next band is read for
+them alone.
+
+The higher that k-th score, the sooner candidates drop out. So the first column of tiles is searched
+before the others, which start from the scores that it has found.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ardoise.llm.leaderboard import Leaderboard
+from ardoise.llm.vectors import (
+    EXACT_IN_DOUBLES,
+    LONG,
+    SCALE,
+    TILE_BYTES,
+    apply_to_tiles,
+    every,
+    inner_products,
+    quantized,
+    tile_side,
+    usable,
+)
+from ardoise.operators.core.ranking import top_per_key
 from ardoise.sources.scratch import materialize
 
-_BAND = 16
-# The scores of this many queries against a tile stay in the processor's cache.
-_GROUP = 16
-# Picking out the survivors of a band is cheaper than reading all of it below this share.
-_FEW_SURVIVORS = 1 / 8
+BAND = 8
+# A band of this many candidates stays in the processor's cache.
+_BLOCK = 8192
 _LEADERS_PER_RESULT = 4
 # Bounds are computed in doubles and widened by this share of the norms, so rounding never prunes.
 _SLACK = 1e-9
-_EXACT_IN_DOUBLES = 2**52
-_LONG = np.iinfo(np.int64)
 
 
 def top_k_inner_product(
@@ -36,9 +49,8 @@ def top_k_inner_product(
     queries: DataFrame,
     k: int = 5,
     *,
-    scale: float = 256,
-    tile_queries: int = 8192,
-    tile_candidates: int = 8192,
+    scale: float = SCALE,
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """For each query its ``k`` best vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -50,65 +62,62 @@ def top_k_inner_product(
     share an id, the greatest vector counts. A shorter vector is padded with zeros. Further columns
     are ignored, and if either side is empty, so is the result.
     """
-    if min(k, tile_queries, tile_candidates) < 1 or not scale > 0:
-        raise ValueError("k, the scale and the tile sizes must be positive")
-    vectors, queries = materialize(_usable(vectors, scale)), materialize(_usable(queries, scale))
-    rows = max(1, math.ceil(queries.count() / tile_queries))
-    columns = max(1, math.ceil(vectors.count() / tile_candidates))
+    if min(k, tile_bytes) < 1 or not scale > 0:
+        raise ValueError("k, the scale and the tile size must be positive")
+    vectors, queries = materialize(usable(vectors, scale)), materialize(usable(queries, scale))
+    (n_vectors, n_queries), widths = zip(
+        *(side.selectExpr("count(*)", "max(size(embedding))").first() for side in (vectors, queries))
+    )
+    width = BAND * math.ceil(max(each or 1 for each in widths) / BAND)
+    side = tile_side(width, tile_bytes)
+    columns = max(1, math.ceil(n_vectors / side))
     # A small search is still worth all the cores.
-    rows = max(rows, vectors.sparkSession.sparkContext.defaultParallelism // columns)
-
-    def own(blocks: int):
-        return F.pmod(F.hash("vec_id"), F.lit(blocks))
-
-    def every(blocks: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    tiles = queries.select(
-        "*", F.lit(True).alias("asks"), own(rows).alias("row"), every(columns).alias("column")
-    ).union(vectors.select("*", F.lit(False), every(rows), own(columns)))
-    # Tiles are few and equally heavy, so they are dealt in turn; a hash would leave tasks idle.
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = ((F.col("row").cast("long") * columns + F.col("column")) % tasks).cast("int")
-    best_of_tiles = (
-        tiles.withColumn("task", task)
-        .repartitionById(tasks, "task")
-        .groupBy("task", "row", "column")
-        .applyInArrow(
-            lambda tile: _search_tile(tile, k, scale), "query_id long, vec_id long, score long"
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    rows = max(1, math.ceil(n_queries / side), cores // columns)
+
+    asking = queries.withColumn("row", F.pmod(F.hash("vec_id"), F.lit(rows)))
+    offered = vectors.withColumn("column", F.pmod(F.hash("vec_id"), F.lit(columns)))
+
+    def search(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        members = asking.unionByName(offered.withColumn("row", every(rows)), True)
+        work = partial(_search_tile, k, width, scale)
+        return apply_to_tiles(members, columns, work, "query_id long, vec_id long, score long")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    unseeded = asking.withColumns({"column": F.lit(0), "floor": F.lit(LONG.min)})
+    best = ranked(search(unseeded, offered.where("column = 0")))
+    if columns > 1:
+        best = materialize(best)
+        floors = best.where(F.col("rank_no") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        seeded = (
+            asking.join(floors, "vec_id", "left")
+            .withColumn("floor", F.coalesce("floor", F.lit(LONG.min)))
+            .withColumn("column", every(columns, first=1))
         )
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = best_of_tiles.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
-
-
-def _usable(vectors: DataFrame, scale: float) -> DataFrame:
-    doubles = F.col("embedding").cast("array<double>")
-    largest = F.greatest(F.array_max(doubles), -F.array_min(doubles), F.lit(0.0))
-    # The search for NaN gives null, not false, if the vector or a component is null.
-    finite = ~F.array_contains(doubles, math.nan) & (largest * scale < math.inf)
-    return (
-        vectors.where(F.col("vec_id").isNotNull() & finite)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max("embedding").alias("embedding"))
-    )
+        best = ranked(search(seeded, offered.where("column > 0")).union(best.drop("rank_no")))
+    return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
+
 
+def _search_tile(k: int, width: int, scale: float, tile: pa.Table) -> pa.Table:
+    vectors, ids = in_bands(quantized(tile["embedding"], width, scale)), tile["vec_id"].to_numpy()
+    asks = tile["floor"].is_valid().to_numpy()
+    queries, query_ids, candidates = vectors[asks], ids[asks], np.flatnonzero(~asks)
+    board = Leaderboard(tile["floor"].drop_null().to_numpy(), k)
+    for first in range(0, len(candidates), _BLOCK):
+        members = candidates[first : first + _BLOCK]
+        block = VerticalBlock(ids[members], vectors[members])
+        found = list(block.best(query_ids, queries, k, board.floors))
+        board.offer(*np.array(found, np.int64).reshape(-1, 3).T)
+    asked, *best = board.best()
+    return pa.table([query_ids[asked], *best], ["query_id", "vec_id", "score"])
 
-def _search_tile(tile: pa.Table, k: int, scale: float) -> pa.Table:
-    lengths = pc.list_value_length(tile["embedding"]).to_numpy()
-    bands = max(1, math.ceil(lengths.max() / _BAND))
-    matrix = np.zeros((len(tile), bands * _BAND))
-    matrix[np.arange(bands * _BAND) < lengths[:, None]] = pc.list_flatten(tile["embedding"])
-    matrix *= scale
-    np.floor(matrix, out=matrix)
-    heaviest_first = np.argsort(-np.einsum("vd,vd->d", matrix, matrix))
-    matrix = matrix.take(heaviest_first, axis=1).reshape(-1, bands, _BAND)
-    ids, asks = tile["vec_id"].to_numpy(), tile["asks"].to_numpy()
 
-    found = list(VerticalBlock(ids[~asks], matrix[~asks]).best(ids[asks], matrix[asks], k))
-    columns = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.table(list(columns), ["query_id", "vec_id", "score"])
+def in_bands(vectors: np.ndarray) -> np.ndarray:
+    """Vectors by (vector, band, dimension), with the dimensions of the most mass first."""
+    heaviest_first = np.argsort(-np.einsum("vd,vd->d", vectors, vectors))
+    return vectors.take(heaviest_first, axis=1).reshape(len(vectors), -1, BAND)
 
 
 def _remaining_norms(vectors: np.ndarray) -> np.ndarray:
@@ -118,74 +127,61 @@ def _remaining_norms(vectors: np.ndarray) -> np.ndarray:
 
 
 class VerticalBlock:
-    """Whole-numbered vectors, given as (vector, band, dimension) and stored band by band."""
+    """Whole-numbered vectors, given as (vector, band, dimension) and stored band by band.
+
+    ``products`` counts the components that searches have multiplied.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids = ids
         self._bands = np.ascontiguousarray(vectors.transpose(1, 0, 2))
         self._remaining = _remaining_norms(vectors)
         self._largest_norm = self._remaining[0].max(initial=0)
-
-    def best(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
-        """Query id, vector id and score for the best vectors of each query, other than its own."""
-        survivors = self.survivors(own_ids, queries, k)
-        for own_id, query, (alive, scores) in zip(own_ids, queries, survivors):
-            if self._largest_norm * np.linalg.norm(query) < _EXACT_IN_DOUBLES:
+        self.products = 0
+
+    def best(
+        self, own_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray
+    ) -> Iterator[tuple]:
+        """The query's number, id and score of its best other vectors that reach its floor."""
+        remaining = _remaining_norms(queries).T
+        for number, query in enumerate(queries):
+            # The least long may be a clamped score, below which the true one lies.
+            floor = -math.inf if floors[number] == LONG.min else float(floors[number])
+            alive, scores = self._survivors(own_ids[number], query, remaining[number], k, floor)
+            if self._largest_norm * remaining[number, 0] < EXACT_IN_DOUBLES:
                 scores = scores.astype(np.int64)
             else:
-                whole = np.frompyfunc(int, 1, 1)
-                scores = (whole(self._bands[:, alive]) * whole(query)[:, None]).sum(axis=(0, 2))
-            order = np.lexsort((self._ids[alive], -scores))[:k]
-            for vec_id, score in zip(self._ids[alive[order]], scores[order].tolist()):
-                yield own_id, vec_id, min(max(score, _LONG.min), _LONG.max)
-
-    def survivors(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
-        """For each query, the positions and scores of the vectors that no bound rules out."""
-        for first in range(0, len(queries), _GROUP):
-            group = slice(first, first + _GROUP)
-            yield from self._prune(own_ids[group], queries[group], k)
-
-    def _prune(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
-        remaining = _remaining_norms(queries)
-        slack = _SLACK * self._largest_norm * remaining[0]
-        scores = np.zeros((len(queries), len(self._ids)))
-        needed = np.full(len(queries), -math.inf)
-        # The second loop goes on with the bands that the first has left.
-        unread = enumerate(self._bands, 1)
-        for done, band in unread:
-            scores += queries[:, done - 1] @ band.T
-            needed = np.maximum(needed, self._reached(own_ids, queries, scores, k) - slack)
-            bounds = np.outer(remaining[done], self._remaining[done])
-            bounds += scores
+                scores = inner_products(query.reshape(1, -1), np.hstack(self._bands[:, alive]))[0]
+            for at in np.lexsort((self._ids[alive], ~scores))[:k]:
+                yield number, self._ids[alive[at]], scores[at]
+
+    def _survivors(
+        self, own_id: int, query: np.ndarray, remaining: np.ndarray, k: int, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and scores of the vectors that no bound rules out."""
+        alive = np.flatnonzero(self._ids != own_id)
+        scores, slack = np.zeros(len(alive)), _SLACK * self._largest_norm * remaining[0]
+        for done, band in enumerate(self._bands, 1):
+            scores += band.take(alive, axis=0) @ query[done - 1]
+            self.products += len(alive) * band.shape[1]
+            floor = min(max(floor, self._reached(query, done, alive, scores, k)), LONG.max)
+            bounds = scores + remaining[done] * self._remaining[done].take(alive)
             # Written so that a bound which has overflowed to NaN rules nothing out.
-            running = ~(bounds < needed[:, None])
-            if np.count_nonzero(running) < _FEW_SURVIVORS * running.size:
-                break
-
-        pairs = np.flatnonzero(running & (own_ids[:, None] != self._ids))
-        (asking, alive), scores = np.divmod(pairs, len(self._ids)), scores.take(pairs)
-        for done, band in unread:
-            scores += np.einsum("pd,pd->p", queries[asking, done - 1], band.take(alive, axis=0))
-            bounds = scores + remaining[done][asking] * self._remaining[done][alive]
-            kept = np.flatnonzero(~(bounds < needed[asking]))
-            asking, alive, scores = asking[kept], alive[kept], scores[kept]
-
-        edges = asking.searchsorted(np.arange(1, len(queries)))
-        for places, sums, margin in zip(np.split(alive, edges), np.split(scores, edges), slack):
-            last = np.partition(sums, -k)[-k] if len(sums) > k else -math.inf
-            kept = ~(sums < last - margin)
-            yield places[kept], sums[kept]
+            if (ruled_out := bounds < floor - slack).any():
+                kept = np.flatnonzero(~ruled_out)
+                alive, scores = alive.take(kept), scores.take(kept)
+        return alive, scores
 
     def _reached(
-        self, own_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, k: int
-    ) -> np.ndarray | float:
+        self, query: np.ndarray, done: int, alive: np.ndarray, scores: np.ndarray, k: int
+    ) -> float:
         """A score that k vectors reach, found by finishing the leader of each of a few strips."""
-        strips = min(_LEADERS_PER_RESULT * k, len(self._ids))
+        strips = min(_LEADERS_PER_RESULT * k, len(alive))
         if strips < k:
             return -math.inf
-        width = len(self._ids) // strips
-        leaders = scores[:, : strips * width].reshape(-1, strips, width).argmax(axis=2)
-        leaders += width * np.arange(strips)
-        finished = np.einsum("bqvd,qbd->qv", self._bands[:, leaders], queries)
-        finished[self._ids[leaders] == own_ids[:, None]] = -math.inf
-        return np.partition(finished, -k)[:, -k]
+        width = len(alive) // strips
+        leaders = scores[: strips * width].reshape(strips, width).argmax(axis=1)
+        leaders += np.arange(0, strips * width, width)
+        unread = self._bands[done:, alive[leaders]]
+        self.products += unread.size
+        return np.partition(scores[leaders] + np.einsum("bvd,bd->v", unread, query[done:]), -k)[-k]

@@ -2,10 +2,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ardoise.llm import jobs
-from ardoise.llm.search import VerticalBlock, top_k_inner_product
+from ardoise.llm.search import VerticalBlock, in_bands, top_k_inner_product
+from ardoise.llm.vectors import LONG, quantized
 from tests.llm.samples import with_clashes
 from tests.support import assert_same_table, run_sql
 
@@ -33,9 +35,7 @@ def test_equals_brute_force_across_tiles_with_many_ties(spark):
     distinct = draw.integers(-2, 3, (60, 40)) / 256
     rows = [(i, distinct[draw.integers(60)].tolist()) for i in range(200)]
     vectors = embeddings(spark, rows)
-    found = top_k_inner_product(
-        vectors, vectors.where("vec_id % 7 = 0"), tile_queries=8, tile_candidates=40
-    )
+    found = top_k_inner_product(vectors, vectors.where("vec_id % 7 = 0"), tile_bytes=20 * 40 * 8)
     assert sorted(found.collect()) == list(brute_force(rows, range(0, 200, 7), 5))
 
 
@@ -53,12 +53,20 @@ def test_empty_sides(spark):
     assert top_k_inner_product(one, nothing).collect() == []
 
 
-def test_bounds_leave_only_the_best():
-    vectors = np.random.default_rng(2).integers(-99, 99, (2000, 4, 16)).astype(float)
-    ids = np.arange(2000)
-    ((alive, scores),) = VerticalBlock(ids, vectors).survivors(ids[:1], vectors[:1], 5)
-    everything = np.einsum("vbd,bd->v", vectors[1:], vectors[0])
-    assert sorted(scores) == sorted(everything)[-5:] == sorted(everything[alive - 1])
+def test_products_are_skipped_on_the_sample_and_more_with_a_seeded_floor(data_root):
+    embeddings = pq.read_table(data_root / "sf0.1" / "embeddings.parquet")["embedding"]
+    whole = quantized(embeddings, 64, 256)
+    ids, banded = np.arange(len(whole)), in_bands(whole)
+    scores = np.where(ids[::50, None] == ids, -np.inf, whole[::50] @ whole.T)
+    expected = np.sort(scores)[:, :-6:-1].astype(np.int64)
+
+    shares = []
+    for floors in (np.full(len(scores), LONG.min), expected[:, -1]):
+        block = VerticalBlock(ids, banded)
+        found = block.best(ids[::50], banded[::50], 5, floors)
+        assert [score for *_, score in found] == expected.ravel().tolist()
+        shares.append(block.products / (scores.size * 64))
+    assert shares[1] < shares[0] < 0.8
 
 
 @pytest.mark.parametrize("decay", [1, 0.9, 0.5, 0])
@@ -68,9 +76,9 @@ def test_a_block_equals_brute_force_however_early_it_prunes(decay, candidates, k
     vectors[::3] = vectors[0]
     vectors[1] = 0
     ids, whole = np.arange(700), np.floor(256 * vectors)
-    banded = whole.reshape(700, 4, 16)
-    found = VerticalBlock(ids[:candidates], banded[:candidates]).best(ids[:40], banded[:40], k)
-    assert list(found) == [
+    banded = in_bands(whole)
+    block = VerticalBlock(ids[:candidates], banded[:candidates])
+    assert list(block.best(ids[:40], banded[:40], k, np.full(40, LONG.min))) == [
         (query, other, scores[other])
         for query, scores in enumerate(whole[:40] @ whole[:candidates].T)
         for other in [at for at in np.argsort(-scores, kind="stable") if at != query][:k]
