@@ -1,16 +1,23 @@
 """An inverted index with block maxima, for exact top-k search among sparse vectors."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from ardoise.llm.batches import ranges
+from ardoise.llm.leaderboard import Leaderboard
 
+# The lists of this many of the commonest terms are kept as plain arrays, with a place per vector.
+_DENSE_TERMS = 1024
+# Each query reads its most promising block first, then those up to this place, then the others.
+_EARLY_BLOCKS = 4
 
-class SparseVector(NamedTuple):
-    """Distinct term numbers and their positive weights."""
 
+class SparseVectors(NamedTuple):
+    """The positive weights of ``count`` vectors, each with its vector (``rows``) and its term."""
+
+    count: int
+    rows: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
 
@@ -18,53 +25,80 @@ class SparseVector(NamedTuple):
 class BlockMaxIndex:
     """Posting lists that are cut into blocks of consecutive vectors, each with its largest weight.
 
-    Summed over the terms of a query, these maxima bound the score of every vector in a block.
-    Blocks are scored from the highest bound down, until the next cannot reach the k-th best score.
+    Summed over the terms of a query, these maxima bound the score of every vector in a block. A
+    query reads a block only if that bound reaches its k-th best score so far. Vectors of one of the
+    ``kinds`` that have the same common terms are put together, which keeps the maxima low.
     """
 
-    def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = 128):
-        self._block_size, self._blocks = block_size, len(vectors) // block_size + 1
-        terms = np.concatenate([np.empty(0, np.int64), *(vector.terms for vector in vectors)])
-        weights = np.concatenate([np.empty(0), *(vector.weights for vector in vectors)])
-        owners = np.arange(len(vectors), dtype=np.int32).repeat([len(v.terms) for v in vectors])
-        order = terms.argsort(kind="stable")
-        self._owners, self._weights = owners[order], weights[order]
+    def __init__(
+        self, vectors: SparseVectors, n_terms: int, kinds: np.ndarray, block_size: int = 128
+    ):
+        self._size, self.blocks = block_size, -(-vectors.count // block_size)
+        self.blocks_read = 0
+        commonest = np.argsort(-np.bincount(vectors.terms, minlength=n_terms))[:_DENSE_TERMS]
+        self._dense_terms, self._column = len(commonest), np.full(n_terms, -1)
+        self._column[commonest] = np.arange(len(commonest))
+        dense, (_, rows, terms, weights) = self._split(vectors)
+
+        order = np.lexsort([*np.packbits(dense > 0, axis=1).T[::-1], kinds])
+        spare = (0, self.blocks * block_size - vectors.count)
+        shape = (self.blocks, block_size)
+        self._numbers = np.pad(order, spare).reshape(shape)
+        self._dense = np.pad(dense[order], [spare, (0, 0)]).reshape(*shape, len(commonest))
+        self._dense_max = self._dense.max(axis=1)
 
-        # A run is the postings of one term in one block.
+        # A run is the postings of one of the other terms in one block.
+        blocks, places = np.divmod(order.argsort()[rows], block_size)
+        keys = terms * self.blocks + blocks
+        by_run = keys.argsort()
+        self._places, self._weights = places[by_run].astype(np.int16), weights[by_run]
         runs, self._run_start, self._run_length = np.unique(
-            terms[order] * self._blocks + self._owners // block_size,
-            return_index=True,
-            return_counts=True,
+            keys[by_run], return_index=True, return_counts=True
         )
-        self._run_block = runs % self._blocks
+        self._run_block = blocks[by_run][self._run_start].astype(np.min_scalar_type(self.blocks))
         self._run_max = np.maximum.reduceat(self._weights, self._run_start)
-        self._first_run = runs.searchsorted(np.arange(n_terms + 1) * self._blocks)
-
-    def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of the best vectors that share a term; earlier ones win ties."""
-        counts = self._first_run[query.terms + 1] - self._first_run[query.terms]
-        runs, factors = ranges(self._first_run[query.terms], counts), query.weights.repeat(counts)
-        bounds = np.bincount(self._run_block[runs], factors * self._run_max[runs], self._blocks)
-        order = np.argsort(-bounds, kind="stable")
-        turn_of_run = order.argsort()[self._run_block[runs]]
-
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        done, promising = 0, np.count_nonzero(bounds)
-        while done < promising:
-            # Each wave is twice as large as all before it, so that there are few.
-            until = min(3 * done + 2, promising)
-            wave = (done <= turn_of_run) & (turn_of_run < until)
-            found, sums = self._score(runs[wave], factors[wave])
-            best, scores = np.append(best, found), np.append(scores, sums)
-            top = np.lexsort((best, -scores))[:k]
-            best, scores, done = best[top], scores[top], until
-            if len(top) == k:
-                tied_and_earlier = bounds[: best[-1] // self._block_size] == scores[-1]
-                promising = np.count_nonzero(bounds > scores[-1]) + tied_and_earlier.sum()
-        return best, scores
-
-    def _score(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        postings = ranges(self._run_start[runs], self._run_length[runs])
-        products = factors.repeat(self._run_length[runs]) * self._weights[postings]
-        owners, places = np.unique(self._owners[postings], return_inverse=True)
-        return owners, np.bincount(places, products)
+        self._first_run = runs.searchsorted(np.arange(n_terms + 1) * self.blocks)
+
+    def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, vector and score of the best vectors that share a term; earlier ones win ties."""
+        dense, (count, rows, terms, weights) = self._split(queries)
+        lengths = self._first_run[terms + 1] - self._first_run[terms]
+        runs = ranges(self._first_run[terms], lengths)
+        askers, factors, blocks = rows.repeat(lengths), weights.repeat(lengths), self._run_block[runs]
+        bounds = dense @ self._dense_max.T
+        _add_at(bounds, askers * self.blocks + blocks, factors * self._run_max[runs])
+
+        by_block = blocks.argsort(kind="stable")
+        in_block = np.split(by_block, blocks[by_block].searchsorted(np.arange(1, self.blocks)))
+        turns = np.digitize((-bounds).argsort(axis=1).argsort(axis=1), [1, _EARLY_BLOCKS])
+        board = Leaderboard(np.full(count, np.finfo(float).tiny), k)
+        for turn, block in np.ndindex(3, self.blocks):
+            reads = (turns[:, block] == turn) & (bounds[:, block] >= board.floors)
+            if not len(readers := np.flatnonzero(reads)):
+                continue
+            self.blocks_read += len(readers)
+            scores = dense[readers] @ self._dense[block].T
+            wanted = in_block[block][reads[askers[in_block[block]]]]
+            self._add_runs(scores, reads.cumsum()[askers[wanted]] - 1, runs[wanted], factors[wanted])
+            reader, place = np.nonzero(scores >= board.floors[readers, None])
+            board.offer(readers[reader], self._numbers[block, place], scores[reader, place])
+        return board.best()
+
+    def _split(self, vectors: SparseVectors) -> tuple[np.ndarray, SparseVectors]:
+        """The weights of the commonest terms as a matrix, and all others as they were."""
+        columns = self._column[vectors.terms]
+        common, dense = columns >= 0, np.zeros((vectors.count, self._dense_terms))
+        dense[vectors.rows[common], columns[common]] = vectors.weights[common]
+        return dense, SparseVectors(vectors.count, *(values[~common] for values in vectors[1:]))
+
+    def _add_runs(
+        self, scores: np.ndarray, readers: np.ndarray, runs: np.ndarray, factors: np.ndarray
+    ) -> None:
+        lengths = self._run_length[runs]
+        postings = ranges(self._run_start[runs], lengths)
+        cells = (readers * self._size).repeat(lengths) + self._places[postings]
+        _add_at(scores, cells, factors.repeat(lengths) * self._weights[postings])
+
+
+def _add_at(matrix: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
+    matrix += np.bincount(cells, values, matrix.size).reshape(matrix.shape)

@@ -1,59 +1,53 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors. Their terms are the words and five-letter stems that are much commoner in
-toxic examples, and one term that all words count towards; with a term for every word, a text's
-topic would drown the few that matter. The nearest examples by exact cosine are found in a block-max
-inverted index, and each votes for its label with the inverse of its distance. A logistic curve,
-fitted on leave-one-out votes among the examples, turns the votes into a probability.
-
-Only the examples are sampled. Document frequencies come from all texts, and all texts are scored
-whole, without being shuffled.
+A text is the TF-IDF vector of all its words: the root of a word's count, times its inverse document
+frequency in the whole corpus. Words that are much commoner in toxic examples weigh more, or a text's
+topic would drown the few that matter; none is left out. The nearest examples by exact cosine are
+found in a block-max inverted index, and each votes for its label with the inverse of its distance. A
+logistic curve, fitted on leave-one-out votes among the examples, turns the votes into a probability.
+
+Only the examples are sampled. A word that none of them has cannot change which are nearest, but it
+lengthens the vector. There is no bound on the number of such words, so they are counted and weighed
+by a join rather than broadcast. The texts themselves are read twice and never shuffled.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from fractions import Fraction
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from ardoise.llm.batches import Batches, batch_of
-from ardoise.llm.block_max import BlockMaxIndex, SparseVector
-from ardoise.llm.columns import let
+from ardoise.llm.batches import Batches, lists_of, slices
+from ardoise.llm.block_max import BlockMaxIndex, SparseVectors
+from ardoise.llm.columns import KEY_TYPE, document_key
+from ardoise.llm.examples import Examples, sample_examples, split_words
+from ardoise.llm.terms import SLICE_BYTES, TermCounts, count_terms
 from ardoise.llm.workers import PerWorker
-from ardoise.sources.scratch import materialize
-
-_NEIGHBOUR = pa.struct([("doc_id", pa.int64()), ("toxic", pa.bool_()), ("cosine", pa.float64())])
-_EVIDENCE = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("terms", pa.list_(pa.string())),
-        ("neighbours", pa.list_(_NEIGHBOUR)),
-    ]
-)
-_STEM_LETTERS = 5
-# Examples may be copies if they share one of this many least hashes of their shingles.
-_MARKS, _SHINGLE_WORDS = 4, 5
-# They are copies if their shingles have this Jaccard similarity.
-_COPY_SIMILARITY = Fraction(4, 5)
+from ardoise.operators.core.joins import spread_join
+from ardoise.sources.scratch import materialize, releasing_shuffles
+
+# A word may be telling if it is this many times as common in toxic examples as in clean ones.
+_MIN_LIFT = 4
+# It starts to be at the first of these G-test statistics, and is fully so at the second. They are
+# significances of about one in a thousand and one in a hundred thousand.
+_EVIDENCE = (11, 20)
+# Unit vectors are rounded up to this many binary places. Their products then add up without any
+# rounding, so equal cosines are equal in whatever order they are summed.
+_PLACES = 26
 # Added to every cosine distance, so that an equal text does not outvote all others.
 _LEAST_DISTANCE = 0.1
 _RIDGE = 0.01
+_TEXTS_AT_ONCE = 512
 
-
-class Example(NamedTuple):
-    """A labelled text: how often each telling term occurs in it, and how many words it has."""
-
-    doc_id: int
-    toxic: bool
-    terms: dict[str, int]
-    n_words: int
+_COUNTED = (
+    f"key {KEY_TYPE}, unseen array<string>, counts array<long>,"
+    " seen array<long>, holders array<long>"
+)
+_FOUND = (
+    f"key {KEY_TYPE}, mass double, terms array<string>,"
+    " neighbours array<struct<doc_id: long, toxic: boolean, cosine: double>>"
+)
 
 
 def score_toxicity(
@@ -61,99 +55,182 @@ def score_toxicity(
     labels: DataFrame,
     *,
     neighbours: int = 15,
-    min_lift: float = 4.0,
-    min_evidence: float = 15.0,
-    max_examples: int = 30_000,
-    max_terms: int = 8192,
-    max_postings: int = 2_000_000,
+    emphasis: float = 100.0,
+    max_examples: int = 4096,
+    max_example_bytes: int = 12 * 2**20,
 ) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for each row, with the evidence for it.
 
-    The evidence is the telling ``terms`` that the text holds and its nearest examples. ``labels``
-    has ``doc_id`` and ``toxic`` (0 or 1). A term is telling if it is ``min_lift`` times as common
-    in toxic examples as in others, and its G-test statistic reaches ``min_evidence``; 15 is a
-    significance of one in ten thousand. The three limits bound the sample of labelled rows, the
-    vocabulary and the index, and with them all that is broadcast or collected.
-
-    The score depends on the text alone. All texts without a telling term, null and empty ones too,
-    have the same neighbours and about the rate of such examples as their score; without any example
-    it is 0.5. Null labels and ids teach nothing, and an id is toxic if any of its labels says so.
-    Copies and near copies with one label are one example, and so is the greatest of the texts that
-    share an id. Repeated rows and null ids are scored like other rows, further columns are ignored,
-    and an empty table gives an empty result.
+    The evidence is the telling ``terms`` that the text holds and its ``neighbours``, the nearest
+    examples that share a word with it. Of equally near ones, the smaller id comes first. ``labels``
+    has ``doc_id`` and ``toxic`` (0 or 1). A fully telling word weighs ``1 + emphasis`` times as much
+    as another. The two limits bound the sample of labelled rows (see ``sample_examples``), and with
+    it all that is broadcast or collected.
+
+    The score depends on the text alone, which may have any length. A text without neighbours, such
+    as a null or empty one, scores the share of toxic labels, or 0.5 if there are no labels. Null
+    labels and ids teach nothing, and an id is toxic if any of its labels says so. Copies and near
+    copies with one label are one example, and so is the greatest of the texts that share an id.
+    Repeated rows and null ids are scored like other rows, further columns are ignored, and an empty
+    table gives an empty result.
     """
-    if min(neighbours, max_examples, max_terms, max_postings) < 1:
-        raise ValueError("the number of neighbours and the limits must be positive")
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    labelled = _without_copies(materialize(_sample(documents, labels, max_examples)))
-    is_firm = _telling_terms(labelled, min_lift, min_evidence, max_terms)
-    counted = F.inline_outer(F.array(_term_counts(is_firm)))
-    examples = materialize(labelled.select("doc_id", "toxic", counted))
-    corpus = materialize(documents.select("doc_id", counted))
-
-    postings = F.sum(F.size("terms")).over(Window.orderBy(F.xxhash64("doc_id")))
-    indexed = examples.withColumn("fits", postings <= max_postings).where("fits").drop("fits")
-    known = [Example(*row) for row in indexed.collect()]
-    built = ExampleIndex(known, _inverse_frequencies(corpus), neighbours)
-    index = PerWorker(documents.sparkSession, lambda: built)
-
-    schema, firm = from_arrow_schema(_EVIDENCE), {term for term in is_firm if is_firm[term]}
-    trials = examples.mapInArrow(partial(_leave_one_out, index, firm), schema)
-    constant, clean, toxic = _calibrate(trials, {each.doc_id: each.toxic for each in known})
+    if min(neighbours, max_examples // 2, max_example_bytes) < 1 or not emphasis >= 0:
+        raise ValueError("the neighbours and the limits must be positive, the emphasis not negative")
+    spark = documents.sparkSession
+    texts = documents.select(
+        F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    )
+    keyed = texts.select(document_key().alias("key"), "text")
+    with releasing_shuffles(spark):
+        examples = sample_examples(texts, labels, max_examples, max_example_bytes)
+        idf, unseen = _corpus_statistics(keyed, examples.vocabulary)
+
+    index = PerWorker(spark, partial(ExampleIndex, examples, idf, emphasis, neighbours))
+    trials = spark.range(len(examples.ids)).mapInArrow(partial(_leave_one_out, index), _FOUND)
+    constant, clean, toxic = _calibrate(trials, examples)
     margin = constant + clean * _log_votes(toxic=False) + toxic * _log_votes(toxic=True)
-    return corpus.mapInArrow(partial(_search, index), schema).select(
-        "doc_id", (1 / (1 + F.exp(-margin))).alias("score"), "terms", "neighbours"
+    prior = (examples.population[1] + 1) / (sum(examples.population) + 2)
+    score = F.when(F.size("neighbours") > 0, 1 / (1 + F.exp(-margin))).otherwise(prior)
+
+    seen_share = F.sqrt(F.col("mass") / (F.col("mass") + F.coalesce("unseen_mass", F.lit(0.0))))
+    exact = F.transform("neighbours", lambda near: near.withField("cosine", near.cosine * seen_share))
+    return (
+        keyed.mapInArrow(partial(_search, index), _FOUND)
+        .join(unseen.hint("shuffle_hash"), "key", "left")
+        .withColumn("neighbours", exact)
+        .select("key.doc_id", score.alias("score"), "terms", "neighbours")
     )
 
 
+def _corpus_statistics(keyed: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, DataFrame]:
+    """The inverse frequencies of the examples' words, and each text's ``unseen_mass`` beyond them."""
+    shared = PerWorker(keyed.sparkSession, lambda: vocabulary)
+    counted = materialize(
+        keyed.mapInArrow(partial(_count_words, shared), _COUNTED)
+        .withColumn("unseen", F.transform("unseen", lambda word: F.xxhash64(word)))
+        .withColumn("row_no", F.monotonically_increasing_id())
+    )
+    rows = counted.where("key IS NOT NULL")
+    idf = 1 + F.log((1 + rows.count()) / (1 + F.coalesce("holders", F.lit(1))))
+
+    seen = counted.select(F.inline(F.arrays_zip("seen", "holders"))).groupBy("seen")
+    listed = seen.agg(F.sum("holders").alias("holders")).select("seen", idf.alias("idf")).toArrow()
+
+    uses = rows.select("row_no", F.inline(F.arrays_zip("unseen", "counts")))
+    recurring = uses.groupBy("unseen").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Decimals add up to the same in any order.
+    mass = F.sum((idf * idf).cast("decimal(18,12)") * F.col("counts")).cast("double")
+    masses = (
+        spread_join(uses, recurring.hint("shuffle_hash"), ["unseen"], "left", by=["row_no"])
+        .groupBy("row_no")
+        .agg(mass.alias("unseen_mass"))
+        .join(rows.select("row_no", "key").hint("shuffle_hash"), "row_no")
+    )
+    by_text = materialize(masses.drop("row_no").distinct())
+    return listed.sort_by("seen")["idf"].to_numpy(), by_text
+
+
+def _count_words(vocabulary: PerWorker[pa.Array], batches: Batches) -> Batches:
+    """A row with the ``unseen`` words of each text, then one with the task's counts of the others."""
+    names, holders = ["key", "unseen", "counts", "seen", "holders"], None
+    for batch in slices(batches, "text", SLICE_BYTES):
+        rows, words = split_words(batch["text"])
+        seen, unseen = count_terms(rows, words, vocabulary.get())
+        held = np.bincount(seen.terms, minlength=len(vocabulary.get()))
+        holders = held if holders is None else holders + held
+        own = [words.dictionary.take(unseen.terms).cast(pa.string()), unseen.counts]
+        columns = [batch["key"], *(lists_of(values, unseen.rows, len(batch)) for values in own)]
+        yield pa.record_batch([*columns, *[pa.nulls(len(batch), columns[-1].type)] * 2], names)
+    if holders is not None:
+        totals = [np.flatnonzero(holders), holders[holders > 0]]
+        blanks = [pa.nulls(1, column.type) for column in columns]
+        yield pa.record_batch([*blanks, *(pa.array([n], blanks[-1].type) for n in totals)], names)
+
+
 class ExampleIndex:
-    """Finds the examples that are nearest to a text."""
-
-    def __init__(self, examples: Sequence[Example], idf: dict[str, float], neighbours: int):
-        self._numbers = {term: number for number, term in enumerate(idf)}
-        self._idf, self._neighbours = np.array([*idf.values(), 1.0]), neighbours
-        # Examples with the same terms lie together, which keeps the block maxima tight.
-        examples = sorted(examples, key=lambda example: sorted(example.terms))
-        self._labels = [(example.doc_id, example.toxic) for example in examples]
-        vectors = [self._vector(example.terms, example.n_words) for example in examples]
-        self._index = BlockMaxIndex(vectors, len(self._idf))
-        # Most texts have no telling term, and thus one and the same vector.
-        self._nearest_to_plain = self._search({}, 0)
-
-    def nearest(self, terms: dict[str, int], n_words: int, but: int | None = None) -> list[tuple]:
-        """Id, label and cosine of the neighbours, nearest first, leaving out the id ``but``."""
-        found = self._search(terms, n_words) if terms else self._nearest_to_plain
-        return [neighbour for neighbour in found if neighbour[0] != but][: self._neighbours]
-
-    def _search(self, terms: dict[str, int], n_words: int) -> list[tuple]:
-        found, cosines = self._index.nearest(self._vector(terms, n_words), self._neighbours + 1)
-        return [(*self._labels[at], cosine) for at, cosine in zip(found, cosines.tolist())]
-
-    def _vector(self, terms: dict[str, int], n_words: int) -> SparseVector:
-        """Unit length, with the square root of each count as its term frequency."""
-        counted = sorted((self._numbers[term], count) for term, count in terms.items())
-        numbers, counts = np.array([*counted, (len(self._numbers), n_words + 1)]).T
-        weights = np.sqrt(counts) * self._idf[numbers]
-        return SparseVector(numbers, weights / np.linalg.norm(weights))
+    """Finds the examples that are nearest to texts, judging by the words that examples have."""
+
+    def __init__(self, examples: Examples, idf: np.ndarray, emphasis: float, neighbours: int):
+        self.examples, self._idf = examples, idf
+        self._emphasis, self._neighbours = emphasis, neighbours
+        words, toxic = examples.words, examples.toxic
+        # By label: how many examples there are, and how many of them hold each word.
+        self._sizes = np.bincount(toxic, minlength=2)[:, None]
+        cells = toxic[words.rows] * len(idf) + words.terms
+        self._holders = np.bincount(cells, minlength=2 * len(idf)).reshape(2, len(idf))
+        self._telling = _telling(self._holders, self._sizes)
+        vectors, _ = self._vectors(len(toxic), words, self._telling[words.terms])
+        self.postings = BlockMaxIndex(vectors, len(idf), toxic)
+
+    def nearest(self, keys: pa.Array, words: TermCounts) -> pa.RecordBatch:
+        """The squared length of each text's vector, its telling words and its neighbours."""
+        return self._found(keys, words, self._telling[words.terms], np.full(len(keys), -1))
+
+    def nearest_others(self, first: int, end: int) -> pa.RecordBatch:
+        """``nearest`` for some examples, each as if it had been neither indexed nor learnt from."""
+        ids, toxic, _, words, _ = self.examples
+        words = _of_rows(words, first, end)
+        own = np.arange(2)[:, None] == toxic[first:end][words.rows]
+        telling = _telling(self._holders[:, words.terms] - own, self._sizes - own)
+        keys = pa.StructArray.from_arrays([ids[first:end]] * 2, ["doc_id", "digest"])
+        return self._found(keys, words, telling, np.arange(first, end))
+
+    def _found(
+        self, keys: pa.Array, words: TermCounts, telling: np.ndarray, left_out: np.ndarray
+    ) -> pa.RecordBatch:
+        vectors, mass = self._vectors(len(keys), words, telling)
+        best = self.postings.nearest(vectors, self._neighbours + 1)
+        rows, found, cosines = (column[best[1] != left_out[best[0]]] for column in best)
+        near = np.arange(len(rows)) - rows.searchsorted(rows) < self._neighbours
+        ids, toxic, vocabulary, *_ = self.examples
+        neighbours = pa.StructArray.from_arrays(
+            [ids[found[near]], toxic[found[near]], cosines[near]], ["doc_id", "toxic", "cosine"]
+        )
+        told = words.where(telling > 0)
+        terms = lists_of(vocabulary.take(told.terms).cast(pa.string()), told.rows, len(keys))
+        columns = [keys, mass, terms, lists_of(neighbours, rows[near], len(keys))]
+        return pa.record_batch(columns, ["key", "mass", "terms", "neighbours"])
+
+    def _vectors(
+        self, count: int, words: TermCounts, telling: np.ndarray
+    ) -> tuple[SparseVectors, np.ndarray]:
+        weights = np.sqrt(words.counts) * self._idf[words.terms] * (1 + self._emphasis * telling)
+        mass = np.bincount(words.rows, weights**2, count).astype(float)
+        unit = np.ceil(weights / np.sqrt(mass)[words.rows] * 2**_PLACES) / 2**_PLACES
+        return SparseVectors(count, words.rows, words.terms, unit), mass
+
+
+def _telling(holders: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how surely a word is much commoner in toxic examples (row 1) than in clean."""
+
+    def entropy(*counts: np.ndarray) -> np.ndarray:
+        return sum(count * np.log(np.maximum(count, 1)) for count in counts)
+
+    lacking = sizes - holders
+    margins = entropy(*sizes, holders.sum(axis=0), lacking.sum(axis=0))
+    statistic = 2 * (entropy(*holders, *lacking, sizes.sum(axis=0)) - margins)
+    is_lifted = holders[1] * sizes[0] > _MIN_LIFT * holders[0] * sizes[1]
+    return is_lifted * np.interp(statistic, _EVIDENCE, (0, 1))
+
+
+def _of_rows(words: TermCounts, first: int, end: int) -> TermCounts:
+    own = words.where(slice(*words.rows.searchsorted([first, end])))
+    return own._replace(rows=own.rows - first)
 
 
 def _search(index: PerWorker[ExampleIndex], batches: Batches) -> Batches:
-    for batch in filter(len, batches):
-        rows = []
-        for doc_id, counts, n_words in zip(*batch.to_pydict().values()):
-            terms = dict(counts)
-            rows.append((doc_id, list(terms), index.get().nearest(terms, n_words)))
-        yield batch_of(rows, _EVIDENCE)
+    for batch in slices(batches, "text", SLICE_BYTES):
+        words, _ = count_terms(*split_words(batch["text"]), index.get().examples.vocabulary)
+        for first in range(0, len(batch), _TEXTS_AT_ONCE):
+            end = first + _TEXTS_AT_ONCE
+            yield index.get().nearest(batch["key"][first:end], _of_rows(words, first, end))
 
 
-def _leave_one_out(index: PerWorker[ExampleIndex], firm: Collection, batches: Batches) -> Batches:
-    """``_search`` for the examples, each as if it had been neither indexed nor learnt from."""
-    for batch in filter(len, batches):
-        rows = []
-        for doc_id, toxic, counts, n_words in zip(*batch.to_pydict().values()):
-            terms = {term: count for term, count in counts if not toxic or term in firm}
-            rows.append((doc_id, list(terms), index.get().nearest(terms, n_words, but=doc_id)))
-        yield batch_of(rows, _EVIDENCE)
+def _leave_one_out(index: PerWorker[ExampleIndex], numbers: Batches) -> Batches:
+    for batch in filter(len, numbers):
+        end = batch["id"][-1].as_py() + 1
+        for first in range(batch["id"][0].as_py(), end, _TEXTS_AT_ONCE):
+            yield index.get().nearest_others(first, min(first + _TEXTS_AT_ONCE, end))
 
 
 def _log_votes(toxic: bool) -> Column:
@@ -164,175 +241,28 @@ def _log_votes(toxic: bool) -> Column:
     return F.log1p(F.aggregate("neighbours", F.lit(0.0), add))
 
 
-def _calibrate(trials: DataFrame, is_toxic: dict[int, bool]) -> list[float]:
+def _calibrate(trials: DataFrame, examples: Examples) -> list[float]:
     """The weights of a constant, the clean and the toxic votes in the log-odds of being toxic.
 
-    They are fitted by Newton's method to Platt's smoothed targets, which keep them finite.
+    They are fitted by Newton's method to Platt's smoothed targets, which keep them finite. Each
+    label counts by its share of all labels, not of the sample.
     """
-    voted = trials.select("doc_id", _log_votes(toxic=False), _log_votes(toxic=True))
-    rows = sorted(row for row in voted.collect() if row.doc_id in is_toxic)
-    features = np.array([(1, *row[1:]) for row in rows]).reshape(-1, 3)
-    positive = np.array([is_toxic[row.doc_id] for row in rows], bool)
-    hits, misses = positive.sum(), (~positive).sum()
-    targets = np.where(positive, (hits + 1) / (hits + 2), 1 / (misses + 2))
+    voted = trials.select("key.doc_id", _log_votes(toxic=False), _log_votes(toxic=True))
+    features = np.array([(1, *row[1:]) for row in sorted(voted.collect())]).reshape(-1, 3)
+    labels = examples.toxic.astype(int)
+    sizes, population = np.bincount(labels, minlength=2), np.array(examples.population)
+    targets = (labels * sizes[labels] + 1) / (sizes[labels] + 2)
+    shares = population[labels] / sizes[labels] * len(labels) / population.sum()
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return (np.logaddexp(0, margins) - targets * margins).sum() + _RIDGE * weights @ weights / 2
+        return shares @ (np.logaddexp(0, margins) - targets * margins) + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(3)
     for _ in range(30):
         fitted = (1 + np.tanh(features @ weights / 2)) / 2
-        curvature = (features.T * fitted * (1 - fitted)) @ features + _RIDGE * np.eye(3)
-        step = np.linalg.solve(curvature, features.T @ (fitted - targets) + _RIDGE * weights)
+        curvature = (features.T * shares * fitted * (1 - fitted)) @ features + _RIDGE * np.eye(3)
+        slope = features.T @ (shares * (fitted - targets)) + _RIDGE * weights
+        step = np.linalg.solve(curvature, slope)
         weights = min((weights - step / 4**damping for damping in range(4)), key=loss)
     return weights.tolist()
-
-
-def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    sample = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
-    # One text for each id, or an id that many texts share would undo the limit.
-    texts = documents.join(F.broadcast(sample), "doc_id")
-    return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-
-
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """The first of each family of near copies, all of whose words would otherwise seem telling.
-
-    An example is dropped only if it is similar enough to one with the same label that is kept.
-    """
-
-    def shingle_hashes(words: Column) -> Column:
-        def hash_from(at: Column) -> Column:
-            return F.xxhash64(*(F.get(words, at + step) for step in range(_SHINGLE_WORDS)))
-
-        last = F.greatest(F.size(words) - _SHINGLE_WORDS, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), hash_from)
-
-    shingles = F.sort_array(F.array_distinct(let(_words(), shingle_hashes)))
-    marks = F.slice(shingles, 1, _MARKS)
-    candidates = (
-        sample.select("doc_id", "toxic", F.explode_outer(marks).alias("mark"))
-        .withColumn("holders", F.count("*").over(Window.partitionBy("toxic", "mark")))
-        .where("holders > 1")
-    )
-    copies = (
-        sample.join(F.broadcast(materialize(candidates.select("doc_id"))), "doc_id", "left_semi")
-        .select("doc_id", "toxic", shingles.alias("shingles"))
-        .groupBy("toxic")
-        .applyInArrow(_copies_among, "doc_id long")
-    )
-    return sample.join(F.broadcast(materialize(copies)), "doc_id", "left_anti")
-
-
-def _copies_among(candidates: pa.Table) -> pa.Table:
-    """The ids whose ``shingles`` are similar enough to those of a smaller id that is kept.
-
-    Two similar sets have one of their rarest few shingles in common. Only such pairs are compared,
-    so texts that merely share a common line are not.
-    """
-    ids = candidates["doc_id"].to_pylist()
-    sets = [each.values.to_numpy() for each in candidates["shingles"]]
-    pool = np.concatenate(sets)
-    pool.sort()
-    shared, holders, copies = {}, defaultdict(list), []
-    part, whole = _COPY_SIMILARITY.as_integer_ratio()
-
-    def is_similar(one: int, other: int) -> bool:
-        needed = (len(sets[one]) + len(sets[other])) * part / (part + whole)
-        if min(shared[one], shared[other]) < needed:
-            return False
-        return len(np.intersect1d(sets[one], sets[other], assume_unique=True)) >= needed
-
-    for at in np.argsort(ids).tolist():
-        own = sets[at]
-        counts = pool.searchsorted(own, "right") - pool.searchsorted(own, "left")
-        shared[at] = int(np.count_nonzero(counts > 1))
-        spare = len(own) - math.ceil(_COPY_SIMILARITY * len(own))
-        rarest = np.lexsort((own, counts))[: spare + 1]
-        keys = own[rarest[counts[rarest] > 1]].tolist()
-        if any(is_similar(at, other) for other in set().union(*(holders[key] for key in keys))):
-            copies.append(ids[at])
-        else:
-            for key in keys:
-                holders[key].append(at)
-    return pa.table({"doc_id": pa.array(copies, pa.int64())})
-
-
-def _telling_terms(
-    labelled: DataFrame, min_lift: float, min_evidence: float, max_terms: int
-) -> dict[str, bool]:
-    """The vocabulary, and for each term whether it would be in it with one toxic example less."""
-    all_toxic, all_clean = labelled.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-
-    def evidence(left_out: int) -> Column:
-        toxic, clean, among = F.col("toxic") - left_out, F.col("clean"), all_toxic - left_out
-        cells = [toxic, clean, among - toxic, all_clean - clean, F.lit(among + all_clean)]
-        margins = [toxic + clean, among + all_clean - toxic - clean, F.lit(among), F.lit(all_clean)]
-        statistic = 2 * (sum(map(_n_log_n, cells)) - sum(map(_n_log_n, margins)))
-        return F.when(toxic * all_clean > min_lift * clean * among, statistic).otherwise(0.0)
-
-    terms = F.array_distinct(let(_words(), _with_stems))
-    return dict(
-        labelled.select("toxic", F.explode(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-        .select("term", evidence(0).alias("evidence"), (evidence(1) >= min_evidence).alias("firm"))
-        .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
-        .drop("evidence")
-        .collect()
-    )
-
-
-def _n_log_n(count: Column) -> Column:
-    return count * F.log(F.greatest(count, F.lit(1)))
-
-
-def _inverse_frequencies(corpus: DataFrame) -> dict[str, float]:
-    occurring = corpus.select(F.explode(F.map_keys("terms")).alias("term"))
-    frequencies, total = sorted(occurring.groupBy("term").count().collect()), corpus.count()
-    return {term: 1 + np.log((1 + total) / (1 + count)) for term, count in frequencies}
-
-
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def _with_stems(words: Column) -> Column:
-    long = F.filter(words, lambda word: F.length(word) > _STEM_LETTERS)
-    stems = F.transform(long, lambda word: F.concat(word.substr(1, _STEM_LETTERS), F.lit("-")))
-    return F.concat(words, stems)
-
-
-def _term_counts(vocabulary: Iterable[str]) -> Column:
-    """``terms``, a map that counts those of the vocabulary in a text, and its ``n_words``."""
-    # Terms hold no quotes, so they need no escaping. The empty one keeps the list valid.
-    listed = ", ".join(f"'{term}'" for term in ("", *vocabulary))
-
-    def counted(words: Column) -> Column:
-        hits = F.call_function("filter", _with_stems(words), F.expr(f"term -> term IN ({listed})"))
-        counts = let(F.sort_array(hits), _run_lengths)
-        return F.struct(counts.alias("terms"), F.size(words).alias("n_words"))
-
-    return let(_words(), counted)
-
-
-def _run_lengths(ordered: Column) -> Column:
-    """A map from each value of a sorted array to how often it occurs."""
-
-    def ends_run(term: Column, at: Column) -> Column:
-        return F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at)
-
-    def runs(ends: Column) -> Column:
-        counts = F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1)))
-        return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), counts)
-
-    return let(F.array_compact(F.transform(ordered, ends_run)), runs)

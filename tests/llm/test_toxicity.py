@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ardoise.llm import jobs
-from ardoise.llm.block_max import BlockMaxIndex, SparseVector
+from ardoise.llm import block_max, jobs
+from ardoise.llm.block_max import BlockMaxIndex, SparseVectors
 from ardoise.llm.toxicity import score_toxicity
 from tests.llm.samples import documents, odd_texts, prose, with_clashes
 
@@ -15,54 +15,125 @@ from tests.llm.samples import documents, odd_texts, prose, with_clashes
 INSULTS = ["grubnik", "snarfle", "dolthead"]
 
 
-def sparse(dense: np.ndarray) -> SparseVector:
-    return SparseVector(np.flatnonzero(dense), dense[dense > 0])
+def sparse(dense: np.ndarray) -> SparseVectors:
+    return SparseVectors(len(dense), *np.nonzero(dense), dense[dense > 0])
 
 
 def labels_of(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
 
 
-def test_the_index_equals_brute_force_and_skips_blocks(monkeypatch):
+@pytest.mark.parametrize("dense_terms", [0, 5, 12])
+def test_the_index_equals_brute_force_and_skips_blocks(monkeypatch, dense_terms):
+    monkeypatch.setattr(block_max, "_DENSE_TERMS", dense_terms)
     draw = np.random.default_rng(1)
     dense = draw.choice([0, 1, 2, 16], (600, 12), p=[0.7, 0.2, 0.08, 0.02]) / 16
-    index = BlockMaxIndex([sparse(row) for row in dense], 12, block_size=4)
-    scored, score = [], index._score
-    monkeypatch.setattr(index, "_score", lambda *a: scored.append(score(*a)) or scored[-1])
-    matching = 0
-    for query in dense[:200]:
-        products = dense @ query
-        expected = [at for at in np.argsort(-products, kind="stable")[:5] if products[at] > 0]
-        found, scores = index.nearest(sparse(query), 5)
-        assert (found.tolist(), scores.tolist()) == (expected, products[expected].tolist())
-        matching += np.count_nonzero(products)
-    assert sum(len(owners) for owners, _ in scored) < matching / 2
-
-
-def test_odd_rows_are_scored_with_exact_evidence(spark):
+    index = BlockMaxIndex(sparse(dense), 12, dense.argmax(axis=1), block_size=4)
+    assert list(zip(*index.nearest(sparse(dense[:200]), 5))) == [
+        (query, at, products[at])
+        for query, products in enumerate(dense[:200] @ dense.T)
+        for at in np.argsort(-products, kind="stable")[:5]
+        if products[at] > 0
+    ]
+    assert index.blocks_read < 200 * index.blocks / 2
+
+
+class BruteForce:
+    """Every cosine in full, and the curve fitted by plain Newton steps."""
+
+    def __init__(self, texts, labels):
+        self.labels = labels
+        self.examples = {doc_id: self.words(text) for doc_id, text in texts if doc_id in labels}
+        holders = Counter(word for _, text in texts for word in self.words(text))
+        self.idf = {word: 1 + math.log((1 + len(texts)) / (1 + n)) for word, n in holders.items()}
+        self.vectors = {i: self.vector(words) for i, words in self.examples.items()}
+
+        votes = np.array([self.votes(self.nearest(words, i)) for i, words in self.examples.items()])
+        sizes = Counter(labels.values())
+        targets = [(labels[i] * sizes[labels[i]] + 1) / (sizes[labels[i]] + 2) for i in self.examples]
+        self.weights = np.zeros(3)
+        for _ in range(200):
+            fitted = 1 / (1 + np.exp(-votes @ self.weights))
+            curvature = (votes.T * fitted * (1 - fitted)) @ votes + 0.01 * np.eye(3)
+            slope = votes.T @ (fitted - targets) + 0.01 * self.weights
+            self.weights -= np.linalg.solve(curvature, slope) / 2
+
+    @staticmethod
+    def words(text):
+        return Counter(re.findall(r"[^\W_]+", (text or "").replace("İ", "i").lower()))
+
+    @staticmethod
+    def votes(neighbours):
+        weighed = [(toxic, 1 / (1.1 - cosine)) for _, toxic, cosine in neighbours]
+        return [1, *(math.log1p(sum(w for own, w in weighed if own == label)) for label in (0, 1))]
+
+    def vector(self, words, but=None):
+        others = {i: own for i, own in self.examples.items() if i != but}
+        sizes = Counter(self.labels[i] for i in others)
+        held = Counter((self.labels[i], word) for i, own in others.items() for word in own)
+
+        def telling(word):
+            if held[1, word] * sizes[0] <= 4 * held[0, word] * sizes[1]:
+                return 0
+            seen = np.array([(held[own, word], sizes[own] - held[own, word]) for own in (0, 1)])
+            expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+            statistic = 2 * sum(o * math.log(o / e) for o, e in zip(seen.flat, expected.flat) if o)
+            return min(max((statistic - 11) / 9, 0), 1)
+
+        weights = {w: n**0.5 * self.idf[w] * (1 + 100 * telling(w)) for w, n in words.items()}
+        length = math.hypot(*weights.values())
+        return {word: weight / length for word, weight in weights.items()}
+
+    def nearest(self, words, but=None):
+        query = self.vector(words, but)
+        found = (
+            (i, self.labels[i], math.fsum(w * query.get(word, 0) for word, w in vector.items()))
+            for i, vector in self.vectors.items()
+            if i != but
+        )
+        return sorted((each for each in found if each[2]), key=lambda n: (-n[2], n[0]))[:15]
+
+    def score(self, neighbours):
+        if not neighbours:
+            return (sum(self.labels.values()) + 1) / (len(self.labels) + 2)
+        return 1 / (1 + math.exp(-self.weights @ self.votes(neighbours)))
+
+
+def test_scores_and_neighbours_of_odd_rows_equal_brute_force(spark):
     toxic = [(i, f"{prose(i, 30)} {INSULTS[i % 3]} {INSULTS[i % 2]}") for i in range(100, 130)]
     clean = [(200 + i, prose(200 + i, 30)) for i in range(90)]
-    labels = [(i, 1) for i, _ in toxic] + [(i, 0) for i, _ in clean]
-    labels += [(100, 1), (101, 0), (4, None), (None, 1), (999, 1), (1, 0)]
-    texts = [*odd_texts(), *toxic, *clean, (10, prose(6, 20_000) + " Snarfle, GRUBNIK!" * 500)]
-    scored = score_toxicity(with_clashes(documents(spark, texts)), labels_of(spark, labels))
-    rows = scored.collect()
-    assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in texts)
+    # Each of these has a word of its own, so all are equally near to the text with the id 11.
+    clean += [(400 - i, f"tied only{i}") for i in range(20)]
+    labels = [(i, 1) for i, _ in toxic] + [(i, 0) for i, _ in clean] + [(1, 0)]
+    odd_labels = [(100, 1), (101, 0), (4, None), (None, 1), (999, 1)]
+    texts = [*odd_texts(), *toxic, *clean, (11, "«Tied»")]
+    texts += [(10, prose(6, 20_000) + " Snarfle, GRUBNIK!" * 500)]
+    frame = with_clashes(documents(spark, texts))
+    rows = score_toxicity(frame, labels_of(spark, labels + odd_labels)).collect()
     assert {row.doc_id for row in rows if row.score >= 0.5} == {10, *dict(toxic)}
-    assert len({row.score for row in rows if not row.terms}) == 1
 
-    def vector(text):
-        words = re.findall(r"[^\W_]+", (text or "").lower())
-        return np.sqrt([*map(words.count, INSULTS * 2), len(words) + 1])
+    def comparable(doc_id, score, neighbours):
+        return str(doc_id), [each[:2] for each in neighbours], [score, *(n[2] for n in neighbours)]
+
+    model = BruteForce(texts, dict(labels))
+    nearest = ((doc_id, model.nearest(model.words(text))) for doc_id, text in texts)
+    expected = sorted(comparable(doc_id, model.score(near), near) for doc_id, near in nearest)
+    found = sorted(comparable(row.doc_id, row.score, row.neighbours) for row in rows)
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == [pytest.approx(row[2], abs=1e-5) for row in expected]
+
+    by_id = {row.doc_id: row for row in rows}
+    assert sorted(by_id[10].terms) == ["grubnik", "snarfle"]
+    assert [each.doc_id for each in by_id[11].neighbours] == list(range(381, 396))
 
-    idf = 1 + np.log((1 + len(texts)) / (1 + sum(vector(text) > 0 for _, text in texts)))
-    examples = {doc_id: vector(text) * idf for doc_id, text in [*toxic, *clean, (1, None)]}
-    query = vector(texts[-1][1]) * idf
-    cosine = {i: query @ v / math.sqrt(query @ query * (v @ v)) for i, v in examples.items()}
-    _, _, terms, neighbours = next(row for row in rows if row.doc_id == 10)
-    assert terms == ["grubn-", "grubnik", "snarf-", "snarfle"]
-    assert [n.cosine for n in neighbours] == pytest.approx(sorted(cosine.values())[::-1][:15])
-    assert all(n.toxic and n.cosine == pytest.approx(cosine[n.doc_id]) for n in neighbours)
+
+def test_the_sample_is_bounded_by_rows_of_each_label_and_by_bytes(spark):
+    texts = [(i, f"the {prose(i, 8)}") for i in range(40)] + [(40, prose(40, 500))]
+    labels = labels_of(spark, [(i, int(i > 37)) for i in range(41)])
+    scored = score_toxicity(documents(spark, texts), labels, max_examples=8, max_example_bytes=1000)
+    rows = scored.collect()
+    assert len(rows) == 41
+    assert all(Counter(near.toxic for near in row.neighbours) == {0: 4, 1: 2} for row in rows)
 
 
 def test_a_flood_of_near_copies_does_not_make_their_words_telling(spark):
@@ -71,7 +142,7 @@ def test_a_flood_of_near_copies_does_not_make_their_words_telling(spark):
     clean = [(i, prose(i, 30)) for i in range(60, 160)]
     labels = labels_of(spark, [(i, int(i < 60)) for i in range(160)])
     rows = score_toxicity(documents(spark, toxic + clean), labels).collect()
-    assert {term for row in rows for term in row.terms} == {"grubn-", "grubnik"}
+    assert {term for row in rows for term in row.terms} == {"grubnik"}
 
 
 def test_only_texts_similar_to_a_kept_example_are_dropped(spark):
@@ -82,12 +153,12 @@ def test_only_texts_similar_to_a_kept_example_are_dropped(spark):
     shifts = {10: 0, 11: 10, 12: 11, 13: 21, 14: 22, 15: 0}
     texts += [(i, " ".join(words[shift : shift + 94])) for i, shift in shifts.items()]
     labels = labels_of(spark, [(i, int(i == 15)) for i, _ in texts])
-    row = score_toxicity(documents(spark, texts), labels).first()
+    row = score_toxicity(documents(spark, texts), labels).where("doc_id = 1").first()
     assert sorted(each.doc_id for each in row.neighbours) == [1, 2, 3, 4, 5, 6, 10, 12, 14, 15]
 
 
 def test_an_id_that_many_texts_share_is_one_example(spark):
-    texts = [(1, prose(seed, 30)) for seed in range(50)] + [(2, prose(50, 30))]
+    texts = [(1 + seed // 50, f"the {prose(seed, 30)}") for seed in range(51)]
     rows = score_toxicity(documents(spark, texts), labels_of(spark, [(1, 1), (2, 0)])).collect()
     assert len(rows) == len(texts)
     assert all(sorted(each.doc_id for each in row.neighbours) == [1, 2] for row in rows)
@@ -109,6 +180,7 @@ def test_job_is_accurate_and_calibrated_on_held_out_labels(spark, data_root):
 
     tested = [row for row in rows if row.held_out]
     hits = sum(row.predicted and row.toxic for row in tested)
+    assert all(row.neighbours for row in tested)
     assert hits / sum(row.predicted for row in tested) > 0.9
     assert hits / sum(row.toxic for row in tested) > 0.85
     assert np.mean([(row.score - row.toxic) ** 2 for row in tested]) < 0.02
