@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ardoise.llm.deadlines import earliest_deadline_first
 from ardoise.llm.ordering import bucket_count, number_at_random
+from ardoise.operators.core.digests import row_hash
 from ardoise.operators.core.joins import deal_out, spread_join
 from ardoise.sources.scratch import materialize
 
@@ -110,6 +111,9 @@ def schedule_sources(documents: DataFrame, mixture: Mixture | Quotas, seed: int
     document's own ``position``, and ``in_mix``: whether the slot lies within the length of the mix.
     They replace input columns of those names.
 
+    Of blocks with the same deadline, that of the source named first goes first, after the unnamed
+    ones; under ``Quotas``, that of the source whose name sorts first, after the null source.
+
     A source that runs out leaves its later slots empty, and the others keep their proportions. A
     source of weight zero gets no slots. Texts are not read, and a measure that is null or below one
     counts as one. Null ids and repeated rows get positions of their own, and an empty table gives
@@ -154,11 +158,21 @@ def schedule_sources(documents: DataFrame, mixture: Mixture | Quotas, seed: int
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
-    """The documents that ``schedule_sources`` puts in the mix, in its order, columns unchanged."""
-    units = _units(mixture).alias("units")
-    wrapped = documents.select("doc_id", "source", units, F.struct("*").alias("document"))
-    scheduled = schedule_sources(wrapped, replace(mixture, measure="units"), seed)
-    return scheduled.where("in_mix").orderBy("position").select("document.*")
+    """The documents that ``schedule_sources`` puts in the mix, in its order, columns unchanged.
+
+    Only ids and hashes are scheduled. The texts move twice: to meet their positions, and into order.
+    """
+    whole = row_hash(_exactly(name).cast("string") for name in documents.columns)
+    key = {"id_hash": F.xxhash64("doc_id"), "row_hash": whole}
+    keys = [column.alias(name) for name, column in key.items()]
+    listed = documents.select("doc_id", "source", _units(mixture).alias("units"), *keys)
+    scheduled = schedule_sources(materialize(listed), replace(mixture, measure="units"), seed)
+    positions = materialize(scheduled.where("in_mix").select(*key, "position"))
+    # Repeated rows cannot be told apart, so one of them takes the positions of all.
+    rows = documents.select(*keys, F.struct("*").alias("document"))
+    distinct = deal_out(rows, list(key)).dropDuplicates(list(key))
+    placed = distinct.join(positions.hint("shuffle_hash"), list(key))
+    return placed.orderBy("position").select("document.*")
 
 
 def _exactly(name: str) -> Column:
@@ -191,11 +205,16 @@ def _each_epoch(mixture: Mixture | Quotas) -> Column:
 
 
 def _release(block: Column, weight: Column, period: int) -> Column:
-    return F.call_function("div", block * period, weight)
+    return F.call_function("div", _times(block, period), weight)
 
 
 def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + weight - 1, weight)
+    return F.call_function("div", _times(block + 1, period) + weight - 1, weight)
+
+
+def _times(block: Column, period: int) -> Column:
+    """Both grow with the corpus, and their product outgrows a long."""
+    return block.cast("decimal(19)") * period
 
 
 def _one_period(weights: DataFrame, period: int) -> DataFrame:

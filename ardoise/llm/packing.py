@@ -95,8 +95,10 @@ def pack_documents(
 
     Every id lies in exactly one piece. Sequence and step numbers are unique but not consecutive,
     and which documents meet follows the partitions of the input. A null or empty text is its
-    ``end_id`` alone. Null ids and repeated rows are packed like any other row, further columns are
-    ignored, and an empty table gives an empty result.
+    ``end_id`` alone. A very long one is encoded whole by one task, and fills whole sequences with
+    all but its last ids. Of waiting pieces that tie in length, the later one is placed first. Null
+    ids and repeated rows are packed like any other row, further columns are ignored, and an empty
+    table gives an empty result.
     """
     return _packed(documents, tokenizer, tiers, step_tokens, end_id, _piece_rows, _PIECES)
 

@@ -95,6 +95,16 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanges_of(frame, column: str) -> int:
+    """How many shuffles of the frame's plan carry a column of that name, on its own or nested."""
+    waiting, found = [frame._jdf.queryExecution().executedPlan().initialPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(at) for at in range(node.children().size())]
+        found += node.nodeName() == "Exchange" and f"{column}:" in node.schema().catalogString()
+    return found
+
+
 def runs_python(frame) -> bool:
     return any(node in plan_of(frame) for node in ("Python", "Pandas", "Arrow", "ExistingRDD"))
 

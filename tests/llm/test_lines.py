@@ -6,7 +6,7 @@ from xxhash import xxh64_intdigest
 
 from ardoise.llm import jobs, lines
 from ardoise.llm.lines import keep_bitmaps, remove_repeated_lines
-from tests.llm.samples import documents, odd_texts, plan_of, with_clashes
+from tests.llm.samples import documents, exchanges_of, odd_texts, with_clashes
 from tests.support import assert_same_table, run_sql, session_with
 
 # Made up for the tests; it has exactly 40 characters.
@@ -61,12 +61,12 @@ def test_equals_brute_force_wherever_ranges_and_batches_end(many_ranges, min_doc
 def test_a_line_in_every_document_is_shared_out_among_the_tasks(many_ranges, monkeypatch):
     written, materialize = [], lines.materialize
     monkeypatch.setattr(lines, "materialize", lambda rows: written.append(rows) or materialize(rows))
-    bitmaps = keep_bitmaps(documents(many_ranges, [(i, f"{i}\n{NOTICE}") for i in range(1300)]))
+    texts = [(i, f"{i}\n{NOTICE}") for i in range(1300)]
+    bitmaps = keep_bitmaps(materialize(documents(many_ranges, texts)))
     assert sorted(bitmaps.collect()) == [(i, [1, 2] if i < 1299 else []) for i in range(1300)]
     tasks = Counter(written[-1].selectExpr("spark_partition_id()").collect())
     assert len(tasks) == 13 and max(tasks.values()) < 200
-    exchanged = plan_of(bitmaps).split("Exchange hashpartitioning")[1].splitlines()[1]
-    assert "Project [doc_id" in exchanged and ", text#" not in exchanged
+    assert exchanges_of(bitmaps, "text") == 0
 
 
 def test_odd_rows_and_both_thresholds(spark):

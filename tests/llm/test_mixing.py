@@ -3,10 +3,11 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from ardoise.llm import deadlines, jobs, mixing
 from ardoise.llm.mixing import Mixture, flattened_mixture, mix_sources, schedule_sources
-from tests.llm.samples import documents, odd_texts, runs_python, with_clashes
+from tests.llm.samples import documents, exchanges_of, odd_texts, runs_python, with_clashes
 
 
 def corpus(spark, **sizes):
@@ -100,6 +101,20 @@ def test_odd_rows_and_unnamed_sources(spark):
     assert {row.share for row in rows if row.doc_id in (1, 2)} == {0.25}
 
 
+def test_odd_rows_are_mixed_whole_with_two_shuffles_of_the_texts(strained, tmp_path):
+    frame = documents(strained, odd_texts()).selectExpr("*", "map('a', doc_id) AS notes")
+    frame.write.parquet(str(tmp_path / "texts"))
+    mixed = mix_sources(strained.read.parquet(str(tmp_path / "texts")), Mixture(dict(web=1)))
+    assert exchanges_of(mixed, "text") == 2
+    assert Counter((row.notes["a"], row.text) for row in mixed.collect()) == Counter(odd_texts())
+
+
+def test_releases_and_deadlines_are_exact_in_a_period_of_five_billion(spark):
+    period, weight, block = 5 * 10**9, 2_300_000_011, 2_300_000_010
+    times = (at(F.lit(block), F.lit(weight), period) for at in (mixing._release, mixing._deadline))
+    assert spark.range(1).select(*times).first() == (block * period // weight, period)
+
+
 def test_weights_can_count_characters(spark):
     texts = [(i, "x" * (40 + i % 20)) for i in range(60)]
     texts += [(i, "x" * (i % 7)) for i in range(60, 1000)]

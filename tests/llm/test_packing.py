@@ -52,6 +52,38 @@ def test_long_windows_are_filled_from_shorter_tiers(spark):
     ) == [(4, [(5, 3), (6, 1)]), (8, [(3, 6), (4, 2)]), (16, [(1, 12), (2, 4)]), (16, [(1, 16)])]
 
 
+def pack_by_brute_force(sizes, tiers):
+    """The sequences as (tier, pieces), each step looking through all the waiting pieces."""
+    sequences, waiting, longest = [], [], max(tiers)
+    for doc_id, size in enumerate(sizes):
+        whole = (size - 1) // longest
+        sequences += [(longest, [(doc_id, at * longest, longest)]) for at in range(whole)]
+        waiting.append((doc_id, whole * longest, size - whole * longest))
+    while waiting:
+        tier = gap = min(tier for tier in tiers if all(piece[2] <= tier for piece in waiting))
+        sequences.append((tier, pieces := []))
+        while gap and waiting:
+            if fitting := [piece for piece in reversed(waiting) if piece[2] <= gap]:
+                pieces.append(max(fitting, key=lambda piece: piece[2]))
+                waiting.remove(pieces[-1])
+            else:
+                waiting.remove(shortest := min(waiting, key=lambda piece: piece[2]))
+                pieces.append((*shortest[:2], gap))
+                waiting.append((shortest[0], shortest[1] + gap, shortest[2] - gap))
+            gap -= pieces[-1][2]
+    return sequences
+
+
+def test_a_pool_is_packed_as_by_brute_force(spark):
+    sizes = np.random.default_rng(1).choice([3, 3, 3, 3, 5, 7, 11, 16, 23, 41], 150).tolist()
+    texts = documents(spark, [(i, " a" * (size - 1)) for i, size in enumerate(sizes)], partitions=1)
+    pieces = records(pack_documents(texts.sortWithinPartitions("doc_id"), tiers=(4, 8, 16)))
+    assert sorted(
+        (own[0]["tier"], [(piece["doc_id"], piece["start"], piece["length"]) for piece in own])
+        for own in checked_sequences(pieces)
+    ) == sorted(pack_by_brute_force(sizes, (4, 8, 16)))
+
+
 def test_steps_hold_equal_tokens_and_similar_attention_costs(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
