@@ -13,7 +13,12 @@ from ardoise.session import build_session
 from ardoise.sources.files import Files
 
 _COMMANDS = JOBS | upkeep.COMMANDS
-_READERS: dict[type, Callable] = {int: int, str: str, date: date.fromisoformat}
+_READERS: dict[type, Callable] = {
+    int: int,
+    str: str,
+    date: date.fromisoformat,
+    list[int]: lambda text: [int(part) for part in text.split(",")],
+}
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:

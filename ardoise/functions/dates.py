@@ -26,6 +26,15 @@ def within(day: Column, period: Period) -> Column:
     return day.between(day_literal(period.start), day_literal(period.end))
 
 
+def written_within(text: str, period: Period) -> Column:
+    """Whether a column names a ``real_day`` of the period.
+
+    Such days sort as text, and a range of texts is a filter that reaches the scan.
+    """
+    in_range = F.col(text).between(period.start.isoformat(), period.end.isoformat())
+    return in_range & real_day(text).isNotNull()
+
+
 def seconds(count: int) -> Column:
     """An interval to add to a timestamp."""
     return F.make_dt_interval(secs=F.lit(count))

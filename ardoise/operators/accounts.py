@@ -59,6 +59,14 @@ def numbered(ledger: DataFrame) -> DataFrame:
     return scan(account_blocks(ledger), ACCOUNT, ["row_id"], seq=row_number()).drop(BLOCK)
 
 
+def listed_ledger(ledger: DataFrame) -> DataFrame:
+    """The stored movements with their ``seq``, which posted rows have already, and no ids."""
+    posted, kept = ledger.where("seq IS NOT NULL"), ledger.where("seq IS NULL")
+    return posted.unionByName(numbered(kept)).select(
+        *ACCOUNT, "seq", "statement_id", "date_text", "reference", "libelle", "total", "solde"
+    )
+
+
 def display_columns() -> list[Column | str]:
     """The columns of a movement as the account page shows them."""
     amounts = (F.col(name).cast("string").alias(f"{name}_text") for name in ("total", "solde"))

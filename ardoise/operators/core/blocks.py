@@ -65,12 +65,16 @@ def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         return _in_one_block(rows)
 
     listed = F.from_json(F.lit(f"[{','.join(edges)}]"), ArrayType(drawn.schema["place"].dataType))
-    strides = F.lit([2**bit for bit in reversed(range(len(edges).bit_length()))])
+    return rows.withColumn(BLOCK, rank_among(place, listed, len(edges).bit_length()))
+
+
+def rank_among(value: Column, edges: Column, bits: int) -> Column:
+    """How many of fewer than ``2**bits`` sorted edges are at most the value, by bisection."""
 
     def bisect(passed: Column, stride: Column) -> Column:
-        return passed + F.when(F.get(listed, passed + stride - 1) <= place, stride).otherwise(0)
+        return passed + F.when(F.get(edges, passed + stride - 1) <= value, stride).otherwise(0)
 
-    return rows.withColumn(BLOCK, F.aggregate(strides, F.lit(0), bisect))
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), bisect)
 
 
 def ready_to_scan(rows: DataFrame) -> DataFrame:

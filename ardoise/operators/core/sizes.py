@@ -5,10 +5,15 @@ from pyspark.sql import DataFrame
 from ardoise.settings import huge_bytes
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate, which for a written table follows the size of its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(frame: DataFrame, share: float = 1) -> bool:
     """Whether Spark's size estimate for the frame is within a share of the broadcast threshold."""
     threshold = share * frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(frame) <= threshold
 
 
 def is_huge(frame: DataFrame) -> bool:

@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ardoise.functions.dates import real_day, within
+from ardoise.functions.dates import written_within
 from ardoise.operators import accounts, balances, receivables, sales
 from ardoise.operators.directory import contact_cards
-from ardoise.operators.requests import requested_movements
+from ardoise.operators.requests import named_requests, requested_movements
 from ardoise.period import CLOSED_ON, Period
 from ardoise.sources.store import Store
 from ardoise.sources.tables import (
@@ -63,10 +63,8 @@ def account_movements(
     end: date | None = None,
 ) -> DataFrame:
     """List the movements of all accounts, or one, for display; with a period, only those in it."""
-    ledger = Store(spark, data_dir, store_dir).read_once(LEDGER_ROWS, tenant_id, nom)
-    if start or end:
-        period = Period.checked(start, end)
-        ledger = ledger.where(within(real_day("date_text"), period))
+    wanted = written_within("date_text", Period.checked(start, end)) if start or end else "true"
+    ledger = Store(spark, data_dir, store_dir).read_once(LEDGER_ROWS, tenant_id, nom, where=wanted)
     return accounts.numbered(ledger).select(*ACCOUNT, "seq", *accounts.display_columns())
 
 
@@ -80,7 +78,8 @@ def customer_ledger(
     """Answer each request that names a customer with that customer's movements in its period."""
     store = Store(spark, data_dir, store_dir)
     requests = store.read(REFRESH_REQUESTS, tenant_id)
-    return requested_movements(requests, store.read(LEDGER_ROWS, tenant_id))
+    ledger = store.snapshot(LEDGER_ROWS).of(tenant_id).near(named_requests(requests))
+    return requested_movements(requests, ledger.rows())
 
 
 def period_statement(

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ardoise.operators import ledger_audits
 from ardoise.operators.sales import outsized_sales
-from ardoise.plans.publishing import republish
-from ardoise.sources.store import Overwrite, Store
+from ardoise.plans.ledger_changes import commit_ledger
+from ardoise.plans.publishing import announce
+from ardoise.sources.scratch import materialize
+from ardoise.sources.store import Store
 from ardoise.sources.tables import (
     ACCOUNT,
     CLOSING_BALANCES,
@@ -49,8 +51,8 @@ def ledger_rebalance(
     ledger = store.read_once(LEDGER_ROWS)
     rebalanced = store.save(REBALANCED_LEDGER, ledger_audits.rebalance(ledger))
     if adopt:
-        store.commit(Overwrite(LEDGER_ROWS, rebalanced))
-        republish(store, None, LEDGER_ROWS)
+        commit_ledger(store, rebalanced, materialize(rebalanced.select(ACCOUNT).distinct()))
+        announce(store, LEDGER_ROWS)
     return rebalanced.selectExpr(
         "row_id", *ACCOUNT, "total AS new_total", "suppressed", "solde AS new_solde", "changed"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ardoise.operators import crawls, directory, identity
 from ardoise.operators.core.joins import spread_join
-from ardoise.plans.publishing import republish
+from ardoise.plans.publishing import announce
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Replace, Store, Upsert
 from ardoise.sources.tables import (
@@ -64,10 +64,10 @@ def directory_refresh(
     tenant_id: int | None = None,
 ) -> DataFrame:
     """Rebuild directories from the newest complete crawls; a broken crawl replaces nothing."""
-    store = Store(spark, data_dir, store_dir)
-    rebuild_directories(store, store.read(LISTING_PAGES, tenant_id))
-    republish(store, tenant_id, CUSTOMER_KEYS)
-    return store.read(CUSTOMER_KEYS, tenant_id)
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    rebuild_directories(store, store.read(LISTING_PAGES))
+    announce(store, CUSTOMER_KEYS)
+    return store.read(CUSTOMER_KEYS)
 
 
 def directory_bootstrap(
@@ -78,19 +78,19 @@ def directory_bootstrap(
     tenant_id: int | None = None,
 ) -> DataFrame:
     """List each pharmacy's customers at login, first filling empty directories from a crawl."""
-    store = Store(spark, data_dir, store_dir)
-    stocked = store.read(CUSTOMER_KEYS, tenant_id).selectExpr("tenant_id", "'stored' AS origin")
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    stocked = store.read(CUSTOMER_KEYS).selectExpr("tenant_id", "'stored' AS origin")
     tenants = materialize(
-        store.read(PHARMACIES, tenant_id)
+        store.read(PHARMACIES)
         .join(stocked.distinct(), "tenant_id", "left")
         .select("tenant_id", F.coalesce("origin", F.lit("crawled")).alias("origin"))
     )
     empty = tenants.where("origin = 'crawled'")
-    rebuild_directories(store, store.read(LISTING_PAGES, tenant_id), only=empty)
-    republish(store, tenant_id, CUSTOMER_KEYS)
+    rebuild_directories(store, store.read(LISTING_PAGES), only=empty)
+    announce(store, CUSTOMER_KEYS)
 
-    listed = spread_join(store.read(CUSTOMER_KEYS, tenant_id), tenants, ["tenant_id"], by=["nom"])
-    booked = store.read(LEDGER_ROWS, tenant_id).selectExpr(*ACCOUNT, "true AS booked").distinct()
+    listed = spread_join(store.read(CUSTOMER_KEYS), tenants, ["tenant_id"], by=["nom"])
+    booked = store.read(LEDGER_ROWS).selectExpr(*ACCOUNT, "true AS booked").distinct()
     return listed.join(booked, ACCOUNT, "left").select(
         *ACCOUNT, "client_key", "origin", F.isnotnull("booked").alias("has_ledger")
     )
@@ -138,12 +138,12 @@ def directory_upsert(
     tenant_id: int | None = None,
 ) -> DataFrame:
     """Add and update directory entries from the delivered crawls, deleting none."""
-    store = Store(spark, data_dir, store_dir)
-    seen = directory.sightings(directory.customer_lines(store.read(DIRECTORY_LISTING, tenant_id)))
-    stored = store.read(CUSTOMER_KEYS, tenant_id)
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    seen = directory.sightings(directory.customer_lines(store.read(DIRECTORY_LISTING)))
+    stored = store.read(CUSTOMER_KEYS)
     merged = materialize(directory.merge_entries(stored, directory.newest_entries(seen)))
     store.commit(Upsert(CUSTOMER_KEYS, merged.where("outcome <> 'untouched'")))
-    republish(store, tenant_id, CUSTOMER_KEYS)
+    announce(store, CUSTOMER_KEYS)
     return merged
 
 

@@ -65,14 +65,14 @@ def stitched_ledger(
     Movements dated outside their statement's period, or on no real day, go to misdated_movements.
     The stored ledger is not changed.
     """
-    store = Store(spark, data_dir, store_dir)
-    periods = materialize(valid_periods(store.read(STATEMENT_FILES, tenant_id)))
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    periods = materialize(valid_periods(store.read(STATEMENT_FILES)))
     history, misdated = stitch(periods, read_statements(store, periods))
     store.commit(
         rewrite(STITCHED_LEDGER, history, tenant_id),
         rewrite(MISDATED_MOVEMENTS, misdated, tenant_id),
     )
-    return store.read(STITCHED_LEDGER, tenant_id)
+    return store.read(STITCHED_LEDGER)
 
 
 def account_key_migration(
@@ -87,7 +87,7 @@ def account_key_migration(
     Ledger rows, closing balances and product lines go to the keyed_* tables, or with a reason to
     the held_back_* tables. The tables that go by name are not changed. Returns each account's fate.
     """
-    store = Store(spark, data_dir, store_dir)
+    store = Store(spark, data_dir, store_dir, tenant_id)
     sources = {table: store.read_once(table, tenant_id) for table in MIGRATED}
     accounts = materialize(
         migration_verdicts(holdings(*sources.values()), read_lineages(store, tenant_id))

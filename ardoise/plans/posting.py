@@ -5,21 +5,23 @@ that states one. The store remembers where both came from. Posting therefore rea
 that can change something, and ends the same however downloads are ordered, split or repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ardoise.functions.downloads import FETCH_ORDER, fetch_order, is_usable
 from ardoise.operators.core.blocks import reserve_ids
-from ardoise.operators.core.joins import scan_filter, spread_join
+from ardoise.operators.core.joins import scan_filter, semi_join, spread_join
 from ardoise.operators.core.ranking import last_per_key
 from ardoise.operators.core.sizes import fits_broadcast
 from ardoise.operators.lines import STATEMENT
 from ardoise.operators.statements import Statements, section_bounds
+from ardoise.plans.ledger_changes import commit_ledger
 from ardoise.plans.statements import BALANCE_WARNINGS, REJECTED_LINES, log_warnings
+from ardoise.sources.row_ids import claim_ids
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import Append, Replace, Store, Upsert
+from ardoise.sources.store import Append, Replace, Store, Upsert, side_by_side
 from ardoise.sources.tables import (
     ACCOUNT,
     CLOSING_BALANCES,
@@ -40,55 +42,68 @@ POSTED_STATEMENTS = Table(
 )
 
 
-def words_of(store: Store, statements: DataFrame) -> DataFrame:
-    """The words of the given statements."""
+def words_of(words: DataFrame, statements: DataFrame) -> DataFrame:
+    """The words of the statements in a written table. Hardly any others are shuffled."""
     wanted = statements.select(*STATEMENT)
     condition, exact = scan_filter(wanted)
-    words = store.read(STATEMENT_WORDS).where(condition)
-    return words if exact else spread_join(words, wanted, STATEMENT, "left_semi", by=["page_no"])
+    words = words.where(condition)
+    return words if exact else semi_join(words, wanted, STATEMENT, by=["page_no"])
 
 
 def _cheaper_to_read_all(store: Store, statements: DataFrame) -> bool:
     """Whether picking out the statements' words takes a shuffle that drops under half of them."""
     if fits_broadcast(statements.select(*STATEMENT)):
         return False
-    return 2 * statements.count() > store.read(STATEMENT_FILES).where(is_usable()).count()
+    return 2 * statements.count() > store.snapshot(STATEMENT_FILES).rows().where(is_usable()).count()
 
 
 def read_statements(store: Store, statements: DataFrame) -> Statements:
     """Read the given statements, in the way that suits how many they are."""
+    words = store.read(STATEMENT_WORDS)
     if _cheaper_to_read_all(store, statements):
-        return Statements(store.read(STATEMENT_WORDS), only=statements.select(*STATEMENT))
-    return Statements(words_of(store, statements))
+        return Statements(words, only=statements.select(*STATEMENT))
+    return Statements(words_of(words, statements))
+
+
+def _progress(store: Store, scope: Column, revised: DataFrame | None) -> DataFrame:
+    """Per account, the download that its ``rows`` came from, and its ``closing`` row.
+
+    Each of the two says whether its statement is among the ``revised`` ones.
+    """
+
+    def side(name: str, table: Table, statement: str, *columns: str) -> DataFrame:
+        rows = store.read(table).where(scope).withColumn("statement_id", F.col(statement))
+        if revised is None:
+            rows = rows.withColumn("revised", F.lit(False))
+        else:
+            marks = revised.selectExpr(*STATEMENT, "true AS revised")
+            rows = spread_join(rows, marks, STATEMENT, "left", by=ACCOUNT).fillna(False, ["revised"])
+        return rows.select(*ACCOUNT, F.struct(*columns, "revised").alias(name))
+
+    posted = side("rows", POSTED_STATEMENTS, "statement_id", "client_key", *FETCH_ORDER)
+    closings = side("closing", CLOSING_BALANCES, "stated.statement_id", "solde", "stated", "delivered")
+    return posted.join(closings, ACCOUNT, "full")
 
 
 def _with_progress(
-    store: Store, accounts: DataFrame, keys: Sequence[str], scope: Column, reload: bool
+    accounts: DataFrame, progress: DataFrame, keys: Sequence[str], reload: bool
 ) -> DataFrame:
     """Add an account's ``closing`` row, and the downloads that were ``posted`` and ``stated`` it.
 
     Both compare with ``fetch_order``. Where unknown they hold nulls, which precede every download.
     """
-    posted, closings = (
-        store.read(table).where(scope).select(*ACCOUNT, F.struct(*columns).alias(name))
-        for name, table, columns in (
-            ("rows", POSTED_STATEMENTS, ["client_key", *FETCH_ORDER]),
-            ("closing", CLOSING_BALANCES, ["solde", "stated", "delivered"]),
-        )
-    )
 
-    def origin(source: Column) -> Column:
+    def origin(source: Column, revised: str) -> Column:
         # Once a name has moved to another key, what the old key delivered no longer counts.
-        counts = F.lit(not reload) & (source["client_key"] == F.col("client_key"))
+        counts = F.lit(not reload) & ~F.col(revised) & (source["client_key"] == F.col("client_key"))
         return F.struct(*(F.when(counts, source[name]).alias(name) for name in FETCH_ORDER))
 
-    known = posted.join(closings, ACCOUNT, "full")
-    return spread_join(accounts.select(*keys, "nom"), known, ACCOUNT, "left", by=keys).select(
+    return spread_join(accounts.select(*keys, "nom"), progress, ACCOUNT, "left", by=keys).select(
         *keys,
         "nom",
         "closing",
-        origin(F.col("rows")).alias("posted"),
-        origin(F.col("closing.stated")).alias("stated"),
+        origin(F.col("rows"), "rows.revised").alias("posted"),
+        origin(F.col("closing.stated"), "closing.revised").alias("stated"),
     )
 
 
@@ -99,6 +114,10 @@ class Posting:
     account even if it, or a newer one, has been posted before. ``scope`` is a condition on the
     account that all ``accounts`` meet, and spares reading the progress of others.
 
+    ``revised`` lists statements of which more words have arrived. Whatever came from those is worked
+    out again, and a closing balance that they turn out not to state is taken back. ``words`` gives
+    at least the words of the statements in a frame; by default they come from the data folder.
+
     Many names can share a key that has many downloads. Both sides are therefore reduced to one row
     per key before they meet, and no account is ever paired with all downloads of its key.
     """
@@ -112,10 +131,13 @@ class Posting:
         *,
         reload: bool = False,
         scope: Column | None = None,
+        revised: DataFrame | None = None,
+        words: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self._store, self._keys, self._reload = store, keys, reload
-        scope = F.lit(True) if scope is None else scope
-        self._accounts = materialize(_with_progress(store, accounts, keys, scope, reload))
+        self._store, self._keys, self._words = store, keys, words
+        self._revises, self._rereads = revised is not None, reload or revised is not None
+        progress = _progress(store, F.lit(True) if scope is None else scope, revised)
+        self._accounts = materialize(_with_progress(accounts, progress, keys, reload))
         self.outstanding = materialize(self._outstanding(downloads))
 
     def post(self, *also: Append) -> DataFrame:
@@ -126,11 +148,21 @@ class Posting:
         newer = self._with_newest(self.outstanding).where(fetch_order() > F.col("posted"))
         offers = newer.select(POSTED_STATEMENTS.columns)
         winners = materialize(self._per_account(offers, FETCH_ORDER))
-        statements = read_statements(self._store, winners)
+        store = self._store
+        statements = (
+            Statements(self._words_of(winners)) if self._words else read_statements(store, winners)
+        )
         summary = materialize(statements.reconciliation)
-        written = self._store.commit(
+        steps = [
             lambda: self._new_rows(statements.ledger, winners, summary),
             lambda: self._changed(self._closings(self._stating(winners, summary))),
+        ]
+        rows, closings = side_by_side(store.spark, lambda step: step(), steps)
+        written = commit_ledger(
+            store,
+            rows,
+            winners,
+            closings,
             Upsert(POSTED_STATEMENTS, winners),
             self._findings(REJECTED_LINES, statements.rejected, winners),
             self._findings(BALANCE_WARNINGS, summary.where("status = 'unbalanced'"), winners),
@@ -142,12 +174,16 @@ class Posting:
     def post_closings(self) -> DataFrame:
         """Commit the closing balances alone; return the accounts that a statement gives one."""
         store, wanted = self._store, self.outstanding
-        read_all = _cheaper_to_read_all(store, wanted)
-        words = store.read(STATEMENT_WORDS) if read_all else words_of(store, wanted)
+        read_all = not self._words and _cheaper_to_read_all(store, wanted)
+        words = store.read(STATEMENT_WORDS) if read_all else self._words_of(wanted)
         closings = materialize(self._closings(section_bounds(words)))
         store.commit(self._changed(closings))
         return closings.select(*ACCOUNT, "stated.statement_id")
 
+    def _words_of(self, statements: DataFrame) -> DataFrame:
+        words = self._words(statements) if self._words else self._store.read(STATEMENT_WORDS)
+        return words_of(words, statements)
+
     def _outstanding(self, downloads: DataFrame) -> DataFrame:
         """The usable downloads that may change the rows or closing balance of some account."""
         usable = downloads.where(is_usable()).select(*CUSTOMER, "request_id", *FETCH_ORDER)
@@ -172,20 +208,21 @@ class Posting:
         """An account has one customer key, but may be named in many requests."""
         return offers if self._keys == CUSTOMER else last_per_key(offers, ACCOUNT, order)
 
-    def _new_rows(self, ledger: DataFrame, winners: DataFrame, summary: DataFrame) -> Replace:
+    def _new_rows(self, ledger: DataFrame, winners: DataFrame, summary: DataFrame) -> DataFrame:
         """The winners' rows, with consecutive ids that follow all ids used before."""
         counts = summary.where("row_count > 0").select(*STATEMENT, "row_count")
         owners = spread_join(winners.select(*ACCOUNT, *STATEMENT), counts, STATEMENT, by=["nom"])
-        last_id = self._store.last_id(LEDGER_ROWS)
-        owners = reserve_ids(materialize(owners), ACCOUNT, "row_count", after=last_id)
+        owners = materialize(owners)
+        last_id = claim_ids(self._store, LEDGER_ROWS, owners.agg(F.sum("row_count")).first()[0] or 0)
+        owners = reserve_ids(owners, ACCOUNT, "row_count", after=last_id)
         rows = spread_join(ledger, owners, STATEMENT, by=["line_no"]).withColumns(
             {"row_id": F.col("id_before") + F.col("seq"), "reference": F.lit(None)}
         )
-        return Replace(LEDGER_ROWS, rows, keys=winners)
+        return materialize(LEDGER_ROWS.conform(rows))
 
     def _findings(self, table: Table, rows: DataFrame, winners: DataFrame) -> Append:
         """Reading a statement again withdraws what was found in it the first time."""
-        return Replace(table, rows, keys=winners) if self._reload else Upsert(table, rows)
+        return Replace(table, rows, keys=winners) if self._rereads else Upsert(table, rows)
 
     def _stating(self, winners: DataFrame, summary: DataFrame) -> DataFrame:
         """The ``closing`` of the winners, and of other statements that none of those outdates."""
@@ -199,7 +236,7 @@ class Posting:
         fallbacks = spread_join(others, settled, self._keys, "left", by=STATEMENT).where(
             F.isnull("settled") | (fetch_order() > F.col("settled"))
         )
-        bounds = section_bounds(words_of(self._store, materialize(fallbacks.select(*STATEMENT))))
+        bounds = section_bounds(self._words_of(materialize(fallbacks.select(*STATEMENT))))
         return read.unionByName(bounds.select(read.columns))
 
     def _closings(self, bounds: DataFrame) -> DataFrame:
@@ -207,15 +244,22 @@ class Posting:
         stated = bounds.where("closing IS NOT NULL").selectExpr(*STATEMENT, "closing AS solde")
         offered = self._with_newest(materialize(self.outstanding.join(stated, STATEMENT)), "left")
         is_newer = F.isnotnull("solde") & (fetch_order() > F.col("stated"))
-        newest = F.when(is_newer, F.struct("client_key", *FETCH_ORDER, "solde")).when(
+        displaced = F.expr("if(closing.stated IS NULL, closing.solde, closing.stated.displaced)")
+        offer = F.struct("client_key", *FETCH_ORDER, "solde", displaced.alias("displaced"))
+        newest = F.when(is_newer, offer).when(
             F.isnotnull("stated.statement_id"), F.col("closing.stated")
         )
         closings = offered.select(*ACCOUNT, "closing", newest.alias("stated"))
         order = [f"stated.{name}" for name in FETCH_ORDER]
         return self._per_account(closings.where("stated IS NOT NULL"), order)
 
-    @staticmethod
-    def _changed(closings: DataFrame) -> Upsert:
+    def _changed(self, closings: DataFrame) -> Append:
         same = F.expr("stated <=> closing.stated AND stated.solde <=> closing.solde")
         rows = closings.where(~same).select(*ACCOUNT, "stated.solde", "stated", "closing.delivered")
-        return Upsert(CLOSING_BALANCES, rows)
+        if not self._revises:
+            return Upsert(CLOSING_BALANCES, rows)
+        misread = self._accounts.where("closing.revised").join(closings, ACCOUNT, "left_anti")
+        earlier = "coalesce(closing.delivered.solde, closing.stated.displaced)"
+        restored = misread.selectExpr(*ACCOUNT, earlier, "NULL", "closing.delivered")
+        rows = materialize(rows.union(restored))
+        return Replace(CLOSING_BALANCES, rows.where("solde IS NOT NULL"), keys=rows)

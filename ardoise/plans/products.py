@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ardoise.operators import products
 from ardoise.operators.core.ranking import last_per_key
-from ardoise.plans.publishing import republish
+from ardoise.plans.publishing import announce
+from ardoise.sources.row_ids import claim_ids
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import Append, Replace, Store, Upsert, belonging_to
+from ardoise.sources.store import Append, Replace, Store, Upsert
 from ardoise.sources.tables import (
     ACCOUNT,
     CLOSING_BALANCES,
@@ -29,23 +30,34 @@ TAKEN_BATCHES = Table(
 _BATCH_ORDER = ["made_at", "batch_id"]
 
 
-def append_batches(store: Store, batches: DataFrame, scope: Column) -> None:
+def append_batches(store: Store, batches: DataFrame, scope: Column | str = "true") -> None:
     """Add the lines of the batches not taken before, and apply the closing balances of all.
 
     ``scope`` is a condition on the pharmacy that all batches meet.
     """
-    if added := store.missing_columns(PRODUCT_ROWS):
+    if added := store.snapshot(PRODUCT_ROWS).missing_columns():
         log.info("adding the columns %s to %s; earlier rows read as null", added, PRODUCT_ROWS.name)
     taken = store.read(TAKEN_BATCHES).where(scope)
     closings = store.read(CLOSING_BALANCES).where(scope)
     fresh = materialize(batches.dropDuplicates(["batch_id"]).join(taken, "batch_id", "left_anti"))
     store.commit(
-        Append(PRODUCT_ROWS, products.numbered_lines(fresh, store.last_id(PRODUCT_ROWS))),
+        lambda: Append(PRODUCT_ROWS, _new_lines(store, fresh)),
         Append(TAKEN_BATCHES, fresh),
         Upsert(CLOSING_BALANCES, _changed_closings(closings, batches)),
     )
 
 
+def append_delivered(store: Store) -> None:
+    """``append_batches`` for all delivered batches, and announce the result."""
+    append_batches(store, store.read(PRODUCT_BATCHES))
+    announce(store, PRODUCT_ROWS, CLOSING_BALANCES)
+
+
+def _new_lines(store: Store, batches: DataFrame) -> DataFrame:
+    count = batches.agg(F.sum(F.array_size(F.array_compact("entries")))).first()[0]
+    return products.numbered_lines(batches, claim_ids(store, PRODUCT_ROWS, count or 0))
+
+
 def _changed_closings(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """The newest balance delivered, now or before, for the accounts that these batches go to."""
     offer = F.when(F.isnotnull("solde"), F.struct(*_BATCH_ORDER, "solde"))
@@ -71,10 +83,9 @@ def product_append(
     Lines stored before the table had a ``reference`` column stay where they are and read as null
     in it.
     """
-    store = Store(spark, data_dir, store_dir)
-    append_batches(store, store.read(PRODUCT_BATCHES, tenant_id), belonging_to(tenant_id))
-    republish(store, tenant_id, PRODUCT_ROWS, CLOSING_BALANCES)
-    return products.with_origin(store.read(PRODUCT_ROWS, tenant_id))
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    append_delivered(store)
+    return products.with_origin(store.read(PRODUCT_ROWS))
 
 
 def product_replace(
@@ -88,9 +99,9 @@ def product_replace(
 
     Only that batch counts as taken; product_append can still add the others.
     """
-    store = Store(spark, data_dir, store_dir)
+    store = Store(spark, data_dir, store_dir, tenant_id)
     up_to_date = (
-        store.read(PRODUCT_ROWS, tenant_id)
+        store.read(PRODUCT_ROWS)
         .groupBy(*ACCOUNT)
         .agg(
             F.max("batch_id").alias("batch_id"),
@@ -98,14 +109,14 @@ def product_replace(
         )
         .where("one_batch")
     )
-    newest = last_per_key(store.read(PRODUCT_BATCHES, tenant_id), ACCOUNT, _BATCH_ORDER)
+    newest = last_per_key(store.read(PRODUCT_BATCHES), ACCOUNT, _BATCH_ORDER)
     due = materialize(newest.join(up_to_date, [*ACCOUNT, "batch_id"], "left_anti"))
     store.commit(
-        Replace(PRODUCT_ROWS, products.numbered_lines(due, store.last_id(PRODUCT_ROWS)), keys=due),
+        Replace(PRODUCT_ROWS, _new_lines(store, due), keys=due),
         Upsert(TAKEN_BATCHES, due),
     )
-    republish(store, tenant_id, PRODUCT_ROWS)
-    return products.with_origin(store.read(PRODUCT_ROWS, tenant_id))
+    announce(store, PRODUCT_ROWS)
+    return products.with_origin(store.read(PRODUCT_ROWS))
 
 
 def product_ledger_reconcile(

@@ -13,19 +13,14 @@ from pyspark.sql import functions as F
 from ardoise.functions.contacts import store_name
 from ardoise.functions.money import MONEY, money_sum
 from ardoise.operators.accounts import EXPORT_SUFFIX, export_records
-from ardoise.operators.core.joins import spread_join
+from ardoise.operators.core.digests import hash_sum, row_hash
+from ardoise.operators.core.joins import scan_filter, semi_join, spread_join
 from ardoise.operators.identity import store_names
 from ardoise.sources.files import Files
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import (
-    Overwrite,
-    Store,
-    Upsert,
-    VerificationError,
-    fingerprint,
-    side_by_side,
-)
+from ardoise.sources.store import Replace, Store, Upsert, VerificationError, side_by_side
 from ardoise.sources.tables import (
+    ACCOUNT,
     CLOSING_BALANCES,
     CUSTOMER_KEYS,
     LEDGER_ROWS,
@@ -33,6 +28,7 @@ from ardoise.sources.tables import (
     PRODUCT_ROWS,
     Table,
 )
+from ardoise.sources.views import renew_views
 
 # The tables of a pharmacy's store, each with the amount column that is summed to check it.
 STORE_TABLES = {
@@ -45,15 +41,27 @@ STORE_TABLES = {
 PUBLISHED_TABLES = Table(
     "published_tables",
     "tenant_id bigint, table_name string, store_name string, row_count bigint,"
-    " account_count bigint, amount_sum decimal(28,2), checksum bigint, edition string",
+    " account_count bigint, amount_sum decimal(28,2), digest decimal(38,0), edition string",
     key=("tenant_id", "table_name"),
 )
 
-# The folder that holds the records of the latest export.
-EXPORT_EDITION = Table("export_edition", "edition string")
+# The edition that holds the records of each account's latest export.
+EXPORTS = Table(
+    "exports", "tenant_id bigint, nom string, file_name string, edition string", tuple(ACCOUNT)
+)
+_RECORDS = Table(
+    "export_records",
+    "tenant_id bigint, nom string, line_no bigint, file_name string, csv_line string",
+)
+
+# A copy is one table of one pharmacy's store.
+COPY = list(PUBLISHED_TABLES.key)
+_FIGURES = ["row_count", "account_count", "amount_sum", "digest"]
+
 
-_COPY = list(PUBLISHED_TABLES.key)
-_FIGURES = ["row_count", "account_count", "amount_sum", "checksum"]
+def _editions(store: Store, table: Table) -> str:
+    """The folder in which each copy of a table lies as ``edition=<name>/tenant_id=<id>``."""
+    return f"{store.root}/published/{table.name}"
 
 
 def _write_by_tenant(rows: DataFrame, folder: str, *order: str) -> None:
@@ -61,13 +69,20 @@ def _write_by_tenant(rows: DataFrame, folder: str, *order: str) -> None:
     rows.orderBy("tenant_id", *order).write.partitionBy("tenant_id").parquet(folder)
 
 
-def _read_tenant(spark: SparkSession, table: Table, folder: str, tenant_id: int) -> DataFrame:
-    """One pharmacy's rows, without so much as listing the folders of the others."""
-    own = f"{folder}/tenant_id={int(tenant_id)}"
-    if not Files(spark, own).exists(own):
-        return table.empty(spark)
-    reader = spark.read.schema(table.schema).option("basePath", folder)
-    return reader.parquet(own).select(table.columns)
+def _read_below(store: Store, table: Table, path: str = "", **options: bool) -> DataFrame:
+    """The rows below a path of the table's editions, with their ``edition``; none if it is gone."""
+    base = _editions(store, table)
+    present = [base + path] if Files(store.spark, base).exists(base + path) else []
+    reader = store.spark.read.schema(f"{table.schema}, edition string").options(**options)
+    return (reader.option("basePath", base) if present else reader).parquet(*present)
+
+
+def _read_listed(store: Store, table: Table, listing: DataFrame, **options: bool) -> DataFrame:
+    """The rows of the one pharmacy and edition in a listing, without listing any other folder."""
+    if (entry := listing.first()) is None:
+        return table.empty(store.spark)
+    path = f"/edition={entry.edition}/tenant_id={entry.tenant_id}"
+    return _read_below(store, table, path, **options).select(table.columns)
 
 
 def _figures(copies: DataFrame, tables: dict[Table, DataFrame]) -> DataFrame:
@@ -75,48 +90,86 @@ def _figures(copies: DataFrame, tables: dict[Table, DataFrame]) -> DataFrame:
     counted = [
         rows.groupBy("tenant_id").agg(
             F.lit(table.name).alias("table_name"),
-            money_sum(STORE_TABLES[table] or F.lit(0).cast(MONEY)).alias("amount_sum"),
+            F.count("*").alias("row_count"),
             F.count_distinct("nom").alias("account_count"),
-            *fingerprint(table.columns),
+            money_sum(STORE_TABLES[table] or F.lit(0).cast(MONEY)).alias("amount_sum"),
+            hash_sum(row_hash(table.columns)).alias("digest"),
         )
         for table, rows in tables.items()
     ]
-    figures = copies.join(reduce(DataFrame.unionByName, counted), _COPY, "left")
-    return materialize(figures.fillna(0, _FIGURES))
+    return copies.join(reduce(DataFrame.unionByName, counted), COPY, "left").fillna(0, _FIGURES)
+
+
+def tenants_with(copies: DataFrame, table: Table) -> DataFrame:
+    """The pharmacies that have a table among some copies."""
+    return copies.where(F.col("table_name") == table.name).select("tenant_id")
+
 
+def due_copies(
+    store: Store, tables: Iterable[Table], among: DataFrame | None = None, read_back: bool = False
+) -> DataFrame:
+    """The copies whose source has changed since they were published, with the source's figures.
 
-def publish(store: Store, tenant_id: int | None, tables: Iterable[Table]) -> DataFrame:
-    """Write and verify the copies of the tables that have changed; return the sources' figures."""
-    spark = store.spark
-    sources = {table: store.read(table, tenant_id) for table in tables}
-    copies = store.read(PHARMACIES, tenant_id).select(
+    ``among`` narrows this to the pharmacies of a frame. With ``read_back``, every copy is read, and
+    those that are no longer as they were published are due as well.
+    """
+    pharmacies, wanted = store.read(PHARMACIES), F.lit(True)
+    if among is not None:
+        among = materialize(among.select("tenant_id").distinct())
+        wanted = scan_filter(among).condition
+        pharmacies = semi_join(pharmacies.where(wanted), among, ["tenant_id"], by=["tenant_id"])
+    sources = {
+        table: store.snapshot(table).of(store.pharmacies).near(among).rows().where(wanted)
+        for table in tables
+    }
+    copies = pharmacies.select(
         "tenant_id",
         F.explode(F.lit([table.name for table in sources])).alias("table_name"),
         store_name("login_email").alias("store_name"),
     )
-    expected = _figures(copies, sources)
-    stale = expected.join(store.read(PUBLISHED_TABLES, tenant_id), expected.columns, "left_anti")
-    edition = store.new_folder("published")
+    expected, sound = _figures(copies, sources), store.read(PUBLISHED_TABLES).where(wanted)
+    if read_back and store.exists(PUBLISHED_TABLES):
+        fetched = {table: fetch(store, table, skip_unreadable=True) for table in sources}
+        sound = sound.join(altered(store, fetched), COPY, "left_anti")
+    return materialize(expected.join(sound, expected.columns, "left_anti"))
+
+
+def write_copies(store: Store, due: DataFrame) -> None:
+    """Write the ``due_copies`` as a new edition, and put them in force if they read back right."""
+    names = {row.table_name for row in due.select("table_name").distinct().collect()}
+    if not (tables := [table for table in STORE_TABLES if table.name in names]):
+        return
+    edition = store.new_edition()
+    folders = {table: f"{_editions(store, table)}/edition={edition}" for table in tables}
 
     def write(table: Table) -> DataFrame:
-        due = stale.where(F.col("table_name") == table.name).select("tenant_id")
-        order = ["nom", *table.row_id]
-        rows = spread_join(sources[table], due, ["tenant_id"], "left_semi", by=order)
-        _write_by_tenant(rows, f"{edition}/{table.name}", *order)
-        return spark.read.schema(table.schema).parquet(f"{edition}/{table.name}")
-
-    written = dict(zip(sources, side_by_side(spark, write, sources), strict=True))
-    arrived = _figures(stale.drop(*_FIGURES), written)
-    if wrong := arrived.join(stale, stale.columns, "left_anti").take(5):
-        raise VerificationError(f"{edition} differs from its source, for instance in {wrong}")
+        tenants, order = tenants_with(due, table), ["nom", *table.row_id]
+        source = store.snapshot(table).of(store.pharmacies).near(tenants).rows()
+        rows = semi_join(source, tenants, ["tenant_id"], by=order)
+        _write_by_tenant(rows, folders[table], *order)
+        return _read_below(store, table, f"/edition={edition}")
+
+    written = dict(zip(tables, side_by_side(store.spark, write, tables), strict=True))
+    arrived = materialize(_figures(due.drop(*_FIGURES), written))
+    if wrong := arrived.join(due, due.columns, "left_anti").take(5):
+        raise VerificationError(f"edition {edition} differs from its source, as in {wrong}")
     store.commit(Upsert(PUBLISHED_TABLES, arrived.withColumn("edition", F.lit(edition))))
-    return expected
 
 
-def republish(store: Store, tenant_id: int | None, *tables: Table) -> None:
-    """Keep the pharmacies' copies of tables current, once a store has begun to publish."""
+def publish(store: Store, tables: Iterable[Table], among: DataFrame | None = None) -> None:
+    """Write and verify the copies of the tables whose source has changed."""
+    write_copies(store, due_copies(store, tables, among))
+
+
+def announce(store: Store, *tables: Table, among: DataFrame | None = None) -> None:
+    """Show a finished change to its readers: the names open to SQL, and the published copies.
+
+    Copies are written only once a store has begun to publish. ``among`` is a frame of the
+    pharmacies that the change is about, which spares looking at the others.
+    """
+    renew_views(store)
     if store.exists(PUBLISHED_TABLES):
-        publish(store, tenant_id, tables)
+        publish(store, tables, among)
 
 
 def store_publish(
@@ -126,54 +179,57 @@ def store_publish(
     *,
     tenant_id: int | None = None,
 ) -> DataFrame:
-    """Give each pharmacy a verified copy of its four tables. Unchanged copies are left alone.
+    """Give each pharmacy a verified copy of its four tables.
 
-    From then on, every batch job that changes one of the tables ends by publishing it again.
+    Earlier copies are read back, and left alone if they equal their source. From then on, every job
+    or stream that changes one of the tables publishes it again.
     """
-    store = Store(spark, data_dir, store_dir)
-    expected = publish(store, tenant_id, STORE_TABLES)
-    source = expected.select(*_COPY, F.struct(*_FIGURES).alias("source"))
-    verified = F.struct(*_FIGURES) == F.col("source")
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    write_copies(store, due_copies(store, STORE_TABLES, read_back=True))
+    # Each copy has just been read, and one that differed from its source would have failed the job.
     return (
-        store.read(PUBLISHED_TABLES, tenant_id)
-        .join(source, _COPY)
-        .select(*_COPY, "store_name", "row_count", "amount_sum", verified.alias("verified"))
+        store.read(PUBLISHED_TABLES)
+        .join(store.read(PHARMACIES), "tenant_id", "left_semi")
+        .selectExpr(*COPY, "store_name", "row_count", "amount_sum", "true AS verified")
     )
 
 
+def _listing(store: Store, table: Table, tenant_id: int | None = None) -> DataFrame:
+    listed = store.read(PUBLISHED_TABLES, tenant_id).where(F.col("table_name") == table.name)
+    return listed.select("tenant_id", "edition")
+
+
 def read_published(store: Store, tenant_id: int, table: Table) -> DataFrame:
     """One table of one pharmacy's published store; empty if it has never been published."""
-    published = store.read(PUBLISHED_TABLES, tenant_id)
-    listed = published.where(F.col("table_name") == table.name).first()
-    if listed is None:
-        return table.empty(store.spark)
-    return _read_tenant(store.spark, table, f"{listed.edition}/{table.name}", tenant_id)
+    return _read_listed(store, table, _listing(store, table, tenant_id))
 
 
-def fetch(store: Store, table: Table, tenant_id: int | None) -> DataFrame:
-    """One table of the published stores of all pharmacies, or of one. A missing copy is empty."""
-    if tenant_id is not None:
-        return read_published(store, tenant_id, table)
-    listed = store.read(PUBLISHED_TABLES).where(F.col("table_name") == table.name)
-    editions = [f"{row[0]}/{table.name}" for row in listed.select("edition").distinct().collect()]
-    if not (present := list(filter(Files(store.spark, store.root).exists, editions))):
-        return table.empty(store.spark)
-    # A file lies in <edition>/<table>/tenant_id=<id>, and the editions in force vary by pharmacy.
-    reader = store.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-    folders = F.reverse(F.split("_metadata.file_path", "/"))
-    rows = reader.parquet(*present).withColumns(
-        {"tenant_id": F.substring_index(folders[1], "=", -1).cast("long"), "edition": folders[3]}
-    )
-    in_force = listed.select("tenant_id", F.substring_index("edition", "/", -1).alias("edition"))
-    current = spread_join(rows, in_force, in_force.columns, "left_semi", by=["nom", *table.row_id])
+def fetch(
+    store: Store, table: Table, among: DataFrame | None = None, skip_unreadable: bool = False
+) -> DataFrame:
+    """One table of the published stores of the store's pharmacies, or of those ``among`` a frame.
+
+    A missing copy is empty.
+    """
+    in_force, (ids, modulus) = _listing(store, table), store.pharmacies
+    if among is not None:
+        in_force = in_force.join(among, "tenant_id", "left_semi")
+    if len(ids) == 1 and not modulus:
+        return _read_listed(store, table, in_force, ignoreCorruptFiles=skip_unreadable)
+    # Joined on both partition columns at once, Spark prunes every folder that is not in force.
+    folder = F.concat_ws("/", "edition", "tenant_id").alias("folder")
+    rows = _read_below(store, table, ignoreCorruptFiles=skip_unreadable).select("*", folder)
+    by = ["nom", *table.row_id]
+    current = spread_join(rows, in_force.select(folder), ["folder"], "left_semi", by=by)
     return current.select(table.columns)
 
 
-def altered(store: Store, tenant_id: int | None, fetched: dict[Table, DataFrame]) -> DataFrame:
-    """The pharmacies and tables whose fetched rows are not the ones that were published."""
-    recorded = store.read(PUBLISHED_TABLES, tenant_id)
-    found = _figures(recorded.select(*_COPY), fetched)
-    return found.join(recorded, found.columns, "left_anti").select(*_COPY)
+def altered(store: Store, fetched: dict[Table, DataFrame]) -> DataFrame:
+    """The copies whose fetched rows are not the ones that were published."""
+    names = [table.name for table in fetched]
+    recorded = store.read(PUBLISHED_TABLES).where(F.col("table_name").isin(names))
+    found = _figures(recorded.select(*COPY), fetched)
+    return materialize(found.join(recorded, found.columns, "left_anti").select(*COPY))
 
 
 def tenant_slug(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -181,16 +237,28 @@ def tenant_slug(spark: SparkSession, data_dir: str, store_dir: str | None = None
     return store_names(Store(spark, data_dir, store_dir).read(PHARMACIES))
 
 
-def export(store: Store, ledger: DataFrame, csv_dir: str | None) -> DataFrame:
-    """Write the CSV documents of the accounts in ``ledger``, and return their records."""
-    edition, records = store.new_folder("export_records"), materialize(export_records(ledger))
-    _write_by_tenant(records, edition, "nom", "line_no")
-    store.commit(Overwrite(EXPORT_EDITION, store.spark.sql("SELECT ? AS edition", [edition])))
+def export(store: Store, ledger: DataFrame, outdated: DataFrame, csv_dir: str | None) -> DataFrame:
+    """Write the CSV documents of the accounts in ``ledger``, and return their records.
+
+    The ``outdated`` accounts lose their earlier export even if they get no new one. All others keep
+    theirs.
+    """
+    edition, records = store.new_edition(), materialize(export_records(ledger))
+    _write_by_tenant(records, f"{_editions(store, _RECORDS)}/edition={edition}", "nom", "line_no")
+    listed = records.where("line_no = 0").withColumn("edition", F.lit(edition))
+    store.commit(Replace(EXPORTS, listed, listed.select(ACCOUNT).union(outdated.select(ACCOUNT))))
     if csv_dir:
         _write_documents(records, csv_dir)
     return records
 
 
+def written_export(store: Store, tenant_id: int, nom: str) -> DataFrame:
+    """The records of the export that was last written for one account, in order."""
+    own = F.col("nom") == nom
+    records = _read_listed(store, _RECORDS, store.read(EXPORTS, tenant_id).where(own))
+    return records.where(own).orderBy("line_no")
+
+
 def ledger_csv_export(
     spark: SparkSession,
     data_dir: str,
@@ -203,11 +271,12 @@ def ledger_csv_export(
     """Render every account, or some, as a CSV document, and return the documents' records.
 
     The store keeps the records as UTF-8 rows sorted by name and line, in a folder per pharmacy;
-    the table export_edition says where. With ``csv_dir``, the documents are also written there as
-    text, at the price of a file per account.
+    the table exports says where each account's are. With ``csv_dir``, the documents are also
+    written there as text, at the price of a file per account.
     """
-    store = Store(spark, data_dir, store_dir)
-    return export(store, store.read_once(LEDGER_ROWS, tenant_id, nom), csv_dir)
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    ledger, earlier = store.read_once(LEDGER_ROWS, nom=nom), store.read(EXPORTS, nom=nom)
+    return export(store, ledger, earlier, csv_dir)
 
 
 def _write_documents(records: DataFrame, folder: str) -> None:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from ardoise.functions.dates import day_literal
 from ardoise.functions.labels import CLASS_TOTALS
 from ardoise.operators import accounts, downloads
-from ardoise.operators.core.joins import spread_join
+from ardoise.operators.core.joins import semi_join, spread_join
 from ardoise.operators.ledger_audits import compare_with_statements
 from ardoise.operators.requests import dispatch, named_requests, named_tasks, worklist
 from ardoise.period import Period
 from ardoise.plans.directory import rebuild_directories
 from ardoise.plans.downloads import UNUSABLE_DOWNLOADS
 from ardoise.plans.posting import POSTED_STATEMENTS, Posting, read_statements
-from ardoise.plans.publishing import export, republish
+from ardoise.plans.publishing import announce, export
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Store, Upsert, belonging_to
 from ardoise.sources.tables import (
@@ -42,13 +42,15 @@ CUSTOMER_OUTCOMES = Table(
 
 
 def refresh_accounts(
-    store: Store, directory: DataFrame, logged: DataFrame, tenant_id: int | None = None
+    store: Store, directory: DataFrame, logged: DataFrame, words: DataFrame | None = None
 ) -> DataFrame:
     """Post the logged downloads to the directory's accounts and report how each customer fared.
 
-    Returns the accounts whose rows were replaced.
+    The ``words`` are by default those of the data folder. Returns the accounts whose rows were
+    replaced.
     """
-    replaced = Posting(store, directory, logged, scope=belonging_to(tenant_id)).post(
+    given = None if words is None else lambda statements: words
+    replaced = Posting(store, directory, logged, words=given).post(
         Upsert(UNUSABLE_DOWNLOADS, downloads.unusable(logged)),
         Upsert(CUSTOMER_OUTCOMES, downloads.customer_outcomes(directory, logged)),
     )
@@ -58,6 +60,16 @@ def refresh_accounts(
     return replaced
 
 
+def refresh_books(store: Store) -> DataFrame:
+    """Refresh the directories, then the ledgers, announcing each. Returns the new directory."""
+    rebuild_directories(store, store.read(LISTING_PAGES))
+    directory = materialize(store.read(CUSTOMER_KEYS).drop("crawl_id"))
+    announce(store, CUSTOMER_KEYS)
+    refresh_accounts(store, directory, store.read(STATEMENT_FILES))
+    announce(store, *_BOOKS)
+    return directory
+
+
 def statement_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -69,16 +81,10 @@ def statement_refresh(
 
     A statement without movements empties its account. Accounts without one keep their rows.
     """
-    store = Store(spark, data_dir, store_dir)
-    directory = store.read(CUSTOMER_KEYS, tenant_id)
-    refresh_accounts(store, directory, store.read(STATEMENT_FILES, tenant_id), tenant_id)
-    republish(store, tenant_id, *_BOOKS)
-    ledger = store.read(LEDGER_ROWS, tenant_id)
-    # Posted rows are numbered from 1 already.
-    posted, kept = ledger.where("seq IS NOT NULL"), ledger.where("seq IS NULL")
-    return posted.unionByName(accounts.numbered(kept)).select(
-        *ACCOUNT, "seq", "statement_id", "date_text", "reference", "libelle", "total", "solde"
-    )
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    refresh_accounts(store, store.read(CUSTOMER_KEYS), store.read(STATEMENT_FILES))
+    announce(store, *_BOOKS)
+    return accounts.listed_ledger(store.read(LEDGER_ROWS))
 
 
 def named_customer_refresh(
@@ -96,10 +102,8 @@ def named_customer_refresh(
     What was asked for replaces the account, whatever has been posted to it before. The options
     narrow the requests to one pharmacy, one name, or one period.
     """
-    store = Store(spark, data_dir, store_dir)
-    tasks = named_tasks(
-        store.read(REFRESH_REQUESTS, tenant_id), store.read(CUSTOMER_KEYS, tenant_id, nom)
-    )
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    tasks = named_tasks(store.read(REFRESH_REQUESTS), store.read(CUSTOMER_KEYS, nom=nom))
     if start or end:
         period = Period.checked(start, end)
         tasks = tasks.where(
@@ -107,12 +111,12 @@ def named_customer_refresh(
             & (F.col("end_date") == day_literal(period.end))
         )
     tasks = materialize(tasks)
-    before = accounts.last_balances(store.read(LEDGER_ROWS, tenant_id, nom))
-    logged, scope = store.read(STATEMENT_FILES, tenant_id), belonging_to(tenant_id, nom)
+    before = accounts.last_balances(store.read(LEDGER_ROWS, nom=nom))
+    logged, scope = store.read(STATEMENT_FILES), belonging_to(tenant_id, nom)
     replaced = Posting(store, tasks, logged, downloads.TASK, reload=True, scope=scope).post()
-    republish(store, tenant_id, *_BOOKS)
-    after = accounts.last_balances(store.read(LEDGER_ROWS, tenant_id, nom))
-    closings = accounts.printed_closings(store.read(CLOSING_BALANCES, tenant_id, nom), "closing")
+    announce(store, *_BOOKS)
+    after = accounts.last_balances(store.read(LEDGER_ROWS, nom=nom))
+    closings = accounts.printed_closings(store.read(CLOSING_BALANCES, nom=nom), "closing")
     return (
         replaced.join(tasks.select("request_id", "start_date", "end_date"), "request_id")
         .select(*ACCOUNT, "request_id", "statement_id", "start_date", "end_date")
@@ -137,24 +141,28 @@ def account_reload(
     This is for when lost pages have arrived. It reloads the account ``nom``, or else every account
     that a request names. Returns the CSV records, with the number of rows the account had before.
     """
-    store = Store(spark, data_dir, store_dir)
-    wanted = store.read(CUSTOMER_KEYS, tenant_id, nom)
-    logged = store.read(STATEMENT_FILES, tenant_id)
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    wanted = store.read(CUSTOMER_KEYS, nom=nom)
+    logged = store.read(STATEMENT_FILES)
     if not nom:
-        named = named_requests(store.read(REFRESH_REQUESTS, tenant_id)).select(*ACCOUNT).distinct()
-        wanted = wanted.join(named, ACCOUNT, "left_semi")
-    before = accounts.last_balances(store.read(LEDGER_ROWS, tenant_id, nom))
+        named = named_requests(store.read(REFRESH_REQUESTS)).select(*ACCOUNT).distinct()
+        wanted = materialize(wanted.join(named, ACCOUNT, "left_semi"))
+
+    def ledger_of(some: DataFrame) -> DataFrame:
+        rows = store.snapshot(LEDGER_ROWS).of(tenant_id, nom).near(some).rows()
+        return semi_join(rows, some, ACCOUNT, by=["row_id"])
+
+    before = accounts.last_balances(ledger_of(wanted))
     posting = Posting(store, wanted, logged, reload=True, scope=belonging_to(tenant_id, nom))
     reloaded = materialize(
         posting.post()
         .join(before, ACCOUNT, "left")
         .selectExpr(*ACCOUNT, "statement_id", "coalesce(row_count, 0) AS rows_before")
     )
-    republish(store, tenant_id, *_BOOKS)
+    announce(store, *_BOOKS)
 
-    ledger = store.read(LEDGER_ROWS, tenant_id, nom)
-    own = materialize(spread_join(ledger, reloaded, ACCOUNT, "left_semi", by=["row_id"]))
-    return spread_join(export(store, own, csv_dir), reloaded, ACCOUNT, by=["line_no"]).select(
+    records = export(store, materialize(ledger_of(reloaded)), reloaded, csv_dir)
+    return spread_join(records, reloaded, ACCOUNT, by=["line_no"]).select(
         *ACCOUNT, "line_no", "statement_id", "rows_before", "file_name", "csv_line"
     )
 
@@ -175,6 +183,7 @@ def statement_refresh_restart(
     second = Store(spark, data_dir, first.root)
     earlier = second.read(POSTED_STATEMENTS)
     redone = refresh_accounts(second, second.read(CUSTOMER_KEYS), second.read(STATEMENT_FILES))
+    announce(second, *_BOOKS)
 
     outcome = (
         F.when(F.isnull("redone"), "skipped")
@@ -205,20 +214,16 @@ def full_refresh(
     tenant_id: int | None = None,
 ) -> DataFrame:
     """Refresh the directories, then the ledgers, and return every customer's account figures."""
-    store = Store(spark, data_dir, store_dir)
-    rebuild_directories(store, store.read(LISTING_PAGES, tenant_id))
-    directory = materialize(store.read(CUSTOMER_KEYS, tenant_id).drop("crawl_id"))
-    republish(store, tenant_id, CUSTOMER_KEYS)
-    refresh_accounts(store, directory, store.read(STATEMENT_FILES, tenant_id), tenant_id)
-    republish(store, tenant_id, *_BOOKS)
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    directory = refresh_books(store)
 
     entry = [*ACCOUNT, "client_key"]
-    posted = store.read(POSTED_STATEMENTS, tenant_id).select(*entry, "statement_id")
-    figures = accounts.account_figures(store.read(LEDGER_ROWS, tenant_id))
+    posted = store.read(POSTED_STATEMENTS).select(*entry, "statement_id")
+    figures = accounts.account_figures(store.read(LEDGER_ROWS))
     return (
         directory.join(posted, entry, "left")
         .join(figures.drop("opening_recomputed"), ACCOUNT, "left")
-        .join(accounts.printed_closings(store.read(CLOSING_BALANCES, tenant_id)), ACCOUNT, "left")
+        .join(accounts.printed_closings(store.read(CLOSING_BALANCES)), ACCOUNT, "left")
         .fillna(0, ["row_count", *CLASS_TOTALS])
     )
 
@@ -235,18 +240,18 @@ def requested_refresh(
     Of the ``customers`` that a request covers, some had a statement ``delivered``, and for some of
     those it was ``posted``, being the newest. Nothing that no one asked for is touched.
     """
-    store = Store(spark, data_dir, store_dir)
-    requests = store.read(REFRESH_REQUESTS, tenant_id)
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    requests = store.read(REFRESH_REQUESTS)
     calls = dispatch(requests).select("request_id", "tenant_id", "job", "status")
     recrawled = calls.where("job = 'directory' AND status = 'ok'")
-    rebuild_directories(store, store.read(LISTING_PAGES, tenant_id), only=recrawled)
+    rebuild_directories(store, store.read(LISTING_PAGES), only=recrawled)
 
-    logged = store.read(STATEMENT_FILES, tenant_id)
-    directory = materialize(store.read(CUSTOMER_KEYS, tenant_id))
+    logged = store.read(STATEMENT_FILES)
+    directory = materialize(store.read(CUSTOMER_KEYS))
     tasks, done = materialize(worklist(requests, directory, logged)), F.col("status") == "done"
     posting = Posting(store, tasks.where(done), logged, downloads.TASK)
     replaced = posting.post(Upsert(UNUSABLE_DOWNLOADS, downloads.unusable(logged)))
-    republish(store, tenant_id, CUSTOMER_KEYS, *_BOOKS)
+    announce(store, CUSTOMER_KEYS, *_BOOKS)
 
     covered = tasks.groupBy("request_id").agg(
         F.count("*").alias("customers"), F.count_if(done).alias("delivered")
@@ -263,11 +268,11 @@ def closing_upsert(
     tenant_id: int | None = None,
 ) -> DataFrame:
     """Update only the closing balances; a statement that states none leaves the stored one."""
-    store = Store(spark, data_dir, store_dir)
-    before = store.read(CLOSING_BALANCES, tenant_id).selectExpr(*ACCOUNT, "true AS was_stored")
-    directory, logged = store.read(CUSTOMER_KEYS, tenant_id), store.read(STATEMENT_FILES, tenant_id)
-    stated = Posting(store, directory, logged, scope=belonging_to(tenant_id)).post_closings()
-    republish(store, tenant_id, CLOSING_BALANCES)
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    before = store.read(CLOSING_BALANCES).selectExpr(*ACCOUNT, "true AS was_stored")
+    directory, logged = store.read(CUSTOMER_KEYS), store.read(STATEMENT_FILES)
+    stated = Posting(store, directory, logged).post_closings()
+    announce(store, CLOSING_BALANCES)
 
     outcome = (
         F.when(F.isnull("was_stored"), "inserted")
@@ -275,7 +280,7 @@ def closing_upsert(
         .otherwise("replaced")
     )
     return (
-        store.read(CLOSING_BALANCES, tenant_id)
+        store.read(CLOSING_BALANCES)
         .join(before, ACCOUNT, "left")
         .join(stated, ACCOUNT, "left")
         .select(*ACCOUNT, "solde", "statement_id", outcome.alias("outcome"))

@@ -5,13 +5,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ardoise.operators.core.blocks import in_even_blocks, row_number, scan
 from ardoise.operators.core.joins import spread_join
 from ardoise.plans.directory import rebuild_directories
+from ardoise.plans.ledger_changes import commit_ledger
 from ardoise.plans.posting import POSTED_STATEMENTS
 from ardoise.plans.products import TAKEN_BATCHES, append_batches
-from ardoise.plans.publishing import PUBLISHED_TABLES, STORE_TABLES, altered, fetch, publish
+from ardoise.plans.publishing import (
+    PUBLISHED_TABLES,
+    STORE_TABLES,
+    altered,
+    announce,
+    fetch,
+    publish,
+    tenants_with,
+)
 from ardoise.plans.refresh import refresh_accounts
-from ardoise.sources.store import Replace, Store, belonging_to
+from ardoise.sources.row_ids import claim_ids
+from ardoise.sources.scratch import materialize
+from ardoise.sources.store import Replace, Store
 from ardoise.sources.tables import (
     CLOSING_BALANCES,
     CUSTOMER_KEYS,
@@ -37,24 +49,23 @@ def store_sync(
     The store is published after each stage. Returns the figures of its tables as they were read
     back each time.
     """
-    store = Store(spark, data_dir, store_dir)
-    pharmacies = store.read(PHARMACIES, tenant_id).select("tenant_id")
+    store = Store(spark, data_dir, store_dir, tenant_id)
+    pharmacies = store.read(PHARMACIES).select("tenant_id")
 
     def own(table: Table, spread_by: str) -> DataFrame:
-        return _of_tenants(store.read(table, tenant_id), pharmacies, spread_by)
+        return _of_tenants(store.read(table), pharmacies, spread_by)
 
     def conclude(stage: str, *changed: Table) -> DataFrame:
-        publish(store, tenant_id, changed)
-        return store.read(PUBLISHED_TABLES, tenant_id).withColumn("stage", F.lit(stage))
+        announce(store, *changed)
+        return store.read(PUBLISHED_TABLES).withColumn("stage", F.lit(stage))
 
-    publish(store, tenant_id, STORE_TABLES)
-    adopted = _adopt_published(store, tenant_id)
+    publish(store, STORE_TABLES)
+    adopted = adopt_published(store)
     rebuild_directories(store, own(LISTING_PAGES, "fetch_id"))
     reports = [conclude("directory", CUSTOMER_KEYS, *adopted)]
-    logged = own(STATEMENT_FILES, "statement_id")
-    refresh_accounts(store, own(CUSTOMER_KEYS, "nom"), logged, tenant_id)
+    refresh_accounts(store, own(CUSTOMER_KEYS, "nom"), own(STATEMENT_FILES, "statement_id"))
     reports.append(conclude("statements", LEDGER_ROWS, CLOSING_BALANCES))
-    append_batches(store, own(PRODUCT_BATCHES, "batch_id"), belonging_to(tenant_id))
+    append_batches(store, own(PRODUCT_BATCHES, "batch_id"))
     reports.append(conclude("products", PRODUCT_ROWS, CLOSING_BALANCES))
     return (
         reduce(DataFrame.union, reports)
@@ -67,30 +78,59 @@ def _of_tenants(rows: DataFrame, tenants: DataFrame, *spread_by: str) -> DataFra
     return spread_join(rows, tenants, ["tenant_id"], "left_semi", by=spread_by)
 
 
-def _adopt_published(store: Store, tenant_id: int | None) -> list[Table]:
+def adopt_published(store: Store) -> list[Table]:
     """Make the working tables what the published ones hold now; return those that differed.
 
     A copy that is gone counts as empty.
     """
-    fetched = {table: fetch(store, table, tenant_id) for table in STORE_TABLES}
-    differing = altered(store, tenant_id, fetched)
+    fetched = {table: fetch(store, table) for table in STORE_TABLES}
+    differing = altered(store, fetched)
     names = {row.table_name for row in differing.select("table_name").distinct().collect()}
-    tables, changes = [table for table in fetched if table.name in names], []
+    tables, changes = [table for table in fetched if table.name in names], {}
     for table in tables:
-        tenants = differing.where(F.col("table_name") == table.name).select("tenant_id")
+        tenants = tenants_with(differing, table)
         old, new = (
-            _of_tenants(rows, tenants, "nom", *table.row_id)
-            for rows in (store.read(table, tenant_id), fetched[table])
+            materialize(_of_tenants(rows, tenants, "nom", *table.row_id))
+            for rows in (store.read(table), fetched[table])
         )
-        changes.append(Replace(table, new, old.unionByName(new).select(*table.key).distinct()))
+        new = _with_own_ids(store, table, new, old) if table.row_id else new
+        keys = materialize(old.unionByName(new).select(*table.key).distinct())
+        changes[table] = Replace(table, new, keys)
         # What the store remembers of how the old rows came about does not hold for the new ones.
         if table is LEDGER_ROWS:
             posted = _of_tenants(store.read(POSTED_STATEMENTS), tenants, "nom")
-            changes.append(Replace(POSTED_STATEMENTS, posted.limit(0), posted))
+            changes[POSTED_STATEMENTS] = Replace(POSTED_STATEMENTS, posted.limit(0), posted)
         elif table is PRODUCT_ROWS:
             taken = _of_tenants(store.read(TAKEN_BATCHES), tenants, "batch_id")
             present = TAKEN_BATCHES.conform(new.where("batch_id IS NOT NULL")).distinct()
-            changes.append(Replace(TAKEN_BATCHES, present, taken))
-    if changes:
-        store.commit(*changes)
+            changes[TAKEN_BATCHES] = Replace(TAKEN_BATCHES, present, taken)
+    if ledger := changes.pop(LEDGER_ROWS, None):
+        commit_ledger(store, ledger.rows, ledger.keys, *changes.values())
+    elif changes:
+        store.commit(*changes.values())
     return tables
+
+
+def _with_own_ids(store: Store, table: Table, new: DataFrame, old: DataFrame) -> DataFrame:
+    """The fetched rows, with ids that no other row has.
+
+    A pharmacy may have added rows to its copy under any ids. If it holds one twice, or one that it
+    was not given, all its rows get new ids, which keep the order within each account.
+    """
+    ids = ["tenant_id", "row_id"]
+    strayed = materialize(new.select(ids).exceptAll(old.select(ids)).select(ids[0]).distinct())
+    if strayed.isEmpty():
+        return new
+    order = {
+        "everyone": F.lit(0),
+        "account": F.xxhash64(*table.key),
+        "row_id": F.coalesce("row_id", F.lit(2**63 - 1)),
+    }
+    by_account = ["account", "row_id"]
+    rows = materialize(_of_tenants(new, strayed, "row_id").withColumns(order))
+    blocks = in_even_blocks(rows, ["everyone"], by_account)
+    numbered = scan(blocks, ["everyone"], by_account, place=row_number()).withColumn(
+        "row_id", F.col("place") + claim_ids(store, table, rows.count())
+    )
+    others = spread_join(new, strayed, ["tenant_id"], "left_anti", by=["row_id"])
+    return materialize(others.unionByName(numbered.select(new.columns)))

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from ardoise.settings import is_local
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 TUNING = {
     "spark.ui.enabled": "false",
@@ -20,9 +21,7 @@ TUNING = {
     # Listing a pharmacy's folder is too little work for a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams drop no late rows, so their state grows with the data and has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every sort and aggregation clears a memory page first; the default can be 64 MB.
     "spark.buffer.pageSize": "4m",
@@ -42,3 +41,19 @@ def build_session(
     if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
         spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
+
+
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, in which views and settings can be changed freely."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """The session if it keeps stream state in RocksDB, or else one beside it that does."""
+    if spark.conf.get(_STATE_STORE) != TUNING[_STATE_STORE]:
+        spark = side_session(spark)
+        spark.conf.set(_STATE_STORE, TUNING[_STATE_STORE])
+    return spark

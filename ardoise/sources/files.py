@@ -1,5 +1,11 @@
 """Small file operations on any file system that Spark can reach."""
 
+import json
+import os
+from bisect import bisect_left
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,12 +30,60 @@ class Files:
         finally:
             stream.close()
 
-    def create_whole(self, path: str, draft: str, text: str) -> None:
-        """Make a new file appear complete or not at all, by writing it as ``draft`` first."""
-        stream = self._system.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(f"another writer has created {path}")
+
+    def names_in(self, folder: str) -> list[str]:
+        listed = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in listed]
+
+    def move_once(self, draft: str, path: str) -> None:
+        """Give a draft its final name, unless another job does so first."""
+        self._system.mkdirs(self._path(path).getParent())
+        try:
+            self._system.rename(self._path(draft), self._path(path))
+        except Py4JJavaError:
+            if self.exists(draft):
+                raise
+        if not self.exists(path):
+            raise OSError(f"could not move {draft} to {path}")
+
+    def create_whole(self, path: str, draft: str, text: str) -> bool:
+        """Make a new file appear complete, by writing it as ``draft`` first. False if it exists."""
+        self.write_text(draft, text)
+        source, target = self._path(draft), self._path(path)
+        self._system.mkdirs(target.getParent())
+        if self._system.getUri().getScheme() != "file":
+            return not self.exists(path) and self._system.rename(source, target)
+        # A local rename would replace a file that has just appeared, whereas a link fails.
+        try:
+            os.link(source.toUri().getPath(), target.toUri().getPath())
+        except FileExistsError:
+            return False
+        return True
+
+
+class NumberedFiles:
+    """Small JSON files in a folder, numbered from 1 without gaps. Each has one writer."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files, self._folder = Files(spark, folder), folder
+
+    def last(self) -> int:
+        """The highest number, or 0. It is found by bisection, without a long listing."""
+        return bisect_left(range(1, 2**31), True, key=lambda n: not self._files.exists(self._at(n)))
+
+    def read(self, number: int) -> object:
+        return json.loads(self._files.read_text(self._at(number)))
+
+    def create(self, number: int, content: object) -> bool:
+        """Write the next file. False if another writer has taken that number."""
+        draft = f"{self._folder}/_drafts/{uuid4().hex}"
+        return self._files.create_whole(self._at(number), draft, json.dumps(content))
+
+    def _at(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"

@@ -6,14 +6,12 @@ replace. Once Spark has written and verified these, one small commit file makes
 The cost of a change follows its own size, not that of the table, and nothing is ever deleted.
 """
 
-import json
 import logging
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,9 +20,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ardoise.operators.core.joins import spread_join
-from ardoise.sources.files import Files
+from ardoise.sources.files import Files, NumberedFiles
+from ardoise.sources.layout import BucketedFolder, write_partitioned
+from ardoise.sources.pharmacies import ALL_PHARMACIES, Pharmacies
 from ardoise.sources.scratch import materialize, new_shared_path
+from ardoise.sources.snapshot import Layer, Snapshot
 from ardoise.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -61,13 +61,6 @@ class Replace(Append):
     keys: DataFrame
 
 
-class _Layer(NamedTuple):
-    """A change as it lies in storage: a folder of rows, and one of the keys that it replaces."""
-
-    rows: str
-    replaces: str | None = None
-
-
 class _Written(NamedTuple):
     """A new folder, and the ``fingerprint`` of the rows that were sent there."""
 
@@ -110,17 +103,24 @@ class Store:
     """The tables of ``data_dir``, with the changes committed in ``store_dir`` on top.
 
     A table starts as ``<data_dir>/<name>.parquet``, which is referred to and never changed. A store
-    has one writer at a time: a commit fails if another one was made since the store was opened.
+    that is opened for some ``pharmacies`` reads only their rows, and must change no others. Each
+    pharmacy has one writer at a time: a commit fails if another job has committed for one of its
+    pharmacies since the store was opened.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None = None,
+        pharmacies: Pharmacies | int | None = None,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.pharmacies = Pharmacies.of(pharmacies)
         self._store_dir = store_dir and str(store_dir).rstrip("/")
-        self.version = 0
-        self._layers: dict[str, list[_Layer]] = {}
-        if store_dir:
-            self._load_last_commit()
+        self.version = self._commits.last() if store_dir else 0
+        self._layers = self._read_commit(self.version)[0] if self.version else {}
 
     @cached_property
     def root(self) -> str:
@@ -128,27 +128,23 @@ class Store:
         folder = self._store_dir or new_shared_path(self.spark, "store")
         return Files(self.spark, folder).absolute(folder)
 
-    def new_folder(self, name: str) -> str:
-        """A path in the store that nothing has used before."""
-        return f"{self.root}/{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
+    def new_edition(self) -> str:
+        """A name for a folder that nothing has used before."""
+        return f"{self.version + 1:010d}-{uuid4().hex[:12]}"
 
     def exists(self, table: Table) -> bool:
         return table.name in self._layers or bool(self._layers_of(table))
 
-    def missing_columns(self, table: Table) -> list[str]:
-        """The declared columns that the table's newest files lack; its next change adds them."""
-        layers = self._layers_of(table)
-        stored = self.spark.read.parquet(layers[-1].rows).columns if layers else table.columns
-        return [name for name in table.columns if name not in stored]
-
-    def read(self, table: Table, tenant_id: int | None = None, nom: str | None = None) -> DataFrame:
-        """The table as it stands, whole or for one pharmacy or name; later commits leave it be."""
+    def snapshot(self, table: Table) -> Snapshot:
+        """The table as it stands, of all pharmacies. Later commits leave it be."""
         layers = self._layers_of(table)
         if not layers and table.required and not self.exists(table):
             raise FileNotFoundError(f"{self.data_dir} has no table {table.name}")
-        if not layers:
-            return table.empty(self.spark)
-        return self._resolve(table, layers, belonging_to(tenant_id, nom))
+        return Snapshot(self.spark, table, layers)
+
+    def read(self, table: Table, tenant_id: int | None = None, nom: str | None = None) -> DataFrame:
+        """The rows of the ``snapshot``: of the store's pharmacies, or of one pharmacy or name."""
+        return self.snapshot(table).of(self.pharmacies).of(tenant_id, nom).rows()
 
     def read_once(
         self,
@@ -156,46 +152,13 @@ class Store:
         tenant_id: int | None = None,
         nom: str | None = None,
         columns: Sequence[str] = ("*",),
+        where: Column | str = "true",
     ) -> DataFrame:
         """``read`` for a job that makes several passes: replaced rows are weeded out only once."""
-        rows = self.read(table, tenant_id, nom).select(*columns)
+        rows = self.read(table, tenant_id, nom).where(where).select(*columns)
         changed = any(layer.replaces for layer in self._layers_of(table))
         return materialize(rows) if changed else rows
 
-    def net_change(self, table: Table, since: int) -> Overwrite | Replace | None:
-        """All that was committed after a version, to a table whose keys are replaced whole."""
-        earlier = self._listed_in(since).get(table.name, self._starting_layers(table))
-        layers = self._layers_of(table)
-        if layers[: len(earlier)] != earlier:
-            return Overwrite(table, self.read(table))
-        if not (later := layers[len(earlier) :]):
-            return None
-        keys = self._scan(table.schema, [layer.replaces or layer.rows for layer in later])
-        rows = self._resolve(table, later, F.lit(True))
-        return Replace(table, rows, keys.select(*table.key).distinct())
-
-    def last_id(self, table: Table) -> int:
-        """The highest ``row_id`` in use. Ids only rise, so the newest rows tell it."""
-        for layer in reversed(self._layers_of(table)):
-            ids = self._scan("row_id bigint", [layer.rows]).dropna()
-            if highest := ids.orderBy(F.desc("row_id")).first():
-                return highest.row_id
-        return 0
-
-    def stream(self, table: Table, **options: str) -> DataFrame:
-        """An input table as a stream of its files."""
-        # As a pattern, the path may be a single file as well as a folder.
-        pattern = f"{self.data_dir}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.schema).options(**options).parquet(pattern)
-
-    def commits(self) -> DataFrame:
-        """A stream with one row, of no columns, for each commit."""
-        return self.spark.readStream.text(f"{self.root}/_commits/*.json").select()
-
-    def reopened(self) -> "Store":
-        """The store with all that has been committed since this view of it was opened."""
-        return Store(self.spark, self.data_dir, self.root)
-
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite one table and return it as written."""
         self.commit(Overwrite(table, rows))
@@ -206,108 +169,90 @@ class Store:
 
         A change that is given as a function is worked out while the others are being written.
         """
-        layers, counts = dict(self._layers), {}
-        written = side_by_side(self.spark, self._write_change, changes)
+        written = side_by_side(self.spark, partial(self._write_change, self.root), changes)
         if len({change.table for change, *_ in written}) < len(changes):
             raise ValueError("a commit takes one change per table")
         self._verify([folder for *_, folders in written for folder in folders])
-        for change, layer, folders in written:
-            earlier = [] if isinstance(change, Overwrite) else self._layers_of(change.table)
-            is_empty = not any(folder.row_count for folder in folders)
-            layers[change.table.name] = earlier if is_empty else [*earlier, layer]
-            counts[change.table.name] = folders[0].row_count
-        Files(self.spark, self.root).create_whole(
-            self._commit_file(self.version + 1),
-            self.new_folder("_drafts"),
-            json.dumps({name: [layer._asdict() for layer in own] for name, own in layers.items()}),
-        )
-        self.version, self._layers = self.version + 1, layers
+        while not self._publish(written):
+            layers, others = self._read_commit(self.version + 1)
+            if others.overlaps(self.pharmacies):
+                raise FileExistsError(f"another job has changed these pharmacies in {self.root}")
+            self.version, self._layers = self.version + 1, layers
+
+        counts = {change.table.name: folders[0].row_count for change, _, folders in written}
         log.info("committed version %d of %s: %s", self.version, self.root, counts)
-        if crowded := [name for name in counts if len(layers[name]) > MANY_CHANGES]:
+        if crowded := [name for name in counts if len(self._layers[name]) > MANY_CHANGES]:
             log.warning("consider running compact_table on %s", ", ".join(crowded))
         return counts
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one plain folder in key order, independent of ``data_dir``."""
-        rows, order = self.read(table), [*table.key, *table.row_id]
+        """Rewrite a table as one folder in key order, independent of ``data_dir``."""
+        rows, order = self.read(table), [] if table.by_account else [*table.key, *table.row_id]
         self.commit(Overwrite(table, rows.repartitionByRange(*order) if order else rows))
 
-    def _commit_file(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:010d}.json"
+    @property
+    def _commits(self) -> NumberedFiles:
+        return NumberedFiles(self.spark, f"{self.root}/_commits")
 
-    def _load_last_commit(self) -> None:
-        # Versions have no gaps, so the last one is found by bisection, without a long listing.
-        files = Files(self.spark, self.root)
-        self.version = bisect_left(
-            range(1, 2**31), True, key=lambda version: not files.exists(self._commit_file(version))
-        )
-        self._layers = self._listed_in(self.version)
+    def _read_commit(self, version: int) -> tuple[dict[str, list[Layer]], Pharmacies]:
+        listed = self._commits.read(version)
+        pharmacies = Pharmacies(*listed.pop("_pharmacies", ALL_PHARMACIES))
+        return {name: [Layer(**layer) for layer in listed[name]] for name in listed}, pharmacies
 
-    def _listed_in(self, version: int) -> dict[str, list[_Layer]]:
-        if not version:
-            return {}
-        listed = json.loads(Files(self.spark, self.root).read_text(self._commit_file(version)))
-        return {name: [_Layer(**layer) for layer in listed[name]] for name in listed}
+    def _publish(self, written: list[tuple[Append, Layer, list[_Written]]]) -> bool:
+        """Make the next commit file, unless another job has just made it."""
+        layers = dict(self._layers)
+        for change, layer, folders in written:
+            earlier = [] if isinstance(change, Overwrite) else self._layers_of(change.table)
+            is_empty = not any(folder.row_count for folder in folders)
+            layers[change.table.name] = earlier if is_empty else [*earlier, layer]
+        listed = {name: [layer._asdict() for layer in own] for name, own in layers.items()}
+        if made := self._commits.create(self.version + 1, listed | {"_pharmacies": self.pharmacies}):
+            self.version, self._layers = self.version + 1, layers
+        return made
 
-    def _layers_of(self, table: Table) -> list[_Layer]:
+    def _layers_of(self, table: Table) -> list[Layer]:
         if table.name in self._layers:
             return self._layers[table.name]
-        return self._starting_layers(table)
-
-    def _starting_layers(self, table: Table) -> list[_Layer]:
         path = f"{self.data_dir}/{table.name}.parquet"
         files = Files(self.spark, path)
-        return [_Layer(files.absolute(path))] if files.exists(path) else []
-
-    def _scan(self, schema: str | StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _resolve(self, table: Table, layers: list[_Layer], wanted: Column) -> DataFrame:
-        # Only rows from before the last replacement can have been replaced.
-        cut = max((place for place, layer in enumerate(layers) if layer.replaces), default=0)
-        rows = self._scan(table.schema, [layer.rows for layer in layers[cut:]]).where(wanted)
-        return rows.unionByName(self._surviving(table, layers, cut, wanted)) if cut else rows
-
-    def _surviving(self, table: Table, layers: list[_Layer], cut: int, wanted: Column) -> DataFrame:
-        """The wanted rows of the layers before ``cut`` whose key no later layer replaces."""
-        schema, key = f"{table.schema}, _version int", list(table.key)
-        # The first layer may come from another store, whose version numbers mean nothing here.
-        rows = self._scan(table.schema, [layers[0].rows]).withColumn("_version", F.lit(0))
-        if cut > 1:
-            rows = rows.union(self._scan(schema, [layer.rows for layer in layers[1:cut]]))
-        rows = rows.where(wanted)
-        replaced = (
-            self._scan(schema, [layer.replaces for layer in layers[1:] if layer.replaces])
-            .groupBy(*key)
-            .agg(F.max("_version").alias("_replaced_in"))
-        )
-        if table.row_id:
-            rows = spread_join(rows, replaced, key, "left", by=table.row_id)
-        else:
-            rows = rows.join(replaced, key, "left")
-        alive = "_replaced_in IS NULL OR _version >= _replaced_in"
-        return rows.where(alive).drop("_version", "_replaced_in")
+        return [Layer(files.absolute(path))] if files.exists(path) else []
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders).select(schema.names)
 
     def _write_change(
-        self, change: Append | Callable[[], Append]
-    ) -> tuple[Append, _Layer, list[_Written]]:
+        self, root: str, change: Append | Callable[[], Append]
+    ) -> tuple[Append, Layer, list[_Written]]:
         """Write a change; return it with its layer and its folders, that of the rows first."""
         change = change() if callable(change) else change
         table, rows = change.table, change.table.conform(change.rows)
-        if table.key:
-            # Sorted files let a reader of one pharmacy or account skip the pages of all others.
-            rows = rows.sortWithinPartitions(*table.key, *table.row_id)
-        folder = self.new_folder(table.name)
-        written = [self._write(rows, folder)]
+        is_whole = isinstance(change, Overwrite)
+        if is_whole and self.pharmacies != ALL_PHARMACIES:
+            raise ValueError(f"only a job for all pharmacies can overwrite {table.name}")
+        form = "partitioned" if table.by_account else "plain"
+        if table.by_account and is_whole and not rows.isEmpty():
+            form = "bucketed"
+        folder = f"{root}/{table.name}/edition={self.new_edition()}"
+        written = [self._write(table, rows, folder, form)]
         if isinstance(change, Replace):
-            written.append(self._write(change.keys.select(*table.key), f"{folder}-replaces"))
+            keys = change.keys.select(*table.key)
+            written.append(self._write(table, keys, f"{folder}-replaces", form))
         replaces = written[-1].folder if isinstance(change, Upsert | Replace) else None
-        return change, _Layer(folder, replaces), written
+        return change, Layer(folder, replaces, form), written
 
-    def _write(self, rows: DataFrame, folder: str) -> _Written:
+    def _write(self, table: Table, rows: DataFrame, folder: str, form: str) -> _Written:
         sent = Observation()
         observed = rows.observe(sent, *fingerprint(rows.columns))
-        observed.withColumn("_version", F.lit(self.version + 1)).write.parquet(folder)
+        stamped = observed.withColumn("_version", F.lit(self.version + 1))
+        # Sorted files let a reader of one pharmacy or account skip the pages of all others.
+        order = [name for name in (*table.key, *table.row_id) if name in rows.columns]
+        if form == "bucketed":
+            BucketedFolder.write(table, observed, rows, folder)
+        elif form == "partitioned":
+            write_partitioned(stamped, folder, order)
+        else:
+            (stamped.sortWithinPartitions(*order) if order else stamped).write.parquet(folder)
         return _Written(folder, rows.schema, **sent.get)
 
     def _verify(self, written: list[_Written]) -> None:

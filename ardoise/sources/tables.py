@@ -22,7 +22,8 @@ class Table:
     ``key`` names the unit in which rows are replaced. If a key can have many rows, ``row_id`` names
     the columns that tell them apart. A ``required`` table is an input whose absence is an error;
     any other counts as empty until it is written. Files that lack one of the declared columns are
-    read with nulls in it, so adding a column does not mean rewriting a table.
+    read with nulls in it, so adding a column does not mean rewriting a table. A table
+    ``by_account`` has many dated rows per account, and its files follow ``sources.layout``.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Table:
     key: tuple[str, ...] = ()
     row_id: tuple[str, ...] = ()
     required: bool = False
+    by_account: bool = False
 
     @cached_property
     def fields(self) -> StructType:
@@ -89,6 +91,14 @@ STATEMENT_WORDS = Table(
     required=True,
 )
 
+# Files that have landed but are not decoded yet. ``content`` is null where no file came.
+STATEMENT_PDFS = Table(
+    "statement_pdfs",
+    "statement_id bigint, tenant_id bigint, client_key string, file_path string,"
+    " fetched_at timestamp_ntz, content binary",
+    required=True,
+)
+
 _PRODUCT_LINE = (
     "date_text string, reference string, produit string, quantite decimal(18,3),"
     " prix_unitaire decimal(18,4), remise decimal(18,4), prix_unitaire_remise decimal(18,4),"
@@ -117,15 +127,17 @@ LEDGER_ROWS = Table(
     " libelle string, total decimal(18,2), solde decimal(18,2), statement_id bigint, seq bigint",
     key=("tenant_id", "nom"),
     row_id=("row_id",),
+    by_account=True,
 )
 
 # Statements and product batches both bring closing balances. The newest of each kind is kept, as
 # ``stated`` and ``delivered``, and ``solde`` is that of the kind that was applied last.
+# ``displaced`` is the balance from before any statement, should all of them prove to state none.
 CLOSING_BALANCES = Table(
     "closing_balances",
     "tenant_id bigint, nom string, solde decimal(18,2),"
     " stated struct<client_key string, fetched_at timestamp_ntz, statement_id bigint,"
-    " solde decimal(18,2)>,"
+    " solde decimal(18,2), displaced decimal(18,2)>,"
     " delivered struct<made_at timestamp_ntz, batch_id bigint, solde decimal(18,2)>",
     key=("tenant_id", "nom"),
 )
@@ -136,4 +148,5 @@ PRODUCT_ROWS = Table(
     f"row_id bigint, batch_id bigint, entry_no int, tenant_id bigint, nom string, {_PRODUCT_LINE}",
     key=("tenant_id", "nom"),
     row_id=("row_id", "batch_id", "entry_no"),
+    by_account=True,
 )

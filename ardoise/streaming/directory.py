@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ardoise.operators.core.joins import spread_join
 from ardoise.operators.directory import SIGHTING, customer_lines, newest_entries, sightings
+from ardoise.plans.publishing import announce
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Overwrite, Replace, Store, Upsert
 from ardoise.sources.tables import ACCOUNT, CUSTOMER_KEYS, DIRECTORY_LISTING, Table
@@ -41,6 +42,7 @@ def merge_lines(store: Store, listing: DataFrame) -> None:
     store.commit(
         Upsert(SIGHTINGS, settled), Replace(CUSTOMER_KEYS, entries.unionByName(restored), names)
     )
+    announce(store, CUSTOMER_KEYS, among=listing)
 
 
 def stream_directory_upsert(

@@ -1,19 +1,19 @@
 """Streams that keep ledgers, product lines and account totals current."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ardoise.functions.labels import class_totals
+from ardoise.functions.labels import CLASS_TOTALS, class_totals
 from ardoise.functions.money import money_sum
 from ardoise.operators.accounts import last_balance, printed_closings
-from ardoise.operators.core.joins import spread_join
+from ardoise.operators.core.joins import semi_join
 from ardoise.operators.downloads import unusable
 from ardoise.plans.downloads import UNUSABLE_DOWNLOADS
+from ardoise.plans.ledger_changes import CHANGE, changes_folder, release_changes
 from ardoise.plans.posting import POSTED_STATEMENTS, Posting
 from ardoise.plans.products import TAKEN_BATCHES, append_batches
-from ardoise.sources.store import Overwrite, Store, Upsert
+from ardoise.plans.publishing import announce
+from ardoise.sources.store import Replace, Store, Upsert
 from ardoise.sources.tables import (
     ACCOUNT,
     CLOSING_BALANCES,
@@ -25,7 +25,13 @@ from ardoise.sources.tables import (
     STATEMENT_FILES,
     Table,
 )
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, touched_tenants
+from ardoise.streaming.runner import (
+    FILES_PER_BATCH,
+    arrivals,
+    catch_up,
+    file_stream,
+    touched_tenants,
+)
 
 ACCOUNT_TOTALS = Table(
     "account_totals",
@@ -34,8 +40,6 @@ ACCOUNT_TOTALS = Table(
     " last_row_id bigint, balance decimal(18,2)",
     key=("tenant_id", "nom"),
 )
-# The version of the store up to which the totals reflect changes to the ledger.
-TOTALS_VERSION = Table("account_totals_version", "version int")
 
 
 def stream_statement_refresh(
@@ -49,11 +53,12 @@ def stream_statement_refresh(
     store = Store(spark, data_dir, store_dir)
 
     def post(downloads: DataFrame) -> None:
-        keys, touched = downloads.select(*CUSTOMER).distinct(), touched_tenants(downloads)
+        touched = touched_tenants(downloads)
         directory = store.read(CUSTOMER_KEYS).where(touched)
-        served = spread_join(directory, keys, CUSTOMER, "left_semi", by=["nom"])
+        served = semi_join(directory, downloads.select(CUSTOMER).distinct(), CUSTOMER, by=["nom"])
         posting = Posting(store, served, downloads, scope=touched)
         posting.post(Upsert(UNUSABLE_DOWNLOADS, unusable(downloads)))
+        announce(store, LEDGER_ROWS, CLOSING_BALANCES, among=downloads)
 
     catch_up(store, "statement_refresh", arrivals(store, STATEMENT_FILES, files_per_batch), post)
 
@@ -87,6 +92,7 @@ def stream_product_append(
 
     def append(batches: DataFrame) -> None:
         append_batches(store, batches, touched_tenants(batches))
+        announce(store, PRODUCT_ROWS, CLOSING_BALANCES, among=batches)
 
     catch_up(store, "product_append", arrivals(store, PRODUCT_BATCHES, files_per_batch), append)
 
@@ -116,47 +122,45 @@ def stream_account_totals(
 ) -> DataFrame:
     """Keep each account's totals and balance current, as ledger rows arrive or jobs post them.
 
-    Delivered rows are added up in the stream's state. An account that a job has replaced is summed
-    afresh from the rows of that change alone.
+    The stream's state adds up two sources: the delivered rows, and the signed totals that every job
+    writes to ``ledger_changes``. So a row counts until a job replaces it, whenever it arrives.
     """
     store = Store(spark, data_dir, store_dir)
-    # A commit enters as a row of no account, which is enough to start a batch.
+    release_changes(store)
+    changes = file_stream(spark, CHANGE, f"{changes_folder(store)}/*", files_per_batch)
     events = arrivals(store, LEDGER_ROWS, files_per_batch).unionByName(
-        store.commits(), allowMissingColumns=True
+        changes.select(*ACCOUNT, F.struct("*").alias("change")), allowMissingColumns=True
     )
 
-    def merge(totals: DataFrame) -> None:
-        current = store.reopened()
-        _take_delivered_totals(current, totals.where("tenant_id IS NOT NULL"))
-        _follow_ledger_changes(current)
+    def merge(sums: DataFrame) -> None:
+        totals = _totals(sums).where("row_count > 0")
+        Store(spark, data_dir, store.root).commit(Replace(ACCOUNT_TOTALS, totals, keys=sums))
 
-    catch_up(store, ACCOUNT_TOTALS.name, _totals(events), merge)
-    return store.reopened().read(ACCOUNT_TOTALS)
+    catch_up(store, ACCOUNT_TOTALS.name, _running_sums(events), merge)
+    return Store(spark, data_dir, store.root).read(ACCOUNT_TOTALS)
 
 
-def _totals(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy(*ACCOUNT).agg(
-        F.count("*").alias("row_count"),
+def _running_sums(events: DataFrame) -> DataFrame:
+    return events.groupBy(*ACCOUNT).agg(
+        F.sum(F.coalesce("change.row_count", F.lit(1))).alias("row_count"),
         *class_totals(),
-        F.max("row_id").alias("last_row_id"),
-        last_balance().alias("balance"),
+        *(money_sum(f"change.{name}").alias(f"changed_{name}") for name in CLASS_TOTALS),
+        F.max("row_id").alias("row_id"),
+        last_balance().alias("solde"),
+        # Only an account's first change can withdraw delivered rows; later ones find its own.
+        F.min_by("change.withdrawn_id", "change.version").alias("withdrawn_id"),
+        F.max_by("change.last.row_id", "change.version").alias("posted_id"),
+        F.max_by("change.last.solde", "change.version").alias("posted_solde"),
     )
 
 
-def _take_delivered_totals(store: Store, totals: DataFrame) -> None:
-    """Delivered rows count unless the store has put others in their place."""
-    change = store.net_change(LEDGER_ROWS, since=0)
-    if isinstance(change, Overwrite):
-        return
-    standing = totals.join(change.keys, ACCOUNT, "left_anti") if change else totals
-    if not standing.isEmpty():
-        store.commit(Upsert(ACCOUNT_TOTALS, standing))
-
-
-def _follow_ledger_changes(store: Store) -> None:
-    followed = store.read(TOTALS_VERSION).first()
-    if change := store.net_change(LEDGER_ROWS, since=followed.version if followed else 0):
-        store.commit(
-            replace(change, table=ACCOUNT_TOTALS, rows=_totals(change.rows)),
-            Overwrite(TOTALS_VERSION, store.spark.sql("SELECT ? AS version", [store.version])),
-        )
+def _totals(sums: DataFrame) -> DataFrame:
+    outdated_up_to = F.greatest("withdrawn_id", "posted_id")
+    delivered_last = F.coalesce(F.col("row_id") > outdated_up_to, F.isnotnull("row_id"))
+    return sums.withColumns(
+        {
+            **{name: F.col(name) + F.col(f"changed_{name}") for name in CLASS_TOTALS},
+            "last_row_id": F.when(delivered_last, F.col("row_id")).otherwise(F.col("posted_id")),
+            "balance": F.when(delivered_last, F.col("solde")).otherwise(F.col("posted_solde")),
+        }
+    )

@@ -3,12 +3,12 @@
 A run takes in the files that have arrived since the last one, in batches of bounded size, and then
 stops, unless ``spark.ardoise.streamInterval`` is set. Spark's checkpoint in the store records
 which files are done. After a crash Spark repeats the last batch, so every batch handler is a merge
-that changes nothing the second time. No stream sets a watermark: a late row counts like any other.
+that changes nothing the second time. No stream drops a late row: it counts like any other.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.operators.core.joins import scan_filter
@@ -20,9 +20,18 @@ from ardoise.sources.tables import Table
 FILES_PER_BATCH = 10_000
 
 
+def file_stream(spark: SparkSession, schema: str, pattern: str, files_per_batch: int) -> DataFrame:
+    """The rows of the Parquet files that match a pattern, as they arrive."""
+    # By default Spark would ignore a file that was written a week before the newest it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+
+
 def arrivals(store: Store, table: Table, files_per_batch: int) -> DataFrame:
     """The rows of an input table, as its files arrive."""
-    return store.stream(table, maxFilesPerTrigger=str(files_per_batch))
+    # As a pattern, the path may be a single file as well as a folder.
+    pattern = f"{store.data_dir}/{{{table.name}.parquet}}"
+    return file_stream(store.spark, table.schema, pattern, files_per_batch)
 
 
 def touched_tenants(batch: DataFrame) -> Column:
@@ -34,7 +43,11 @@ def touched_tenants(batch: DataFrame) -> Column:
 
 
 def catch_up(
-    store: Store, name: str, stream: DataFrame, merge: Callable[[DataFrame], object]
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    merge: Callable[[DataFrame], object],
+    mode: str = "update",
 ) -> None:
     """Hand each batch of the stream to ``merge``, until no input is left.
 
@@ -49,7 +62,7 @@ def catch_up(
     interval = store.spark.conf.get(STREAM_INTERVAL, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .foreachBatch(handle)
         .trigger(**trigger)

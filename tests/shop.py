@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from ardoise.plans import publishing
 from ardoise.sources import tables
 from ardoise.sources.store import Store
 from tests.support import HEADER, deliver, money, rows_of, words_of
@@ -11,8 +12,8 @@ class Shop:
     """Two pharmacies whose three customers each owe 1.00, and the means to add downloads."""
 
     def __init__(self, spark, folder):
-        self.data = folder / "data"
-        self.places = (spark, str(self.data), str(folder / "store"))
+        self.data, self.store = folder / "data", folder / "store"
+        self.places = (spark, str(self.data), str(self.store))
         customers = [(1, "Ana", "1"), (1, "Bo", "2"), (2, "Cy", "1")]
         entries = [
             {"tenant_id": tenant, "nom": nom, "client_key": key, "row_id": at}
@@ -22,7 +23,22 @@ class Shop:
         for table in (tables.CUSTOMER_KEYS, tables.LEDGER_ROWS, tables.CLOSING_BALANCES):
             deliver(self.data, table, [entry | debt for entry in entries])
 
-    def download(self, statement_id, key, day, *lines, tenant_id=1, **logged):
+    def add_customer(self, nom, key):
+        deliver(self.data, tables.CUSTOMER_KEYS, [{"tenant_id": 1, "nom": nom, "client_key": key}])
+
+    def register(self):
+        logins = [{"tenant_id": tenant, "login_email": "a@example.org"} for tenant in (1, 2)]
+        deliver(self.data, tables.PHARMACIES, logins)
+
+    def publish(self):
+        self.register()
+        publishing.store_publish(*self.places)
+
+    def download(self, statement_id, key, day, *lines, **logged):
+        self.log(statement_id, key, day, **logged)
+        deliver(self.data, tables.STATEMENT_WORDS, words_of(statement_id, [HEADER, *lines]))
+
+    def log(self, statement_id, key, day, tenant_id=1, **logged):
         attempt = {
             "statement_id": statement_id,
             "tenant_id": tenant_id,
@@ -33,7 +49,6 @@ class Shop:
             "fetched_at": datetime(2025, 1, day),
         }
         deliver(self.data, tables.STATEMENT_FILES, [attempt | logged])
-        deliver(self.data, tables.STATEMENT_WORDS, words_of(statement_id, [HEADER, *lines]))
 
     def batch(self, batch_id, day, *products, solde_final=None, nom="Ana", tenant_id=1):
         delivery = {
@@ -54,6 +69,13 @@ class Shop:
     def rows(self, table, *columns):
         return rows_of(Store(*self.places).read(table), *columns)
 
+    def published(self, table, *columns):
+        return rows_of(publishing.fetch(Store(*self.places), table), *columns)
+
+    def editions(self):
+        """The pharmacy, table and edition of each published copy."""
+        return set(self.rows(publishing.PUBLISHED_TABLES, *publishing.COPY, "edition"))
+
     def balances(self):
         """The ledger's balances, and the closing balances."""
         stored = (tables.LEDGER_ROWS, tables.CLOSING_BALANCES)

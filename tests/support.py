@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -32,6 +33,29 @@ def session_with(spark, settings: dict[str, str]):
     return session
 
 
+@contextmanager
+def measured(spark, metric: str):
+    """A list that is filled, after the block, with each plan node that has a count, and the count."""
+    log, nodes = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.executionsList().last().executionId()
+
+    first = last_execution() + 1
+    yield nodes
+    for execution in range(first, last_execution() + 1):
+        values = log.executionMetrics(execution)
+        for node in _listed(log.planGraph(execution).allNodes()):
+            named = (each for each in _listed(node.metrics()) if each.name() == metric)
+            counts = (values.get(each.accumulatorId()) for each in named)
+            nodes += [(node.desc(), int(n.get().replace(",", ""))) for n in counts if n.isDefined()]
+
+
+def _listed(scala_sequence) -> list:
+    return [scala_sequence.apply(at) for at in range(scala_sequence.size())]
+
+
 def money(value) -> Decimal:
     return Decimal(str(value)).quantize(Decimal("0.01"))
 

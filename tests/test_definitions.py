@@ -6,6 +6,7 @@ import pytest
 
 from ardoise.catalog import JOBS
 from ardoise.definitions import defined_names
+from ardoise.session import side_session
 from ardoise.settings import HUGE_BYTES
 from tests.support import STRAINED, assert_as_defined, session_with
 
@@ -20,7 +21,7 @@ def comparisons(request, spark, data_root, hostile_dir):
 
     def compare(tables, name):
         session, folder = inputs[tables]
-        assert_as_defined(JOBS[name](session, str(folder)), name, folder)
+        assert_as_defined(JOBS[name](side_session(session), str(folder)), name, folder)
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(5)

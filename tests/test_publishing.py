@@ -6,10 +6,19 @@ from hashlib import sha256
 
 import pytest
 
-from ardoise.plans import publishing
+from ardoise.plans import publishing, refresh
 from ardoise.sources.store import Store, Upsert, VerificationError
-from ardoise.sources.tables import CLOSING_BALANCES, LEDGER_ROWS
-from tests.support import frame, money, rows_of
+from ardoise.sources.tables import (
+    CLOSING_BALANCES,
+    CUSTOMER_KEYS,
+    DIRECTORY_LISTING,
+    LEDGER_ROWS,
+    PRODUCT_ROWS,
+)
+from ardoise.streaming.directory import stream_directory_upsert
+from ardoise.streaming.ledger import stream_product_append, stream_statement_refresh
+from tests.shop import sale
+from tests.support import deliver, frame, money, rows_of
 
 
 @pytest.fixture
@@ -26,7 +35,7 @@ def test_each_pharmacy_reads_its_own_rows_and_only_changes_are_rewritten(spark,
     changed = frame(spark, CLOSING_BALANCES, [{"tenant_id": 2, "nom": "Ana", "solde": money(77)}])
     Store(*places).commit(Upsert(CLOSING_BALANCES, changed))
     publishing.store_publish(*places)
-    assert [path.parts[-2:] for path in published_folders() - first] == [
+    assert [path.parts[-3::2] for path in published_folders() - first] == [
         ("closing_balances", "tenant_id=2")
     ]
 
@@ -49,6 +58,41 @@ def test_a_copy_that_lost_rows_is_not_published(places, monkeypatch):
     assert not Store(*places).exists(publishing.PUBLISHED_TABLES)
 
 
+def test_streams_publish_what_they_change(shop):
+    shop.publish()
+    line = {"tenant_id": 1, "crawl_id": 1, "page_no": 1, "row_no": 1, "url": "/customer/3/"}
+    deliver(shop.data, DIRECTORY_LISTING, [line | {"nom": "Di"}])
+    shop.download(1, "3", 1, sale(5))
+    shop.batch(1, 1, "soap", nom="Di")
+    for stream, table in [
+        (stream_directory_upsert, CUSTOMER_KEYS),
+        (stream_statement_refresh, LEDGER_ROWS),
+        (stream_product_append, PRODUCT_ROWS),
+    ]:
+        stream(*shop.places)
+        assert ("Di",) in shop.published(table, "nom")
+
+
+def test_exporting_one_account_leaves_the_others_listed(shop):
+    def exported():
+        return dict(shop.rows(publishing.EXPORTS, "nom", "edition"))
+
+    publishing.ledger_csv_export(*shop.places)
+    first = exported()
+    publishing.ledger_csv_export(*shop.places, tenant_id=1, nom="Ana")
+    # Bo's statement has no movements, so the reloaded account has no export any more.
+    shop.download(1, "2", 1)
+    refresh.account_reload(*shop.places, tenant_id=1, nom="Bo")
+    now = exported()
+    assert now.keys() == {"Ana", "Cy"} and now["Ana"] != first["Ana"] == now["Cy"]
+    store = Store(*shop.places)
+    assert [row.csv_line for row in publishing.written_export(store, 2, "Cy").collect()] == [
+        "nom,date,reference,libelle,total,solde",
+        "Cy,2020-01-01,,Vente,1.00,1.00",
+    ]
+    assert publishing.written_export(store, 1, "Bo").isEmpty()
+
+
 def test_an_export_reads_back_as_the_account_whatever_its_name(places, tmp_path):
     def read_text(folder):
         return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()

@@ -6,17 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ardoise.operators.accounts import account_blocks, numbered
-from ardoise.operators.core import blocks
+from ardoise.operators.core import blocks, bloom
 from ardoise.operators.core.joins import MAX_RANGED, scan_filter, spread_join
 from ardoise.operators.ledger_audits import rebalance
 from ardoise.operators.statements import Statements
 from ardoise.plans import accounts, downloads, products
 from ardoise.plans.posting import words_of
 from ardoise.settings import BLOCK_ROWS
+from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Store
 from ardoise.sources.tables import CLOSING_BALANCES, STATEMENT_WORDS
 from ardoise.streaming.runner import touched_tenants
-from tests.support import HEADER, deliver, rows_of
+from tests.support import HEADER, deliver, measured, rows_of
 
 ROWS = 30_000
 
@@ -116,7 +117,8 @@ def test_one_account_is_filtered_in_the_scan(spark, data_root, capsys):
 
 
 def test_a_few_statements_are_filtered_in_the_scan(spark, data_root, capsys):
-    words = words_of(Store(spark, data_root / "sf0.01"), spark.range(2, 4).toDF("statement_id"))
+    words = Store(spark, data_root / "sf0.01").read(STATEMENT_WORDS)
+    words = words_of(words, spark.range(2, 4).toDF("statement_id"))
     assert "PushedFilters: [In(statement_id, [2,3])]" in plan_of(words, capsys)
 
 
@@ -124,13 +126,35 @@ def test_many_statements_are_filtered_in_the_scan_by_ranges(spark, tmp_path, cap
     deliver(tmp_path, STATEMENT_WORDS, [{"statement_id": at} for at in range(10_000)])
     store = Store(spark, tmp_path)
     wanted = spark.range(100, 700, 2).union(spark.range(9000, 9400)).toDF("statement_id")
-    words = words_of(store, wanted)
+    words = words_of(store.read(STATEMENT_WORDS), wanted)
     assert "Or(And(GreaterThanOrEqual(statement_id,100),LessThanOrEqual(statement_id,698))" in (
         plan_of(words, capsys)
     )
     assert rows_of(words, "statement_id") == rows_of(wanted)
 
 
+def test_a_hundredth_of_scattered_statements_shuffles_under_three_hundredths_of_the_words(wide):
+    ids = "xxhash64(id div 4) AS statement_id"
+    words = materialize(wide.range(400_000).selectExpr(ids, "int(id % 4) AS page_no"))
+    wanted = materialize(wide.range(0, 400_000, 400).selectExpr(ids))
+    with measured(wide, "shuffle records written") as exchanges:
+        found = rows_of(words_of(words, wanted))
+    assert 4000 < sum(records for _, records in exchanges) < 0.03 * 400_000
+    assert found == rows_of(words.join(wanted, "statement_id"))
+
+
+@pytest.mark.parametrize("max_blocks, most_let_through", [(2**20, 0.005), (30, 0.3), (1, 1)])
+def test_a_bloom_filter_loses_no_key_however_full_it_is(
+    spark, monkeypatch, max_blocks, most_let_through
+):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    rows = spark.range(103_000).selectExpr("id % 7 AS tenant_id", "string(id) AS nom", "id")
+    sifted = bloom.sift(rows, rows.where("id < 3000"), ["tenant_id", "nom"])
+    wanted, others = sifted.selectExpr("count_if(id < 3000)", "count_if(id >= 3000)").first()
+    assert sifted.columns == rows.columns and wanted == 3000
+    assert others <= most_let_through * 100_000
+
+
 def test_a_scan_filter_loses_no_id(spark):
     extremes = spark.sql(f"SELECT explode(array({-(2**63)}L, {2**63 - 1}L, NULL)) AS id")
     for count in (0, 600, MAX_RANGED + 1):

@@ -48,9 +48,9 @@ def test_a_missing_table_is_empty_unless_it_is_an_input(open_store):
 
 
 def test_old_rows_read_as_null_in_a_new_column(open_store, lines):
-    assert open_store().missing_columns(LINES) == ["note"]
+    assert open_store().snapshot(LINES).missing_columns() == ["note"]
     open_store().commit(Append(LINES, lines("c1").withColumn("note", F.lit("new"))))
-    assert open_store().missing_columns(LINES) == []
+    assert open_store().snapshot(LINES).missing_columns() == []
     assert rows_of(open_store().read(LINES).where("place = 1")) == [
         ("a", 1, None),
         ("b", 1, None),

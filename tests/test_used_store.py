@@ -166,7 +166,7 @@ def test_a_sync_can_be_repeated_for_one_pharmacy_and_rebuilds_a_lost_copy(shop,
     assert closings_by_stage(first) == {"directory": 1, "statements": 5, "products": 7}
     published = shop.rows(publishing.PUBLISHED_TABLES, "tenant_id", "table_name", "edition")
 
-    for lost in tmp_path.glob("store/published/*/ledger_rows/tenant_id=2/*.parquet"):
+    for lost in tmp_path.glob("store/published/ledger_rows/*/tenant_id=2/*.parquet"):
         lost.unlink()
     again = sync.store_sync(*shop.places, tenant_id=2)
     ledger = rows_of(again.where("table_name = 'ledger_rows'"), "stage", "row_count")
