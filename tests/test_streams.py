@@ -17,6 +17,8 @@ from ardoise.streaming.pages import earlier_words, stream_page_assembly
 from tests.support import assert_as_defined, deliver, frame, rows_of, words_of
 
 STREAMED = {
+    "stream_post_and_publish": [tables.STATEMENT_FILES, tables.STATEMENT_WORDS],
+    "stream_landing_reconcile": [tables.STATEMENT_FILES, tables.STATEMENT_WORDS],
     "stream_statement_refresh": [tables.STATEMENT_FILES],
     "stream_directory_upsert": [tables.DIRECTORY_LISTING],
     "stream_page_assembly": [tables.STATEMENT_WORDS],
@@ -61,7 +63,7 @@ def crashed_runs(request, spark, hostile_dir, tmp_path_factory):
     """The selected runs, started together: on small tables one stream leaves cores idle."""
     selected = [item for item in request.session.items if "crashed_runs" in item.fixturenames]
     new_folder = tmp_path_factory.mktemp
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(5) as pool:
         yield {
             name: pool.submit(run_with_a_crash, spark, name, hostile_dir, new_folder(name))
             for name in (item.callspec.params["name"] for item in selected)
