@@ -8,35 +8,47 @@ from pyspark.sql import DataFrame
 from ardoise.plans import (
     accounts,
     audits,
+    concurrent,
+    decoding,
     directory,
     downloads,
     history,
+    ledger_changes,
     models,
     products,
     publishing,
+    querying,
     refresh,
+    repair,
     statements,
     sync,
 )
 from ardoise.sources.tables import Table
 from ardoise.streaming import directory as directory_stream
-from ardoise.streaming import ledger, monitoring, pages
+from ardoise.streaming import landings, ledger, monitoring, pages, watchdog
 
 _MODULES = (
     refresh,
+    concurrent,
+    ledger_changes,
     directory,
+    decoding,
     statements,
     downloads,
     accounts,
     audits,
     products,
     publishing,
+    repair,
+    querying,
     sync,
     history,
     models,
     ledger,
     directory_stream,
     pages,
+    landings,
+    watchdog,
     monitoring,
 )
 _JOB_PARAMETERS = ["spark", "data_dir", "store_dir"]
@@ -53,6 +65,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 TABLES: dict[str, Table] = {
     member.name: member
     for module in _MODULES
-    for member in vars(module).values()
-    if isinstance(member, Table)
+    for name, member in vars(module).items()
+    if isinstance(member, Table) and not name.startswith("_")
 } | {table.name: table for targets in history.MIGRATED.values() for table in targets}

@@ -1,7 +1,9 @@
 """The folder in which downloaded statement files land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ardoise.functions.downloads import path_parts
 from ardoise.sources.files import Files
 
 
@@ -15,6 +17,22 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A folder that does not exist yet has no files.
     """
+    return _binary_files(spark, folder).selectExpr("path AS file_path", "length AS size_bytes")
+
+
+def read_files(spark: SparkSession, folder: str, tenant_id: int | None) -> DataFrame:
+    """A pharmacy's files as rows of ``statement_pdfs``. Their paths give id, key and time."""
+    files = _binary_files(spark, folder).select("path", "content", *path_parts("path"))
+    return files.select(
+        F.xxhash64("path").alias("statement_id"),
+        F.lit(tenant_id).cast("bigint").alias("tenant_id"),
+        F.col("path_key").alias("client_key"),
+        F.col("path").alias("file_path"),
+        F.col("started_at").alias("fetched_at"),
+        "content",
+    )
+
+
+def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
     found = [folder] if Files(spark, folder).exists(folder) else []
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(found)
-    return files.selectExpr("path AS file_path", "length AS size_bytes")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(found)
