@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # At this load, about one unwanted row in a thousand gets through.
 KEYS_PER_BLOCK = 32
-# This bounds the broadcast to some 100 MB. Beyond 33 million keys the filter lets more rows through.
+# This bounds the broadcast to some 100 MB. Beyond 33 million keys, more rows get through.
 MAX_BLOCKS = 2**20
 # At this load, nearly a third get through, and the filter is no longer worth building.
 _SATURATED = 128

@@ -1,7 +1,7 @@
 """From the strings that a page draws to its positioned words.
 
-A page may draw its text in any order and in any pieces, so words are found from where the characters
-end up. All steps are windows over one page, after a single shuffle of the strings.
+A page may draw its text in any order and in any pieces, so words are found from where the
+characters end up. All steps are windows over one page, after a single shuffle of the strings.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,5 +68,7 @@ def assemble_words(characters: DataFrame) -> DataFrame:
         .withColumn("word_no", F.count_if("opens_word").over(reading).cast("int"))
         .where("NOT is_blank")
         .groupBy(*PAGE, "word_no")
-        .agg(F.array_join(in_order["char"], "").alias("word"), (F.min("top") / 1e6).alias("top_pos"))
+        .agg(
+            F.array_join(in_order["char"], "").alias("word"), (F.min("top") / 1e6).alias("top_pos")
+        )
     )

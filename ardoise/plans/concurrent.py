@@ -52,7 +52,7 @@ def refresh_and_publish(store: Store) -> None:
 
 
 def published_figures(store: Store) -> DataFrame:
-    """One row per pharmacy, with the counts and sums that were read back from its published store."""
+    """One row per pharmacy, with the counts and sums read back from its published store."""
     figures = (
         F.max(F.when(F.col("table_name") == table.name, F.col(figure))).alias(name)
         for name, (table, figure) in _FIGURES.items()

@@ -109,11 +109,11 @@ def pdf_statement_load(
 
     posted = store.read(POSTED_STATEMENTS)
     due = entries.where("readable").join(posted, [*ACCOUNT, *FETCH_ORDER], "left_anti")
-    downloads = due.withColumns({"http_status": F.lit(HTTP_OK), "request_id": F.expr("bigint(NULL)")})
+    downloads = due.selectExpr("*", f"{HTTP_OK} AS http_status", "bigint(NULL) AS request_id")
     Posting(store, due, downloads, reload=True, words=lambda wanted: words).post(_set_aside(files))
     announce(store, LEDGER_ROWS, CLOSING_BALANCES)
     if failed := entries.where("NOT readable").count():
-        log.warning("%d customers have no readable file; see the table %s", failed, FAILED_FILES.name)
+        log.warning("%d customers have no readable file; see %s", failed, FAILED_FILES.name)
 
     ledgers = accounts.last_balances(store.read(LEDGER_ROWS), money_sum("total").alias("total_sum"))
     outcome = (

@@ -2,11 +2,14 @@
 
 Every change also goes to ``ledger_changes`` in the store, a plain Parquet folder that a file stream
 can read. It gets one row per account, with the totals of the new rows less those of the old. The
-rows are written as a draft, the commit notes the draft's name, and only then is the draft moved into
-the folder. So a failed commit shows nothing, and a draft that a crash leaves behind is moved later.
+rows are written as a draft, the commit notes the draft's name, and only then is the draft moved
+into the folder. So a failed commit shows nothing, and a draft that a crash leaves behind is moved
+later.
 """
 
 from collections.abc import Callable
+from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -19,7 +22,7 @@ from ardoise.sources.pharmacies import ALL_PHARMACIES
 from ardoise.sources.store import Append, Overwrite, Replace, Store
 from ardoise.sources.tables import ACCOUNT, LEDGER_ROWS, Table
 
-# ``last`` is the account's last row after the change, and ``withdrawn_id`` the id of that before it.
+# ``last`` is the account's last row after the change, and ``withdrawn_id`` its last id before.
 CHANGE = (
     "tenant_id bigint, nom string, version int, row_count bigint, total_sales decimal(28,2),"
     " total_payments decimal(28,2), total_credits decimal(28,2), total_returns decimal(28,2),"
@@ -35,27 +38,36 @@ def changes_folder(store: Store) -> str:
 
 
 def commit_ledger(
-    store: Store, rows: DataFrame, accounts: DataFrame, *also: Append | Callable[[], Append]
+    store: Store,
+    rows: DataFrame | Callable[[], DataFrame],
+    accounts: DataFrame,
+    *also: Append | Callable[[], Append],
 ) -> dict[str, int]:
     """Put rows in the place of all that some accounts have, in one commit with any other changes.
 
-    Both frames must be written tables. A small change is added on top of the ledger. Once changes
-    add up to a good part of it, the ledger is written anew, so that readers scan few dead rows; that
-    is left to jobs which have all pharmacies to themselves.
+    Both frames must be written tables; rows that are given as a function are worked out while the
+    other changes are being written. A small change is added on top of the ledger. Once changes add
+    up to a good part of it, the ledger is written anew, so that readers scan few dead rows. That is
+    left to jobs which have all pharmacies to themselves.
     """
     if accounts.isEmpty():
         return store.commit(*also)
-    ledger, rows = store.snapshot(LEDGER_ROWS).of(store.pharmacies), LEDGER_ROWS.conform(rows)
+    ledger = store.snapshot(LEDGER_ROWS).of(store.pharmacies)
     drafts, draft = _drafts(store), uuid4().hex
+    work_out, lock = cache(rows) if callable(rows) else lambda: rows, Lock()
+
+    def new() -> DataFrame:
+        with lock:
+            return LEDGER_ROWS.conform(work_out())
 
     def replacement() -> Append:
-        if store.pharmacies == ALL_PHARMACIES and ledger.is_outgrown_by(rows):
-            return Overwrite(LEDGER_ROWS, ledger.rows(without=accounts).union(rows))
-        return Replace(LEDGER_ROWS, rows, accounts)
+        if store.pharmacies == ALL_PHARMACIES and ledger.is_outgrown_by(new()):
+            return Overwrite(LEDGER_ROWS, ledger.rows(without=accounts).union(new()))
+        return Replace(LEDGER_ROWS, new(), accounts)
 
     def record() -> Append:
         old = semi_join(ledger.near(accounts).rows(), accounts, ACCOUNT, by=["row_id"])
-        _differences(old, rows, store.version + 1).write.parquet(f"{drafts}/{draft}")
+        _differences(old, new(), store.version + 1).write.parquet(f"{drafts}/{draft}")
         return Append(COMMITTED_DRAFTS, store.spark.sql("SELECT ? AS draft", [draft]))
 
     written = store.commit(replacement, record, *also)

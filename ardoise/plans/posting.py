@@ -21,7 +21,7 @@ from ardoise.plans.ledger_changes import commit_ledger
 from ardoise.plans.statements import BALANCE_WARNINGS, REJECTED_LINES, log_warnings
 from ardoise.sources.row_ids import claim_ids
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import Append, Replace, Store, Upsert, side_by_side
+from ardoise.sources.store import Append, Replace, Store, Upsert
 from ardoise.sources.tables import (
     ACCOUNT,
     CLOSING_BALANCES,
@@ -54,7 +54,8 @@ def _cheaper_to_read_all(store: Store, statements: DataFrame) -> bool:
     """Whether picking out the statements' words takes a shuffle that drops under half of them."""
     if fits_broadcast(statements.select(*STATEMENT)):
         return False
-    return 2 * statements.count() > store.snapshot(STATEMENT_FILES).rows().where(is_usable()).count()
+    usable = store.snapshot(STATEMENT_FILES).rows().where(is_usable())
+    return 2 * statements.count() > usable.count()
 
 
 def read_statements(store: Store, statements: DataFrame) -> Statements:
@@ -77,11 +78,12 @@ def _progress(store: Store, scope: Column, revised: DataFrame | None) -> DataFra
             rows = rows.withColumn("revised", F.lit(False))
         else:
             marks = revised.selectExpr(*STATEMENT, "true AS revised")
-            rows = spread_join(rows, marks, STATEMENT, "left", by=ACCOUNT).fillna(False, ["revised"])
+            rows = spread_join(rows, marks, STATEMENT, "left", by=ACCOUNT).fillna(False, "revised")
         return rows.select(*ACCOUNT, F.struct(*columns, "revised").alias(name))
 
     posted = side("rows", POSTED_STATEMENTS, "statement_id", "client_key", *FETCH_ORDER)
-    closings = side("closing", CLOSING_BALANCES, "stated.statement_id", "solde", "stated", "delivered")
+    balances = ("solde", "stated", "delivered")
+    closings = side("closing", CLOSING_BALANCES, "stated.statement_id", *balances)
     return posted.join(closings, ACCOUNT, "full")
 
 
@@ -114,9 +116,10 @@ class Posting:
     account even if it, or a newer one, has been posted before. ``scope`` is a condition on the
     account that all ``accounts`` meet, and spares reading the progress of others.
 
-    ``revised`` lists statements of which more words have arrived. Whatever came from those is worked
-    out again, and a closing balance that they turn out not to state is taken back. ``words`` gives
-    at least the words of the statements in a frame; by default they come from the data folder.
+    ``revised`` lists statements of which more words have arrived. Whatever came from those is
+    worked out again, and a closing balance that they turn out not to state is taken back. ``words``
+    gives at least the words of the statements in a frame; by default they come from the data
+    folder.
 
     Many names can share a key that has many downloads. Both sides are therefore reduced to one row
     per key before they meet, and no account is ever paired with all downloads of its key.
@@ -153,16 +156,11 @@ class Posting:
             Statements(self._words_of(winners)) if self._words else read_statements(store, winners)
         )
         summary = materialize(statements.reconciliation)
-        steps = [
-            lambda: self._new_rows(statements.ledger, winners, summary),
-            lambda: self._changed(self._closings(self._stating(winners, summary))),
-        ]
-        rows, closings = side_by_side(store.spark, lambda step: step(), steps)
         written = commit_ledger(
             store,
-            rows,
+            lambda: self._new_rows(statements.ledger, winners, summary),
             winners,
-            closings,
+            lambda: self._changed(self._closings(self._stating(winners, summary))),
             Upsert(POSTED_STATEMENTS, winners),
             self._findings(REJECTED_LINES, statements.rejected, winners),
             self._findings(BALANCE_WARNINGS, summary.where("status = 'unbalanced'"), winners),
@@ -213,7 +211,8 @@ class Posting:
         counts = summary.where("row_count > 0").select(*STATEMENT, "row_count")
         owners = spread_join(winners.select(*ACCOUNT, *STATEMENT), counts, STATEMENT, by=["nom"])
         owners = materialize(owners)
-        last_id = claim_ids(self._store, LEDGER_ROWS, owners.agg(F.sum("row_count")).first()[0] or 0)
+        count = owners.agg(F.sum("row_count")).first()[0]
+        last_id = claim_ids(self._store, LEDGER_ROWS, count or 0)
         owners = reserve_ids(owners, ACCOUNT, "row_count", after=last_id)
         rows = spread_join(ledger, owners, STATEMENT, by=["line_no"]).withColumns(
             {"row_id": F.col("id_before") + F.col("seq"), "reference": F.lit(None)}

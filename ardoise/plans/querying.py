@@ -63,7 +63,8 @@ def _profile(spark: SparkSession, name: str, pharmacies: DataFrame) -> DataFrame
             F.count("value").alias("distinct_count"),
         )
     )
-    listed = pharmacies.select("tenant_id", F.posexplode(F.lit(columns)).alias("place", "column_name"))
+    names = F.posexplode(F.lit(columns)).alias("place", "column_name")
+    listed = pharmacies.select("tenant_id", names)
     return listed.join(counts, ["tenant_id", "place"], "left").select(
         "tenant_id",
         F.lit(name).alias("table_name"),

@@ -1,15 +1,29 @@
-"""Checking the pharmacies' published stores against their source, and mending those that differ."""
+"""Checking the pharmacies' published stores against their source, and mending those that differ.
 
-from functools import reduce
+Digests are compared from the top down. One pass over each side tells which copies differ, and only
+those are read again. Within them, buckets of accounts are compared, then stripes of an account's
+rows, and only the rows of a stripe that differs are matched one by one, by a hash of all columns.
+"""
+
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.operators.core.digests import differing_rows, row_hash
 from ardoise.operators.core.joins import semi_join
-from ardoise.plans.publishing import COPY, STORE_TABLES, due_copies, fetch, tenants_with, write_copies
+from ardoise.plans.publishing import (
+    COPY,
+    STORE_TABLES,
+    due_copies,
+    fetch,
+    tenants_with,
+    write_copies,
+)
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import Store
+from ardoise.sources.store import Store, side_by_side
 from ardoise.sources.tables import Table
 
 # A copy has this many buckets of accounts, and an account this many stripes of rows.
@@ -28,9 +42,10 @@ def store_repair(
 ) -> DataFrame:
     """Name the accounts whose published rows differ from the source, and rewrite just those copies.
 
-    Gives per pharmacy, table and name the ``missing_rows``, the ``extra_rows`` and the ``rows_after``
-    the repair; an altered row is both missing and extra. A lost or unreadable file counts as empty.
-    The new copies are verified before they take effect. With ``dry_run`` nothing is written.
+    Gives per pharmacy, table and name the ``missing_rows``, the ``extra_rows`` and the
+    ``rows_after`` the repair; an altered row is both missing and extra. A lost or unreadable file
+    counts as empty. The new copies are verified before they take effect. With ``dry_run`` nothing
+    is written.
     """
     store = Store(spark, data_dir, store_dir, tenant_id)
     damaged = due_copies(store, STORE_TABLES, read_back=True)
@@ -38,8 +53,7 @@ def store_repair(
     if not dry_run:
         write_copies(store, damaged)
 
-    published = (_published(store, table, damaged) for table in STORE_TABLES)
-    counted = reduce(DataFrame.union, published).select(*_GROUP, F.lit(1).alias("rows_after"))
+    counted = _hashed_rows(store, damaged, _published).select(*_GROUP, F.lit(1).alias("rows_after"))
     figures = ("missing_rows", "extra_rows", "rows_after")
     # Grouped rather than joined, so that the rows without a name meet as well.
     return (
@@ -55,8 +69,8 @@ def find_damage(store: Store, copies: DataFrame) -> DataFrame:
     """The rows that each account of some copies lacks, and those that it has too many."""
     surplus = F.col("surplus")
     return (
-        suspect_rows(store, copies)
-        .groupBy(*_GROUP, "record")
+        differing_rows(materialize(_hashed_rows(store, copies, _published, _source)), _LEVELS)
+        .groupBy(*_GROUP, "hash")
         .agg(F.sum("sign").alias("surplus"))
         .where(surplus != 0)
         .groupBy(*_GROUP)
@@ -67,10 +81,10 @@ def find_damage(store: Store, copies: DataFrame) -> DataFrame:
     )
 
 
-def suspect_rows(store: Store, copies: DataFrame) -> DataFrame:
-    """The published (``sign`` 1) and source rows (-1) of some copies that no digest clears."""
-    sides = (side(store, table, copies) for table in STORE_TABLES for side in (_published, _source))
-    return differing_rows(reduce(DataFrame.union, sides), _LEVELS)
+def _hashed_rows(store: Store, copies: DataFrame, *sides: Callable) -> DataFrame:
+    """The published (``sign`` 1) or source rows (-1) of some copies, whichever their table."""
+    readers = [partial(side, store, table, copies) for table in STORE_TABLES for side in sides]
+    return reduce(DataFrame.union, side_by_side(store.spark, call, readers))
 
 
 def _published(store: Store, table: Table, copies: DataFrame) -> DataFrame:
@@ -85,7 +99,6 @@ def _source(store: Store, table: Table, copies: DataFrame) -> DataFrame:
 
 
 def _signed(table: Table, rows: DataFrame, sign: int) -> DataFrame:
-    """The rows of any of the tables under the same columns, each whole in its ``record``."""
     return rows.withColumns({"hash": row_hash(table.columns), "account": row_hash(["nom"])}).select(
         "tenant_id",
         F.lit(table.name).alias("table_name"),
@@ -95,5 +108,4 @@ def _signed(table: Table, rows: DataFrame, sign: int) -> DataFrame:
         F.pmod("hash", F.lit(_STRIPES)).alias("stripe"),
         "hash",
         F.lit(sign).alias("sign"),
-        F.to_json(F.struct(*table.columns, "hash")).alias("record"),
     )

@@ -5,8 +5,8 @@
 * When a table is written whole, it is also *bucketed* by account. One account is then one file, and
   dropping replaced accounts needs no shuffle of the table. A long account would make its bucket
   huge, so it is cut into *slices*, each of which goes to a bucket of its own.
-* Those files are sorted in *Z-order* of account and day. A row group then spans few accounts and few
-  days, and its statistics let a reader of either one account or one period pass it by.
+* Those files are sorted in *Z-order* of account and day. A row group then spans few accounts and
+  few days, and its statistics let a reader of either one account or one period pass it by.
 """
 
 import json
@@ -28,11 +28,11 @@ from ardoise.sources.tables import ACCOUNT, Table
 
 PHARMACY_BUCKET, SLICE, Z_ORDER = "pharmacy_bucket", "account_slice", "z_order"
 
-# A folder has one of these numbers of partitions, whichever suits its size. With n of them, they are
-# numbered from n on. So a reader can list where a pharmacy may be without knowing the folder.
+# A folder has one of these numbers of partitions, whichever suits its size. With n of them, they
+# are numbered from n on. So a reader can list where a pharmacy may be without knowing the folder.
 _PARTITION_COUNTS = (8, 16, 32, 64, 128, 256)
 _MIN_BUCKETS, _MAX_BUCKETS = 2, 2**14
-# A row group is one block of rows. A bucket has this many, or a file once buckets are at their most.
+# A row group is one block of rows. A bucket has this many; past the most buckets, a file has.
 _GROUPS_PER_BUCKET = 256
 _SLICES_PER_BUCKET = 4
 _SAMPLES_PER_SLICE, _MIN_SAMPLES = 4, 2048

@@ -135,7 +135,8 @@ def _pages(content: bytes) -> Iterator[tuple]:
         start = content.index(b"\n", bodies[reference[0]][1]) + 1
         end = start + int(at(reference, "/Length"))
         _values(content[end : end + 16], 0, b"endstream")
-        return zlib.decompress(content[start:end]) if at(reference, "/Filter") else content[start:end]
+        data = content[start:end]
+        return zlib.decompress(data) if at(reference, "/Filter") else data
 
     def metrics(font: object) -> tuple[float, list[float]]:
         listed = dict(enumerate(map(at, at(font, "/Widths")), int(at(font, "/FirstChar"))))

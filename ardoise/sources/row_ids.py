@@ -11,7 +11,8 @@ def claim_ids(store: Store, table: Table, count: int) -> int:
     """Reserve ``count`` consecutive ids of a table, and return the one before them.
 
     The first claim starts after the highest id in the table. Each claim is a small file that only
-    one job can create, so jobs that run at once get different ids. Those of a failed job stay unused.
+    one job can create, so jobs that run at once get different ids. Those of a failed job stay
+    unused.
     """
     claims = NumberedFiles(store.spark, f"{store.root}/_row_ids/{table.name}")
     while count:

@@ -116,7 +116,8 @@ class Snapshot:
         """Each key that is replaced after the first layer, with the last version that does so."""
         key = self.table.key
         keys = [] if without is None else [without.select(*key, F.lit(2**31 - 1).alias("_version"))]
-        if listed := [each._replace(rows=each.replaces) for each in self.layers[1:] if each.replaces]:
+        later = self.layers[1:]
+        if listed := [layer._replace(rows=layer.replaces) for layer in later if layer.replaces]:
             keys.append(self._scan(listed, key))
         last = F.max("_version").alias("_replaced_in")
         return reduce(DataFrame.union, keys).groupBy(*key).agg(last)

@@ -207,7 +207,8 @@ class Store:
             is_empty = not any(folder.row_count for folder in folders)
             layers[change.table.name] = earlier if is_empty else [*earlier, layer]
         listed = {name: [layer._asdict() for layer in own] for name, own in layers.items()}
-        if made := self._commits.create(self.version + 1, listed | {"_pharmacies": self.pharmacies}):
+        listed["_pharmacies"] = self.pharmacies
+        if made := self._commits.create(self.version + 1, listed):
             self.version, self._layers = self.version + 1, layers
         return made
 
@@ -230,9 +231,7 @@ class Store:
         is_whole = isinstance(change, Overwrite)
         if is_whole and self.pharmacies != ALL_PHARMACIES:
             raise ValueError(f"only a job for all pharmacies can overwrite {table.name}")
-        form = "partitioned" if table.by_account else "plain"
-        if table.by_account and is_whole and not rows.isEmpty():
-            form = "bucketed"
+        form = ("bucketed" if is_whole else "partitioned") if table.by_account else "plain"
         folder = f"{root}/{table.name}/edition={self.new_edition()}"
         written = [self._write(table, rows, folder, form)]
         if isinstance(change, Replace):

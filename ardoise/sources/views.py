@@ -41,7 +41,7 @@ VIEWS = {
 
 
 def open_views(store: Store) -> None:
-    """Let ``spark.table`` and ``spark.sql`` read the store's pharmacies under the names in ``VIEWS``.
+    """Let ``spark.table`` and ``spark.sql`` read the store's pharmacies by the names in ``VIEWS``.
 
     A table that does not exist yet is there too, without rows.
     """
@@ -58,4 +58,5 @@ def renew_views(store: Store) -> None:
         if root == store.root:
             # Of two jobs that end together, the earlier must not put its older commit back.
             with _lock:
-                open_views(Store(store.spark, store.data_dir, root, Pharmacies(tuple(ids), modulus)))
+                pharmacies = Pharmacies(tuple(ids), modulus)
+                open_views(Store(store.spark, store.data_dir, root, pharmacies))

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ardoise.functions.downloads import is_usable
 from ardoise.operators.accounts import listed_ledger
 from ardoise.operators.core.joins import semi_join
 from ardoise.operators.downloads import unusable
@@ -49,7 +48,7 @@ LANDING_FINDINGS = Table(
 
 
 class _News(NamedTuple):
-    """The ``statements`` that a batch is about, their ``customers``, and all their ``downloads``."""
+    """The statements that a batch is about, their customers, and all downloads of those."""
 
     statements: DataFrame
     customers: DataFrame
@@ -94,7 +93,8 @@ class Landings:
             Upsert(self._log, batch.where("block IS NULL")),
             Upsert(self._blocks, batch.where("block IS NOT NULL")),
         )
-        log, statements = self._store.read(self._log), materialize(batch.select(STATEMENT).distinct())
+        log = self._store.read(self._log)
+        statements = materialize(batch.select(STATEMENT).distinct())
         customers = materialize(
             semi_join(log, statements, STATEMENT, by=STATEMENT).select(CUSTOMER).distinct()
         )
@@ -114,11 +114,11 @@ def stream_post_and_publish(
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Post statements as their pages and log rows trickle in, and keep the published stores current.
+    """Post statements as their pages and log rows trickle in, and keep published stores current.
 
-    An account is posted again whenever more of its statement arrives, and a closing balance that was
-    misread from a part of it is taken back. Returns the published ledgers, with each closing balance
-    as a row with ``seq`` 0.
+    An account is posted again whenever more of its statement arrives, and a closing balance that
+    was misread from a part of it is taken back. Returns the published ledgers, with each closing
+    balance as a row with ``seq`` 0.
     """
     store = Store(spark, data_dir, store_dir)
     landings = Landings(store, "post_and_publish")
@@ -162,7 +162,7 @@ def stream_landing_reconcile(
     landings = Landings(store, "landing_reconcile")
 
     def reconcile(news: _News) -> None:
-        # A newer download takes its customer's accounts from the older ones, so all are judged anew.
+        # A newer download takes its customer's accounts from older ones, so all are judged anew.
         judged = materialize(news.statements.union(news.downloads.select(STATEMENT)).distinct())
         findings = with_accounts_at_stake(
             materialize(landing_findings(news.downloads, landings.blocks_of(judged))),

@@ -9,7 +9,6 @@ that changes nothing the second time. No stream drops a late row: it counts like
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ardoise.operators.core.joins import scan_filter
 from ardoise.settings import STREAM_INTERVAL

@@ -39,8 +39,8 @@ def stream_overdue_landings(
 ) -> DataFrame:
     """List the statements whose log row and first words did not arrive within a time of each other.
 
-    The ``alarm`` is ``no_words`` or ``unlogged`` while one side is missing, and ``late`` once it has
-    come. A statement is listed by the first batch or run after its time is up.
+    The ``alarm`` is ``no_words`` or ``unlogged`` while one side is missing, and ``late`` once it
+    has come. A statement is listed by the first batch or run after its time is up.
     """
     store = Store(spark, data_dir, store_dir)
     return watch_landings(store, F.current_timestamp(), within_seconds, files_per_batch)

@@ -59,7 +59,7 @@ class _SeenWords(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._state = handle.getValueState("seen", f"{_BITS}, files array<string>")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator:
         cells, masks, files = self._state.get() or ([], [], [])
         seen, new_files = dict(zip(cells, masks)), set()
         for row in rows:

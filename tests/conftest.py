@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,9 +20,6 @@ def spark():
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
-        # Hadoop starts a process for every local file it makes; these settings spare most of them.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -55,3 +54,33 @@ def hostile_dir(spark, tmp_path_factory):
 @pytest.fixture
 def shop(spark, tmp_path):
     return Shop(spark, tmp_path)
+
+
+def _own_arguments(item) -> dict | None:
+    """The parameters of a test that needs nothing but a shop, and so can run beside others."""
+    given = item.callspec.params if hasattr(item, "callspec") else {}
+    fixtures = inspect.signature(item.function).parameters.keys() - given.keys()
+    is_plain = {"shop"} <= fixtures <= {"shop", "spark", "tmp_path"}
+    return given if is_plain and not item.get_closest_marker("alone") else None
+
+
+@pytest.fixture(scope="session")
+def shop_runs(request, spark, tmp_path_factory):
+    """The outcomes of all such tests, run together: on tiny tables one job leaves cores idle."""
+
+    def run(item, folder):
+        offered = {"spark": spark, "tmp_path": folder, "shop": Shop(spark, folder)}
+        offered |= _own_arguments(item)
+        item.function(*(offered[name] for name in inspect.signature(item.function).parameters))
+
+    selected = [item for item in request.session.items if _own_arguments(item) is not None]
+    with ThreadPoolExecutor(5) as pool:
+        return {item: pool.submit(run, item, tmp_path_factory.mktemp("shop")) for item in selected}
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if _own_arguments(pyfuncitem) is None:
+        return None
+    pyfuncitem.funcargs["request"].getfixturevalue("shop_runs")[pyfuncitem].result()
+    return True

@@ -35,7 +35,7 @@ def session_with(spark, settings: dict[str, str]):
 
 @contextmanager
 def measured(spark, metric: str):
-    """A list that is filled, after the block, with each plan node that has a count, and the count."""
+    """A list that is filled after the block: each plan node with that count, and its value."""
     log, nodes = spark._jsparkSession.sharedState().statusStore(), []
 
     def last_execution():

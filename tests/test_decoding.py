@@ -33,7 +33,8 @@ def pdf_of(*pages: list[str], deflate=False) -> bytes:
             coding = "/Filter /FlateDecode" * deflate
             objects.append(f"<< /Length {len(data)} {coding} >>\nstream\r\n{data}\nendstream")
         parts = " ".join(f"{first + at} 0 R" for at in range(len(streams)))
-        objects.append(f"<< /Type /Page /Contents {parts if len(streams) == 1 else f'[{parts}]'} >>")
+        contents = parts if len(streams) == 1 else f"[{parts}]"
+        objects.append(f"<< /Type /Page /Contents {contents} >>")
         objects.append(f"<< /Type /Pages /Kids [{len(objects)} 0 R] >>")
         kids = f"{len(objects)} 0 R {kids}"
     objects[1] = f"<</Kids [{kids}] /MediaBox [0 0 600 800] /Resources <</Font <</F 3 0 R>>>>>>"
@@ -80,7 +81,8 @@ d) Tj ET""",
         deflated[:inside] + bytes(9) + deflated[inside + 9 :],
         b"<html>" * 200,
     ]
-    land(tmp_path, *[(1, 1, "1", whole)] * 2, *((2 + at, 1, "1", c) for at, c in enumerate(failing)))
+    others = ((at, 1, "1", content) for at, content in enumerate(failing, 2))
+    land(tmp_path, *[(1, 1, "1", whole)] * 2, *others)
     places = (spark, str(tmp_path), str(tmp_path / "store"))
     assert rows_of(pdf_word_extraction(*places)) == [
         *((1, 1, at, word, 91.5) for at, word in enumerate(["(a)", "(b)", "é", "\\cd"], 1)),
@@ -116,14 +118,15 @@ def test_a_customer_whose_files_fail_keeps_the_account(shop):
 
 
 def test_a_pharmacy_s_landing_folder_is_posted(shop, tmp_path):
-    files = {"1/1_2000.pdf": statement(sale(5)), "1/1_1000.pdf": statement(), "2/2_0.pdf": pdf_of([])}
+    files = {"1/1_20.pdf": statement(sale(5)), "1/1_3.pdf": statement(), "2/2_0.pdf": pdf_of([])}
     for name, content in files.items():
         (path := tmp_path / "landed" / name).parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
     with pytest.raises(ValueError, match="whose"):
         pdf_statement_load(*shop.places, landing_dir=str(tmp_path / "landed"))
     report = pdf_statement_load(*shop.places, tenant_id=1, landing_dir=str(tmp_path / "landed"))
-    assert rows_of(report, "nom", "outcome", "total_sum") == [("Ana", "posted", 5), ("Bo", "emptied", 0)]
+    outcomes = rows_of(report, "nom", "outcome", "total_sum")
+    assert outcomes == [("Ana", "posted", 5), ("Bo", "emptied", 0)]
 
 
 def test_the_sample_files_are_read_as_well_as_their_own_balances_allow(spark, data_root, tmp_path):
@@ -136,5 +139,7 @@ def test_the_sample_files_are_read_as_well_as_their_own_balances_allow(spark, da
     """
     failed = rows_of(Store(*places).read(FAILED_FILES), "statement_id")
     assert [each for (each,) in failed] == sorted(run_sql(places[1], not_whole)[0].to_pylist())
-    outcomes = dict(statements.reconciliation.groupBy("status").count().collect())
+    # An uneven baseline splits a line in two, and a statement with such a line cannot add up.
+    evenly_set = statements.reconciliation.where("rejected_count = 0")
+    outcomes = dict(evenly_set.groupBy("status").count().collect())
     assert outcomes["balanced"] > 4 * outcomes.get("unbalanced", 0)

@@ -1,5 +1,6 @@
 """Words and log rows correct the books and the findings, whenever they arrive."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ardoise.functions.dates import seconds
@@ -53,6 +54,7 @@ def test_a_late_page_corrects_earlier_rows_and_takes_back_a_misread_closing(shop
     assert Store(*shop.places).version == version
 
 
+@pytest.mark.alone
 def test_late_rows_correct_and_withdraw_findings(spark, shop):
     # The stream has to find a place for its state even in a session that keeps it in memory.
     in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"

@@ -1,4 +1,4 @@
-"""A ledger that was written whole is read by partition, bucket and row group. All rows are made up."""
+"""A ledger that was written whole is read by partition, bucket and row group. Rows are made up."""
 
 import re
 from datetime import date, datetime

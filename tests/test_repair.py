@@ -86,14 +86,15 @@ def test_publishing_again_reads_every_copy_back_and_mends_it(published, monkeypa
 
 def test_ids_stay_unique_after_an_altered_copy_is_adopted(published):
     # The pharmacy enters a row under the id that Cy's has, and doubles a line without a name.
-    tamper(published, "ledger_rows", 1, lambda rows: [*rows, rows[0] | {"row_id": 2, "libelle": "+"}])
+    entered = {"row_id": 2, "libelle": "+"}
+    tamper(published, "ledger_rows", 1, lambda rows: [*rows, rows[0] | entered])
     tamper(published, "product_rows", 1, lambda rows: [row for row in rows * 2 if not row["nom"]])
     sync.adopt_published(Store(*published.places))
     published.download(1, "2", 1, sale(5), sale(6))
     refresh.statement_refresh(*published.places, tenant_id=1)
     ids, *movements = zip(*published.rows(LEDGER_ROWS, "row_id", "nom", "libelle"))
     assert len(set(ids)) == 5 and ids[0] == 2
-    assert movements == [("Cy", "Ana", "Ana", "Bo", "Bo"), ("Vente", "Vente", "+", "Vente", "Vente")]
+    assert movements == [("Cy", "Ana", "Ana", "Bo", "Bo"), ("Vente", "Vente", "+", *["Vente"] * 2)]
     assert published.rows(PRODUCT_ROWS, "row_id", "nom") == [(3, None), (4, None)]
 
 

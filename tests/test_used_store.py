@@ -8,7 +8,7 @@ from ardoise.plans import accounts, audits, history, products, publishing, refre
 from ardoise.plans.posting import POSTED_STATEMENTS
 from ardoise.plans.statements import REJECTED_LINES
 from ardoise.sources import tables
-from ardoise.sources.store import Store
+from ardoise.sources.store import Replace, Store
 from ardoise.streaming.ledger import stream_account_totals
 from tests.shop import closing, sale
 from tests.support import deliver, rows_of, session_with, words_of
@@ -66,10 +66,25 @@ def test_streamed_totals_follow_a_refresh(used):
     assert Store(*used).version == version
 
 
+def test_a_wholly_refreshed_ledger_is_read_without_a_join_or_the_old_rows(used, capsys):
+    Store(*used).read(tables.LEDGER_ROWS).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("Location:") == 1 and "ledger_rows.parquet" not in plan and "Join" not in plan
+
+
+@pytest.fixture(scope="module")
+def partly_refreshed(spark, data_root, tmp_path_factory):
+    places = (spark, str(data_root / "sf0.01"), str(tmp_path_factory.mktemp("partly")))
+    store = Store(*places)
+    renewed = store.read(tables.LEDGER_ROWS, 3)
+    store.commit(Replace(tables.LEDGER_ROWS, renewed, keys=renewed))
+    return places
+
+
 @pytest.mark.parametrize(
     "job", [accounts.account_summary, accounts.receivables_aging, accounts.payment_allocation]
 )
-def test_a_refreshed_ledger_is_scanned_twice_at_most(spark, used, job):
+def test_a_partly_refreshed_ledger_is_scanned_twice_at_most(spark, partly_refreshed, job):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     log = session._jsparkSession.sharedState().statusStore()
 
@@ -78,7 +93,7 @@ def test_a_refreshed_ledger_is_scanned_twice_at_most(spark, used, job):
         return log.executionsList().last().executionId()
 
     first = last_execution() + 1
-    job(session, *used[1:]).collect()
+    job(session, *partly_refreshed[1:]).collect()
     scans = 0
     for execution in range(first, last_execution() + 1):
         nodes = log.planGraph(execution).allNodes()
