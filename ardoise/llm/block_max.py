@@ -64,7 +64,8 @@ class BlockMaxIndex:
         dense, (count, rows, terms, weights) = self._split(queries)
         lengths = self._first_run[terms + 1] - self._first_run[terms]
         runs = ranges(self._first_run[terms], lengths)
-        askers, factors, blocks = rows.repeat(lengths), weights.repeat(lengths), self._run_block[runs]
+        askers, factors = rows.repeat(lengths), weights.repeat(lengths)
+        blocks = self._run_block[runs]
         bounds = dense @ self._dense_max.T
         _add_at(bounds, askers * self.blocks + blocks, factors * self._run_max[runs])
 
@@ -79,7 +80,8 @@ class BlockMaxIndex:
             self.blocks_read += len(readers)
             scores = dense[readers] @ self._dense[block].T
             wanted = in_block[block][reads[askers[in_block[block]]]]
-            self._add_runs(scores, reads.cumsum()[askers[wanted]] - 1, runs[wanted], factors[wanted])
+            among_readers = reads.cumsum()[askers[wanted]] - 1
+            self._add_runs(scores, among_readers, runs[wanted], factors[wanted])
             reader, place = np.nonzero(scores >= board.floors[readers, None])
             board.offer(readers[reader], self._numbers[block, place], scores[reader, place])
         return board.best()

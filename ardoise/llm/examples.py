@@ -51,7 +51,7 @@ def sample_examples(
         .join(documents.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
     )
     clean, toxic = (
-        labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples // 2)
+        labelled.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(max_examples // 2)
         for label in (False, True)
     )
     # One text for each id, or an id that many texts share would undo the limit.

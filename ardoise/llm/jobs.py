@@ -29,7 +29,7 @@ CONTEXT_TOKENS = 1024
 SHARDS = 16
 # Every vector whose id is a multiple of this is a query.
 QUERY_STRIDE = 50
-# Mining is tried under label noise: every vector whose id is a multiple of this gets the next class.
+# Mining runs under label noise: each vector whose id is a multiple of this gets the next class.
 NOISE_STRIDE, CLASSES = 7, 10
 # One of this many folds of the labels is held out.
 FOLDS = 5
@@ -52,7 +52,7 @@ FROM scored
 QUALIFY rank <= 5
 """
 
-# What ``repeated_lines`` returns in its first columns, as DuckDB SQL that compares the lines' texts.
+# What ``repeated_lines`` returns in its first columns, as DuckDB SQL that compares whole lines.
 REPEATED_LINES_SQL = r"""
 WITH split AS (
     SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
@@ -91,8 +91,9 @@ WITH usable AS (
     QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
 )
 SELECT anchor_id, positive_id,
-       (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INTEGER
-           AS rank,
+       (row_number() OVER (
+           PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id
+       ))::INTEGER AS rank,
        vec_id AS negative_id, positive_score, score AS negative_score
 FROM positives JOIN scored USING (anchor_id)
 WHERE NOT alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score

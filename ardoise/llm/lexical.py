@@ -3,7 +3,8 @@
 Queries are taken in waves of bounded size. For a wave, one pass over the corpus writes each
 document's length and its counts of the wave's terms, and Spark adds up the corpus statistics from
 these. Tasks then index their documents shard by shard in blocked posting lists (``term_blocks``),
-and carry each query's best scores from one shard to the next. Only those are shuffled, never a text.
+and carry each query's best scores from one shard to the next. Only those are shuffled, never a
+text.
 """
 
 import math
@@ -136,7 +137,11 @@ def _search_wave(
     matching = counted.where("size(terms) > 0").withColumn(
         "damping", F.expr(f"{bm25.k1} * ({100 - bm25.b} + {relative})")
     )
-    return matching.mapInArrow(lambda rows: search_shards(groups.get(), k, block_size, rows), _FOUND)
+
+    def search(batches: Batches) -> Batches:
+        return search_shards(groups.get(), k, block_size, batches)
+
+    return matching.mapInArrow(search, _FOUND)
 
 
 def _count(vocabulary: PerWorker[pa.Array], batches: Batches) -> Batches:

@@ -38,9 +38,9 @@ def keep_bitmaps(
     The bitmap starts with "stays", and ``flips`` lists the line numbers, from 0, at which it
     changes: ``[2, 4]`` drops the third and fourth line, and an empty list none.
 
-    Lines are compared without the white space at their ends and with A to Z in lower case. One of at
-    least ``min_chars`` characters that stands in ``min_documents`` documents stays only in that with
-    the largest id, however often it stands there.
+    Lines are compared without the white space at their ends and with A to Z in lower case. One of
+    at least ``min_chars`` characters that stands in ``min_documents`` documents stays only in that
+    with the largest id, however often it stands there.
 
     A null or empty text is one empty line, and a text may have any length. Repeated rows are one
     document and get the same bitmap. Different texts with one id are different documents, and a

@@ -160,7 +160,7 @@ def schedule_sources(documents: DataFrame, mixture: Mixture | Quotas, seed: int
 def mix_sources(documents: DataFrame, mixture: Mixture | Quotas, seed: int = 0) -> DataFrame:
     """The documents that ``schedule_sources`` puts in the mix, in its order, columns unchanged.
 
-    Only ids and hashes are scheduled. The texts move twice: to meet their positions, and into order.
+    Only ids and hashes are scheduled. The texts move twice: to their positions, and into order.
     """
     whole = row_hash(_exactly(name).cast("string") for name in documents.columns)
     key = {"id_hash": F.xxhash64("doc_id"), "row_hash": whole}

@@ -70,7 +70,7 @@ def mine_hard_negatives(
 
 
 def _positives(placed: DataFrame, anchors: DataFrame, count: int, geometry: Geometry) -> DataFrame:
-    """The list of each anchor's ``positives``. Ordered by label first, most blocks have just one."""
+    """Each anchor's list of ``positives``. Ordered by label first, most blocks have one label."""
     unbounded = anchors.selectExpr(
         "*", f"array({-(2**63)}L) AS lows", f"array({2**63 - 1}L) AS highs"
     )

@@ -66,7 +66,7 @@ def top_k_inner_product(
         raise ValueError("k, the scale and the tile size must be positive")
     vectors, queries = materialize(usable(vectors, scale)), materialize(usable(queries, scale))
     (n_vectors, n_queries), widths = zip(
-        *(side.selectExpr("count(*)", "max(size(embedding))").first() for side in (vectors, queries))
+        *(each.agg(F.count("*"), F.max(F.size("embedding"))).first() for each in (vectors, queries))
     )
     width = BAND * math.ceil(max(each or 1 for each in widths) / BAND)
     side = tile_side(width, tile_bytes)
@@ -90,7 +90,7 @@ def top_k_inner_product(
     best = ranked(search(unseeded, offered.where("column = 0")))
     if columns > 1:
         best = materialize(best)
-        floors = best.where(F.col("rank_no") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        floors = best.where(f"rank_no = {k}").selectExpr("query_id AS vec_id", "score AS floor")
         seeded = (
             asking.join(floors, "vec_id", "left")
             .withColumn("floor", F.coalesce("floor", F.lit(LONG.min)))

@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
 A text is the TF-IDF vector of all its words: the root of a word's count, times its inverse document
-frequency in the whole corpus. Words that are much commoner in toxic examples weigh more, or a text's
-topic would drown the few that matter; none is left out. The nearest examples by exact cosine are
-found in a block-max inverted index, and each votes for its label with the inverse of its distance. A
-logistic curve, fitted on leave-one-out votes among the examples, turns the votes into a probability.
+frequency in the whole corpus. Words that are much commoner in toxic examples weigh more, or a
+text's topic would drown the few that matter; none is left out. The nearest examples by exact cosine
+are found in a block-max inverted index, and each votes for its label with the inverse of its
+distance. A logistic curve, fitted on leave-one-out votes among the examples, turns the votes into a
+probability.
 
 Only the examples are sampled. A word that none of them has cannot change which are nearest, but it
 lengthens the vector. There is no bound on the number of such words, so they are counted and weighed
@@ -63,9 +64,9 @@ def score_toxicity(
 
     The evidence is the telling ``terms`` that the text holds and its ``neighbours``, the nearest
     examples that share a word with it. Of equally near ones, the smaller id comes first. ``labels``
-    has ``doc_id`` and ``toxic`` (0 or 1). A fully telling word weighs ``1 + emphasis`` times as much
-    as another. The two limits bound the sample of labelled rows (see ``sample_examples``), and with
-    it all that is broadcast or collected.
+    has ``doc_id`` and ``toxic`` (0 or 1). A fully telling word weighs ``1 + emphasis`` times as
+    much as another. The two limits bound the sample of labelled rows (see ``sample_examples``), and
+    with it all that is broadcast or collected.
 
     The score depends on the text alone, which may have any length. A text without neighbours, such
     as a null or empty one, scores the share of toxic labels, or 0.5 if there are no labels. Null
@@ -75,7 +76,7 @@ def score_toxicity(
     table gives an empty result.
     """
     if min(neighbours, max_examples // 2, max_example_bytes) < 1 or not emphasis >= 0:
-        raise ValueError("the neighbours and the limits must be positive, the emphasis not negative")
+        raise ValueError("neighbours and limits must be positive, and the emphasis not negative")
     spark = documents.sparkSession
     texts = documents.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
@@ -93,7 +94,7 @@ def score_toxicity(
     score = F.when(F.size("neighbours") > 0, 1 / (1 + F.exp(-margin))).otherwise(prior)
 
     seen_share = F.sqrt(F.col("mass") / (F.col("mass") + F.coalesce("unseen_mass", F.lit(0.0))))
-    exact = F.transform("neighbours", lambda near: near.withField("cosine", near.cosine * seen_share))
+    exact = F.transform("neighbours", lambda it: it.withField("cosine", it.cosine * seen_share))
     return (
         keyed.mapInArrow(partial(_search, index), _FOUND)
         .join(unseen.hint("shuffle_hash"), "key", "left")
@@ -103,7 +104,7 @@ def score_toxicity(
 
 
 def _corpus_statistics(keyed: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, DataFrame]:
-    """The inverse frequencies of the examples' words, and each text's ``unseen_mass`` beyond them."""
+    """The inverse frequencies of the examples' words, and the ``unseen_mass`` of each text."""
     shared = PerWorker(keyed.sparkSession, lambda: vocabulary)
     counted = materialize(
         keyed.mapInArrow(partial(_count_words, shared), _COUNTED)
@@ -131,7 +132,7 @@ def _corpus_statistics(keyed: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarr
 
 
 def _count_words(vocabulary: PerWorker[pa.Array], batches: Batches) -> Batches:
-    """A row with the ``unseen`` words of each text, then one with the task's counts of the others."""
+    """A row with the ``unseen`` words of each text, then one with the task's other counts."""
     names, holders = ["key", "unseen", "counts", "seen", "holders"], None
     for batch in slices(batches, "text", SLICE_BYTES):
         rows, words = split_words(batch["text"])
@@ -256,7 +257,8 @@ def _calibrate(trials: DataFrame, examples: Examples) -> list[float]:
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return shares @ (np.logaddexp(0, margins) - targets * margins) + _RIDGE * weights @ weights / 2
+        penalty = _RIDGE * weights @ weights / 2
+        return shares @ (np.logaddexp(0, margins) - targets * margins) + penalty
 
     weights = np.zeros(3)
     for _ in range(30):

@@ -121,7 +121,7 @@ class VectorBlocks:
         return top_per_key(hits, ["anchor_id", "window"], [F.desc("score"), "vec_id"], k)
 
     def _in_groups(self, anchors: DataFrame) -> DataFrame:
-        """Anchors that lie close together want the same blocks, so they share a ``row`` of tiles."""
+        """Anchors that lie close together want the same blocks, so they share a ``row``."""
         count = math.ceil(anchors.count() / self._geometry.tile_side)
         if count > 1:
             anchors = anchors.repartitionByRange(count, *self._order)

@@ -60,7 +60,7 @@ def test_equals_brute_force_wherever_ranges_and_batches_end(many_ranges, min_doc
 
 def test_a_line_in_every_document_is_shared_out_among_the_tasks(many_ranges, monkeypatch):
     written, materialize = [], lines.materialize
-    monkeypatch.setattr(lines, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    monkeypatch.setattr(lines, "materialize", lambda it: written.append(it) or materialize(it))
     texts = [(i, f"{i}\n{NOTICE}") for i in range(1300)]
     bitmaps = keep_bitmaps(materialize(documents(many_ranges, texts)))
     assert sorted(bitmaps.collect()) == [(i, [1, 2] if i < 1299 else []) for i in range(1300)]

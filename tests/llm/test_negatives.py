@@ -56,7 +56,7 @@ def test_clustered_vectors_equal_brute_force_and_most_blocks_are_not_read(spark,
 
     chosen, scan_filter = [], zone_maps.scan_filter
     monkeypatch.setattr(
-        zone_maps, "scan_filter", lambda blocks: chosen.append(blocks.count()) or scan_filter(blocks)
+        zone_maps, "scan_filter", lambda ids: chosen.append(ids.count()) or scan_filter(ids)
     )
     found = mine_hard_negatives(
         vectors, vectors.where("vec_id % 16 < 2"), block_size=8, tile_bytes=80 * 8 * 8

@@ -50,7 +50,8 @@ class BruteForce:
 
         votes = np.array([self.votes(self.nearest(words, i)) for i, words in self.examples.items()])
         sizes = Counter(labels.values())
-        targets = [(labels[i] * sizes[labels[i]] + 1) / (sizes[labels[i]] + 2) for i in self.examples]
+        own_labels = (labels[i] for i in self.examples)
+        targets = [(label * sizes[label] + 1) / (sizes[label] + 2) for label in own_labels]
         self.weights = np.zeros(3)
         for _ in range(200):
             fitted = 1 / (1 + np.exp(-votes @ self.weights))
