@@ -14,23 +14,15 @@ A fragment is shorter than two windows. That bounds the work on any input, and m
 passage is found as a chain of overlapping repeats.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_128_digest
 
-from ardoise.llm.batches import Batches, batch_of, ranges, slices
-from ardoise.llm.columns import KEY_TYPE, document_key, let, text_bytes
-from ardoise.llm.suffix_array import RollingHash, Subtree, maximal_repeats
+from ardoise.llm.columns import KEY_TYPE, document_key, let, rewrite_texts, text_bytes
+from ardoise.llm.fragments import FOUND, FRAGMENT, Search, list_fragments, scan_shards
 from ardoise.operators.core.bloom import sift
 from ardoise.operators.core.joins import deal_out, spread_join
 from ardoise.sources.scratch import materialize, materialize_result, releasing_shuffles
@@ -41,37 +33,6 @@ MIN_BYTES = 400
 PASSAGE_WORDS, PASSAGE_BYTES = 51, 200
 SHARD_FRAGMENTS = 4096
 
-_ANCHORS_PER_WINDOW = 5
-_WINDOWS_AT_ONCE = 2**16
-# Small shards share a suffix array until they have this many fragments together.
-_FRAGMENTS_AT_ONCE = 128
-_FRAGMENT = f"key {KEY_TYPE}, anchor long, start long, length long, uses long"
-_FOUND = pa.schema(
-    [
-        *((name, pa.int64()) for name in ("doc_id", "digest", "start", "length")),
-        ("repeat_id", pa.binary()),
-        ("occurrences", pa.int64()),
-        ("confirmed", pa.bool_()),
-        ("is_split", pa.bool_()),
-    ]
-)
-
-# The bytes of each distinct fragment, and how often it lies at which doc_id, digest and start.
-_Copies = dict[bytes, Counter[tuple]]
-
-
-class _Search(NamedTuple):
-    """What to look for, and whether to list every occurrence or just what the repeats cover."""
-
-    min_bytes: int
-    listing: bool = False
-    across_documents: bool = False
-
-    @property
-    def holder(self) -> list[str]:
-        """The parts of a place in which two occurrences must differ to make a repeat."""
-        return ["doc_id", "digest"] if self.across_documents else ["doc_id", "digest", "start"]
-
 
 def repeat_groups(
     documents: DataFrame, min_bytes: int = MIN_BYTES, shard_fragments: int = SHARD_FRAGMENTS
@@ -82,7 +43,7 @@ def repeat_groups(
     occurrences. A passage can thus end early, or come in two groups, where further texts share a
     long part of it. Lengths and offsets are in bytes. Odd rows are treated as by ``mark_repeats``.
     """
-    listed = _find(documents, _Search(min_bytes, listing=True), shard_fragments)
+    listed = _find(documents, Search(min_bytes, listing=True), shard_fragments)
     found = materialize(listed.drop("occurrences").distinct())
     spread_by = ["doc_id", "start"]
     first = F.min(F.struct("doc_id", "digest", "start"))["start"].alias("first")
@@ -120,7 +81,7 @@ def mark_repeats(
     have no spans. Repeated rows are copies of each other, whether or not they have an id. An input
     column named ``spans`` is replaced, and an empty table gives an empty result.
     """
-    runs = _runs(documents, _Search(min_bytes), shard_fragments)
+    runs = _runs(documents, Search(min_bytes), shard_fragments)
     return _marked(documents, {"runs": runs}, spans=_merged(F.col("runs")))
 
 
@@ -134,17 +95,17 @@ def survey_repeats(
 ) -> DataFrame:
     """Add the ``spans`` of ``mark_repeats``, and the ``passages`` that other documents share.
 
-    A passage (``start``, ``end``) is a maximal run of at least ``passage_words`` words, each byte of
-    which lies in a string of ``passage_bytes`` that another document holds too. It names the repeat
-    group with which it opens: ``group_id`` is the digest of its first ``passage_bytes``, and
+    A passage (``start``, ``end``) is a maximal run of at least ``passage_words`` words, each byte
+    of which lies in a string of ``passage_bytes`` that another document holds too. It names the
+    repeat group with which it opens: ``group_id`` is the digest of its first ``passage_bytes``, and
     ``occurrences`` counts the places in all texts where these stand.
 
     Rows with the same id and text are one document here. Otherwise odd rows are treated as by
     ``mark_repeats``, and an input column named ``passages`` is replaced as well.
     """
-    across = _Search(passage_bytes, across_documents=True)
+    across = Search(passage_bytes, across_documents=True)
     found = {
-        "runs": _runs(documents, _Search(min_bytes), shard_fragments),
+        "runs": _runs(documents, Search(min_bytes), shard_fragments),
         "shared": _runs(documents, across, shard_fragments, "repeat_id", "occurrences"),
     }
 
@@ -179,8 +140,9 @@ def remove_passages(
 ) -> DataFrame:
     """``remove_repeats`` with a window short enough to see every passage of over 50 words.
 
-    Such a window also finds stock phrases. So a repeated run is cut only if it has ``passage_words``
-    words, or is twice as long as the window, which serves for scripts without spaces.
+    Such a window also finds stock phrases. So a repeated run is cut only if it has
+    ``passage_words`` words, or is twice as long as the window, which serves for scripts without
+    spaces.
     """
 
     def long_enough(data: Column) -> Column:
@@ -198,15 +160,11 @@ def remove_passages(
 
 
 def _cut(documents: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    others = F.struct("*").withField("text", F.lit(""))
-    marked = mark(documents.select("doc_id", "text", others.alias("others")))
     remaining = remaining_bytes(whole_characters=True).cast("string")
-    text = F.when(F.size("spans") > 0, remaining).otherwise(F.col("text"))
-    columns = {name: F.col("others")[name] for name in documents.columns} | {"text": text}
-    return marked.select(*(column.alias(name) for name, column in columns.items()))
+    return rewrite_texts(documents, mark, F.when(F.size("spans") > 0, remaining))
 
 
-def _runs(documents: DataFrame, search: _Search, shard_fragments: int, *more: str) -> DataFrame:
+def _runs(documents: DataFrame, search: Search, shard_fragments: int, *more: str) -> DataFrame:
     """For each ``key`` of a document with repeats, the runs that were ``found`` in it."""
     run = F.struct("start", (F.col("start") + F.col("length")).alias("end"), *more)
     found = _find(documents, search, shard_fragments)
@@ -282,7 +240,7 @@ def _merged(runs: Column, more: Callable[[Column], list[Column]] = lambda run: [
     )
 
 
-def _find(documents: DataFrame, search: _Search, shard_fragments: int) -> DataFrame:
+def _find(documents: DataFrame, search: Search, shard_fragments: int) -> DataFrame:
     """Where repeats lie, each place with the ``repeat_id`` and ``occurrences`` of its group."""
     if min(search.min_bytes, shard_fragments) < 1:
         raise ValueError("min_bytes and shard_fragments must be positive")
@@ -291,14 +249,14 @@ def _find(documents: DataFrame, search: _Search, shard_fragments: int) -> DataFr
         return materialize_result(_scan_corpus, documents, search, shard_fragments)
 
 
-def _scan_corpus(documents: DataFrame, search: _Search, shard_fragments: int) -> DataFrame:
+def _scan_corpus(documents: DataFrame, search: Search, shard_fragments: int) -> DataFrame:
     texts = documents.where(F.octet_length("text") >= search.min_bytes).select(
         document_key().alias("key"), text_bytes().alias("data")
     )
     found = materialize(
         deal_out(_shared_fragments(texts, search.min_bytes, shard_fragments), ["anchor", "shard"])
         .sortWithinPartitions("anchor", "shard")
-        .mapInArrow(partial(_scan_shards, search), from_arrow_schema(_FOUND))
+        .mapInArrow(partial(scan_shards, search), from_arrow_schema(FOUND))
     )
     whole, split = found.where("NOT is_split"), found.where("is_split")
     if not split.isEmpty():
@@ -306,7 +264,7 @@ def _scan_corpus(documents: DataFrame, search: _Search, shard_fragments: int) ->
     return whole.drop("confirmed", "is_split")
 
 
-def _matched_across_shards(found: DataFrame, search: _Search) -> DataFrame:
+def _matched_across_shards(found: DataFrame, search: Search) -> DataFrame:
     holder = F.xxhash64(*search.holder)
     recurs = F.bool_or("confirmed") | (F.min(holder) != F.max(holder))
     totals = found.groupBy("repeat_id").agg(
@@ -319,7 +277,7 @@ def _matched_across_shards(found: DataFrame, search: _Search) -> DataFrame:
 
 def _shared_fragments(texts: DataFrame, min_bytes: int, shard_fragments: int) -> DataFrame:
     """The fragments whose anchor occurs more than once, with their shard and their bytes."""
-    fragments = materialize(texts.mapInArrow(partial(_list_fragments, min_bytes), _FRAGMENT))
+    fragments = materialize(texts.mapInArrow(partial(list_fragments, min_bytes), FRAGMENT))
     shared = materialize(
         fragments.groupBy("anchor")
         .agg(F.sum("uses").alias("uses"))
@@ -346,174 +304,3 @@ def _shared_fragments(texts: DataFrame, min_bytes: int, shard_fragments: int) ->
 
     holding = sift(texts, wanted, ["key"]).join(wanted.hint("shuffle_hash"), "key")
     return holding.select(F.inline_outer(F.transform("wanted", cut)))
-
-
-def _list_fragments(min_bytes: int, batches: Batches) -> Batches:
-    hasher = RollingHash()
-    for batch in slices(batches, "data", 2**22):
-        rows, found = [], []
-        for row, text in enumerate(batch["data"]):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            for first in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
-                stretch = data[first : first + _WINDOWS_AT_ONCE + min_bytes - 1]
-                anchors, starts, lengths, uses = _fragments(stretch, min_bytes, hasher)
-                rows.append(np.full(len(starts), row))
-                found.append((anchors.view(np.int64), first + starts, lengths, uses))
-        columns = [batch["key"].take(np.concatenate(rows)), *map(np.concatenate, zip(*found))]
-        yield pa.record_batch(columns, ["key", "anchor", "start", "length", "uses"])
-
-
-def _fragments(data: np.ndarray, min_bytes: int, hasher: RollingHash) -> tuple[np.ndarray, ...]:
-    """Anchor, start and length of each fragment, and how often its anchor stands in it."""
-    width = max(1, min_bytes // _ANCHORS_PER_WINDOW)
-    hashes = least = hasher(data, width)
-    reach, per_window = 1, min_bytes - width + 1
-    while reach < per_window:
-        step = min(reach, per_window - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-
-    edges = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]])
-    if np.diff(edges).max() > min_bytes:
-        cuts = (np.arange(low, high, min_bytes) for low, high in zip(edges, edges[1:]))
-        edges = np.concatenate([*cuts, edges[-1:]])
-    starts, ends = edges[:-1], edges[1:]
-    # Two windows of one fragment can only be equal if its anchor stands in it more than once.
-    anchors, sizes = least[starts], ends - starts + per_window - 1
-    is_anchor = hashes[ranges(starts, sizes)] == anchors.repeat(sizes)
-    uses = np.add.reduceat(is_anchor, sizes.cumsum() - sizes, dtype=np.int64)
-    return anchors, starts, ends - starts + min_bytes - 1, uses
-
-
-def _scan_shards(search: _Search, batches: Batches) -> Batches:
-    hasher = RollingHash()
-    found = (
-        (*row, is_split)
-        for copies, is_split in _pools(batches)
-        for row in _scan_pool(copies, is_split, search, hasher)
-    )
-    for rows in batched(found, 2**15):
-        yield batch_of(rows, _FOUND)
-
-
-def _pools(batches: Batches) -> Iterator[tuple[_Copies, bool]]:
-    """The fragments of whole shards, and whether they are one shard of a split anchor.
-
-    Fragments of different anchors have no window in common, so pooling them changes no repeat.
-    """
-    fragments = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    pool, pooled = defaultdict(Counter), 0
-    for (_, _, is_split), shard in groupby(fragments, itemgetter(0, 1, 2)):
-        copies = defaultdict(Counter) if is_split else pool
-        for fragment in shard:
-            copies[fragment[3]][fragment[4:]] += 1
-            pooled += not is_split
-        if is_split:
-            yield copies, True
-        elif pooled >= _FRAGMENTS_AT_ONCE:
-            yield pool, False
-            pool, pooled = defaultdict(Counter), 0
-    if pool:
-        yield pool, False
-
-
-def _scan_pool(
-    copies: _Copies, is_split: bool, search: _Search, hasher: RollingHash
-) -> Iterator[tuple]:
-    if is_split:
-        yield from _windows(copies, search)
-        if search.listing:
-            # A group of this shard would lack the occurrences in its sibling shards.
-            return
-
-    # Two copies of a fragment show all that any number would, so the second stands for the rest.
-    strings, places, weights = [], [], []
-    for data, seen in copies.items():
-        first, *others = seen
-        for group, weight in ([first], 1), (others, seen.total() - 1):
-            if weight:
-                strings.append(data)
-                places.append(group)
-                weights.append(weight)
-
-    subtrees = maximal_repeats(strings, search.min_bytes, hasher)
-    if search.across_documents:
-        subtrees = _in_several_documents(subtrees, places)
-    if search.listing:
-        repeats = _all_occurrences(strings, subtrees)
-    else:
-        repeats = _covered_runs(strings, subtrees, weights, search.min_bytes)
-    for string, at, length, repeat_id, occurrences in repeats:
-        # The windows of a split anchor have counted these occurrences already.
-        counted = 0 if is_split else occurrences
-        for doc_id, digest, start in places[string]:
-            yield doc_id, digest, start + at, length, repeat_id, counted, True
-
-
-def _windows(copies: _Copies, search: _Search) -> Iterator[tuple]:
-    """The windows of a shard by their digests, with how often each occurs in it.
-
-    Unless all are listed, only the places of a window's first holder are given: if it has a second,
-    the shard's own scan marks them all.
-    """
-    width, parts = search.min_bytes, 0 if search.listing else len(search.holder)
-    counts, first_holders, places = Counter(), {}, []
-    for data, seen in copies.items():
-        by_holder, total = defaultdict(list), seen.total()
-        for place in seen:
-            by_holder[place[:parts]].append(place)
-        first = next(iter(by_holder))
-        for at in range(len(data) - width + 1):
-            window = xxh3_128_digest(data[at : at + width])
-            counts[window] += total
-            if held := by_holder.get(first_holders.setdefault(window, first)):
-                places.append((window, at, held))
-    for window, at, held in places:
-        for doc_id, digest, start in held:
-            yield doc_id, digest, start + at, width, window, counts.pop(window, 0), False
-
-
-def _in_several_documents(subtrees: Iterable[Subtree], places: list[list]) -> Iterator[Subtree]:
-    """The subtrees without the repeats that stay within one document."""
-    holders = [{place[:2] for place in own} for own in places]
-
-    def is_shared(suffixes: list[tuple[int, int]]) -> bool:
-        everyone = (holder for string, _ in suffixes for holder in holders[string])
-        first = next(everyone)
-        return any(holder != first for holder in everyone)
-
-    for suffixes, repeats in subtrees:
-        shared = [(n, low, high) for n, low, high in repeats if is_shared(suffixes[low:high])]
-        yield Subtree(suffixes, shared)
-
-
-def _all_occurrences(strings: list[bytes], subtrees: Iterable[Subtree]) -> Iterator[tuple]:
-    for suffixes, repeats in subtrees:
-        for length, low, high in repeats:
-            string, at = suffixes[low]
-            repeat_id = xxh3_128_digest(strings[string][at : at + length])
-            yield from ((*suffix, length, repeat_id, 0) for suffix in suffixes[low:high])
-
-
-def _covered_runs(
-    strings: list[bytes], subtrees: Iterable[Subtree], weights: list[int], min_bytes: int
-) -> Iterator[tuple]:
-    """What the repeats cover. All windows of a fragment overlap, so that is one run at most.
-
-    A run comes with the group of its first window, which is the widest interval around that suffix.
-    """
-    openings: dict[int, tuple[int, int]] = {}
-    ends: dict[int, int] = {}
-    for suffixes, repeats in subtrees:
-        longest, widest = [0] * len(suffixes), [0] * len(suffixes)
-        for length, low, high in reversed(repeats):
-            longest[low:high] = [length] * (high - low)
-            if not widest[low]:
-                size = sum(weights[string] for string, _ in suffixes[low:high])
-                widest[low:high] = [size] * (high - low)
-        for (string, at), length, size in zip(suffixes, longest, widest):
-            if length:
-                openings[string] = min(openings.get(string, (at, size)), (at, size))
-                ends[string] = max(ends.get(string, 0), at + length)
-    for string, (start, size) in openings.items():
-        window = xxh3_128_digest(strings[string][start : start + min_bytes])
-        yield string, start, ends[string] - start, window, size
