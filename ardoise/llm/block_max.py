@@ -36,32 +36,33 @@ class BlockMaxIndex:
         self._size, self.blocks = block_size, -(-vectors.count // block_size)
         self.blocks_read = 0
         commonest = np.argsort(-np.bincount(vectors.terms, minlength=n_terms))[:_DENSE_TERMS]
-        self._dense_terms, self._column = len(commonest), np.full(n_terms, -1)
+        self._dense_terms, self._column = len(commonest), np.full(n_terms, -1, np.int16)
         self._column[commonest] = np.arange(len(commonest))
-        dense, (_, rows, terms, weights) = self._split(vectors)
 
-        order = np.lexsort([*np.packbits(dense > 0, axis=1).T[::-1], kinds])
-        spare = (0, self.blocks * block_size - vectors.count)
-        shape = (self.blocks, block_size)
-        self._numbers = np.pad(order, spare).reshape(shape)
-        self._dense = np.pad(dense[order], [spare, (0, 0)]).reshape(*shape, len(commonest))
+        holds = self._common(vectors._replace(weights=vectors.weights > 0))
+        order = np.lexsort([*np.packbits(holds, axis=1).T[::-1], kinds])
+        shape, room = (self.blocks, block_size), self.blocks * block_size
+        self._numbers = np.pad(order, (0, room - vectors.count)).reshape(shape)
+        placed = vectors._replace(count=room, rows=order.argsort().astype(np.int32)[vectors.rows])
+        self._index_runs(self._rare(placed), n_terms)
+        self._dense = self._common(placed).reshape(*shape, len(commonest))
         self._dense_max = self._dense.max(axis=1)
 
-        # A run is the postings of one of the other terms in one block.
-        blocks, places = np.divmod(order.argsort()[rows], block_size)
-        keys = terms * self.blocks + blocks
-        by_run = keys.argsort()
-        self._places, self._weights = places[by_run].astype(np.int16), weights[by_run]
-        runs, self._run_start, self._run_length = np.unique(
-            keys[by_run], return_index=True, return_counts=True
-        )
-        self._run_block = blocks[by_run][self._run_start].astype(np.min_scalar_type(self.blocks))
-        self._run_max = np.maximum.reduceat(self._weights, self._run_start)
-        self._first_run = runs.searchsorted(np.arange(n_terms + 1) * self.blocks)
+    def _index_runs(self, rare: SparseVectors, n_terms: int) -> None:
+        """A run is the postings of one of the other terms in one block."""
+        by_run = np.lexsort((rare.rows, rare.terms))
+        terms, (blocks, places) = rare.terms[by_run], np.divmod(rare.rows[by_run], self._size)
+        self._places, self._weights = places.astype(np.int16), rare.weights[by_run]
+        starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
+        self._run_start = starts.astype(np.int32)
+        self._run_length = np.diff(starts, append=len(terms)).astype(np.int32)
+        self._run_block = blocks[starts].astype(np.min_scalar_type(self.blocks))
+        self._run_max = np.maximum.reduceat(self._weights, starts)
+        self._first_run = terms[starts].searchsorted(np.arange(n_terms + 1))
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, vector and score of the best vectors that share a term; earlier ones win ties."""
-        dense, (count, rows, terms, weights) = self._split(queries)
+        dense, (count, rows, terms, weights) = self._common(queries), self._rare(queries)
         lengths = self._first_run[terms + 1] - self._first_run[terms]
         runs = ranges(self._first_run[terms], lengths)
         askers, factors = rows.repeat(lengths), weights.repeat(lengths)
@@ -86,12 +87,16 @@ class BlockMaxIndex:
             board.offer(readers[reader], self._numbers[block, place], scores[reader, place])
         return board.best()
 
-    def _split(self, vectors: SparseVectors) -> tuple[np.ndarray, SparseVectors]:
-        """The weights of the commonest terms as a matrix, and all others as they were."""
+    def _common(self, vectors: SparseVectors) -> np.ndarray:
+        """The weights of the commonest terms, as a matrix."""
         columns = self._column[vectors.terms]
-        common, dense = columns >= 0, np.zeros((vectors.count, self._dense_terms))
-        dense[vectors.rows[common], columns[common]] = vectors.weights[common]
-        return dense, SparseVectors(vectors.count, *(values[~common] for values in vectors[1:]))
+        dense = np.zeros((vectors.count, self._dense_terms), vectors.weights.dtype)
+        dense[vectors.rows[columns >= 0], columns[columns >= 0]] = vectors.weights[columns >= 0]
+        return dense
+
+    def _rare(self, vectors: SparseVectors) -> SparseVectors:
+        rare = self._column[vectors.terms] < 0
+        return SparseVectors(vectors.count, *(values[rare] for values in vectors[1:]))
 
     def _add_runs(
         self, scores: np.ndarray, readers: np.ndarray, runs: np.ndarray, factors: np.ndarray

@@ -64,11 +64,12 @@ def sample_examples(
 
     sample = sample.filter(pa.array(_are_originals(sample), pa.bool_()))
     rows, words = split_words(sample["text"].combine_chunks())
+    counted, _ = count_terms(rows, words, words.dictionary)
     return Examples(
         sample["doc_id"].to_numpy(),
         sample["toxic"].to_numpy(),
         words.dictionary,
-        count_terms(rows, words, words.dictionary)[0],
+        TermCounts(*(column.astype(np.int32) for column in counted)),
         tuple(labelled.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first()),
     )
 

@@ -23,7 +23,7 @@ from ardoise.llm.batches import Batches, lists_of, slices
 from ardoise.llm.block_max import BlockMaxIndex, SparseVectors
 from ardoise.llm.columns import KEY_TYPE, document_key
 from ardoise.llm.examples import Examples, sample_examples, split_words
-from ardoise.llm.terms import SLICE_BYTES, TermCounts, count_terms
+from ardoise.llm.terms import TermCounts, count_terms
 from ardoise.llm.workers import PerWorker
 from ardoise.operators.core.joins import spread_join
 from ardoise.sources.scratch import materialize, releasing_shuffles
@@ -39,7 +39,7 @@ _PLACES = 26
 # Added to every cosine distance, so that an equal text does not outvote all others.
 _LEAST_DISTANCE = 0.1
 _RIDGE = 0.01
-_TEXTS_AT_ONCE = 512
+_TEXTS_AT_ONCE, _BYTES_AT_ONCE = 384, 2**20
 
 _COUNTED = (
     f"key {KEY_TYPE}, unseen array<string>, counts array<long>,"
@@ -131,10 +131,17 @@ def _corpus_statistics(keyed: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarr
     return listed.sort_by("seen")["idf"].to_numpy(), by_text
 
 
+def _few_texts(batches: Batches) -> Batches:
+    """Small slices, since a worker holds the index as well as the words of a slice."""
+    for batch in slices(batches, "text", _BYTES_AT_ONCE):
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _count_words(vocabulary: PerWorker[pa.Array], batches: Batches) -> Batches:
     """A row with the ``unseen`` words of each text, then one with the task's other counts."""
     names, holders = ["key", "unseen", "counts", "seen", "holders"], None
-    for batch in slices(batches, "text", SLICE_BYTES):
+    for batch in _few_texts(batches):
         rows, words = split_words(batch["text"])
         seen, unseen = count_terms(rows, words, vocabulary.get())
         held = np.bincount(seen.terms, minlength=len(vocabulary.get()))
@@ -195,10 +202,16 @@ class ExampleIndex:
     def _vectors(
         self, count: int, words: TermCounts, telling: np.ndarray
     ) -> tuple[SparseVectors, np.ndarray]:
-        weights = np.sqrt(words.counts) * self._idf[words.terms] * (1 + self._emphasis * telling)
+        # Worked out in place, as the examples have a million weights.
+        weights = 1 + self._emphasis * telling
+        weights *= self._idf[words.terms]
+        weights *= np.sqrt(words.counts)
         mass = np.bincount(words.rows, weights**2, count).astype(float)
-        unit = np.ceil(weights / np.sqrt(mass)[words.rows] * 2**_PLACES) / 2**_PLACES
-        return SparseVectors(count, words.rows, words.terms, unit), mass
+        weights *= 2**_PLACES
+        weights /= np.sqrt(mass)[words.rows]
+        np.ceil(weights, out=weights)
+        weights /= 2**_PLACES
+        return SparseVectors(count, words.rows, words.terms, weights), mass
 
 
 def _telling(holders: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -220,7 +233,7 @@ def _of_rows(words: TermCounts, first: int, end: int) -> TermCounts:
 
 
 def _search(index: PerWorker[ExampleIndex], batches: Batches) -> Batches:
-    for batch in slices(batches, "text", SLICE_BYTES):
+    for batch in _few_texts(batches):
         words, _ = count_terms(*split_words(batch["text"]), index.get().examples.vocabulary)
         for first in range(0, len(batch), _TEXTS_AT_ONCE):
             end = first + _TEXTS_AT_ONCE
