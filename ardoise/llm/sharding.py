@@ -5,11 +5,16 @@ to each shard would follow the multivariate hypergeometric distribution. So that
 first. Each partition then permutes its own rows and hands out the drawn numbers, and each shard
 permutes what it receives. Every arrangement of the rows is equally likely.
 
-Partitions are defined by a hash of the id rather than by the files, and all chance comes from
-seeded hashes, so retries and other cluster sizes give the same result. Only built-in Spark
-functions are used, for the matrix too.
+Partitions are never Spark's own, which change with the cluster. For whole Parquet files, a
+partition is a file, and its rows are permuted where they lie, by a keyed bijection of their row
+numbers: the texts are shuffled once. Any other input is partitioned by a hash of the id, which
+takes a second shuffle. All chance comes from seeded hashes, so retries and other cluster sizes give
+the same result. Only built-in Spark functions are used, for the matrix too.
 """
 
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +23,12 @@ from ardoise.llm.ordering import bucket_count, number_at_random
 from ardoise.operators.core.joins import deal_out
 from ardoise.sources.scratch import materialize
 
+# The matrix is broadcast to the files. With more cells than this, partitions go by hash instead.
+_MAX_CELLS = 2**24
+# A shard permutes what it receives in buckets of about this many stored bytes.
+_BUCKET_BYTES = 2**24
+# Swap-or-not is as good as a random permutation after about this many rounds per bit of its size.
+_ROUNDS_PER_BIT = 6
 # A draw looks this many times the root of its size to either side of its mean. By Hoeffding's
 # inequality, all outcomes beyond have a probability below 1e-21 together.
 _REACH = 5
@@ -25,36 +36,100 @@ _REACH = 5
 _LEVELS_PER_STAGE = 5
 
 
+class _Permuted(NamedTuple):
+    """Each ``row`` with its ``partition`` and its ``rank`` there, from 0, in a random order."""
+
+    rows: DataFrame
+    # The ``count`` of each non-empty ``partition``, and a power of two above all their numbers.
+    sizes: DataFrame
+    partitions: int
+    stored_bytes: int = 0
+
+
 def shard_documents(documents: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     """Add ``shard``, and ``slot``: the place within the shard, gapless from 0.
 
     Shard sizes differ by one row at most, the first shards being the larger. Texts are not read, so
-    equal texts part like any others. Null ids and repeated rows get slots of their own. Input
-    columns named like the added ones are replaced, and an empty table gives an empty result.
+    null, empty, very long and equal texts part like any others. Null ids and repeated rows get
+    slots of their own. Input columns named like the added ones are replaced, and an empty table
+    gives an empty result.
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, not {shards}")
-    partitions = bucket_count(documents.count())
-    rows = documents.drop("shard", "slot").select(
-        F.struct("*").alias("row"),
-        "doc_id",
-        F.pmod(F.xxhash64("doc_id"), F.lit(partitions)).alias("partition"),
-    )
-    sizes = rows.groupBy("partition").count()
-    matrix = materialize(communication_matrix(sizes, partitions, shards, seed))
-
-    lot = F.xxhash64(F.lit(seed), "doc_id")
-    local_order = Window.partitionBy("partition").orderBy(lot, "doc_id")
-    sent = (
-        rows.join(matrix.select("partition", _running_totals("quota").alias("ends")), "partition")
-        .withColumn("rank", F.row_number().over(local_order))
-        .withColumn("shard", F.size(F.filter("ends", lambda end: end < F.col("rank"))))
-    )
-    buckets = max(1, 4 * partitions // shards)
-    received = number_at_random(sent, "shard", ["partition", "rank"], seed, buckets)
+    kept = documents.drop("shard", "slot")
+    local = _permuted_in_files(kept, _MAX_CELLS // shards, seed) or _permuted_by_hash(kept, seed)
+    matrix = communication_matrix(local.sizes, local.partitions, shards, seed)
+    ends = materialize(matrix.select("partition", _running_totals("quota").alias("ends")))
+    if local.partitions * shards <= _MAX_CELLS:
+        ends = F.broadcast(ends)
+
+    shard = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
+    sent = local.rows.join(ends, "partition").withColumn("shard", shard).drop("ends")
+    buckets = max(4 * bucket_count(documents.count()), local.stored_bytes // _BUCKET_BYTES)
+    received = number_at_random(sent, "shard", ["partition", "rank"], seed, buckets // shards + 1)
     return received.select("row.*", "shard", F.col("number").alias("slot"))
 
 
+def _permuted_in_files(documents: DataFrame, max_files: int, seed: int) -> _Permuted | None:
+    """None unless the documents are every row of their files, each once."""
+    try:
+        origin = documents.metadataColumn("_metadata")
+        rows = documents.select(
+            F.struct("*").alias("row"),
+            F.xxhash64(origin["file_path"]).alias("file"),
+            *(origin[name].alias(name) for name in ("file_name", "file_size", "row_index")),
+        )
+    except AnalysisException:
+        return None
+    files = materialize(
+        rows.groupBy("file", "file_name", "file_size").agg(
+            F.count("*").alias("count"),
+            F.count_distinct("row_index").alias("distinct"),
+            F.max("row_index").alias("last"),
+        )
+    )
+    count, whole, longest, stored_bytes = files.selectExpr(
+        "count(*)", "every(count = distinct AND count = last + 1)", "max(count)", "sum(file_size)"
+    ).first()
+    partitions = 1 << (count - 1).bit_length()
+    if not whole or partitions > max_files:
+        return None
+
+    number = F.row_number().over(Window.orderBy("file_name", "file")) - 1
+    sizes = materialize(files.select("file", "count", number.cast("long").alias("partition")))
+    key = F.xxhash64(F.lit(seed), "partition")
+    rounds = _ROUNDS_PER_BIT * max(longest.bit_length(), 8)
+    rank = swap_or_not(F.col("row_index"), F.col("count"), key, rounds)
+    # A generator keeps the optimizer from copying the costly expression to wherever it is used.
+    once = F.explode_outer(F.array(rank))
+    ranked = rows.join(F.broadcast(sizes), "file").withColumn("rank", once)
+    return _Permuted(ranked.select("row", "partition", "rank"), sizes, partitions, stored_bytes)
+
+
+def _permuted_by_hash(documents: DataFrame, seed: int) -> _Permuted:
+    partitions = bucket_count(documents.count())
+    partition = F.pmod(F.xxhash64("doc_id"), F.lit(partitions)).alias("partition")
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", partition)
+    at_random = Window.partitionBy("partition").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    ranked = rows.select("row", "partition", (F.row_number().over(at_random) - 1).alias("rank"))
+    return _Permuted(ranked, rows.groupBy("partition").count(), partitions)
+
+
+def swap_or_not(place: Column, size: Column, key: Column, rounds: int) -> Column:
+    """Where a permutation of ``size`` places, chosen by the hash ``key``, sends one of them.
+
+    This is the shuffle of Hoang, Morris and Rogaway (2012). Each round pairs the places off around
+    a random pivot, and each pair tosses one coin for whether to swap.
+    """
+
+    def one_round(at: Column, chance: Column) -> Column:
+        partner = F.pmod(F.pmod(chance, size) - at, size)
+        return F.when(F.xxhash64(chance, F.greatest(at, partner)) < 0, partner).otherwise(at)
+
+    chances = F.transform(F.lit(list(range(rounds))), lambda number: F.xxhash64(key, number))
+    return F.aggregate(chances, place, one_round)
+
+
 def write_shards(documents: DataFrame, path: str, shards: int = 16, seed: int = 0) -> None:
     """Write a new folder with one subfolder per shard, whose files and rows are in slot order."""
     sharded = shard_documents(documents, shards, seed).orderBy("shard", "slot")

@@ -1,14 +1,24 @@
 import math
 import zlib
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ardoise.llm import jobs
-from ardoise.llm.sharding import communication_matrix, hypergeometric, shard_documents, write_shards
-from tests.llm.samples import documents, odd_texts, plan_of, runs_python, with_clashes
+from ardoise.llm.sharding import (
+    communication_matrix,
+    hypergeometric,
+    shard_documents,
+    swap_or_not,
+    write_shards,
+)
+from tests.llm.samples import documents, exchanges_of, odd_texts, plan_of, runs_python, with_clashes
 
 
 def assert_exact_shards(rows, shards):
@@ -59,6 +69,56 @@ def test_result_follows_the_seed_and_not_the_partitions(spark):
     assert np.abs(np.corrcoef(np.array(first).T)[0, 1:]).max() < 0.2
 
 
+def test_swap_or_not_makes_every_permutation_equally_often(spark):
+    places = F.transform(
+        F.lit([0, 1, 2, 3]).cast("array<long>"),
+        lambda place: swap_or_not(place, F.lit(4), F.xxhash64("id"), 48),
+    )
+    seen = Counter(tuple(row[0]) for row in spark.range(9600).select(places).collect())
+    assert set(seen) == set(permutations(range(4)))
+    assert all(abs(count - 400) < 4 * 20 for count in seen.values())
+
+
+def spark_hash(*sized_values):
+    """Spark's xxhash64 of whole numbers, each given with its size in bytes."""
+    digest = 42
+    for value, size in sized_values:
+        digest = xxh64_intdigest(value.to_bytes(size, "little", signed=True), digest)
+    return (digest + 2**63) % 2**64 - 2**63
+
+
+def test_files_are_sharded_as_by_dealing_out_lists_with_one_shuffle(strained, tmp_path):
+    files = [list(range(0, 40)), list(range(40, 41)), list(range(41, 100))]
+    for number, ids in enumerate(files):
+        table = pa.table({"doc_id": ids, "text": ["x"] * len(ids)})
+        pq.write_table(table, tmp_path / f"{number}.parquet", row_group_size=7)
+    sharded = shard_documents(with_clashes(strained.read.parquet(str(tmp_path))), 3, seed=5)
+    assert exchanges_of(sharded, "text") == 1
+
+    sizes = strained.createDataFrame(list(enumerate(map(len, files))), "partition long, count long")
+    quotas, received = dict(communication_matrix(sizes, 4, 3, 5).collect()), [[], [], []]
+    for number, ids in enumerate(files):
+        for turn in range(48):
+            chance = spark_hash((spark_hash((5, 4), (number, 8)), 8), (turn, 4))
+            for at in range(len(ids)):
+                other = (chance - at) % len(ids)
+                if at > other and spark_hash((chance, 8), (at, 8)) < 0:
+                    ids[at], ids[other] = ids[other], ids[at]
+        for rank, shard in enumerate(np.repeat(range(3), quotas[number])):
+            lot = spark_hash((5, 4), (number, 8), (rank, 8))
+            received[shard].append((lot % (1024 // 3 + 1), lot, ids[rank]))
+    assert sorted(sharded.select("shard", "slot", "doc_id").collect()) == [
+        (shard, slot, row[-1])
+        for shard in range(3)
+        for slot, row in enumerate(sorted(received[shard]))
+    ]
+
+
+def test_a_part_of_some_files_is_sharded_exactly_too(spark, sample_dir):
+    some = jobs.read_table(spark, sample_dir, "documents").where("lang = 'fr'").select("doc_id")
+    assert_exact_shards(shard_documents(some, 5).collect(), 5)
+
+
 def test_odd_rows_are_written_in_slot_order(strained, tmp_path):
     write_shards(with_clashes(documents(strained, odd_texts())), str(tmp_path / "out"), shards=4)
     rows = strained.read.parquet(str(tmp_path / "out")).collect()
