@@ -223,6 +223,12 @@ def scan_summaries(
     return scanned.drop(BLOCK).withColumnRenamed("_inner", BLOCK)
 
 
+def with_predecessors(rows: DataFrame, keys: Sequence[str], number: str, before: str) -> DataFrame:
+    """Each key's distinct values of a non-null ``number``, with the next lower in ``before``."""
+    blocks = in_even_blocks(materialize(rows.select(*keys, number).distinct()), keys, [number])
+    return scan(blocks, keys, [number], **{before: previous(number)}).drop(BLOCK)
+
+
 def reserve_ids(owners: DataFrame, keys: Sequence[str], count: str, after: int) -> DataFrame:
     """Add ``id_before``: each owner may use the ``count`` ids that follow it.
 

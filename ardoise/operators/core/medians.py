@@ -5,18 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.operators.core.blocks import in_blocks, key_sum, running_sum, scan
-
-_CENT = 0.01
+from ardoise.operators.core.blocks import in_even_blocks, key_sum, running_sum, scan
 
 
 def lower_median(histogram: DataFrame, keys: Sequence[str], amount: str, weight: str) -> DataFrame:
     """The median amount of each key; of an even number of values, the lower middle one.
 
-    ``histogram`` has one row per key and amount, with the number of occurrences in ``weight``.
+    ``histogram`` has one row per key and amount, with the number of occurrences in ``weight``. It
+    is read more than once, so ``materialize`` one that is costly to compute.
     """
     ranked = scan(
-        in_blocks(histogram, amount, stride=_CENT),
+        in_even_blocks(histogram, keys, [amount]),
         keys,
         [amount],
         _reached=running_sum(weight),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.contacts import client_key
 from ardoise.functions.markup import all_elements, first_element, has_element, visible_text
-from ardoise.operators.core.blocks import in_blocks, previous, scan
+from ardoise.operators.core.blocks import with_predecessors
 from ardoise.operators.core.ranking import last_per_key
 
 CRAWL = ["tenant_id", "crawl_id"]
@@ -117,9 +117,8 @@ def listed_customers(fetches: DataFrame) -> DataFrame:
 
 def missing_pages(listing: DataFrame) -> DataFrame:
     """The runs of page numbers that each crawl lacks below its highest page."""
-    pages = in_blocks(listing.where("page_no >= 1").select(*CRAWL_PAGE).distinct(), "page_no")
     return (
-        scan(pages, CRAWL, ["page_no"], page_before=previous("page_no"))
+        with_predecessors(listing.where("page_no >= 1"), CRAWL, "page_no", "page_before")
         .fillna(0, ["page_before"])
         .where("page_no - page_before > 1")
         .selectExpr(

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from ardoise.functions import contacts
 from ardoise.functions.text import squeeze
-from ardoise.operators.core.blocks import in_blocks, key_sum, previous, row_number, scan
+from ardoise.operators.core.blocks import (
+    in_even_blocks,
+    key_sum,
+    previous,
+    row_number,
+    scan,
+    with_predecessors,
+)
 from ardoise.operators.core.joins import spread_join
 from ardoise.operators.core.ranking import first_per_key, last_per_key
 from ardoise.operators.crawls import CONTACT_CELLS, CRAWL
@@ -95,8 +102,7 @@ def contact_cards(listing: DataFrame) -> DataFrame:
 
 def changes_between_crawls(listing: DataFrame) -> DataFrame:
     """The customers added, removed or renamed from each crawl of a pharmacy to its next."""
-    crawls = in_blocks(listing.select(*CRAWL).distinct(), "crawl_id")
-    steps = scan(crawls, ["tenant_id"], ["crawl_id"], earlier=previous("crawl_id"))
+    steps = with_predecessors(listing, ["tenant_id"], "crawl_id", "earlier")
     # A crawl takes part in two comparisons at most: once as the later side, once as the earlier.
     sides = materialize(
         steps.where("earlier IS NOT NULL")
@@ -135,7 +141,7 @@ def customer_versions(listing: DataFrame) -> DataFrame:
         )
     )
     compared = scan(
-        in_blocks(seen, "crawl_id"),
+        in_even_blocks(seen, CUSTOMER, ["crawl_id"]),
         CUSTOMER,
         ["crawl_id"],
         card_before=previous("card"),

@@ -149,7 +149,7 @@ def outsized_sales(ledger: DataFrame, min_sales: int, spreads: int) -> DataFrame
         .withColumnRenamed("amount", "usual_amount")
     )
     distance = F.abs(F.col("amount") - F.col("usual_amount")).cast(MONEY)
-    distances = (
+    distances = materialize(
         spread_join(amounts, usual, ACCOUNT, by=["amount"])
         .groupBy(*ACCOUNT, "usual_amount", distance.alias("spread"))
         .agg(F.sum("count").alias("count"))

@@ -1,7 +1,8 @@
 """The skew-safe building blocks against brute force, with blocks so small that every key splits."""
 
 from collections import Counter
-from itertools import combinations, product
+from decimal import Decimal
+from itertools import combinations, pairwise, product
 from random import Random
 from statistics import median_low
 
@@ -16,9 +17,10 @@ from ardoise.operators.core.joins import spread_join
 from ardoise.operators.core.medians import lower_median
 from ardoise.operators.core.sizes import fits_broadcast, is_huge
 from ardoise.operators.identity import similar_names
+from ardoise.settings import BLOCK_ROWS
 from ardoise.sources.scratch import materialize
 from ardoise.sources.tables import CUSTOMER_KEYS
-from tests.support import frame, money, rows_of
+from tests.support import frame, measured, money, rows_of, session_with
 
 
 @pytest.mark.parametrize("session", ["strained", "huge"])
@@ -98,6 +100,35 @@ def test_lower_median(strained):
     ]
 
 
+def block_summaries(nodes: list[tuple[str, int]]) -> int:
+    """How many summaries a ``measured`` scan made. Those of one key all meet in one task."""
+    return min(n for node, n in nodes if "Aggregate" in node and blocks.BLOCK in node)
+
+
+def test_sparse_numbers_find_their_predecessors_through_few_summaries(spark):
+    session, draw = session_with(spark, {BLOCK_ROWS: "100"}), Random(7)
+    numbers = {"hot": sorted(draw.sample(range(-(10**15), 10**15), 3000)), "lone": [4]}
+    data = [(key, at) for key, own in numbers.items() for at in own]
+    rows = materialize(session.createDataFrame(data * 2, "key string, at long"))
+    with measured(session, "number of output rows") as nodes:
+        found = rows_of(blocks.with_predecessors(rows, ["key"], "at", "before"))
+    assert found == [
+        (key, at, before) for key, own in numbers.items() for before, at in pairwise([None, *own])
+    ]
+    assert 15 < block_summaries(nodes) < 60
+
+
+def test_the_median_of_scattered_amounts_takes_few_summaries(spark):
+    session, draw = session_with(spark, {BLOCK_ROWS: "100"}), Random(8)
+    amounts = [Decimal(cents) / 100 for cents in draw.sample(range(-(10**17), 10**17), 3000)]
+    histogram = [(1, amount, 1) for amount in amounts]
+    rows = materialize(session.createDataFrame(histogram, "key int, amount decimal(18,2), n long"))
+    with measured(session, "number of output rows") as nodes:
+        found = rows_of(lower_median(rows, ["key"], "amount", "n"))
+    assert found == [(1, median_low(amounts))]
+    assert 15 < block_summaries(nodes) < 60
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_components_of_chains_hubs_and_random_graphs(request, session):
     draw = Random(4)
