@@ -60,6 +60,16 @@ def rereadable(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined if fits_broadcast(lookup) else materialize(joined)
 
 
+def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of the written table ``wanted``, without a shuffle.
+
+    If that is too large to broadcast, a Bloom filter takes its place and lets a few others through.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return sift(rows, wanted, wanted.columns)
+
+
 def semi_join(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, by: Sequence[str]
 ) -> DataFrame:

@@ -66,14 +66,20 @@ def read_statements(store: Store, statements: DataFrame) -> Statements:
     return Statements(words_of(words, statements))
 
 
-def _progress(store: Store, scope: Column, revised: DataFrame | None) -> DataFrame:
+def _progress(
+    store: Store, accounts: DataFrame, scope: Column | None, revised: DataFrame | None
+) -> DataFrame:
     """Per account, the download that its ``rows`` came from, and its ``closing`` row.
 
-    Each of the two says whether its statement is among the ``revised`` ones.
+    Each of the two says whether its statement is among the ``revised`` ones. With a ``scope``,
+    only the ``accounts`` are looked up.
     """
+    wanted = None if scope is None else materialize(accounts.select(ACCOUNT).distinct())
 
     def side(name: str, table: Table, statement: str, *columns: str) -> DataFrame:
-        rows = store.read(table).where(scope).withColumn("statement_id", F.col(statement))
+        stored = store.snapshot(table).of(store.pharmacies)
+        rows = stored.rows() if wanted is None else stored.lookup(wanted).where(scope)
+        rows = rows.withColumn("statement_id", F.col(statement))
         if revised is None:
             rows = rows.withColumn("revised", F.lit(False))
         else:
@@ -113,8 +119,9 @@ class Posting:
     """What the ``downloads`` bring to the ``accounts`` that they match on ``keys``.
 
     With ``reload``, earlier postings count for nothing: the newest of these downloads replaces the
-    account even if it, or a newer one, has been posted before. ``scope`` is a condition on the
-    account that all ``accounts`` meet, and spares reading the progress of others.
+    account even if it, or a newer one, has been posted before. A posting to only some accounts
+    gives a ``scope``, a condition that they all meet. Scans then skip by it, and hardly any
+    progress of other accounts is shuffled.
 
     ``revised`` lists statements of which more words have arrived. Whatever came from those is
     worked out again, and a closing balance that they turn out not to state is taken back. ``words``
@@ -139,7 +146,7 @@ class Posting:
     ):
         self._store, self._keys, self._words = store, keys, words
         self._revises, self._rereads = revised is not None, reload or revised is not None
-        progress = _progress(store, F.lit(True) if scope is None else scope, revised)
+        progress = _progress(store, accounts, scope, revised)
         self._accounts = materialize(_with_progress(accounts, progress, keys, reload))
         self.outstanding = materialize(self._outstanding(downloads))
 

@@ -9,8 +9,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ardoise.operators.core.joins import spread_join
-from ardoise.operators.core.sizes import estimated_bytes
+from ardoise.operators.core.joins import spread_join, thin_out
+from ardoise.operators.core.sizes import estimated_bytes, fits_broadcast
 from ardoise.sources import layout
 from ardoise.sources.layout import PHARMACY_BUCKET, BucketedFolder
 from ardoise.sources.pharmacies import ALL_PHARMACIES, Pharmacies
@@ -38,6 +38,7 @@ class Snapshot:
     pharmacies: tuple[Pharmacies, ...] = ()
     nom: str | None = None
     tenants: DataFrame | None = None
+    keys: DataFrame | None = None
 
     def of(self, pharmacies: Pharmacies | int | None, nom: str | None = None) -> "Snapshot":
         """Narrow it to some pharmacies and to a name, each only if it is given."""
@@ -72,6 +73,22 @@ class Snapshot:
             settled.append(self._surviving(reduce(DataFrame.union, doubtful), replaced))
         return reduce(DataFrame.union, (part.select(table.columns) for part in settled))
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a written table of ``keys``, which may be parts of the whole key.
+
+        Rows and replaced keys are both thinned out as they are scanned, so what is shuffled follows
+        the number of ``keys`` and not the size or the history of the table. Null matches nothing.
+        """
+        table = self.table
+        if not set(keys.columns) <= set(table.key):
+            raise ValueError(f"{table.name} is looked up by {table.key}, not by {keys.columns}")
+        # A Bloom filter hashes equal values of different types differently.
+        keys = keys.select([F.col(name).cast(table.fields[name].dataType) for name in keys.columns])
+        found = replace(self, keys=keys).rows()
+        if not fits_broadcast(keys):
+            found = spread_join(found, keys, keys.columns, "left_semi", by=table.key + table.row_id)
+        return found.select(table.columns)
+
     def missing_columns(self) -> list[str]:
         """The declared columns that the table's newest files lack; its next change adds them."""
         if not self.layers or self.layers[-1].form != "plain":
@@ -110,7 +127,7 @@ class Snapshot:
             rows = rows.where(F.col("nom") == self.nom)
         if is_partitioned and self.tenants is not None:
             rows = layout.near_pharmacies(rows, self.tenants)
-        return rows
+        return rows if self.keys is None else thin_out(rows, self.keys)
 
     def _replaced_keys(self, without: DataFrame | None) -> DataFrame:
         """Each key that is replaced after the first layer, with the last version that does so."""

@@ -47,6 +47,19 @@ LANDING_FINDINGS = Table(
 )
 
 
+def _records_of(stream: str) -> tuple[Table, Table]:
+    """Where a stream records the log, found by customer or statement, and its counts of words."""
+    return (
+        Table(f"{stream}_log", STATEMENT_FILES.schema, key=(*CUSTOMER, *STATEMENT)),
+        Table(f"{stream}_blocks", BLOCK_COUNTS, key=(*STATEMENT, "block")),
+    )
+
+
+# These gain a change with every batch. Listed here, they can be read and compacted by name.
+POSTING_LOG, POSTING_BLOCKS = _records_of("post_and_publish")
+RECONCILING_LOG, RECONCILING_BLOCKS = _records_of("landing_reconcile")
+
+
 class _News(NamedTuple):
     """The statements that a batch is about, their customers, and all downloads of those."""
 
@@ -60,8 +73,7 @@ class Landings:
 
     def __init__(self, store: Store, name: str):
         self._store, self._name = store, name
-        self._log = Table(f"{name}_log", STATEMENT_FILES.schema, key=("statement_id",))
-        self._blocks = Table(f"{name}_blocks", BLOCK_COUNTS, key=("statement_id", "block"))
+        self._log, self._blocks = _records_of(name)
 
     def follow(self, files_per_batch: int, handle: Callable[[_News], None]) -> None:
         """Take in both streams, and hand the news of each batch on once it is recorded."""
@@ -77,7 +89,7 @@ class Landings:
 
     def blocks_of(self, statements: DataFrame) -> DataFrame:
         """The counts of the blocks of pages of some statements."""
-        return semi_join(self._store.read(self._blocks), statements, STATEMENT, by=["block"])
+        return self._store.snapshot(self._blocks).lookup(statements.select(STATEMENT))
 
     def files_of(self, statements: DataFrame) -> DataFrame:
         """The words in the files that brought any of some statements. No other file is opened."""
@@ -93,13 +105,10 @@ class Landings:
             Upsert(self._log, batch.where("block IS NULL")),
             Upsert(self._blocks, batch.where("block IS NOT NULL")),
         )
-        log = self._store.read(self._log)
+        log = self._store.snapshot(self._log)
         statements = materialize(batch.select(STATEMENT).distinct())
-        customers = materialize(
-            semi_join(log, statements, STATEMENT, by=STATEMENT).select(CUSTOMER).distinct()
-        )
-        downloads = materialize(semi_join(log, customers, CUSTOMER, by=STATEMENT))
-        return _News(statements, customers, downloads)
+        customers = materialize(log.lookup(statements).select(CUSTOMER).distinct())
+        return _News(statements, customers, materialize(log.lookup(customers)))
 
 
 def _entries_of(store: Store, customers: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ardoise.operators.core.joins import scan_filter, semi_join
+from ardoise.operators.core.joins import scan_filter
 from ardoise.operators.lines import PAGE, STATEMENT, assemble_pages, on_lines
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Store, Upsert
@@ -22,7 +22,7 @@ def earlier_words(store: Store, words: DataFrame) -> DataFrame:
     """What is stored of the pages that the words belong to. The scan skips other statements."""
     pages = materialize(words.select(*PAGE).distinct())
     touched = scan_filter(pages.select(*STATEMENT).distinct()).condition
-    known = semi_join(store.read(STATEMENT_PAGES).where(touched), pages, PAGE, by=PAGE)
+    known = store.snapshot(STATEMENT_PAGES).lookup(pages).where(touched)
     return known.select(*PAGE, F.inline("placed"))
 
 

@@ -9,6 +9,7 @@ from ardoise.sources.store import Store
 from ardoise.sources.tables import STATEMENT_WORDS
 from ardoise.streaming.landings import Landings, stream_landing_reconcile, stream_post_and_publish
 from ardoise.streaming.watchdog import watch_landings
+from ardoise.upkeep import compact_table
 from tests.shop import closing, sale
 from tests.support import HEADER, deliver, measured, rows_of, session_with, words_of
 
@@ -75,6 +76,10 @@ def test_late_rows_correct_and_withdraw_findings(spark, shop):
         (4, None, "unlogged", 1, 0, 0),
     ]
 
+    # What the stream has recorded can be compacted between two runs.
+    assert compact_table(*shop.places, table="landing_reconcile_log").count() == 2
+    assert compact_table(*shop.places, table="landing_reconcile_blocks").count() == 4
+
     land(shop, words_of(1, ["e"]), words_of(2, ["f"], ["a b"]))
     shop.log(3, "1", 5, size_bytes=999)
     shop.log(4, "2", 5)
