@@ -66,6 +66,29 @@ def test_clustered_vectors_equal_brute_force_and_most_blocks_are_not_read(spark,
     assert len(chosen) == 2 and max(chosen) < 960 / 8 / 3
 
 
+def test_a_vector_that_a_third_of_the_rows_share_is_spread_over_segments(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(0, 0.3, (300, 4))
+    points[::3] = points[0]
+    rows = [(i, i % 4, point.tolist()) for i, point in enumerate(points)]
+    vectors = labelled(spark, rows)
+
+    built, search = [], zone_maps.VectorBlocks.search
+
+    def noting(index, *arguments, **options):
+        built.append(index.blocks)
+        return search(index, *arguments, **options)
+
+    monkeypatch.setattr(zone_maps.VectorBlocks, "search", noting)
+    found = mine_hard_negatives(
+        vectors, vectors.where("vec_id % 5 = 0"), block_size=4, tile_bytes=25 * 4 * 8
+    )
+    assert sorted(found.collect()) == sorted(brute_force(rows, range(0, 300, 5)))
+    for blocks in built:
+        segments = blocks.selectExpr("segment", "size(ids) AS vectors").groupBy("segment")
+        assert max(size for _, size in segments.sum("vectors").collect()) < 50
+    assert len(built) == 2
+
+
 def test_odd_vectors_and_the_ends_of_a_window(spark):
     def at(vec_id, label, *components):
         return vec_id, label, [component / 256 for component in components]
