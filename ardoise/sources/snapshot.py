@@ -83,7 +83,8 @@ class Snapshot:
         if not set(keys.columns) <= set(table.key):
             raise ValueError(f"{table.name} is looked up by {table.key}, not by {keys.columns}")
         # A Bloom filter hashes equal values of different types differently.
-        keys = keys.select([F.col(name).cast(table.fields[name].dataType) for name in keys.columns])
+        kinds = {name: table.fields[name].dataType for name in keys.columns}
+        keys = keys.select([F.col(name).try_cast(kind) for name, kind in kinds.items()])
         found = replace(self, keys=keys).rows()
         if not fits_broadcast(keys):
             found = spread_join(found, keys, keys.columns, "left_semi", by=table.key + table.row_id)

@@ -30,6 +30,12 @@ DOWNLOAD_SLOTS = Table(
     key=("tenant_id", "slot_start"),
 )
 
+# The downloads that the figures of each of the two tables include.
+_ATTEMPT, _ATTEMPT_SCHEMA = ("tenant_id", "statement_id"), "tenant_id bigint, statement_id bigint"
+HEALTH_COUNTED = Table("download_health_counted", _ATTEMPT_SCHEMA, _ATTEMPT)
+SLOTS_COUNTED = Table("download_slots_counted", _ATTEMPT_SCHEMA, _ATTEMPT)
+_COUNTED = {DOWNLOAD_HEALTH: HEALTH_COUNTED, DOWNLOAD_SLOTS: SLOTS_COUNTED}
+
 # How the figures of two batches combine, where they are not added.
 _COMBINED = {"first_at": F.min, "last_at": F.max}
 
@@ -56,17 +62,16 @@ def _count_by_window(
     The ids already counted are committed together with the figures, so a copy adds nothing, however
     late it comes, and neither does a batch that is repeated after a crash.
     """
-    attempt, key = ("tenant_id", "statement_id"), list(table.key)
-    counted = Table(f"{table.name}_counted", "tenant_id bigint, statement_id bigint", attempt)
+    counted, attempt, key = _COUNTED[table], list(_ATTEMPT), list(table.key)
     combined = [_COMBINED.get(name, F.sum)(name).alias(name) for name in table.columns[len(key) :]]
 
     def add(batch: DataFrame) -> None:
         tenants = touched_tenants(batch)
-        earlier = store.read(counted).where(tenants)
-        new = materialize(batch.distinct().join(earlier, list(attempt), "left_anti"))
+        earlier = store.snapshot(counted).lookup(batch.select(attempt)).where(tenants)
+        new = materialize(batch.distinct().join(earlier, attempt, "left_anti"))
         windows = new.groupBy("tenant_id", F.window("fetched_at", length).start.alias(key[1]))
-        added = windows.agg(F.count("*").alias("attempts"), *aggregates)
-        so_far = store.read(table).where(tenants).join(added, key, "left_semi")
+        added = materialize(windows.agg(F.count("*").alias("attempts"), *aggregates))
+        so_far = store.snapshot(table).lookup(added.select(key)).where(tenants)
         totals = added.unionByName(so_far).groupBy(*key).agg(*combined)
         store.commit(Append(counted, new), Upsert(table, totals))
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.functions.downloads import is_usable
-from ardoise.operators.core.joins import semi_join
 from ardoise.operators.lines import STATEMENT
 from ardoise.operators.requests import RUN_LIMIT_SECONDS
 from ardoise.sources.scratch import materialize
@@ -90,6 +89,6 @@ def _merge(store: Store, pairs: DataFrame) -> None:
     named = pairs.withColumn("statement_id", F.coalesce("statement_id", "landed_id"))
     new = materialize(ARRIVAL_TIMES.conform(named.dropna(subset=STATEMENT)))
     if not new.isEmpty():
-        known = semi_join(store.read(ARRIVAL_TIMES), new, STATEMENT, by=STATEMENT)
+        known = store.snapshot(ARRIVAL_TIMES).lookup(new.select(STATEMENT))
         firsts = (F.min(name).alias(name) for name in ARRIVAL_TIMES.columns[1:])
         store.commit(Upsert(ARRIVAL_TIMES, new.unionByName(known).groupBy(STATEMENT).agg(*firsts)))

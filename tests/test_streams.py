@@ -7,7 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from ardoise.catalog import JOBS
+from ardoise.catalog import JOBS, TABLES
 from ardoise.settings import STREAM_INTERVAL
 from ardoise.sources import tables
 from ardoise.sources.store import Store
@@ -56,6 +56,8 @@ def run_with_a_crash(spark, name, source, folder):
     for table in STREAMED[name]:
         deliver(data, table, thirds[table][2])
     assert_as_defined(JOBS[name](spark, str(data), str(store), files_per_batch=1), name, source)
+    # Each batch adds a change to these tables, so all must be open to compaction.
+    assert {change.parent.name for change in store.glob("*/edition=*")} <= TABLES.keys()
 
 
 @pytest.fixture(scope="module")
