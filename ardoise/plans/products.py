@@ -30,15 +30,21 @@ TAKEN_BATCHES = Table(
 _BATCH_ORDER = ["made_at", "batch_id"]
 
 
-def append_batches(store: Store, batches: DataFrame, scope: Column | str = "true") -> None:
+def append_batches(store: Store, batches: DataFrame, scope: Column | None = None) -> None:
     """Add the lines of the batches not taken before, and apply the closing balances of all.
 
-    ``scope`` is a condition on the pharmacy that all batches meet.
+    A written table of only some batches comes with a ``scope``, a condition on the pharmacy that
+    they all meet. Only their own ids and accounts are then looked up.
     """
+
+    def stored(table: Table) -> DataFrame:
+        if scope is None:
+            return store.read(table)
+        return store.snapshot(table).lookup(batches.select(*table.key)).where(scope)
+
     if added := store.snapshot(PRODUCT_ROWS).missing_columns():
         log.info("adding the columns %s to %s; earlier rows read as null", added, PRODUCT_ROWS.name)
-    taken = store.read(TAKEN_BATCHES).where(scope)
-    closings = store.read(CLOSING_BALANCES).where(scope)
+    taken, closings = stored(TAKEN_BATCHES), stored(CLOSING_BALANCES)
     fresh = materialize(batches.dropDuplicates(["batch_id"]).join(taken, "batch_id", "left_anti"))
     store.commit(
         lambda: Append(PRODUCT_ROWS, _new_lines(store, fresh)),

@@ -3,9 +3,13 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# More pharmacies than this are named by their remainders. All usual numbers of jobs divide the
+# modulus, so the remainders still tell which of those jobs a pharmacy belongs to.
+_MAX_NAMED, _MODULUS = 16, 5040
+
 
 class Pharmacies(NamedTuple):
     """The pharmacies with these ``ids``, or with a ``modulus``, those with these remainders."""
@@ -20,12 +24,24 @@ class Pharmacies(NamedTuple):
             return ALL_PHARMACIES
         return named if isinstance(named, cls) else cls((int(named),))
 
+    @classmethod
+    def around(cls, rows: DataFrame) -> "Pharmacies":
+        """The pharmacies of a frame's rows. The more they are, the more others are included."""
+        tenants = rows.select("tenant_id").dropna()
+        if len(named := tenants.distinct().take(_MAX_NAMED + 1)) <= _MAX_NAMED:
+            return cls(tuple(sorted(each for (each,) in named)))
+        remainders = tenants.selectExpr(f"pmod(tenant_id, {_MODULUS})").distinct().collect()
+        if 2 * len(remainders) > _MODULUS:
+            return ALL_PHARMACIES
+        return cls(tuple(sorted(each for (each,) in remainders)), _MODULUS)
+
     def condition(self) -> Column:
         """Whether a row's ``tenant_id`` is one of them."""
         if self == ALL_PHARMACIES:
             return F.lit(True)
-        tenant = F.col("tenant_id")
-        return (F.pmod(tenant, F.lit(self.modulus)) if self.modulus else tenant).isin(*self.ids)
+        tenant = f"pmod(tenant_id, {self.modulus:d})" if self.modulus else "tenant_id"
+        listed = ", ".join(f"{each:d}" for each in self.ids)
+        return F.expr(f"{tenant} IN ({listed})" if listed else "false")
 
     def overlaps(self, other: "Pharmacies") -> bool:
         """Whether some id is in both, which by the Chinese remainder theorem takes no search."""
@@ -35,3 +51,4 @@ class Pharmacies(NamedTuple):
 
 
 ALL_PHARMACIES = Pharmacies((0,), 1)
+NO_PHARMACIES = Pharmacies(())

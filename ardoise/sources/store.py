@@ -38,6 +38,10 @@ class VerificationError(RuntimeError):
     """What was read back differs from what was written."""
 
 
+class ConflictError(FileExistsError):
+    """Another job has committed a change that this one would undo."""
+
+
 @dataclass(frozen=True)
 class Append:
     """Add rows to a table."""
@@ -105,7 +109,7 @@ class Store:
     A table starts as ``<data_dir>/<name>.parquet``, which is referred to and never changed. A store
     that is opened for some ``pharmacies`` reads only their rows, and must change no others. Each
     pharmacy has one writer at a time: a commit fails if another job has committed for one of its
-    pharmacies since the store was opened.
+    pharmacies since the store was opened, or has changed a table that it overwrites.
     """
 
     def __init__(
@@ -119,7 +123,13 @@ class Store:
         self.data_dir = str(data_dir).rstrip("/")
         self.pharmacies = Pharmacies.of(pharmacies)
         self._store_dir = store_dir and str(store_dir).rstrip("/")
-        self.version = self._commits.last() if store_dir else 0
+        self.version, self._layers = 0, {}
+        if store_dir:
+            self.reopen()
+
+    def reopen(self) -> None:
+        """Go on from the last commit, whoever made it."""
+        self.version = self._commits.last()
         self._layers = self._read_commit(self.version)[0] if self.version else {}
 
     @cached_property
@@ -173,10 +183,13 @@ class Store:
         if len({change.table for change, *_ in written}) < len(changes):
             raise ValueError("a commit takes one change per table")
         self._verify([folder for *_, folders in written for folder in folders])
+        whole = [change.table.name for change, *_ in written if isinstance(change, Overwrite)]
         while not self._publish(written):
             layers, others = self._read_commit(self.version + 1)
             if others.overlaps(self.pharmacies):
-                raise FileExistsError(f"another job has changed these pharmacies in {self.root}")
+                raise ConflictError(f"another job has changed these pharmacies in {self.root}")
+            if changed := [name for name in whole if layers.get(name) != self._layers.get(name)]:
+                raise ConflictError(f"another job has changed {', '.join(changed)} in {self.root}")
             self.version, self._layers = self.version + 1, layers
 
         counts = {change.table.name: folders[0].row_count for change, _, folders in written}

@@ -1,50 +1,80 @@
 """A stream that merges crawled customer lines into the directory in whatever order they come.
 
 A late line can take a key away from a name that an earlier batch had entered. So the stream keeps
-each crawl's first line per key, and the directory as it stood before, and works out afresh every
-name that a batch touches.
+each crawl's first line per key, and for each name that it has entered, the entry that stood there
+before. A batch works out afresh the names that it touches, and writes those whose winning line has
+changed. All other entries, whichever job wrote them, stay as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ardoise.operators.core.joins import spread_join
 from ardoise.operators.directory import SIGHTING, customer_lines, newest_entries, sightings
 from ardoise.plans.publishing import announce
 from ardoise.sources.scratch import materialize
-from ardoise.sources.store import Overwrite, Replace, Store, Upsert
+from ardoise.sources.store import Replace, Store
 from ardoise.sources.tables import ACCOUNT, CUSTOMER_KEYS, DIRECTORY_LISTING, Table
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, touched_tenants
+from ardoise.streaming.runner import (
+    FILES_PER_BATCH,
+    arrivals,
+    catch_up,
+    touched_tenants,
+    write_books,
+)
 
+# With the name in its key, a line can be looked up by customer key as well as by name.
 SIGHTINGS = Table(
     "sightings",
     "tenant_id bigint, crawl_id bigint, client_key string, page_no int, row_no int, nom string",
-    key=("tenant_id", "crawl_id", "client_key"),
+    key=("tenant_id", "crawl_id", "client_key", "nom"),
 )
 
-STARTING_DIRECTORY = Table("starting_directory", CUSTOMER_KEYS.schema, CUSTOMER_KEYS.key)
+_ENTRY = "struct<client_key string, crawl_id bigint>"
+# ``displaced`` is null if the directory did not have the name.
+STREAMED_ENTRIES = Table(
+    "streamed_entries",
+    f"tenant_id bigint, nom string, entered {_ENTRY}, displaced {_ENTRY}",
+    key=CUSTOMER_KEYS.key,
+)
 
 
 def merge_lines(store: Store, listing: DataFrame) -> None:
     """Merge one batch of delivered lines into the directory."""
-    if not store.exists(STARTING_DIRECTORY):
-        store.commit(Overwrite(STARTING_DIRECTORY, store.read(CUSTOMER_KEYS)))
     arrived, touched = materialize(sightings(customer_lines(listing))), touched_tenants(listing)
-    known = store.read(SIGHTINGS).where(touched)
-    rivals = arrived.unionByName(known.join(arrived, SIGHTING, "left_semi"))
-    settled = sightings(rivals)
-    names = rivals.select(*ACCOUNT).distinct()
-
-    standing = settled.unionByName(known.join(arrived, SIGHTING, "left_anti"))
-    of_names = spread_join(standing, names, ACCOUNT, "left_semi", by=["crawl_id", "client_key"])
-    entries = materialize(newest_entries(of_names))
-    withdrawn = names.join(entries, ACCOUNT, "left_anti")
-    restored = store.read(STARTING_DIRECTORY).where(touched).join(withdrawn, ACCOUNT, "left_semi")
+
+    def lookup(table: Table, keys: DataFrame) -> DataFrame:
+        return store.snapshot(table).lookup(keys).where(touched)
+
+    rivals = materialize(arrived.unionByName(lookup(SIGHTINGS, arrived.select(SIGHTING))))
+    settled, names = sightings(rivals), rivals.select(ACCOUNT)
+    unchallenged = lookup(SIGHTINGS, names).join(arrived, SIGHTING, "left_anti")
+    winners = newest_entries(settled.unionByName(unchallenged))
+    changed = materialize(
+        _changed_entries(winners, lookup(STREAMED_ENTRIES, names), lookup(CUSTOMER_KEYS, names))
+    )
+    listed = changed.select(*ACCOUNT, F.coalesce("entered", "displaced").alias("entry")).dropna()
     store.commit(
-        Upsert(SIGHTINGS, settled), Replace(CUSTOMER_KEYS, entries.unionByName(restored), names)
+        Replace(SIGHTINGS, settled, keys=rivals),
+        Replace(STREAMED_ENTRIES, changed.where("entered IS NOT NULL"), keys=changed),
+        Replace(CUSTOMER_KEYS, listed.select(*ACCOUNT, "entry.*"), keys=changed),
     )
     announce(store, CUSTOMER_KEYS, among=listing)
 
 
+def _changed_entries(winners: DataFrame, streamed: DataFrame, directory: DataFrame) -> DataFrame:
+    """New ``STREAMED_ENTRIES`` for the names whose winner is another than before, or is gone."""
+    entry = F.struct("client_key", "crawl_id")
+    # If another job has written over the stream's entry, that job's is now the one to restore.
+    displaced = F.expr("if(listed = entered, displaced, listed)")
+    return (
+        winners.select(*ACCOUNT, entry.alias("winner"))
+        .join(streamed, ACCOUNT, "full")
+        .where("winner IS DISTINCT FROM entered")
+        .join(directory.select(*ACCOUNT, entry.alias("listed")), ACCOUNT, "left")
+        .select(*ACCOUNT, displaced.alias("displaced"), F.col("winner").alias("entered"))
+    )
+
+
 def stream_directory_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +84,6 @@ def stream_directory_upsert(
 ) -> DataFrame:
     """Update the directory as crawlers deliver their pages; return the directory."""
     store = Store(spark, data_dir, store_dir)
-    deliveries = arrivals(store, DIRECTORY_LISTING, files_per_batch)
-    catch_up(store, "directory_upsert", deliveries, lambda listing: merge_lines(store, listing))
+    lines = arrivals(store, DIRECTORY_LISTING, files_per_batch)
+    catch_up(store, "directory_upsert", lines, lambda batch: write_books(store, batch, merge_lines))
     return store.read(CUSTOMER_KEYS)

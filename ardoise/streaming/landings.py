@@ -6,6 +6,7 @@ the two meet in tables of the store, where a batch looks up just the statements
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,14 @@ from ardoise.sources.tables import (
     STATEMENT_WORDS,
     Table,
 )
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, touched_tenants
+from ardoise.streaming.runner import (
+    FILES_PER_BATCH,
+    arrivals,
+    catch_up,
+    keep_records,
+    touched_tenants,
+    write_books,
+)
 from ardoise.streaming.word_counts import BLOCK_COUNTS, grown_blocks
 
 # A batch whose statements lie in more files than this scans all words instead of naming the files.
@@ -101,7 +109,8 @@ class Landings:
         return words.where(F.col("_metadata.file_path").isin(paths))
 
     def _record(self, batch: DataFrame) -> _News:
-        self._store.commit(
+        keep_records(
+            self._store,
             Upsert(self._log, batch.where("block IS NULL")),
             Upsert(self._blocks, batch.where("block IS NOT NULL")),
         )
@@ -132,22 +141,24 @@ def stream_post_and_publish(
     store = Store(spark, data_dir, store_dir)
     landings = Landings(store, "post_and_publish")
 
-    def post(news: _News) -> None:
-        if news.customers.isEmpty():
+    def post(news: _News, books: Store, customers: DataFrame) -> None:
+        if customers.isEmpty():
             return
         posting = Posting(
-            store,
-            _entries_of(store, news.customers),
+            books,
+            _entries_of(books, customers),
             news.downloads,
-            scope=touched_tenants(news.customers),
+            scope=touched_tenants(customers),
             words=landings.files_of,
             revised=news.statements,
         )
         posting.post(Upsert(UNUSABLE_DOWNLOADS, unusable(news.downloads)))
-        announce(store, LEDGER_ROWS, CLOSING_BALANCES, among=news.customers)
+        announce(books, LEDGER_ROWS, CLOSING_BALANCES, among=customers)
 
     publish(store, STORE_TABLES)
-    landings.follow(files_per_batch, post)
+    landings.follow(
+        files_per_batch, lambda news: write_books(store, news.customers, partial(post, news))
+    )
 
     ledger = listed_ledger(materialize(fetch(store, LEDGER_ROWS))).drop("statement_id")
     closings = fetch(store, CLOSING_BALANCES).selectExpr(*ACCOUNT, "0L AS seq", "solde")
@@ -179,7 +190,7 @@ def stream_landing_reconcile(
             news.downloads,
             store.snapshot(LEDGER_ROWS).near(news.customers).rows(),
         )
-        store.commit(Replace(LANDING_FINDINGS, findings, judged))
+        keep_records(store, Replace(LANDING_FINDINGS, findings, judged))
 
     landings.follow(files_per_batch, reconcile)
     return store.read(LANDING_FINDINGS)

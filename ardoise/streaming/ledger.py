@@ -30,7 +30,9 @@ from ardoise.streaming.runner import (
     arrivals,
     catch_up,
     file_stream,
+    keep_records,
     touched_tenants,
+    write_books,
 )
 
 ACCOUNT_TOTALS = Table(
@@ -51,16 +53,8 @@ def stream_statement_refresh(
 ) -> DataFrame:
     """Post statements as their downloads are logged; return where each account then stands."""
     store = Store(spark, data_dir, store_dir)
-
-    def post(downloads: DataFrame) -> None:
-        touched = touched_tenants(downloads)
-        directory = store.read(CUSTOMER_KEYS).where(touched)
-        served = semi_join(directory, downloads.select(CUSTOMER).distinct(), CUSTOMER, by=["nom"])
-        posting = Posting(store, served, downloads, scope=touched)
-        posting.post(Upsert(UNUSABLE_DOWNLOADS, unusable(downloads)))
-        announce(store, LEDGER_ROWS, CLOSING_BALANCES, among=downloads)
-
-    catch_up(store, "statement_refresh", arrivals(store, STATEMENT_FILES, files_per_batch), post)
+    logged = arrivals(store, STATEMENT_FILES, files_per_batch)
+    catch_up(store, "statement_refresh", logged, lambda batch: write_books(store, batch, _post))
 
     ledgers = (
         store.read(LEDGER_ROWS)
@@ -80,6 +74,15 @@ def stream_statement_refresh(
     )
 
 
+def _post(store: Store, downloads: DataFrame) -> None:
+    touched = touched_tenants(downloads)
+    directory = store.read(CUSTOMER_KEYS).where(touched)
+    served = semi_join(directory, downloads.select(CUSTOMER).distinct(), CUSTOMER, by=["nom"])
+    posting = Posting(store, served, downloads, scope=touched)
+    posting.post(Upsert(UNUSABLE_DOWNLOADS, unusable(downloads)))
+    announce(store, LEDGER_ROWS, CLOSING_BALANCES, among=downloads)
+
+
 def stream_product_append(
     spark: SparkSession,
     data_dir: str,
@@ -89,12 +92,8 @@ def stream_product_append(
 ) -> DataFrame:
     """Take in product batches as they arrive, each once; return the accounts they went to."""
     store = Store(spark, data_dir, store_dir)
-
-    def append(batches: DataFrame) -> None:
-        append_batches(store, batches, touched_tenants(batches))
-        announce(store, PRODUCT_ROWS, CLOSING_BALANCES, among=batches)
-
-    catch_up(store, "product_append", arrivals(store, PRODUCT_BATCHES, files_per_batch), append)
+    delivered = arrivals(store, PRODUCT_BATCHES, files_per_batch)
+    catch_up(store, "product_append", delivered, lambda batch: write_books(store, batch, _append))
 
     taken = store.read(TAKEN_BATCHES).groupBy(*ACCOUNT).agg(F.count("*").alias("batch_count"))
     lines = (
@@ -113,6 +112,11 @@ def stream_product_append(
     )
 
 
+def _append(store: Store, batches: DataFrame) -> None:
+    append_batches(store, batches, touched_tenants(batches))
+    announce(store, PRODUCT_ROWS, CLOSING_BALANCES, among=batches)
+
+
 def stream_account_totals(
     spark: SparkSession,
     data_dir: str,
@@ -134,10 +138,10 @@ def stream_account_totals(
 
     def merge(sums: DataFrame) -> None:
         totals = _totals(sums).where("row_count > 0")
-        Store(spark, data_dir, store.root).commit(Replace(ACCOUNT_TOTALS, totals, keys=sums))
+        keep_records(store, Replace(ACCOUNT_TOTALS, totals, keys=sums))
 
     catch_up(store, ACCOUNT_TOTALS.name, _running_sums(events), merge)
-    return Store(spark, data_dir, store.root).read(ACCOUNT_TOTALS)
+    return store.read(ACCOUNT_TOTALS)
 
 
 def _running_sums(events: DataFrame) -> DataFrame:

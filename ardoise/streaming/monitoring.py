@@ -10,7 +10,13 @@ from ardoise.operators.requests import fulfilment, statement_requests
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Append, Store, Upsert
 from ardoise.sources.tables import REFRESH_REQUESTS, STATEMENT_FILES, Table
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, touched_tenants
+from ardoise.streaming.runner import (
+    FILES_PER_BATCH,
+    arrivals,
+    catch_up,
+    keep_records,
+    touched_tenants,
+)
 
 LATE_AFTER_SECONDS = 900
 SESSION_GAP_SECONDS = 900
@@ -44,6 +50,7 @@ RECEIVED_ATTEMPTS = Table(
     "statement_id bigint, tenant_id bigint, request_id bigint, fetched_at timestamp_ntz,"
     " http_status int, size_bytes bigint",
     key=("tenant_id", "request_id"),
+    row_id=("statement_id",),
 )
 
 REQUEST_FULFILMENT = Table(
@@ -73,7 +80,7 @@ def _count_by_window(
         added = materialize(windows.agg(F.count("*").alias("attempts"), *aggregates))
         so_far = store.snapshot(table).lookup(added.select(key)).where(tenants)
         totals = added.unionByName(so_far).groupBy(*key).agg(*combined)
-        store.commit(Append(counted, new), Upsert(table, totals))
+        keep_records(store, Append(counted, new), Upsert(table, totals))
 
     catch_up(store, table.name, downloads.select(*RECEIVED_ATTEMPTS.columns, "landed_at"), add)
     return store.read(table)
@@ -165,13 +172,16 @@ def stream_request_fulfilment(
 
     def recount(events: DataFrame) -> None:
         attempts = distinct_attempts(events.where("statement_id IS NOT NULL"))
-        fetched_for, tenants = attempts.select("request_id").distinct(), touched_tenants(events)
-        known = store.read(REQUEST_FULFILMENT).where(tenants).join(fetched_for, "request_id")
-        received = store.read(RECEIVED_ATTEMPTS).where(tenants)
+        runs = materialize(events.select(*RECEIVED_ATTEMPTS.key).distinct())
+        tenants = touched_tenants(runs)
+        known = store.snapshot(REQUEST_FULFILMENT).lookup(runs.select("request_id")).where(tenants)
+        received = store.snapshot(RECEIVED_ATTEMPTS).lookup(runs).where(tenants)
         new = events.where("statement_id IS NULL")
         touched = new.select(request).union(known.select(request)).distinct()
         counted = fulfilment(touched, received.unionByName(attempts))
-        store.commit(Append(RECEIVED_ATTEMPTS, attempts), Upsert(REQUEST_FULFILMENT, counted))
+        keep_records(
+            store, Append(RECEIVED_ATTEMPTS, attempts), Upsert(REQUEST_FULFILMENT, counted)
+        )
 
     events = requests.select(request).unionByName(
         downloads.select(RECEIVED_ATTEMPTS.columns), allowMissingColumns=True

@@ -8,7 +8,7 @@ from ardoise.operators.lines import PAGE, STATEMENT, assemble_pages, on_lines
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Store, Upsert
 from ardoise.sources.tables import STATEMENT_WORDS, Table
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up
+from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, keep_records
 
 STATEMENT_PAGES = Table(
     "statement_pages",
@@ -31,7 +31,7 @@ def merge_words(store: Store, words: DataFrame) -> None:
     placed = on_lines(words)
     if store.exists(STATEMENT_PAGES):
         placed = placed.unionByName(earlier_words(store, words))
-    store.commit(Upsert(STATEMENT_PAGES, assemble_pages(placed)))
+    keep_records(store, Upsert(STATEMENT_PAGES, assemble_pages(placed)))
 
 
 def stream_page_assembly(

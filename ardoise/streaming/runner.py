@@ -4,19 +4,29 @@ A run takes in the files that have arrived since the last one, in batches of bou
 stops, unless ``spark.ardoise.streamInterval`` is set. Spark's checkpoint in the store records
 which files are done. After a crash Spark repeats the last batch, so every batch handler is a merge
 that changes nothing the second time. No stream drops a late row: it counts like any other.
+
+Streams run beside other jobs and each other. Every batch starts from the store's last commit. It
+changes the books through ``write_books``, as a writer for just its own pharmacies, and the stream's
+own tables through ``keep_records``, as a writer for none.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ardoise.operators.core.joins import scan_filter
 from ardoise.settings import STREAM_INTERVAL
+from ardoise.sources.pharmacies import NO_PHARMACIES, Pharmacies
 from ardoise.sources.scratch import materialize, scratch_scope
-from ardoise.sources.store import Store
+from ardoise.sources.store import Append, ConflictError, Store
 from ardoise.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 10_000
+# A batch that other jobs overtake is worked out again this often before the stream fails.
+MAX_RETRIES = 5
 
 
 def file_stream(spark: SparkSession, schema: str, pattern: str, files_per_batch: int) -> DataFrame:
@@ -41,6 +51,27 @@ def touched_tenants(batch: DataFrame) -> Column:
     return scan_filter(batch.select("tenant_id").distinct()).condition
 
 
+def write_books(store: Store, batch: DataFrame, merge: Callable[[Store, DataFrame], None]) -> None:
+    """Call ``merge`` with the store opened for the pharmacies of a batch, and with that batch.
+
+    If another job commits for one of them first, ``merge`` starts over from what that job left.
+    """
+    own = Store(store.spark, store.data_dir, store.root, Pharmacies.around(batch))
+    for _ in range(MAX_RETRIES):
+        try:
+            return merge(own, batch)
+        except ConflictError as conflict:
+            log.info("merging a batch again: %s", conflict)
+            own.reopen()
+    return merge(own, batch)
+
+
+def keep_records(store: Store, *changes: Append) -> None:
+    """Commit to tables that only one stream writes. That fails no pharmacy's job."""
+    Store(store.spark, store.data_dir, store.root, NO_PHARMACIES).commit(*changes)
+    store.reopen()
+
+
 def catch_up(
     store: Store,
     name: str,
@@ -54,6 +85,7 @@ def catch_up(
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
+        store.reopen()
         # A batch can be evaluated only once, and its own session has no adaptive planning.
         with scratch_scope():
             merge(materialize(batch, store.spark))
@@ -71,3 +103,4 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+    store.reopen()

@@ -18,7 +18,7 @@ from ardoise.operators.requests import RUN_LIMIT_SECONDS
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Store, Upsert
 from ardoise.sources.tables import CUSTOMER, STATEMENT_FILES, STATEMENT_WORDS, Table
-from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up
+from ardoise.streaming.runner import FILES_PER_BATCH, arrivals, catch_up, keep_records
 
 ARRIVAL_TIMES = Table(
     "arrival_times",
@@ -91,4 +91,5 @@ def _merge(store: Store, pairs: DataFrame) -> None:
     if not new.isEmpty():
         known = store.snapshot(ARRIVAL_TIMES).lookup(new.select(STATEMENT))
         firsts = (F.min(name).alias(name) for name in ARRIVAL_TIMES.columns[1:])
-        store.commit(Upsert(ARRIVAL_TIMES, new.unionByName(known).groupBy(STATEMENT).agg(*firsts)))
+        merged = new.unionByName(known).groupBy(STATEMENT).agg(*firsts)
+        keep_records(store, Upsert(ARRIVAL_TIMES, merged))

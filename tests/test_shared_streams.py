@@ -2,10 +2,32 @@
 
 import pytest
 
-from ardoise.sources.store import Replace, Store, Upsert
-from ardoise.sources.tables import CUSTOMER_KEYS, DIRECTORY_LISTING
+from ardoise.sources.pharmacies import ALL_PHARMACIES, NO_PHARMACIES, Pharmacies
+from ardoise.sources.store import ConflictError, Replace, Store, Upsert, side_by_side
+from ardoise.sources.tables import (
+    CLOSING_BALANCES,
+    CUSTOMER_KEYS,
+    DIRECTORY_LISTING,
+    PRODUCT_ROWS,
+    STATEMENT_FILES,
+)
+from ardoise.streaming import runner
 from ardoise.streaming.directory import stream_directory_upsert
-from tests.support import deliver, frame, rows_of
+from ardoise.streaming.landings import stream_post_and_publish
+from ardoise.streaming.ledger import (
+    ACCOUNT_TOTALS,
+    stream_account_totals,
+    stream_product_append,
+    stream_statement_refresh,
+)
+from ardoise.streaming.monitoring import stream_download_health
+from tests.shop import closing, sale
+from tests.support import deliver, frame, money, rows_of
+
+
+def close(store, tenant_id, nom, solde):
+    row = {"tenant_id": tenant_id, "nom": nom, "solde": money(solde)}
+    store.commit(Upsert(CLOSING_BALANCES, frame(store.spark, CLOSING_BALANCES, [row])))
 
 
 def crawl_page(shop, page_no, *customers):
@@ -35,3 +57,86 @@ def test_the_directory_stream_restores_what_other_jobs_wrote_since_it_began(spar
     assert crawl_page(shop, 2, ("Di", 4), ("Eve", 4)) == refreshed
     assert crawl_page(shop, 3, ("Ana", 6), ("Bo", 7)) == refreshed | {"Ana": "6", "Bo": "7"}
     assert crawl_page(shop, 1, ("Flo", 6), ("Gil", 7)) == refreshed | {"Flo": "6", "Gil": "7"}
+
+
+def test_a_posting_stream_overtakes_only_jobs_for_the_pharmacies_of_its_batch(shop):
+    shop.publish()
+    same, other = Store(*shop.places, 1), Store(*shop.places, 2)
+    shop.download(1, "1", 1, sale(5), closing(5))
+    stream_post_and_publish(*shop.places)
+
+    close(other, 2, "Cy", 7)
+    with pytest.raises(ConflictError):
+        close(same, 1, "Ana", 9)
+    assert shop.balances()[1] == [("Ana", 5), ("Bo", 1), ("Cy", 7)]
+
+
+def test_two_streams_write_one_pharmacy_at_once(spark, shop):
+    shop.download(1, "1", 1, sale(5), closing(5))
+    shop.batch(1, 1, "Aspirin", "Gauze", solde_final=8, nom="Bo")
+    streams = [stream_statement_refresh, stream_product_append]
+    side_by_side(spark, lambda stream: stream(*shop.places), streams)
+    assert shop.balances() == (
+        [("Ana", 5), ("Bo", 1), ("Cy", 1)],
+        [("Ana", 5), ("Bo", 8), ("Cy", 1)],
+    )
+    assert shop.rows(PRODUCT_ROWS, "produit") == [("Aspirin",), ("Gauze",)]
+
+
+def test_streams_that_watch_overtake_only_a_compaction_of_their_own_table(shop):
+    job, compaction = Store(*shop.places), Store(*shop.places)
+    shop.log(1, "1", 1)
+    stream_download_health(*shop.places)
+    stream_account_totals(*shop.places)
+
+    with pytest.raises(ConflictError, match=ACCOUNT_TOTALS.name):
+        compaction.compact(ACCOUNT_TOTALS)
+    close(job, 1, "Ana", 9)
+    assert shop.balances()[1] == [("Ana", 9), ("Bo", 1), ("Cy", 1)]
+    assert len(shop.rows(ACCOUNT_TOTALS)) == 3
+
+
+def test_each_batch_sees_what_was_committed_since_the_last(shop):
+    store, seen = Store(*shop.places), []
+
+    def merge(_batch):
+        seen.extend(rows_of(store.read(CLOSING_BALANCES, 2), "solde"))
+        close(Store(*shop.places, 2), 2, "Cy", 1 + len(seen))
+
+    for statement_id in (1, 2):
+        shop.log(statement_id, "1", 1)
+    runner.catch_up(store, "watch", runner.arrivals(store, STATEMENT_FILES, 1), merge)
+    assert seen + rows_of(store.read(CLOSING_BALANCES, 2), "solde") == [(1,), (2,), (3,)]
+
+
+def test_an_overtaken_batch_is_merged_again_but_not_for_ever(spark, shop):
+    batch, attempts = spark.sql("SELECT 2L AS tenant_id"), []
+
+    def add_ten(store, _batch):
+        ((solde,),) = rows_of(store.read(CLOSING_BALANCES), "solde")
+        if solde == 1:
+            close(Store(*shop.places, 2), 2, "Cy", 5)
+        close(store, 2, "Cy", solde + 10)
+
+    def always_overtaken(_store, _batch):
+        attempts.append(1)
+        raise ConflictError("made up for the test")
+
+    runner.write_books(Store(*shop.places), batch, add_ten)
+    assert shop.balances()[1][-1] == ("Cy", 15)
+    with pytest.raises(ConflictError):
+        runner.write_books(Store(*shop.places), batch, always_overtaken)
+    assert len(attempts) == 1 + runner.MAX_RETRIES
+
+
+def test_any_number_of_pharmacies_is_covered_without_claiming_other_jobs_shares(spark):
+    def around(count):
+        rows = spark.range(count).selectExpr("3 * id - 29 AS tenant_id")
+        covering = Pharmacies.around(rows.union(rows).union(spark.sql("SELECT NULL")))
+        assert rows.where(covering.condition()).count() == count
+        return covering
+
+    assert [around(count) for count in (0, 2)] == [NO_PHARMACIES, Pharmacies((-29, -26))]
+    many = around(50_000)
+    assert [many.overlaps(Pharmacies((job_no,), 3)) for job_no in range(3)] == [False, True, False]
+    assert Pharmacies.around(spark.range(50_000).toDF("tenant_id")) == ALL_PHARMACIES
