@@ -28,19 +28,28 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     An exact join has to follow. The keys must have the same types on both sides. ``wanted`` is
     counted here and now and read again with the result, so it should be a written table.
     """
+    return sort_out(rows, wanted, keys)[0]
+
+
+def sort_out(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``sift`` lets through, and the rest, whose keys are surely not wanted."""
     count = wanted.count()
     blocks = min(count // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
     if count > blocks * _SATURATED:
-        return rows
+        return rows, rows.limit(0)
 
     hashes = _hashes(keys, blocks)
     words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in zip(_WORDS, _BITS))
     built = wanted.withColumns(hashes).groupBy(F.col("_in_block").alias("_block_no")).agg(*words)
     all_set = " AND ".join(f"{word} & {bit} <> 0" for word, bit in zip(_WORDS, _BITS))
-    probed = rows.withColumns(hashes).join(
-        F.broadcast(built), F.expr(f"_in_block = _block_no AND {all_set}"), "left_semi"
-    )
-    return probed.drop(*hashes)
+    hashed, passes = rows.withColumns(hashes), F.expr(f"_in_block = _block_no AND {all_set}")
+
+    def probed(how: str) -> DataFrame:
+        return hashed.join(F.broadcast(built), passes, how).drop(*hashes)
+
+    return probed("left_semi"), probed("left_anti")
 
 
 def _hashes(keys: Sequence[str], blocks: int) -> dict[str, Column]:

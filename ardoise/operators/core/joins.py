@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ardoise.operators.core.bloom import sift
+from ardoise.operators.core.bloom import sift, sort_out
 from ardoise.operators.core.sizes import fits_broadcast
 from ardoise.settings import block_rows
 from ardoise.sources.scratch import materialize
@@ -82,6 +82,18 @@ def semi_join(
     return spread_join(likely, wanted, keys, "left_semi", by=by)
 
 
+def sparse_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of wide rows to a narrow written table in which many of them have no match.
+
+    A Bloom filter lets nearly all of those pass by the shuffle. The price is that ``rows`` is read
+    twice. The keys must have the same types on both sides, and none may be hot.
+    """
+    likely, unmatched = sort_out(rows, lookup, keys)
+    # A hash join spares sorting the wide rows.
+    joined = likely.join(lookup.hint("shuffle_hash"), list(keys), "left")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ardoise.operators.accounts import account_blocks, numbered
 from ardoise.operators.core import blocks, bloom
-from ardoise.operators.core.joins import MAX_RANGED, scan_filter, spread_join
+from ardoise.operators.core.joins import MAX_RANGED, scan_filter, sparse_join, spread_join
 from ardoise.operators.ledger_audits import rebalance
 from ardoise.operators.statements import Statements
 from ardoise.plans import accounts, downloads, products
@@ -155,6 +155,19 @@ def test_a_bloom_filter_loses_no_key_however_full_it_is(
     assert others <= most_let_through * 100_000
 
 
+@pytest.mark.parametrize("max_blocks, most_shuffled", [(2**20, 0.1), (1, 1.1)])
+def test_a_sparse_join_is_a_left_join_that_leaves_unmatched_rows_where_they_are(
+    spark, monkeypatch, max_blocks, most_shuffled
+):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    rows = spark.range(ROWS).selectExpr("nullif(id div 2, 0) AS key", "id")
+    lookup = materialize(spark.range(0, ROWS, 50).selectExpr("nullif(id, 0) AS key", "-id AS note"))
+    with measured(spark, "shuffle records written") as exchanges:
+        joined = rows_of(sparse_join(rows, lookup, ["key"]))
+    assert joined == rows_of(rows.join(lookup, "key", "left"))
+    assert sum(records for _, records in exchanges) < most_shuffled * ROWS
+
+
 def test_a_scan_filter_loses_no_id(spark):
     extremes = spark.sql(f"SELECT explode(array({-(2**63)}L, {2**63 - 1}L, NULL)) AS id")
     for count in (0, 600, MAX_RANGED + 1):
