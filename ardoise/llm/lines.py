@@ -7,7 +7,7 @@
    lose theirs once enough documents have gone by. Only the first few documents of the two hashes at
    the ends of a range depend on other ranges; they are settled together afterwards.
 4. What comes back is not text but a run-length encoded bitmap for each document, of its lines that
-   stay.
+   stay. A document that loses no line has none, and its text is not shuffled to look for one.
 """
 
 from functools import partial
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ardoise.llm.batches import Batches
 from ardoise.llm.columns import KEY_TYPE, document_key, fold_case, let, rewrite_texts
+from ardoise.operators.core.joins import sparse_join
 from ardoise.sources.scratch import materialize
 
 MIN_CHARS = 40
@@ -106,14 +107,12 @@ def _with_flips(
     # The bitmap flips where a line is dropped and the one before it is not, or the other way round.
     here, after = F.col("dropped"), F.transform("dropped", lambda line_no: line_no + 1)
     flips = F.sort_array(F.concat(F.array_except(here, after), F.array_except(after, here)))
-    bitmaps = (
+    bitmaps = materialize(
         dropped.groupBy(F.struct("doc_id", "digest").cast(KEY_TYPE).alias("key"))
         .agg(F.collect_set("line_no").alias("dropped"))
         .select("key", flips.alias("flips"))
     )
-    # A hash join spares sorting the documents.
-    joined = keyed.join(bitmaps.hint("shuffle_hash"), "key", "left")
-    return joined.withColumn("flips", F.coalesce("flips", F.array()))
+    return sparse_join(keyed, bitmaps, ["key"]).withColumn("flips", F.coalesce("flips", F.array()))
 
 
 def _hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:

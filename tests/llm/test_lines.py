@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 from ardoise.llm import jobs, lines
 from ardoise.llm.lines import keep_bitmaps, remove_repeated_lines
 from tests.llm.samples import documents, exchanges_of, odd_texts, with_clashes
-from tests.support import assert_same_table, run_sql, session_with
+from tests.support import assert_same_table, measured, run_sql, session_with
 
 # Made up for the tests; it has exactly 40 characters.
 NOTICE = "All rights reserved by École Ardoise Ltd"
@@ -64,11 +64,21 @@ def test_a_line_in_every_document_is_shared_out_among_the_tasks(many_ranges, mon
     texts = [(i, f"{i}\n{NOTICE}") for i in range(1300)]
     bitmaps = keep_bitmaps(materialize(documents(many_ranges, texts)))
     assert sorted(bitmaps.collect()) == [(i, [1, 2] if i < 1299 else []) for i in range(1300)]
-    tasks = Counter(written[-1].selectExpr("spark_partition_id()").collect())
+    (judged,) = (frame for frame in written if "settled" in frame.columns)
+    tasks = Counter(judged.selectExpr("spark_partition_id()").collect())
     assert len(tasks) == 13 and max(tasks.values()) < 200
     assert exchanges_of(bitmaps, "text") == 0
 
 
+def test_documents_that_lose_no_line_are_not_shuffled(strained):
+    texts = [(i, f"{i}\n{NOTICE}" if i % 100 == 0 else str(i)) for i in range(3000)]
+    written = lines.materialize(documents(strained, texts))
+    with measured(strained, "shuffle records written") as exchanges:
+        cut = remove_repeated_lines(written).select("doc_id", "text").collect()
+    assert Counter(cut) == Counter(brute_force(texts, 40, 5)) != Counter(texts)
+    assert sum(records for _, records in exchanges) < len(texts) / 10
+
+
 def test_odd_rows_and_both_thresholds(spark):
     short, rare = NOTICE[:-1], NOTICE.replace("Ltd", "Inc")
     texts = [*odd_texts(), (10, f"\t{NOTICE.upper()} \r"), (11, NOTICE.lower())]
