@@ -33,6 +33,9 @@ from ardoise.sources.scratch import materialize
 _CURVE_BITS = 4
 # So many anchors meet so many zone maps at once.
 _ANCHORS_AT_ONCE, _ZONES_AT_ONCE = 1024, 256
+# A block is copied for each group of anchors that reads it, so its components are stored in the
+# narrowest of these types that holds them all. The length of its bytes tells which that was.
+_COMPONENT_TYPES = {1: "<i1", 2: "<i2", 4: "<i4", 8: "<f8"}
 
 _ZONE_MAP = ["lowest", "highest", "least_label", "greatest_label"]
 _CONTENT = ["ids", "labels", "components"]
@@ -43,7 +46,7 @@ _BLOCKS = pa.schema(
         *((name, pa.list_(pa.float64())) for name in _ZONE_MAP[:2]),
         *((name, pa.int64()) for name in _ZONE_MAP[2:]),
         *((name, pa.list_(pa.int64())) for name in _CONTENT[:2]),
-        ("components", pa.list_(pa.float64())),
+        ("components", pa.binary()),
     ]
 )
 _CHOSEN = pa.schema([("row", pa.int32()), ("segment", pa.int32()), ("block", pa.int64())])
@@ -151,12 +154,23 @@ def _cut_into_blocks(geometry: Geometry, batches: Batches) -> Batches:
             vectors = quantized(rows["embedding"], geometry.width, geometry.scale)
             labels = rows["label"].to_numpy()
             zone_map = vectors.min(axis=0), vectors.max(axis=0), labels.min(), labels.max()
-            content = rows["vec_id"].to_numpy(), labels, vectors.ravel()
+            content = rows["vec_id"].to_numpy(), labels, _packed(vectors)
             blocks.append((segment, segment << 32 | number, *zone_map, *content))
             number += 1
         yield batch_of(blocks, _BLOCKS)
 
 
+def _packed(vectors: np.ndarray) -> bytes:
+    reach = max(vectors.max() + 1, -vectors.min())
+    size = next((size for size in (1, 2, 4) if reach <= 2 ** (8 * size - 1)), 8)
+    return vectors.astype(_COMPONENT_TYPES[size]).tobytes()
+
+
+def _unpacked(components: pa.Buffer | bytes, count: int, width: int) -> np.ndarray:
+    stored = np.frombuffer(components, _COMPONENT_TYPES[len(components) // (count * width)])
+    return stored.reshape(count, width).astype(np.float64)
+
+
 def _pieces[T: (pa.Table, pa.RecordBatch)](rows: T, size: int) -> Iterator[T]:
     return (rows.slice(first, size) for first in range(0, len(rows), size))
 
@@ -184,10 +198,11 @@ class Anchors:
         floors = board.floors.reshape(self._lows.shape)
         for some in _pieces(blocks, _ZONES_AT_ONCE):
             least, most, has_label = self._bounds(some)
-            for at, content in enumerate(zip(*some.select(_CONTENT).columns)):
+            for at, (ids, labels, components) in enumerate(zip(*some.select(_CONTENT).columns)):
                 in_reach = _meet(least[:, [at]], most[:, [at]], floors, self._highs)
                 if len(readers := np.flatnonzero(has_label[:, at] & in_reach[:, 0])):
-                    block = (column.values.to_numpy() for column in content)
+                    vectors = _unpacked(components.as_buffer(), len(ids), self._width)
+                    block = ids.values.to_numpy(), labels.values.to_numpy(), vectors
                     board.offer(*self._read(readers, floors[readers], *block))
         slots, ids, scores = board.best()
         return pa.table([self._ids[slots // windows], slots % windows, ids, scores], schema=_HITS)
@@ -210,10 +225,10 @@ class Anchors:
         floors: np.ndarray,
         ids: np.ndarray,
         labels: np.ndarray,
-        components: np.ndarray,
+        vectors: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The vectors of a block that lie in a reader's window: the window, their id and score."""
-        scores = inner_products(self._vectors[readers], components.reshape(len(ids), self._width))
+        scores = inner_products(self._vectors[readers], vectors)
         fits = (self._labels[readers] == labels) == self._same_label
         reader, place = np.nonzero(fits & (scores >= floors.min(axis=1)[:, None]))
         anchor, ids, scores = readers[reader], ids[place], scores[reader, place]

@@ -45,6 +45,17 @@ def test_the_curve_visits_every_cell_in_steps_of_one(dimensions, bits):
     assert (np.abs(np.diff(walk, axis=0)).sum(axis=1) == 1).all()
 
 
+@pytest.mark.parametrize(
+    "extreme, size",
+    [(127, 1), (-128, 1), (128, 2), (-129, 2), (2**15, 4), (-(2**31), 4), (2**31, 8), (-1e300, 8)],
+)
+def test_a_block_takes_the_fewest_bytes_that_hold_it_exactly(extreme, size):
+    vectors = np.array([[0, 1, extreme], [-1, 5, 0]], np.float64)
+    packed = zone_maps._packed(vectors)
+    assert len(packed) == size * vectors.size
+    assert (zone_maps._unpacked(packed, *vectors.shape) == vectors).all()
+
+
 def test_clustered_vectors_equal_brute_force_and_most_blocks_are_not_read(spark, monkeypatch):
     draw = np.random.default_rng(1)
     # Each cluster has two labels. The anchors come from two of the sixteen clusters.
