@@ -1,13 +1,16 @@
 """Jobs that hand data to the pharmacies: their own stores, and their customers' CSV exports.
 
-Both write plain Parquet with one folder per pharmacy, so that access can be granted by folder. A
-new edition is written beside the old one and takes its place only when a commit points to it.
+Both write plain Parquet. A new edition is written beside the old one and takes its place only when
+a commit points to it. An edition has one folder per pharmacy, so that access can be granted by
+folder. With thousands of pharmacies, nearly all the time would go into making and opening tiny
+files. So an edition with more than ``spark.ardoise.maxOwnFolders`` is *pooled*: it has a fixed
+number of folders, sorted by pharmacy, and a reader of one pharmacy skips to its part of one folder.
 """
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.functions.contacts import store_name
@@ -16,6 +19,7 @@ from ardoise.operators.accounts import EXPORT_SUFFIX, export_records
 from ardoise.operators.core.digests import hash_sum, row_hash
 from ardoise.operators.core.joins import scan_filter, semi_join, spread_join
 from ardoise.operators.identity import store_names
+from ardoise.settings import max_own_folders
 from ardoise.sources.files import Files
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Replace, Store, Upsert, VerificationError, side_by_side
@@ -58,31 +62,79 @@ _RECORDS = Table(
 COPY = list(PUBLISHED_TABLES.key)
 _FIGURES = ["row_count", "account_count", "amount_sum", "digest"]
 
+# The folder of a pharmacy in a pooled edition. Stored editions depend on this formula.
+_POOL = "pmod(hash(tenant_id), 32)"
 
-def _editions(store: Store, table: Table) -> str:
-    """The folder in which each copy of a table lies as ``edition=<name>/tenant_id=<id>``."""
-    return f"{store.root}/published/{table.name}"
 
+def needs_pools(rows: DataFrame) -> bool:
+    """Whether a frame is about too many pharmacies for each to get a folder of its own."""
+    return rows.select("tenant_id").distinct().count() > max_own_folders(rows.sparkSession)
 
-def _write_by_tenant(rows: DataFrame, folder: str, *order: str) -> None:
+
+def editions_folder(store: Store, table: Table, pooled: bool) -> str:
+    """Where a table's copies lie, as ``edition=<name>/tenant_id=<id>`` or ``.../pool=<number>``."""
+    return f"{store.root}/{'pooled' if pooled else 'published'}/{table.name}"
+
+
+def edition_writer(rows: DataFrame, pooled: bool, *order: str) -> DataFrameWriter:
+    """A writer that lays the rows out as an edition, in an order within each pharmacy."""
     # Sorting by range keeps a small pharmacy together and lets many tasks share a large one.
-    rows.orderBy("tenant_id", *order).write.partitionBy("tenant_id").parquet(folder)
+    if not pooled:
+        return rows.orderBy("tenant_id", *order).write.partitionBy("tenant_id")
+    placed = rows.withColumn("pool", F.expr(_POOL))
+    return placed.orderBy("pool", "tenant_id", *order).write.partitionBy("pool")
+
+
+def _write_by_tenant(rows: DataFrame, folder: str, pooled: bool, *order: str) -> None:
+    edition_writer(rows, pooled, *order).parquet(folder)
 
 
-def _read_below(store: Store, table: Table, path: str = "", **options: bool) -> DataFrame:
+def _read_below(
+    store: Store, table: Table, pooled: bool, path: str = "", **options: bool
+) -> DataFrame:
     """The rows below a path of the table's editions, with their ``edition``; none if it is gone."""
-    base = _editions(store, table)
+    base = editions_folder(store, table, pooled)
     present = [base + path] if Files(store.spark, base).exists(base + path) else []
-    reader = store.spark.read.schema(f"{table.schema}, edition string").options(**options)
+    schema = f"{table.schema}, edition string{', pool int' if pooled else ''}"
+    reader = store.spark.read.schema(schema).options(**options)
     return (reader.option("basePath", base) if present else reader).parquet(*present)
 
 
 def _read_listed(store: Store, table: Table, listing: DataFrame, **options: bool) -> DataFrame:
     """The rows of the one pharmacy and edition in a listing, without listing any other folder."""
-    if (entry := listing.first()) is None:
+    if (entry := listing.withColumn("pool", F.expr(_POOL)).first()) is None:
         return table.empty(store.spark)
-    path = f"/edition={entry.edition}/tenant_id={entry.tenant_id}"
-    return _read_below(store, table, path, **options).select(table.columns)
+    edition = f"/edition={entry.edition}"
+    pooled = Files(store.spark, store.root).exists(editions_folder(store, table, True) + edition)
+    folder = f"pool={entry.pool}" if pooled else f"tenant_id={entry.tenant_id}"
+    rows = _read_below(store, table, pooled, f"{edition}/{folder}", **options)
+    return rows.where(F.col("tenant_id") == entry.tenant_id).select(table.columns)
+
+
+def _read_own_folders(store: Store, table: Table, listing: DataFrame, **options: bool) -> DataFrame:
+    """The rows of those copies in a listing that have a folder to themselves."""
+    # Joined on both partition columns at once, Spark prunes every folder that is not in force.
+    folder = F.concat_ws("/", "edition", "tenant_id").alias("folder")
+    rows = _read_below(store, table, False, **options).select("*", folder)
+    by = ["nom", *table.row_id]
+    current = spread_join(rows, listing.select(folder), ["folder"], "left_semi", by=by)
+    return current.select(table.columns)
+
+
+def _read_pools(store: Store, table: Table, listing: DataFrame, **options: bool) -> DataFrame:
+    """The rows of those copies in a listing that are pooled. No other pool is opened."""
+    written = Files(store.spark, store.root).names_in(editions_folder(store, table, True))
+    pooled = listing.where(F.col("edition").isin([name.partition("=")[2] for name in written]))
+    # Written down, the listing has a true size, so it is broadcast and the rows stay in place.
+    wanted = materialize(
+        pooled.select("tenant_id", F.concat_ws("/", "edition", F.expr(_POOL)).alias("folder"))
+    )
+    # These are no more than the folders that Spark lists.
+    folders = [folder for (folder,) in wanted.select("folder").distinct().collect()]
+    rows = _read_below(store, table, True, **options)
+    rows = rows.withColumn("folder", F.concat_ws("/", "edition", "pool"))
+    rows, by = rows.where(F.col("folder").isin(folders)), ["nom", *table.row_id]
+    return spread_join(rows, wanted, wanted.columns, "left_semi", by=by).select(table.columns)
 
 
 def _figures(copies: DataFrame, tables: dict[Table, DataFrame]) -> DataFrame:
@@ -139,15 +191,16 @@ def write_copies(store: Store, due: DataFrame) -> None:
     names = {row.table_name for row in due.select("table_name").distinct().collect()}
     if not (tables := [table for table in STORE_TABLES if table.name in names]):
         return
-    edition = store.new_edition()
-    folders = {table: f"{_editions(store, table)}/edition={edition}" for table in tables}
+    edition, pooled = store.new_edition(), needs_pools(due)
+    path = f"/edition={edition}"
+    folders = {table: editions_folder(store, table, pooled) + path for table in tables}
 
     def write(table: Table) -> DataFrame:
         tenants, order = tenants_with(due, table), ["nom", *table.row_id]
         source = store.snapshot(table).of(store.pharmacies).near(tenants).rows()
         rows = semi_join(source, tenants, ["tenant_id"], by=order)
-        _write_by_tenant(rows, folders[table], *order)
-        return _read_below(store, table, f"/edition={edition}")
+        _write_by_tenant(rows, folders[table], pooled, *order)
+        return _read_below(store, table, pooled, path)
 
     written = dict(zip(tables, side_by_side(store.spark, write, tables), strict=True))
     arrived = materialize(_figures(due.drop(*_FIGURES), written))
@@ -216,12 +269,13 @@ def fetch(
         in_force = in_force.join(among, "tenant_id", "left_semi")
     if len(ids) == 1 and not modulus:
         return _read_listed(store, table, in_force, ignoreCorruptFiles=skip_unreadable)
-    # Joined on both partition columns at once, Spark prunes every folder that is not in force.
-    folder = F.concat_ws("/", "edition", "tenant_id").alias("folder")
-    rows = _read_below(store, table, ignoreCorruptFiles=skip_unreadable).select("*", folder)
-    by = ["nom", *table.row_id]
-    current = spread_join(rows, in_force.select(folder), ["folder"], "left_semi", by=by)
-    return current.select(table.columns)
+    files = Files(store.spark, store.root)
+    parts = [
+        read(store, table, in_force, ignoreCorruptFiles=skip_unreadable)
+        for pooled, read in ((False, _read_own_folders), (True, _read_pools))
+        if files.exists(editions_folder(store, table, pooled))
+    ]
+    return reduce(DataFrame.union, parts) if parts else table.empty(store.spark)
 
 
 def altered(store: Store, fetched: dict[Table, DataFrame]) -> DataFrame:
@@ -244,7 +298,8 @@ def export(store: Store, ledger: DataFrame, outdated: DataFrame, csv_dir: str |
     theirs.
     """
     edition, records = store.new_edition(), materialize(export_records(ledger))
-    _write_by_tenant(records, f"{_editions(store, _RECORDS)}/edition={edition}", "nom", "line_no")
+    folder = f"{editions_folder(store, _RECORDS, False)}/edition={edition}"
+    _write_by_tenant(records, folder, False, "nom", "line_no")
     listed = records.where("line_no = 0").withColumn("edition", F.lit(edition))
     store.commit(Replace(EXPORTS, listed, listed.select(ACCOUNT).union(outdated.select(ACCOUNT))))
     if csv_dir:

@@ -10,6 +10,9 @@ DEFAULT_BLOCK_ROWS = 65_536
 HUGE_BYTES = "spark.ardoise.hugeBytes"
 DEFAULT_HUGE_BYTES = 50 * 2**30
 
+MAX_OWN_FOLDERS = "spark.ardoise.maxOwnFolders"
+DEFAULT_MAX_OWN_FOLDERS = 256
+
 # If set, for instance to "1 minute", a stream keeps running and looks for new files that often.
 STREAM_INTERVAL = "spark.ardoise.streamInterval"
 
@@ -29,6 +32,11 @@ def huge_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(HUGE_BYTES, str(DEFAULT_HUGE_BYTES)))
 
 
+def max_own_folders(spark: SparkSession) -> int:
+    """How many pharmacies may get a folder each when their copies are written together."""
+    return int(spark.conf.get(MAX_OWN_FOLDERS, str(DEFAULT_MAX_OWN_FOLDERS)))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
