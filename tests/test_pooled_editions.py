@@ -35,3 +35,16 @@ def test_a_job_for_one_pharmacy_leaves_the_pooled_copies_of_others_in_force(shop
     assert own_folders(shop) == [(name, "tenant_id=1") for name in changed]
     ledger = [("Ana", 5), ("Ana", 11), ("Bo", 1), ("Cy", 1)]
     assert shop.published(LEDGER_ROWS, "nom", "solde") == ledger
+
+
+def test_damage_in_a_pool_is_named_and_mended(shop):
+    pool(shop)
+    shop.publish()
+    for path in list(shop.store.glob("pooled/ledger_rows/*/pool=*/*.parquet")):
+        rows = pq.ParquetFile(path).read()
+        kept = [nom != "Bo" for nom in rows["nom"].to_pylist()]
+        pq.write_table(rows.filter(kept), path.with_name(f"tampered-{path.name}"))
+        path.unlink()
+    assert rows_of(store_repair(*shop.places)) == [(1, "ledger_rows", "Bo", 1, 0, 1)]
+    assert own_folders(shop) == [("ledger_rows", "tenant_id=1")]
+    assert shop.published(LEDGER_ROWS, "nom") == [("Ana",), ("Bo",), ("Cy",)]
