@@ -48,3 +48,17 @@ def test_damage_in_a_pool_is_named_and_mended(shop):
     assert rows_of(store_repair(*shop.places)) == [(1, "ledger_rows", "Bo", 1, 0, 1)]
     assert own_folders(shop) == [("ledger_rows", "tenant_id=1")]
     assert shop.published(LEDGER_ROWS, "nom") == [("Ana",), ("Bo",), ("Cy",)]
+
+
+def test_a_sync_reads_only_the_newest_of_several_pooled_editions(shop):
+    pool(shop)
+    shop.register()
+    deliver(shop.data, tables.LISTING_PAGES, [])
+    shop.download(1, "1", 1, sale(5), closing(5))
+    shop.download(2, "1", 1, sale(7), closing(7), tenant_id=2)
+    shop.batch(1, 1, "soap", solde_final=9)
+    report = sync.store_sync(*shop.places).where("table_name = 'ledger_rows' AND tenant_id = 2")
+    stages = [("directory", 1), ("products", 7), ("statements", 7)]
+    assert rows_of(report, "stage", "amount_sum") == stages
+    assert len(list(shop.store.glob("pooled/ledger_rows/edition=*"))) == 2
+    assert shop.published(CLOSING_BALANCES, "nom", "solde") == [("Ana", 9), ("Bo", 1), ("Cy", 7)]
