@@ -43,7 +43,7 @@ def _keep(store: Store, name: str, fitted: Model) -> tuple[Model, Upsert]:
     """
     folder = None
     if fitted is not None:
-        folder = store.new_folder(f"models/{name}")
+        folder = f"{store.root}/models/{name}/{store.new_edition()}"
         fitted.save(folder)
     entry = store.spark.sql("SELECT ? AS model_name, ? AS folder", [name, folder])
     return folder and LogisticRegressionModel.load(folder), Upsert(SAVED_MODELS, entry)
