@@ -19,3 +19,10 @@ def test_the_label_model_is_saved(shop):
     predicted = rows_of(models.label_direction_model(*shop.places), "libelle", "predicted")
     assert predicted == [("Vente", False), ("Virement", True)]
     assert saved_model(shop, "label_direction").numClasses == 2
+
+
+def test_the_risk_model_is_saved(shop):
+    paid = {"date_text": "2024-02-01", "libelle": "Paiement", "total": money(-1), "solde": money(0)}
+    deliver(shop.data, LEDGER_ROWS, [paid | {"row_id": 9, "tenant_id": 1, "nom": "Ana"}])
+    assert rows_of(models.payment_risk_model(*shop.places), "nom") == [("Bo",), ("Cy",)]
+    assert saved_model(shop, "payment_risk").numClasses == 2
