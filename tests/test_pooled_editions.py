@@ -62,3 +62,13 @@ def test_a_sync_reads_only_the_newest_of_several_pooled_editions(shop):
     assert rows_of(report, "stage", "amount_sum") == stages
     assert len(list(shop.store.glob("pooled/ledger_rows/edition=*"))) == 2
     assert shop.published(CLOSING_BALANCES, "nom", "solde") == [("Ana", 9), ("Bo", 1), ("Cy", 7)]
+
+
+def test_a_stream_publishes_pooled_copies(shop):
+    pool(shop)
+    shop.register()
+    shop.download(1, "1", 1, sale(5), closing(5))
+    shop.download(2, "1", 1, sale(7), closing(7), tenant_id=2)
+    result = stream_post_and_publish(*shop.places).where("seq = 1")
+    assert rows_of(result, "nom", "solde") == [("Ana", 5), ("Bo", 1), ("Cy", 7)]
+    assert not own_folders(shop)
