@@ -72,3 +72,21 @@ def test_a_stream_publishes_pooled_copies(shop):
     result = stream_post_and_publish(*shop.places).where("seq = 1")
     assert rows_of(result, "nom", "solde") == [("Ana", 5), ("Bo", 1), ("Cy", 7)]
     assert not own_folders(shop)
+
+
+def add_pharmacies(shop, tenants):
+    debt = {"nom": "Di", "date_text": "2020-01-01", "libelle": "Vente", "solde": money(1)}
+    rows = [debt | {"tenant_id": at, "row_id": at, "total": money(at)} for at in tenants]
+    deliver(shop.data, LEDGER_ROWS, rows)
+    deliver(shop.data, tables.PHARMACIES, [row | {"login_email": "a@example.org"} for row in rows])
+
+
+def test_many_pharmacies_take_few_files_and_each_can_be_read_alone(shop):
+    add_pharmacies(shop, range(10, 410))
+    shop.publish()
+    assert len(list(shop.store.glob("*/ledger_rows/*/*/*.parquet"))) < 50
+    own = publishing.read_published(Store(*shop.places), 77, LEDGER_ROWS)
+    assert rows_of(own, "tenant_id", "total") == [(77, 77)] and len(own.inputFiles()) <= 2
+    before = shop.editions()
+    publishing.store_publish(*shop.places)
+    assert shop.editions() == before
