@@ -20,6 +20,8 @@ from ardoise.operators.statements import Statements
 from ardoise.sources.scratch import materialize
 from ardoise.sources.tables import CUSTOMER
 
+_STRETCH = [*CUSTOMER, "covered_from"]
+
 _FAN_OUT = 8
 # The lengths of the spans. Eight of the longest outlast the calendar.
 _SPANS = [_FAN_OUT**level for level in range(8)]
@@ -40,30 +42,43 @@ def stitch(periods: DataFrame, statements: Statements) -> tuple[DataFrame, DataF
         F.expr("entry_date NOT BETWEEN start_date AND end_date"), "outside_period"
     )
     placed = materialize(
-        spread_join(movements, periods, STATEMENT, by=["line_no"]).withColumn("reason", reason)
+        spread_join(movements, periods, STATEMENT, by=["line_no"]).select(
+            *movements.columns, *_STRETCH, "base", "contested", reason.alias("reason")
+        )
     )
 
-    dated, stretch = placed.where("reason IS NULL"), [*CUSTOMER, "covered_from"]
-    owners = materialize(_day_owners(dated.select(*CUSTOMER, "entry_date").distinct(), periods))
-    own = materialize(spread_join(dated, owners, owners.columns, "left_semi", by=["line_no"]))
+    # A statement that has a stretch to itself owns all its days, so only the others' are looked up.
+    dated = placed.where("reason IS NULL")
+    contested = dated.where("contested")
+    days = contested.select(*CUSTOMER, "entry_date").distinct()
+    owners = materialize(_day_owners(days, periods.where("contested")))
+    won = materialize(spread_join(contested, owners, owners.columns, "left_semi", by=["line_no"]))
+    own = dated.where("NOT contested").unionByName(won)
     order = ["entry_date", "line_no"]
-    blocks = in_even_blocks(own, stretch, order)
-    summed = scan(blocks, stretch, order, seq=row_number(), moved=running_sum("effect"))
+    blocks = in_even_blocks(own, _STRETCH, order)
+    summed = scan(blocks, _STRETCH, order, seq=row_number(), moved=running_sum("effect"))
     history = summed.withColumn("solde", F.expr("base + moved").cast(MONEY))
     return history, placed.where("reason IS NOT NULL")
 
 
 def _with_stretch_start(periods: DataFrame) -> DataFrame:
-    """Add the first day of each period's stretch, and the ``base`` balance on that day."""
+    """Add the first day of each period's stretch, and the ``base`` balance on that day.
+
+    A period is ``contested`` if its stretch has others.
+    """
     starts = periods.groupBy(*CUSTOMER, "start_date").agg(
-        F.max("end_date").alias("end_date"), F.max_by("opening", fetch_order()).alias("opening")
+        F.max("end_date").alias("end_date"),
+        F.max_by("opening", fetch_order()).alias("opening"),
+        F.count("*").alias("period_count"),
     )
     in_stretch = Window.partitionBy(*CUSTOMER, "stretch").orderBy("start_date")
+    whole = in_stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_days = with_stretches(starts).select(
         *CUSTOMER,
         "start_date",
         F.first("start_date").over(in_stretch).alias("covered_from"),
         F.first("opening").over(in_stretch).alias("base"),
+        (F.sum("period_count").over(whole) > 1).alias("contested"),
     )
     return spread_join(periods, first_days, [*CUSTOMER, "start_date"], by=STATEMENT)
 

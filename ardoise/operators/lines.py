@@ -1,10 +1,12 @@
 """From the positioned words of a statement to its lines and pages of text."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ardoise.operators.core.blocks import BLOCK, in_blocks, row_number, scan
-from ardoise.operators.core.sizes import fits_broadcast
 
 STATEMENT = ["statement_id"]
 PAGE = ["statement_id", "page_no"]
@@ -18,26 +20,57 @@ def _line_top() -> Column:
     return F.rint("top_pos").cast("bigint").alias("line_top")
 
 
+def _line_pieces(words: DataFrame) -> DataFrame:
+    """The distinct words that a batch of rows has of each line, in order, without a shuffle.
+
+    ``collect_set`` would sort and spill all the words of a task to do the same.
+    """
+    line = [*PAGE, "line_top"]
+
+    # A nested function travels with the task, so executors need not have this package installed.
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            order = [("word_no", "ascending"), ("word", "ascending")]
+            by_line = found.sort_by(order).group_by(line, use_threads=False)
+            pieces = by_line.aggregate([("word_no", "list"), ("word", "list")])
+            yield from pieces.rename_columns([*line, "word_nos", "words"]).to_batches()
+
+    placed = on_lines(words)
+    kinds = dict(placed.dtypes)
+    keys = ", ".join(f"{name} {kinds[name]}" for name in line)
+    schema = f"{keys}, word_nos array<{kinds['word_no']}>, words array<string>"
+    return placed.mapInArrow(fold, schema)
+
+
 def page_lines(words: DataFrame) -> DataFrame:
     """One row per line, in blocks of pages.
 
     Words form a line if their distance from the top of the page rounds to the same integer, halves
     going to the even one. They keep the order in which they were extracted; copies count once.
     """
-    words = in_blocks(words, "page_no", stride=1 / _LINES_PER_PAGE)
-    if fits_broadcast(words):
-        # So small a table is read by a single task, which should not do the aggregating as well.
-        words = words.repartition(*STATEMENT, BLOCK)
+    keys = [*STATEMENT, BLOCK, *READING_ORDER]
+    line = Window.partitionBy(*keys).orderBy(F.lit(0))
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = "arrays_zip(flatten(pieces.word_nos), flatten(pieces.words))"
+    merged = f"transform(sort_array(array_distinct({numbered})), it -> it['1'])"
+    # This shuffle and sort also serve the windows over a block that follow.
     return (
-        words.groupBy(*STATEMENT, BLOCK, "page_no", _line_top())
-        .agg(F.sort_array(F.collect_set(F.struct("word_no", "word"))).alias("words"))
-        .withColumns(
-            {
-                "line_text": F.array_join("words.word", " "),
-                "word_count": F.size("words").cast("bigint"),
-            }
+        in_blocks(_line_pieces(words), "page_no", stride=1 / _LINES_PER_PAGE)
+        .repartition(*STATEMENT, BLOCK)
+        .select(
+            "*",
+            F.count("*").over(so_far).alias("piece_no"),
+            F.collect_list(F.struct("word_nos", "words")).over(whole).alias("pieces"),
+        )
+        .where("piece_no = 1")
+        .withColumn("words", F.expr(f"if(size(pieces) = 1, words, {merged})"))
+        .select(
+            *keys,
+            F.array_join("words", " ").alias("line_text"),
+            F.size("words").cast("bigint").alias("word_count"),
         )
-        .drop("words")
     )
 
 
