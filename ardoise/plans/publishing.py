@@ -298,8 +298,9 @@ def export(store: Store, ledger: DataFrame, outdated: DataFrame, csv_dir: str |
     theirs.
     """
     edition, records = store.new_edition(), materialize(export_records(ledger))
-    folder = f"{editions_folder(store, _RECORDS, False)}/edition={edition}"
-    _write_by_tenant(records, folder, False, "nom", "line_no")
+    pooled = needs_pools(records)
+    folder = f"{editions_folder(store, _RECORDS, pooled)}/edition={edition}"
+    _write_by_tenant(records, folder, pooled, "nom", "line_no")
     listed = records.where("line_no = 0").withColumn("edition", F.lit(edition))
     store.commit(Replace(EXPORTS, listed, listed.select(ACCOUNT).union(outdated.select(ACCOUNT))))
     if csv_dir:
@@ -325,8 +326,8 @@ def ledger_csv_export(
 ) -> DataFrame:
     """Render every account, or some, as a CSV document, and return the documents' records.
 
-    The store keeps the records as UTF-8 rows sorted by name and line, in a folder per pharmacy;
-    the table exports says where each account's are. With ``csv_dir``, the documents are also
+    The store keeps the records as UTF-8 rows sorted by pharmacy, name and line; the table
+    exports says which edition holds each account's. With ``csv_dir``, the documents are also
     written there as text, at the price of a file per account.
     """
     store = Store(spark, data_dir, store_dir, tenant_id)

@@ -90,3 +90,11 @@ def test_many_pharmacies_take_few_files_and_each_can_be_read_alone(shop):
     before = shop.editions()
     publishing.store_publish(*shop.places)
     assert shop.editions() == before
+
+
+def test_the_exports_of_many_pharmacies_take_few_files(shop):
+    add_pharmacies(shop, range(10, 410))
+    publishing.ledger_csv_export(*shop.places)
+    assert len(list(shop.store.glob("*/export_records/*/*/*.parquet"))) < 50
+    records = publishing.written_export(Store(*shop.places), 77, "Di").collect()
+    assert [row.csv_line for row in records[1:]] == ["Di,2020-01-01,,Vente,77.00,1.00"]
