@@ -35,9 +35,9 @@ from ardoise.sources.scratch import materialize
 _BLOCK_KEYS = [*STATEMENT, BLOCK]
 _BOUNDS = ["statement_id", "header_no", "closing_no", "opening", "closing"]
 _STATED = ["header_no", "opening", "closing"]
-# The lines that are dated or mark a section, and the last of a block, which tells its length.
-_TELLING = """raw_total IS NOT NULL OR unreadable_text IS NOT NULL
-    OR is_header OR opens_with IS NOT NULL OR closes OR ends_block"""
+# The lines that are dated or mark a section, and the last of a block, which tells its length. A
+# filter works out anew each column that it names, so this one names no field of a movement.
+_TELLING = "is_dated OR ends_block OR closes OR is_header OR opens_with IS NOT NULL"
 
 
 def _read_lines(words: DataFrame, head_lines: int = 0) -> DataFrame:
@@ -57,7 +57,8 @@ def _read_lines(words: DataFrame, head_lines: int = 0) -> DataFrame:
                 "closings_before": F.count_if(closes).over(earlier),
             }
         )
-        .withColumn("fields", F.when(grammar.is_dated(line), grammar.movement_fields(line)))
+        .withColumn("is_dated", grammar.is_dated(line))
+        .withColumn("fields", F.when(F.col("is_dated"), grammar.movement_fields(line)))
         .withColumns(
             {
                 **grammar.movement_columns(fields),

@@ -38,3 +38,13 @@ def test_only_statements_that_share_a_stretch_compete_for_days(shop, monkeypatch
     stitched = history.stitched_ledger(*shop.places)
     assert rows_of(stitched, "client_key", "statement_id", "solde") == [("1", 2, 2), ("2", 3, 3)]
     assert competing == [(1,), (2,)]
+
+
+def test_no_filter_parses_a_movement_a_second_time(spark):
+    words = frame(spark, STATEMENT_WORDS, words_of(1, ["Title", HEADER, sale(5), "2025-01-01 ?"]))
+    with measured(spark, "number of output rows") as nodes:
+        statements = Statements(words)
+    filters = [text for text, _ in nodes if text.startswith("Filter")]
+    assert filters and not any("regexp_replace" in text for text in filters)
+    assert rows_of(statements.movements, "line_no", "total") == [(3, 5)]
+    assert rows_of(statements.rejected, "line_no") == [(4,)]
