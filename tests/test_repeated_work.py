@@ -48,3 +48,16 @@ def test_no_filter_parses_a_movement_a_second_time(spark):
     assert filters and not any("regexp_replace" in text for text in filters)
     assert rows_of(statements.movements, "line_no", "total") == [(3, 5)]
     assert rows_of(statements.rejected, "line_no") == [(4,)]
+
+
+@pytest.mark.alone
+def test_a_migration_shuffles_the_ledger_once(spark, shop):
+    debt = {"tenant_id": 1, "nom": "Ana", "date_text": "2020-01-01", "libelle": "Vente"}
+    debt |= {"total": money(1), "solde": money(1)}
+    deliver(shop.data, LEDGER_ROWS, [debt | {"row_id": at} for at in range(10, 3010)])
+    deliver(shop.data, DIRECTORY_LISTING, [])
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with measured(session, "shuffle records written") as nodes:
+        accounts = history.account_key_migration(session, *shop.places[1:])
+    assert sum(count for _, count in nodes) < 2 * 3000
+    assert ("Ana", "moved", 3001) in rows_of(accounts, "nom", "status", "ledger_count")
