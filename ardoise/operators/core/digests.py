@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ardoise.operators.core.joins import semi_join
 from ardoise.sources.scratch import materialize
 
+# A hash is added up in three parts of this many bits, which leaves room for 2^41 rows in a group.
+_PART_BITS = 22
+
 
 def row_hash(columns: Iterable[Column | str]) -> Column:
     """A hash of the columns that, unlike ``xxhash64`` alone, tells which of them are null."""
@@ -21,7 +24,11 @@ def row_hash(columns: Iterable[Column | str]) -> Column:
 
 def hash_sum(hashes: Column, sign: Column | int = 1) -> Column:
     """Aggregate: the exact sum of hashes. In an exclusive or, two surplus copies would cancel."""
-    return F.sum(hashes.cast("decimal(28)") * sign)
+    # Rows are added up as plain integers, and only a group's three sums become wide decimals.
+    low, middle, high = (F.shiftright(hashes, _PART_BITS * at) for at in range(3))
+    parts = (low.bitwiseAND(2**_PART_BITS - 1), middle.bitwiseAND(2**_PART_BITS - 1), high)
+    sums = (F.sum(part * sign).cast("decimal(19)") for part in parts)
+    return sum(total * 2 ** (_PART_BITS * at) for at, total in enumerate(sums)).cast("decimal(38)")
 
 
 def differing_rows(signed: DataFrame, levels: Sequence[Sequence[str]]) -> DataFrame:
