@@ -7,10 +7,10 @@ files. So an edition with more than ``spark.ardoise.maxOwnFolders`` is *pooled*:
 number of folders, sorted by pharmacy, and a reader of one pharmacy skips to its part of one folder.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ardoise.functions.contacts import store_name
@@ -19,7 +19,7 @@ from ardoise.operators.accounts import EXPORT_SUFFIX, export_records
 from ardoise.operators.core.digests import hash_sum, row_hash
 from ardoise.operators.core.joins import scan_filter, semi_join, spread_join
 from ardoise.operators.identity import store_names
-from ardoise.settings import max_own_folders
+from ardoise.settings import block_rows, max_own_folders
 from ardoise.sources.files import Files
 from ardoise.sources.scratch import materialize
 from ardoise.sources.store import Replace, Store, Upsert, VerificationError, side_by_side
@@ -63,7 +63,10 @@ COPY = list(PUBLISHED_TABLES.key)
 _FIGURES = ["row_count", "account_count", "amount_sum", "digest"]
 
 # The folder of a pharmacy in a pooled edition. Stored editions depend on this formula.
-_POOL = "pmod(hash(tenant_id), 32)"
+_POOLS = 32
+_POOL = f"pmod(hash(tenant_id), {_POOLS})"
+# A file of an edition is meant to hold up to this many blocks of rows.
+_BLOCKS_PER_FILE = 16
 
 
 def needs_pools(rows: DataFrame) -> bool:
@@ -76,17 +79,32 @@ def editions_folder(store: Store, table: Table, pooled: bool) -> str:
     return f"{store.root}/{'pooled' if pooled else 'published'}/{table.name}"
 
 
-def edition_writer(rows: DataFrame, pooled: bool, *order: str) -> DataFrameWriter:
-    """A writer that lays the rows out as an edition, in an order within each pharmacy."""
-    # Sorting by range keeps a small pharmacy together and lets many tasks share a large one.
-    if not pooled:
-        return rows.orderBy("tenant_id", *order).write.partitionBy("tenant_id")
-    placed = rows.withColumn("pool", F.expr(_POOL))
-    return placed.orderBy("pool", "tenant_id", *order).write.partitionBy("pool")
+def edition_writer(
+    rows: DataFrame, pooled: bool, order: Sequence[str], sizes: Row | None = None
+) -> DataFrameWriter:
+    """A writer that lays the rows out as an edition, in an order within each pharmacy.
 
-
-def _write_by_tenant(rows: DataFrame, folder: str, pooled: bool, *order: str) -> None:
-    edition_writer(rows, pooled, *order).parquet(folder)
+    ``sizes`` has the ``total`` number of rows and that of the ``largest`` pharmacy, if known.
+    """
+    placed = rows.withColumn("pool", F.expr(_POOL)) if pooled else rows
+    place = ["pool", "tenant_id"] if pooled else ["tenant_id"]
+    file_rows = _BLOCKS_PER_FILE * block_rows(rows.sparkSession)
+    if sizes is None or sizes.largest > file_rows:
+        # Ranges let many tasks share a large pharmacy, but finding them computes the rows twice.
+        return placed.orderBy(*place, *order).write.partitionBy(place[0])
+    if pooled:
+        files = sizes.total // (_POOLS * file_rows) + 1
+        file = F.expr(f"int(pool * {files} + pmod(xxhash64(tenant_id), {files}))")
+        dealt = placed.repartitionById(_POOLS * files, file)
+    else:
+        dealt = placed.repartition("tenant_id")
+    return dealt.sortWithinPartitions(*place, *order).write.partitionBy(place[0])
+
+
+def _write_by_tenant(
+    rows: DataFrame, folder: str, pooled: bool, order: Sequence[str], sizes: Row | None = None
+) -> None:
+    edition_writer(rows, pooled, order, sizes).parquet(folder)
 
 
 def _read_below(
@@ -188,8 +206,9 @@ def due_copies(
 
 def write_copies(store: Store, due: DataFrame) -> None:
     """Write the ``due_copies`` as a new edition, and put them in force if they read back right."""
-    names = {row.table_name for row in due.select("table_name").distinct().collect()}
-    if not (tables := [table for table in STORE_TABLES if table.name in names]):
+    counts = F.sum("row_count").alias("total"), F.max("row_count").alias("largest")
+    sizes = {row.table_name: row for row in due.groupBy("table_name").agg(*counts).collect()}
+    if not (tables := [table for table in STORE_TABLES if table.name in sizes]):
         return
     edition, pooled = store.new_edition(), needs_pools(due)
     path = f"/edition={edition}"
@@ -199,7 +218,7 @@ def write_copies(store: Store, due: DataFrame) -> None:
         tenants, order = tenants_with(due, table), ["nom", *table.row_id]
         source = store.snapshot(table).of(store.pharmacies).near(tenants).rows()
         rows = semi_join(source, tenants, ["tenant_id"], by=order)
-        _write_by_tenant(rows, folders[table], pooled, *order)
+        _write_by_tenant(rows, folders[table], pooled, order, sizes[table.name])
         return _read_below(store, table, pooled, path)
 
     written = dict(zip(tables, side_by_side(store.spark, write, tables), strict=True))
@@ -300,7 +319,7 @@ def export(store: Store, ledger: DataFrame, outdated: DataFrame, csv_dir: str |
     edition, records = store.new_edition(), materialize(export_records(ledger))
     pooled = needs_pools(records)
     folder = f"{editions_folder(store, _RECORDS, pooled)}/edition={edition}"
-    _write_by_tenant(records, folder, pooled, "nom", "line_no")
+    _write_by_tenant(records, folder, pooled, ["nom", "line_no"])
     listed = records.where("line_no = 0").withColumn("edition", F.lit(edition))
     store.commit(Replace(EXPORTS, listed, listed.select(ACCOUNT).union(outdated.select(ACCOUNT))))
     if csv_dir:
