@@ -93,7 +93,9 @@ class Landings:
             if not batch.isEmpty():
                 handle(self._record(batch))
 
-        catch_up(self._store, self._name, logged.unionByName(grown, allowMissingColumns=True), take)
+        # A checkpoint fits only one form of state, so its name tells which.
+        checkpoint = f"{self._name}_deliveries"
+        catch_up(self._store, checkpoint, logged.unionByName(grown, allowMissingColumns=True), take)
 
     def blocks_of(self, statements: DataFrame) -> DataFrame:
         """The counts of the blocks of pages of some statements."""

@@ -1,9 +1,12 @@
 """Stream state that tells when more of a statement has arrived, without keeping its words.
 
-The state has one bit for each word of a block of pages. That is enough to count every word once,
-however often and however late it is delivered, and to stay silent about a delivery that brings
-nothing new. Each task folds its words into such bits before the shuffle, and a long statement has
-many blocks, so no task sees a whole one.
+The state has one bit for each word that a delivery brought to a block of pages. That is enough to
+count every word once, however often and however late it is delivered, and to stay silent about a
+delivery that brings nothing new. Each task folds its words into such bits before the shuffle, and a
+long statement has many blocks, so no task sees a whole one.
+
+The state is that of a plain aggregation. A stateful processor would exchange several messages with
+Python for every block, which costs more than reading the block's words.
 """
 
 import sys
@@ -11,8 +14,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # This code travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +30,8 @@ BLOCK_COUNTS = (
 _BLOCK_BITS, _RUN_BITS = 7, 32
 _BLOCK = ["statement_id", "block"]
 _BITS = "cells array<bigint>, masks array<bigint>"
+# This many blocks are unpacked into Python objects at a time.
+_BLOCKS_AT_ONCE = 256
 
 
 def grown_blocks(words: DataFrame) -> DataFrame:
@@ -38,10 +43,15 @@ def grown_blocks(words: DataFrame) -> DataFrame:
         f"shiftleft(bigint(page_no), {_RUN_BITS}) + shiftrightunsigned(word_no, 6) AS cell",
         "shiftleft(1L, word_no & 63) AS bit",
     )
+    # All rows of a batch get the same time, and get it again if the batch is repeated.
+    batch = F.unix_micros(F.current_timestamp()).alias("batch")
     return (
         bits.mapInArrow(_fold, f"statement_id bigint, block int, file string, {_BITS}")
+        .select(*_BLOCK, F.struct(batch, "file", "cells", "masks").alias("delivery"))
         .groupBy(*_BLOCK)
-        .transformWithState(_SeenWords(), BLOCK_COUNTS, outputMode="Update", timeMode="None")
+        .agg(F.collect_list("delivery").alias("deliveries"))
+        .select("*", batch)
+        .mapInArrow(_count, BLOCK_COUNTS)
     )
 
 
@@ -55,26 +65,29 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from blocks.rename_columns([*delivery, "cells", "masks"]).to_batches()
 
 
-class _SeenWords(StatefulProcessor):
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("seen", f"{_BITS}, files array<string>")
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string())]
+    schema = pa.schema(zip([*_BLOCK, "word_count", "page_count", "last_page", "files"], types))
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCKS_AT_ONCE):
+            counted = map(_counts_if_grown, batch.slice(start, _BLOCKS_AT_ONCE).to_pylist())
+            yield pa.RecordBatch.from_pylist(list(filter(None, counted)), schema)
+
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator:
-        cells, masks, files = self._state.get() or ([], [], [])
-        seen, new_files = dict(zip(cells, masks)), set()
-        for row in rows:
-            for cell, mask in zip(row.cells, row.masks):
-                if mask & ~seen.get(cell, 0):
-                    seen[cell] = seen.get(cell, 0) | mask
-                    new_files.add(row.file)
-        if not new_files:
-            return
-        files, pages = sorted(new_files.union(files)), {cell >> _RUN_BITS for cell in seen}
-        self._state.update((list(seen), list(seen.values()), files))
-        yield Row(
-            **dict(zip(_BLOCK, key)),
-            word_count=sum((mask % 2**64).bit_count() for mask in seen.values()),
-            page_count=sum(page >= 1 for page in pages),
-            last_page=max(pages),
-            files=files,
-        )
+def _counts_if_grown(block: dict) -> dict | None:
+    seen, files, has_grown = {}, set(), False
+    for delivery in sorted(block["deliveries"], key=lambda each: each["batch"] == block["batch"]):
+        for cell, mask in zip(delivery["cells"], delivery["masks"]):
+            if mask & ~seen.get(cell, 0):
+                seen[cell] = seen.get(cell, 0) | mask
+                files.add(delivery["file"])
+                has_grown = delivery["batch"] == block["batch"]
+    if not has_grown:
+        return None
+    pages = {cell >> _RUN_BITS for cell in seen}
+    return {name: block[name] for name in _BLOCK} | {
+        "word_count": sum((mask % 2**64).bit_count() for mask in seen.values()),
+        "page_count": sum(page >= 1 for page in pages),
+        "last_page": max(pages),
+        "files": sorted(files),
+    }
