@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,14 +29,24 @@ def _line_pieces(words: DataFrame) -> DataFrame:
     """
     line = [*PAGE, "line_top"]
 
-    # A nested function travels with the task, so executors need not have this package installed.
+    # Nested functions travel with the task, so executors need not have this package installed.
+    def changes(values: pa.Array) -> np.ndarray:
+        this, last = values[1:], values[:-1]
+        differs = pc.coalesce(pc.not_equal(this, last), pc.xor(this.is_null(), last.is_null()))
+        return np.r_[True, differs.to_numpy(zero_copy_only=False)]
+
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            order = [("word_no", "ascending"), ("word", "ascending")]
-            by_line = found.sort_by(order).group_by(line, use_threads=False)
-            pieces = by_line.aggregate([("word_no", "list"), ("word", "list")])
-            yield from pieces.rename_columns([*line, "word_nos", "words"]).to_batches()
+        for batch in filter(len, batches):
+            # One sort brings together both the copies of a word and the words of a line.
+            ordered = batch.sort_by([(name, "ascending") for name in batch.column_names])
+            changed = [changes(column) for column in ordered.columns]
+            is_new = np.any(changed, axis=0)
+            found = ordered.filter(is_new)
+            starts = np.flatnonzero(np.any(changed[: len(line)], axis=0)[is_new])
+            offsets = pa.array(np.r_[starts, len(found)], pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, found[name]) for name in ("word_no", "word")]
+            heads = found.select(line).take(starts)
+            yield pa.record_batch([*heads.columns, *lists], [*line, "word_nos", "words"])
 
     placed = on_lines(words)
     kinds = dict(placed.dtypes)
