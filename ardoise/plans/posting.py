@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ardoise.functions.downloads import FETCH_ORDER, fetch_order, is_usable
 from ardoise.operators.core.blocks import reserve_ids
-from ardoise.operators.core.joins import scan_filter, semi_join, spread_join
+from ardoise.operators.core.joins import scan_filter, semi_join, spread_join, thin_out
 from ardoise.operators.core.ranking import last_per_key
 from ardoise.operators.core.sizes import fits_broadcast
 from ardoise.operators.lines import STATEMENT
@@ -27,7 +27,6 @@ from ardoise.sources.tables import (
     CLOSING_BALANCES,
     CUSTOMER,
     LEDGER_ROWS,
-    STATEMENT_FILES,
     STATEMENT_WORDS,
     Table,
 )
@@ -50,20 +49,24 @@ def words_of(words: DataFrame, statements: DataFrame) -> DataFrame:
     return words if exact else semi_join(words, wanted, STATEMENT, by=["page_no"])
 
 
-def _cheaper_to_read_all(store: Store, statements: DataFrame) -> bool:
-    """Whether picking out the statements' words takes a shuffle that drops under half of them."""
-    if fits_broadcast(statements.select(*STATEMENT)):
-        return False
-    usable = store.snapshot(STATEMENT_FILES).rows().where(is_usable())
-    return 2 * statements.count() > usable.count()
+def _words_near(words: DataFrame, statements: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``words_of`` without a shuffle, and the statements to keep if a few others may be among them.
 
+    Those are dropped once they are read, which moves a row per block of pages instead of each word.
+    """
+    wanted = statements.select(F.col("statement_id").cast(words.schema["statement_id"].dataType))
+    condition, exact = scan_filter(wanted)
+    if exact:
+        return words.where(condition), None
+    return thin_out(words.where(condition), wanted), None if fits_broadcast(wanted) else wanted
 
-def read_statements(store: Store, statements: DataFrame) -> Statements:
-    """Read the given statements, in the way that suits how many they are."""
-    words = store.read(STATEMENT_WORDS)
-    if _cheaper_to_read_all(store, statements):
-        return Statements(words, only=statements.select(*STATEMENT))
-    return Statements(words_of(words, statements))
+
+def read_statements(
+    store: Store, statements: DataFrame, words: DataFrame | None = None
+) -> Statements:
+    """Read the statements in a written table, from the store's words unless others are given."""
+    near, only = _words_near(store.read(STATEMENT_WORDS) if words is None else words, statements)
+    return Statements(near, only=only)
 
 
 def _progress(
@@ -158,13 +161,10 @@ class Posting:
         newer = self._with_newest(self.outstanding).where(fetch_order() > F.col("posted"))
         offers = newer.select(POSTED_STATEMENTS.columns)
         winners = materialize(self._per_account(offers, FETCH_ORDER))
-        store = self._store
-        statements = (
-            Statements(self._words_of(winners)) if self._words else read_statements(store, winners)
-        )
+        statements = read_statements(self._store, winners, self._words_for(winners))
         summary = materialize(statements.reconciliation)
         written = commit_ledger(
-            store,
+            self._store,
             lambda: self._new_rows(statements.ledger, winners, summary),
             winners,
             lambda: self._changed(self._closings(self._stating(winners, summary))),
@@ -178,16 +178,14 @@ class Posting:
 
     def post_closings(self) -> DataFrame:
         """Commit the closing balances alone; return the accounts that a statement gives one."""
-        store, wanted = self._store, self.outstanding
-        read_all = not self._words and _cheaper_to_read_all(store, wanted)
-        words = store.read(STATEMENT_WORDS) if read_all else self._words_of(wanted)
+        # Statements that are not outstanding give no account a closing balance.
+        words, _ = _words_near(self._words_for(self.outstanding), self.outstanding)
         closings = materialize(self._closings(section_bounds(words)))
-        store.commit(self._changed(closings))
+        self._store.commit(self._changed(closings))
         return closings.select(*ACCOUNT, "stated.statement_id")
 
-    def _words_of(self, statements: DataFrame) -> DataFrame:
-        words = self._words(statements) if self._words else self._store.read(STATEMENT_WORDS)
-        return words_of(words, statements)
+    def _words_for(self, statements: DataFrame) -> DataFrame:
+        return self._words(statements) if self._words else self._store.read(STATEMENT_WORDS)
 
     def _outstanding(self, downloads: DataFrame) -> DataFrame:
         """The usable downloads that may change the rows or closing balance of some account."""
@@ -242,7 +240,8 @@ class Posting:
         fallbacks = spread_join(others, settled, self._keys, "left", by=STATEMENT).where(
             F.isnull("settled") | (fetch_order() > F.col("settled"))
         )
-        bounds = section_bounds(self._words_of(materialize(fallbacks.select(*STATEMENT))))
+        fallbacks = materialize(fallbacks.select(*STATEMENT))
+        bounds = section_bounds(words_of(self._words_for(fallbacks), fallbacks))
         return read.unionByName(bounds.select(read.columns))
 
     def _closings(self, bounds: DataFrame) -> DataFrame:
